@@ -1,0 +1,54 @@
+"""Growing boosted trees until the loss on watched rows stalls."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class StoppedModel:
+    """The ``best`` model, and the ``longest`` one fitted with its validation ``losses`` up to the stop."""
+
+    best: Model
+    best_round: int
+    longest: Model
+    losses: list[float]
+
+
+def losses_by_round(model: Model, vectors: DataFrame) -> list[float]:
+    """The RMSE, or for a classifier the log loss, of the first round, of the first two, and so on, in one scan."""
+    if isinstance(model, GBTClassificationModel):
+        return [deviance / 2 for deviance in model.evaluateEachIteration(vectors)]
+    return [math.sqrt(error) for error in model.evaluateEachIteration(vectors, "squared")]
+
+
+def best_round(losses: list[float], patience: int) -> int:
+    """The first round, from 1, that none of the next ``patience`` rounds strictly beats."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if index - best > patience:
+            break
+        if loss < losses[best]:
+            best = index
+    return best + 1
+
+
+def grow_until_stalled(estimator: Estimator, train: DataFrame, watched: DataFrame, patience: int) -> StoppedModel:
+    """Fit up to the estimator's round limit, stopping once ``patience`` rounds bring no lower loss on ``watched``.
+
+    MLlib can neither wait out a stall nor resume a model. Its seeded rounds repeat exactly, though,
+    so the budget is doubled until the stall shows, which costs at most twice the last fit.
+    """
+    limit = estimator.getMaxIter()
+    budget = min(limit, 2 * patience)
+    while True:
+        longest = estimator.fit(train, {estimator.maxIter: budget})
+        losses = losses_by_round(longest, watched)
+        best = best_round(losses, patience)
+        if budget == limit or best + patience <= budget:
+            model = longest if best == budget else estimator.fit(train, {estimator.maxIter: best})
+            return StoppedModel(model, best, longest, losses[: best + patience])
+        budget = min(limit, 2 * budget)
