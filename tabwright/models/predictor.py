@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClas
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tabwright.features.base import FeatureTransformer
 from tabwright.functions.columns import quoted, require_columns
@@ -16,10 +17,18 @@ VECTOR = "__features"
 _OUTCOME = "__outcome"
 
 
-def feature_array(names: Sequence[str]) -> Column:
+def feature_array(df: DataFrame, names: Sequence[str]) -> Column:
     """The columns as an array of doubles. MLlib takes no gaps, so any that the stages left become 0."""
-    values = (f"IF(abs(double({name})) < double('inf'), double({name}), 0D)" for name in map(quoted, names))
-    return F.expr(f"array({', '.join(values)})")
+    require_columns(df, names)
+    fields = {field.name: field for field in df.schema}
+
+    def value(field: StructField) -> str:
+        name = quoted(field.name)
+        if isinstance(field.dataType, DoubleType | FloatType):
+            return f"IF(abs({name}) < double('inf'), {name}, 0D)"
+        return f"coalesce(double({name}), 0D)" if field.nullable else f"double({name})"
+
+    return F.expr(f"array({', '.join(value(fields[name]) for name in names)})")
 
 
 def keep_one_output(model: Model) -> Model:
@@ -44,8 +53,7 @@ class Predictor(FeatureTransformer):
     constant: float
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        require_columns(df, self.inputs)
-        return self.score(df, feature_array(self.inputs))
+        return self.score(df, feature_array(df, self.inputs))
 
     def score(self, df: DataFrame, values: Column) -> DataFrame:
         """Add the prediction for an array of feature values."""

@@ -82,7 +82,7 @@ class Logistic:
 
     inverse_penalty: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-9
+    tolerance: float = 1e-8
     balance_classes: bool = False
 
     def estimator(self, problem: Problem, n_rows: int, max_categories: int) -> Estimator:

@@ -1,8 +1,7 @@
 """Fitting feature stages and any number of models on one set of labelled rows."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -21,7 +20,7 @@ from tabwright.models.settings import BoostedTrees, Settings
 from tabwright.models.stopping import grow_until_stalled, losses_by_round
 from tabwright.operators.curves import DEFAULT_PATIENCE
 from tabwright.problem import Problem
-from tabwright.runtime import cached, concurrently, local_table, shared_folder
+from tabwright.runtime import checkpoint, concurrently, local_table
 
 # Trees pass over the training rows hundreds of times, so partitions should be neither tiny nor too large to cache.
 MIN_PARTITION_ROWS = 25_000
@@ -90,28 +89,34 @@ class Trained:
 
     def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of the raw rows, and one prediction per model."""
-        return self.pipeline.transform(df).select(*columns([*keep, *self.outputs]))
+        prepared = self.preparation.transform(df)
+        arrays = {tuple(predictor.inputs): f"__values_{index}" for index, predictor in enumerate(self.predictors)}
+        scored = prepared.select(*columns(keep), *[feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()])
+        for predictor in self.predictors:
+            scored = predictor.score(scored, F.col(arrays[tuple(predictor.inputs)]))
+        return scored.drop(*arrays.values())
 
 
 class TrainingSet:
-    """Labelled rows after their feature stages, with one feature vector per view."""
+    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs."""
 
-    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], views: Iterable[View]):
+    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec]):
         self.problem = problem
         self.labels = LabelSummary.of(labelled, problem)
         self.preparation, prepared = fit_stages(stages, labelled)
         self._schema = prepared.schema
-        self._inputs = {view: view_columns(prepared, view, [*problem.reserved, "fold", "held_out"]) for view in views}
+        self._inputs = {spec.view: view_columns(prepared, spec.view, problem.reserved) for spec in specs}
         self._vectors = {view: f"vector_{index}" for index, view in enumerate(self._inputs)}
         row_id = column(problem.id_col)
-        # MLlib pairs rows with their residuals by position, so a lost partition must come back in the same order.
-        self.rows = (
+        # Sorted rows make row sampling repeatable. The checkpoint keeps that order if an executor is lost,
+        # and keeps the feature plan out of the hundreds of tasks that a fit sends out.
+        self.rows = checkpoint(
             prepared.repartition(self._n_partitions(labelled), row_id)
             .sortWithinPartitions(row_id)
             .select(
                 column(problem.label).cast("double").alias("label"),
                 (F.pmod(F.xxhash64(row_id), F.lit(WATCHED_ONE_IN)) == 0).alias("watched"),
-                *[self._vector(view, name) for view, name in self._vectors.items()],
+                *[self._vector(prepared, view, name) for view, name in self._vectors.items()],
             )
         )
 
@@ -125,14 +130,11 @@ class TrainingSet:
         counts = [self._schema[name].metadata.get(CATEGORY_COUNT, 0) for name in self._inputs[view]]
         return [count if 2 <= count <= self.labels.n_rows // 2 else 0 for count in counts]
 
-    def _vector(self, view: View, name: str) -> Column:
+    def _vector(self, prepared: DataFrame, view: View, name: str) -> Column:
         counts = self._category_counts(view)
-        attributes = {
-            "numeric": [{"idx": slot} for slot, count in enumerate(counts) if not count],
-            "nominal": [{"idx": slot, "num_vals": count} for slot, count in enumerate(counts) if count],
-        }
-        metadata = {"attrs": {kind: found for kind, found in attributes.items() if found}, "num_attrs": len(counts)}
-        return array_to_vector(feature_array(self._inputs[view])).alias(name, metadata={"ml_attr": metadata})
+        nominal = [{"idx": slot, "num_vals": count} for slot, count in enumerate(counts) if count]
+        metadata = {"num_attrs": len(counts)} | ({"attrs": {"nominal": nominal}} if nominal else {})
+        return array_to_vector(feature_array(prepared, self._inputs[view])).alias(name, metadata={"ml_attr": metadata})
 
     @property
     def is_learnable(self) -> bool:
@@ -144,7 +146,7 @@ class TrainingSet:
             rows = self.rows.withColumnRenamed(self._vectors[spec.view], VECTOR)
         else:
             prepared = self.preparation.transform(other_rows)
-            rows = prepared.select(column(self.problem.label).cast("double").alias("label"), self._vector(spec.view, VECTOR))
+            rows = prepared.select(column(self.problem.label).cast("double").alias("label"), self._vector(prepared, spec.view, VECTOR))
         return rows.withColumn("weight", self.labels.class_weight(F.col("label"))) if spec.settings.balance_classes else rows
 
     def estimator(self, spec: ModelSpec) -> Estimator:
@@ -173,20 +175,9 @@ class TrainingSet:
         return estimator.fit(rows)
 
 
-@contextmanager
-def training_set(labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec]) -> Iterator[TrainingSet]:
-    """A ``TrainingSet`` whose vectors stay cached inside the block."""
-    # With a checkpoint folder, boosting cuts its ever-growing lineage every few rounds.
-    shared_folder(labelled.sparkSession)
-    training = TrainingSet(labelled, problem, stages, [spec.view for spec in specs])
-    with cached(training.rows):
-        yield training
-
-
 def train(labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Mapping[str, ModelSpec]) -> Trained:
     """Fit the feature stages and then every model on the same labelled rows."""
-    with training_set(labelled, problem, stages, specs.values()) as training:
-        return training.fit(specs)
+    return TrainingSet(labelled, problem, stages, specs.values()).fit(specs)
 
 
 def train_until_stalled(
@@ -204,11 +195,12 @@ def train_until_stalled(
     and ``is_best``, and is empty if there is nothing to learn from or to watch.
     """
     spec = replace(spec, settings=replace(spec.settings, rounds=max_rounds))
+    training = TrainingSet(labelled, problem, stages, [spec])
+    learned, watched = training.vectors(spec), training.vectors(spec, validation)
     model, curve = None, []
-    with training_set(labelled, problem, stages, [spec]) as training, cached(training.vectors(spec, validation)) as watched:
-        if training.is_learnable and not watched.isEmpty():
-            stopped = grow_until_stalled(training.estimator(spec), training.vectors(spec), watched, patience)
-            losses = zip(losses_by_round(stopped.longest, training.vectors(spec)), stopped.losses, strict=False)
-            model, curve = stopped.best, [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
+    if training.is_learnable and not validation.isEmpty():
+        stopped = grow_until_stalled(training.estimator(spec), learned, watched, patience)
+        losses = zip(losses_by_round(stopped.longest, learned), stopped.losses, strict=False)
+        model, curve = stopped.best, [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
     trained = Trained(training.preparation, [training.predictor("prediction", spec, model)])
     return trained, local_table(labelled.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean")

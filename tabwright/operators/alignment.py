@@ -14,7 +14,7 @@ from tabwright.problem import Problem
 
 def with_labels(predictions: DataFrame, source: DataFrame, problem: Problem, how: str = "inner") -> DataFrame:
     """Add the usable label that ``source`` has for each id. With ``how="left"``, rows without one stay."""
-    return predictions.join(problem.labelled(source.select(*columns(problem.reserved))), problem.id_col, how)
+    return predictions.join(problem.labelled(source.select(*columns(problem.id_and_label))), problem.id_col, how)
 
 
 def model_score(model: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import columns, feature_name
-from tabwright.functions.numeric import varies
+from tabwright.functions.numeric import finite, varies
 from tabwright.runtime import local_table
 
 MODERATE_VIF = 5.0
@@ -38,10 +38,10 @@ class Moments:
 
     @classmethod
     def of(cls, df: DataFrame, names: Sequence[str]) -> Self:
-        rows = df.select(F.array(*columns(names)).cast("array<double>").alias("values")).where(
-            (F.size(F.array_compact("values")) == len(names))
-            & (F.array_min("values") > -math.inf)
-            & (F.array_max("values") < math.inf)
+        is_complete = finite(F.expr(" + ".join(f"values[{slot}] * 0" for slot in range(len(names))))).isNotNull()
+        # Exploding one row or none acts as a filter that Spark cannot push below the features, computing them again.
+        rows = df.select(F.array(*columns(names)).cast("array<double>").alias("values")).select(
+            F.explode(F.when(is_complete, F.array("values"))).alias("values")
         )
         value = F.col("value")
         summaries = (

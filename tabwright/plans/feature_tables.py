@@ -39,7 +39,7 @@ class FeatureTables:
     def view(self, view: View, problem: Problem) -> Self:
         """Only the view's features, in one order for both, with the id and for train the label."""
         features = view_columns(self.train, view, problem.reserved)
-        train = self.train.selectExpr(*map(quoted, [*problem.reserved, *features]))
+        train = self.train.selectExpr(*map(quoted, [*problem.id_and_label, *features]))
         return type(self)(self.fitted, train, self.test.selectExpr(*map(quoted, [problem.id_col, *features])))
 
     def materialized(self) -> Self:

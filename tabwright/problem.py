@@ -10,6 +10,7 @@ from tabwright.functions.numeric import finite
 from tabwright.functions.scores import binary_label
 
 DEFAULT_SEED = 42
+SPLIT_COLUMNS = ("fold", "held_out")
 
 
 class Task(StrEnum):
@@ -28,10 +29,14 @@ class Problem:
         return self.task == Task.CLASSIFICATION
 
     @property
-    def reserved(self) -> tuple[str, str]:
-        """The columns that travel with every row but are never features."""
+    def id_and_label(self) -> tuple[str, str]:
         return self.id_col, self.label
 
+    @property
+    def reserved(self) -> tuple[str, ...]:
+        """The columns that may travel with the rows but are never features."""
+        return *self.id_and_label, *SPLIT_COLUMNS
+
     @property
     def stratify_by(self) -> str | None:
         """The column whose proportions folds and samples have to keep, if any."""
