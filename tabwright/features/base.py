@@ -1,65 +1,16 @@
 """The two kinds of stage: those that learn from training rows, and those that transform any rows.
 
-Stages are dataclasses and ordinary ``pyspark.ml`` stages. A transformer's fields are all of its
-state, so a fitted ``PipelineModel`` can be saved, and reloaded without the training table.
+Stages are dataclasses, and also ordinary ``pyspark.ml`` stages. A transformer's fields are all of its state.
 """
 
-import dataclasses
-import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
+from tabwright.features.persistence import Saveable
 from tabwright.functions.columns import require_choice, require_columns
-from tabwright.sources.files import write_text
-
-
-class Saveable(MLWritable, MLReadable):
-    """A dataclass whose fields are JSON values, DataFrames or other things that MLlib can save."""
-
-    def write(self) -> MLWriter:
-        return _FieldWriter(self)
-
-    @classmethod
-    def read(cls) -> MLReader:
-        return _FieldReader(cls)
-
-
-class _FieldWriter(MLWriter):
-    def __init__(self, instance: Saveable):
-        super().__init__()
-        self.instance = instance
-
-    def saveImpl(self, path: str) -> None:
-        kind = type(self.instance)
-        metadata = {"class": f"{kind.__module__}.{kind.__name__}", "values": {}, "tables": [], "parts": []}
-        for name in (entry.name for entry in dataclasses.fields(self.instance)):
-            value = getattr(self.instance, name)
-            if isinstance(value, DataFrame):
-                value.write.parquet(f"{path}/{name}")
-                metadata["tables"].append(name)
-            elif isinstance(value, MLWritable):
-                value.save(f"{path}/{name}")
-                metadata["parts"].append(name)
-            else:
-                metadata["values"][name] = value
-        write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(metadata))
-
-
-class _FieldReader(MLReader):
-    def __init__(self, kind: type[Saveable]):
-        super().__init__()
-        self.kind = kind
-
-    def load(self, path: str) -> Saveable:
-        spark = self.sparkSession
-        metadata = DefaultParamsReader.loadMetadata(path, spark)
-        tables = {name: spark.read.parquet(f"{path}/{name}") for name in metadata["tables"]}
-        parts = {name: DefaultParamsReader.loadParamsInstance(f"{path}/{name}", spark) for name in metadata["parts"]}
-        return self.kind(**metadata["values"], **tables, **parts)
 
 
 @dataclass(eq=False)
@@ -96,10 +47,32 @@ class FeatureEstimator(_ReadsColumns, Estimator):
 type Stage = FeatureEstimator | FeatureTransformer
 
 
-def fit_stages(stages: Sequence[Stage], train: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Fit the stages in turn. Returns the fitted pipeline, for new rows, and the transformed training rows."""
+@dataclass(eq=False)
+class FittedStages(FeatureTransformer):
+    """Transformers that apply one after the other."""
+
+    stages: list[FeatureTransformer]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for stage in self.stages:
+            df = stage.transform(df)
+        return df
+
+    def transform_training(self, df: DataFrame) -> DataFrame:
+        for stage in self.stages:
+            df = stage.transform_training(df)
+        return df
+
+    def find[T](self, kind: type[T]) -> T | None:
+        """The first stage of the given kind, at any depth."""
+        found = (stage.find(kind) if isinstance(stage, FittedStages) else stage for stage in self.stages)
+        return next((stage for stage in found if isinstance(stage, kind)), None)
+
+
+def fit_stages(stages: Sequence[Stage], train: DataFrame) -> tuple[FittedStages, DataFrame]:
+    """Fit the stages in turn. Returns them, for new rows, and the transformed training rows."""
     fitted = []
     for stage in stages:
         fitted.append(stage.fit(train) if isinstance(stage, Estimator) else stage)
         train = fitted[-1].transform_training(train)
-    return PipelineModel(fitted), train
+    return FittedStages(fitted), train

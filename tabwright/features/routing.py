@@ -3,11 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from tabwright.features.base import FeatureEstimator, FeatureTransformer
+from tabwright.features.base import FeatureEstimator, FittedStages
 from tabwright.functions.columns import feature_name, is_categorical, is_numeric
 from tabwright.runtime import concurrently
 
@@ -42,33 +41,11 @@ def view_columns(df: DataFrame, view: View, reserved: Sequence[str]) -> list[str
     return [field.name for field in df.schema if field.name not in reserved and view(field)]
 
 
-@dataclass(eq=False)
-class RouterModel(FeatureTransformer):
-    encoders: PipelineModel
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return self.encoders.transform(df)
-
-    def transform_training(self, df: DataFrame) -> DataFrame:
-        for encoder in self.encoders.stages:
-            df = encoder.transform_training(df)
-        return df
-
-
 @dataclass(eq=False)
 class Router(FeatureEstimator):
     """Fit encoders that do not read each other's output at the same time. A column may feed several of them."""
 
     encoders: Sequence[FeatureEstimator]
 
-    def _fit(self, df: DataFrame) -> RouterModel:
-        return RouterModel(PipelineModel(concurrently(df.sparkSession, lambda encoder: encoder.fit(df), self.encoders)))
-
-
-def find_stage[T](fitted: PipelineModel, kind: type[T]) -> T | None:
-    """The first fitted stage of the given kind, also from inside a router."""
-    for stage in fitted.stages:
-        found = find_stage(stage.encoders, kind) if isinstance(stage, RouterModel) else stage
-        if isinstance(found, kind):
-            return found
-    return None
+    def _fit(self, df: DataFrame) -> FittedStages:
+        return FittedStages(concurrently(df.sparkSession, lambda encoder: encoder.fit(df), self.encoders))

@@ -15,7 +15,7 @@ from tabwright.functions.columns import column, long_form, require_columns
 from tabwright.functions.numeric import finite
 from tabwright.functions.text import category
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import BLOCK, block_offsets, earlier_rows, sketch_cuts, with_blocks
+from tabwright.operators.ordering import BLOCK, block_offsets, earlier_rows, balanced_cuts, with_blocks
 
 
 @dataclass(eq=False)
@@ -48,7 +48,7 @@ class TargetModel(FeatureTransformer):
         if not keys:
             return df
         position = column(self.id_col) if self.seed is None else F.xxhash64(column(self.id_col), F.lit(self.seed))
-        rows = with_blocks(df, position, sketch_cuts(df, position)).withColumn("__label", finite(self.label))
+        rows = with_blocks(df, position, balanced_cuts(df, position)).withColumn("__label", finite(self.label))
         addends = {"total": F.col("__label"), "n": F.col("__label").isNotNull().cast("long")}
         categories = long_form(rows, keys, [BLOCK, "__label"], value="category")
         offsets = SideTable.of(block_offsets(categories, ["column_name", "category"], addends))

@@ -21,7 +21,7 @@ def quoted(name: str) -> str:
 
 def column(value: ColumnOrName) -> Column:
     """The column of exactly this name, even if the name holds dots, spaces or backticks."""
-    return F.col(quoted(value)) if isinstance(value, str) else value
+    return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
 def columns(names: Iterable[ColumnOrName]) -> list[Column]:

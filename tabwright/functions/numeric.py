@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import ColumnOrName, column
+from tabwright.functions.columns import ColumnOrName, quoted
 
 # Added to denominators and to the arguments of roots and logarithms, so that zero stays usable.
 EPSILON = 1e-6
@@ -16,7 +16,11 @@ EPSILON = 1e-6
 
 def finite(value: ColumnOrName) -> Column:
     """The value as a double, or null if it is NaN or infinite."""
-    number = column(value).cast("double")
+    if isinstance(value, str):
+        # One call into the JVM instead of five, which adds up over wide tables.
+        number = f"double({quoted(value)})"
+        return F.expr(f"IF(abs({number}) < double('inf'), {number}, NULL)")
+    number = value.cast("double")
     return F.when(F.abs(number) < math.inf, number)
 
 

@@ -4,12 +4,12 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.base import Stage, fit_stages
+from tabwright.features.base import FittedStages, Stage, fit_stages
 from tabwright.features.cleaning import MeanImputer
 from tabwright.features.indexing import CategoryIndexer
 from tabwright.features.routing import Router, View, every_feature, view_columns
@@ -75,13 +75,13 @@ def with_class_weights(df: DataFrame, problem: Problem) -> DataFrame:
 class Trained:
     """Fitted feature stages, and the models fitted on their output."""
 
-    preparation: PipelineModel
+    preparation: FittedStages
     predictors: Sequence[Predictor]
 
     @property
-    def pipeline(self) -> PipelineModel:
+    def pipeline(self) -> FittedStages:
         """Everything from raw rows to predictions, as one model that can be saved."""
-        return PipelineModel([*self.preparation.stages, *self.predictors])
+        return FittedStages([*self.preparation.stages, *self.predictors])
 
     @property
     def outputs(self) -> list[str]:

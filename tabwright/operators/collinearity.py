@@ -1,18 +1,19 @@
-"""Collinearity among many features, all derived from one correlation matrix of their complete rows."""
+"""Correlations and collinearity among many features, all derived from one scan of their complete rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import columns, feature_name
-from tabwright.functions.numeric import finite, varies
+from tabwright.functions.columns import feature_name, quoted
+from tabwright.functions.moments import CoMoments
+from tabwright.operators.correlation import TIE_DECIMALS
 from tabwright.runtime import local_table
 
 MODERATE_VIF = 5.0
@@ -21,78 +22,99 @@ HIGH_VIF = 10.0
 COLLINEAR_RESIDUE = 1e-9
 # Directions of the correlation matrix that are this much weaker than its strongest are rounding noise.
 RANK_TOLERANCE = 1e-13
+# The tasks' summaries are merged down to at most this many before they are collected.
+MERGE_GROUPS = 64
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Means, population standard deviations and correlations over the ``n`` rows in which every feature is finite.
+def _co_moments(df: DataFrame, names: Sequence[str], widths: Sequence[int]) -> list[CoMoments]:
+    """For each width, the moments of that many leading columns. Tasks multiply matrices and pass on only their sums."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list[CoMoments]]:
+        for batch in batches:
+            rows = batch.to_tensor(null_to_nan=True).to_numpy()
+            yield [CoMoments.of(rows[:, :width]) for width in widths]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[CoMoments]]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                yield [CoMoments.unpack(packed.values.to_numpy(), width) for packed, width in zip(row, widths, strict=True)]
+
+    def merged(summaries: Iterator[list[CoMoments]]) -> list[CoMoments]:
+        empty = [CoMoments.of(np.empty((0, width))) for width in widths]
+        return reduce(lambda totals, parts: list(map(CoMoments.merge, totals, parts)), summaries, empty)
+
+    def packed(summaries: Iterator[list[CoMoments]]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({f"moments_{index}": [total.pack()] for index, total in enumerate(merged(summaries))})
 
-    Its size depends only on the number of features. A constant feature has deviation 0 and NaN correlations.
-    """
+    schema = ", ".join(f"moments_{index} array<double>" for index in range(len(widths)))
+    totals = (
+        df.selectExpr(*[f"double({quoted(name)}) AS value_{slot}" for slot, name in enumerate(names)])
+        .mapInArrow(lambda batches: packed(summarise(batches)), schema)
+        .repartition(F.spark_partition_id() % MERGE_GROUPS)
+        .mapInArrow(lambda batches: packed(unpack(batches)), schema)
+    )
+    return merged(unpack(totals.toArrow().to_batches()))
 
+
+def _cosines(products: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(products.diagonal())
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return (products / np.outer(lengths, lengths)).clip(-1, 1)
+
+
+@dataclass(frozen=True)
+class FeatureMoments:
+    """The moments of some features over the rows in which all are finite. Its size depends only on their number."""
+
+    spark: SparkSession
     features: list[str]
-    n: int
-    means: np.ndarray
-    deviations: np.ndarray
-    correlations: np.ndarray
+    moments: CoMoments
 
     @classmethod
     def of(cls, df: DataFrame, names: Sequence[str]) -> Self:
-        is_complete = finite(F.expr(" + ".join(f"values[{slot}] * 0" for slot in range(len(names))))).isNotNull()
-        # Exploding one row or none acts as a filter that Spark cannot push below the features, computing them again.
-        rows = df.select(F.array(*columns(names)).cast("array<double>").alias("values")).select(
-            F.explode(F.when(is_complete, F.array("values"))).alias("values")
-        )
-        value = F.col("value")
-        summaries = (
-            rows.select(F.posexplode("values").alias("slot", "value"))
-            .groupBy("slot")
-            .agg(F.count("*"), F.avg(value), F.when(varies(value), F.stddev_pop(value)).otherwise(0.0))
-        )
-        n, means, deviations = 0, np.zeros(len(names)), np.zeros(len(names))
-        for slot, count, mean, deviation in summaries.collect():
-            n, means[slot], deviations[slot] = count, mean, deviation
-
-        correlations = np.full((len(names), len(names)), np.nan)
-        varying = np.flatnonzero((deviations > 0) & np.isfinite(deviations))
-        if varying.size:
-            # MLlib takes a variance below 1e-12 for none, so every feature is standardised first.
-            scaled = ", ".join(f"(values[{slot}] - {means[slot]}D) / {deviations[slot]}D" for slot in varying)
-            vectors = rows.select(array_to_vector(F.expr(f"array({scaled})")).alias("vector"))
-            correlations[np.ix_(varying, varying)] = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1)
-        return cls([feature_name(df.schema[name]) for name in names], n, means, deviations, correlations)
-
-    def matrix(self, spark: SparkSession) -> DataFrame:
-        """The full matrix, as ``feature_1``, ``feature_2`` and ``correlation``."""
+        return cls._of_leading(df, names, [len(names)])[0]
+
+    @classmethod
+    def without_and_with(cls, df: DataFrame, names: Sequence[str], label: str) -> list[Self]:
+        """From one scan, the moments of the features, and of features and label on the labelled rows."""
+        return cls._of_leading(df, [*names, label], [len(names), len(names) + 1])
+
+    @classmethod
+    def _of_leading(cls, df: DataFrame, names: Sequence[str], widths: Sequence[int]) -> list[Self]:
+        features = [feature_name(df.schema[name]) for name in names]
+        found = _co_moments(df, names, widths)
+        return [cls(df.sparkSession, features[:width], moments) for width, moments in zip(widths, found, strict=True)]
+
+    def matrix(self) -> DataFrame:
+        """The full matrix, as ``feature_1``, ``feature_2`` and ``correlation``, which is null for a constant feature."""
         cells = [
             (first, second, None if math.isnan(value) else value)
-            for first, row in zip(self.features, self.correlations.tolist(), strict=True)
+            for first, row in zip(self.features, _cosines(self.moments.products).tolist(), strict=True)
             for second, value in zip(self.features, row, strict=True)
         ]
-        return local_table(spark, cells, "feature_1 string, feature_2 string, correlation double")
+        return local_table(self.spark, cells, "feature_1 string, feature_2 string, correlation double")
 
-    def variance_inflation(self, spark: SparkSession, intercept: bool = True) -> DataFrame:
+    def most_correlated(self, target: str, k: int = 30) -> DataFrame:
+        """The ``k`` other features with the largest absolute ``correlation`` to ``target``; ties go by name."""
+        correlations = zip(self.features, _cosines(self.moments.products)[self.features.index(target)].tolist(), strict=True)
+        defined = [(feature, value) for feature, value in correlations if feature != target and not math.isnan(value)]
+        strongest = sorted(defined, key=lambda entry: (-round(abs(entry[1]), TIE_DECIMALS), entry[0]))[:k]
+        rows = [(feature, place, value) for place, (feature, value) in enumerate(strongest, 1)]
+        return local_table(self.spark, rows, "feature string, place int, correlation double")
+
+    def variance_inflation(self, intercept: bool = True) -> DataFrame:
         """Per feature, ``vif`` = 1 / (1 - R²) of its least-squares fit on the others, and its ``level``.
 
         An exactly collinear feature has no ``vif`` and the level high. A constant one is not computable.
         """
-        similarity = self.correlations if intercept else self._uncentred()
+        n, means, products = self.moments
+        similarity = _cosines(products if intercept else products + n * np.outer(means, means))
         usable = np.flatnonzero(np.isfinite(similarity.diagonal()))
-        rows = []
-        for slot, feature in enumerate(self.features):
-            vif, level = None, "not_computable"
-            if slot in usable:
-                vif, level = _inflation(similarity, slot, usable[usable != slot])
-            rows.append((feature, self.n, vif, level))
-        return local_table(spark, rows, "feature string, n bigint, vif double, level string")
-
-    def _uncentred(self) -> np.ndarray:
-        """Cosines between the raw features, which take the place of correlations in fits through the origin."""
-        covariances = np.nan_to_num(self.correlations) * np.outer(self.deviations, self.deviations)
-        products = covariances + np.outer(self.means, self.means)
-        lengths = np.sqrt(products.diagonal())
-        with np.errstate(invalid="ignore"):
-            return products / np.outer(lengths, lengths)
+        rows = [
+            (feature, n, *(_inflation(similarity, slot, usable[usable != slot]) if slot in usable else (None, "not_computable")))
+            for slot, feature in enumerate(self.features)
+        ]
+        return local_table(self.spark, rows, "feature string, n bigint, vif double, level string")
 
 
 def _inflation(similarity: np.ndarray, slot: int, others: np.ndarray) -> tuple[float | None, str]:

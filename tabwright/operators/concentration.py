@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import columns
 from tabwright.functions.numeric import percent
 from tabwright.operators.importance import top_features
-from tabwright.operators.ordering import concordance, sketch_cuts
+from tabwright.operators.ordering import concordance, balanced_cuts
 
 TOP_SHARES = (1, 3, 5, 10)
 
@@ -41,7 +41,7 @@ def concentration(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     # Counting features against importance adds up the differences of all pairs, which is Gini's numerator.
     classes = ["total_features", "total_importance"]
-    spread = concordance(tally, keys, "importance", classes, sketch_cuts(lists, "importance"), ["weighted_logs"])
+    spread = concordance(tally, keys, "importance", classes, balanced_cuts(lists, "importance"), ["weighted_logs"])
     leaders = (
         top_features(lists, by, max(TOP_SHARES))
         .groupBy(*columns(keys))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column, columns, long_form
 from tabwright.functions.numeric import finite, varies
 from tabwright.functions.scores import binary_label, log_loss, predicted_class
-from tabwright.operators.ordering import concordance, sketch_cuts
+from tabwright.operators.ordering import concordance, balanced_cuts
 from tabwright.problem import Problem
 
 
@@ -61,8 +61,8 @@ def classification_scores(
 ) -> DataFrame:
     """``n``, exact ``auc``, ``accuracy``, ``log_loss`` and ``n_predicted_positive`` per group.
 
-    ``inclusive`` classes a score of exactly 0.5 as 1. ``cuts`` are sketched from ``df`` unless given;
-    where ``df`` is costly to compute, take them from the raw scores with ``sketch_cuts``.
+    ``inclusive`` classes a score of exactly 0.5 as 1. ``cuts`` are taken from ``df`` unless given;
+    where ``df`` is costly to compute, take them from the raw scores with ``balanced_cuts``.
     """
     scored = _scored(df, label, score, by)
     negative, positive, value = F.col("n_negative"), F.col("n_positive"), F.col("score")
@@ -72,7 +72,7 @@ def classification_scores(
         "n_right": F.when(predicted == 1, positive).otherwise(negative),
         "loss": negative * log_loss(F.lit(0), value) + positive * log_loss(F.lit(1), value),
     }
-    cuts = sketch_cuts(scored, "score") if cuts is None else cuts
+    cuts = balanced_cuts(scored, "score") if cuts is None else cuts
     n = negative + positive
     return auc_of_tally(score_tally(scored, by).withColumns(totals), by, cuts, list(totals)).select(
         *columns(by),

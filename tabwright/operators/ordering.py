@@ -14,22 +14,29 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import ColumnOrName, column, columns
 from tabwright.functions.numeric import add_up, finite
+from tabwright.operators.value_histogram import ValueHistogram
 from tabwright.runtime import checkpoint, shuffle_partitions
 
 BLOCK = "__block"
+# Blocks hold this many rows, or more where that would make over BLOCKS_PER_TASK blocks per shuffle task.
+MIN_BLOCK_ROWS = 50_000
 BLOCKS_PER_TASK = 4
 
 _BLOCK_INPUT = "__block_input"
 
 
-def sketch_cuts(df: DataFrame, value: ColumnOrName) -> list[float]:
-    """Estimated points that cut a numeric column into blocks of similar size, a few per task.
+def balanced_cuts(df: DataFrame, value: ColumnOrName) -> list[float]:
+    """Points that cut a numeric column into blocks of similar size, however its values are distributed.
 
     Cuts only balance the work. Any cuts, or none, give the same results.
     """
-    n_blocks = BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)
-    levels = [index / n_blocks for index in range(1, n_blocks)]
-    return sorted(set(df.select(finite(value).alias("value")).approxQuantile("value", levels, 0.5 / n_blocks)))
+    histogram = ValueHistogram(df, [finite(value)])
+    block_rows = max(MIN_BLOCK_ROWS, histogram.counts()[0] // (BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession)))
+    while not (crowded := histogram.cells(0).query(f"n > {block_rows} and low < high")).empty:
+        histogram.split(crowded)
+    cells = histogram.cells(0)
+    block = (cells["n"].cumsum() - cells["n"]) // block_rows
+    return cells["low"][block.diff() > 0].tolist()
 
 
 def with_blocks(df: DataFrame, value: ColumnOrName, cuts: Sequence[float]) -> DataFrame:

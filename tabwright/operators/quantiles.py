@@ -9,90 +9,19 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import columns
 from tabwright.functions.numeric import finite
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import BLOCK, sketch_cuts, with_blocks
+from tabwright.operators.ordering import BLOCK, balanced_cuts, with_blocks
+from tabwright.operators.value_histogram import ValueHistogram
 
 type Level = float | Fraction
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The first scan has this many cells per doubling of the magnitude, between the two exponents of 2:
-# under 200,000 cells per column, whatever the data.
-CELLS_PER_OCTAVE = 1024
-SMALLEST_OCTAVE, LARGEST_OCTAVE = -32, 64
-# Every further scan shares this many finer cells among the cells that it splits.
-SPLIT_BUDGET = 1 << 18
-
-
-class ValueHistogram:
-    """Cells that cover every non-null value of some expressions, and can be split by another scan.
-
-    A cell knows its ``low`` and ``high`` value, its count ``n`` and its ``total``. The number of
-    cells does not depend on the number of rows. The expressions must all have the same type.
-    """
-
-    def __init__(self, df: DataFrame, values: Sequence[Column]):
-        value = F.col("value")
-        octave = F.least(F.greatest(F.log2(F.abs(value.cast("double"))), F.lit(SMALLEST_OCTAVE)), F.lit(LARGEST_OCTAVE))
-        self._values = (
-            df.select(F.posexplode(F.array(*values)).alias("slot", "value"))
-            .where(value.isNotNull())
-            .withColumn("coarse", F.floor(F.signum(value) * (octave - SMALLEST_OCTAVE + 1) * CELLS_PER_OCTAVE))
-        )
-        self._n_slots = len(values)
-        self._cells = _in_order(_count_cells(self._values))
-
-    def cells(self, slot: int) -> pd.DataFrame:
-        """The cells of one expression, in ascending order."""
-        return self._cells[self._cells["slot"] == slot]
-
-    def counts(self) -> list[int]:
-        return [int(self.cells(slot)["n"].sum()) for slot in range(self._n_slots)]
-
-    def split(self, cells: pd.DataFrame) -> None:
-        """Replace the given cells, each of which holds different values, by finer ones."""
-        chosen = cells.index.unique()
-        ranges = pa.Table.from_pandas(self._cells.loc[chosen, ["slot", "coarse", "low", "high"]], preserve_index=False)
-        ranges = self._values.sparkSession.createDataFrame(ranges).toDF("slot", "coarse", "start", "end")
-        inside = self._values.join(F.broadcast(ranges), ["slot", "coarse"]).where("value BETWEEN start AND end")
-        part = F.floor(F.expr("(value - start) / (end - start)") * max(2, SPLIT_BUDGET // len(chosen)))
-        finer = _count_cells(inside, F.col("start"), part)
-        self._cells = _in_order(pd.concat([self._cells.drop(chosen), finer]))
-
-    def values_at(self, ranks: Sequence[Sequence[int]]) -> list[list]:
-        """For each expression, its values at the given 0-based positions in sorted order."""
-        while True:
-            holding = []
-            for slot, wanted in enumerate(ranks):
-                cells = self.cells(slot)
-                holding.append(cells.iloc[np.searchsorted(cells["n"].cumsum(), wanted, side="right")])
-            mixed = pd.concat(holding).query("low < high")
-            if mixed.empty:
-                return [cells["low"].tolist() for cells in holding]
-            self.split(mixed)
-
-
-def _count_cells(values: DataFrame, *finer_keys: Column) -> pd.DataFrame:
-    cells = values.groupBy("slot", "coarse", *finer_keys).agg(
-        F.expr("min(value) AS low"),
-        F.expr("max(value) AS high"),
-        F.expr("count(*) AS n"),
-        F.expr("sum(double(value)) AS total"),
-    )
-    return cells.select("slot", "coarse", "low", "high", "n", "total").toArrow().to_pandas()
-
-
-def _in_order(cells: pd.DataFrame) -> pd.DataFrame:
-    return cells.sort_values(["slot", "low"], ignore_index=True)
-
 
 def exact_level(level: Level) -> Fraction:
     """The level as the decimal it was written as, so that whole positions stay whole."""
@@ -139,7 +68,7 @@ def _exact(df: DataFrame, levels: Mapping[str, list[Fraction]]) -> list[list[flo
 
 def group_quantiles(values: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """One row per group with the named quantiles of its non-null ``value``, for any number and size of groups."""
-    blocked = with_blocks(values.select(*columns(by), "value"), "value", sketch_cuts(values, "value"))
+    blocked = with_blocks(values.select(*columns(by), "value"), "value", balanced_cuts(values, "value"))
     positions = {name: (F.col("__size") - 1) * level for name, level in levels.items()}
     group = Window.partitionBy(*columns(by))
     spans = (

@@ -10,7 +10,7 @@ from tabwright.functions.columns import literal
 from tabwright.functions.numeric import clamp, finite
 from tabwright.operators.correlation import column_pair_values, correlate, name_pairs
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import concordance, sketch_cuts, with_earlier_sums
+from tabwright.operators.ordering import concordance, balanced_cuts, with_earlier_sums
 from tabwright.runtime import checkpoint
 
 # Kendall's count goes through a column's ranks this many bits at a time.
@@ -69,7 +69,7 @@ def kendall_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     cells = tally.part(F.lit(True), "slot", "value", "rank").attach(cells, ["slot", "value"], "inner")
     shifts = [list(range(0, max(1, top.bit_length()), DIGIT_BITS)) for top in top_ranks]
-    agreement = _digit_concordance(cells, literal(shifts, "array<array<int>>")[F.col("slot")], sketch_cuts(tally.frame, "value"))
+    agreement = _digit_concordance(cells, literal(shifts, "array<array<int>>")[F.col("slot")], balanced_cuts(tally.frame, "value"))
 
     tau = F.try_divide("concordance", F.sqrt("untied"))
     results = _untied_pairs(tally.frame, pairs, len(names)).join(F.broadcast(agreement), "pair")

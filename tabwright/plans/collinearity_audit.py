@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tabwright.features.base import Stage, fit_stages
 from tabwright.features.routing import View
-from tabwright.functions.columns import feature_name, literal, numeric_columns
-from tabwright.operators.collinearity import HIGH_VIF, Moments
-from tabwright.operators.correlation import high_correlations, target_correlations
+from tabwright.functions.columns import column, feature_name, literal, numeric_columns
+from tabwright.operators.collinearity import HIGH_VIF, FeatureMoments
+from tabwright.operators.correlation import high_correlations
 from tabwright.problem import Problem
 from tabwright.sources.reports import ReportFolder
 
@@ -17,6 +17,12 @@ from tabwright.sources.reports import ReportFolder
 BANDS = (0.7, 0.8, 0.9, 0.95)
 
 
+def with_gaps_as_zero(prepared: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Fill the gaps that the stages left, as models do. A feature without any value then counts as constant."""
+    gappy = [field.name for field in prepared.schema if field.nullable and field.name in names]
+    return prepared.withColumns({name: F.zeroifnull(column(name)) for name in gappy})
+
+
 def audit_collinearity(
     train: DataFrame,
     problem: Problem,
@@ -33,8 +39,8 @@ def audit_collinearity(
     spark = train.sparkSession
     _, prepared = fit_stages(stages, train)
     names = numeric_columns(prepared, problem.reserved)
-    moments = Moments.of(prepared, names)
-    matrix = moments.matrix(spark)
+    moments, labelled_moments = FeatureMoments.without_and_with(with_gaps_as_zero(prepared, names), names, problem.label)
+    matrix = moments.matrix()
 
     strength = F.abs("correlation")
     pairs = high_correlations(matrix, min(bands)).withColumn("band", F.array_max(F.filter(F.lit(list(bands)), lambda band: strength >= band)))
@@ -48,12 +54,12 @@ def audit_collinearity(
     strongest_first = pairs.coalesce(1).sortWithinPartitions(strength.desc(), "feature_1", "feature_2")
     ReportFolder(spark, output_dir).write_csvs(
         {
-            "target_correlations": target_correlations(prepared, names, problem.label),
+            "target_correlations": labelled_moments.most_correlated(problem.label).coalesce(1),
             "correlation_matrix": matrix.coalesce(1),
             "pair_counts": pairs.agg(F.array(*counts).alias("counts")).select(F.inline("counts")),
             "pairs": strongest_first,
             **{f"pairs_{name}_view": strongest_first.where(f"in_{name}_view") for name in views},
-            "variance_inflation": moments.variance_inflation(spark).withColumn("flagged", is_inflated).coalesce(1),
+            "variance_inflation": moments.variance_inflation().withColumn("flagged", is_inflated).coalesce(1),
         }
     )
     return pairs

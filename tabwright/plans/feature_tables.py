@@ -5,11 +5,10 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.base import Stage, fit_stages
+from tabwright.features.base import FittedStages, Stage, fit_stages
 from tabwright.features.routing import View, view_columns
 from tabwright.functions.columns import feature_name, is_categorical, literal, quoted
 from tabwright.problem import Problem
@@ -21,7 +20,7 @@ from tabwright.sources.reports import ReportFolder
 class FeatureTables:
     """Train and test rows with the same feature columns, and the ``fitted`` stages that made them."""
 
-    fitted: PipelineModel
+    fitted: FittedStages
     train: DataFrame
     test: DataFrame
 

@@ -8,7 +8,7 @@ from tabwright.operators.auc_weights import auc_weights
 from tabwright.operators.blending import inverse_loss_weights, model_correlations, rmse_weights
 from tabwright.operators.log_loss_weights import log_loss_weights
 from tabwright.operators.metrics import classification_scores
-from tabwright.operators.ordering import sketch_cuts
+from tabwright.operators.ordering import balanced_cuts
 from tabwright.plans import exam, loan
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import RUN, SAVED_MODELS, complete_scores, labelled_predictions, load, output_folder
@@ -41,7 +41,7 @@ def average_blend(spark: SparkSession, data_dir: str, output_dir: str | None = N
     blends = _complete_scores(spark, data_dir).select(*RUN, "id", label, blended(SAVED_MODELS, weights).alias("probability"))
     reports = ReportFolder(spark, output_folder(spark, output_dir, "blend"))
     blends = reports.write_table("blends", blends.withColumn("predicted", predicted_class("probability", inclusive=True)))
-    scores = classification_scores(blends, label, by=RUN, inclusive=True, cuts=sketch_cuts(blends, "probability"))
+    scores = classification_scores(blends, label, by=RUN, inclusive=True, cuts=balanced_cuts(blends, "probability"))
     return scores.selectExpr(*RUN, "n", "n_predicted_positive AS n_predicted_paid", "accuracy", "auc", "log_loss")
 
 

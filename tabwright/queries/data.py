@@ -9,7 +9,7 @@ from tabwright.operators.alignment import is_complete, scores_by_model, with_lab
 from tabwright.plans import exam, loan
 from tabwright.plans.feature_tables import FeatureTables
 from tabwright.plans.inputs import by_split
-from tabwright.runtime import scratch_folder
+from tabwright.runtime import TUNING_DEFAULTS, scratch_folder, set_where_unset
 from tabwright.sources.deliveries import LINES_SCHEMA
 from tabwright.sources.parameters import SAVES_SCHEMA
 from tabwright.sources.tables import read_table
@@ -39,6 +39,8 @@ def path_of(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its columns checked. The session gets the library's tuning wherever it has none of its own."""
+    set_where_unset(spark, TUNING_DEFAULTS)
     return read_table(spark, path_of(data_dir, name), SCHEMAS[name])
 
 

@@ -1,14 +1,12 @@
 """Turning categories into numbers."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.features.base import fit_stages
 from tabwright.features.config import encoding_stages
 from tabwright.features.encoding import OneHotEncoder, OneHotModel, OrdinalEncoder
 from tabwright.features.group_statistics import FrequencyEncoder, GroupMeanEncoder
-from tabwright.features.routing import ENCODED_SUFFIX, find_stage
+from tabwright.features.routing import ENCODED_SUFFIX, Router
 from tabwright.features.target import TargetEncoder
 from tabwright.functions.columns import columns, feature_name, literal
 from tabwright.plans import exam, loan
@@ -56,12 +54,12 @@ ORDINAL_ENCODE_SQL = f"""
 def encoder_save_and_apply(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the exam encoders, reload them and write the encoded test table. Returns each row's slots and codes."""
     reports = ReportFolder(spark, output_folder(spark, output_dir, "encoders"))
-    stages = encoding_stages(exam.ENCODING, ENCODED_SUFFIX)
-    reports.save_model("encoders", Pipeline(stages=stages).fit(load(spark, data_dir, "exam_train")))
+    router = Router(encoding_stages(exam.ENCODING, ENCODED_SUFFIX))
+    reports.save_model("encoders", router.fit(load(spark, data_dir, "exam_train")))
 
     encoders = reports.load_model("encoders")
     encoded = reports.write_table("encoded", encoders.transform(load(spark, data_dir, "exam_test")))
-    one_hot = find_stage(encoders, OneHotModel)
+    one_hot = encoders.find(OneHotModel)
     return encoded.select(
         "id",
         *[one_hot.slot(name).alias(f"{name}_slot") for name in exam.UNORDERED],
@@ -114,14 +112,14 @@ GROUP_MEAN_DEVIATION_SQL = f"""
 """
 
 
-def _target_stages() -> list:
-    return [loan.crosses(["employment_loan_purpose"]), TargetEncoder(TARGET_KEYS, loan.PROBLEM.label)]
+def _crossed_loans(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return loan.crosses(["employment_loan_purpose"]).transform(load(spark, data_dir, table))
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three categories of every test loan, as their smoothed repayment rate in training."""
-    fitted = Pipeline(stages=_target_stages()).fit(loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")))
-    return fitted.transform(load(spark, data_dir, "loan_test")).select("id", *[f"{name}_target" for name in TARGET_KEYS])
+    model = TargetEncoder(TARGET_KEYS, loan.PROBLEM.label).fit(loan.PROBLEM.labelled(_crossed_loans(spark, data_dir, "loan_train")))
+    return model.transform(_crossed_loans(spark, data_dir, "loan_test")).select("id", *[f"{name}_target" for name in TARGET_KEYS])
 
 
 def target_code_sql(training: str, row: str) -> str:
@@ -142,7 +140,8 @@ TARGET_ENCODE_SQL = f"""
 
 def ordered_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three categories of every labelled loan, as the smoothed repayment rate of the loans with smaller ids."""
-    _, encoded = fit_stages(_target_stages(), loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")))
+    labelled = loan.PROBLEM.labelled(_crossed_loans(spark, data_dir, "loan_train"))
+    encoded = TargetEncoder(TARGET_KEYS, loan.PROBLEM.label).fit_transform(labelled)
     return encoded.select("id", *[f"{name}_target" for name in TARGET_KEYS])
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.encoding import OneHotModel
-from tabwright.features.routing import find_stage
 from tabwright.functions.columns import feature_name, literal
 from tabwright.plans import exam, loan
 from tabwright.plans.feature_tables import FeatureTables
@@ -31,7 +30,7 @@ def _indicator_list(names: Column) -> Column:
 def exam_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exam features of train and test. Returns them with the indicators that are 1 folded into one list."""
     tables = _exam_tables(spark, data_dir).write(output_folder(spark, output_dir, "exam-features"))
-    one_hot = find_stage(tables.fitted, OneHotModel)
+    one_hot = tables.fitted.find(OneHotModel)
     indicators = {feature for name in exam.UNORDERED for feature in one_hot.features(name).values()}
     rows = by_split(train=tables.train.drop(exam.PROBLEM.label), test=tables.test)
     folded = [field.name for field in tables.test.schema if feature_name(field) in indicators]
@@ -139,7 +138,7 @@ def loan_model_matrices(spark: SparkSession, data_dir: str, output_dir: str | No
     features = _loan_tables(spark, data_dir)
     encoded = FeatureTables.build([loan.matrix_encoder()], loan.PROBLEM.labelled(features.train), features.test).materialized()
     encoded.write_views(loan.VIEWS, loan.PROBLEM, output_folder(spark, output_dir, "loan-matrices"))
-    active = find_stage(encoded.fitted, OneHotModel).active_features()
+    active = encoded.fitted.find(OneHotModel).active_features()
     shown = [name for name in encoded.test.columns if name.startswith(("num__", "cat__", "ordinal__", "target__"))]
     return encoded.test.select("id", *shown, _indicator_list(F.transform(active, lambda name: F.substr(name, F.lit(len("onehot__") + 1)))))
 

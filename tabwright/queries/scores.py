@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.operators import metrics
 from tabwright.operators.alignment import gap_report, is_complete, scores_by_model, with_labels
 from tabwright.operators.curves import stopping_points
-from tabwright.operators.ordering import sketch_cuts
+from tabwright.operators.ordering import balanced_cuts
 from tabwright.plans import exam, loan
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import RUN, SAVED_MODELS, labelled_predictions, labelled_scores, load, output_folder
@@ -71,7 +71,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC, accuracy and log loss of every run and model in the scoring log."""
     log = load(spark, data_dir, "loan_scores")
     scored = labelled_scores(log, load(spark, data_dir, "loan_train"))
-    scores = metrics.classification_scores(scored, loan.PROBLEM.label, by=RUN_AND_MODEL, cuts=sketch_cuts(log, "probability"))
+    scores = metrics.classification_scores(scored, loan.PROBLEM.label, by=RUN_AND_MODEL, cuts=balanced_cuts(log, "probability"))
     return scores.drop("n_predicted_positive")
 
 

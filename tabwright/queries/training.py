@@ -21,10 +21,10 @@ from tabwright.operators.metrics import classification_scores, fold_scores, regr
 from tabwright.operators.splits import with_holdout
 from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training
 from tabwright.plans.importance_report import write_importances
-from tabwright.plans.inputs import by_split
+from tabwright.plans.inputs import Inputs, by_split
 from tabwright.plans.model_choice import Experiment
 from tabwright.problem import Problem
-from tabwright.queries.data import load, output_folder, path_of
+from tabwright.queries.data import load, output_folder
 from tabwright.runtime import checkpoint
 from tabwright.sources.parameters import ParameterStore
 from tabwright.sources.reports import ReportFolder
@@ -35,20 +35,20 @@ QUICK_DEEP_ROUNDS = 5
 QUICK_ROUND_LIMIT = 30
 
 
-def _task_paths(data_dir: str, task: str) -> list[str]:
-    return [path_of(data_dir, f"{task}_{table}") for table in ("train", "test", "template")]
+def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
+    return Inputs(*(load(spark, data_dir, f"{task}_{table}") for table in ("train", "test", "template")))
 
 
 def exam_train_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS) -> DataFrame:
     """The whole regression job: out-of-fold and submission predictions of three models and their blend."""
-    inputs, folder = exam.read_inputs(spark, *_task_paths(data_dir, "exam")), output_folder(spark, output_dir, "exam-training")
+    inputs, folder = _inputs(spark, data_dir, "exam"), output_folder(spark, output_dir, "exam-training")
     models = resized(exam_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
     return exam_training.train_and_submit(inputs, folder, models=models)
 
 
 def loan_train_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS) -> DataFrame:
     """The whole classification job: repayment probabilities of three models and their blend."""
-    inputs, folder = loan.read_inputs(spark, *_task_paths(data_dir, "loan")), output_folder(spark, output_dir, "loan-training")
+    inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-training")
     models = resized(loan_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
     return loan_training.train_and_submit(inputs, folder, models=models)
 
@@ -57,7 +57,7 @@ def loan_select_and_submit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS, n_trials: int = 2
 ) -> DataFrame:
     """The whole selection job: repayment probabilities of a tuned logistic and two tuned boosted models, and their mean."""
-    inputs, folder = loan.read_inputs(spark, *_task_paths(data_dir, "loan")), output_folder(spark, output_dir, "loan-selection")
+    inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
     return loan_selection.select_and_submit(inputs, folder, models=resized(loan_selection.MODELS, rounds=rounds), tuning=Tuning(n_trials))
 
 

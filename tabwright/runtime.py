@@ -15,7 +15,13 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# Settings that change no result and that a running session can still take on.
+TUNING_DEFAULTS = {
+    # The JVM never compiles a longer method, and would interpret a wide feature plan at a tenth of the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 SESSION_DEFAULTS = {
+    **TUNING_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression makes wide projections several times slower to build.
@@ -32,6 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session has not chosen for itself, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabwright.features.base import FittedStages
 from tabwright.functions.text import text
 from tabwright.runtime import concurrently
 from tabwright.sources.versions import VersionedFolder
@@ -67,11 +67,11 @@ class ReportFolder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.entry(name).latest())
 
-    def save_model(self, name: str, model: PipelineModel) -> str:
+    def save_model(self, name: str, model: FittedStages) -> str:
         return self.entry(name).publish(model.write().session(self.spark).save)
 
-    def load_model(self, name: str) -> PipelineModel:
-        return PipelineModel.read().session(self.spark).load(self.entry(name).latest())
+    def load_model(self, name: str) -> FittedStages:
+        return FittedStages.read().session(self.spark).load(self.entry(name).latest())
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ class ScoreTable:
     output_dir: str
     id_col: str = "id"
 
-    def follow(self, rows: DataFrame, model: PipelineModel, interval: str | None = None) -> StreamingQuery:
+    def follow(self, rows: DataFrame, model: Transformer, interval: str | None = None) -> StreamingQuery:
         """Score a stream of raw rows with a pipeline that predicts into ``probability``. It needs no state or shuffle."""
         scores = model.transform(rows).select(column(self.id_col), "probability", predicted_class("probability").alias("predicted"))
         writer = scores.writeStream.format("parquet").option("path", f"{self.output_dir}/scores")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwright.runtime import set_where_unset
 from tabwright.sources.files import is_folder
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_SETTINGS = {
-    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -34,12 +36,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interv
     """
     writer = writer.option("checkpointLocation", f"{output_dir}/progress")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    unset = [name for name in ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
-    borrowed = unset if STATE_STORE_SETTING in unset else []
     # A stream copies the settings as it starts, after which the session gets its own back.
+    borrowed = set_where_unset(spark, ROCKSDB_SETTINGS)
     try:
-        for name in borrowed:
-            spark.conf.set(name, ROCKSDB_SETTINGS[name])
         return writer.start()
     finally:
         for name in borrowed:
