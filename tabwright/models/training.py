@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.base import FittedStages, Stage, fit_stages
@@ -98,9 +98,12 @@ class Trained:
 
 
 class TrainingSet:
-    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs."""
+    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs.
 
-    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec]):
+    ``n_fits`` is how many fits will share the cluster at a time; the more, the fewer partitions each needs.
+    """
+
+    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec], n_fits: int = 1):
         self.problem = problem
         self.labels = LabelSummary.of(labelled, problem)
         self.preparation, prepared = fit_stages(stages, labelled)
@@ -111,7 +114,7 @@ class TrainingSet:
         # Sorted rows make row sampling repeatable. The checkpoint keeps that order if an executor is lost,
         # and keeps the feature plan out of the hundreds of tasks that a fit sends out.
         self.rows = checkpoint(
-            prepared.repartition(self._n_partitions(labelled), row_id)
+            prepared.repartition(self._n_partitions(labelled.sparkSession, n_fits), row_id)
             .sortWithinPartitions(row_id)
             .select(
                 column(problem.label).cast("double").alias("label"),
@@ -120,8 +123,8 @@ class TrainingSet:
             )
         )
 
-    def _n_partitions(self, labelled: DataFrame) -> int:
-        n_rows, cores = self.labels.n_rows, labelled.sparkSession.sparkContext.defaultParallelism
+    def _n_partitions(self, spark: SparkSession, n_fits: int) -> int:
+        n_rows, cores = self.labels.n_rows, spark.sparkContext.defaultParallelism // n_fits
         n_values = n_rows * sum(map(len, self._inputs.values()))
         return max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_values / MAX_PARTITION_VALUES))
 

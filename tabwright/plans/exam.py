@@ -8,6 +8,7 @@ from tabwright.features.config import Config, encoding_stages
 from tabwright.features.derived import Interactions, Ratios
 from tabwright.features.group_statistics import GroupMeanEncoder
 from tabwright.features.routing import ENCODED_SUFFIX, Router, native_view, numeric_view
+from tabwright.operators.concentration import naming_rules
 from tabwright.plans.inputs import Inputs
 from tabwright.problem import Problem, Task
 from tabwright.sources.tables import Source
@@ -37,6 +38,7 @@ ENCODING = {
     "ordinal_params": {"category_orders": ORDERS, "handle_unknown": "use_encoded_value", "unknown_value": -1},
     "drop_original": False,
 }
+NAME_RULES = tuple(naming_rules(MEASURES, CATEGORIES))
 VIEWS = {"native": native_view, "numeric": numeric_view}
 
 

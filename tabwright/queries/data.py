@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.features.base import Stage
-from tabwright.functions.numeric import finite
 from tabwright.functions.scores import is_probability
 from tabwright.operators.alignment import is_complete, scores_by_model, with_labels
 from tabwright.plans import exam, loan
@@ -59,11 +58,6 @@ def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_labels(load(spark, data_dir, "exam_predictions").distinct(), load(spark, data_dir, "exam_train"), exam.PROBLEM)
 
 
-def complete_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled predictions that are finite for every model."""
-    return labelled_predictions(spark, data_dir).withColumns({model: finite(model) for model in SAVED_MODELS}).where(is_complete(SAVED_MODELS))
-
-
 def labelled_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
     """The valid rows of the scoring log, each once, with their loan's 0/1 label."""
     return with_labels(log.where(is_probability("probability")).drop("scored_at").distinct(), loans, loan.PROBLEM)

@@ -2,23 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.functions.scores import ERROR_TYPES, blended
+from tabwright.functions.scores import ERROR_TYPES
 from tabwright.operators.errors import error_tails, high_errors, shared_high_errors, worst_predictions
 from tabwright.plans import exam
-from tabwright.plans.error_report import report_errors
+from tabwright.plans.error_report import ENSEMBLE, report_saved_errors, with_ensemble
 from tabwright.queries import sql_parts as sql
-from tabwright.queries.data import SAVED_MODELS, complete_predictions, labelled_predictions, load, output_folder
+from tabwright.queries.data import SAVED_MODELS, labelled_predictions, load, output_folder
 from tabwright.runtime import checkpoint
 
 KEYS = ("id", "fold")
-ENSEMBLE = "ensemble"
 SHARED_PLACES = 50
 
 
-def _with_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(complete_predictions(spark, data_dir)).withColumn(ENSEMBLE, blended(SAVED_MODELS))
-
-
 def top_errors(spark: SparkSession, data_dir: str, min_error: float | None = None) -> DataFrame:
     """Each model's 100 worst predictions by absolute, by squared and by percentage error."""
     predictions = labelled_predictions(spark, data_dir)
@@ -38,8 +33,8 @@ TOP_ERRORS_SQL = f"""
 
 def exam_error_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the error report of the saved models and their mean, and return the high errors with their features."""
-    source, folder = load(spark, data_dir, "exam_train"), output_folder(spark, output_dir, "errors")
-    return report_errors(_with_ensemble(spark, data_dir), source, exam.PROBLEM, SAVED_MODELS, ENSEMBLE, folder, KEYS)
+    saved, source = load(spark, data_dir, "exam_predictions"), load(spark, data_dir, "exam_train")
+    return report_saved_errors(saved, source, exam.PROBLEM, SAVED_MODELS, output_folder(spark, output_dir, "errors"))
 
 
 _HIGH_ERRORS = f"""(
@@ -62,7 +57,9 @@ HIGH_ERROR_ROWS_SQL = f"""
 
 def common_hard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams among the 50 worst of every model and of their mean. These often have a wrong label."""
-    errors = high_errors(_with_ensemble(spark, data_dir), exam.PROBLEM.label, SAVED_MODELS, KEYS, SHARED_PLACES, ENSEMBLE)
+    saved, source = load(spark, data_dir, "exam_predictions"), load(spark, data_dir, "exam_train")
+    predictions = with_ensemble(saved, source, exam.PROBLEM, SAVED_MODELS)
+    errors = high_errors(predictions, exam.PROBLEM.label, SAVED_MODELS, KEYS, SHARED_PLACES, ENSEMBLE)
     return shared_high_errors(errors, [*SAVED_MODELS, ENSEMBLE], KEYS, SHARED_PLACES)
 
 

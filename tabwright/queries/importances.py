@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.operators.concentration import NameRule, category_totals, concentration, naming_rules, run_flags
+from tabwright.operators.concentration import NameRule, category_totals, concentration, run_flags
 from tabwright.operators.importance import PARETO_PLACES, clean_lists, common_features, side_by_side, top_features, with_running_share
 from tabwright.plans import exam
 from tabwright.plans.importance_report import report_common_features, report_concentration
@@ -12,8 +12,6 @@ from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import RUN, load, output_folder
 from tabwright.runtime import checkpoint
 
-EXAM_RULES = tuple(naming_rules(exam.MEASURES, exam.CATEGORIES))
-
 _LISTS = """(
     SELECT run_id, model, feature, max(importance) AS importance,
            (row_number() OVER (PARTITION BY run_id, model ORDER BY max(importance) DESC, feature))::INT AS place
@@ -83,7 +81,7 @@ UNION_TOP_FEATURES_SQL = f"""
 """
 
 
-def importance_category_rollup(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = EXAM_RULES) -> DataFrame:
+def importance_category_rollup(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = exam.NAME_RULES) -> DataFrame:
     """Which kinds of features carry each run's common importance."""
     return category_totals(common_features(_lists(spark, data_dir), RUN), rules, RUN)
 
@@ -108,7 +106,7 @@ IMPORTANCE_CATEGORY_ROLLUP_SQL = f"""
 def importance_concentration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the concentration report of the saved lists, and return each list's statistics."""
     saved, folder = load(spark, data_dir, "feature_importances"), output_folder(spark, output_dir, "concentration")
-    return report_concentration(saved, EXAM_RULES, folder, RUN)
+    return report_concentration(saved, exam.NAME_RULES, folder, RUN)
 
 
 _TOP_RATIO = "100 * sum(share) FILTER (place <= {c}) AS top_{c}_ratio"
@@ -129,7 +127,7 @@ IMPORTANCE_CONCENTRATION_SQL = f"""
 def concentration_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, whether its models lean on too few features or neglect a kind of feature."""
     lists = checkpoint(_lists(spark, data_dir))
-    return run_flags(concentration(lists, RUN), category_totals(common_features(lists, RUN), EXAM_RULES, RUN), RUN)
+    return run_flags(concentration(lists, RUN), category_totals(common_features(lists, RUN), exam.NAME_RULES, RUN), RUN)
 
 
 CONCENTRATION_FLAGS_SQL = f"""
