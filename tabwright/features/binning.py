@@ -42,7 +42,11 @@ class BinModel(FeatureTransformer):
             for name, edges in self.edges.items()
             for index, span in enumerate(pairwise(edges))
         ]
-        bins = local_table(binned.sparkSession, bins, "column_name string, bin int, centre double, lower_edge double, upper_edge double")
+        bins = local_table(
+            binned.sparkSession,
+            bins,
+            "column_name string, bin int, centre double, lower_edge double, upper_edge double",
+        )
         assigned = long_form(binned, {name: column(f"{name}_binned") for name in self.edges}, value="bin")
         counts = assigned.groupBy("column_name", "bin").agg(F.count("*").alias("n"))
         return bins.join(F.broadcast(counts), ["column_name", "bin"], "left").fillna(0, ["n"])
@@ -82,7 +86,10 @@ class Binner(FeatureEstimator):
         return [edges[0], *kept[:-1], edges[-1]]
 
     def _evenly_spaced(self, low: float, high: float) -> list[float]:
-        return [*(low + index * ((high - low) / self.n_bins) for index in range(self.n_bins if low < high else 1)), high]
+        return [
+            *(low + index * ((high - low) / self.n_bins) for index in range(self.n_bins if low < high else 1)),
+            high,
+        ]
 
 
 def _cluster(df: DataFrame, names: Sequence[str], n_bins: int) -> tuple[dict[str, list[float]], dict[str, list[float]]]:

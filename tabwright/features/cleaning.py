@@ -24,7 +24,7 @@ def without_non_finite(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ClipRule:
-    """Clip to the quantiles at the levels ``lower`` and ``upper``, then cap and floor at constants. All are optional."""
+    """Clip to the quantiles at the levels ``lower`` and ``upper``, then cap and floor at constants, where given."""
 
     lower: Level | None = None
     upper: Level | None = None
@@ -65,7 +65,11 @@ class Clipper(FeatureEstimator):
 
     @classmethod
     def both_tails(
-        cls, names: Sequence[str], levels: Mapping[str, float] | None = None, default: float = DEFAULT_CLIP_LEVEL, **options
+        cls,
+        names: Sequence[str],
+        levels: Mapping[str, float] | None = None,
+        default: float = DEFAULT_CLIP_LEVEL,
+        **options,
     ) -> Self:
         """Clip each column to its quantiles 1 - q and q, with q from ``levels`` or else the ``default``."""
         return cls({name: ClipRule.symmetric((levels or {}).get(name, default)) for name in names}, **options)
@@ -73,7 +77,9 @@ class Clipper(FeatureEstimator):
     def _fit(self, df: DataFrame) -> ClipModel:
         rules = {name: self.rules[name] for name in self.usable(df, self.rules)}
         found = quantiles(df, {name: rule.levels for name, rule in rules.items()}, self.relative_error)
-        return ClipModel({name: rule.bounds(found.get(name, ())) for name, rule in rules.items()}, on_missing=self.on_missing)
+        return ClipModel(
+            {name: rule.bounds(found.get(name, ())) for name, rule in rules.items()}, on_missing=self.on_missing
+        )
 
 
 def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -95,7 +101,9 @@ class FillModel(FeatureTransformer):
     fills: Mapping[str, float | None]
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.coalesce(finite(name), F.lit(self.fills[name])) for name in self.usable(df, self.fills)})
+        return df.withColumns(
+            {name: F.coalesce(finite(name), F.lit(self.fills[name])) for name in self.usable(df, self.fills)}
+        )
 
 
 @dataclass(eq=False)
@@ -110,7 +118,9 @@ class MeanImputer(FeatureEstimator):
 
     def _fit(self, df: DataFrame) -> FillModel:
         names = self.usable(df, self.names)
-        means = {name: 0.0 if name in self.centred else mean for name, (mean, _) in means_and_deviations(df, names).items()}
+        means = {
+            name: 0.0 if name in self.centred else mean for name, (mean, _) in means_and_deviations(df, names).items()
+        }
         return FillModel({name: means.get(name) for name in names}, on_missing=self.on_missing)
 
 
@@ -124,7 +134,9 @@ class ScaleModel(FeatureTransformer):
         scaled = {}
         for name in self.usable(df, self.centres_and_scales):
             centre, scale = self.centres_and_scales[name]
-            scaled[self.output.format(column=name)] = F.coalesce((finite(name) - F.lit(centre)) / scale, F.lit(self.fill))
+            scaled[self.output.format(column=name)] = F.coalesce(
+                (finite(name) - F.lit(centre)) / scale, F.lit(self.fill)
+            )
         return df.withColumns(scaled)
 
 

@@ -139,7 +139,9 @@ class Polynomials(RowFeatures):
         choose = combinations if self.interactions_only else combinations_with_replacement
         for degree in range(1, self.degree + 1):
             for factors in choose(self.names, degree):
-                powers = (name + POWER_SUFFIXES.get(power, f"_power_{power}") for name, power in Counter(factors).items())
+                powers = (
+                    name + POWER_SUFFIXES.get(power, f"_power_{power}") for name, power in Counter(factors).items()
+                )
                 yield Formula("_x_".join(powers), factors, lambda *values: reduce(operator.mul, values))
 
 
@@ -203,7 +205,9 @@ class Affordability(RowFeatures):
 
     def formulas(self) -> Iterator[Formula]:
         yield Formula("monthly_income", [self.income], lambda income: income / MONTHS_PER_YEAR)
-        yield Formula("estimated_monthly_payment", [self.amount, self.rate], lambda amount, rate: amount * rate / MONTHS_PER_YEAR)
+        yield Formula(
+            "estimated_monthly_payment", [self.amount, self.rate], lambda amount, rate: amount * rate / MONTHS_PER_YEAR
+        )
         yield Formula("pti_ratio", ["estimated_monthly_payment", "monthly_income"], ratio)
         yield Formula("debt_to_monthly_income", [self.debt_ratio, "monthly_income"], ratio)
         yield Formula("dti_to_interest_rate", [self.debt_ratio, self.rate], ratio)

@@ -43,7 +43,9 @@ class OneHotModel(FeatureTransformer):
         """The names of the column's indicators, by slot."""
         vocabulary = self.vocabularies[name]
         first = int(self.drop == "first" or (self.drop == "if_binary" and len(vocabulary) == 2))
-        return {slot: self.output.format(column=name, value=value) for slot, value in enumerate(vocabulary) if slot >= first}
+        return {
+            slot: self.output.format(column=name, value=value) for slot, value in enumerate(vocabulary) if slot >= first
+        }
 
     def active_features(self) -> Column:
         """The names of the row's indicators that are 1: the sparse form of the encoding."""
@@ -61,7 +63,11 @@ class OneHotModel(FeatureTransformer):
         wanted = [(slots[name], slot, feature) for name in names for slot, feature in self.features(name).items()]
         stored = _distinct_names((feature for _, _, feature in wanted), df.columns)
         encoded = df.withColumns({slots[name]: self.slot(name) for name in names}).selectExpr(
-            "*", *[f"int({source} <=> {slot}) AS {quoted(name)}" for (source, slot, _), name in zip(wanted, stored, strict=True)]
+            "*",
+            *[
+                f"int({source} <=> {slot}) AS {quoted(name)}"
+                for (source, slot, _), name in zip(wanted, stored, strict=True)
+            ],
         )
         for (_, _, feature), name in zip(wanted, stored, strict=True):
             if name != feature:
@@ -101,13 +107,19 @@ class OneHotEncoder(FeatureEstimator):
 
     def _fit(self, df: DataFrame) -> OneHotModel:
         names = self.usable(df, self.names)
-        found = long_form(df, {name: category(name) for name in names}).distinct().take(self.max_features + 1) if names else []
+        found = (
+            long_form(df, {name: category(name) for name in names}).distinct().take(self.max_features + 1)
+            if names
+            else []
+        )
         if len(found) > self.max_features:
             raise ValueError(f"{', '.join(names)} would need more than {self.max_features} indicator columns")
         vocabularies = {name: [] for name in names}
         for name, value in sorted(found, key=lambda row: (row.value == MISSING_CATEGORY, row.value)):
             vocabularies[name].append(value)
-        return OneHotModel(vocabularies, self.output, self.strict, self.drop, self.drop_original, on_missing=self.on_missing)
+        return OneHotModel(
+            vocabularies, self.output, self.strict, self.drop, self.drop_original, on_missing=self.on_missing
+        )
 
 
 @dataclass(eq=False)
@@ -154,7 +166,16 @@ class OrdinalEncoder(FeatureEstimator):
         names = self.usable(df, self.names)
         learned = _sorted_positions(df, [name for name in names if name not in self.orders])
         orders = {name: list(self.orders[name]) for name in names if name in self.orders}
-        return OrdinalModel(names, orders, learned, self.output, self.unknown, self.strict, self.drop_original, on_missing=self.on_missing)
+        return OrdinalModel(
+            names,
+            orders,
+            learned,
+            self.output,
+            self.unknown,
+            self.strict,
+            self.drop_original,
+            on_missing=self.on_missing,
+        )
 
 
 def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
@@ -163,6 +184,8 @@ def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
     values = category_values(df, names).distinct()
     rows = few_rows(values, "category")
     if rows is None:
-        return CategoryLookup.of_table(with_place(values, ["column_name"], ["category"]).withColumn("numbers", F.array(F.col("place") - 1)))
+        return CategoryLookup.of_table(
+            with_place(values, ["column_name"], ["category"]).withColumn("numbers", F.array(F.col("place") - 1))
+        )
     positions = {name: count() for name in names}
     return CategoryLookup.of_entries((name, value, [next(positions[name])]) for name, value in rows)

@@ -44,11 +44,15 @@ class CategoryLookup(Saveable):
     @classmethod
     def learn(cls, categories: DataFrame, aggregates: Sequence[Column]) -> Self:
         """Aggregate rows of ``column_name`` and ``category``. Inlined categories are tried most frequent first."""
-        learned = categories.groupBy("column_name", "category").agg(F.array(*aggregates).alias("numbers"), F.count("*").alias("n"))
+        learned = categories.groupBy("column_name", "category").agg(
+            F.array(*aggregates).alias("numbers"), F.count("*").alias("n")
+        )
         rows = few_rows(learned, F.desc("n"))
         return cls.of_table(learned) if rows is None else cls.of_entries(row[:3] for row in rows)
 
-    def apply(self, df: DataFrame, keys: Mapping[str, Column], derive: Callable[[str, Column], Mapping[str, Column]]) -> DataFrame:
+    def apply(
+        self, df: DataFrame, keys: Mapping[str, Column], derive: Callable[[str, Column], Mapping[str, Column]]
+    ) -> DataFrame:
         """Add the columns that ``derive`` makes from each name in ``keys`` and its row's numbers, null if unseen."""
         derived, joined = {}, []
         for index, (name, key) in enumerate(keys.items()):
@@ -57,7 +61,9 @@ class CategoryLookup(Saveable):
             else:
                 key_name, numbers_name = f"__category_{index}", f"__numbers_{index}"
                 side = SideTable(self.table, self.table_bytes).part(
-                    F.col("column_name") == name, F.col("category").alias(key_name), F.col("numbers").alias(numbers_name)
+                    F.col("column_name") == name,
+                    F.col("category").alias(key_name),
+                    F.col("numbers").alias(numbers_name),
                 )
                 df, numbers = side.attach(df.withColumn(key_name, key), [key_name]), F.col(numbers_name)
                 joined += [key_name, numbers_name]

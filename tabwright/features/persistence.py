@@ -66,7 +66,9 @@ class _Reader(MLReader):
     def _restore(self, description: dict[str, Any], path: str) -> Any:
         match description:
             case {"class": kind, "fields": fields}:
-                return Saveable._kinds[kind](**{name: self._restore(field, f"{path}/{name}") for name, field in fields.items()})
+                return Saveable._kinds[kind](
+                    **{name: self._restore(field, f"{path}/{name}") for name, field in fields.items()}
+                )
             case {"items": items}:
                 return [self._restore(item, f"{path}/{index}") for index, item in enumerate(items)]
             case {"stored": "table"}:

@@ -56,10 +56,14 @@ class TargetModel(FeatureTransformer):
         rows, codes, helpers = rows.repartition(BLOCK), {}, [BLOCK, "__label"]
         for index, (name, key) in enumerate(keys.items()):
             own = {part: f"__{part}_{index}" for part in ("category", *addends)}
-            side = offsets.part(F.col("column_name") == name, BLOCK, *[F.col(part).alias(alias) for part, alias in own.items()])
+            side = offsets.part(
+                F.col("column_name") == name, BLOCK, *[F.col(part).alias(alias) for part, alias in own.items()]
+            )
             rows = side.attach(rows.withColumn(own["category"], key), [BLOCK, own["category"]])
             earlier = earlier_rows([BLOCK, own["category"]], [position, self.id_col])
-            sums = [F.zeroifnull(own[part]) + F.zeroifnull(F.sum(addend).over(earlier)) for part, addend in addends.items()]
+            sums = [
+                F.zeroifnull(own[part]) + F.zeroifnull(F.sum(addend).over(earlier)) for part, addend in addends.items()
+            ]
             codes[self.output.format(column=name)] = self._smoothed(*sums)
             helpers += own.values()
         return rows.withColumns(codes).drop(*helpers)
@@ -84,7 +88,11 @@ class TargetEncoder(FeatureEstimator):
         names, label = self.usable(df, self.names), finite(self.label)
         learned = CategoryLookup({})
         if names:
-            categories = long_form(df, {name: category(name) for name in names}, [label.alias("label")], value="category")
+            categories = long_form(
+                df, {name: category(name) for name in names}, [label.alias("label")], value="category"
+            )
             learned = CategoryLookup.learn(categories, [F.sum("label"), F.count("label")])
         prior = df.agg(F.avg(label)).first()[0]
-        return TargetModel(names, self.label, self.id_col, self.seed, self.output, prior, learned, on_missing=self.on_missing)
+        return TargetModel(
+            names, self.label, self.id_col, self.seed, self.output, prior, learned, on_missing=self.on_missing
+        )

@@ -40,7 +40,9 @@ class ModelSpec:
 def resized(specs: Mapping[str, ModelSpec], **changes) -> dict[str, ModelSpec]:
     """The same models, with some settings of the boosted ones changed."""
     return {
-        name: replace(spec, settings=replace(spec.settings, **changes)) if isinstance(spec.settings, BoostedTrees) else spec
+        name: replace(
+            spec, settings=replace(spec.settings, **changes)
+        ) if isinstance(spec.settings, BoostedTrees) else spec
         for name, spec in specs.items()
     }
 
@@ -91,7 +93,9 @@ class Trained:
         """The columns ``keep`` of the raw rows, and one prediction per model."""
         prepared = self.preparation.transform(df)
         arrays = {tuple(predictor.inputs): f"__values_{index}" for index, predictor in enumerate(self.predictors)}
-        scored = prepared.select(*columns(keep), *[feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()])
+        scored = prepared.select(
+            *columns(keep), *[feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()]
+        )
         for predictor in self.predictors:
             scored = predictor.score(scored, F.col(arrays[tuple(predictor.inputs)]))
         return scored.drop(*arrays.values())
@@ -103,7 +107,14 @@ class TrainingSet:
     ``n_fits`` is how many fits will share the cluster at a time; the more, the fewer partitions each needs.
     """
 
-    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec], n_fits: int = 1):
+    def __init__(
+        self,
+        labelled: DataFrame,
+        problem: Problem,
+        stages: Sequence[Stage],
+        specs: Iterable[ModelSpec],
+        n_fits: int = 1,
+    ):
         self.problem = problem
         self.labels = LabelSummary.of(labelled, problem)
         self.preparation, prepared = fit_stages(stages, labelled)
@@ -149,8 +160,14 @@ class TrainingSet:
             rows = self.rows.withColumnRenamed(self._vectors[spec.view], VECTOR)
         else:
             prepared = self.preparation.transform(other_rows)
-            rows = prepared.select(column(self.problem.label).cast("double").alias("label"), self._vector(prepared, spec.view, VECTOR))
-        return rows.withColumn("weight", self.labels.class_weight(F.col("label"))) if spec.settings.balance_classes else rows
+            rows = prepared.select(
+                column(self.problem.label).cast("double").alias("label"), self._vector(prepared, spec.view, VECTOR)
+            )
+        return (
+            rows.withColumn("weight", self.labels.class_weight(F.col("label")))
+            if spec.settings.balance_classes
+            else rows
+        )
 
     def estimator(self, spec: ModelSpec) -> Estimator:
         estimator = spec.settings.estimator(self.problem, self.labels.n_rows, max(self._category_counts(spec.view)))
@@ -204,6 +221,9 @@ def train_until_stalled(
     if training.is_learnable and not validation.isEmpty():
         stopped = grow_until_stalled(training.estimator(spec), learned, watched, patience)
         losses = zip(losses_by_round(stopped.longest, learned), stopped.losses, strict=False)
-        model, curve = stopped.best, [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
+        model = stopped.best
+        curve = [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
     trained = Trained(training.preparation, [training.predictor("prediction", spec, model)])
-    return trained, local_table(labelled.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean")
+    return trained, local_table(
+        labelled.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean"
+    )

@@ -63,7 +63,10 @@ def scores_by_slot(log: DataFrame, by: Sequence[str], keys: Sequence[str] = ("id
     """Line up the valid scores of all the models that occur in each group."""
     log = log.where(is_probability("probability"))
     rosters = SideTable.of(
-        log.select(*columns(by), "model").distinct().groupBy(*columns(by)).agg(F.expr("sort_array(collect_list(model)) AS models"))
+        log.select(*columns(by), "model")
+        .distinct()
+        .groupBy(*columns(by))
+        .agg(F.expr("sort_array(collect_list(model)) AS models"))
     )
     width = rosters.frame.agg(F.max(F.size("models"))).first()[0] or 0
     slots = [f"slot_{slot}" for slot in range(max(2, width))]

@@ -37,7 +37,9 @@ def _co_moments(df: DataFrame, names: Sequence[str], widths: Sequence[int]) -> l
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[CoMoments]]:
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                yield [CoMoments.unpack(packed.values.to_numpy(), width) for packed, width in zip(row, widths, strict=True)]
+                yield [
+                    CoMoments.unpack(packed.values.to_numpy(), width) for packed, width in zip(row, widths, strict=True)
+                ]
 
     def merged(summaries: Iterator[list[CoMoments]]) -> list[CoMoments]:
         empty = [CoMoments.of(np.empty((0, width))) for width in widths]
@@ -86,7 +88,7 @@ class FeatureMoments:
         return [cls(df.sparkSession, features[:width], moments) for width, moments in zip(widths, found, strict=True)]
 
     def matrix(self) -> DataFrame:
-        """The full matrix, as ``feature_1``, ``feature_2`` and ``correlation``, which is null for a constant feature."""
+        """The full matrix, as ``feature_1``, ``feature_2`` and ``correlation``; null for a constant feature."""
         cells = [
             (first, second, None if math.isnan(value) else value)
             for first, row in zip(self.features, _cosines(self.moments.products).tolist(), strict=True)
@@ -96,7 +98,9 @@ class FeatureMoments:
 
     def most_correlated(self, target: str, k: int = 30) -> DataFrame:
         """The ``k`` other features with the largest absolute ``correlation`` to ``target``; ties go by name."""
-        correlations = zip(self.features, _cosines(self.moments.products)[self.features.index(target)].tolist(), strict=True)
+        correlations = zip(
+            self.features, _cosines(self.moments.products)[self.features.index(target)].tolist(), strict=True
+        )
         defined = [(feature, value) for feature, value in correlations if feature != target and not math.isnan(value)]
         strongest = sorted(defined, key=lambda entry: (-round(abs(entry[1]), TIE_DECIMALS), entry[0]))[:k]
         rows = [(feature, place, value) for place, (feature, value) in enumerate(strongest, 1)]
@@ -111,7 +115,11 @@ class FeatureMoments:
         similarity = _cosines(products if intercept else products + n * np.outer(means, means))
         usable = np.flatnonzero(np.isfinite(similarity.diagonal()))
         rows = [
-            (feature, n, *(_inflation(similarity, slot, usable[usable != slot]) if slot in usable else (None, "not_computable")))
+            (
+                feature,
+                n,
+                *(_inflation(similarity, slot, usable[usable != slot]) if slot in usable else (None, "not_computable")),
+            )
             for slot, feature in enumerate(self.features)
         ]
         return local_table(self.spark, rows, "feature string, n bigint, vif double, level string")

@@ -153,7 +153,10 @@ def findings(statistics: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -
     flags = _triggered()
     flags["top_1_caution"] &= ~flags["top_1_warning"]
     entries = [
-        F.when(flags[name], F.struct(F.lit(name).alias("finding"), F.col(statistic).alias("value"), F.lit(limit).alias("threshold")))
+        F.when(
+            flags[name],
+            F.struct(F.lit(name).alias("finding"), F.col(statistic).alias("value"), F.lit(limit).alias("threshold")),
+        )
         for name, statistic, _, limit in FINDINGS
     ]
     return _run_statistics(statistics, totals, by).select(*columns(by), F.inline(F.array_compact(F.array(*entries))))

@@ -38,7 +38,11 @@ def value_ranges(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float,
 def _with_column_share(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
     """Add ``n`` as a percentage of its column's total in ``counts``. The totals are one row per column."""
     totals = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
-    return rows.join(F.broadcast(totals), "column_name").withColumn(name, percent(F.col("n"), F.col("total"))).drop("total")
+    return (
+        rows.join(F.broadcast(totals), "column_name")
+        .withColumn(name, percent(F.col("n"), F.col("total")))
+        .drop("total")
+    )
 
 
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -57,11 +61,13 @@ def class_counts(df: DataFrame, names: Sequence[str], label: str) -> DataFrame:
 
 
 def class_rates(df: DataFrame, names: Sequence[str], label: str) -> DataFrame:
-    """Per category: rows of each class, the ``negative_percent`` among them, and its ``share_percent`` of the column."""
+    """Per category: rows of each class, their ``negative_percent``, and their ``share_percent`` of the column."""
     counts = checkpoint(
         class_counts(df, names, label)
         .groupBy("column_name", "category")
-        .agg(F.expr("sum(n * label) AS n_positive"), F.expr("sum(n * (1 - label)) AS n_negative"), F.expr("sum(n) AS n"))
+        .agg(
+            F.expr("sum(n * label) AS n_positive"), F.expr("sum(n * (1 - label)) AS n_negative"), F.expr("sum(n) AS n")
+        )
         .withColumn("negative_percent", percent(F.col("n_negative"), F.col("n")))
     )
     return _with_column_share(counts, counts, "share_percent").drop("n")
@@ -138,7 +144,9 @@ def histogram(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), n_bin
     values = measure_values(df, names, by).dropna(subset=list(map(quoted, keys)))
     margin = F.expr("IF(min(value) = max(value), 0.5D, 0D)")
     ranges = SideTable.of(
-        values.groupBy(*columns(keys)).agg((F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high"))
+        values.groupBy(*columns(keys)).agg(
+            (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
+        )
     )
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     width = (high - low) / n_bins
@@ -152,7 +160,9 @@ def histogram(df: DataFrame, names: Sequence[str], by: Sequence[str] = (), n_bin
     counts = (
         ranges.attach(values, keys, "inner")
         .withColumn("guess", F.floor(F.try_divide(value - low, width)).try_cast("int"))
-        .withColumn("bin", F.when((edge(guess) <= value) & (value < F.least(edge(guess + 1), high)), guess).otherwise(searched))
+        .withColumn(
+            "bin", F.when((edge(guess) <= value) & (value < F.least(edge(guess + 1), high)), guess).otherwise(searched)
+        )
         .groupBy(*columns(keys), "low", "high", "bin")
         .count()
         .groupBy(*columns(keys), "low", "high")

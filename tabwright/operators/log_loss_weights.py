@@ -95,7 +95,9 @@ def _advance(hot: ShardedScores, searches: SideTable) -> DataFrame:
     """Measure every open search at its trial weights in one scan, and move it on."""
     label, trial = F.col("label"), F.col("trial")
     scores = [F.col(name) for name in hot.scores]
-    chances = [F.greatest(F.when(label == 1, score).otherwise(1 - score), F.lit(PROBABILITY_MARGIN)) for score in scores]
+    chances = [
+        F.greatest(F.when(label == 1, score).otherwise(1 - score), F.lit(PROBABILITY_MARGIN)) for score in scores
+    ]
     blend, blend_chance = (add_up(trial[slot] * term for slot, term in enumerate(terms)) for terms in (scores, chances))
     relative = [chance / blend_chance for chance in chances]
     measured = (

@@ -139,7 +139,9 @@ def class_report(df: DataFrame, label: str, score: str = "probability", by: Sequ
     per_class = {name: [F.zeroifnull(F.try_divide(hits[k], of[k])) for k in (0, 1)] for name, of in divisors.items()}
 
     def entry(name: str, weights: tuple[Column | float, Column | float], support: Column) -> Column:
-        averages = [(weights[0] * values[0] + weights[1] * values[1]).alias(metric) for metric, values in per_class.items()]
+        averages = [
+            (weights[0] * values[0] + weights[1] * values[1]).alias(metric) for metric, values in per_class.items()
+        ]
         return F.struct(F.lit(name).alias("entry"), *averages, support.alias("support"))
 
     entries = F.array(

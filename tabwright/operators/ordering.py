@@ -58,7 +58,11 @@ def block_offsets(blocked: DataFrame, by: Sequence[str], sums: Mapping[str, Colu
     totals = blocked.groupBy(*columns(by), BLOCK).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
     earlier = earlier_rows(by, [BLOCK])
     offsets = {name: F.sum(name).over(earlier) for name in sums}
-    return totals.withColumns({**offsets, "__follows": F.count("*").over(earlier) > 0}).where("__follows").drop("__follows")
+    return (
+        totals.withColumns({**offsets, "__follows": F.count("*").over(earlier) > 0})
+        .where("__follows")
+        .drop("__follows")
+    )
 
 
 def with_earlier_sums(

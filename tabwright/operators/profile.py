@@ -42,7 +42,9 @@ def column_roles(df: DataFrame, problem: Problem) -> DataFrame:
         by_type = "numeric" if is_numeric(field) else "categorical" if is_categorical(field) else "unused"
         return {problem.id_col: "id", problem.label: "target"}.get(field.name, by_type)
 
-    return local_table(df.sparkSession, [(field.name, role(field)) for field in df.schema], "column_name string, role string")
+    return local_table(
+        df.sparkSession, [(field.name, role(field)) for field in df.schema], "column_name string, role string"
+    )
 
 
 def profile(df: DataFrame) -> DataFrame:

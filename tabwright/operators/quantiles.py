@@ -46,7 +46,9 @@ def quantiles(
 
 def _estimated(df: DataFrame, levels: Mapping[str, list[Fraction]], relative_error: float) -> Sequence[list[float]]:
     accuracy = math.ceil(1 / relative_error)
-    sketches = [F.percentile_approx(finite(name), list(map(float, wanted)), accuracy) for name, wanted in levels.items()]
+    sketches = [
+        F.percentile_approx(finite(name), list(map(float, wanted)), accuracy) for name, wanted in levels.items()
+    ]
     return df.agg(*sketches).first()
 
 

@@ -11,7 +11,6 @@ from tabwright.functions.numeric import clamp, finite
 from tabwright.operators.correlation import column_pair_values, correlate, name_pairs
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import concordance, balanced_cuts, with_earlier_sums
-from tabwright.runtime import checkpoint
 
 # Kendall's count goes through a column's ranks this many bits at a time.
 DIGIT_BITS = 3
@@ -38,7 +37,9 @@ def spearman_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     values = _numbered(df, names)
     slots = range(len(names))
     below = with_earlier_sums(_value_tally(values), ["slot"], ["value"], {f"below_{k}": F.col(f"n_{k}") for k in slots})
-    ranks = SideTable.of(below.selectExpr("slot", "value", *[f"below_{k} + (n_{k} + 1) / 2 AS rank_{k}" for k in slots]))
+    ranks = SideTable.of(
+        below.selectExpr("slot", "value", *[f"below_{k} + (n_{k} + 1) / 2 AS rank_{k}" for k in slots])
+    )
     ranked = values
     for slot, name in enumerate(values.columns):
         against_others = [F.col(f"rank_{k}").alias(f"rank_{slot}_{k}") for k in slots if k != slot]
@@ -69,11 +70,15 @@ def kendall_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     cells = tally.part(F.lit(True), "slot", "value", "rank").attach(cells, ["slot", "value"], "inner")
     shifts = [list(range(0, max(1, top.bit_length()), DIGIT_BITS)) for top in top_ranks]
-    agreement = _digit_concordance(cells, literal(shifts, "array<array<int>>")[F.col("slot")], balanced_cuts(tally.frame, "value"))
+    agreement = _digit_concordance(
+        cells, literal(shifts, "array<array<int>>")[F.col("slot")], balanced_cuts(tally.frame, "value")
+    )
 
     tau = F.try_divide("concordance", F.sqrt("untied"))
     results = _untied_pairs(tally.frame, pairs, len(names)).join(F.broadcast(agreement), "pair")
-    return name_pairs(results.select("pair", "n", clamp(tau, -1.0, 1.0).alias("correlation")), list(combinations(names, 2)))
+    return name_pairs(
+        results.select("pair", "n", clamp(tau, -1.0, 1.0).alias("correlation")), list(combinations(names, 2))
+    )
 
 
 def _digit_concordance(cells: DataFrame, shifts: Column, cuts: Sequence[float]) -> DataFrame:

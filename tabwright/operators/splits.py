@@ -75,7 +75,9 @@ def _random_part(
         draws = [F.when(column(stratify_by).eqNullSafe(value), draw) for value in _classes(df, stratify_by) or [None]]
     histogram = ValueHistogram(df, draws)
     counts = histogram.counts()
-    starts = [[start for start in accumulate(parts) if start < n] for parts, n in zip(sizes(counts), counts, strict=True)]
+    starts = [
+        [start for start in accumulate(parts) if start < n] for parts, n in zip(sizes(counts), counts, strict=True)
+    ]
     return F.coalesce(*map(bin_index, draws, histogram.values_at(starts)))
 
 

@@ -46,7 +46,9 @@ class ValueHistogram:
     def split(self, cells: pd.DataFrame) -> None:
         """Replace the given cells, each of which holds different values, by finer ones."""
         chosen = cells.index.unique()
-        ranges = self._cells.loc[chosen, ["slot", "coarse", "low", "high"]].rename(columns={"low": "start", "high": "end"})
+        ranges = self._cells.loc[chosen, ["slot", "coarse", "low", "high"]].rename(
+            columns={"low": "start", "high": "end"}
+        )
         ranges = self._values.sparkSession.createDataFrame(pa.Table.from_pandas(ranges, preserve_index=False))
         inside = self._values.join(F.broadcast(ranges), ["slot", "coarse"]).where("value BETWEEN start AND end")
         part = F.expr(f"floor((value - start) / (end - start) * {max(2, SPLIT_BUDGET // len(chosen))})")

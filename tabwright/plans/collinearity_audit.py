@@ -39,15 +39,24 @@ def audit_collinearity(
     spark = train.sparkSession
     _, prepared = fit_stages(stages, train)
     names = numeric_columns(prepared, problem.reserved)
-    moments, labelled_moments = FeatureMoments.without_and_with(with_gaps_as_zero(prepared, names), names, problem.label)
+    moments, labelled_moments = FeatureMoments.without_and_with(
+        with_gaps_as_zero(prepared, names), names, problem.label
+    )
     matrix = moments.matrix()
 
     strength = F.abs("correlation")
-    pairs = high_correlations(matrix, min(bands)).withColumn("band", F.array_max(F.filter(F.lit(list(bands)), lambda band: strength >= band)))
+    pairs = high_correlations(matrix, min(bands)).withColumn(
+        "band", F.array_max(F.filter(F.lit(list(bands)), lambda band: strength >= band))
+    )
     for name, view in views.items():
         seen = literal([feature_name(field) for field in prepared.schema if view(field)], "array<string>")
-        pairs = pairs.withColumn(f"in_{name}_view", F.array_contains(seen, F.col("feature_1")) & F.array_contains(seen, F.col("feature_2")))
-    counts = [F.struct(F.lit(band).alias("threshold"), F.count_if(strength >= band).alias("n_pairs")) for band in sorted(bands, reverse=True)]
+        pairs = pairs.withColumn(
+            f"in_{name}_view", F.array_contains(seen, F.col("feature_1")) & F.array_contains(seen, F.col("feature_2"))
+        )
+    counts = [
+        F.struct(F.lit(band).alias("threshold"), F.count_if(strength >= band).alias("n_pairs"))
+        for band in sorted(bands, reverse=True)
+    ]
     is_inflated = F.coalesce(F.col("vif") >= vif_threshold, F.col("level") == "high")
 
     # These tables have a row per pair of features at most, so each fits one sorted file.

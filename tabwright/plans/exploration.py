@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 
 from tabwright.functions.columns import categorical_columns, numeric_columns, require_columns
-from tabwright.operators.distributions import class_balance, class_rates, group_stats, histogram, range_counts, value_counts
+from tabwright.operators.distributions import (
+    class_balance,
+    class_rates,
+    group_stats,
+    histogram,
+    range_counts,
+    value_counts,
+)
 from tabwright.operators.outliers import box_stats
 from tabwright.operators.profile import describe, preview, profile
 from tabwright.problem import Problem

@@ -32,7 +32,9 @@ class FeatureTables:
 
     def write(self, output_dir: str) -> Self:
         """Store both as the tables ``train`` and ``test``, and return the stored ones."""
-        written = ReportFolder(self.train.sparkSession, output_dir).write_tables({"train": self.train, "test": self.test})
+        written = ReportFolder(self.train.sparkSession, output_dir).write_tables(
+            {"train": self.train, "test": self.test}
+        )
         return type(self)(self.fitted, **written)
 
     def view(self, view: View, problem: Problem) -> Self:
@@ -47,14 +49,22 @@ class FeatureTables:
 
     def write_views(self, views: Mapping[str, View], problem: Problem, output_dir: str) -> None:
         """Store each view's train and test table in a subfolder of its name."""
-        concurrently(self.train.sparkSession, lambda name: self.view(views[name], problem).write(f"{output_dir}/{name}"), views)
+        concurrently(
+            self.train.sparkSession, lambda name: self.view(views[name], problem).write(f"{output_dir}/{name}"), views
+        )
 
     def inventory(self, problem: Problem) -> DataFrame:
         """Each ``feature`` with its ``role``, and the rows ``n_train`` and ``n_test`` in which it is not null."""
         fields = [field for field in self.test.schema if field.name not in problem.reserved]
         counts = f"posexplode(array({', '.join(f'count({quoted(field.name)})' for field in fields)})) AS (slot, n)"
-        per_split = [table.selectExpr(f"'{split}' AS split", counts) for split, table in (("train", self.train), ("test", self.test))]
-        described = [{"feature": feature_name(field), "role": "categorical" if is_categorical(field) else "numeric"} for field in fields]
+        per_split = [
+            table.selectExpr(f"'{split}' AS split", counts)
+            for split, table in (("train", self.train), ("test", self.test))
+        ]
+        described = [
+            {"feature": feature_name(field), "role": "categorical" if is_categorical(field) else "numeric"}
+            for field in fields
+        ]
         return (
             reduce(DataFrame.union, per_split)
             .groupBy("slot")

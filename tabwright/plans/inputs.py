@@ -26,7 +26,9 @@ class Inputs:
     @classmethod
     def read(cls, spark: SparkSession, train: tuple[Source, str], test: tuple[Source, str], template: Source) -> Self:
         """Read the tables, checking train and test against the schemas given with them."""
-        return cls(*concurrently(spark, lambda table: read_table(spark, *table), [train, test, (template, TEMPLATE_SCHEMA)]))
+        return cls(
+            *concurrently(spark, lambda table: read_table(spark, *table), [train, test, (template, TEMPLATE_SCHEMA)])
+        )
 
     def submit(self, predictions: DataFrame, problem: Problem, reports: ReportFolder) -> DataFrame:
         """Write the ``blend`` of the test predictions as the submission. Returns them, one row per template id."""

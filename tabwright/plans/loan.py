@@ -52,7 +52,8 @@ MEASURE_BOUNDS = {
     "interest_rate": ClipRule(upper=0.995, floor=EPSILON),
 }
 RATIO_BOUNDS = dict.fromkeys(
-    ("pti_ratio", "debt_to_monthly_income", "dti_to_interest_rate", "credit_div_ratio"), ClipRule(upper=0.995, floor=0.0)
+    ("pti_ratio", "debt_to_monthly_income", "dti_to_interest_rate", "credit_div_ratio"),
+    ClipRule(upper=0.995, floor=0.0),
 )
 
 NUMERIC_FEATURES = (*MEASURES, "monthly_income", "estimated_monthly_payment", *RATIO_BOUNDS)
@@ -94,7 +95,9 @@ def matrix_encoder(matrices: Sequence[str] = tuple(MATRICES)) -> Router:
         "num": Standardizer(NUMERIC_FEATURES, "num__{column}", fill=0.0),
         "cat": OrdinalEncoder([*CATEGORIES, *DERIVED_CATEGORIES], output="cat__{column}"),
         "ordinal": OrdinalEncoder(list(ORDERS), ORDERS, "ordinal__{column}"),
-        "target": TargetEncoder(["employment_status", "employment_loan_purpose"], PROBLEM.label, output="target__{column}"),
+        "target": TargetEncoder(
+            ["employment_status", "employment_loan_purpose"], PROBLEM.label, output="target__{column}"
+        ),
         "onehot": OneHotEncoder([*UNORDERED, "employment_loan_purpose"], "onehot__{column}_{value}"),
     }
     return Router([encoder for block, encoder in encoders.items() if any(block in MATRICES[name] for name in matrices)])

@@ -35,12 +35,18 @@ SCORE_CORRELATION_SQL = f"""
 """
 
 
-def average_blend(spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: dict[str, float] | None = None) -> DataFrame:
-    """Write every loan's blend and class, by the plain mean or by ``weights`` per model, and return each run's scores."""
+def average_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights: dict[str, float] | None = None
+) -> DataFrame:
+    """Write every loan's blend and class, by plain mean or by ``weights``, and return each run's scores."""
     label = loan.PROBLEM.label
-    blends = _complete_scores(spark, data_dir).select(*RUN, "id", label, blended(SAVED_MODELS, weights).alias("probability"))
+    blends = _complete_scores(spark, data_dir).select(
+        *RUN, "id", label, blended(SAVED_MODELS, weights).alias("probability")
+    )
     reports = ReportFolder(spark, output_folder(spark, output_dir, "blend"))
-    blends = reports.write_table("blends", blends.withColumn("predicted", predicted_class("probability", inclusive=True)))
+    blends = reports.write_table(
+        "blends", blends.withColumn("predicted", predicted_class("probability", inclusive=True))
+    )
     scores = classification_scores(blends, label, by=RUN, inclusive=True, cuts=balanced_cuts(blends, "probability"))
     return scores.selectExpr(*RUN, "n", "n_predicted_positive AS n_predicted_paid", "accuracy", "auc", "log_loss")
 

@@ -37,11 +37,16 @@ IQR_FILTER_SQL = (
 
 def quantile_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test loan measures, clipped to exact quantiles of the training rows."""
-    return train_and_test(spark, data_dir, "loan", Clipper.both_tails(loan.MEASURES, CLIP_LEVELS)).select("split", "id", *loan.MEASURES)
+    return train_and_test(
+        spark, data_dir, "loan", Clipper.both_tails(loan.MEASURES, CLIP_LEVELS)
+    ).select("split", "id", *loan.MEASURES)
 
 
 def _between_quantiles_sql(lower: float, upper: float) -> str:
-    return sql.clipped("{c}", sql.quantile("{c}", lower, "loan_train"), sql.quantile("{c}", upper, "loan_train")) + " AS {c}"
+    return (
+        sql.clipped("{c}", sql.quantile("{c}", lower, "loan_train"), sql.quantile("{c}", upper, "loan_train"))
+        + " AS {c}"
+    )
 
 
 QUANTILE_CLIP_SQL = f"""
@@ -78,7 +83,11 @@ def approx_quantile_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Clipper.both_tails(loan.SKEWED, relative_error=CLIP_RANK_ERROR).fit(loans)
     shown = []
     for name, (lower, upper) in model.bounds.items():
-        shown += [name, F.lit(lower).cast("double").alias(f"{name}_lower"), F.lit(upper).cast("double").alias(f"{name}_upper")]
+        shown += [
+            name,
+            F.lit(lower).cast("double").alias(f"{name}_lower"),
+            F.lit(upper).cast("double").alias(f"{name}_upper"),
+        ]
     return model.transform(loans).select("id", *shown)
 
 
@@ -87,7 +96,9 @@ def mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     train = load(spark, data_dir, "exam_train").drop(exam.PROBLEM.label)
     model = MeanImputer(exam.MEASURES).fit(train)
     filled = [finite(name).isNull().cast("int") for name, mean in model.fills.items() if mean is not None]
-    rows = by_split(train=train, test=load(spark, data_dir, "exam_test")).withColumn("n_filled", add_up([F.lit(0), *filled]))
+    rows = by_split(train=train, test=load(spark, data_dir, "exam_test")).withColumn(
+        "n_filled", add_up([F.lit(0), *filled])
+    )
     return model.transform(rows).select("split", "id", *exam.MEASURES, "n_filled")
 
 

@@ -55,7 +55,9 @@ def train_and_test(spark: SparkSession, data_dir: str, task: str, *stages: Stage
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved out-of-fold exam predictions, each once, with their finite label."""
-    return with_labels(load(spark, data_dir, "exam_predictions").distinct(), load(spark, data_dir, "exam_train"), exam.PROBLEM)
+    return with_labels(
+        load(spark, data_dir, "exam_predictions").distinct(), load(spark, data_dir, "exam_train"), exam.PROBLEM
+    )
 
 
 def labelled_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
@@ -65,4 +67,6 @@ def labelled_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
 
 def complete_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per run and labelled loan that all the saved models scored."""
-    return with_labels(scores_by_model(log, [*RUN, "id"], SAVED_MODELS).where(is_complete(SAVED_MODELS)), loans, loan.PROBLEM)
+    return with_labels(
+        scores_by_model(log, [*RUN, "id"], SAVED_MODELS).where(is_complete(SAVED_MODELS)), loans, loan.PROBLEM
+    )

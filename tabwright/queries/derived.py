@@ -45,7 +45,9 @@ def _added_columns(table: DataFrame, *stages: Stage) -> DataFrame:
 
 def numeric_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log, root, square and reciprocal of the study habits, null where they are undefined."""
-    return _added_columns(load(spark, data_dir, "exam_train"), NumericTransforms(HABITS, ["log", "sqrt", "square", "reciprocal"]))
+    return _added_columns(
+        load(spark, data_dir, "exam_train"), NumericTransforms(HABITS, ["log", "sqrt", "square", "reciprocal"])
+    )
 
 
 _FINITE_EXAMS = f"(SELECT * REPLACE ({sql.each(sql.fin('{c}') + ' AS {c}', exam.MEASURES)}) FROM exam_train)"
@@ -70,11 +72,18 @@ LOG_RESCALE_SQL = f"SELECT split, id, {LOGGED_COLUMNS} FROM {sql.both_splits('lo
 def interaction_and_ratio_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product, quotient, sum and difference of exam measures, and two ratios, one of them over that sum."""
     interactions = Interactions(
-        [("class_attendance", "study_hours"), ("study_hours", "age"), ("study_hours", "sleep_hours"), ("sleep_hours", "study_hours")],
+        [
+            ("class_attendance", "study_hours"),
+            ("study_hours", "age"),
+            ("study_hours", "sleep_hours"),
+            ("sleep_hours", "study_hours"),
+        ],
         ["multiply", "divide", "add", "subtract"],
     )
     share = Ratios([("study_hours", "study_hours_add_sleep_hours_fe")], ["study_share"])
-    return _added_columns(load(spark, data_dir, "exam_train"), interactions, Ratios([("class_attendance", "study_hours")]), share)
+    return _added_columns(
+        load(spark, data_dir, "exam_train"), interactions, Ratios([("class_attendance", "study_hours")]), share
+    )
 
 
 INTERACTION_AND_RATIO_FEATURES_SQL = f"""
@@ -108,7 +117,9 @@ AFFORDABILITY_SQL = f"""
 
 def row_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six statistics of the study habits within each row, skipping missing ones."""
-    return _added_columns(load(spark, data_dir, "exam_train"), RowStatistics([HABITS], ["mean", "std", "max", "min", "median", "sum"]))
+    return _added_columns(
+        load(spark, data_dir, "exam_train"), RowStatistics([HABITS], ["mean", "std", "max", "min", "median", "sum"])
+    )
 
 
 ROW_STATISTICS_SQL = f"""
@@ -134,7 +145,10 @@ CATEGORY_CROSSES_SQL = f"""
 
 def category_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coarser loan categories: the grade's letter, and the employment status up to its first underscore."""
-    prefixes = [CategoryPrefix("grade_subgrade", "head_grade"), CategoryPrefix("employment_status", "head_employment", "_")]
+    prefixes = [
+        CategoryPrefix("grade_subgrade", "head_grade"),
+        CategoryPrefix("employment_status", "head_employment", "_"),
+    ]
     return _added_columns(load(spark, data_dir, "loan_train"), *prefixes)
 
 
@@ -151,7 +165,8 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _PRODUCTS = ", ".join(
-    f"{sql.fin(f'{a} * {b}')} AS {a}_{'squared' if a == b else f'x_{b}'}" for a, b in combinations_with_replacement(exam.MEASURES, 2)
+    f"{sql.fin(f'{a} * {b}')} AS {a}_{'squared' if a == b else f'x_{b}'}"
+    for a, b in combinations_with_replacement(exam.MEASURES, 2)
 )
 
 POLYNOMIAL_FEATURES_SQL = f"SELECT id, {sql.each('{c}', exam.MEASURES)}, {_PRODUCTS} FROM {_FINITE_EXAMS}"
@@ -163,7 +178,7 @@ def bin_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _binned_sql(edges: str) -> str:
-    return f"CASE WHEN isfinite({{c}}) THEN len(list_filter({edges}, lambda edge: edge <= {{c}}))::INT END AS {{c}}_binned"
+    return f"if(isfinite({{c}}), len(list_filter({edges}, lambda edge: edge <= {{c}}))::INT, NULL) AS {{c}}_binned"
 
 
 def _quintile_edges_sql(table: str) -> str:

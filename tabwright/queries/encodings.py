@@ -23,7 +23,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = model.transform(load(spark, data_dir, "loan_test").select("id", *loan.UNORDERED))
     indicators = encoded.drop("id").schema
     features = literal([feature_name(field) for field in indicators], "array<string>")
-    rows = encoded.select("id", F.posexplode(F.array(*columns(indicators.names)).cast("array<int>")).alias("slot", "indicator"))
+    rows = encoded.select(
+        "id", F.posexplode(F.array(*columns(indicators.names)).cast("array<int>")).alias("slot", "indicator")
+    )
     return rows.select("id", features[F.col("slot")].alias("feature"), "indicator")
 
 
@@ -68,7 +70,9 @@ def encoder_save_and_apply(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
-EXAM_CODES = ", ".join(f"{sql.position(sql.text_list(order), name)} AS {name}_encoded" for name, order in exam.ORDERS.items())
+EXAM_CODES = ", ".join(
+    f"{sql.position(sql.text_list(order), name)} AS {name}_encoded" for name, order in exam.ORDERS.items()
+)
 _VOCABULARY = "(SELECT list(v ORDER BY v = 'nan', v) FROM (SELECT DISTINCT coalesce({c}, 'nan') AS v FROM exam_train))"
 
 ENCODED_SLOTS_SQL = f"""
@@ -118,8 +122,12 @@ def _crossed_loans(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three categories of every test loan, as their smoothed repayment rate in training."""
-    model = TargetEncoder(TARGET_KEYS, loan.PROBLEM.label).fit(loan.PROBLEM.labelled(_crossed_loans(spark, data_dir, "loan_train")))
-    return model.transform(_crossed_loans(spark, data_dir, "loan_test")).select("id", *[f"{name}_target" for name in TARGET_KEYS])
+    model = TargetEncoder(TARGET_KEYS, loan.PROBLEM.label).fit(
+        loan.PROBLEM.labelled(_crossed_loans(spark, data_dir, "loan_train"))
+    )
+    return model.transform(_crossed_loans(spark, data_dir, "loan_test")).select(
+        "id", *[f"{name}_target" for name in TARGET_KEYS]
+    )
 
 
 def target_code_sql(training: str, row: str) -> str:

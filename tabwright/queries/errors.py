@@ -17,7 +17,9 @@ SHARED_PLACES = 50
 def top_errors(spark: SparkSession, data_dir: str, min_error: float | None = None) -> DataFrame:
     """Each model's 100 worst predictions by absolute, by squared and by percentage error."""
     predictions = labelled_predictions(spark, data_dir)
-    return worst_predictions(predictions, exam.PROBLEM.label, SAVED_MODELS, KEYS, error_types=list(ERROR_TYPES), min_error=min_error)
+    return worst_predictions(
+        predictions, exam.PROBLEM.label, SAVED_MODELS, KEYS, error_types=list(ERROR_TYPES), min_error=min_error
+    )
 
 
 TOP_ERRORS_SQL = f"""

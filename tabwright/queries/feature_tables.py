@@ -16,11 +16,15 @@ from tabwright.queries.encodings import EXAM_CODES, group_means_sql, target_code
 
 
 def _exam_tables(spark: SparkSession, data_dir: str) -> FeatureTables:
-    return FeatureTables.build(exam.feature_stages(), load(spark, data_dir, "exam_train"), load(spark, data_dir, "exam_test"))
+    return FeatureTables.build(
+        exam.feature_stages(), load(spark, data_dir, "exam_train"), load(spark, data_dir, "exam_test")
+    )
 
 
 def _loan_tables(spark: SparkSession, data_dir: str) -> FeatureTables:
-    return FeatureTables.build(loan.feature_stages(), load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test"))
+    return FeatureTables.build(
+        loan.feature_stages(), load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test")
+    )
 
 
 def _indicator_list(names: Column) -> Column:
@@ -43,7 +47,12 @@ _GROUP_FEATURES = [
     for measure in HABITS
     for name in (f"{key}_{measure}_mean", f"{measure}_subtract_{key}_{measure}_mean")
 ]
-_BEFORE_CODES = [*exam.MEASURES, "class_attendance_x_study_hours_fe", "study_hours_add_sleep_hours_fe", *_GROUP_FEATURES]
+_BEFORE_CODES = [
+    *exam.MEASURES,
+    "class_attendance_x_study_hours_fe",
+    "study_hours_add_sleep_hours_fe",
+    *_GROUP_FEATURES,
+]
 _AFTER_CODES = [
     "class_attendance_x_sleep_quality_encoded_fe",
     *[f"study_hours_x_{name}_encoded_fe" for name in exam.ORDERS],
@@ -90,16 +99,19 @@ def exam_model_views(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the native and the numeric view of the exam features, and return what each view holds."""
     tables = _exam_tables(spark, data_dir).materialized()
     tables.write_views(exam.VIEWS, exam.PROBLEM, output_folder(spark, output_dir, "exam-views"))
-    views = {feature_name(field): [name for name, view in exam.VIEWS.items() if view(field)] for field in tables.test.schema}
+    views = {
+        feature_name(field): [name for name, view in exam.VIEWS.items() if view(field)] for field in tables.test.schema
+    }
     view_names = literal(views, "map<string, array<string>>")[F.col("feature")]
     return tables.inventory(exam.PROBLEM).select(F.explode(view_names).alias("view_name"), "*")
 
 
 EXAM_MODEL_VIEWS_SQL = f"""
-    WITH presence AS (
+    WITH exams AS {sql.both_splits("exam")},
+    presence AS (
         SELECT split, feature, 'numeric' AS role, value IS NOT NULL AS present FROM {EXAM_FEATURE_VALUES}
         UNION ALL
-        {sql.union("SELECT split, '{c}', 'categorical', {c} IS NOT NULL FROM " + sql.both_splits("exam"), exam.CATEGORIES)}),
+        {sql.union("SELECT split, '{c}', 'categorical', {c} IS NOT NULL FROM exams", exam.CATEGORIES)}),
     features AS (
         SELECT feature, role, count(*) FILTER (present AND split = 'train') AS n_train,
                count(*) FILTER (present AND split = 'test') AS n_test
@@ -136,15 +148,21 @@ LOAN_FEATURE_TABLE_SQL = f"""
 def loan_model_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three loan matrices for train and test. Returns all blocks of the test rows, indicators as a list."""
     features = _loan_tables(spark, data_dir)
-    encoded = FeatureTables.build([loan.matrix_encoder()], loan.PROBLEM.labelled(features.train), features.test).materialized()
+    encoded = FeatureTables.build(
+        [loan.matrix_encoder()], loan.PROBLEM.labelled(features.train), features.test
+    ).materialized()
     encoded.write_views(loan.VIEWS, loan.PROBLEM, output_folder(spark, output_dir, "loan-matrices"))
     active = encoded.fitted.find(OneHotModel).active_features()
     shown = [name for name in encoded.test.columns if name.startswith(("num__", "cat__", "ordinal__", "target__"))]
-    return encoded.test.select("id", *shown, _indicator_list(F.transform(active, lambda name: F.substr(name, F.lit(len("onehot__") + 1)))))
+    return encoded.test.select(
+        "id", *shown, _indicator_list(F.transform(active, lambda name: F.substr(name, F.lit(len("onehot__") + 1))))
+    )
 
 
 _SORTED_CODE = sql.position(sql.sorted_values("{c}", "fitted"), "{c}") + " AS cat__{c}"
-_DECLARED_CODES = ", ".join(f"{sql.position(sql.text_list(order), name)} AS ordinal__{name}" for name, order in loan.ORDERS.items())
+_DECLARED_CODES = ", ".join(
+    f"{sql.position(sql.text_list(order), name)} AS ordinal__{name}" for name, order in loan.ORDERS.items()
+)
 _SEEN = "if(coalesce({c}, 'nan') IN (SELECT coalesce({c}, 'nan') FROM fitted), '{c}_' || coalesce({c}, 'nan'), NULL)"
 
 LOAN_MODEL_MATRICES_SQL = f"""

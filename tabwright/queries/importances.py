@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.concentration import NameRule, category_totals, concentration, run_flags
-from tabwright.operators.importance import PARETO_PLACES, clean_lists, common_features, side_by_side, top_features, with_running_share
+from tabwright.operators.importance import (
+    PARETO_PLACES,
+    clean_lists,
+    common_features,
+    side_by_side,
+    top_features,
+    with_running_share,
+)
 from tabwright.plans import exam
 from tabwright.plans.importance_report import report_common_features, report_concentration
 from tabwright.queries import sql_parts as sql
@@ -44,7 +51,9 @@ PARETO_SHARE_SQL = f"""
 
 def common_top_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the features that every model of a run has in its top 30."""
-    return report_common_features(load(spark, data_dir, "feature_importances"), output_folder(spark, output_dir, "common-features"), RUN)
+    return report_common_features(
+        load(spark, data_dir, "feature_importances"), output_folder(spark, output_dir, "common-features"), RUN
+    )
 
 
 COMMON_TOP_FEATURES_SQL = f"""
@@ -81,7 +90,9 @@ UNION_TOP_FEATURES_SQL = f"""
 """
 
 
-def importance_category_rollup(spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = exam.NAME_RULES) -> DataFrame:
+def importance_category_rollup(
+    spark: SparkSession, data_dir: str, rules: Sequence[NameRule] = exam.NAME_RULES
+) -> DataFrame:
     """Which kinds of features carry each run's common importance."""
     return category_totals(common_features(_lists(spark, data_dir), RUN), rules, RUN)
 

@@ -18,7 +18,9 @@ TRAINING_TABLES = ("exam_train", "loan_train")
 INPUT_TABLES = ("exam_train", "exam_test", "exam_template", "loan_train", "loan_test", "loan_template")
 
 
-def _per_table(spark: SparkSession, data_dir: str, tables: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_table(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     def named_summary(name: str) -> DataFrame:
         return summarise(load(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
 
@@ -50,7 +52,9 @@ def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of every measure and label of the training tables."""
-    return _per_table(spark, data_dir, TRAINING_TABLES, lambda table: profile.describe(table, numeric_columns(table, ["id"])))
+    return _per_table(
+        spark, data_dir, TRAINING_TABLES, lambda table: profile.describe(table, numeric_columns(table, ["id"]))
+    )
 
 
 NUMERIC_DESCRIBE_SQL = " UNION ALL ".join(
@@ -66,7 +70,9 @@ NUMERIC_DESCRIBE_SQL = " UNION ALL ".join(
 def role_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exam column's role in modelling, with the number of distinct values that decides how to encode it."""
     table = load(spark, data_dir, "exam_train")
-    return profile.column_roles(table, exam.PROBLEM).join(profile.profile(table).select("column_name", "n_distinct"), "column_name")
+    return profile.column_roles(table, exam.PROBLEM).join(
+        profile.profile(table).select("column_name", "n_distinct"), "column_name"
+    )
 
 
 ROLE_PROJECTION_SQL = f"""
@@ -130,7 +136,9 @@ def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of every loan measure, for repaid and for unpaid loans."""
     loans = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")).withColumnRenamed(loan.PROBLEM.label, "label")
     stats = outliers.box_stats(loans, loan.MEASURES, ["label"])
-    return stats.select("column_name", "label", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above")
+    return stats.select(
+        "column_name", "label", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above"
+    )
 
 
 BOX_STATS_BY_CLASS_SQL = f"""
@@ -224,7 +232,9 @@ def loan_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
     """Write the exploration report of the loan table, and return its repayment figures per category."""
     table, folder = load(spark, data_dir, "loan_train"), output_folder(spark, output_dir, "loan-exploration")
     categories = explore_classification(table, loan.PROBLEM, folder)["categories"]
-    return categories.withColumnsRenamed({"n_positive": "n_paid", "n_negative": "n_unpaid", "negative_percent": "unpaid_percent"})
+    return categories.withColumnsRenamed(
+        {"n_positive": "n_paid", "n_negative": "n_unpaid", "negative_percent": "unpaid_percent"}
+    )
 
 
 REPAYMENT_BY_CATEGORY_SQL = f"""

@@ -26,7 +26,9 @@ def align_scores(spark: SparkSession, data_dir: str, output_dir: str | None = No
     labelled = with_labels(wide, load(spark, data_dir, "loan_train"), loan.PROBLEM, "left")
     needed = ["label", *SAVED_MODELS]
     aligned = checkpoint(labelled.select(*RUN, "id", F.col(loan.PROBLEM.label).alias("label"), *SAVED_MODELS))
-    ReportFolder(spark, output_folder(spark, output_dir, "alignment")).write_csv("gaps", gap_report(aligned, RUN, needed, strict))
+    ReportFolder(spark, output_folder(spark, output_dir, "alignment")).write_csv(
+        "gaps", gap_report(aligned, RUN, needed, strict)
+    )
     return aligned.withColumn("is_complete", is_complete(needed))
 
 
@@ -41,7 +43,9 @@ ALIGNED_SCORES_SQL = f"""
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R² of each model's saved exam predictions."""
-    return metrics.regression_scores(labelled_predictions(spark, data_dir), exam.PROBLEM.label, SAVED_MODELS).drop("mse")
+    return metrics.regression_scores(
+        labelled_predictions(spark, data_dir), exam.PROBLEM.label, SAVED_MODELS
+    ).drop("mse")
 
 
 REGRESSION_METRICS_SQL = sql.union(
@@ -71,7 +75,9 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC, accuracy and log loss of every run and model in the scoring log."""
     log = load(spark, data_dir, "loan_scores")
     scored = labelled_scores(log, load(spark, data_dir, "loan_train"))
-    scores = metrics.classification_scores(scored, loan.PROBLEM.label, by=RUN_AND_MODEL, cuts=balanced_cuts(log, "probability"))
+    scores = metrics.classification_scores(
+        scored, loan.PROBLEM.label, by=RUN_AND_MODEL, cuts=balanced_cuts(log, "probability")
+    )
     return scores.drop("n_predicted_positive")
 
 

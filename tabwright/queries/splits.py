@@ -25,7 +25,9 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled loan in one of five random folds that each keep the class balance."""
-    loans = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")).select("id", F.col(loan.PROBLEM.label).alias("label"))
+    loans = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")).select(
+        "id", F.col(loan.PROBLEM.label).alias("label")
+    )
     return with_folds(loans, stratify_by="label")
 
 

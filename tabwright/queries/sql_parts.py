@@ -39,7 +39,9 @@ def clipped(expression: str, lower: str = "NULL", upper: str = "NULL") -> str:
 
 
 def measure_values(table: str, names: Iterable[str], keep: str = "") -> str:
-    return union(f"SELECT '{{c}}' AS column_name, {keep} {{c}}::DOUBLE AS value FROM {table} WHERE isfinite({{c}})", names)
+    return union(
+        f"SELECT '{{c}}' AS column_name, {keep} {{c}}::DOUBLE AS value FROM {table} WHERE isfinite({{c}})", names
+    )
 
 
 def category_values(table: str, names: Iterable[str], keep: str = "") -> str:
@@ -47,7 +49,8 @@ def category_values(table: str, names: Iterable[str], keep: str = "") -> str:
 
 
 def both_splits(task: str) -> str:
-    return f"(SELECT 'train' AS split, * FROM {task}_train UNION ALL BY NAME SELECT 'test' AS split, * FROM {task}_test)"
+    return f"""(SELECT 'train' AS split, * FROM {task}_train
+                UNION ALL BY NAME SELECT 'test' AS split, * FROM {task}_test)"""
 
 
 def crossed(first: str, second: str) -> str:

@@ -43,12 +43,15 @@ UPSERTED_EXAMS_SQL = f"""
 """
 
 
-def stream_loan_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def stream_loan_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+) -> DataFrame:
     """Every arriving loan's repayment probability, from a saved model that the first run trains."""
     reports = ReportFolder(spark, output_folder(spark, output_dir, "scoring"))
     if not reports.entry("model").versions():
         labelled = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train"))
-        stages, spec = [*loan.feature_stages(), loan.matrix_encoder(["ordinal"])], ModelSpec(settings, loan.VIEWS["ordinal"])
+        stages = [*loan.feature_stages(), loan.matrix_encoder(["ordinal"])]
+        spec = ModelSpec(settings, loan.VIEWS["ordinal"])
         reports.save_model("model", train(labelled, loan.PROBLEM, stages, {"probability": spec}).pipeline)
     scores = ScoreTable(spark, reports.path)
     scores.follow(_stream(spark, data_dir, "loan_test"), reports.load_model("model")).awaitTermination()
@@ -58,7 +61,9 @@ def stream_loan_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_score_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's daily volume, invalid scores, accuracy and log loss."""
     metrics = DailyMetrics(spark, output_folder(spark, output_dir, "monitoring"))
-    metrics.follow(_stream(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train"), loan.PROBLEM).awaitTermination()
+    metrics.follow(
+        _stream(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train"), loan.PROBLEM
+    ).awaitTermination()
     return metrics.read()
 
 

@@ -39,14 +39,18 @@ def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
     return Inputs(*(load(spark, data_dir, f"{task}_{table}") for table in ("train", "test", "template")))
 
 
-def exam_train_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS) -> DataFrame:
+def exam_train_and_submit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS
+) -> DataFrame:
     """The whole regression job: out-of-fold and submission predictions of three models and their blend."""
     inputs, folder = _inputs(spark, data_dir, "exam"), output_folder(spark, output_dir, "exam-training")
     models = resized(exam_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
     return exam_training.train_and_submit(inputs, folder, models=models)
 
 
-def loan_train_and_submit(spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS) -> DataFrame:
+def loan_train_and_submit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS
+) -> DataFrame:
     """The whole classification job: repayment probabilities of three models and their blend."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-training")
     models = resized(loan_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
@@ -54,21 +58,31 @@ def loan_train_and_submit(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def loan_select_and_submit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS, n_trials: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = QUICK_DEEP_ROUNDS,
+    n_trials: int = 2,
 ) -> DataFrame:
-    """The whole selection job: repayment probabilities of a tuned logistic and two tuned boosted models, and their mean."""
+    """The whole selection job: probabilities of one logistic and two boosted models, all tuned, and their mean."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
-    return loan_selection.select_and_submit(inputs, folder, models=resized(loan_selection.MODELS, rounds=rounds), tuning=Tuning(n_trials))
+    return loan_selection.select_and_submit(
+        inputs, folder, models=resized(loan_selection.MODELS, rounds=rounds), tuning=Tuning(n_trials)
+    )
 
 
-def _holdout_predictions(table: DataFrame, problem: Problem, stages: Sequence[Stage], output: str, spec: ModelSpec) -> DataFrame:
+def _holdout_predictions(
+    table: DataFrame, problem: Problem, stages: Sequence[Stage], output: str, spec: ModelSpec
+) -> DataFrame:
     """Predict every labelled row with a model that a fifth of them is held out from."""
     rows = with_holdout(problem.labelled(table))
     trained = train(rows.where("NOT held_out"), problem, stages, {output: spec})
     return checkpoint(trained.predict(rows, [problem.id_col, "held_out", problem.label]))
 
 
-def boosted_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def boosted_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+) -> DataFrame:
     """Exam scores predicted by boosted trees on numerically encoded columns. Writes the held-out errors."""
     problem, spec = exam.PROBLEM, ModelSpec(settings, exam.VIEWS["numeric"])
     scored = _holdout_predictions(load(spark, data_dir, "exam_train"), problem, exam.plain_stages(), "prediction", spec)
@@ -77,7 +91,9 @@ def boosted_regression(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scored.withColumnRenamed(problem.label, "actual")
 
 
-def boosted_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def boosted_classification(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+) -> DataFrame:
     """Repayment probabilities from class-weighted boosted trees. Writes the held-out scores."""
     problem, spec = loan.PROBLEM, ModelSpec(replace(settings, balance_classes=True))
     loans = load(spark, data_dir, "loan_train")
@@ -91,7 +107,9 @@ def boosted_native_categories(spark: SparkSession, data_dir: str, settings: Boos
     """Train and test exam scores, predicted by trees that split directly on the raw text columns."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows = with_holdout(problem.labelled(exams))
-    trained = train(rows.where("NOT held_out"), problem, raw_column_stages(exams, problem), {"prediction": ModelSpec(settings)})
+    trained = train(
+        rows.where("NOT held_out"), problem, raw_column_stages(exams, problem), {"prediction": ModelSpec(settings)}
+    )
     test = load(spark, data_dir, "exam_test").withColumns({problem.label: F.lit(None), "held_out": F.lit(False)})
     scored = trained.predict(by_split(train=rows, test=test), ["split", "id", "held_out", problem.label])
     return scored.withColumnRenamed(problem.label, "actual")
@@ -101,27 +119,35 @@ def logistic_regression(spark: SparkSession, data_dir: str, inverse_penalty: flo
     """Repayment probabilities of the test loans from a regularised linear model."""
     labelled = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train"))
     specs = {"probability": ModelSpec(Logistic(inverse_penalty), loan.SIMPLE_VIEW)}
-    return train(labelled, loan.PROBLEM, [loan.simple_encoder()], specs).predict(load(spark, data_dir, "loan_test"), ["id"])
+    return train(labelled, loan.PROBLEM, [loan.simple_encoder()], specs).predict(
+        load(spark, data_dir, "loan_test"), ["id"]
+    )
 
 
-def early_stopping_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = QUICK_ROUND_LIMIT) -> DataFrame:
+def early_stopping_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = QUICK_ROUND_LIMIT
+) -> DataFrame:
     """The learning curve of boosted trees that stop when validation stalls. Saves the best round's model."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows, stages = with_holdout(problem.labelled(exams)), raw_column_stages(exams, problem)
     spec = ModelSpec(replace(QUICK_TREES, max_depth=3))
-    trained, curve = train_until_stalled(rows.where("NOT held_out"), rows.where("held_out"), problem, stages, spec, max_rounds)
+    trained, curve = train_until_stalled(
+        rows.where("NOT held_out"), rows.where("held_out"), problem, stages, spec, max_rounds
+    )
     ReportFolder(spark, output_folder(spark, output_dir, "early-stopping")).save_model("model", trained.pipeline)
     return curve.withColumnsRenamed({"train_loss": "train_rmse", "valid_loss": "valid_rmse"})
 
 
 def _cross_validated(table: DataFrame, problem: Problem, output: str, settings: BoostedTrees) -> CrossValidation:
-    return cross_validate(problem.labelled(table), problem, raw_column_stages(table, problem), {output: ModelSpec(settings)})
+    return cross_validate(
+        problem.labelled(table), problem, raw_column_stages(table, problem), {output: ModelSpec(settings)}
+    )
 
 
 def cross_validated_predictions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
 ) -> DataFrame:
-    """Out-of-fold probabilities of the labelled loans, and five fold models' of each test loan. Writes the fold scores."""
+    """One out-of-fold probability per labelled loan, and five per test loan. Writes the fold scores."""
     problem = loan.PROBLEM
     validation = _cross_validated(load(spark, data_dir, "loan_train"), problem, "probability", settings)
     predictions = validation.predict(load(spark, data_dir, "loan_test"))
@@ -139,18 +165,30 @@ def cross_validated_predictions(
 
 
 def parameter_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS, n_trials: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = QUICK_DEEP_ROUNDS,
+    n_trials: int = 3,
 ) -> DataFrame:
     """The cross-validated error of boosted-tree settings for the exam score. Saves the best for later runs."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     store = ParameterStore(spark, f"{output_folder(spark, output_dir, 'search')}/parameters")
     specs, spaces = {"boosted": ModelSpec(BoostedTrees(rounds))}, {"boosted": exam_training.SEARCH_SPACE}
-    trials = Experiment("exam", problem, store).search(problem.labelled(exams), raw_column_stages(exams, problem), specs, spaces, Tuning(n_trials))
-    return trials["boosted"].table(spark, "max_depth int, learning_rate double, min_leaf_rows int, row_fraction double, feature_fraction double")
+    trials = Experiment("exam", problem, store).search(
+        problem.labelled(exams), raw_column_stages(exams, problem), specs, spaces, Tuning(n_trials)
+    )
+    return trials["boosted"].table(
+        spark, "max_depth int, learning_rate double, min_leaf_rows int, row_fraction double, feature_fraction double"
+    )
 
 
 def model_family_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS, n_trials: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rounds: int = QUICK_DEEP_ROUNDS,
+    n_trials: int = 4,
 ) -> DataFrame:
     """The cross-validated AUC of logistic and boosted loan classifiers. Saves the winner, refitted on all rows."""
     loans, folder = load(spark, data_dir, "loan_train"), output_folder(spark, output_dir, "family-selection")
@@ -164,13 +202,21 @@ def _importance_table(per_fold: DataFrame, validation: CrossValidation, output_d
     return importances.drop("model")
 
 
-def tree_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def tree_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+) -> DataFrame:
     """Write and return each raw exam column's share of the split gain in five fold models."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)
-    return _importance_table(split_gain_importance(spark, validation.fits), validation, output_dir, "feature_importance")
+    return _importance_table(
+        split_gain_importance(spark, validation.fits), validation, output_dir, "feature_importance"
+    )
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+) -> DataFrame:
     """Write and return how far each fold model's held-out error rises when one raw exam column is shuffled."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)
-    return _importance_table(shuffle_importance(validation), validation, output_dir, "permutation_importance").drop("importance_sample_std")
+    return _importance_table(
+        shuffle_importance(validation), validation, output_dir, "permutation_importance"
+    ).drop("importance_sample_std")

@@ -29,7 +29,11 @@ def read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The data lines of a folder of CSV files whose headers are the schema's names, with their ``file``."""
     line = F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK))
     is_header = split_line(line).eqNullSafe(literal(StructType.fromDDL(schema).names, "array<string>"))
-    return spark.read.text(path).where((line != "") & ~is_header).select(F.col("_metadata.file_path").alias("file"), line.alias("raw_line"))
+    return (
+        spark.read.text(path)
+        .where((line != "") & ~is_header)
+        .select(F.col("_metadata.file_path").alias("file"), line.alias("raw_line"))
+    )
 
 
 def parse_lines(lines: DataFrame, schema: str, id_col: str = "id") -> DataFrame:
@@ -61,18 +65,24 @@ def parse_lines(lines: DataFrame, schema: str, id_col: str = "id") -> DataFrame:
 
 def bad_lines(parsed_lines: DataFrame, schema: str) -> DataFrame:
     """The lines that are not ok, with their origin, their text and the ``reason``."""
-    return parsed_lines.where(f"NOT {IS_OK}").drop(*StructType.fromDDL(schema).names).withColumnRenamed("status", "reason")
+    return (
+        parsed_lines.where(f"NOT {IS_OK}").drop(*StructType.fromDDL(schema).names).withColumnRenamed("status", "reason")
+    )
 
 
 def load_lines(lines: DataFrame, schema: str, output_dir: str, id_col: str = "id") -> DataFrame:
     """Write the ok lines as the typed table ``rows`` and the others to ``quarantine``. Returns all parsed lines."""
     parsed_lines = checkpoint(parse_lines(lines, schema, id_col))
     good = parsed_lines.where(IS_OK).select(*columns(StructType.fromDDL(schema).names))
-    ReportFolder(lines.sparkSession, output_dir).write_tables({"rows": good, "quarantine": bad_lines(parsed_lines, schema)})
+    ReportFolder(lines.sparkSession, output_dir).write_tables(
+        {"rows": good, "quarantine": bad_lines(parsed_lines, schema)}
+    )
     return parsed_lines
 
 
-def column_types(lines: DataFrame, names: Sequence[str], problem: Problem, by: Sequence[str] = ("file_id",)) -> DataFrame:
+def column_types(
+    lines: DataFrame, names: Sequence[str], problem: Problem, by: Sequence[str] = ("file_id",)
+) -> DataFrame:
     """Each file's column types and modelling roles, from all its well-shaped lines. One odd value changes a type."""
     values = lines.withColumn("fields", split_line(F.col("raw_line"))).select(
         *columns(by), F.posexplode(F.when(F.array_size("fields") == len(names), F.col("fields"))).alias("slot", "value")

@@ -63,7 +63,9 @@ def _interpret(saves: DataFrame, canonical: Column) -> DataFrame:
 
     def parameter(entry: Column) -> Column:
         value = entry["value"]
-        return F.struct(entry["key"].alias("parameter_name"), _number(value).alias("number_value"), _text(value).alias("text_value"))
+        return F.struct(
+            entry["key"].alias("parameter_name"), _number(value).alias("number_value"), _text(value).alias("text_value")
+        )
 
     def model(entry: Column) -> Column:
         return F.struct(
@@ -75,7 +77,10 @@ def _interpret(saves: DataFrame, canonical: Column) -> DataFrame:
     reason = (
         F.when(_at(document, "$", members).isNull(), "malformed_json")
         .when(F.col("saved_at").isNull(), "bad_timestamp")
-        .when(F.col("models").isNull() | F.exists("models", lambda entry: entry["parameters"].isNull()), "bad_hyperparameters")
+        .when(
+            F.col("models").isNull() | F.exists("models", lambda entry: entry["parameters"].isNull()),
+            "bad_hyperparameters",
+        )
     )
     details = {
         "saved_at": F.when(stamp.rlike(_TIMESTAMP_PATTERN), stamp.try_cast("timestamp_ntz")),
@@ -83,7 +88,12 @@ def _interpret(saves: DataFrame, canonical: Column) -> DataFrame:
         "n_trials": _number(_at(document, "$.additional_info.n_trials")).try_cast("int"),
         "models": F.transform(F.map_entries(_at(document, "$.hyperparameters", members)), model),
     }
-    return saves.withColumn("document", F.try_parse_json(canonical)).withColumns(details).withColumn("reason", reason).drop("document")
+    return (
+        saves.withColumn("document", F.try_parse_json(canonical))
+        .withColumns(details)
+        .withColumn("reason", reason)
+        .drop("document")
+    )
 
 
 def _model_rows(interpreted: DataFrame) -> DataFrame:
@@ -110,7 +120,9 @@ class ParameterStore:
 
     def parameters(self) -> DataFrame:
         """One row per current parameter, a JSON number as ``number_value`` and a JSON string as ``text_value``."""
-        return self.latest.read().select("experiment", "model", F.inline("parameters"), "save_id", "saved_at", "cv_score")
+        return self.latest.read().select(
+            "experiment", "model", F.inline("parameters"), "save_id", "saved_at", "cv_score"
+        )
 
     def save(
         self,
@@ -129,9 +141,14 @@ class ParameterStore:
                 model: {name: int(value) if isinstance(value, bool) else value for name, value in values.items()}
                 for model, values in parameters.items()
             },
-            "additional_info": {"n_trials": n_trials, "cv_scores": {model: {"mean": score} for model, score in cv_scores.items()}},
+            "additional_info": {
+                "n_trials": n_trials,
+                "cv_scores": {model: {"mean": score} for model, score in cv_scores.items()},
+            },
         }
-        saves = local_table(self.spark, [(round(now.timestamp() * 1e6), experiment, json.dumps(document))], SAVES_SCHEMA)
+        saves = local_table(
+            self.spark, [(round(now.timestamp() * 1e6), experiment, json.dumps(document))], SAVES_SCHEMA
+        )
         self.latest.merge(_model_rows(_interpret(saves, F.col("json_text"))))
 
     def load(self, experiment: str, models: list[str]) -> dict[str, dict[str, float | str | None]]:
@@ -139,4 +156,7 @@ class ParameterStore:
         if not self.latest.exists():
             return {}
         rows = self.latest.read().where((F.col("experiment") == experiment) & F.col("model").isin(models)).collect()
-        return {row.model: {name: text if number is None else number for name, number, text in row.parameters} for row in rows}
+        return {
+            row.model: {name: text if number is None else number for name, number, text in row.parameters}
+            for row in rows
+        }

@@ -37,12 +37,16 @@ class ReportFolder:
         """Write UTF-8 CSV files with headers, if asked in one folder per value of a column. Returns their path."""
         writer = df.write
         if folder_per:
-            writer = df.withColumn(f"by_{folder_per}", _folder_name(text(folder_per))).write.partitionBy(f"by_{folder_per}")
+            writer = df.withColumn(
+                f"by_{folder_per}", _folder_name(text(folder_per))
+            ).write.partitionBy(f"by_{folder_per}")
         return self.entry(name).publish(writer.options(**CSV_DIALECT).csv)
 
     def write_csvs(self, reports: Mapping[str, DataFrame], folder_per: Mapping[str, str] | None = None) -> None:
         """Write several reports side by side. ``folder_per`` gives the splitting column of those that have one."""
-        concurrently(self.spark, lambda name: self.write_csv(name, reports[name], (folder_per or {}).get(name)), reports)
+        concurrently(
+            self.spark, lambda name: self.write_csv(name, reports[name], (folder_per or {}).get(name)), reports
+        )
 
     def build_csvs(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute and write several independent reports side by side. Returns each as read back from its files."""

@@ -49,7 +49,9 @@ class KeyedTable(StoredTable):
     ignores the order of the merges, and merging the same rows again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str], compact_after: int = 50):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str], compact_after: int = 50
+    ):
         super().__init__(spark, path)
         self.keys, self.recency, self.compact_after = list(keys), list(recency), compact_after
 

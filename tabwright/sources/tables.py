@@ -73,18 +73,22 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_li
 def _typed(field: StructField) -> Column:
     value = present(column(field.name))
     complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)
-    return F.when(value.isNotNull(), F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))).alias(field.name)
+    return F.when(
+        value.isNotNull(), F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))
+    ).alias(field.name)
 
 
 def inferred_types(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group of raw ``value`` fields: the narrowest of bigint, double and string that holds them all, and their counts.
+    """Per group of raw ``value`` fields: their counts, and the narrowest type that holds them all.
 
-    A group in which every value is missing is of type double.
+    That is bigint, double or string. A group in which every value is missing is of type double.
     """
     value = present(F.col("value"))
     n_present = F.count(value)
     holds_all = {name: F.count(parsed(value, DataType.fromDDL(name))) == n_present for name in ("bigint", "double")}
-    inferred = F.when(holds_all["bigint"] & (n_present > 0), "bigint").when(holds_all["double"], "double").otherwise("string")
+    inferred = (
+        F.when(holds_all["bigint"] & (n_present > 0), "bigint").when(holds_all["double"], "double").otherwise("string")
+    )
     return values.groupBy(*columns(by)).agg(
         inferred.alias("inferred_type"), n_present.alias("n_present"), (F.count("*") - n_present).alias("n_missing")
     )

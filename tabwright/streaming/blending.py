@@ -26,7 +26,11 @@ class BlendTable:
         return StoredTable(spark, f"{self.output_dir}/blends")
 
     def follow(
-        self, log: DataFrame, models: Sequence[str], weights: Mapping[str, float] | None = None, interval: str | None = None
+        self,
+        log: DataFrame,
+        models: Sequence[str],
+        weights: Mapping[str, float] | None = None,
+        interval: str | None = None,
     ) -> StreamingQuery:
         """Blend a stream of the log by the plain mean of the ``models``, or under ``weights``."""
         blend = blended(models, weights)
@@ -37,9 +41,17 @@ class BlendTable:
             .groupBy("run_id", column(self.id_col))
             .agg(*map(model_score, models), F.max("scored_at").alias("completed_at"))
             .where(is_complete(models))
-            .select("run_id", column(self.id_col), blend.alias("probability"), predicted_class(blend, inclusive=True).alias("predicted"), "completed_at")
+            .select(
+                "run_id",
+                column(self.id_col),
+                blend.alias("probability"),
+                predicted_class(blend, inclusive=True).alias("predicted"),
+                "completed_at",
+            )
+        )
+        return start(
+            self.spark, completed.writeStream.outputMode("update").foreachBatch(self._append), self.output_dir, interval
         )
-        return start(self.spark, completed.writeStream.outputMode("update").foreachBatch(self._append), self.output_dir, interval)
 
     def _append(self, blends: DataFrame, batch_id: int) -> None:
         table, tag = self._table(blends.sparkSession), f"batch{batch_id}"

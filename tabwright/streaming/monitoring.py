@@ -28,7 +28,9 @@ class DailyMetrics:
         # A day only ever gains rows, so its version with the most rows is the newest.
         return KeyedTable(spark, f"{self.output_dir}/metrics", ["score_date", "model"], ["n_rows"])
 
-    def follow(self, log: DataFrame, labels: DataFrame, problem: Problem, interval: str | None = None) -> StreamingQuery:
+    def follow(
+        self, log: DataFrame, labels: DataFrame, problem: Problem, interval: str | None = None
+    ) -> StreamingQuery:
         """Keep the metrics current from a stream of the log, with labels from a static table."""
         score, label = probability("probability"), column(problem.label)
         is_right = (predicted_class(score) == label).cast("int")
@@ -43,7 +45,9 @@ class DailyMetrics:
                 F.avg(log_loss(label, score)).alias("log_loss"),
             )
         )
-        writer = metrics.writeStream.outputMode("update").foreachBatch(lambda revised, _: self._table(revised.sparkSession).merge(revised))
+        writer = metrics.writeStream.outputMode("update").foreachBatch(
+            lambda revised, _: self._table(revised.sparkSession).merge(revised)
+        )
         return start(self.spark, writer, self.output_dir, interval)
 
     def read(self) -> DataFrame:

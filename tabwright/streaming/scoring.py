@@ -20,8 +20,10 @@ class ScoreTable:
     id_col: str = "id"
 
     def follow(self, rows: DataFrame, model: Transformer, interval: str | None = None) -> StreamingQuery:
-        """Score a stream of raw rows with a pipeline that predicts into ``probability``. It needs no state or shuffle."""
-        scores = model.transform(rows).select(column(self.id_col), "probability", predicted_class("probability").alias("predicted"))
+        """Score a stream of raw rows, without any state, with a pipeline that predicts into ``probability``."""
+        scores = model.transform(rows).select(
+            column(self.id_col), "probability", predicted_class("probability").alias("predicted")
+        )
         writer = scores.writeStream.format("parquet").option("path", f"{self.output_dir}/scores")
         return start(self.spark, writer, self.output_dir, interval)
 

@@ -27,7 +27,9 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(path)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Start or resume the stream whose progress is kept in ``output_dir``.
 
     It works through what has arrived and then stops, or with an ``interval`` such as "1 minute" keeps running.

@@ -18,7 +18,22 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 0.0, -1.0, -1e-6, -9.0, 1e6]
-ODD_TEXTS = [None, "", "nan", " x", "X", "x", "a.b", "back`tick", 'say "hi", ok', "{x}", "é", "e\N{COMBINING ACUTE ACCENT}", "\U0001f600", "z" * 900]
+ODD_TEXTS = [
+    None,
+    "",
+    "nan",
+    " x",
+    "X",
+    "x",
+    "a.b",
+    "back`tick",
+    'say "hi", ok',
+    "{x}",
+    "é",
+    "e\N{COMBINING ACUTE ACCENT}",
+    "\U0001f600",
+    "z" * 900,
+]
 MODELS = ["birch", "oak", "pine"]
 START = datetime(2024, 2, 28, 23, 0)
 
@@ -35,7 +50,17 @@ ODD_LINES = [
     ",,,,,,,,,,,,",
     *(GOOD_LINE.replace("law", course) for course in ['la"w', '"law', '"law"s', '""', '"' + 'x""' * 9000 + '"']),
     *(GOOD_LINE.replace("3.5", hours) for hours in ['"3,5"', "35%", " 3", "1e999", "inf", "0x10", "3d", ".", "1_0"]),
-    *(key + GOOD_LINE[1:] for key in ["9223372036854775807", "9223372036854775808", "+0011", "1.0", "\N{ARABIC-INDIC DIGIT SEVEN}", "null"]),
+    *(
+        key + GOOD_LINE[1:]
+        for key in [
+            "9223372036854775807",
+            "9223372036854775808",
+            "+0011",
+            "1.0",
+            "\N{ARABIC-INDIC DIGIT SEVEN}",
+            "null",
+        ]
+    ),
 ]
 
 
@@ -54,7 +79,10 @@ class _OddRows(random.Random):
             "exam_train": [(*self.exam(3 * key - 50), self.number(0, 100)) for key in range(300)],
             "exam_test": [self.exam(key) for key in range(1000, 1080)],
             "exam_template": [(key, 0.0) for key in range(1085, 1004, -1)],
-            "loan_train": [(*self.loan(3 * key - 50), self.choice([1.0] * 9 + [0.0, 0.0, -0.0, None, NAN, 2.0])) for key in range(300)],
+            "loan_train": [
+                (*self.loan(3 * key - 50), self.choice([1.0] * 9 + [0.0, 0.0, -0.0, None, NAN, 2.0]))
+                for key in range(300)
+            ],
             "loan_test": [self.loan(key) for key in range(1000, 1080)],
             "loan_template": [(key, 0.0) for key in range(1085, 1004, -1)],
             "exam_predictions": self.repeated(self.predictions()),
@@ -80,7 +108,11 @@ class _OddRows(random.Random):
 
     def exam(self, key):
         """Training rows have a constant age and no usable sleep hours; test rows have both."""
-        age, sleep = (self.choice([20, None]), self.choice([None, NAN])) if key < 1000 else (self.randint(17, 30), self.number(4, 9))
+        age, sleep = (
+            (self.choice([20, None]), self.choice([None, NAN]))
+            if key < 1000
+            else (self.randint(17, 30), self.number(4, 9))
+        )
         return (
             *(key, age, self.text("female", "male"), self.text("law", "art"), self.number(0, 9), self.number(40, 100)),
             *(self.text("yes", "yes", "no"), sleep, self.text("poor", "average", "good"), self.text("tutor", "solo")),
@@ -101,15 +133,36 @@ class _OddRows(random.Random):
         return [(*key, self.number(0, 100, 0), self.number(0, 100, 0), self.number(40, 60, 0)) for key in keys]
 
     def scores(self):
-        runs = {1: (MODELS, 320), 2: ([*MODELS, "Oak", ""], 40), 3: (["oak"], 30), 4: (MODELS, 1), 5: (MODELS, 4), 6: (MODELS, 30)}
+        runs = {
+            1: (MODELS, 320),
+            2: ([*MODELS, "Oak", ""], 40),
+            3: (["oak"], 30),
+            4: (MODELS, 1),
+            5: (MODELS, 4),
+            6: (MODELS, 30),
+        }
         for run, (models, size) in runs.items():
             for key in range(size):
                 for model in models:
-                    usual = 0.7 if (run, model) == (6, "pine") else self.choice([self.number(0, 1), self.number(0, 1, 3)])
+                    usual = (
+                        0.7 if (run, model) == (6, "pine") else self.choice([self.number(0, 1), self.number(0, 1, 3)])
+                    )
                     yield run, model, 3 * key - 50, usual, START + timedelta(minutes=self.randint(0, 4000))
 
     def importances(self):
-        names = ["age", "a_x_b", "a_div_b", "duration", "course_freq", "gender_encoded", "gender", "NA", "a\r\nb", "c\\", "\r"]
+        names = [
+            "age",
+            "a_x_b",
+            "a_div_b",
+            "duration",
+            "course_freq",
+            "gender_encoded",
+            "gender",
+            "NA",
+            "a\r\nb",
+            "c\\",
+            "\r",
+        ]
         names += [text for text in ODD_TEXTS if text is not None] + [f"feature_{index}" for index in range(20)]
         for run in range(8):
             for model in self.sample([*MODELS, "Oak", "", "a/b=c"], self.randint(1, 3)):
@@ -118,22 +171,45 @@ class _OddRows(random.Random):
 
     def curves(self):
         for fit in range(8):
-            for number in self.sample(range(1, 25_000 if fit == 0 else 500), self.choice([1, 12, 400]) if fit else 3000):
-                yield fit, number, 1.0, 1 - min(number, 20_040) / 1e5 if fit == 0 else self.number(0, 9) if fit < 7 else NAN
+            for number in self.sample(
+                range(1, 25_000 if fit == 0 else 500), self.choice([1, 12, 400]) if fit else 3000
+            ):
+                yield (
+                    fit,
+                    number,
+                    1.0,
+                    1 - min(number, 20_040) / 1e5 if fit == 0 else self.number(0, 9) if fit < 7 else NAN,
+                )
 
     def saves(self):
         for save in range(60):
-            settings = {"depth": self.randint(3, 9), "rate": self.random() / 1e5, "text": "5", "none": None, "on": True, "list": [1]}
+            settings = {
+                "depth": self.randint(3, 9),
+                "rate": self.random() / 1e5,
+                "text": "5",
+                "none": None,
+                "on": True,
+                "list": [1],
+            }
             document = {
-                "timestamp": self.choice(["2024-02-29 10:00:00"] * 4 + ["2024-03-01 00:00:00", "2023-02-29 10:00:00", "2024-3-1 1:0:0", 5]),
-                "hyperparameters": {model: self.choice([settings] * 8 + [{}, "{}", None]) for model in self.sample(["oak", "Oak", "a b"], 2)},
+                "timestamp": self.choice(
+                    ["2024-02-29 10:00:00"] * 4 + ["2024-03-01 00:00:00", "2023-02-29 10:00:00", "2024-3-1 1:0:0", 5]
+                ),
+                "hyperparameters": {
+                    model: self.choice([settings] * 8 + [{}, "{}", None])
+                    for model in self.sample(["oak", "Oak", "a b"], 2)
+                },
                 "additional_info": self.choice([None, {"cv_scores": {"oak": {"mean": 0.5}, "Oak": {"mean": "0.5"}}}]),
             }
             text = json.dumps(document)
-            yield save, f"trial-{save % 9}", self.choice([text] * 9 + [None, "", text[:-9], text + "}", f"[{text}]", f"<<<<<<<\n{text}"])
+            yield save, f"trial-{save % 9}", self.choice(
+                [text] * 9 + [None, "", text[:-9], text + "}", f"[{text}]", f"<<<<<<<\n{text}"]
+            )
 
     def lines(self):
         for file in range(3):
             good = [GOOD_LINE.replace("7,20", f"{self.randint(1, 30)},{self.randint(17, 30)}") for _ in range(25)]
-            for number, line in enumerate(["\ufeffid,age", *good, *(ODD_LINES if file == 1 else ["5" + ",NA" * 12])], 1):
+            for number, line in enumerate(
+                ["\ufeffid,age", *good, *(ODD_LINES if file == 1 else ["5" + ",NA" * 12])], 1
+            ):
                 yield file, number, START - timedelta(days=file // 2), line

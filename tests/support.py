@@ -13,7 +13,9 @@ NAN, INF = float("nan"), float("inf")
 
 def table(spark, schema, *columns):
     """A DataFrame from one list per column."""
-    return local_table(spark, zip(*(np.asarray(column, dtype=object).tolist() for column in columns), strict=True), schema)
+    return local_table(
+        spark, zip(*(np.asarray(column, dtype=object).tolist() for column in columns), strict=True), schema
+    )
 
 
 def numbered(spark, schema, *columns):
@@ -52,7 +54,9 @@ def report(folder, name):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows in any order, with numbers equal to 1e-9."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert [column.null_count for column in actual.columns] == [column.null_count for column in expected.columns]
 
     def in_order(rows):

@@ -4,13 +4,29 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabwright.functions.scores import blended
-from tabwright.functions.weights import NewtonSearch, candidate_aucs, candidate_weights, log_loss_derivatives, minimise_quadratic
+from tabwright.functions.weights import (
+    NewtonSearch,
+    candidate_aucs,
+    candidate_weights,
+    log_loss_derivatives,
+    minimise_quadratic,
+)
 from tabwright.operators.auc_weights import auc_weights
 from tabwright.operators.blending import rmse_weights
 from tabwright.operators.log_loss_weights import MAX_STEPS, log_loss_weights
 from tabwright.queries import blends
 from tabwright.queries import sql_parts as sql
-from tests.support import assert_same_rows, database, frame, mean_log_loss, numbered, pairwise_auc, rmse, table, weight_grid
+from tests.support import (
+    assert_same_rows,
+    database,
+    frame,
+    mean_log_loss,
+    numbered,
+    pairwise_auc,
+    rmse,
+    table,
+    weight_grid,
+)
 
 MODELS = ["birch", "oak", "pine"]
 SEEDS = st.integers(0, 10_000)
@@ -34,7 +50,11 @@ def awkward_scores(seed):
     generator = np.random.default_rng(seed)
     n = generator.choice([1, 2, 5, 40, 2000])
     labels = generator.integers(0, 2, n)
-    scores = generator.normal(0.3 + 0.4 * labels, generator.random((3, 1)) / 2, (3, n)).clip(0, 1).round(generator.choice([0, 1, 4]))
+    scores = (
+        generator.normal(0.3 + 0.4 * labels, generator.random((3, 1)) / 2, (3, n))
+        .clip(0, 1)
+        .round(generator.choice([0, 1, 4]))
+    )
     return scores[generator.choice([[0, 1, 2], [0, 1, 2], [0, 0, 2], [1, 1, 1]])], labels
 
 
@@ -46,7 +66,13 @@ def test_no_grid_point_beats_the_quadratic_minimum(seed, floor, scale):
     gram, equal = residuals @ residuals.T, np.full(3, 1 / 3)
     weights = minimise_quadratic(gram, gram @ equal, equal, np.full(3, floor))
     assert_feasible(weights, floor)
-    assert np.square(weights @ residuals).sum() <= np.square(weight_grid(40, floor) @ residuals).sum(axis=1).min() * (1 + 1e-9) + 1e-12
+    assert (
+        np.square(weights @ residuals)
+        .sum() <= np.square(weight_grid(40, floor) @ residuals)
+        .sum(axis=1)
+        .min() * (1 + 1e-9)
+        + 1e-12
+    )
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -91,7 +117,11 @@ def test_rmse_weights_of_the_awkward_predictions(spark, odd_dir):
     for row in blends.blend_weights_rmse(spark, odd_dir).collect():
         assert_feasible(weights_in(row), row.min_weight)
         assert (row.n, row.rmse) == (len(rows), pytest.approx(rmse(rows["actual"], weights_in(row) @ predictions)))
-        assert row.rmse <= min(rmse(rows["actual"], blend) for blend in weight_grid(30, row.min_weight) @ predictions) * (1 + 1e-12)
+        assert (
+            row.rmse <= min(
+                rmse(rows["actual"], blend) for blend in weight_grid(30, row.min_weight) @ predictions
+            ) * (1 + 1e-12)
+        )
 
 
 def complete_runs(data_dir):
@@ -120,7 +150,9 @@ def test_auc_weights_of_every_run(spark, request, folder):
         scores, labels = runs[row.run_id]
         assert_feasible(weights_in(row), 0)
         assert row.auc == pytest.approx(pairwise_auc(labels, blend_in_order(weights_in(row), scores)), abs=1e-12)
-        assert row.auc >= max(pairwise_auc(labels, blend_in_order(weights, scores)) for weights in weight_grid(10)) - 1e-12
+        assert (
+            row.auc >= max(pairwise_auc(labels, blend_in_order(weights, scores)) for weights in weight_grid(10)) - 1e-12
+        )
 
 
 @pytest.fixture
@@ -128,7 +160,9 @@ def one_hot_run(spark):
     generator = np.random.default_rng(11)
     labels = generator.integers(0, 2, 900)
     scores = generator.normal(0.35 + 0.3 * labels, [[0.2], [0.25], [0.6]], (3, 900)).clip(0, 1).round(3)
-    return numbered(spark, "run string, y int, birch double, oak double, pine double", ["hot"] * 860 + [None] * 40, labels, *scores)
+    return numbered(
+        spark, "run string, y int, birch double, oak double, pine double", ["hot"] * 860 + [None] * 40, labels, *scores
+    )
 
 
 def test_a_run_of_many_shards_gets_the_same_log_loss(one_hot_run):
@@ -141,5 +175,7 @@ def test_a_run_of_many_shards_gets_the_same_log_loss(one_hot_run):
 
 
 def test_a_run_of_many_shards_gets_the_same_auc_weights(one_hot_run):
-    whole, sharded = (auc_weights(one_hot_run, "y", MODELS, ["run"], 90, shard_rows=limit).toArrow() for limit in (1000, 300))
+    whole, sharded = (
+        auc_weights(one_hot_run, "y", MODELS, ["run"], 90, shard_rows=limit).toArrow() for limit in (1000, 300)
+    )
     assert_same_rows(sharded, whole)

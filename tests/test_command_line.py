@@ -15,7 +15,8 @@ REPORTS = {
         "profile preview numeric_summary class_balance histograms box_stats box_stats_by_class categories"
     ),
     "exam-audit --train exam_train": (
-        "correlation_matrix pair_counts pairs pairs_native_view pairs_numeric_view variance_inflation target_correlations"
+        "correlation_matrix pair_counts pairs pairs_native_view pairs_numeric_view"
+        " variance_inflation target_correlations"
     ),
     "exam-errors --predictions exam_predictions --train exam_train --models birch oak": (
         "error_metrics high_errors common_high_errors high_error_spread"

@@ -33,7 +33,10 @@ def test_kendall_equals_comparing_every_pair_of_rows(spark):
 
 
 def test_kendall_of_awkward_exams(spark, odd_dir):
-    assert_kendall(correlations.kendall_matrix(spark, odd_dir).cache(), stored(odd_dir, "exam_train")[list(correlations.EXAM_NUMBERS)])
+    assert_kendall(
+        correlations.kendall_matrix(spark, odd_dir).cache(),
+        stored(odd_dir, "exam_train")[list(correlations.EXAM_NUMBERS)],
+    )
 
 
 @pytest.mark.parametrize("matrix", [pearson_matrix, spearman_matrix, kendall_matrix])
@@ -52,7 +55,9 @@ def test_high_correlations_list_each_pair_once(spark):
 def test_moments_merge_across_tasks_without_losing_precision(spark):
     noise = np.random.default_rng(6).normal(size=(2, 500))
     rows = table(spark, "far double, tiny double, flat double", 1e9 + noise[0], noise.sum(axis=0) * 1e-12, [0.1] * 500)
-    found = frame(FeatureMoments.of(rows.repartition(7), rows.columns).matrix()).set_index(["feature_1", "feature_2"])["correlation"]
+    found = frame(
+        FeatureMoments.of(rows.repartition(7), rows.columns).matrix()
+    ).set_index(["feature_1", "feature_2"])["correlation"]
     assert found["far", "tiny"] == pytest.approx(np.corrcoef(noise[0], noise.sum(axis=0))[0, 1], abs=1e-6)
     assert found["flat"].isna().all()
 
@@ -64,14 +69,27 @@ def test_variance_inflation_equals_separate_regressions(spark, intercept):
     for slot, row in enumerate(FeatureMoments.of(rows, rows.columns).variance_inflation(intercept).collect()):
         own, others = features[:, slot], np.c_[np.delete(features, slot, axis=1), np.ones((200, int(intercept)))]
         residual = own - others @ np.linalg.lstsq(others, own)[0]
-        assert (row.n, row.vif) == (200, pytest.approx(np.square(own - intercept * own.mean()).sum() / np.square(residual).sum()))
+        assert (row.n, row.vif) == (
+            200,
+            pytest.approx(np.square(own - intercept * own.mean()).sum() / np.square(residual).sum()),
+        )
 
 
 def test_an_exact_sum_is_collinear_with_its_terms_only(spark, small_dir):
-    found = {row.feature: (row.vif is None, row.level) for row in correlations.variance_inflation(spark, small_dir).collect()}
-    assert {name for name, outcome in found.items() if outcome == (True, "high")} == {"study_hours", "sleep_hours", "study_hours_add_sleep_hours_fe"}
+    found = {
+        row.feature: (row.vif is None, row.level) for row in correlations.variance_inflation(spark, small_dir).collect()
+    }
+    assert {name for name, outcome in found.items() if outcome == (True, "high")} == {
+        "study_hours",
+        "sleep_hours",
+        "study_hours_add_sleep_hours_fe",
+    }
     assert found["age"] == (False, "low")
 
 
 def test_inflation_is_not_computable_without_complete_rows(spark, odd_dir):
-    assert {(row.n, row.vif, row.level) for row in correlations.variance_inflation(spark, odd_dir).collect()} == {(0, None, "not_computable")}
+    assert (
+        {
+            (row.n, row.vif, row.level) for row in correlations.variance_inflation(spark, odd_dir).collect()
+        } == {(0, None, "not_computable")}
+    )

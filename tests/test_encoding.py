@@ -17,14 +17,18 @@ from tests.support import assert_same_rows, numbered, table, values
 
 
 def test_values_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
-    encoded = OneHotEncoder(["c"], drop_original=True).fit_transform(numbered(spark, "c string", ["a", "A", None, "z.`"]))
+    encoded = OneHotEncoder(["c"], drop_original=True).fit_transform(
+        numbered(spark, "c string", ["a", "A", None, "z.`"])
+    )
     encoded.write.parquet(str(tmp_path / "encoded"))
     reloaded = spark.read.parquet(str(tmp_path / "encoded")).orderBy("id").drop("id")
     assert [feature_name(field) for field in reloaded.schema] == ["c_A", "c_a", "c_z.`", "c_nan"]
     assert list(map(tuple, reloaded.collect())) == [(0, 1, 0, 0), (1, 0, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0)]
 
 
-@pytest.mark.parametrize(("drop", "expected"), [("first", ["a_y", "b_q", "b_r"]), ("if_binary", ["a_y", "b_p", "b_q", "b_r"])])
+@pytest.mark.parametrize(
+    ("drop", "expected"), [("first", ["a_y", "b_q", "b_r"]), ("if_binary", ["a_y", "b_p", "b_q", "b_r"])]
+)
 def test_a_first_indicator_can_be_dropped(spark, drop, expected):
     rows = table(spark, "a string, b string", list("xyy"), list("pqr"))
     assert OneHotEncoder(["a", "b"], drop=drop, drop_original=True).fit_transform(rows).columns == expected
@@ -46,7 +50,9 @@ def test_strict_encoders_name_the_unknown_values(spark, encoder):
 def test_an_encoding_configuration(spark):
     parameters = {"category_orders": {"b": ["low", "high"]}, "handle_unknown": "use_encoded_value"}
     config = {"onehot_cols": ["a"], "ordinal_cols": ["b"], "ordinal_params": parameters | {"unknown_value": 9}}
-    _, encoded = fit_stages(encoding_stages(config), numbered(spark, "a string, b string", list("xxxy"), ["high", "low", "new", None]))
+    _, encoded = fit_stages(
+        encoding_stages(config), numbered(spark, "a string, b string", list("xxxy"), ["high", "low", "new", None])
+    )
     assert encoded.columns == ["id", "a_x", "a_y", "b_encoded"]
     assert values(encoded, "b_encoded") == [1, 0, 9, 9]
     with pytest.raises(ValueError, match="unknown_value"):
@@ -82,7 +88,9 @@ def test_saved_stages_give_the_same_rows_without_their_training_table(spark, odd
     fitted, _ = fit_stages(stages, load(spark, odd_dir, "loan_train"))
     fitted.save(str(tmp_path / "stages"))
     test = load(spark, odd_dir, "loan_test")
-    assert_same_rows(FittedStages.load(str(tmp_path / "stages")).transform(test).toArrow(), fitted.transform(test).toArrow())
+    assert_same_rows(
+        FittedStages.load(str(tmp_path / "stages")).transform(test).toArrow(), fitted.transform(test).toArrow()
+    )
 
 
 def test_stages_work_inside_an_mllib_pipeline(spark, tmp_path):
@@ -96,7 +104,9 @@ def test_stages_work_inside_an_mllib_pipeline(spark, tmp_path):
 def test_the_widths_of_the_exam_views(spark):
     sizes = {"gender": 3, "course": 7, "internet_access": 2, "study_method": 5} | dict.fromkeys(exam.ORDERS, 3)
     rows = spark.range(50).selectExpr(
-        "id", *[f"double(id) AS {name}" for name in exam.MEASURES], *[f"string(id % {size}) AS {name}" for name, size in sizes.items()]
+        "id",
+        *[f"double(id) AS {name}" for name in exam.MEASURES],
+        *[f"string(id % {size}) AS {name}" for name, size in sizes.items()],
     )
     _, prepared = fit_stages(exam.feature_stages(), rows)
     assert [len(view_columns(prepared, view, ["id"])) for view in (bool, native_view, numeric_view)] == [50, 30, 43]

@@ -21,7 +21,11 @@ from tests.support import frame, numbered, stored, values
     ],
 )
 def test_clipping_caps_first_and_floors_last(spark, rule, expected):
-    assert values(Clipper({"x": rule}).fit_transform(numbered(spark, "x double", [1, 2, 3, 4, 100, None])), "x") == expected
+    assert (
+        values(
+            Clipper({"x": rule}).fit_transform(numbered(spark, "x double", [1, 2, 3, 4, 100, None])), "x"
+        ) == expected
+    )
 
 
 def test_new_rows_are_filled_and_scaled_with_training_statistics(spark):
@@ -34,19 +38,31 @@ def test_new_rows_are_filled_and_scaled_with_training_statistics(spark):
 
 def test_a_row_without_values_sums_to_zero(spark):
     rows = numbered(spark, "a double, b double, c double", [1, None], [None, None], [3, None])
-    found = RowStatistics([["a", "b", "c"]], ["mean", "median", "sum", "std"]).transform(rows).orderBy("id").drop(*rows.columns)
+    found = (
+        RowStatistics([["a", "b", "c"]], ["mean", "median", "sum", "std"])
+        .transform(rows)
+        .orderBy("id")
+        .drop(*rows.columns)
+    )
     assert list(map(tuple, found.collect())) == [(2, 2, 4, pytest.approx(2**0.5)), (None, None, 0, None)]
 
 
 def test_generated_names():
     assert Ratios([("a", "b"), ("c", "d")], ["first"], "_per").outputs == ["first", "c_d_per"]
-    assert Polynomials(["a", "b", "c"], 3, interactions_only=True).outputs[3:] == ["a_x_b", "a_x_c", "b_x_c", "a_x_b_x_c"]
+    assert Polynomials(["a", "b", "c"], 3, interactions_only=True).outputs[3:] == [
+        "a_x_b",
+        "a_x_c",
+        "b_x_c",
+        "a_x_b_x_c",
+    ]
     assert Polynomials(["a", "b"], 3).outputs[5:] == ["a_cubed", "a_squared_x_b", "a_x_b_squared", "b_cubed"]
 
 
 def test_an_interaction_can_build_on_an_earlier_one(spark):
     chained = Interactions([("a", "b"), ("a_add_b_fe", "b")], ["add", "multiply"])
-    assert values(chained.transform(numbered(spark, "a bigint, b bigint", [2**62], [4])), "a_add_b_fe_x_b_fe") == [2.0**64]
+    assert (
+        values(chained.transform(numbered(spark, "a bigint, b bigint", [2**62], [4])), "a_add_b_fe_x_b_fe") == [2.0**64]
+    )
 
 
 @pytest.mark.parametrize(
@@ -99,7 +115,11 @@ def test_missing_columns_fail_unless_they_are_to_be_skipped(spark):
     ],
 )
 def test_bins_of_edge_cases(spark, strategy, numbers, expected):
-    assert values(Binner(["x"], strategy=strategy).fit_transform(numbered(spark, "x double", numbers)), "x_binned") == expected
+    assert (
+        values(
+            Binner(["x"], strategy=strategy).fit_transform(numbered(spark, "x double", numbers)), "x_binned"
+        ) == expected
+    )
 
 
 def plain_kmeans(numbers):

@@ -30,9 +30,18 @@ def test_estimated_auc_keeps_its_error_bound_on_crowded_and_tied_scores(spark):
     labels = generator.integers(0, 2, 6000)
     smooth = generator.normal(labels)
     kinds = {"crowded": 0.5 + smooth * 1e-9, "tied": (smooth > 0.3) / 2, "constant": np.full(6000, 0.7)}
-    rows = table(spark, "kind string, y int, probability double", np.repeat(list(kinds), 6000), np.tile(labels, 3), np.concatenate(list(kinds.values())))
+    rows = table(
+        spark,
+        "kind string, y int, probability double",
+        np.repeat(list(kinds), 6000),
+        np.tile(labels, 3),
+        np.concatenate(list(kinds.values())),
+    )
     for row in estimated_auc(rows.repartition(5), "y", by=["kind"]).collect():
-        assert (row.n_positive, row.auc) == (labels.sum(), pytest.approx(pairwise_auc(labels, kinds[row.kind]), abs=0.002))
+        assert (row.n_positive, row.auc) == (
+            labels.sum(),
+            pytest.approx(pairwise_auc(labels, kinds[row.kind]), abs=0.002),
+        )
 
 
 def test_estimated_auc_of_the_awkward_log(spark, odd_dir):
@@ -48,7 +57,10 @@ def test_stopping_points_equal_walking_each_curve(spark, patience):
     rows, expected = [], []
     for fit in range(40):
         turn = 100 * patience + generator.integers(-6, 6)
-        curve = {number: float(max(-number, -turn) + generator.integers(0, 3) * (number > turn - 4)) for number in range(1, turn + 9)}
+        curve = {
+            number: float(max(-number, -turn) + generator.integers(0, 3) * (number > turn - 4))
+            for number in range(1, turn + 9)
+        }
         curve.pop(turn + generator.integers(-3, 3))
         best = 1
         for number, loss in curve.items():
@@ -76,14 +88,26 @@ def test_error_options(spark):
 
 
 def test_equal_errors_all_reach_their_own_threshold(spark):
-    assert high_errors(numbered(spark, "y double, m double", [0.1] * 30, [0] * 30).repartition(4), "y", ["m"]).count() == 30
+    assert (
+        high_errors(
+            numbered(spark, "y double, m double", [0.1] * 30, [0] * 30).repartition(4), "y", ["m"]
+        ).count() == 30
+    )
 
 
 def test_the_lists_of_a_single_run(spark):
-    lists = table(spark, "model string, feature string, importance double", list("mmmmn"), list("abcda"), [0.5, 0.25, 0.25, 0, 1])
+    lists = table(
+        spark, "model string, feature string, importance double", list("mmmmn"), list("abcda"), [0.5, 0.25, 0.25, 0, 1]
+    )
     statistics = concentration(lists)
     first = statistics.where("model = 'm'").first()
-    assert (first.top_1_ratio, first.gini_coefficient, first.entropy, first.normalized_entropy) == (50, 0.375, 1.5, 0.75)
+    assert (
+        (first.top_1_ratio, first.gini_coefficient, first.entropy, first.normalized_entropy) == (50, 0.375, 1.5, 0.75)
+    )
     totals = category_totals(common_features(lists), [NameRule("original", equals=["a"])])
-    assert {row.finding: row.value for row in findings(statistics, totals).collect()} == {"top_1_warning": 75, "original_heavy": 0.75, "weak_one_hot": 0}
+    assert {row.finding: row.value for row in findings(statistics, totals).collect()} == {
+        "top_1_warning": 75,
+        "original_heavy": 0.75,
+        "weak_one_hot": 0,
+    }
     assert values(side_by_side(lists, [], k=2).where("model = 'n'"), "importance", "place") == [1, 0]

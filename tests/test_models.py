@@ -23,7 +23,9 @@ def planted(spark, problem, n=400):
     generator = np.random.default_rng(12)
     signal, kind = generator.normal(size=n), generator.choice(["a", "b", "c", None], n)
     label = 2 * signal + 2 * (kind == "b") + generator.normal(size=n)
-    return problem.labelled(numbered(spark, SCHEMA, signal, kind, [1.0] * n, (label > 0) * 1.0 if problem.is_classification else label))
+    return problem.labelled(
+        numbered(spark, SCHEMA, signal, kind, [1.0] * n, (label > 0) * 1.0 if problem.is_classification else label)
+    )
 
 
 def fit(rows, problem, spec=SMALL):
@@ -39,12 +41,21 @@ def test_one_split_can_set_any_categories_apart(spark):
 
 def test_missing_infinite_and_unseen_inputs_still_get_a_probability(spark):
     new = numbered(spark, SCHEMA, [None, NAN, INF], [None, "new", ""], [None] * 3, [None] * 3)
-    assert all(0 < chance < 1 for chance in values(fit(planted(spark, CLASSIFICATION), CLASSIFICATION).predict(new, ["id"]), "out"))
+    assert all(
+        0 < chance < 1
+        for chance in values(fit(planted(spark, CLASSIFICATION), CLASSIFICATION).predict(new, ["id"]), "out")
+    )
 
 
 @pytest.mark.parametrize(
     ("problem", "labels", "expected"),
-    [(CLASSIFICATION, [1, 1], 1), (CLASSIFICATION, [0], 0), (CLASSIFICATION, [], 0.5), (REGRESSION, [7], 7), (REGRESSION, [1, 2, 6], 3)],
+    [
+        (CLASSIFICATION, [1, 1], 1),
+        (CLASSIFICATION, [0], 0),
+        (CLASSIFICATION, [], 0.5),
+        (REGRESSION, [7], 7),
+        (REGRESSION, [1, 2, 6], 3),
+    ],
 )
 def test_too_little_to_learn_gives_a_constant(spark, problem, labels, expected):
     rows = numbered(spark, "kind string, y double", [f"kind {index}" for index in range(len(labels))], labels)
@@ -76,7 +87,12 @@ def test_a_rows_own_label_never_reaches_its_out_of_fold_prediction(spark):
     rows = planted(spark, REGRESSION)
     altered = rows.withColumn("y", F.when(F.col("id") == 7, 1e4).otherwise(F.col("y")))
     before, after = (
-        frame(cross_validate(source, REGRESSION, raw_column_stages(rows, REGRESSION), {"out": SMALL}, 3).predict().out_of_fold, "id")
+        frame(
+            cross_validate(source, REGRESSION, raw_column_stages(rows, REGRESSION), {"out": SMALL}, 3)
+            .predict()
+            .out_of_fold,
+            "id",
+        )
         for source in (rows, altered)
     )
     assert before["id"].tolist() == list(range(400))
@@ -111,7 +127,9 @@ def test_early_stopping_delivers_the_model_of_the_best_round(spark, problem, los
     rows = planted(spark, problem)
     overfitting = ModelSpec(BoostedTrees(max_depth=4, learning_rate=1.6, min_leaf_rows=1, row_fraction=0.8))
     validation = rows.where("id >= 150")
-    trained, curve = train_until_stalled(rows.where("id < 150"), validation, problem, raw_column_stages(rows, problem), overfitting, 50, 2)
+    trained, curve = train_until_stalled(
+        rows.where("id < 150"), validation, problem, raw_column_stages(rows, problem), overfitting, 50, 2
+    )
     curve, scored = frame(curve), frame(trained.predict(validation, ["y"]))
     (best,) = curve.query("is_best").itertuples()
     assert len(curve) == best.round_no + 2 < 50
@@ -131,7 +149,12 @@ def test_parameters_of_other_tools_are_translated():
 
 
 def test_proposals_cover_every_kind_of_range():
-    space = {"kind": Choice(["a", "b"]), "depth": Integer(3, 12), "rate": LogUniform(1e-4, 1), "extra": When("kind", "a", Uniform(2, 3))}
+    space = {
+        "kind": Choice(["a", "b"]),
+        "depth": Integer(3, 12),
+        "rate": LogUniform(1e-4, 1),
+        "extra": When("kind", "a", Uniform(2, 3)),
+    }
     points = propose(space, 20)
     assert points == propose(space, 20) != propose(space, 20, seed=1)
     assert {point["depth"] for point in points} == set(range(3, 13))

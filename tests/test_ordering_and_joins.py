@@ -12,7 +12,10 @@ def test_running_sums_carry_over_between_partitions(spark):
     groups = ["hot"] * 150 + [None] * 60 + list("abc") * 10
     rows = numbered(spark, "g string", groups).repartition(5)
     found = frame(with_earlier_sums(rows, ["g"], [F.desc("id")], {"before": F.col("id")}), "id")
-    expected = [sum(other for other in range(key + 1, len(groups)) if groups[other] == group) for key, group in enumerate(groups)]
+    expected = [
+        sum(other for other in range(key + 1, len(groups)) if groups[other] == group)
+        for key, group in enumerate(groups)
+    ]
     assert found["before"].tolist() == expected
 
 

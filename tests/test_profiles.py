@@ -10,7 +10,9 @@ from tests.support import frame, numbered, stored, table, values
 
 
 def test_profile_takes_any_column_name_and_type(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1.5, true, date'2024-01-01'), (1.5, NULL, date'2024-01-02') AS t(`a.b`, `c ``d`, e)")
+    rows = spark.sql(
+        "SELECT * FROM VALUES (1.5, true, date'2024-01-01'), (1.5, NULL, date'2024-01-02') AS t(`a.b`, `c ``d`, e)"
+    )
     assert sorted(map(tuple, profile(rows).collect())) == [
         ("a.b", "decimal(2,1)", 2, 2, 1),
         ("c `d", "boolean", 2, 1, 1),
@@ -75,7 +77,9 @@ def test_estimated_clip_bounds_stay_within_their_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found, loans = frame(approx_quantile_clip(spark, data_dir), "id"), stored(data_dir, "loan_train").sort_values("id")
     for name in ("annual_income", "loan_amount"):
-        present, (lower,), (upper,) = loans[name].dropna(), found[f"{name}_lower"].unique(), found[f"{name}_upper"].unique()
+        present = loans[name].dropna()
+        (lower,) = found[f"{name}_lower"].unique()
+        (upper,) = found[f"{name}_upper"].unique()
         slack = 0.0005 + 1 / len(present)
         for level, bound in ((0.005, lower), (0.995, upper)):
             assert (present < bound).mean() - slack <= level <= (present <= bound).mean() + slack

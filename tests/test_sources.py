@@ -62,7 +62,11 @@ def test_a_folder_of_deliveries_is_split_into_rows_and_quarantine(spark, tmp_pat
 
 def test_reports_from_elsewhere_may_have_a_byte_order_mark(spark, tmp_path):
     csv_file(tmp_path, "a.csv", '"feature",importance\r\nNA,0.5\r\n', "utf-8-sig")
-    assert list(map(tuple, read_report(spark, str(tmp_path), "feature string, importance double").collect())) == [("NA", 0.5)]
+    assert (
+        list(
+            map(tuple, read_report(spark, str(tmp_path), "feature string, importance double").collect())
+        ) == [("NA", 0.5)]
+    )
 
 
 def test_a_new_report_replaces_the_old_one_for_readers(spark, tmp_path):
@@ -126,7 +130,11 @@ def save_text(day, **models):
 def test_an_older_save_never_overwrites_a_newer_one(spark, tmp_path):
     store = ParameterStore(spark, str(tmp_path))
     newer = saves(spark, [save_text(9, oak={"depth": 9}), "{"])
-    for batch in (newer, saves(spark, [save_text(1, oak={"depth": 1, "rate": 1}, pine={"kind": "2"})], first_id=5), newer):
+    for batch in (
+        newer,
+        saves(spark, [save_text(1, oak={"depth": 1, "rate": 1}, pine={"kind": "2"})], first_id=5),
+        newer,
+    ):
         store.merge(batch)
     assert store.load("trial", ["oak", "pine"]) == {"oak": {"depth": 9}, "pine": {"kind": "2"}}
     assert store.rejected.read().count() == 1

@@ -35,7 +35,9 @@ def test_stratified_folds_are_even_within_each_class_and_overall(spark):
     assert np.ptp(sizes.sum()) == 1
 
 
-@pytest.mark.parametrize(("counts", "size", "quotas"), [((5, 5), 3, [2, 1]), ((7, 3), 5, [4, 1]), ((2, 8), 2, [0, 2]), ((2, 3), 9, [2, 3])])
+@pytest.mark.parametrize(
+    ("counts", "size", "quotas"), [((5, 5), 3, [2, 1]), ((7, 3), 5, [4, 1]), ((2, 8), 2, [0, 2]), ((2, 3), 9, [2, 3])]
+)
 def test_a_stratified_sample_deals_the_spare_row_by_largest_remainder(spark, counts, size, quotas):
     drawn = values(sample_rows(numbered(spark, "y int", np.repeat([0, 1], counts)), size, stratify_by="y"), "y")
     assert [drawn.count(0), drawn.count(1)] == quotas
@@ -60,9 +62,12 @@ def test_the_holdout_shows_no_pattern_along_the_ids(spark, medium_dir):
     assert max(abs(half.sum() - n / 10) for half in (held_out[: n // 2], held_out[::2])) <= math.sqrt(n)
 
 
-@pytest.mark.parametrize(("query", "name"), [(splits.sample_exact, "exam_train"), (splits.sample_stratified, "loan_train")])
+@pytest.mark.parametrize(
+    ("query", "name"), [(splits.sample_exact, "exam_train"), (splits.sample_stratified, "loan_train")]
+)
 def test_samples_draw_evenly_from_the_whole_table(spark, medium_dir, query, name):
-    source, sample = stored(medium_dir, name).sort_values("id", ignore_index=True), frame(query(spark, medium_dir), "id")
+    source = stored(medium_dir, name).sort_values("id", ignore_index=True)
+    sample = frame(query(spark, medium_dir), "id")
     drawn = source["id"].isin(sample["id"])
     assert drawn.sum() == len(sample) == 5000
     assert all(400 <= tenth.sum() <= 600 for tenth in np.array_split(drawn.to_numpy(), 10))

@@ -65,7 +65,9 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, odd_dir, t
 def test_every_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
     streams.stream_csv_upsert(spark, odd_dir, str(tmp_path))
     quarantine = DeliveredTable(spark, str(tmp_path), exam.TRAIN_SCHEMA).read_quarantine()
-    expected = database(odd_dir).sql(f"SELECT file_id, line_no, status AS reason FROM {files.PARSED_LINES} WHERE status <> 'ok'")
+    expected = database(odd_dir).sql(
+        f"SELECT file_id, line_no, status AS reason FROM {files.PARSED_LINES} WHERE status <> 'ok'"
+    )
     assert_same_rows(quarantine.select("file_id", "line_no", "reason").toArrow(), expected.to_arrow_table())
 
 
@@ -77,6 +79,8 @@ def test_arriving_loans_are_scored_once_and_as_in_a_batch(spark, medium_dir, tmp
     assert len(reports.entry("model").versions()) == 1
     assert_same_rows(scores.select("id", "probability").toArrow(), in_one_batch.select("id", "probability").toArrow())
 
-    predicted = frame(in_one_batch).groupby("employment_status")["probability"].agg(["mean", "size"]).query("size >= 200")
+    predicted = (
+        frame(in_one_batch).groupby("employment_status")["probability"].agg(["mean", "size"]).query("size >= 200")
+    )
     repaid = stored(medium_dir, "loan_train").groupby("employment_status")["loan_paid_back"].mean()
     assert (predicted["mean"] - repaid[predicted.index]).abs().max() < 0.15

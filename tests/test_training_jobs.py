@@ -21,7 +21,9 @@ def run(query, spark, data_dir, output_dir):
 
 
 def with_label(rows, data_dir, task, label):
-    return rows.query("split == 'train'").merge(stored(data_dir, f"{task}_train")[["id", label]].rename(columns={label: "y"}))
+    return rows.query("split == 'train'").merge(
+        stored(data_dir, f"{task}_train")[["id", label]].rename(columns={label: "y"})
+    )
 
 
 def blend_weights(rows, models):
@@ -45,10 +47,17 @@ def test_exam_job(spark, medium_dir, tmp_path):
     assert len(known) == stored(medium_dir, "exam_train")["exam_score"].count()
     assert np.ptp(known["fold"].value_counts()) <= 1
     assert max(rmse(known["y"], known[model]) for model in models) < GOOD_RMSE_SHARE * known["y"].std()
-    assert rmse(known["y"], known["blend"]) <= min(rmse(known["y"], known[models] @ weights) for weights in weight_grid(10, 0.33)) + 1e-9
+    assert (
+        rmse(known["y"], known["blend"]) <= min(
+            rmse(known["y"], known[models] @ weights) for weights in weight_grid(10, 0.33)
+        )
+        + 1e-9
+    )
     assert_submitted(rows, medium_dir, "exam", "exam_score", tmp_path)
 
-    assert report(tmp_path, "feature_importance").groupby("model")["importance"].sum().tolist() == pytest.approx([1, 1, 1])
+    assert (
+        report(tmp_path, "feature_importance").groupby("model")["importance"].sum().tolist() == pytest.approx([1, 1, 1])
+    )
     assert "study_hours" in set(report(tmp_path, "common_features")["feature"])
     assert report(tmp_path, "high_errors").groupby("model").size().to_dict() == dict.fromkeys([*models, "blend"], 100)
     (entry,) = StoredTable(spark, f"{tmp_path}/history").read().collect()
@@ -64,7 +73,9 @@ def test_loan_job(spark, medium_dir, tmp_path):
     held_out = known.query("held_out")
     assert len(held_out) == math.ceil(len(known) / 5)
     reported = report(tmp_path, "holdout_scores").set_index("model")["auc"]
-    assert reported.to_dict() == pytest.approx({model: pairwise_auc(held_out["y"], held_out[model]) for model in [*models, "blend"]})
+    assert reported.to_dict() == pytest.approx(
+        {model: pairwise_auc(held_out["y"], held_out[model]) for model in [*models, "blend"]}
+    )
     assert reported.min() >= GOOD_AUC
     rivals = mean_log_loss(held_out["y"], weight_grid(10, 0.33) @ held_out[models].to_numpy().T)
     assert mean_log_loss(held_out["y"], held_out["blend"]) <= rivals.min() + 1e-9
@@ -114,7 +125,9 @@ def test_cross_validated_probabilities(spark, medium_dir, tmp_path):
     aucs = [pairwise_auc(fold["label"], fold["probability"]) for _, fold in known.groupby("fold")]
     assert reported["fold_score"].tolist() == pytest.approx(aucs)
     assert reported["fold_std"].tolist() == pytest.approx([np.std(aucs)] * 5)
-    assert GOOD_AUC <= reported["pooled_score"].max() == pytest.approx(pairwise_auc(known["label"], known["probability"]))
+    assert (
+        GOOD_AUC <= reported["pooled_score"].max() == pytest.approx(pairwise_auc(known["label"], known["probability"]))
+    )
 
 
 def test_learning_curve(spark, medium_dir, tmp_path):
@@ -130,7 +143,11 @@ def test_the_search_saves_its_best_trial(spark, medium_dir, tmp_path):
     assert best.mean_mse == trials["mean_mse"].min() < stored(medium_dir, "exam_train")["exam_score"].var() / 2
     store = ParameterStore(spark, f"{tmp_path}/parameters")
     assert store.load("exam", ["boosted"])["boosted"]["learning_rate"] == best.learning_rate
-    assert tuple(store.latest.read().select("task_type", "n_trials", "cv_score").first()) == ("regression", len(trials), best.mean_mse)
+    assert tuple(store.latest.read().select("task_type", "n_trials", "cv_score").first()) == (
+        "regression",
+        len(trials),
+        best.mean_mse,
+    )
 
 
 def test_the_winning_family_is_refitted_and_saved(spark, medium_dir, tmp_path):
@@ -138,14 +155,22 @@ def test_the_winning_family_is_refitted_and_saved(spark, medium_dir, tmp_path):
     assert set(trials["family"]) == {"logistic", "boosted"}
     assert trials["max_depth"].isna().equals(trials["inverse_penalty"].notna())
     assert trials.query("is_best")["mean_auc"].item() == trials["mean_auc"].max() >= GOOD_AUC
-    scored = ReportFolder(spark, str(tmp_path)).load_model("model").transform(spark.read.parquet(f"{medium_dir}/loan_test.parquet"))
+    scored = (
+        ReportFolder(spark, str(tmp_path))
+        .load_model("model")
+        .transform(spark.read.parquet(f"{medium_dir}/loan_test.parquet"))
+    )
     assert frame(scored.select("probability"))["probability"].between(0, 1).all()
 
 
 def test_split_gain_ranks_effort_above_background(spark, medium_dir, tmp_path):
     rows = run(training.tree_importance, spark, medium_dir, tmp_path).set_index("feature")
     assert rows.filter(like="fold_").sum().tolist() == pytest.approx([1] * 5)
-    assert rows["importance"][["study_hours", "class_attendance"]].min() > rows["importance"][["gender", "internet_access"]].max()
+    assert (
+        rows["importance"][
+            ["study_hours", "class_attendance"]
+        ].min() > rows["importance"][["gender", "internet_access"]].max()
+    )
     assert report(tmp_path, "feature_importance")["importance"].is_monotonic_decreasing
 
 
