@@ -3,8 +3,9 @@
 Stages are dataclasses, and also ordinary ``pyspark.ml`` stages. A transformer's fields are all of its state.
 """
 
+from abc import abstractmethod
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
@@ -39,6 +40,13 @@ class FeatureTransformer(_ReadsColumns, Transformer, Saveable):
 
 @dataclass(eq=False)
 class FeatureEstimator(_ReadsColumns, Estimator):
+    @abstractmethod
+    def learn(self, df: DataFrame) -> FeatureTransformer:
+        """The transformer that holds what the training rows teach."""
+
+    def _fit(self, df: DataFrame) -> FeatureTransformer:
+        return replace(self.learn(df), on_missing=self.on_missing)
+
     def fit_transform(self, df: DataFrame) -> DataFrame:
         """Learn from a table and transform it, in one call."""
         return self.fit(df).transform_training(df)

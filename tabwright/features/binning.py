@@ -70,7 +70,7 @@ class Binner(FeatureEstimator):
         if self.n_bins < 2:
             raise ValueError("at least two bins are needed")
 
-    def _fit(self, df: DataFrame) -> BinModel:
+    def learn(self, df: DataFrame) -> BinModel:
         names, centres = self.usable(df, self.names), {}
         if self.strategy == "quantile" or not names:
             levels = [Fraction(index, self.n_bins) for index in range(self.n_bins + 1)]
@@ -79,7 +79,7 @@ class Binner(FeatureEstimator):
             edges = {name: self._evenly_spaced(*span) for name, span in value_ranges(df, names).items()}
         else:
             edges, centres = _cluster(df, names, self.n_bins)
-        return BinModel({name: edges.get(name, []) for name in names}, centres, on_missing=self.on_missing)
+        return BinModel({name: edges.get(name, []) for name in names}, centres)
 
     def _merged(self, edges: Sequence[float]) -> list[float]:
         kept = [edge for before, edge in pairwise(edges) if edge - before > self.min_width]

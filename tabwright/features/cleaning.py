@@ -74,12 +74,10 @@ class Clipper(FeatureEstimator):
         """Clip each column to its quantiles 1 - q and q, with q from ``levels`` or else the ``default``."""
         return cls({name: ClipRule.symmetric((levels or {}).get(name, default)) for name in names}, **options)
 
-    def _fit(self, df: DataFrame) -> ClipModel:
+    def learn(self, df: DataFrame) -> ClipModel:
         rules = {name: self.rules[name] for name in self.usable(df, self.rules)}
         found = quantiles(df, {name: rule.levels for name, rule in rules.items()}, self.relative_error)
-        return ClipModel(
-            {name: rule.bounds(found.get(name, ())) for name, rule in rules.items()}, on_missing=self.on_missing
-        )
+        return ClipModel({name: rule.bounds(found.get(name, ())) for name, rule in rules.items()})
 
 
 def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -116,12 +114,12 @@ class MeanImputer(FeatureEstimator):
     names: Sequence[str]
     centred: Sequence[str] = ()
 
-    def _fit(self, df: DataFrame) -> FillModel:
+    def learn(self, df: DataFrame) -> FillModel:
         names = self.usable(df, self.names)
         means = {
             name: 0.0 if name in self.centred else mean for name, (mean, _) in means_and_deviations(df, names).items()
         }
-        return FillModel({name: means.get(name) for name in names}, on_missing=self.on_missing)
+        return FillModel({name: means.get(name) for name in names})
 
 
 @dataclass(eq=False)
@@ -151,8 +149,8 @@ class Standardizer(FeatureEstimator):
     output: str = "{column}"
     fill: float | None = None
 
-    def _fit(self, df: DataFrame) -> ScaleModel:
+    def learn(self, df: DataFrame) -> ScaleModel:
         names = self.usable(df, self.names)
         found = {name: (mean, deviation or 1.0) for name, (mean, deviation) in means_and_deviations(df, names).items()}
         statistics = {name: found.get(name, (None, 1.0)) for name in names}
-        return ScaleModel(statistics, self.output, self.fill, on_missing=self.on_missing)
+        return ScaleModel(statistics, self.output, self.fill)

@@ -105,7 +105,7 @@ class OneHotEncoder(FeatureEstimator):
         super().__post_init__()
         require_choice("drop option", self.drop, (None, "first", "if_binary"))
 
-    def _fit(self, df: DataFrame) -> OneHotModel:
+    def learn(self, df: DataFrame) -> OneHotModel:
         names = self.usable(df, self.names)
         found = (
             long_form(df, {name: category(name) for name in names}).distinct().take(self.max_features + 1)
@@ -117,9 +117,7 @@ class OneHotEncoder(FeatureEstimator):
         vocabularies = {name: [] for name in names}
         for name, value in sorted(found, key=lambda row: (row.value == MISSING_CATEGORY, row.value)):
             vocabularies[name].append(value)
-        return OneHotModel(
-            vocabularies, self.output, self.strict, self.drop, self.drop_original, on_missing=self.on_missing
-        )
+        return OneHotModel(vocabularies, self.output, self.strict, self.drop, self.drop_original)
 
 
 @dataclass(eq=False)
@@ -162,25 +160,16 @@ class OrdinalEncoder(FeatureEstimator):
     strict: bool = False
     drop_original: bool = False
 
-    def _fit(self, df: DataFrame) -> OrdinalModel:
+    def learn(self, df: DataFrame) -> OrdinalModel:
         names = self.usable(df, self.names)
         learned = _sorted_positions(df, [name for name in names if name not in self.orders])
         orders = {name: list(self.orders[name]) for name in names if name in self.orders}
-        return OrdinalModel(
-            names,
-            orders,
-            learned,
-            self.output,
-            self.unknown,
-            self.strict,
-            self.drop_original,
-            on_missing=self.on_missing,
-        )
+        return OrdinalModel(names, orders, learned, self.output, self.unknown, self.strict, self.drop_original)
 
 
 def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
     if not names:
-        return CategoryLookup({})
+        return CategoryLookup()
     values = category_values(df, names).distinct()
     rows = few_rows(values, "category")
     if rows is None:

@@ -1,19 +1,22 @@
 """Numbers learned per category, and how rows find them whatever the number of categories."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabwright.features.base import Saveable
+from tabwright.features.persistence import Saveable
 from tabwright.functions.columns import ColumnOrName, literal
 from tabwright.operators.joins import SideTable
 
 # Up to this many categories in all, a lookup is a constant in the plan and needs no join.
 INLINE_CATEGORIES = 1000
 
+# Makes new columns from a column's name and the numbers of the row's category.
+type Derive = Callable[[str, Column], Mapping[str, Column]]
+
 
 def few_rows(df: DataFrame, order: ColumnOrName) -> list[Row] | None:
     """All rows in the given order, or None if there are too many to inline."""
@@ -21,13 +24,21 @@ def few_rows(df: DataFrame, order: ColumnOrName) -> list[Row] | None:
     return rows if len(rows) <= INLINE_CATEGORIES else None
 
 
+@dataclass(eq=False)
+class CategoryTable(Saveable):
+    """The ``category`` and ``numbers`` of the column ``name``, as a table of measured size."""
+
+    name: str
+    frame: DataFrame
+    n_bytes: int
+
+
 @dataclass(eq=False)
 class CategoryLookup(Saveable):
-    """An array of ``numbers`` per ``column_name`` and ``category``: either ``inline``, or as a measured ``table``."""
+    """An array of numbers per column and category: either ``inline``, or in ``tables`` that are joined on."""
 
-    inline: Mapping[str, Mapping[str, Sequence[float | None]]]
-    table: DataFrame | None = None
-    table_bytes: int = 0
+    inline: Mapping[str, Mapping[str, Sequence[float | None]]] = field(default_factory=dict)
+    tables: list[CategoryTable] = field(default_factory=list)
 
     @classmethod
     def of_entries(cls, entries: Iterable[tuple[str, str, Sequence[float | None]]]) -> Self:
@@ -37,35 +48,32 @@ class CategoryLookup(Saveable):
         return cls(inline)
 
     @classmethod
-    def of_table(cls, df: DataFrame) -> Self:
-        side = SideTable.of(df.select("column_name", "category", F.col("numbers").cast("array<double>")))
-        return cls({}, side.frame, side.n_bytes)
+    def of_table(cls, df: DataFrame, names: Sequence[str]) -> Self:
+        """From rows of ``column_name``, ``category`` and ``numbers``."""
+        entries = df.select("column_name", "category", F.col("numbers").cast("array<double>"))
+        sides = SideTable.per(entries, "column_name", names)
+        return cls(tables=[CategoryTable(name, side.frame, side.n_bytes) for name, side in sides.items()])
 
     @classmethod
-    def learn(cls, categories: DataFrame, aggregates: Sequence[Column]) -> Self:
+    def learn(cls, categories: DataFrame, names: Sequence[str], aggregates: Sequence[Column]) -> Self:
         """Aggregate rows of ``column_name`` and ``category``. Inlined categories are tried most frequent first."""
-        learned = categories.groupBy("column_name", "category").agg(
-            F.array(*aggregates).alias("numbers"), F.count("*").alias("n")
-        )
+        numbers = F.array(*aggregates).alias("numbers")
+        learned = categories.groupBy("column_name", "category").agg(numbers, F.count("*").alias("n"))
         rows = few_rows(learned, F.desc("n"))
-        return cls.of_table(learned) if rows is None else cls.of_entries(row[:3] for row in rows)
+        return cls.of_table(learned, names) if rows is None else cls.of_entries(row[:3] for row in rows)
 
-    def apply(
-        self, df: DataFrame, keys: Mapping[str, Column], derive: Callable[[str, Column], Mapping[str, Column]]
-    ) -> DataFrame:
-        """Add the columns that ``derive`` makes from each name in ``keys`` and its row's numbers, null if unseen."""
-        derived, joined = {}, []
+    def apply(self, df: DataFrame, keys: Mapping[str, Column], derive: Derive) -> DataFrame:
+        """Add what ``derive`` makes for each column in ``keys``. The numbers of an unseen category are null."""
+        sides = {table.name: SideTable(table.frame, table.n_bytes) for table in self.tables}
+        rows, derived, helpers = df, {}, []
         for index, (name, key) in enumerate(keys.items()):
-            if self.table is None:
-                numbers = literal(self.inline.get(name, {}), "map<string, array<double>>")[key]
+            if name in sides:
+                category, numbers = f"__category_{index}", f"__numbers_{index}"
+                side = sides[name].select(F.col("category").alias(category), F.col("numbers").alias(numbers))
+                rows = side.attach(rows.withColumn(category, key), [category], row_keys=df.select(key.alias(category)))
+                derived |= derive(name, F.col(numbers))
+                helpers += [category, numbers]
             else:
-                key_name, numbers_name = f"__category_{index}", f"__numbers_{index}"
-                side = SideTable(self.table, self.table_bytes).part(
-                    F.col("column_name") == name,
-                    F.col("category").alias(key_name),
-                    F.col("numbers").alias(numbers_name),
-                )
-                df, numbers = side.attach(df.withColumn(key_name, key), [key_name]), F.col(numbers_name)
-                joined += [key_name, numbers_name]
-            derived |= derive(name, numbers)
-        return df.withColumns(derived).drop(*joined)
+                derived |= derive(name, literal(self.inline.get(name, {}), "map<string, array<double>>")[key])
+        rows = rows.withColumns(derived)
+        return rows.drop(*helpers) if helpers else rows

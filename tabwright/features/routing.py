@@ -47,5 +47,5 @@ class Router(FeatureEstimator):
 
     encoders: Sequence[FeatureEstimator]
 
-    def _fit(self, df: DataFrame) -> FittedStages:
+    def learn(self, df: DataFrame) -> FittedStages:
         return FittedStages(concurrently(df.sparkSession, lambda encoder: encoder.fit(df), self.encoders))

@@ -15,7 +15,9 @@ from tabwright.functions.columns import column, long_form, require_columns
 from tabwright.functions.numeric import finite
 from tabwright.functions.text import category
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import BLOCK, block_offsets, earlier_rows, balanced_cuts, with_blocks
+from tabwright.operators.ordering import BLOCK, balanced_cuts, block_offsets, earlier_rows, with_blocks
+
+_LABEL = "__label"
 
 
 @dataclass(eq=False)
@@ -31,42 +33,42 @@ class TargetModel(FeatureTransformer):
     def _smoothed(self, total: Column, n: Column) -> Column:
         return (total + F.lit(self.prior)) / (n + 1)
 
+    def _keys(self, df: DataFrame) -> dict[str, Column]:
+        return {name: category(name) for name in self.usable(df, self.names)}
+
     def _transform(self, df: DataFrame) -> DataFrame:
         def derive(name: str, numbers: Column) -> dict[str, Column]:
-            code = F.when(numbers[1] > 1, self._smoothed(numbers[0], numbers[1])).otherwise(self.prior)
-            return {self.output.format(column=name): code}
+            total, n = numbers[0], numbers[1]
+            return {self.output.format(column=name): F.when(n > 1, self._smoothed(total, n)).otherwise(self.prior)}
 
-        return self.sums_and_counts.apply(df, {name: category(name) for name in self.usable(df, self.names)}, derive)
+        return self.sums_and_counts.apply(df, self._keys(df), derive)
 
     def transform_training(self, df: DataFrame) -> DataFrame:
         """Encode each row from the earlier rows of its category only.
 
-        Rows are shuffled once, into blocks of neighbouring positions, however many columns there are
-        and however large a category is. What earlier blocks add up to is joined on.
+        Rows are cut into blocks of neighbouring positions, and told what their category adds up to
+        in earlier blocks. One shuffle by block then serves every column, however large a category is.
         """
-        keys = {name: category(name) for name in self.usable(df, self.names)}
+        keys = self._keys(df)
         if not keys:
             return df
         position = column(self.id_col) if self.seed is None else F.xxhash64(column(self.id_col), F.lit(self.seed))
-        rows = with_blocks(df, position, balanced_cuts(df, position)).withColumn("__label", finite(self.label))
-        addends = {"total": F.col("__label"), "n": F.col("__label").isNotNull().cast("long")}
-        categories = long_form(rows, keys, [BLOCK, "__label"], value="category")
-        offsets = SideTable.of(block_offsets(categories, ["column_name", "category"], addends))
+        blocked = with_blocks(df, position, balanced_cuts(df, position)).withColumn(_LABEL, finite(self.label))
+        addends = {"total": F.col(_LABEL), "n": F.col(_LABEL).isNotNull().cast("long")}
+        categories = long_form(blocked, keys, [BLOCK, _LABEL], value="category")
+        offsets = SideTable.per(block_offsets(categories, ["column_name", "category"], addends), "column_name", keys)
 
-        rows, codes, helpers = rows.repartition(BLOCK), {}, [BLOCK, "__label"]
+        rows, codes, helpers = blocked, {}, [BLOCK, _LABEL]
         for index, (name, key) in enumerate(keys.items()):
             own = {part: f"__{part}_{index}" for part in ("category", *addends)}
-            side = offsets.part(
-                F.col("column_name") == name, BLOCK, *[F.col(part).alias(alias) for part, alias in own.items()]
-            )
-            rows = side.attach(rows.withColumn(own["category"], key), [BLOCK, own["category"]])
-            earlier = earlier_rows([BLOCK, own["category"]], [position, self.id_col])
-            sums = [
-                F.zeroifnull(own[part]) + F.zeroifnull(F.sum(addend).over(earlier)) for part, addend in addends.items()
-            ]
+            cell = [BLOCK, own["category"]]
+            side = offsets[name].select(BLOCK, *[F.col(part).alias(alias) for part, alias in own.items()])
+            rows = side.attach(rows.withColumn(cell[1], key), cell, row_keys=blocked.withColumn(cell[1], key))
+            earlier = earlier_rows(cell, [position, self.id_col])
+            sums = [F.zeroifnull(own[part]) + F.zeroifnull(F.sum(addends[part]).over(earlier)) for part in addends]
             codes[self.output.format(column=name)] = self._smoothed(*sums)
             helpers += own.values()
-        return rows.withColumns(codes).drop(*helpers)
+        return rows.repartition(BLOCK).withColumns(codes).drop(*helpers)
 
 
 @dataclass(eq=False)
@@ -83,16 +85,12 @@ class TargetEncoder(FeatureEstimator):
     seed: int | None = None
     output: str = "{column}_target"
 
-    def _fit(self, df: DataFrame) -> TargetModel:
+    def learn(self, df: DataFrame) -> TargetModel:
         require_columns(df, [self.label])
         names, label = self.usable(df, self.names), finite(self.label)
-        learned = CategoryLookup({})
-        if names:
-            categories = long_form(
-                df, {name: category(name) for name in names}, [label.alias("label")], value="category"
-            )
-            learned = CategoryLookup.learn(categories, [F.sum("label"), F.count("label")])
+        learned = CategoryLookup()
+        if keys := {name: category(name) for name in names}:
+            categories = long_form(df, keys, [label.alias("label")], value="category")
+            learned = CategoryLookup.learn(categories, names, [F.sum("label"), F.count("label")])
         prior = df.agg(F.avg(label)).first()[0]
-        return TargetModel(
-            names, self.label, self.id_col, self.seed, self.output, prior, learned, on_missing=self.on_missing
-        )
+        return TargetModel(names, self.label, self.id_col, self.seed, self.output, prior, learned)

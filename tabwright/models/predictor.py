@@ -70,7 +70,6 @@ class Predictor(FeatureTransformer):
 
     def used_slots(self) -> list[int]:
         """The positions of the inputs that can change a prediction."""
-        weights = (
-            self.model.coefficients.toArray() if isinstance(self.model, LogisticRegressionModel) else self.split_gains()
-        )
+        is_linear = isinstance(self.model, LogisticRegressionModel)
+        weights = self.model.coefficients.toArray() if is_linear else self.split_gains()
         return [slot for slot, weight in enumerate(weights) if weight]

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -20,7 +21,7 @@ from tabwright.models.settings import BoostedTrees, Settings
 from tabwright.models.stopping import grow_until_stalled, losses_by_round
 from tabwright.operators.curves import DEFAULT_PATIENCE
 from tabwright.problem import Problem
-from tabwright.runtime import checkpoint, concurrently, local_table
+from tabwright.runtime import checkpoint, concurrently, local_table, together
 
 # Trees pass over the training rows hundreds of times, so partitions should be neither tiny nor too large to cache.
 MIN_PARTITION_ROWS = 25_000
@@ -28,6 +29,8 @@ MAX_PARTITION_VALUES = 16_000_000
 # Models with a patience watch one training row in this many.
 WATCHED_ONE_IN = 5
 
+CURVE_SCHEMA = "round_no int, train_loss double, valid_loss double, is_best boolean"
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -36,15 +39,14 @@ class ModelSpec:
     settings: Settings
     view: View = every_feature
 
+    def with_settings(self, **changes) -> Self:
+        return replace(self, settings=replace(self.settings, **changes))
+
 
 def resized(specs: Mapping[str, ModelSpec], **changes) -> dict[str, ModelSpec]:
     """The same models, with some settings of the boosted ones changed."""
-    return {
-        name: replace(
-            spec, settings=replace(spec.settings, **changes)
-        ) if isinstance(spec.settings, BoostedTrees) else spec
-        for name, spec in specs.items()
-    }
+    boosted = {name: spec for name, spec in specs.items() if isinstance(spec.settings, BoostedTrees)}
+    return {**specs, **{name: spec.with_settings(**changes) for name, spec in boosted.items()}}
 
 
 def raw_column_stages(df: DataFrame, problem: Problem, categorical: Sequence[str] | None = None) -> list[Stage]:
@@ -59,7 +61,7 @@ class LabelSummary:
     total: float
 
     @classmethod
-    def of(cls, labelled: DataFrame, problem: Problem) -> "LabelSummary":
+    def of(cls, labelled: DataFrame, problem: Problem) -> Self:
         return cls(*labelled.agg(F.count("*"), F.zeroifnull(F.sum(column(problem.label)))).first())
 
     def class_weight(self, label: Column) -> Column:
@@ -93,9 +95,8 @@ class Trained:
         """The columns ``keep`` of the raw rows, and one prediction per model."""
         prepared = self.preparation.transform(df)
         arrays = {tuple(predictor.inputs): f"__values_{index}" for index, predictor in enumerate(self.predictors)}
-        scored = prepared.select(
-            *columns(keep), *[feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()]
-        )
+        values = [feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()]
+        scored = prepared.select(*columns(keep), *values)
         for predictor in self.predictors:
             scored = predictor.score(scored, F.col(arrays[tuple(predictor.inputs)]))
         return scored.drop(*arrays.values())
@@ -116,8 +117,9 @@ class TrainingSet:
         n_fits: int = 1,
     ):
         self.problem = problem
-        self.labels = LabelSummary.of(labelled, problem)
-        self.preparation, prepared = fit_stages(stages, labelled)
+        self.labels, (self.preparation, prepared) = together(
+            labelled.sparkSession, lambda: LabelSummary.of(labelled, problem), lambda: fit_stages(stages, labelled)
+        )
         self._schema = prepared.schema
         self._inputs = {spec.view: view_columns(prepared, spec.view, problem.reserved) for spec in specs}
         self._vectors = {view: f"vector_{index}" for index, view in enumerate(self._inputs)}
@@ -128,7 +130,7 @@ class TrainingSet:
             prepared.repartition(self._n_partitions(labelled.sparkSession, n_fits), row_id)
             .sortWithinPartitions(row_id)
             .select(
-                column(problem.label).cast("double").alias("label"),
+                self._label(),
                 (F.pmod(F.xxhash64(row_id), F.lit(WATCHED_ONE_IN)) == 0).alias("watched"),
                 *[self._vector(prepared, view, name) for view, name in self._vectors.items()],
             )
@@ -144,6 +146,9 @@ class TrainingSet:
         counts = [self._schema[name].metadata.get(CATEGORY_COUNT, 0) for name in self._inputs[view]]
         return [count if 2 <= count <= self.labels.n_rows // 2 else 0 for count in counts]
 
+    def _label(self) -> Column:
+        return column(self.problem.label).cast("double").alias("label")
+
     def _vector(self, prepared: DataFrame, view: View, name: str) -> Column:
         counts = self._category_counts(view)
         nominal = [{"idx": slot, "num_vals": count} for slot, count in enumerate(counts) if count]
@@ -160,14 +165,10 @@ class TrainingSet:
             rows = self.rows.withColumnRenamed(self._vectors[spec.view], VECTOR)
         else:
             prepared = self.preparation.transform(other_rows)
-            rows = prepared.select(
-                column(self.problem.label).cast("double").alias("label"), self._vector(prepared, spec.view, VECTOR)
-            )
-        return (
-            rows.withColumn("weight", self.labels.class_weight(F.col("label")))
-            if spec.settings.balance_classes
-            else rows
-        )
+            rows = prepared.select(self._label(), self._vector(prepared, spec.view, VECTOR))
+        if spec.settings.balance_classes:
+            rows = rows.withColumn("weight", self.labels.class_weight(F.col("label")))
+        return rows
 
     def estimator(self, spec: ModelSpec) -> Estimator:
         estimator = spec.settings.estimator(self.problem, self.labels.n_rows, max(self._category_counts(spec.view)))
@@ -214,7 +215,7 @@ def train_until_stalled(
     The model predicts into ``prediction``. The curve has ``round_no``, ``train_loss``, ``valid_loss``
     and ``is_best``, and is empty if there is nothing to learn from or to watch.
     """
-    spec = replace(spec, settings=replace(spec.settings, rounds=max_rounds))
+    spec = spec.with_settings(rounds=max_rounds)
     training = TrainingSet(labelled, problem, stages, [spec])
     learned, watched = training.vectors(spec), training.vectors(spec, validation)
     model, curve = None, []
@@ -224,6 +225,4 @@ def train_until_stalled(
         model = stopped.best
         curve = [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
     trained = Trained(training.preparation, [training.predictor("prediction", spec, model)])
-    return trained, local_table(
-        labelled.sparkSession, curve, "round_no int, train_loss double, valid_loss double, is_best boolean"
-    )
+    return trained, local_table(labelled.sparkSession, curve, CURVE_SCHEMA)

@@ -32,47 +32,57 @@ class SideTable:
     def of(cls, df: DataFrame) -> Self:
         """Compute ``df`` once and measure it."""
         frame = checkpoint(df)
-        n_bytes = frame.agg(F.sum(add_up(_width(field) for field in frame.schema))).first()[0]
-        return cls(frame, n_bytes or 0)
+        return cls(frame, frame.agg(_total_bytes(frame)).first()[0] or 0)
+
+    @classmethod
+    def per[T](cls, df: DataFrame, name: str, parts: Sequence[T]) -> dict[T, Self]:
+        """Compute ``df`` once, and measure its rows for each of the few values that the column ``name`` takes."""
+        frame = checkpoint(df)
+        sizes = dict(frame.groupBy(name).agg(_total_bytes(frame)).collect())
+        return {part: cls(frame.where(F.col(name) == part).drop(name), sizes.get(part, 0)) for part in parts}
 
     @property
     def is_empty(self) -> bool:
         return self.n_bytes == 0
 
-    def part(self, condition: Column, *selection: ColumnOrName) -> Self:
-        """Some of the rows and columns, for which the measured size is still an upper bound."""
-        return replace(self, frame=self.frame.where(condition).select(*columns(selection)))
+    def select(self, *selection: ColumnOrName) -> Self:
+        """Some of the columns, perhaps renamed, for which the measured size is still an upper bound."""
+        return replace(self, frame=self.frame.select(*columns(selection)))
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "left", row_keys: DataFrame | None = None
+    ) -> DataFrame:
         """Join this table to ``rows``, null keys matching each other.
 
-        A table that is measured to be small is broadcast. A larger one is joined by shuffle,
-        with the rows of every hot key spread over many tasks.
+        A table that is measured to be small is broadcast. A larger one is joined by shuffle, with
+        the rows of every hot key spread over many tasks. Hot keys are looked for in ``row_keys``,
+        if the caller has a cheaper way to the keys than computing ``rows``.
         """
         table, keys = self.frame, list(keys)
         if self.n_bytes <= BROADCAST_BYTES:
             table = F.broadcast(table)
         elif not rows.isStreaming:
-            rows, table = _salt_hot_keys(rows, table, keys)
+            n_salts = _salts_per_key(rows if row_keys is None else row_keys, keys)
+            # The partition that a row comes from spreads even identical rows, and is the same on a retry.
+            rows = rows.withColumn(_SALT, F.spark_partition_id() % n_salts)
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
             keys.append(_SALT)
         renamed = {key: f"__side_key_{index}" for index, key in enumerate(keys)}
         same_key = [column(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
         return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(_SALT, *renamed.values())
 
 
-def _width(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        return F.lit(_FIELD_BYTES)
-    return F.coalesce(F.octet_length(text(field.name)), F.lit(0)).cast("long") + _FIELD_BYTES
+def _total_bytes(df: DataFrame) -> Column:
+    def width(field: StructField) -> Column:
+        if isinstance(field.dataType, NumericType):
+            return F.lit(_FIELD_BYTES)
+        return F.zeroifnull(F.octet_length(text(field.name))).cast("long") + _FIELD_BYTES
+
+    return F.sum(add_up(map(width, df.schema)))
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Salt a hot key's rows by the partition they come from, and repeat its table rows for every salt."""
-    n_salts = shuffle_partitions(rows.sparkSession)
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """One salt per shuffle task for a key that is hot in ``rows``, and a single one for any other."""
     fingerprint = F.xxhash64(*[column(key).cast(rows.schema[key].dataType) for key in keys])
     hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(fingerprint.isin(hot), n_salts).otherwise(1)
-    return (
-        rows.withColumn(_SALT, F.spark_partition_id() % salts),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    return F.when(fingerprint.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)

@@ -10,7 +10,8 @@ from tabwright.functions.columns import literal
 from tabwright.functions.numeric import clamp, finite
 from tabwright.operators.correlation import column_pair_values, correlate, name_pairs
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import concordance, balanced_cuts, with_earlier_sums
+from tabwright.operators.ordering import balanced_cuts, concordance, with_earlier_sums
+from tabwright.runtime import checkpoint
 
 # Kendall's count goes through a column's ranks this many bits at a time.
 DIGIT_BITS = 3
@@ -32,20 +33,22 @@ def _value_tally(values: DataFrame) -> DataFrame:
     )
 
 
+def _with_ranks(values: DataFrame, ranks: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """For each of the slots, add what ``ranks`` holds for the row's value, as columns ending in ``_{slot}``."""
+    ranked, kinds = values, ranks.drop("slot", "value").columns
+    for slot, side in SideTable.per(ranks, "slot", slots).items():
+        renamed = side.select(*[F.col(name).alias(f"{name}_{slot}") for name in ("value", *kinds)])
+        ranked = renamed.attach(ranked, [f"value_{slot}"], row_keys=values)
+    return ranked
+
+
 def spearman_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Spearman's coefficient per unordered pair, both columns being ranked within the rows they share."""
-    values = _numbered(df, names)
-    slots = range(len(names))
+    values, slots = _numbered(df, names), range(len(names))
     below = with_earlier_sums(_value_tally(values), ["slot"], ["value"], {f"below_{k}": F.col(f"n_{k}") for k in slots})
-    ranks = SideTable.of(
-        below.selectExpr("slot", "value", *[f"below_{k} + (n_{k} + 1) / 2 AS rank_{k}" for k in slots])
-    )
-    ranked = values
-    for slot, name in enumerate(values.columns):
-        against_others = [F.col(f"rank_{k}").alias(f"rank_{slot}_{k}") for k in slots if k != slot]
-        ranked = ranks.part(F.col("slot") == slot, F.col("value").alias(name), *against_others).attach(ranked, [name])
-    pairs = [(F.col(f"rank_{a}_{b}"), F.col(f"rank_{b}_{a}")) for a, b in combinations(slots, 2)]
-    return name_pairs(correlate(ranked, pairs), list(combinations(names, 2)))
+    mid_ranks = below.selectExpr("slot", "value", *[f"below_{k} + (n_{k} + 1) / 2 AS beside_{k}_rank" for k in slots])
+    pairs = [(F.col(f"beside_{b}_rank_{a}"), F.col(f"beside_{a}_rank_{b}")) for a, b in combinations(slots, 2)]
+    return name_pairs(correlate(_with_ranks(values, mid_ranks, slots), pairs), list(combinations(names, 2)))
 
 
 def kendall_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -56,55 +59,41 @@ def kendall_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:
     digit is an ordered class, so ``concordance`` counts their agreement with the other column.
     Adding this up over all digit positions counts every pair of rows once, and forms none.
     """
-    values = _numbered(df, names)
-    tally = SideTable.of(with_earlier_sums(_value_tally(values), ["slot"], ["value"], {"rank": F.lit(1)}))
-    top_ranks = dict(tally.frame.groupBy("slot").max("rank").collect())
-    top_ranks = [top_ranks.get(slot, 0) for slot in range(len(names))]
+    values, slots = _numbered(df, names), range(len(names))
+    tally = checkpoint(_value_tally(values))
+    n_distinct = dict.fromkeys(slots, 0) | dict(tally.groupBy("slot").count().collect())
     # Of each pair, the column with fewer distinct values supplies the digits.
-    pairs = [sorted(pair, key=top_ranks.__getitem__) for pair in combinations(range(len(names)), 2)]
+    pairs = [sorted(pair, key=n_distinct.get) for pair in combinations(slots, 2)]
+    suppliers = sorted({a for a, _ in pairs})
 
-    cells = (
-        column_pair_values(values, [(F.col(f"value_{a}"), F.col(f"value_{b}")) for a, b in pairs])
-        .withColumn("slot", literal([a for a, _ in pairs], "array<int>")[F.col("pair")])
-        .withColumnRenamed("x", "value")
-    )
-    cells = tally.part(F.lit(True), "slot", "value", "rank").attach(cells, ["slot", "value"], "inner")
-    shifts = [list(range(0, max(1, top.bit_length()), DIGIT_BITS)) for top in top_ranks]
-    agreement = _digit_concordance(
-        cells, literal(shifts, "array<array<int>>")[F.col("slot")], balanced_cuts(tally.frame, "value")
-    )
+    supplied = tally.where(F.col("slot").isin(suppliers)).select("slot", "value")
+    ranked = _with_ranks(values, with_earlier_sums(supplied, ["slot"], ["value"], {"rank": F.lit(1)}), suppliers)
+    cells = column_pair_values(ranked, [(F.col(f"rank_{a}"), F.col(f"value_{b}")) for a, b in pairs])
+    shifts = [list(range(0, max(1, n_distinct[a] - 1).bit_length(), DIGIT_BITS)) for a, _ in pairs]
+    shifts = literal(shifts, "array<array<int>>")[F.col("pair")]
+    agreement = _digit_concordance(cells, shifts, balanced_cuts(tally, "value"))
 
-    tau = F.try_divide("concordance", F.sqrt("untied"))
-    results = _untied_pairs(tally.frame, pairs, len(names)).join(F.broadcast(agreement), "pair")
-    return name_pairs(
-        results.select("pair", "n", clamp(tau, -1.0, 1.0).alias("correlation")), list(combinations(names, 2))
-    )
+    tau = clamp(F.try_divide("concordance", F.sqrt("untied")), -1.0, 1.0).alias("correlation")
+    results = _untied_pairs(tally, pairs, slots).join(F.broadcast(agreement), "pair").select("pair", "n", tau)
+    return name_pairs(results, list(combinations(names, 2)))
 
 
 def _digit_concordance(cells: DataFrame, shifts: Column, cuts: Sequence[float]) -> DataFrame:
-    """Per ``pair``, the concordant less the discordant row pairs between ``rank`` and ``y``."""
+    """Per ``pair``, the concordant less the discordant row pairs between the dense rank ``x`` and the value ``y``."""
     base = 1 << DIGIT_BITS
-    by = ["pair", "shift", "prefix"]
-    digits = [f"digit_{digit}" for digit in range(base)]
+    by, digits = ["pair", "shift", "prefix"], [f"digit_{digit}" for digit in range(base)]
     tally = (
         cells.withColumn("shift", F.explode(shifts))
-        .selectExpr(
-            "pair",
-            "shift",
-            "y",
-            f"shiftright(rank, shift + {DIGIT_BITS}) AS prefix",
-            f"shiftright(rank, shift) % {base} AS digit",
-        )
+        .selectExpr("*", f"shiftright(x, shift + {DIGIT_BITS}) AS prefix", f"shiftright(x, shift) % {base} AS digit")
         .groupBy(*by, "y")
         .agg(*[F.expr(f"count_if(digit = {digit}) AS {name}") for digit, name in enumerate(digits)])
     )
     return concordance(tally, by, "y", digits, cuts).groupBy("pair").agg(F.sum("concordance").alias("concordance"))
 
 
-def _untied_pairs(tally: DataFrame, pairs: Sequence[Sequence[int]], n_columns: int) -> DataFrame:
+def _untied_pairs(tally: DataFrame, pairs: Sequence[Sequence[int]], slots: Sequence[int]) -> DataFrame:
     """Per ``pair``: its rows ``n``, and the product of its two columns' numbers of ``untied`` row pairs."""
     numbers = {frozenset(pair): number for number, pair in enumerate(pairs)}
-    slots = range(n_columns)
     pair_of = literal([[numbers.get(frozenset((a, b))) for b in slots] for a in slots], "array<array<int>>")
     return (
         tally.select("slot", F.posexplode(F.array(*[f"n_{k}" for k in slots])).alias("other", "n"))

@@ -1,13 +1,14 @@
 """The three tables of a prediction task, and the last step that every training job shares."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.problem import Problem
-from tabwright.runtime import checkpoint, concurrently
+from tabwright.runtime import checkpoint
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.submission import on_template, write_submission
 from tabwright.sources.tables import Source, read_table
@@ -26,9 +27,8 @@ class Inputs:
     @classmethod
     def read(cls, spark: SparkSession, train: tuple[Source, str], test: tuple[Source, str], template: Source) -> Self:
         """Read the tables, checking train and test against the schemas given with them."""
-        return cls(
-            *concurrently(spark, lambda table: read_table(spark, *table), [train, test, (template, TEMPLATE_SCHEMA)])
-        )
+        sources = [train, test, (template, TEMPLATE_SCHEMA)]
+        return cls(*(read_table(spark, source, schema) for source, schema in sources))
 
     def submit(self, predictions: DataFrame, problem: Problem, reports: ReportFolder) -> DataFrame:
         """Write the ``blend`` of the test predictions as the submission. Returns them, one row per template id."""
@@ -38,8 +38,6 @@ class Inputs:
 
 
 def by_split(**splits: DataFrame) -> DataFrame:
-    """Tables with the same columns as one, whose first column ``split`` says where a row came from."""
-    first, *others = (table.select(F.lit(name).alias("split"), "*") for name, table in splits.items())
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    """Several tables as one, with the name of each in ``split``. A column that a table lacks is null there."""
+    named = (table.select(F.lit(name).alias("split"), "*") for name, table in splits.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)

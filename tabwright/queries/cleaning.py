@@ -37,9 +37,8 @@ IQR_FILTER_SQL = (
 
 def quantile_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test loan measures, clipped to exact quantiles of the training rows."""
-    return train_and_test(
-        spark, data_dir, "loan", Clipper.both_tails(loan.MEASURES, CLIP_LEVELS)
-    ).select("split", "id", *loan.MEASURES)
+    clipper = Clipper.both_tails(loan.MEASURES, CLIP_LEVELS)
+    return train_and_test(spark, data_dir, "loan", clipper).select("split", "id", *loan.MEASURES)
 
 
 def _between_quantiles_sql(lower: float, upper: float) -> str:

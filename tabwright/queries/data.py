@@ -50,7 +50,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) ->
 def train_and_test(spark: SparkSession, data_dir: str, task: str, *stages: Stage) -> DataFrame:
     """A task's train and test rows by ``split``, after stages fitted on the training rows."""
     tables = FeatureTables.build(stages, load(spark, data_dir, f"{task}_train"), load(spark, data_dir, f"{task}_test"))
-    return by_split(train=tables.train.drop(exam.PROBLEM.label, loan.PROBLEM.label), test=tables.test)
+    return by_split(train=tables.train, test=tables.test).drop(exam.PROBLEM.label, loan.PROBLEM.label)
 
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,8 @@ ALIGNED_SCORES_SQL = f"""
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE and R² of each model's saved exam predictions."""
-    return metrics.regression_scores(
-        labelled_predictions(spark, data_dir), exam.PROBLEM.label, SAVED_MODELS
-    ).drop("mse")
+    predictions = labelled_predictions(spark, data_dir)
+    return metrics.regression_scores(predictions, exam.PROBLEM.label, SAVED_MODELS).drop("mse")
 
 
 REGRESSION_METRICS_SQL = sql.union(

@@ -61,9 +61,8 @@ def stream_loan_scoring(
 def stream_score_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's daily volume, invalid scores, accuracy and log loss."""
     metrics = DailyMetrics(spark, output_folder(spark, output_dir, "monitoring"))
-    metrics.follow(
-        _stream(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train"), loan.PROBLEM
-    ).awaitTermination()
+    log, loans = _stream(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train")
+    metrics.follow(log, loans, loan.PROBLEM).awaitTermination()
     return metrics.read()
 
 

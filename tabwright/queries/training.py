@@ -66,9 +66,8 @@ def loan_select_and_submit(
 ) -> DataFrame:
     """The whole selection job: probabilities of one logistic and two boosted models, all tuned, and their mean."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
-    return loan_selection.select_and_submit(
-        inputs, folder, models=resized(loan_selection.MODELS, rounds=rounds), tuning=Tuning(n_trials)
-    )
+    models = resized(loan_selection.MODELS, rounds=rounds)
+    return loan_selection.select_and_submit(inputs, folder, models=models, tuning=Tuning(n_trials))
 
 
 def _holdout_predictions(
@@ -107,10 +106,9 @@ def boosted_native_categories(spark: SparkSession, data_dir: str, settings: Boos
     """Train and test exam scores, predicted by trees that split directly on the raw text columns."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows = with_holdout(problem.labelled(exams))
-    trained = train(
-        rows.where("NOT held_out"), problem, raw_column_stages(exams, problem), {"prediction": ModelSpec(settings)}
-    )
-    test = load(spark, data_dir, "exam_test").withColumns({problem.label: F.lit(None), "held_out": F.lit(False)})
+    stages, specs = raw_column_stages(exams, problem), {"prediction": ModelSpec(settings)}
+    trained = train(rows.where("NOT held_out"), problem, stages, specs)
+    test = load(spark, data_dir, "exam_test").withColumn("held_out", F.lit(False))
     scored = trained.predict(by_split(train=rows, test=test), ["split", "id", "held_out", problem.label])
     return scored.withColumnRenamed(problem.label, "actual")
 
@@ -119,9 +117,8 @@ def logistic_regression(spark: SparkSession, data_dir: str, inverse_penalty: flo
     """Repayment probabilities of the test loans from a regularised linear model."""
     labelled = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train"))
     specs = {"probability": ModelSpec(Logistic(inverse_penalty), loan.SIMPLE_VIEW)}
-    return train(labelled, loan.PROBLEM, [loan.simple_encoder()], specs).predict(
-        load(spark, data_dir, "loan_test"), ["id"]
-    )
+    trained = train(labelled, loan.PROBLEM, [loan.simple_encoder()], specs)
+    return trained.predict(load(spark, data_dir, "loan_test"), ["id"])
 
 
 def early_stopping_fit(
@@ -139,9 +136,8 @@ def early_stopping_fit(
 
 
 def _cross_validated(table: DataFrame, problem: Problem, output: str, settings: BoostedTrees) -> CrossValidation:
-    return cross_validate(
-        problem.labelled(table), problem, raw_column_stages(table, problem), {output: ModelSpec(settings)}
-    )
+    stages = raw_column_stages(table, problem)
+    return cross_validate(problem.labelled(table), problem, stages, {output: ModelSpec(settings)})
 
 
 def cross_validated_predictions(
@@ -156,11 +152,8 @@ def cross_validated_predictions(
 
     by_fold = {f"prob_{fold}": F.when(F.col("fold") == fold, F.col("probability")) for fold in validation.fits}
     labelled = predictions.out_of_fold.withColumns(by_fold).withColumnRenamed(problem.label, "label")
-    new = (
-        predictions.new.groupBy("id")
-        .agg(*[F.max(value).alias(name) for name, value in by_fold.items()], F.avg("probability").alias("probability"))
-        .withColumns({"label": F.lit(None), "fold": F.lit(None)})
-    )
+    side_by_side = [F.max(value).alias(name) for name, value in by_fold.items()]
+    new = predictions.new.groupBy("id").agg(*side_by_side, F.avg("probability").alias("probability"))
     return by_split(train=labelled, test=new).select("split", "id", "label", "fold", *by_fold, "probability")
 
 
@@ -207,9 +200,8 @@ def tree_importance(
 ) -> DataFrame:
     """Write and return each raw exam column's share of the split gain in five fold models."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)
-    return _importance_table(
-        split_gain_importance(spark, validation.fits), validation, output_dir, "feature_importance"
-    )
+    gains = split_gain_importance(spark, validation.fits)
+    return _importance_table(gains, validation, output_dir, "feature_importance")
 
 
 def permutation_importance(
@@ -217,6 +209,5 @@ def permutation_importance(
 ) -> DataFrame:
     """Write and return how far each fold model's held-out error rises when one raw exam column is shuffled."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)
-    return _importance_table(
-        shuffle_importance(validation), validation, output_dir, "permutation_importance"
-    ).drop("importance_sample_std")
+    harms = shuffle_importance(validation)
+    return _importance_table(harms, validation, output_dir, "permutation_importance").drop("importance_sample_std")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.numeric import finite
 from tabwright.problem import Task
-from tabwright.runtime import checkpoint, concurrently, local_table
+from tabwright.runtime import checkpoint, local_table, together
 from tabwright.sources.stored import KeyedTable, StoredTable
 
 SAVES_SCHEMA = "save_id bigint, experiment string, json_text string"
@@ -112,11 +112,11 @@ class ParameterStore:
         """Take in parameter files, setting the invalid ones aside with their reason."""
         interpreted = checkpoint(_interpret(saves, _canonical_json(F.col("json_text"))))
         invalid = interpreted.where("reason IS NOT NULL").select(*saves.columns, "reason").distinct()
-        writes = [
+        together(
+            self.spark,
             lambda: self.latest.merge(_model_rows(interpreted.where("reason IS NULL"))),
             lambda: self.rejected.append_new(invalid, ["save_id"]),
-        ]
-        concurrently(self.spark, lambda write: write(), writes)
+        )
 
     def parameters(self) -> DataFrame:
         """One row per current parameter, a JSON number as ``number_value`` and a JSON string as ``text_value``."""

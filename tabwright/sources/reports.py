@@ -1,6 +1,6 @@
 """A job's output folder, with one versioned subfolder per report, table or model."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.features.base import FittedStages
 from tabwright.functions.text import text
-from tabwright.runtime import concurrently
+from tabwright.runtime import concurrently, local_table
 from tabwright.sources.versions import VersionedFolder
 
 # With these options any text survives a round trip: quotes are doubled, nothing is trimmed, a field
@@ -42,6 +42,10 @@ class ReportFolder:
             ).write.partitionBy(f"by_{folder_per}")
         return self.entry(name).publish(writer.options(**CSV_DIALECT).csv)
 
+    def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> str:
+        """Write a few rows that are already at hand as one CSV file."""
+        return self.write_csv(name, local_table(self.spark, rows, schema).coalesce(1))
+
     def write_csvs(self, reports: Mapping[str, DataFrame], folder_per: Mapping[str, str] | None = None) -> None:
         """Write several reports side by side. ``folder_per`` gives the splitting column of those that have one."""
         concurrently(

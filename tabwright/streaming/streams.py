@@ -6,6 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tabwright.runtime import set_where_unset
 from tabwright.sources.files import is_folder
 
+# A backlog is taken in batches of this size, which bounds what a hot key can bring to one task at a time.
+BYTES_PER_BATCH = 8 * 1024**3
 ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,11 +17,9 @@ ROCKSDB_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, or a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if not is_folder(spark, path):
         # A file source takes folders and patterns, so a single file is named by a pattern.
         folder, separator, name = path.rpartition("/")

@@ -19,20 +19,9 @@ ARROW_TYPES = {
 }
 ODD_NUMBERS = [None, NAN, INF, -INF, -0.0, 0.0, -1.0, -1e-6, -9.0, 1e6]
 ODD_TEXTS = [
-    None,
-    "",
-    "nan",
-    " x",
-    "X",
-    "x",
-    "a.b",
-    "back`tick",
-    'say "hi", ok',
-    "{x}",
-    "é",
-    "e\N{COMBINING ACUTE ACCENT}",
-    "\U0001f600",
-    "z" * 900,
+    *(None, "", "nan", " x", "X", "x", "a.b", "back`tick", 'say "hi", ok', "{x}", "#x", '\\"', "a\0b", "z" * 900),
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}", "\ufeffx"),
+    *("two\r\nlines", "${spark.master}", "it's"),
 ]
 MODELS = ["birch", "oak", "pine"]
 START = datetime(2024, 2, 28, 23, 0)
