@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from tabwright.features.base import FeatureEstimator, FeatureTransformer
 from tabwright.functions.columns import columns
-from tabwright.functions.numeric import clamp, finite, steady_mean, varies
+from tabwright.functions.numeric import clamp, finite, steady_deviation, steady_mean
 from tabwright.operators.quantiles import Level, exact_level, quantiles
 
 DEFAULT_CLIP_LEVEL = 0.995
@@ -84,14 +84,12 @@ def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple
     """Mean and population standard deviation of each column's finite values. Columns without any are left out."""
     if not names:
         return {}
-    value = F.col("value")
-    statistics = (
-        df.select(F.posexplode(F.array(*columns(names)).cast("array<double>")).alias("slot", "value"))
-        .where(finite(value).isNotNull())
-        .groupBy("slot")
-        .agg(steady_mean(value), F.when(varies(value), F.stddev_pop(value)).otherwise(0.0))
-    )
-    return {names[slot]: (mean, deviation) for slot, mean, deviation in statistics.collect()}
+    statistics = df.agg(
+        *[F.struct(steady_mean(value), steady_deviation(value)) for value in map(finite, names)]
+    ).first()
+    return {
+        name: (mean, deviation) for name, (mean, deviation) in zip(names, statistics, strict=True) if mean is not None
+    }
 
 
 @dataclass(eq=False)
@@ -116,10 +114,9 @@ class MeanImputer(FeatureEstimator):
 
     def learn(self, df: DataFrame) -> FillModel:
         names = self.usable(df, self.names)
-        means = {
-            name: 0.0 if name in self.centred else mean for name, (mean, _) in means_and_deviations(df, names).items()
-        }
-        return FillModel({name: means.get(name) for name in names})
+        means = df.agg(*[steady_mean(finite(name)) for name in names]).first() if names else ()
+        fills = dict(zip(names, means, strict=True))
+        return FillModel(fills | {name: 0.0 for name in self.centred if fills.get(name) is not None})
 
 
 @dataclass(eq=False)

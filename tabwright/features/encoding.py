@@ -61,7 +61,7 @@ class OneHotModel(FeatureTransformer):
             _reject_unknown(df, {name: F.when(self.slot(name).isNull(), category(name)) for name in names})
         slots = {name: f"__slot_{index}" for index, name in enumerate(names)}
         wanted = [(slots[name], slot, feature) for name in names for slot, feature in self.features(name).items()]
-        stored = _distinct_names((feature for _, _, feature in wanted), df.columns)
+        stored = _column_names((feature for _, _, feature in wanted), df.columns)
         encoded = df.withColumns({slots[name]: self.slot(name) for name in names}).selectExpr(
             "*",
             *[
@@ -75,10 +75,14 @@ class OneHotModel(FeatureTransformer):
         return encoded.drop(*slots.values(), *(names if self.drop_original else ()))
 
 
-def _distinct_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
-    """Spark ignores case in column names, so a name that would clash gets a number, as in ``gender_male~2``."""
+def _column_names(features: Iterable[str], existing: Iterable[str]) -> list[str]:
+    """Names that Spark can tell apart and takes literally.
+
+    It ignores case, so a name that would clash gets a number, as in ``gender_male~2``. It also
+    expands variables in SQL text, which a category must not be able to set off.
+    """
     taken, names = {name.casefold() for name in existing}, []
-    for name in wanted:
+    for name in (feature.replace("${", "$_{") for feature in features):
         spellings = (name if number == 1 else f"{name}~{number}" for number in count(1))
         names.append(next(spelling for spelling in spellings if spelling.casefold() not in taken))
         taken.add(names[-1].casefold())

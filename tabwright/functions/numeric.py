@@ -58,3 +58,8 @@ def varies(value: Column) -> Column:
 def steady_mean(value: Column) -> Column:
     """Aggregate: the mean, which for equal values is that very value, free of rounding noise."""
     return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
+
+
+def steady_deviation(value: Column) -> Column:
+    """Aggregate: the population standard deviation, which for equal values is exactly 0."""
+    return F.when(varies(value), F.stddev_pop(value)).otherwise(0.0)

@@ -42,11 +42,13 @@ def balanced_cuts(df: DataFrame, value: ColumnOrName) -> list[float]:
 def with_blocks(df: DataFrame, value: ColumnOrName, cuts: Sequence[float]) -> DataFrame:
     """Add ``BLOCK``, which never decreases as the value grows."""
     if not cuts:
-        return df.withColumn(BLOCK, F.lit(0.0))
+        return df.withColumn(BLOCK, F.lit(0))
     # Adding 0.0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     splits = [-math.inf, *(cut + 0.0 for cut in cuts), math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol=_BLOCK_INPUT, outputCol=BLOCK)
-    return bucketizer.transform(df.withColumn(_BLOCK_INPUT, column(value).cast("double") + 0.0)).drop(_BLOCK_INPUT)
+    numbers = df.withColumn(_BLOCK_INPUT, column(value).cast("double") + 0.0)
+    blocked = Bucketizer(splits=splits, inputCol=_BLOCK_INPUT, outputCol=BLOCK).transform(numbers)
+    # Windows reuse a partitioning by block only if the block is no floating-point number.
+    return blocked.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop(_BLOCK_INPUT)
 
 
 def earlier_rows(by: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> WindowSpec:

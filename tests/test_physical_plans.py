@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabwright.operators import ordering
 from tabwright.queries import cleaning, derived, encodings, errors, importances, scores, splits
 from tabwright.runtime import shared_folder
 
@@ -41,6 +42,11 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
     assert plan_of(query).count("+- WindowGroupLimit") == 2
 
 
+def test_ordered_target_codes_of_three_columns_share_one_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 7)
+    assert plan_of(encodings.ordered_target_encode).count("- Exchange") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(annual_income" in plan_of(cleaning.iqr_filter)
     plan = plan_of(scores.classification_metrics)
