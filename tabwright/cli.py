@@ -6,17 +6,27 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 
 from tabwright.models.search import Tuning
+from tabwright.models.settings import BoostedTrees
 from tabwright.models.training import ModelSpec, resized
+from tabwright.operators.alignment import LOG_SCHEMA
 from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training
 from tabwright.plans.collinearity_audit import audit_collinearity
 from tabwright.plans.error_report import report_saved_errors
 from tabwright.plans.exploration import explore_classification, explore_regression
 from tabwright.plans.importance_report import report_concentration
+from tabwright.plans.loan_scoring import save_scorer, score_arrivals
 from tabwright.problem import Problem, Task
 from tabwright.runtime import build_session
+from tabwright.sources.deliveries import LINES_SCHEMA, load_lines, read_lines
+from tabwright.sources.reports import ReportFolder
 from tabwright.sources.tables import read_table
+from tabwright.streaming.blending import BlendTable
+from tabwright.streaming.monitoring import DailyMetrics
+from tabwright.streaming.streams import read_stream
+from tabwright.streaming.upserts import DeliveredTable
 
 type Job = Callable[[SparkSession, argparse.Namespace], None]
+type AddCommand = Callable[..., argparse.ArgumentParser]
 
 
 def _models(defaults: Mapping[str, ModelSpec], options: argparse.Namespace) -> dict[str, ModelSpec]:
@@ -91,22 +101,42 @@ def _exam_concentration(spark: SparkSession, options: argparse.Namespace) -> Non
     report_concentration(read_table(spark, options.importances), exam.NAME_RULES, options.output, options.by)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+def _exam_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn a folder of delivered exam CSV files into a typed table, setting bad lines aside."""
+    load_lines(read_lines(spark, options.deliveries, exam.TRAIN_SCHEMA), exam.TRAIN_SCHEMA, options.output)
+
+
+def _follow_deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a copy of the exam training table current from arriving CSV lines."""
+    lines = read_stream(spark, options.lines, LINES_SCHEMA)
+    initial = read_table(spark, options.train, exam.TRAIN_SCHEMA)
+    DeliveredTable(spark, options.output, exam.TRAIN_SCHEMA).follow(lines, initial, options.every).awaitTermination()
+
+
+def _follow_loans(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score arriving loans with the saved model, after training a new one if a training table is given."""
+    reports = ReportFolder(spark, options.output)
+    if options.train:
+        save_scorer(read_table(spark, options.train, loan.TRAIN_SCHEMA), reports, BoostedTrees(options.rounds))
+    score_arrivals(read_stream(spark, options.loans, loan.TEST_SCHEMA), reports, options.every).awaitTermination()
+
+
+def _follow_metrics(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep each model's daily metrics current from the scoring log."""
+    log, labels = read_stream(spark, options.log, LOG_SCHEMA), read_table(spark, options.train, loan.TRAIN_SCHEMA)
+    DailyMetrics(spark, options.output).follow(log, labels, loan.PROBLEM, options.every).awaitTermination()
+
+
+def _follow_blends(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Blend each loan's probabilities as soon as the scoring log has all of them."""
+    log = read_stream(spark, options.log, LOG_SCHEMA)
+    BlendTable(spark, options.output).follow(log, options.models, interval=options.every).awaitTermination()
 
-    def command(name: str, job: Job, *tables: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        added.set_defaults(job=job)
-        for table in tables:
-            added.add_argument(f"--{table}", required=True, metavar="PATH")
-        added.add_argument("--output", required=True, metavar="FOLDER")
-        return added
 
-    task_tables = ("train", "test", "template")
-    exam_train = command("exam-train", _exam_train, *task_tables)
-    loan_train = command("loan-train", _loan_train, *task_tables)
-    for training in (exam_train, loan_train, command("loan-select", _loan_select, *task_tables)):
+def _add_training_commands(command: AddCommand) -> None:
+    tables = ("train", "test", "template")
+    exam_train, loan_train = command("exam-train", _exam_train, *tables), command("loan-train", _loan_train, *tables)
+    for training in (exam_train, loan_train, command("loan-select", _loan_select, *tables)):
         training.add_argument("--rounds", type=int, help="boosting rounds per model")
         training.add_argument("--patience", type=int, help="stop boosting after this many rounds without a gain")
         training.add_argument("--trials", type=int, help="search this many settings per model")
@@ -116,21 +146,52 @@ def _parser() -> argparse.ArgumentParser:
     exam_train.add_argument("--plain-features", action="store_true", help="only encode and fill the raw columns")
     exam_train.add_argument("--shuffle-repeats", type=int, default=0, help="repeats of permutation importance")
 
+
+def _add_report_commands(command: AddCommand) -> None:
     regression = command("explore-regression", _explore_regression, "table")
     regression.add_argument("--group", required=True, help="the text column to compare the label by")
     for exploring in (regression, command("explore-classification", _explore_classification, "table")):
         exploring.add_argument("--label", required=True)
         exploring.add_argument("--id", default="id")
-
+    command("exam-load", _exam_load, "deliveries")
     command("exam-audit", _exam_audit, "train")
     errors = command("exam-errors", _exam_errors, "predictions", "train")
     errors.add_argument("--models", nargs="+", required=True, help="the prediction columns")
     concentration = command("exam-concentration", _exam_concentration, "importances")
     concentration.add_argument("--by", nargs="*", default=[], help="the columns that name a run")
+
+
+def _add_stream_commands(command: AddCommand) -> None:
+    deliveries = command("follow-deliveries", _follow_deliveries, "lines", "train")
+    loans = command("follow-loans", _follow_loans, "loans")
+    loans.add_argument("--train", metavar="PATH")
+    loans.add_argument("--rounds", type=int, default=BoostedTrees.rounds, help="boosting rounds of a new model")
+    metrics = command("follow-metrics", _follow_metrics, "log", "train")
+    blends = command("follow-blends", _follow_blends, "log")
+    blends.add_argument("--models", nargs="+", required=True, help="the models to wait for")
+    for stream in (deliveries, loans, metrics, blends):
+        stream.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "1 minute" or so')
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def command(name: str, job: Job, *tables: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        for table in tables:
+            added.add_argument(f"--{table}", required=True, metavar="PATH")
+        added.add_argument("--output", required=True, metavar="FOLDER")
+        return added
+
+    _add_training_commands(command)
+    _add_report_commands(command)
+    _add_stream_commands(command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     options.job(SparkSession.getActiveSession() or build_session(), options)
-    print(f"Reports are in {options.output}")
+    print(f"Results are in {options.output}")

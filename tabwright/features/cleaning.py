@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabwright.features.base import FeatureEstimator, FeatureTransformer
-from tabwright.functions.columns import columns
 from tabwright.functions.numeric import clamp, finite, steady_deviation, steady_mean
 from tabwright.operators.quantiles import Level, exact_level, quantiles
 
@@ -69,10 +68,10 @@ class Clipper(FeatureEstimator):
         names: Sequence[str],
         levels: Mapping[str, float] | None = None,
         default: float = DEFAULT_CLIP_LEVEL,
-        **options,
+        relative_error: float = 0.0,
     ) -> Self:
         """Clip each column to its quantiles 1 - q and q, with q from ``levels`` or else the ``default``."""
-        return cls({name: ClipRule.symmetric((levels or {}).get(name, default)) for name in names}, **options)
+        return cls({name: ClipRule.symmetric((levels or {}).get(name, default)) for name in names}, relative_error)
 
     def learn(self, df: DataFrame) -> ClipModel:
         rules = {name: self.rules[name] for name in self.usable(df, self.rules)}
@@ -82,14 +81,9 @@ class Clipper(FeatureEstimator):
 
 def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each column's finite values. Columns without any are left out."""
-    if not names:
-        return {}
-    statistics = df.agg(
-        *[F.struct(steady_mean(value), steady_deviation(value)) for value in map(finite, names)]
-    ).first()
-    return {
-        name: (mean, deviation) for name, (mean, deviation) in zip(names, statistics, strict=True) if mean is not None
-    }
+    aggregates = [F.array(steady_mean(value), steady_deviation(value)) for value in map(finite, names)]
+    found = zip(names, df.agg(*aggregates).first() if names else (), strict=True)
+    return {name: (mean, deviation) for name, (mean, deviation) in found if mean is not None}
 
 
 @dataclass(eq=False)
@@ -129,9 +123,8 @@ class ScaleModel(FeatureTransformer):
         scaled = {}
         for name in self.usable(df, self.centres_and_scales):
             centre, scale = self.centres_and_scales[name]
-            scaled[self.output.format(column=name)] = F.coalesce(
-                (finite(name) - F.lit(centre)) / scale, F.lit(self.fill)
-            )
+            value = (finite(name) - F.lit(centre)) / scale
+            scaled[self.output.format(column=name)] = F.coalesce(value, F.lit(self.fill))
         return df.withColumns(scaled)
 
 

@@ -60,19 +60,21 @@ class OneHotModel(FeatureTransformer):
         if self.strict and names:
             _reject_unknown(df, {name: F.when(self.slot(name).isNull(), category(name)) for name in names})
         slots = {name: f"__slot_{index}" for index, name in enumerate(names)}
-        wanted = [(slots[name], slot, feature) for name in names for slot, feature in self.features(name).items()]
-        stored = _column_names((feature for _, _, feature in wanted), df.columns)
-        encoded = df.withColumns({slots[name]: self.slot(name) for name in names}).selectExpr(
-            "*",
-            *[
-                f"int({source} <=> {slot}) AS {quoted(name)}"
-                for (source, slot, _), name in zip(wanted, stored, strict=True)
-            ],
+        features = {
+            f"int({slots[name]} <=> {slot})": feature for name in names for slot, feature in self.features(name).items()
+        }
+        stored = dict(zip(features, _column_names(features.values(), df.columns), strict=True))
+        real_names = {
+            name: column(name).alias(name, metadata={FEATURE_NAME: features[indicator]})
+            for indicator, name in stored.items()
+            if name != features[indicator]
+        }
+        return (
+            df.withColumns({slots[name]: self.slot(name) for name in names})
+            .selectExpr("*", *[f"{indicator} AS {quoted(name)}" for indicator, name in stored.items()])
+            .withColumns(real_names)
+            .drop(*slots.values(), *(names if self.drop_original else ()))
         )
-        for (_, _, feature), name in zip(wanted, stored, strict=True):
-            if name != feature:
-                encoded = encoded.withColumn(name, column(name).alias(name, metadata={FEATURE_NAME: feature}))
-        return encoded.drop(*slots.values(), *(names if self.drop_original else ()))
 
 
 def _column_names(features: Iterable[str], existing: Iterable[str]) -> list[str]:
@@ -111,11 +113,8 @@ class OneHotEncoder(FeatureEstimator):
 
     def learn(self, df: DataFrame) -> OneHotModel:
         names = self.usable(df, self.names)
-        found = (
-            long_form(df, {name: category(name) for name in names}).distinct().take(self.max_features + 1)
-            if names
-            else []
-        )
+        values = {name: category(name) for name in names}
+        found = long_form(df, values).distinct().take(self.max_features + 1) if values else []
         if len(found) > self.max_features:
             raise ValueError(f"{', '.join(names)} would need more than {self.max_features} indicator columns")
         vocabularies = {name: [] for name in names}
@@ -177,8 +176,7 @@ def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
     values = category_values(df, names).distinct()
     rows = few_rows(values, "category")
     if rows is None:
-        return CategoryLookup.of_table(
-            with_place(values, ["column_name"], ["category"]).withColumn("numbers", F.array(F.col("place") - 1))
-        )
+        placed = with_place(values, ["column_name"], ["category"])
+        return CategoryLookup.of_table(placed.withColumn("numbers", F.array(F.col("place") - 1)), names)
     positions = {name: count() for name in names}
     return CategoryLookup.of_entries((name, value, [next(positions[name])]) for name, value in rows)

@@ -11,6 +11,8 @@ from tabwright.functions.scores import is_probability, probability
 from tabwright.operators.joins import SideTable
 from tabwright.problem import Problem
 
+LOG_SCHEMA = "run_id bigint, model string, id bigint, probability double, scored_at timestamp_ntz"
+
 
 def with_labels(predictions: DataFrame, source: DataFrame, problem: Problem, how: str = "inner") -> DataFrame:
     """Add the usable label that ``source`` has for each id. With ``how="left"``, rows without one stay."""

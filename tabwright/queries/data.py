@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.features.base import Stage
 from tabwright.functions.scores import is_probability
-from tabwright.operators.alignment import is_complete, scores_by_model, with_labels
+from tabwright.operators.alignment import LOG_SCHEMA, is_complete, scores_by_model, with_labels
 from tabwright.plans import exam, loan
 from tabwright.plans.feature_tables import FeatureTables
 from tabwright.plans.inputs import by_split
@@ -21,7 +21,7 @@ SCHEMAS = {
     "loan_test": loan.TEST_SCHEMA,
     "loan_template": "id bigint, loan_paid_back double",
     "exam_predictions": "id bigint, fold int, birch double, oak double, pine double",
-    "loan_scores": "run_id bigint, model string, id bigint, probability double, scored_at timestamp_ntz",
+    "loan_scores": LOG_SCHEMA,
     "feature_importances": "run_id bigint, model string, feature string, importance double, importance_std double",
     "learning_curves": "fit_id bigint, round_no int, train_loss double, valid_loss double",
     "parameter_files": SAVES_SCHEMA,

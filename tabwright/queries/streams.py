@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.models.settings import BoostedTrees
-from tabwright.models.training import ModelSpec, train
 from tabwright.plans import exam, loan
+from tabwright.plans.loan_scoring import has_scorer, save_scorer, score_arrivals
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import SAVED_MODELS, SCHEMAS, load, output_folder, path_of
 from tabwright.queries.files import EXAM_TYPES, PARSED_LINES
@@ -48,14 +48,10 @@ def stream_loan_scoring(
 ) -> DataFrame:
     """Every arriving loan's repayment probability, from a saved model that the first run trains."""
     reports = ReportFolder(spark, output_folder(spark, output_dir, "scoring"))
-    if not reports.entry("model").versions():
-        labelled = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train"))
-        stages = [*loan.feature_stages(), loan.matrix_encoder(["ordinal"])]
-        spec = ModelSpec(settings, loan.VIEWS["ordinal"])
-        reports.save_model("model", train(labelled, loan.PROBLEM, stages, {"probability": spec}).pipeline)
-    scores = ScoreTable(spark, reports.path)
-    scores.follow(_stream(spark, data_dir, "loan_test"), reports.load_model("model")).awaitTermination()
-    return scores.read()
+    if not has_scorer(reports):
+        save_scorer(load(spark, data_dir, "loan_train"), reports, settings)
+    score_arrivals(_stream(spark, data_dir, "loan_test"), reports).awaitTermination()
+    return ScoreTable(spark, reports.path).read()
 
 
 def stream_score_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Saved JSON parameter files, and the table of each experiment's latest valid settings per model."""
 
 import json
+import math
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Any
@@ -19,23 +20,34 @@ TIMESTAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 _TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def read_saves(spark: SparkSession, path: str, experiment: str) -> DataFrame:
+    """The JSON parameter files under a path, as saves of one experiment."""
+    files = spark.read.text(path, wholetext=True)
+    save_id = F.xxhash64("_metadata.file_path", "value")
+    return files.select(
+        save_id.alias("save_id"), F.lit(experiment).alias("experiment"), F.col("value").alias("json_text")
+    )
+
+
 def _canonical_json(json_text: Column) -> Column:
     """The text rewritten with each key once, keeping its last value, or null unless it is one JSON document.
 
     Spark's own parser rejects repeated keys and overlooks whatever follows a document.
     """
 
+    def number(digits: str) -> float | None:
+        return float(digits) if math.isfinite(float(digits)) else None
+
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
     def rewrite(text: str | None) -> bytes | None:
         try:
-            # Handing NaN and Infinity to int rejects them, and a number beyond the doubles becomes null.
-            document = json.loads(text, parse_constant=int, parse_float=within_range, parse_int=within_range)
+            document = json.loads(text or "", parse_int=number, parse_float=number, parse_constant=reject)
             return json.dumps(document, ensure_ascii=False).encode(errors="replace")
-        except (TypeError, ValueError, RecursionError):
+        except (ValueError, RecursionError):
             return None
 
-    def within_range(digits: str) -> float | None:
-        return float(digits) if abs(float(digits)) < float("inf") else None
-
     @F.arrow_udf("string")
     def rewrite_all(texts: pa.Array) -> pa.Array:
         return pa.array(map(rewrite, texts.to_pylist()), pa.string())

@@ -1,9 +1,11 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tabwright.cli import main
+from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
 from tests.support import report, stored
 
@@ -61,3 +63,26 @@ def test_loan_jobs_survive_awkward_tables(odd_dir, tmp_path, job):
     chances = report(tmp_path, "submission")["loan_paid_back"]
     assert chances.dropna().between(0, 1).all()
     assert chances.isna().sum() == len(report(tmp_path, "unscored_ids")) == 6
+
+
+def test_a_written_table_loads_back_without_bad_lines(spark, small_dir, tmp_path):
+    exams = stored(small_dir, "exam_train")
+    exams.to_csv(tmp_path / "exams.csv", index=False)
+    run("exam-load --deliveries exams", tmp_path, tmp_path / "out", "csv")
+    written = ReportFolder(spark, str(tmp_path / "out"))
+    assert (written.read_table("rows").count(), written.read_table("quarantine").count()) == (len(exams), 0)
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("follow-deliveries --lines exam_csv_lines --train exam_train", "table"),
+        ("follow-loans --loans loan_test --train loan_train --rounds 1", "scores"),
+        ("follow-metrics --log loan_scores --train loan_train", "metrics"),
+        ("follow-blends --log loan_scores --models birch oak", "blends"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_stream_jobs_catch_up_and_stop(small_dir, tmp_path, command, table):
+    run(command, small_dir, tmp_path)
+    assert not pd.read_parquet(tmp_path / table).empty

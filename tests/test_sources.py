@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from tabwright import Problem, Task
 from tabwright.queries.files import run_summary_append
 from tabwright.sources.deliveries import load_lines, read_lines
-from tabwright.sources.parameters import SAVES_SCHEMA, ParameterStore
+from tabwright.sources.parameters import SAVES_SCHEMA, ParameterStore, read_saves
 from tabwright.sources.reports import ReportFolder, read_report
 from tabwright.sources.stored import KeyedTable
 from tabwright.sources.submission import write_submission
@@ -140,6 +140,14 @@ def test_an_older_save_never_overwrites_a_newer_one(spark, tmp_path):
     assert store.rejected.read().count() == 1
 
 
+def test_parameter_files_are_read_from_a_folder(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"{day}.json").write_text(save_text(day, oak={"depth": day}).replace(", ", ",\n"))
+    store = ParameterStore(spark, str(tmp_path / "store"))
+    store.merge(read_saves(spark, str(tmp_path), "trial"))
+    assert store.load("trial", ["oak"]) == {"oak": {"depth": 2}}
+
+
 def test_what_makes_a_save_invalid(spark, tmp_path):
     valid = save_text(1, oak={"depth": 1})
     reasons = {
