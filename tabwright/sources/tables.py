@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericTyp
 
 from tabwright.functions.columns import column, columns, long_form, require_columns
 from tabwright.functions.csv_fields import parsed, present
+from tabwright.runtime import scratch_folder
 from tabwright.sources.files import is_folder, list_names
 
 type Source = DataFrame | str
@@ -16,12 +17,16 @@ CSV_SUFFIXES = (".csv", ".csv.gz")
 
 
 def read_table(spark: SparkSession, source: Source, schema: str | None = None) -> DataFrame:
-    """A DataFrame, or a file or folder of Parquet or CSV. A ``schema`` selects, checks and widens its columns."""
-    if isinstance(source, str):
-        if _holds_csv(spark, source):
-            return read_csv(spark, source, schema)
-        source = spark.read.parquet(source)
-    return source if schema is None else conform(source, schema)
+    """A DataFrame, or a file or folder of Parquet or CSV. A ``schema`` selects, checks and widens its columns.
+
+    Jobs scan their input many times, so CSV is parsed once, into Parquet in the shared folder.
+    """
+    if isinstance(source, str) and _holds_csv(spark, source):
+        converted = scratch_folder(spark, "csv")
+        read_csv(spark, source, schema).write.parquet(converted)
+        source = converted
+    table = spark.read.parquet(source) if isinstance(source, str) else source
+    return table if schema is None else conform(table, schema)
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -53,12 +58,13 @@ def _fits(found: DataType, expected: DataType) -> bool:
     return found == expected
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """CSV files with headers. Missing-value tokens become null; a malformed line or number fails the job.
 
-    Without a ``schema``, types are inferred from all values. Files whose fields span lines need
-    ``multi_line``, and are then read by one task each.
+    Without a ``schema``, types are inferred from all values.
     """
+    # A file can be split among tasks only if no field spans lines, which an odd number of quotes gives away.
+    multi_line = not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
     raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
     if schema is None:
         values = long_form(raw, {name: column(name) for name in raw.columns})

@@ -33,13 +33,18 @@ def test_csv_types_are_inferred_after_missing_tokens_are_removed(spark, tmp_path
     assert sorted(map(tuple, rows.collect())) == [(1, None, 'say "hi", ok'), (2, 1.5, " None"), (3, None, None)]
 
 
+def test_a_quoted_field_may_span_lines(spark, tmp_path):
+    path = csv_file(tmp_path, "a.csv", 'id,note\n1,"two\nlines"\n2,one\n', "utf-8-sig")
+    assert values(read_table(spark, path), "note") == ["two\nlines", "one"]
+
+
 def test_a_declared_schema_is_checked(spark, tmp_path):
     path = csv_file(tmp_path, "a.csv", "size,id\nbig,1\n")
     assert values(read_table(spark, path, "id bigint"), "id") == [1]
     with pytest.raises(ValueError, match="missing columns: age"):
         read_table(spark, path, "id bigint, age bigint")
     with pytest.raises(PySparkException, match="size is no double: big"):
-        read_table(spark, path, "size double").collect()
+        read_table(spark, path, "size double")
     with pytest.raises(TypeError, match="size is string, not double"):
         read_table(spark, table(spark, "size string", ["1"]), "size double")
     assert read_table(spark, table(spark, "size int", [1]), "size double").dtypes == [("size", "double")]
