@@ -49,6 +49,8 @@ class ClipRule:
 
 @dataclass(eq=False)
 class ClipModel(FeatureTransformer):
+    """Clips each column to its lower and upper bound."""
+
     bounds: Mapping[str, Sequence[float | None]]
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -88,6 +90,8 @@ def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple
 
 @dataclass(eq=False)
 class FillModel(FeatureTransformer):
+    """Fills each column's gaps with one value."""
+
     fills: Mapping[str, float | None]
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -115,6 +119,8 @@ class MeanImputer(FeatureEstimator):
 
 @dataclass(eq=False)
 class ScaleModel(FeatureTransformer):
+    """Shifts and divides each column by fixed amounts."""
+
     centres_and_scales: Mapping[str, Sequence[float | None]]
     output: str
     fill: float | None

@@ -28,6 +28,8 @@ def _reject_unknown(df: DataFrame, unknown: Mapping[str, Column]) -> None:
 
 @dataclass(eq=False)
 class OneHotModel(FeatureTransformer):
+    """Adds the indicators of fixed vocabularies."""
+
     vocabularies: Mapping[str, Sequence[str]]
     output: str
     strict: bool
@@ -125,6 +127,8 @@ class OneHotEncoder(FeatureEstimator):
 
 @dataclass(eq=False)
 class OrdinalModel(FeatureTransformer):
+    """Adds positions in declared or learned orders."""
+
     names: Sequence[str]
     orders: Mapping[str, Sequence[str]]
     learned: CategoryLookup

@@ -1,8 +1,9 @@
 """Saving fitted dataclasses in MLlib's folder layout, so that they can be reloaded without the training rows."""
 
 import dataclasses
+import importlib
 import json
-from typing import Any, ClassVar
+from typing import Any
 
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -16,12 +17,6 @@ class Saveable(MLWritable, MLReadable):
     Everything but tables and MLlib models goes into one JSON document, however deeply it is nested.
     """
 
-    _kinds: ClassVar[dict[str, type["Saveable"]]] = {}
-
-    def __init_subclass__(cls):
-        super().__init_subclass__()
-        Saveable._kinds[_kind_name(cls)] = cls
-
     def write(self) -> MLWriter:
         return _Writer(self)
 
@@ -30,8 +25,12 @@ class Saveable(MLWritable, MLReadable):
         return _Reader()
 
 
-def _kind_name(kind: type) -> str:
-    return f"{kind.__module__}.{kind.__name__}"
+def _saveable_class(name: str) -> type[Saveable]:
+    module, _, short_name = name.rpartition(".")
+    kind = getattr(importlib.import_module(module), short_name)
+    if not issubclass(kind, Saveable):
+        raise TypeError(f"{name} is not a class that can be loaded")
+    return kind
 
 
 class _Writer(MLWriter):
@@ -47,7 +46,7 @@ class _Writer(MLWriter):
         if isinstance(value, Saveable):
             names = [field.name for field in dataclasses.fields(value)]
             fields = {name: self._describe(getattr(value, name), f"{path}/{name}") for name in names}
-            return {"class": _kind_name(type(value)), "fields": fields}
+            return {"class": f"{type(value).__module__}.{type(value).__name__}", "fields": fields}
         if isinstance(value, list) and any(isinstance(item, MLWritable) for item in value):
             return {"items": [self._describe(item, f"{path}/{index}") for index, item in enumerate(value)]}
         if isinstance(value, DataFrame):
@@ -66,9 +65,8 @@ class _Reader(MLReader):
     def _restore(self, description: dict[str, Any], path: str) -> Any:
         match description:
             case {"class": kind, "fields": fields}:
-                return Saveable._kinds[kind](
-                    **{name: self._restore(field, f"{path}/{name}") for name, field in fields.items()}
-                )
+                restored = {name: self._restore(field, f"{path}/{name}") for name, field in fields.items()}
+                return _saveable_class(kind)(**restored)
             case {"items": items}:
                 return [self._restore(item, f"{path}/{index}") for index, item in enumerate(items)]
             case {"stored": "table"}:

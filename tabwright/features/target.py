@@ -22,6 +22,8 @@ _LABEL = "__label"
 
 @dataclass(eq=False)
 class TargetModel(FeatureTransformer):
+    """Adds target codes: from all training rows for new rows, and from earlier rows only for training rows."""
+
     names: Sequence[str]
     label: str
     id_col: str

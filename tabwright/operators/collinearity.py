@@ -18,10 +18,11 @@ from tabwright.runtime import local_table
 
 MODERATE_VIF = 5.0
 HIGH_VIF = 10.0
-# A feature is exactly collinear when the others leave less than this share of its variance unexplained.
-COLLINEAR_RESIDUE = 1e-9
-# Directions of the correlation matrix that are this much weaker than its strongest are rounding noise.
+COLLINEAR_VIF = 1e9
+# A direction of the correlation matrix that is this much weaker than the strongest is an exact dependency,
+# and a feature with a smaller share in such directions than DEPENDENCY_SHARE has it only through rounding.
 RANK_TOLERANCE = 1e-13
+DEPENDENCY_SHARE = 1e-12
 # The tasks' summaries are merged down to at most this many before they are collected.
 MERGE_GROUPS = 64
 
@@ -98,10 +99,12 @@ class FeatureMoments:
 
     def most_correlated(self, target: str, k: int = 30) -> DataFrame:
         """The ``k`` other features with the largest absolute ``correlation`` to ``target``; ties go by name."""
-        correlations = zip(
-            self.features, _cosines(self.moments.products)[self.features.index(target)].tolist(), strict=True
-        )
-        defined = [(feature, value) for feature, value in correlations if feature != target and not math.isnan(value)]
+        correlations = _cosines(self.moments.products)[self.features.index(target)].tolist()
+        defined = [
+            (feature, value)
+            for feature, value in zip(self.features, correlations, strict=True)
+            if feature != target and not math.isnan(value)
+        ]
         strongest = sorted(defined, key=lambda entry: (-round(abs(entry[1]), TIE_DECIMALS), entry[0]))[:k]
         rows = [(feature, place, value) for place, (feature, value) in enumerate(strongest, 1)]
         return local_table(self.spark, rows, "feature string, place int, correlation double")
@@ -114,22 +117,23 @@ class FeatureMoments:
         n, means, products = self.moments
         similarity = _cosines(products if intercept else products + n * np.outer(means, means))
         usable = np.flatnonzero(np.isfinite(similarity.diagonal()))
-        rows = [
-            (
-                feature,
-                n,
-                *(_inflation(similarity, slot, usable[usable != slot]) if slot in usable else (None, "not_computable")),
-            )
-            for slot, feature in enumerate(self.features)
-        ]
+        factors = dict(zip(usable.tolist(), _inflation_factors(similarity[np.ix_(usable, usable)]), strict=True))
+        rows = [(feature, n, *_rated(factors.get(slot))) for slot, feature in enumerate(self.features)]
         return local_table(self.spark, rows, "feature string, n bigint, vif double, level string")
 
 
-def _inflation(similarity: np.ndarray, slot: int, others: np.ndarray) -> tuple[float | None, str]:
-    shared = similarity[others, slot]
-    coefficients = np.linalg.lstsq(similarity[np.ix_(others, others)], shared, rcond=RANK_TOLERANCE)[0]
-    unexplained = 1 - float(shared @ coefficients)
-    if unexplained < COLLINEAR_RESIDUE:
+def _inflation_factors(similarity: np.ndarray) -> list[float]:
+    """The diagonal of the inverse, or infinity for a feature that takes part in an exact dependency."""
+    strengths, directions = np.linalg.eigh(similarity)
+    is_dependency = strengths < RANK_TOLERANCE * strengths.max(initial=0)
+    shares = np.square(directions)
+    factors = shares[:, ~is_dependency] @ (1 / strengths[~is_dependency])
+    return np.where(shares[:, is_dependency].sum(axis=1) > DEPENDENCY_SHARE, np.inf, factors).tolist()
+
+
+def _rated(vif: float | None) -> tuple[float | None, str]:
+    if vif is None:
+        return None, "not_computable"
+    if vif > COLLINEAR_VIF:
         return None, "high"
-    vif = 1 / unexplained
     return vif, "low" if vif < MODERATE_VIF else "moderate" if vif < HIGH_VIF else "high"

@@ -12,6 +12,8 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Generated code that does not compile should fail a test, not quietly run slower.
+        "spark.sql.codegen.fallback": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

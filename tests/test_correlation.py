@@ -75,6 +75,16 @@ def test_variance_inflation_equals_separate_regressions(spark, intercept):
         )
 
 
+def test_a_dependency_shows_across_scales_and_leaves_the_other_features_exact(spark):
+    large, small, noise = np.random.default_rng(15).normal(size=(3, 300)) * [[1e5], [1], [1]]
+    rows = table(
+        spark, "large double, small double, total double, other double", large, small, large + small, small + noise
+    )
+    expected = np.linalg.inv(np.corrcoef([large, small, small + noise]))[2, 2]
+    found = FeatureMoments.of(rows, rows.columns).variance_inflation()
+    assert [row.vif for row in found.collect()] == [None, None, None, pytest.approx(expected, rel=1e-9)]
+
+
 def test_an_exact_sum_is_collinear_with_its_terms_only(spark, small_dir):
     found = {
         row.feature: (row.vif is None, row.level) for row in correlations.variance_inflation(spark, small_dir).collect()
