@@ -53,7 +53,7 @@ class SlottedScores:
     """Scores side by side where model names are not known beforehand and differ between groups.
 
     ``rosters`` lists each group's ``models`` in code point order. ``rows`` has one row per group and
-    id, with the group's ``n_models`` and its k-th model's score in the k-th of the columns ``slots``.
+    id, with the score of the group's k-th model in the k-th of the columns ``slots``.
     """
 
     rows: DataFrame
@@ -61,7 +61,7 @@ class SlottedScores:
     slots: list[str]
 
 
-def scores_by_slot(log: DataFrame, by: Sequence[str], keys: Sequence[str] = ("id",)) -> SlottedScores:
+def scores_by_slot(log: DataFrame, by: Sequence[str], id_col: str = "id") -> SlottedScores:
     """Line up the valid scores of all the models that occur in each group."""
     log = log.where(is_probability("probability"))
     rosters = SideTable.of(
@@ -74,8 +74,8 @@ def scores_by_slot(log: DataFrame, by: Sequence[str], keys: Sequence[str] = ("id
     slots = [f"slot_{slot}" for slot in range(max(2, width))]
     rows = (
         rosters.attach(log, by, "inner")
-        .withColumns({"slot": F.expr("array_position(models, model) - 1"), "n_models": F.size("models")})
-        .groupBy(*columns([*by, *keys]), "n_models")
+        .withColumn("slot", F.expr("array_position(models, model) - 1"))
+        .groupBy(*columns([*by, id_col]))
         .agg(*[F.expr(f"max(IF(slot = {slot}, probability, NULL)) AS {name}") for slot, name in enumerate(slots)])
     )
     return SlottedScores(rows, rosters, slots)

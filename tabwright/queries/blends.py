@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.functions.scores import blended, predicted_class
-from tabwright.operators.alignment import with_labels
 from tabwright.operators.auc_weights import auc_weights
 from tabwright.operators.blending import inverse_loss_weights, model_correlations, rmse_weights
 from tabwright.operators.log_loss_weights import log_loss_weights
@@ -68,8 +67,8 @@ def blend_weights_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blend_weights_inverse_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's models, weighted in inverse proportion to their log loss on the loans that all of them scored."""
-    log = with_labels(load(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train"), loan.PROBLEM)
-    return inverse_loss_weights(log, loan.PROBLEM.label, RUN)
+    log, loans = load(spark, data_dir, "loan_scores"), load(spark, data_dir, "loan_train")
+    return inverse_loss_weights(log, loans, loan.PROBLEM, RUN)
 
 
 INVERSE_LOSS_WEIGHTS_SQL = f"""

@@ -137,6 +137,7 @@ class _OddRows(random.Random):
                         0.7 if (run, model) == (6, "pine") else self.choice([self.number(0, 1), self.number(0, 1, 3)])
                     )
                     yield run, model, 3 * key - 50, usual, START + timedelta(minutes=self.randint(0, 4000))
+        yield 1, "knows no labelled loan", -999, 0.5, START
 
     def importances(self):
         names = [
