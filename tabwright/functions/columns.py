@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,3 +78,9 @@ def long_form(
     if not values:
         raise ValueError("at least one column is needed")
     return df.unpivot(columns(keep), [entry.alias(key) for key, entry in values.items()], name, value)
+
+
+def stacked(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Several tables as one, with the key of each in the column ``name``. A column that a table lacks is null there."""
+    named = (table.select(F.lit(key).alias(name), "*") for key, table in tables.items())
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)

@@ -1,8 +1,7 @@
 """Fitting feature stages on the training rows, and storing the train and test tables that models read."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tabwright.features.base import FittedStages, Stage, fit_stages
 from tabwright.features.routing import View, view_columns
-from tabwright.functions.columns import feature_name, is_categorical, literal, quoted
+from tabwright.functions.columns import column, columns, feature_name, is_categorical
 from tabwright.problem import Problem
-from tabwright.runtime import checkpoint, concurrently
+from tabwright.runtime import checkpoint, concurrently, local_table
 from tabwright.sources.reports import ReportFolder
 
 
@@ -30,45 +29,44 @@ class FeatureTables:
         fitted, prepared = fit_stages(stages, train)
         return cls(fitted, prepared, fitted.transform(test))
 
+    @property
+    def splits(self) -> dict[str, DataFrame]:
+        return {"train": self.train, "test": self.test}
+
     def write(self, output_dir: str) -> Self:
         """Store both as the tables ``train`` and ``test``, and return the stored ones."""
-        written = ReportFolder(self.train.sparkSession, output_dir).write_tables(
-            {"train": self.train, "test": self.test}
-        )
-        return type(self)(self.fitted, **written)
+        return replace(self, **ReportFolder(self.train.sparkSession, output_dir).write_tables(self.splits))
+
+    def materialized(self) -> Self:
+        """The same tables computed once, for when several views are to be made of features that need a shuffle."""
+        train, test = concurrently(self.train.sparkSession, checkpoint, self.splits.values())
+        return replace(self, train=train, test=test)
 
     def view(self, view: View, problem: Problem) -> Self:
         """Only the view's features, in one order for both, with the id and for train the label."""
-        features = view_columns(self.train, view, problem.reserved)
-        train = self.train.selectExpr(*map(quoted, [*problem.id_and_label, *features]))
-        return type(self)(self.fitted, train, self.test.selectExpr(*map(quoted, [problem.id_col, *features])))
+        features = columns(view_columns(self.train, view, problem.reserved))
+        row_id, label = columns(problem.id_and_label)
+        return replace(
+            self, train=self.train.select(row_id, label, *features), test=self.test.select(row_id, *features)
+        )
 
-    def materialized(self) -> Self:
-        """The same tables computed once, for when several views or reports are to be made of them."""
-        return type(self)(self.fitted, *concurrently(self.train.sparkSession, checkpoint, [self.train, self.test]))
+    def write_views(self, views: Mapping[str, View], problem: Problem, output_dir: str) -> dict[str, Self]:
+        """Store each view's train and test table in a subfolder of its name, and return the stored ones."""
 
-    def write_views(self, views: Mapping[str, View], problem: Problem, output_dir: str) -> None:
-        """Store each view's train and test table in a subfolder of its name."""
-        concurrently(
-            self.train.sparkSession, lambda name: self.view(views[name], problem).write(f"{output_dir}/{name}"), views
-        )
+        def write_view(name: str) -> Self:
+            return self.view(views[name], problem).write(f"{output_dir}/{name}")
+
+        return dict(zip(views, concurrently(self.train.sparkSession, write_view, views), strict=True))
 
     def inventory(self, problem: Problem) -> DataFrame:
         """Each ``feature`` with its ``role``, and the rows ``n_train`` and ``n_test`` in which it is not null."""
         fields = [field for field in self.test.schema if field.name not in problem.reserved]
-        counts = f"posexplode(array({', '.join(f'count({quoted(field.name)})' for field in fields)})) AS (slot, n)"
-        per_split = [
-            table.selectExpr(f"'{split}' AS split", counts)
-            for split, table in (("train", self.train), ("test", self.test))
-        ]
-        described = [
-            {"feature": feature_name(field), "role": "categorical" if is_categorical(field) else "numeric"}
-            for field in fields
-        ]
-        return (
-            reduce(DataFrame.union, per_split)
-            .groupBy("slot")
-            .agg(*[F.expr(f"sum(IF(split = '{split}', n, 0)) AS n_{split}") for split in ("train", "test")])
-            .withColumn("described", literal(described, "array<struct<feature: string, role: string>>")[F.col("slot")])
-            .select("described.*", "n_train", "n_test")
+        counts = [F.count(column(field.name)) for field in fields]
+        per_split = concurrently(
+            self.train.sparkSession, lambda table: table.agg(*counts).first(), self.splits.values()
         )
+        rows = [
+            (feature_name(field), "categorical" if is_categorical(field) else "numeric", n_train, n_test)
+            for field, n_train, n_test in zip(fields, *per_split, strict=True)
+        ]
+        return local_table(self.train.sparkSession, rows, "feature string, role string, n_train bigint, n_test bigint")

@@ -1,12 +1,12 @@
 """The three tables of a prediction task, and the last step that every training job shares."""
 
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import stacked
 from tabwright.problem import Problem
 from tabwright.runtime import checkpoint
 from tabwright.sources.reports import ReportFolder
@@ -38,6 +38,5 @@ class Inputs:
 
 
 def by_split(**splits: DataFrame) -> DataFrame:
-    """Several tables as one, with the name of each in ``split``. A column that a table lacks is null there."""
-    named = (table.select(F.lit(name).alias("split"), "*") for name, table in splits.items())
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    """The given tables as one, with the name of each in the column ``split``."""
+    return stacked(splits, "split")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.encoding import OneHotModel
-from tabwright.functions.columns import feature_name, literal
+from tabwright.functions.columns import feature_name, stacked
 from tabwright.plans import exam, loan
 from tabwright.plans.feature_tables import FeatureTables
 from tabwright.plans.inputs import by_split
@@ -97,13 +97,10 @@ EXAM_FEATURE_VALUES = f"""(
 
 def exam_model_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the native and the numeric view of the exam features, and return what each view holds."""
-    tables = _exam_tables(spark, data_dir).materialized()
-    tables.write_views(exam.VIEWS, exam.PROBLEM, output_folder(spark, output_dir, "exam-views"))
-    views = {
-        feature_name(field): [name for name, view in exam.VIEWS.items() if view(field)] for field in tables.test.schema
-    }
-    view_names = literal(views, "map<string, array<string>>")[F.col("feature")]
-    return tables.inventory(exam.PROBLEM).select(F.explode(view_names).alias("view_name"), "*")
+    folder = output_folder(spark, output_dir, "exam-views")
+    written = _exam_tables(spark, data_dir).write_views(exam.VIEWS, exam.PROBLEM, folder)
+    inventories = {name: view.inventory(exam.PROBLEM) for name, view in written.items()}
+    return stacked(inventories, "view_name")
 
 
 EXAM_MODEL_VIEWS_SQL = f"""
@@ -148,9 +145,8 @@ LOAN_FEATURE_TABLE_SQL = f"""
 def loan_model_matrices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the three loan matrices for train and test. Returns all blocks of the test rows, indicators as a list."""
     features = _loan_tables(spark, data_dir)
-    encoded = FeatureTables.build(
-        [loan.matrix_encoder()], loan.PROBLEM.labelled(features.train), features.test
-    ).materialized()
+    labelled = loan.PROBLEM.labelled(features.train)
+    encoded = FeatureTables.build([loan.matrix_encoder()], labelled, features.test).materialized()
     encoded.write_views(loan.VIEWS, loan.PROBLEM, output_folder(spark, output_dir, "loan-matrices"))
     active = encoded.fitted.find(OneHotModel).active_features()
     shown = [name for name in encoded.test.columns if name.startswith(("num__", "cat__", "ordinal__", "target__"))]

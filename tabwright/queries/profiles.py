@@ -1,12 +1,10 @@
 """Profiles and distributions of the exam and loan tables."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabwright.functions.columns import numeric_columns
+from tabwright.functions.columns import numeric_columns, stacked
 from tabwright.operators import distributions, outliers, profile
 from tabwright.plans import exam, loan
 from tabwright.plans.exploration import explore_classification, explore_regression
@@ -21,10 +19,8 @@ INPUT_TABLES = ("exam_train", "exam_test", "exam_template", "loan_train", "loan_
 def _per_table(
     spark: SparkSession, data_dir: str, tables: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    def named_summary(name: str) -> DataFrame:
-        return summarise(load(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-
-    return reduce(DataFrame.unionByName, concurrently(spark, named_summary, tables))
+    summaries = concurrently(spark, lambda name: summarise(load(spark, data_dir, name)), tables)
+    return stacked(dict(zip(tables, summaries, strict=True)), "table_name")
 
 
 def _declared_columns(tables: Sequence[str]) -> list[tuple[str, ...]]:

@@ -37,9 +37,8 @@ class ReportFolder:
         """Write UTF-8 CSV files with headers, if asked in one folder per value of a column. Returns their path."""
         writer = df.write
         if folder_per:
-            writer = df.withColumn(
-                f"by_{folder_per}", _folder_name(text(folder_per))
-            ).write.partitionBy(f"by_{folder_per}")
+            folder = f"by_{folder_per}"
+            writer = df.withColumn(folder, _folder_name(text(folder_per))).write.partitionBy(folder)
         return self.entry(name).publish(writer.options(**CSV_DIALECT).csv)
 
     def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> str:

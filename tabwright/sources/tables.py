@@ -79,9 +79,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def _typed(field: StructField) -> Column:
     value = present(column(field.name))
     complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)
-    return F.when(
-        value.isNotNull(), F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))
-    ).alias(field.name)
+    checked = F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))
+    return F.when(value.isNotNull(), checked).alias(field.name)
 
 
 def inferred_types(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -48,10 +48,9 @@ class DeliveredTable:
             with cached(parse_lines(batch, self.schema, self.id_col)) as parsed:
                 good = parsed.where(IS_OK)
                 delivered = SideTable.of(good.select(column(self.id_col)).distinct())
-                known = delivered.attach(
-                    original_ids, [self.id_col], "left_semi"
-                ).withColumn("origin", F.lit("updated"))
-                changes = good.join(known, self.id_col, "left").fillna("inserted", ["origin"])
+                known = delivered.attach(original_ids, [self.id_col], "left_semi")
+                origins = known.withColumn("origin", F.lit("updated"))
+                changes = good.join(origins, self.id_col, "left").fillna("inserted", ["origin"])
                 self._table(batch.sparkSession).merge(changes.select(*columns(copy.columns)))
                 self._quarantine(batch.sparkSession).merge(bad_lines(parsed, self.schema))
 

@@ -160,16 +160,11 @@ class _OddRows(random.Random):
                     yield run, model, feature, 0.0 if run == 5 else self.number(0, 0.3), self.number(0, 1, 17)
 
     def curves(self):
-        for fit in range(8):
-            for number in self.sample(
-                range(1, 25_000 if fit == 0 else 500), self.choice([1, 12, 400]) if fit else 3000
-            ):
-                yield (
-                    fit,
-                    number,
-                    1.0,
-                    1 - min(number, 20_040) / 1e5 if fit == 0 else self.number(0, 9) if fit < 7 else NAN,
-                )
+        for number in self.sample(range(1, 25_000), 3000):
+            yield 0, number, 1.0, 1 - min(number, 20_040) / 1e5
+        for fit in range(1, 8):
+            for number in self.sample(range(1, 500), self.choice([1, 12, 400])):
+                yield fit, number, 1.0, self.number(0, 9) if fit < 7 else NAN
 
     def saves(self):
         for save in range(60):
@@ -192,9 +187,8 @@ class _OddRows(random.Random):
                 "additional_info": self.choice([None, {"cv_scores": {"oak": {"mean": 0.5}, "Oak": {"mean": "0.5"}}}]),
             }
             text = json.dumps(document)
-            yield save, f"trial-{save % 9}", self.choice(
-                [text] * 9 + [None, "", text[:-9], text + "}", f"[{text}]", f"<<<<<<<\n{text}"]
-            )
+            damaged = [None, "", text[:-9], text + "}", f"[{text}]", f"<<<<<<<\n{text}"]
+            yield save, f"trial-{save % 9}", self.choice([text] * 9 + damaged)
 
     def lines(self):
         for file in range(3):

@@ -66,13 +66,8 @@ def test_no_grid_point_beats_the_quadratic_minimum(seed, floor, scale):
     gram, equal = residuals @ residuals.T, np.full(3, 1 / 3)
     weights = minimise_quadratic(gram, gram @ equal, equal, np.full(3, floor))
     assert_feasible(weights, floor)
-    assert (
-        np.square(weights @ residuals)
-        .sum() <= np.square(weight_grid(40, floor) @ residuals)
-        .sum(axis=1)
-        .min() * (1 + 1e-9)
-        + 1e-12
-    )
+    best_on_grid = np.square(weight_grid(40, floor) @ residuals).sum(axis=1).min()
+    assert np.square(weights @ residuals).sum() <= best_on_grid * (1 + 1e-9) + 1e-12
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
@@ -117,11 +112,8 @@ def test_rmse_weights_of_the_awkward_predictions(spark, odd_dir):
     for row in blends.blend_weights_rmse(spark, odd_dir).collect():
         assert_feasible(weights_in(row), row.min_weight)
         assert (row.n, row.rmse) == (len(rows), pytest.approx(rmse(rows["actual"], weights_in(row) @ predictions)))
-        assert (
-            row.rmse <= min(
-                rmse(rows["actual"], blend) for blend in weight_grid(30, row.min_weight) @ predictions
-            ) * (1 + 1e-12)
-        )
+        rivals = [rmse(rows["actual"], blend) for blend in weight_grid(30, row.min_weight) @ predictions]
+        assert row.rmse <= min(rivals) * (1 + 1e-12)
 
 
 def complete_runs(data_dir):
@@ -150,9 +142,8 @@ def test_auc_weights_of_every_run(spark, request, folder):
         scores, labels = runs[row.run_id]
         assert_feasible(weights_in(row), 0)
         assert row.auc == pytest.approx(pairwise_auc(labels, blend_in_order(weights_in(row), scores)), abs=1e-12)
-        assert (
-            row.auc >= max(pairwise_auc(labels, blend_in_order(weights, scores)) for weights in weight_grid(10)) - 1e-12
-        )
+        rivals = [pairwise_auc(labels, blend_in_order(weights, scores)) for weights in weight_grid(10)]
+        assert row.auc >= max(rivals) - 1e-12
 
 
 @pytest.fixture

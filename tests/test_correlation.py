@@ -55,9 +55,8 @@ def test_high_correlations_list_each_pair_once(spark):
 def test_moments_merge_across_tasks_without_losing_precision(spark):
     noise = np.random.default_rng(6).normal(size=(2, 500))
     rows = table(spark, "far double, tiny double, flat double", 1e9 + noise[0], noise.sum(axis=0) * 1e-12, [0.1] * 500)
-    found = frame(
-        FeatureMoments.of(rows.repartition(7), rows.columns).matrix()
-    ).set_index(["feature_1", "feature_2"])["correlation"]
+    matrix = frame(FeatureMoments.of(rows.repartition(7), rows.columns).matrix())
+    found = matrix.set_index(["feature_1", "feature_2"])["correlation"]
     assert found["far", "tiny"] == pytest.approx(np.corrcoef(noise[0], noise.sum(axis=0))[0, 1], abs=1e-6)
     assert found["flat"].isna().all()
 
@@ -98,8 +97,5 @@ def test_an_exact_sum_is_collinear_with_its_terms_only(spark, small_dir):
 
 
 def test_inflation_is_not_computable_without_complete_rows(spark, odd_dir):
-    assert (
-        {
-            (row.n, row.vif, row.level) for row in correlations.variance_inflation(spark, odd_dir).collect()
-        } == {(0, None, "not_computable")}
-    )
+    found = correlations.variance_inflation(spark, odd_dir).collect()
+    assert {(row.n, row.vif, row.level) for row in found} == {(0, None, "not_computable")}

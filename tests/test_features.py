@@ -21,11 +21,8 @@ from tests.support import frame, numbered, stored, values
     ],
 )
 def test_clipping_caps_first_and_floors_last(spark, rule, expected):
-    assert (
-        values(
-            Clipper({"x": rule}).fit_transform(numbered(spark, "x double", [1, 2, 3, 4, 100, None])), "x"
-        ) == expected
-    )
+    rows = numbered(spark, "x double", [1, 2, 3, 4, 100, None])
+    assert values(Clipper({"x": rule}).fit_transform(rows), "x") == expected
 
 
 def test_new_rows_are_filled_and_scaled_with_training_statistics(spark):
@@ -60,9 +57,8 @@ def test_generated_names():
 
 def test_an_interaction_can_build_on_an_earlier_one(spark):
     chained = Interactions([("a", "b"), ("a_add_b_fe", "b")], ["add", "multiply"])
-    assert (
-        values(chained.transform(numbered(spark, "a bigint, b bigint", [2**62], [4])), "a_add_b_fe_x_b_fe") == [2.0**64]
-    )
+    rows = numbered(spark, "a bigint, b bigint", [2**62], [4])
+    assert values(chained.transform(rows), "a_add_b_fe_x_b_fe") == [2.0**64]
 
 
 @pytest.mark.parametrize(
@@ -115,11 +111,8 @@ def test_missing_columns_fail_unless_they_are_to_be_skipped(spark):
     ],
 )
 def test_bins_of_edge_cases(spark, strategy, numbers, expected):
-    assert (
-        values(
-            Binner(["x"], strategy=strategy).fit_transform(numbered(spark, "x double", numbers)), "x_binned"
-        ) == expected
-    )
+    binned = Binner(["x"], strategy=strategy).fit_transform(numbered(spark, "x double", numbers))
+    assert values(binned, "x_binned") == expected
 
 
 def plain_kmeans(numbers):

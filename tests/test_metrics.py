@@ -88,11 +88,8 @@ def test_error_options(spark):
 
 
 def test_equal_errors_all_reach_their_own_threshold(spark):
-    assert (
-        high_errors(
-            numbered(spark, "y double, m double", [0.1] * 30, [0] * 30).repartition(4), "y", ["m"]
-        ).count() == 30
-    )
+    rows = numbered(spark, "y double, m double", [0.1] * 30, [0] * 30).repartition(4)
+    assert high_errors(rows, "y", ["m"]).count() == 30
 
 
 def test_the_lists_of_a_single_run(spark):
@@ -101,9 +98,8 @@ def test_the_lists_of_a_single_run(spark):
     )
     statistics = concentration(lists)
     first = statistics.where("model = 'm'").first()
-    assert (
-        (first.top_1_ratio, first.gini_coefficient, first.entropy, first.normalized_entropy) == (50, 0.375, 1.5, 0.75)
-    )
+    assert (first.top_1_ratio, first.gini_coefficient) == (50, 0.375)
+    assert (first.entropy, first.normalized_entropy) == (1.5, 0.75)
     totals = category_totals(common_features(lists), [NameRule("original", equals=["a"])])
     assert {row.finding: row.value for row in findings(statistics, totals).collect()} == {
         "top_1_warning": 75,

@@ -67,11 +67,8 @@ def test_a_folder_of_deliveries_is_split_into_rows_and_quarantine(spark, tmp_pat
 
 def test_reports_from_elsewhere_may_have_a_byte_order_mark(spark, tmp_path):
     csv_file(tmp_path, "a.csv", '"feature",importance\r\nNA,0.5\r\n', "utf-8-sig")
-    assert (
-        list(
-            map(tuple, read_report(spark, str(tmp_path), "feature string, importance double").collect())
-        ) == [("NA", 0.5)]
-    )
+    (row,) = read_report(spark, str(tmp_path), "feature string, importance double").collect()
+    assert tuple(row) == ("NA", 0.5)
 
 
 def test_a_new_report_replaces_the_old_one_for_readers(spark, tmp_path):

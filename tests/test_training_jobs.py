@@ -47,17 +47,12 @@ def test_exam_job(spark, medium_dir, tmp_path):
     assert len(known) == stored(medium_dir, "exam_train")["exam_score"].count()
     assert np.ptp(known["fold"].value_counts()) <= 1
     assert max(rmse(known["y"], known[model]) for model in models) < GOOD_RMSE_SHARE * known["y"].std()
-    assert (
-        rmse(known["y"], known["blend"]) <= min(
-            rmse(known["y"], known[models] @ weights) for weights in weight_grid(10, 0.33)
-        )
-        + 1e-9
-    )
+    rivals = [rmse(known["y"], known[models] @ weights) for weights in weight_grid(10, 0.33)]
+    assert rmse(known["y"], known["blend"]) <= min(rivals) + 1e-9
     assert_submitted(rows, medium_dir, "exam", "exam_score", tmp_path)
 
-    assert (
-        report(tmp_path, "feature_importance").groupby("model")["importance"].sum().tolist() == pytest.approx([1, 1, 1])
-    )
+    totals = report(tmp_path, "feature_importance").groupby("model")["importance"].sum()
+    assert totals.tolist() == pytest.approx([1, 1, 1])
     assert "study_hours" in set(report(tmp_path, "common_features")["feature"])
     assert report(tmp_path, "high_errors").groupby("model").size().to_dict() == dict.fromkeys([*models, "blend"], 100)
     (entry,) = StoredTable(spark, f"{tmp_path}/history").read().collect()
@@ -125,9 +120,8 @@ def test_cross_validated_probabilities(spark, medium_dir, tmp_path):
     aucs = [pairwise_auc(fold["label"], fold["probability"]) for _, fold in known.groupby("fold")]
     assert reported["fold_score"].tolist() == pytest.approx(aucs)
     assert reported["fold_std"].tolist() == pytest.approx([np.std(aucs)] * 5)
-    assert (
-        GOOD_AUC <= reported["pooled_score"].max() == pytest.approx(pairwise_auc(known["label"], known["probability"]))
-    )
+    (pooled,) = reported["pooled_score"].unique()
+    assert GOOD_AUC <= pooled == pytest.approx(pairwise_auc(known["label"], known["probability"]))
 
 
 def test_learning_curve(spark, medium_dir, tmp_path):
@@ -166,11 +160,8 @@ def test_the_winning_family_is_refitted_and_saved(spark, medium_dir, tmp_path):
 def test_split_gain_ranks_effort_above_background(spark, medium_dir, tmp_path):
     rows = run(training.tree_importance, spark, medium_dir, tmp_path).set_index("feature")
     assert rows.filter(like="fold_").sum().tolist() == pytest.approx([1] * 5)
-    assert (
-        rows["importance"][
-            ["study_hours", "class_attendance"]
-        ].min() > rows["importance"][["gender", "internet_access"]].max()
-    )
+    gains = rows["importance"]
+    assert gains[["study_hours", "class_attendance"]].min() > gains[["gender", "internet_access"]].max()
     assert report(tmp_path, "feature_importance")["importance"].is_monotonic_decreasing
 
 
