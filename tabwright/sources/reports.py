@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.features.base import FittedStages
+from tabwright.functions.columns import ColumnOrName, columns
 from tabwright.functions.text import text
 from tabwright.runtime import concurrently, local_table
 from tabwright.sources.versions import VersionedFolder
@@ -33,23 +34,28 @@ class ReportFolder:
     def entry(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
-    def write_csv(self, name: str, df: DataFrame, folder_per: str | None = None) -> str:
-        """Write UTF-8 CSV files with headers, if asked in one folder per value of a column. Returns their path."""
-        writer = df.write
+    def write_csv(
+        self, name: str, df: DataFrame, folder_per: str | None = None, order: Sequence[ColumnOrName] = ()
+    ) -> str:
+        """Write UTF-8 CSV files with headers, if asked in one folder per value of a column. Returns their path.
+
+        With an ``order``, each folder gets a single sorted file, so give one only for reports of bounded size.
+        """
+        folders = [f"by_{folder_per}"] if folder_per else []
         if folder_per:
-            folder = f"by_{folder_per}"
-            writer = df.withColumn(folder, _folder_name(text(folder_per))).write.partitionBy(folder)
-        return self.entry(name).publish(writer.options(**CSV_DIALECT).csv)
+            df = df.withColumn(folders[0], _folder_name(text(folder_per)))
+        if order:
+            # The writer keeps an order only if it begins with the folder.
+            df = df.repartition(1).sortWithinPartitions(*columns([*folders, *order]))
+        return self.entry(name).publish(df.write.partitionBy(*folders).options(**CSV_DIALECT).csv)
 
     def write_rows(self, name: str, rows: Iterable[Sequence], schema: str) -> str:
         """Write a few rows that are already at hand as one CSV file."""
         return self.write_csv(name, local_table(self.spark, rows, schema).coalesce(1))
 
-    def write_csvs(self, reports: Mapping[str, DataFrame], folder_per: Mapping[str, str] | None = None) -> None:
-        """Write several reports side by side. ``folder_per`` gives the splitting column of those that have one."""
-        concurrently(
-            self.spark, lambda name: self.write_csv(name, reports[name], (folder_per or {}).get(name)), reports
-        )
+    def write_csvs(self, reports: Mapping[str, DataFrame]) -> None:
+        """Write several reports side by side."""
+        concurrently(self.spark, lambda name: self.write_csv(name, reports[name]), reports)
 
     def build_csvs(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Compute and write several independent reports side by side. Returns each as read back from its files."""

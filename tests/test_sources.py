@@ -78,6 +78,12 @@ def test_a_new_report_replaces_the_old_one_for_readers(spark, tmp_path):
         assert values(reports.read_csv("lists", schema), "model") == models
 
 
+def test_a_report_keeps_its_order_within_each_folder(spark, tmp_path):
+    rows = numbered(spark, "model string", ["a", "b"] * 20).repartition(4)
+    ReportFolder(spark, str(tmp_path)).write_csv("lists", rows, folder_per="model", order=["id"])
+    assert report(tmp_path, "lists")["id"].tolist() == [*range(0, 40, 2), *range(1, 40, 2)]
+
+
 def test_a_failed_write_leaves_the_last_version_in_force(spark, tmp_path):
     def fail_half_way(path):
         Path(path).mkdir()
