@@ -19,7 +19,7 @@ from tabwright.runtime import checkpoint, shuffle_partitions
 
 BLOCK = "__block"
 # Blocks hold this many rows, or more where that would make over BLOCKS_PER_TASK blocks per shuffle task.
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 2_000
 BLOCKS_PER_TASK = 4
 
 _BLOCK_INPUT = "__block_input"

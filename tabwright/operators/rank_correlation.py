@@ -83,10 +83,12 @@ def _digit_concordance(cells: DataFrame, shifts: Column, cuts: Sequence[float])
     base = 1 << DIGIT_BITS
     by, digits = ["pair", "shift", "prefix"], [f"digit_{digit}" for digit in range(base)]
     tally = (
-        cells.withColumn("shift", F.explode(shifts))
+        cells.groupBy("pair", "x", "y")
+        .count()
+        .withColumn("shift", F.explode(shifts))
         .selectExpr("*", f"shiftright(x, shift + {DIGIT_BITS}) AS prefix", f"shiftright(x, shift) % {base} AS digit")
         .groupBy(*by, "y")
-        .agg(*[F.expr(f"count_if(digit = {digit}) AS {name}") for digit, name in enumerate(digits)])
+        .agg(*[F.expr(f"sum(IF(digit = {digit}, count, 0)) AS {name}") for digit, name in enumerate(digits)])
     )
     return concordance(tally, by, "y", digits, cuts).groupBy("pair").agg(F.sum("concordance").alias("concordance"))
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 8
+CONCURRENCY_SETTING = "spark.tabwright.concurrentJobs"
+DEFAULT_CONCURRENCY = 8
 
 # Settings that change no result and that a running session can still take on.
 TUNING_DEFAULTS = {
@@ -51,6 +52,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def concurrency(spark: SparkSession) -> int:
+    """How many folds, models of a fold or reports are worked on at a time. Each fit caches its own training rows."""
+    return int(spark.conf.get(CONCURRENCY_SETTING, None) or DEFAULT_CONCURRENCY)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -103,7 +109,7 @@ def concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     items = list(items)
     if len(items) < 2:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(concurrency(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

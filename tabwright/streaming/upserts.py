@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabwright.features.cleaning import without_non_finite
 from tabwright.functions.columns import column, columns
 from tabwright.operators.joins import SideTable
-from tabwright.runtime import cached
+from tabwright.runtime import cached, together
 from tabwright.sources.deliveries import IS_OK, bad_lines, data_lines, parse_lines
 from tabwright.sources.stored import KeyedTable
 from tabwright.sources.tables import conform
@@ -51,8 +51,11 @@ class DeliveredTable:
                 known = delivered.attach(original_ids, [self.id_col], "left_semi")
                 origins = known.withColumn("origin", F.lit("updated"))
                 changes = good.join(origins, self.id_col, "left").fillna("inserted", ["origin"])
-                self._table(batch.sparkSession).merge(changes.select(*columns(copy.columns)))
-                self._quarantine(batch.sparkSession).merge(bad_lines(parsed, self.schema))
+                together(
+                    batch.sparkSession,
+                    lambda: self._table(batch.sparkSession).merge(changes.select(*columns(copy.columns))),
+                    lambda: self._quarantine(batch.sparkSession).merge(bad_lines(parsed, self.schema)),
+                )
 
         return start(self.spark, data_lines(lines).writeStream.foreachBatch(merge), self.output_dir, interval)
 
