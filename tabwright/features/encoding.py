@@ -9,17 +9,23 @@ from pyspark.sql import functions as F
 
 from tabwright.features.base import FeatureEstimator, FeatureTransformer
 from tabwright.features.lookup import CategoryLookup, few_rows
-from tabwright.functions.columns import FEATURE_NAME, column, literal, long_form, quoted, require_choice
+from tabwright.functions.columns import FEATURE_NAME, column, columns, literal, long_form, quoted, require_choice
 from tabwright.functions.text import MISSING_CATEGORY, category, text
 from tabwright.operators.distributions import category_values
+from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import with_place
 
 UNKNOWN_VALUES_SHOWN = 20
+# A large vocabulary is joined to the rows in lists of this many values.
+VOCABULARY_CHUNK = 1000
 
 
 def _reject_unknown(df: DataFrame, unknown: Mapping[str, Column]) -> None:
     """Fail if any of the expressions, which are null for known values, has a value."""
-    values = long_form(df, unknown).where("value IS NOT NULL").distinct()
+    _reject_values(long_form(df, unknown).where("value IS NOT NULL").distinct())
+
+
+def _reject_values(values: DataFrame) -> None:
     found = values.orderBy("column_name", "value").limit(UNKNOWN_VALUES_SHOWN + 1).collect()
     if found:
         shown = ", ".join(f"{name}={value!r}" for name, value in found[:UNKNOWN_VALUES_SHOWN])
@@ -99,7 +105,7 @@ class OneHotEncoder(FeatureEstimator):
 
     An unseen value gives all zeros, or with ``strict`` an error that names it. ``drop`` leaves out the
     ``"first"`` indicator of every column, or only ``"if_binary"``. No value is dropped for being rare:
-    more than ``max_features`` indicators are an error, and call for another encoder.
+    more than ``max_features`` indicators are an error, and call for ``indicator_rows`` or another encoder.
     """
 
     names: Sequence[str]
@@ -125,6 +131,31 @@ class OneHotEncoder(FeatureEstimator):
         return OneHotModel(vocabularies, self.output, self.strict, self.drop, self.drop_original)
 
 
+def indicator_rows(
+    train: DataFrame, rows: DataFrame, names: Sequence[str], keep: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """One-hot codes in long form: the columns ``keep`` of each row, with every ``feature`` and its ``indicator``.
+
+    Features are named as by ``OneHotEncoder``. Since they make no columns, there may be any number of them.
+    """
+    values = {name: category(name) for name in names}
+    vocabulary, own = long_form(train, values).distinct(), long_form(rows, values, keep)
+    if strict:
+        _reject_values(own.select(*vocabulary.columns).subtract(vocabulary))
+    if (few := few_rows(vocabulary, "value")) is not None:
+        lists = {name: [row.value for row in few if row.column_name == name] for name in names}
+        listed = own.withColumn("__known", literal(lists, "map<string, array<string>>")[F.col("column_name")])
+    else:
+        chunk = F.floor(F.col("place") / VOCABULARY_CHUNK).alias("chunk")
+        chunks = with_place(vocabulary, ["column_name"], ["value"]).groupBy("column_name", chunk)
+        chunks = SideTable.of(chunks.agg(F.collect_list("value").alias("__known")).drop("chunk"))
+        listed = chunks.attach(own, ["column_name"], "inner")
+    known = F.col("__known")
+    feature, indicator = F.concat("column_name", F.lit("_"), known), (F.col("value") == known).cast("int")
+    exploded = listed.withColumn("__known", F.explode(known))
+    return exploded.select(*columns(keep), feature.alias("feature"), indicator.alias("indicator"))
+
+
 @dataclass(eq=False)
 class OrdinalModel(FeatureTransformer):
     """Adds positions in declared or learned orders."""

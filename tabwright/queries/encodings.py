@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.config import encoding_stages
-from tabwright.features.encoding import OneHotEncoder, OneHotModel, OrdinalEncoder
+from tabwright.features.encoding import OneHotModel, OrdinalEncoder, indicator_rows
 from tabwright.features.group_statistics import FrequencyEncoder, GroupMeanEncoder
 from tabwright.features.routing import ENCODED_SUFFIX, Router
 from tabwright.features.target import TargetEncoder
-from tabwright.functions.columns import columns, feature_name, literal
 from tabwright.plans import exam, loan
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import load, output_folder, train_and_test
@@ -17,16 +16,10 @@ from tabwright.sources.reports import ReportFolder
 TARGET_KEYS = ("employment_status", "grade_subgrade", "employment_loan_purpose")
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every test loan's 0/1 indicators, one row each, for vocabularies learned from the training loans."""
-    model = OneHotEncoder(loan.UNORDERED, drop_original=True).fit(load(spark, data_dir, "loan_train"))
-    encoded = model.transform(load(spark, data_dir, "loan_test").select("id", *loan.UNORDERED))
-    indicators = encoded.drop("id").schema
-    features = literal([feature_name(field) for field in indicators], "array<string>")
-    rows = encoded.select(
-        "id", F.posexplode(F.array(*columns(indicators.names)).cast("array<int>")).alias("slot", "indicator")
-    )
-    return rows.select("id", features[F.col("slot")].alias("feature"), "indicator")
+    train, test = load(spark, data_dir, "loan_train"), load(spark, data_dir, "loan_test")
+    return indicator_rows(train, test, loan.UNORDERED, ["id"], strict)
 
 
 ONE_HOT_ENCODE_SQL = sql.union(

@@ -5,7 +5,7 @@ from tabwright import Problem, Task
 from tabwright.features.base import FittedStages, fit_stages
 from tabwright.features.binning import Binner
 from tabwright.features.config import encoding_stages
-from tabwright.features.encoding import OneHotEncoder, OrdinalEncoder
+from tabwright.features.encoding import OneHotEncoder, OrdinalEncoder, indicator_rows
 from tabwright.features.group_statistics import FrequencyEncoder, GroupMeanEncoder
 from tabwright.features.indexing import CategoryIndexer
 from tabwright.features.routing import native_view, numeric_view, view_columns
@@ -13,7 +13,7 @@ from tabwright.features.target import TargetEncoder
 from tabwright.functions.columns import feature_name
 from tabwright.plans import exam, loan
 from tabwright.queries.data import load
-from tests.support import assert_same_rows, numbered, table, values
+from tests.support import assert_same_rows, frame, numbered, table, values
 
 
 def test_values_that_differ_only_in_case_get_columns_of_their_own(spark, tmp_path):
@@ -39,6 +39,17 @@ def test_too_many_categories_fail_rather_than_lose_some(spark):
         OneHotEncoder(["c"], max_features=2).fit(table(spark, "c string", list("abc")))
 
 
+def test_indicator_rows_take_any_number_of_values(spark):
+    train = spark.range(10_001).selectExpr("string(id) AS wide", "string(NULL) AS empty")
+    rows = numbered(spark, "wide string, empty string", ["10000", "new"], [None, None])
+    coded = frame(indicator_rows(train, rows, ["wide", "empty"], ["id"]), "id", "feature")
+    assert coded.groupby("id")["feature"].agg(["size", "nunique"]).to_numpy().tolist() == [[10_002, 10_002]] * 2
+    ones = coded.query("indicator == 1")
+    assert list(zip(ones["id"], ones["feature"])) == [(0, "empty_nan"), (0, "wide_10000"), (1, "empty_nan")]
+    with pytest.raises(ValueError, match="wide='new'"):
+        indicator_rows(train, rows, ["wide"], ["id"], strict=True)
+
+
 @pytest.mark.parametrize("encoder", [OneHotEncoder, OrdinalEncoder])
 def test_strict_encoders_name_the_unknown_values(spark, encoder):
     model = encoder(["c"], strict=True).fit(table(spark, "c string", ["old"]))
@@ -66,9 +77,9 @@ def test_target_codes_of_training_rows_and_of_new_rows(spark):
     assert values(model.transform(numbered(spark, "c string", ["a", "b", "new"])), "c_target") == [0.625, 0.5, 0.5]
 
 
-def test_the_indexer_keeps_null_apart_and_target_encodes_wide_columns(spark):
+def test_the_indexer_keeps_null_apart_and_target_encodes_only_the_named_columns(spark):
     train = numbered(spark, "narrow string, wide string, y double", ["nan", None, "", ""], list("abcd"), [0, 1, 1, 1])
-    model = CategoryIndexer(Problem("y", Task.CLASSIFICATION), max_categories=3).fit(train)
+    model = CategoryIndexer(Problem("y", Task.CLASSIFICATION), target_encoded=["wide"]).fit(train)
     indexed = model.transform_training(train)
     assert values(indexed, "narrow") == [2, 1, 0, 0]
     assert values(indexed, "wide") == [0.75] * 4
