@@ -1,14 +1,12 @@
 """Lining up predictions with each other and with their labels, by key and never by position."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, columns, quoted
 from tabwright.functions.scores import is_probability, probability
-from tabwright.operators.joins import SideTable
 from tabwright.problem import Problem
 
 LOG_SCHEMA = "run_id bigint, model string, id bigint, probability double, scored_at timestamp_ntz"
@@ -48,34 +46,7 @@ def gap_report(aligned: DataFrame, by: Sequence[str], names: Sequence[str], stri
     return report
 
 
-@dataclass(frozen=True)
-class SlottedScores:
-    """Scores side by side where model names are not known beforehand and differ between groups.
-
-    ``rosters`` lists each group's ``models`` in code point order. ``rows`` has one row per group and
-    id, with the score of the group's k-th model in the k-th of the columns ``slots``.
-    """
-
-    rows: DataFrame
-    rosters: SideTable
-    slots: list[str]
-
-
-def scores_by_slot(log: DataFrame, by: Sequence[str], id_col: str = "id") -> SlottedScores:
-    """Line up the valid scores of all the models that occur in each group."""
-    log = log.where(is_probability("probability"))
-    rosters = SideTable.of(
-        log.select(*columns(by), "model")
-        .distinct()
-        .groupBy(*columns(by))
-        .agg(F.expr("sort_array(collect_list(model)) AS models"))
-    )
-    width = rosters.frame.agg(F.max(F.size("models"))).first()[0] or 0
-    slots = [f"slot_{slot}" for slot in range(max(2, width))]
-    rows = (
-        rosters.attach(log, by, "inner")
-        .withColumn("slot", F.expr("array_position(models, model) - 1"))
-        .groupBy(*columns([*by, id_col]))
-        .agg(*[F.expr(f"max(IF(slot = {slot}, probability, NULL)) AS {name}") for slot, name in enumerate(slots)])
-    )
-    return SlottedScores(rows, rosters, slots)
+def valid_scores(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and ``model`` of a scoring log that has a ``probability`` in [0, 1]."""
+    valid = log.where(is_probability("probability"))
+    return valid.groupBy(*columns(keys), "model").agg(F.max("probability").alias("probability"))

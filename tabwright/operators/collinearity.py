@@ -23,12 +23,16 @@ COLLINEAR_VIF = 1e9
 # and a feature with a smaller share in such directions than DEPENDENCY_SHARE has it only through rounding.
 RANK_TOLERANCE = 1e-13
 DEPENDENCY_SHARE = 1e-12
-# The tasks' summaries are merged down to at most this many before they are collected.
+# The tasks' summaries are merged down to at most this many, and this many numbers in all, before they are collected.
 MERGE_GROUPS = 64
+COLLECTED_NUMBERS = 8_000_000
 
 
 def _co_moments(df: DataFrame, names: Sequence[str], widths: Sequence[int]) -> list[CoMoments]:
     """For each width, the moments of that many leading columns. Tasks multiply matrices and pass on only their sums."""
+    n_groups = min(MERGE_GROUPS, COLLECTED_NUMBERS // max(1, sum(width**2 for width in widths)))
+    if not n_groups:
+        raise ValueError(f"{len(names)} features are too many to compare each with every other")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list[CoMoments]]:
         for batch in batches:
@@ -53,7 +57,7 @@ def _co_moments(df: DataFrame, names: Sequence[str], widths: Sequence[int]) -> l
     totals = (
         df.selectExpr(*[f"double({quoted(name)}) AS value_{slot}" for slot, name in enumerate(names)])
         .mapInArrow(lambda batches: packed(summarise(batches)), schema)
-        .repartition(F.spark_partition_id() % MERGE_GROUPS)
+        .repartition(F.spark_partition_id() % n_groups)
         .mapInArrow(lambda batches: packed(unpack(batches)), schema)
     )
     return merged(unpack(totals.toArrow().to_batches()))

@@ -17,6 +17,7 @@ from tabwright.operators.shards import SHARD_ROWS, ShardedScores
 from tabwright.runtime import checkpoint
 
 MAX_STEPS = 100
+_UNFINISHED = "the search for the weights of lowest log loss did not converge"
 
 
 def log_loss_weights(
@@ -32,7 +33,8 @@ def log_loss_weights(
 
     Newton's method first solves every shard alone, which settles the groups that have only one.
     A hot group starts from the mean of its shards' weights, and takes the few remaining steps on
-    derivatives that Spark adds up over all of its rows.
+    derivatives that Spark adds up over all of its rows. A search that has not provably reached the
+    minimum after ``MAX_STEPS`` is an error.
     """
     check_floors(min_weights, len(models))
     sharded = ShardedScores.of(df, label, models, by, id_col, shard_rows)
@@ -58,6 +60,8 @@ def _solve_shards(sharded: ShardedScores, floors: list[float]) -> DataFrame:
                 search = search.advance(floor, *log_loss_derivatives(scores, labels, search.trial))
                 if search.trial is None:
                     break
+            else:
+                raise RuntimeError(_UNFINISHED)
             found.append(search)
         return {
             "min_weight": floors,
@@ -88,7 +92,7 @@ def _finish_hot_groups(hot: ShardedScores, shard_results: DataFrame) -> DataFram
             return finished
         searches = checkpoint(_advance(hot, still_open))
         finished = finished.unionByName(searches.where("trial IS NULL"))
-    return finished.unionByName(searches.where("trial IS NOT NULL"))
+    raise RuntimeError(_UNFINISHED)
 
 
 def _advance(hot: ShardedScores, searches: SideTable) -> DataFrame:

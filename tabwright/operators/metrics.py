@@ -97,18 +97,25 @@ def estimated_auc(
 
     Each class is reduced to a fixed number of evenly spaced quantiles, and the AUC is that of those points.
     Half of the error goes to the spacing of the points and half to the sketches they are read from.
+    Equal points are merged at once, so a class never has more points than distinct scores.
     """
     n_points = round(2 / max_error)
+
+    def merged(start: Column, point: Column) -> Column:
+        mass = F.coalesce(F.get("starts", point + 1), F.lit(n_points)) - start
+        return F.struct(point.alias("point"), F.col("points")[start].alias("score"), mass.alias("mass"))
+
     levels = ", ".join(f"{(index + 0.5) / n_points}D" for index in range(n_points))
     points = (
         _scored(df, label, score, by)
         .groupBy(*columns(by), "label")
         .agg(F.count("*").alias("n"), F.expr(f"percentile_approx(score, array({levels}), {2 * n_points}) AS points"))
-        .select(*columns(by), "label", "n", F.posexplode("points").alias("point", "score"))
+        .withColumn("starts", F.expr(f"filter(sequence(0, {n_points - 1}), i -> i = 0 OR points[i] > points[i - 1])"))
+        .select(*columns(by), "label", "n", F.inline(F.transform("starts", merged)))
     )
     tally = points.groupBy(*columns(by), "score").agg(
-        F.expr("count_if(label = 0) AS n_negative"),
-        F.expr("count_if(label = 1) AS n_positive"),
+        F.expr("sum(mass * (1 - label)) AS n_negative"),
+        F.expr("sum(mass * label) AS n_positive"),
         F.expr("sum(IF(point = 0, n * (1 - label), 0)) AS negative_rows"),
         F.expr("sum(IF(point = 0, n * label, 0)) AS positive_rows"),
     )

@@ -2,7 +2,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from tabwright import Problem, Task
 from tabwright.functions.scores import blended
 from tabwright.functions.weights import (
     NewtonSearch,
@@ -11,9 +14,10 @@ from tabwright.functions.weights import (
     log_loss_derivatives,
     minimise_quadratic,
 )
-from tabwright.operators.auc_weights import auc_weights
-from tabwright.operators.blending import rmse_weights
+from tabwright.operators.auc_weights import CANDIDATES_PER_PASS, auc_weights
+from tabwright.operators.blending import inverse_loss_weights, model_correlations, rmse_weights
 from tabwright.operators.log_loss_weights import MAX_STEPS, log_loss_weights
+from tabwright.operators.metrics import score_tally
 from tabwright.queries import blends
 from tabwright.queries import sql_parts as sql
 from tests.support import (
@@ -170,3 +174,54 @@ def test_a_run_of_many_shards_gets_the_same_auc_weights(one_hot_run):
         auc_weights(one_hot_run, "y", MODELS, ["run"], 90, shard_rows=limit).toArrow() for limit in (1000, 300)
     )
     assert_same_rows(sharded, whole)
+
+
+@pytest.mark.parametrize(
+    "scores",
+    [{"birch": "0.5", "oak": "pine"}, {"birch": "pine / 2", "oak": "pine * pine"}],
+    ids=["constant and equal models", "models that rank alike"],
+)
+def test_a_hot_run_of_tied_candidates_gets_the_same_winner_a_few_at_a_time(one_hot_run, monkeypatch, scores):
+    tied, tallied = one_hot_run.withColumns({name: F.expr(value).cast("double") for name, value in scores.items()}), []
+
+    def counting_tally(blends, by):
+        tallied.append(blends.count())
+        return score_tally(blends, by)
+
+    monkeypatch.setattr("tabwright.operators.auc_weights.score_tally", counting_tally)
+    whole, sharded = (auc_weights(tied, "y", MODELS, ["run"], 70, shard_rows=limit).toArrow() for limit in (1000, 300))
+    assert_same_rows(sharded, whole)
+    # With one varying score there are only two rankings: by that score, and with all rows tied.
+    assert max(tallied) == 860 * (2 if scores["oak"] == "pine" else CANDIDATES_PER_PASS)
+
+
+def test_the_grid_of_weights_is_never_left_out():
+    assert len(candidate_weights(3, 67, seed=0)) == 67
+    with pytest.raises(ValueError, match="at least 67 candidates"):
+        candidate_weights(3, 66, seed=0)
+    with pytest.raises(ValueError, match="6 models need"):
+        candidate_weights(6, 3000, seed=0)
+
+
+def test_an_unfinished_weight_search_is_an_error(one_hot_run, monkeypatch):
+    monkeypatch.setattr("tabwright.operators.log_loss_weights.MAX_STEPS", 1)
+    with pytest.raises(PythonException, match="did not converge"):
+        log_loss_weights(one_hot_run, "y", MODELS).collect()
+
+
+def test_a_run_of_sixty_models_beside_a_small_one(spark):
+    generator = np.random.default_rng(16)
+    scores, labels = generator.uniform(0.05, 0.95, (60, 12)), generator.integers(0, 2, 12)
+    rows = [(1, f"m{model:02}", loan, score) for (model, loan), score in np.ndenumerate(scores)]
+    rows += [(2, "a", 0, 0.5), (2, "a", 1, 0.25), (2, "b", 0, 0.5), (2, "b", 1, 7.0), (2, "unlabelled", 99, 0.5)]
+    log = table(spark, "run long, model string, id long, probability double", *zip(*rows * 2))
+
+    pairs = frame(model_correlations(log, ["run"]), "run", "model_1", "model_2")
+    np.testing.assert_allclose(pairs["correlation"], [*np.corrcoef(scores)[np.triu_indices(60, 1)], np.nan])
+    assert pairs["n"].tolist() == [12] * 1770 + [1]
+
+    problem = Problem("y", Task.CLASSIFICATION)
+    weights = frame(inverse_loss_weights(log, numbered(spark, "y int", labels), problem, ["run"]), "run", "model")
+    inverse = 1 / mean_log_loss(labels, scores)
+    np.testing.assert_allclose(weights["weight"], [*inverse / inverse.sum(), 0.5, 0.5])
+    assert weights["n"].tolist() == [12] * 60 + [1, 1]
