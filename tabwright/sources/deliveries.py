@@ -11,12 +11,15 @@ from pyspark.sql.types import StringType, StructType
 
 from tabwright.functions.columns import column, columns, literal
 from tabwright.functions.csv_fields import BYTE_ORDER_MARK, parsed, present, split_line
+from tabwright.operators.joins import SideTable
 from tabwright.problem import Problem
 from tabwright.runtime import checkpoint
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.tables import inferred_types
 
 LINES_SCHEMA = "file_id bigint, line_no int, exported_at timestamp_ntz, raw_line string"
+# Lines may say in this column which of their fields holds each column of the schema.
+FIELD_ORDER = "field_order"
 IS_OK = "status = 'ok'"
 
 
@@ -26,29 +29,42 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The data lines of a folder of CSV files whose headers are the schema's names, with their ``file``."""
+    """The data lines of a folder of CSV files, with their ``file`` and the ``field_order`` that its header gives.
+
+    A header must have exactly the schema's names, in any order. A file with any other first line has no
+    field order, and all its lines, that one included, are returned to be set aside.
+    """
     line = F.ltrim(F.col("value"), F.lit(BYTE_ORDER_MARK))
-    is_header = split_line(line).eqNullSafe(literal(StructType.fromDDL(schema).names, "array<string>"))
-    return (
-        spark.read.text(path)
-        .where((line != "") & ~is_header)
-        .select(F.col("_metadata.file_path").alias("file"), line.alias("raw_line"))
-    )
+    # Generated ids grow along a split, and the checkpoint fixes them.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path).where(line != "")
+    lines = checkpoint(lines.select(F.col("_metadata.file_path").alias("file"), place, line.alias("raw_line")))
+
+    names, header = StructType.fromDDL(schema).names, F.col("header")
+    is_valid = F.array_sort(header) == F.array_sort(literal(names, "array<string>"))
+    order = F.array(*[F.array_position(header, name).cast("int") - 1 for name in names])
+    firsts = lines.groupBy("file").agg(F.min("place").alias("place"), F.min_by("raw_line", "place").alias("first"))
+    headers = firsts.withColumn("header", split_line(F.col("first"))).where(is_valid)
+    headers = SideTable.of(headers.select("file", F.col("place").alias("header_place"), order.alias(FIELD_ORDER)))
+    is_header = F.col("place").eqNullSafe(F.col("header_place"))
+    return headers.attach(lines, ["file"]).where(~is_header).select("file", "raw_line", FIELD_ORDER)
 
 
 def parse_lines(lines: DataFrame, schema: str, id_col: str = "id") -> DataFrame:
     """Add each line's ``status``, and the schema's columns, which are filled only where it is ok.
 
-    The status is the first that applies of bad_shape, bad_number, missing_id and ok.
+    The status is the first that applies of bad_header, bad_shape, bad_number, missing_id and ok.
     """
     fields = StructType.fromDDL(schema).fields
     texts = {field.name: f"__text_{index}" for index, field in enumerate(fields)}
+    order = F.col(FIELD_ORDER) if FIELD_ORDER in lines.columns else literal(list(range(len(fields))), "array<int>")
     is_bad_number = F.lit(False)
     for field in fields:
         if not isinstance(field.dataType, StringType):
             is_bad_number |= F.col(texts[field.name]).isNotNull() & column(field.name).isNull()
     status = (
-        F.when(~F.array_size("__fields").eqNullSafe(len(fields)), "bad_shape")
+        F.when(order.isNull(), "bad_header")
+        .when(~F.array_size("__fields").eqNullSafe(len(fields)), "bad_shape")
         .when(is_bad_number, "bad_number")
         .when(column(id_col).isNull(), "missing_id")
         .otherwise("ok")
@@ -56,10 +72,11 @@ def parse_lines(lines: DataFrame, schema: str, id_col: str = "id") -> DataFrame:
     is_ok = F.expr(IS_OK)
     return (
         lines.withColumn("__fields", split_line(F.col("raw_line")))
-        .withColumns({name: present(F.get("__fields", index)) for index, name in enumerate(texts.values())})
+        .withColumns({name: present(F.get("__fields", order[index])) for index, name in enumerate(texts.values())})
         .withColumns({field.name: parsed(F.col(texts[field.name]), field.dataType) for field in fields})
         .withColumn("status", status)
         .select(*columns(lines.columns), "status", *[F.when(is_ok, column(name)).alias(name) for name in texts])
+        .drop(FIELD_ORDER)
     )
 
 

@@ -4,15 +4,15 @@ import json
 import math
 from collections.abc import Mapping
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numeric import finite
 from tabwright.problem import Task
-from tabwright.runtime import checkpoint, local_table, together
+from tabwright.runtime import checkpoint, local_table, scratch_folder, together
 from tabwright.sources.stored import KeyedTable, StoredTable
 
 SAVES_SCHEMA = "save_id bigint, experiment string, json_text string"
@@ -20,6 +20,12 @@ TIMESTAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 _TIMESTAMP_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+class SavedModel(NamedTuple):
+    name: str
+    save_id: int
+    parameters: dict[str, float | str | None]
+
+
 def read_saves(spark: SparkSession, path: str, experiment: str) -> DataFrame:
     """The JSON parameter files under a path, as saves of one experiment."""
     files = spark.read.text(path, wholetext=True)
@@ -145,30 +151,57 @@ class ParameterStore:
         n_trials: int | None = None,
     ) -> None:
         """Record each model's parameters as of now."""
-        now = datetime.now(UTC)
-        document = {
-            "task_type": task,
-            "timestamp": now.strftime(TIMESTAMP_FORMAT),
-            "hyperparameters": {
-                model: {name: int(value) if isinstance(value, bool) else value for name, value in values.items()}
-                for model, values in parameters.items()
-            },
-            "additional_info": {
-                "n_trials": n_trials,
-                "cv_scores": {model: {"mean": score} for model, score in cv_scores.items()},
-            },
-        }
-        saves = local_table(
-            self.spark, [(round(now.timestamp() * 1e6), experiment, json.dumps(document))], SAVES_SCHEMA
-        )
+        save_id = round(datetime.now(UTC).timestamp() * 1e6)
+        text = parameter_file_text(task, parameters, cv_scores, n_trials)
+        saves = local_table(self.spark, [(save_id, experiment, text)], SAVES_SCHEMA)
         self.latest.merge(_model_rows(_interpret(saves, F.col("json_text"))))
 
     def load(self, experiment: str, models: list[str]) -> dict[str, dict[str, float | str | None]]:
         """The saved parameters of those of the models that have any."""
-        if not self.latest.exists():
-            return {}
-        rows = self.latest.read().where((F.col("experiment") == experiment) & F.col("model").isin(models)).collect()
-        return {
-            row.model: {name: text if number is None else number for name, number, text in row.parameters}
-            for row in rows
-        }
+        return {saved.name: saved.parameters for saved in self.saved_models(experiment) if saved.name in models}
+
+    def saved_models(self, experiment: str) -> list[SavedModel]:
+        """The models of one experiment, by name."""
+        rows = self.latest.read().where(F.col("experiment") == experiment).collect() if self.latest.exists() else []
+
+        def parameters(row: Row) -> dict[str, float | str | None]:
+            return {name: text if number is None else number for name, number, text in row.parameters}
+
+        return sorted(SavedModel(row.model, row.save_id, parameters(row)) for row in rows)
+
+
+def parameter_file_text(
+    task: Task,
+    parameters: Mapping[str, Mapping[str, Any]],
+    cv_scores: Mapping[str, float | None],
+    n_trials: int | None = None,
+) -> str:
+    """A parameter file with each model's parameters and score as of now."""
+    document = {
+        "task_type": task,
+        "timestamp": datetime.now(UTC).strftime(TIMESTAMP_FORMAT),
+        "hyperparameters": {
+            model: {name: int(value) if isinstance(value, bool) else value for name, value in values.items()}
+            for model, values in parameters.items()
+        },
+        "additional_info": {
+            "n_trials": n_trials,
+            "cv_scores": {model: {"mean": score} for model, score in cv_scores.items()},
+        },
+    }
+    return json.dumps(document, indent=2)
+
+
+def models_of_experiment(saves: DataFrame, experiment: str) -> list[SavedModel]:
+    """Each model's latest valid parameters among the saves of one experiment."""
+    store = ParameterStore(saves.sparkSession, scratch_folder(saves.sparkSession, "parameters"))
+    store.merge(saves.where(F.col("experiment") == experiment))
+    return store.saved_models(experiment)
+
+
+def read_parameter_file(spark: SparkSession, path: str) -> list[SavedModel]:
+    """The models of a JSON parameter file. A file that is invalid or names none is an error."""
+    models = models_of_experiment(read_saves(spark, path, "file"), "file")
+    if not models:
+        raise ValueError(f"{path} is no valid parameter file, or names no model")
+    return models

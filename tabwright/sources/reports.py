@@ -11,6 +11,7 @@ from tabwright.features.base import FittedStages
 from tabwright.functions.columns import ColumnOrName, columns
 from tabwright.functions.text import text
 from tabwright.runtime import concurrently, local_table
+from tabwright.sources.files import list_names
 from tabwright.sources.versions import VersionedFolder
 
 # With these options any text survives a round trip: quotes are doubled, nothing is trimmed, a field
@@ -34,6 +35,11 @@ class ReportFolder:
     def entry(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
+    def latest_paths(self) -> dict[str, str]:
+        """Where the current version of each report is, for readers other than this library."""
+        versions = {name: self.entry(name).versions() for name in list_names(self.spark, self.path)}
+        return {name: own[-1].path for name, own in versions.items() if own}
+
     def write_csv(
         self, name: str, df: DataFrame, folder_per: str | None = None, order: Sequence[ColumnOrName] = ()
     ) -> str:
@@ -88,5 +94,10 @@ class ReportFolder:
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All CSV reports under a path, with or without byte order mark. Text such as NA stays text."""
+    """The CSV reports under a path, with or without byte order mark. Text such as NA stays text.
+
+    Of a report that has been written several times, only the latest complete version is read.
+    """
+    if versions := VersionedFolder(spark, path).versions():
+        path = versions[-1].path
     return spark.read.schema(schema).options(**CSV_DIALECT, **CSV_READING).csv(path)

@@ -7,35 +7,72 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.columns import column, columns
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import top_k
+from tabwright.sources.files import size_in_bytes
 from tabwright.sources.versions import Version, VersionedFolder
 
+# A snapshot supersedes all versions before it, and a version tagged "since7" those from number 7 on.
 SNAPSHOT = "snapshot"
+_SINCE = "since"
 
 
 class StoredTable:
-    """All the rows that were appended."""
+    """All the rows that were appended.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+    Once ``compact_after`` parts have gathered, the newest ones are rewritten as one. An older part joins in
+    only if it is no larger than all newer ones together. A row is thus rewritten only when that doubles
+    the size of its part, and the whole table only when it has had as many changes as it has rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 24, sole_writer: bool = False):
+        self.spark, self.compact_after = spark, compact_after
+        self.folder = VersionedFolder(spark, path, sole_writer)
 
     def exists(self) -> bool:
         return bool(self.folder.versions())
 
+    def parts(self) -> list[Version]:
+        """The versions that no later one supersedes, oldest first."""
+        parts = []
+        for version in self.folder.versions():
+            if version.tag == SNAPSHOT:
+                parts = []
+            elif (version.tag or "").startswith(_SINCE):
+                parts = [part for part in parts if part.number < int(version.tag.removeprefix(_SINCE))]
+            parts.append(version)
+        return parts
+
     def read(self) -> DataFrame:
-        return self._rows_of(self.folder.versions())
+        return self._combined(self.parts())
+
+    def _combined(self, parts: Sequence[Version]) -> DataFrame:
+        return self._rows_of(parts)
 
     def _rows_of(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return self.spark.read.parquet(*(version.path for version in versions))
 
-    def has(self, tag: str) -> bool:
-        """Whether an append with this tag has completed."""
-        return any(version.tag == tag for version in self.folder.versions())
-
     def append(self, df: DataFrame, tag: str | None = None) -> None:
         self.folder.publish(df.write.parquet, tag)
+        parts = self.parts()
+        if sum(part.tag != SNAPSHOT for part in parts) >= self.compact_after:
+            self._compact(parts)
+
+    def _compact(self, parts: Sequence[Version]) -> None:
+        sizes = [size_in_bytes(self.spark, part.path) for part in parts]
+        first = next((index for index in range(len(parts) - 1) if sizes[index] <= sum(sizes[index + 1 :])), None)
+        if first is not None:
+            tag = f"{_SINCE}{parts[first].number}" if first else SNAPSHOT
+            self.folder.publish(self._combined(parts[first:]).write.parquet, tag)
+
+    def append_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Append a stream's batch, unless it is a replay of one that is already stored."""
+        tag = f"batch{batch_id}"
+        if any(version.tag == tag for version in self.folder.versions()):
+            # A replayed batch must still run for the stream to commit its state.
+            df.write.format("noop").mode("append").save()
+        else:
+            self.append(df, tag)
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys are not stored yet, so that a rerun adds nothing twice."""
@@ -49,44 +86,31 @@ class KeyedTable(StoredTable):
     ignores the order of the merges, and merging the same rows again changes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str], compact_after: int = 50
-    ):
-        super().__init__(spark, path)
-        self.keys, self.recency, self.compact_after = list(keys), list(recency), compact_after
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], recency: Sequence[str], **options):
+        super().__init__(spark, path, **options)
+        self.keys, self.recency = list(keys), list(recency)
 
     def _newest(self, df: DataFrame) -> DataFrame:
         return top_k(df, self.keys, [column(name).desc() for name in self.recency], 1).drop("place")
 
-    def _current_versions(self) -> tuple[list[Version], list[Version]]:
-        """The last snapshot, if there is one, and the merges since."""
-        versions = self.folder.versions()
-        after = max((index + 1 for index, version in enumerate(versions) if version.tag == SNAPSHOT), default=0)
-        return versions[:after][-1:], versions[after:]
-
-    def seed(self, df: DataFrame) -> DataFrame:
-        """Start a new table from rows with unique keys. Returns the rows that the table started from."""
+    def seed(self, df: DataFrame) -> None:
+        """Start the table from rows with unique keys, unless it has been started before."""
         if not self.exists():
             self.append(df, SNAPSHOT)
+
+    def read_seed(self) -> DataFrame:
         return self._rows_of(self.folder.versions()[:1])
 
     def merge(self, df: DataFrame) -> None:
         self.append(self._newest(df))
-        if len(self._current_versions()[1]) >= self.compact_after:
-            self.compact()
 
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot, so that reading has no merges left to apply."""
-        self.append(self.read(), SNAPSHOT)
-
-    def read(self) -> DataFrame:
-        snapshot, merges = self._current_versions()
-        if not merges:
-            return self._rows_of(snapshot)
-        changes = self._rows_of(merges)
-        if not snapshot:
-            return self._newest(changes)
+    def _combined(self, parts: Sequence[Version]) -> DataFrame:
+        if len(parts) < 2:
+            return self._rows_of(parts)
+        if parts[0].tag != SNAPSHOT:
+            return self._newest(self._rows_of(parts))
         # Only the snapshot's rows with a changed key are shuffled.
-        base, changed = self._rows_of(snapshot), SideTable.of(changes.select(*columns(self.keys)).distinct())
+        base, changes = self._rows_of(parts[:1]), self._rows_of(parts[1:])
+        changed = SideTable.of(changes.select(*columns(self.keys)).distinct())
         contested = changed.attach(base, self.keys, "left_semi").unionByName(changes)
         return changed.attach(base, self.keys, "left_anti").unionByName(self._newest(contested))

@@ -63,9 +63,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     Without a ``schema``, types are inferred from all values.
     """
-    # A file can be split among tasks only if no field spans lines, which an odd number of quotes gives away.
-    multi_line = not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
-    raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
+    raw = _read_fields(spark, path)
     if schema is None:
         values = long_form(raw, {name: column(name) for name in raw.columns})
         types = dict(inferred_types(values, ["column_name"]).select("column_name", "inferred_type").collect())
@@ -76,6 +74,18 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return raw.select(*map(_typed, fields))
 
 
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    """A file can be split among tasks only if no field spans lines, which an odd number of quotes gives away."""
+
+    def read(multi_line: bool) -> DataFrame:
+        return spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
+
+    file = F.col("_metadata.file_path")
+    odd_lines = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    whole = [row[0] for row in odd_lines.select(file).distinct().collect()]
+    return read(True).where(file.isin(whole)).union(read(False).where(~file.isin(whole))) if whole else read(False)
+
+
 def _typed(field: StructField) -> Column:
     value = present(column(field.name))
     complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)

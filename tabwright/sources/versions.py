@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -10,29 +9,34 @@ from pyspark.sql import SparkSession
 from tabwright.sources.files import list_names, write_text
 
 _ATTEMPT = re.compile(r"v(\d+)(?:-.+)?")
-_MARKER = re.compile(r"_(v\d+(?:-(.+))?)\.complete")
+_MARKER = re.compile(r"_(v(\d+)(?:-(.+))?)\.complete")
 
 
 class Version(NamedTuple):
     path: str
     tag: str | None
+    number: int
 
 
-@dataclass(frozen=True)
 class VersionedFolder:
     """Every write goes to a new numbered subfolder, and counts only once a marker is set beside it.
 
     A failed write leaves the last version in force, and readers of an older one are not disturbed.
-    Old versions stay until their owner clears them. There must be one writer at a time.
+    Old versions stay until their owner clears them. There must be one writer at a time. A ``sole_writer``,
+    such as a stream, lists the folder only once, and remembers what it has added since.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, sole_writer: bool = False):
+        self.spark, self.path = spark, path
+        self._remembered = list_names(spark, path) if sole_writer else None
+
+    def _names(self) -> list[str]:
+        return list_names(self.spark, self.path) if self._remembered is None else self._remembered
 
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        markers = filter(None, map(_MARKER.fullmatch, list_names(self.spark, self.path)))
-        return [Version(f"{self.path}/{marker[1]}", marker[2]) for marker in markers]
+        markers = filter(None, map(_MARKER.fullmatch, self._names()))
+        return [Version(f"{self.path}/{marker[1]}", marker[3], int(marker[2])) for marker in markers]
 
     def latest(self) -> str:
         versions = self.versions()
@@ -42,9 +46,11 @@ class VersionedFolder:
 
     def publish(self, write: Callable[[str], None], tag: str | None = None) -> str:
         """Let ``write`` fill a new version, and return its path."""
-        attempts = filter(None, map(_ATTEMPT.fullmatch, list_names(self.spark, self.path)))
-        number = 1 + max((int(attempt[1]) for attempt in attempts), default=0)
+        names = self._names()
+        number = 1 + max((int(attempt[1]) for attempt in filter(None, map(_ATTEMPT.fullmatch, names))), default=0)
         name = f"v{number:08d}" + (f"-{tag}" if tag else "")
+        names.append(name)
         write(f"{self.path}/{name}")
         write_text(self.spark, f"{self.path}/_{name}.complete")
+        names.append(f"_{name}.complete")
         return f"{self.path}/{name}"

@@ -36,6 +36,8 @@ def test_csv_types_are_inferred_after_missing_tokens_are_removed(spark, tmp_path
 def test_a_quoted_field_may_span_lines(spark, tmp_path):
     path = csv_file(tmp_path, "a.csv", 'id,note\n1,"two\nlines"\n2,one\n', "utf-8-sig")
     assert values(read_table(spark, path), "note") == ["two\nlines", "one"]
+    csv_file(tmp_path, "b.csv", "id,note\n3,plain\n")
+    assert values(read_table(spark, str(tmp_path)), "note") == ["two\nlines", "one", "plain"]
 
 
 def test_a_declared_schema_is_checked(spark, tmp_path):
@@ -65,6 +67,27 @@ def test_a_folder_of_deliveries_is_split_into_rows_and_quarantine(spark, tmp_pat
     }
 
 
+@pytest.mark.parametrize(
+    ("text", "rows", "reasons"),
+    [
+        ("b,id,a\n3,1,2\nb,id,a\n", [(1, 2.0, 3.0)], ["bad_number"]),
+        ("id,a,c\n1,2,3\n", [], ["bad_header"] * 2),
+        ("id,a,a\n1,2,3\n", [], ["bad_header"] * 2),
+        ("1,2,3\nid,a,b\n4,5,6\n", [], ["bad_header"] * 3),
+    ],
+    ids=["reordered and repeated", "renamed", "doubled", "missing"],
+)
+def test_delivered_fields_are_found_by_their_own_files_header(spark, tmp_path, text, rows, reasons):
+    folder, schema = tmp_path / "in", "id bigint, a double, b double"
+    folder.mkdir()
+    csv_file(folder, "odd.csv", text)
+    csv_file(folder, "plain.csv", "id,a,b\n7,8,9\n")
+    load_lines(read_lines(spark, str(folder), schema), schema, str(tmp_path))
+    written = ReportFolder(spark, str(tmp_path))
+    assert sorted(map(tuple, written.read_table("rows").collect())) == [*rows, (7, 8.0, 9.0)]
+    assert [row.reason for row in written.read_table("quarantine").collect()] == reasons
+
+
 def test_reports_from_elsewhere_may_have_a_byte_order_mark(spark, tmp_path):
     csv_file(tmp_path, "a.csv", '"feature",importance\r\nNA,0.5\r\n', "utf-8-sig")
     (row,) = read_report(spark, str(tmp_path), "feature string, importance double").collect()
@@ -76,6 +99,8 @@ def test_a_new_report_replaces_the_old_one_for_readers(spark, tmp_path):
     for models in (["a", "b"], ["c"], []):
         reports.write_csv("lists", numbered(spark, "model string", models), folder_per="model")
         assert values(reports.read_csv("lists", schema), "model") == models
+        assert values(read_report(spark, f"{tmp_path}/lists", schema), "model") == models
+    assert reports.latest_paths() == {"lists": f"{tmp_path}/lists/v00000003"}
 
 
 def test_a_report_keeps_its_order_within_each_folder(spark, tmp_path):
@@ -107,6 +132,16 @@ def test_a_keyed_table_keeps_the_newest_row_through_merges_and_compaction(spark,
     assert values(keyed.read(), "text") == ["seed", "new", "newer"]
 
 
+def test_small_merges_are_compacted_without_rewriting_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], ["age"], compact_after=3)
+    keyed.seed(spark.range(50_000).selectExpr("id", "0 AS age"))
+    for age in range(1, 7):
+        keyed.merge(table(spark, "id bigint, age int", [0, age], [age, age]))
+    parts = keyed.parts()
+    assert (parts[0].number, len(parts)) == (1, 3)
+    assert values(keyed.read(), "age") == [6, 1, 2, 3, 4, 5, 6] + [0] * 49_993
+
+
 def test_a_submission_reports_unscored_ids_and_rejects_repeated_ones(spark, tmp_path):
     reports, scores = ReportFolder(spark, str(tmp_path)), numbered(spark, "score double", [1 / 3, None])
     with pytest.raises(ValueError, match=r"1 ids have no score, among them \[1\]"):
