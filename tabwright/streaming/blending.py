@@ -22,8 +22,8 @@ class BlendTable:
     output_dir: str
     id_col: str = "id"
 
-    def _table(self, spark: SparkSession) -> StoredTable:
-        return StoredTable(spark, f"{self.output_dir}/blends")
+    def _table(self, **options) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_dir}/blends", **options)
 
     def follow(
         self,
@@ -33,14 +33,17 @@ class BlendTable:
         interval: str | None = None,
     ) -> StreamingQuery:
         """Blend a stream of the log by the plain mean of the ``models``, or under ``weights``."""
-        blend = blended(models, weights)
-        # Without repeats, a complete row is never touched again, so it is among the updates only once.
+        blend, table = blended(models, weights), self._table(sole_writer=True)
+        # All rows of a batch get that batch's time, also on a replay. A row is due in the batch in which
+        # its last model first arrives, so repeats add nothing, and one row of state per id is enough.
+        first_arrivals = [F.min(F.when(F.col("model") == model, F.col("batch_time"))) for model in models]
+        is_due = F.array_max(F.array(*first_arrivals)) == F.max("batch_time")
         completed = (
             log.where(F.col("model").isin(*models) & is_probability("probability"))
-            .dropDuplicates(["run_id", "model", self.id_col])
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("run_id", column(self.id_col))
-            .agg(*map(model_score, models), F.max("scored_at").alias("completed_at"))
-            .where(is_complete(models))
+            .agg(*map(model_score, models), F.max("scored_at").alias("completed_at"), is_due.alias("is_due"))
+            .where(is_complete(models) & F.col("is_due"))
             .select(
                 "run_id",
                 column(self.id_col),
@@ -49,17 +52,8 @@ class BlendTable:
                 "completed_at",
             )
         )
-        return start(
-            self.spark, completed.writeStream.outputMode("update").foreachBatch(self._append), self.output_dir, interval
-        )
-
-    def _append(self, blends: DataFrame, batch_id: int) -> None:
-        table, tag = self._table(blends.sparkSession), f"batch{batch_id}"
-        if table.has(tag):
-            # A replayed batch is already stored, but must still run for the stream to commit its state.
-            blends.write.format("noop").mode("append").save()
-        else:
-            table.append(blends, tag)
+        writer = completed.writeStream.outputMode("update").foreachBatch(table.append_batch)
+        return start(self.spark, writer, self.output_dir, interval)
 
     def read(self) -> DataFrame:
-        return self._table(self.spark).read()
+        return self._table().read()

@@ -1,54 +1,98 @@
 """Daily health of every model, from the scoring log as it arrives."""
 
+import math
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.functions.columns import column
 from tabwright.functions.scores import log_loss, predicted_class, probability
-from tabwright.operators.alignment import with_labels
 from tabwright.problem import Problem
-from tabwright.sources.stored import KeyedTable
+from tabwright.runtime import cached
+from tabwright.sources.stored import StoredTable
+from tabwright.sources.versions import VersionedFolder
 from tabwright.streaming.streams import start
 
+LABELS_PER_BUCKET = 2_000_000
+_DAY_AND_MODEL = ("score_date", "model")
+
 
 @dataclass(frozen=True)
 class DailyMetrics:
     """Volume, invalid scores, accuracy and log loss per ``score_date`` and ``model``.
 
     A repeated row counts once however long after it comes, and a late row revises its own day.
+    Each batch stores its own sums, and reading adds them up.
     """
 
     spark: SparkSession
     output_dir: str
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        # A day only ever gains rows, so its version with the most rows is the newest.
-        return KeyedTable(spark, f"{self.output_dir}/metrics", ["score_date", "model"], ["n_rows"])
+    def _table(self, **options) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_dir}/metrics", **options)
 
     def follow(
         self, log: DataFrame, labels: DataFrame, problem: Problem, interval: str | None = None
     ) -> StreamingQuery:
         """Keep the metrics current from a stream of the log, with labels from a static table."""
-        score, label = probability("probability"), column(problem.label)
-        is_right = (predicted_class(score) == label).cast("int")
-        metrics = (
-            with_labels(log.dropDuplicates(["run_id", "model", problem.id_col]), labels, problem, "left")
-            .groupBy(F.to_date("scored_at").alias("score_date"), "model")
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(score.isNull()).alias("n_invalid"),
-                F.count(is_right).alias("n_labelled"),
-                F.avg(is_right).alias("accuracy"),
-                F.avg(log_loss(label, score)).alias("log_loss"),
-            )
-        )
-        writer = metrics.writeStream.outputMode("update").foreachBatch(
-            lambda revised, _: self._table(revised.sparkSession).merge(revised)
-        )
-        return start(self.spark, writer, self.output_dir, interval)
+        buckets = _LabelBuckets.store(labels, problem, VersionedFolder(self.spark, f"{self.output_dir}/labels"))
+        table = self._table(sole_writer=True)
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            with cached(_sums_per_id(batch, problem.id_col)) as per_id:
+                table.append_batch(_sums_per_day(per_id.join(buckets.around(per_id), "id", "left")), batch_id)
+
+        new_rows = log.dropDuplicates(["run_id", "model", problem.id_col])
+        return start(self.spark, new_rows.writeStream.foreachBatch(add), self.output_dir, interval)
 
     def read(self) -> DataFrame:
-        return self._table(self.spark).read()
+        counts = [F.sum(name).alias(name) for name in ("n_rows", "n_invalid", "n_labelled")]
+        means = {"accuracy": "n_right", "log_loss": "loss"}
+        means = [F.try_divide(F.sum(total), F.sum("n_labelled")).alias(name) for name, total in means.items()]
+        return self._table().read().groupBy(*_DAY_AND_MODEL).agg(*counts, *means)
+
+
+@dataclass(frozen=True)
+class _LabelBuckets:
+    """Labels stored in sorted buckets of ids, so that a batch reads only the buckets and ranges that it touches."""
+
+    rows: DataFrame
+    bucket: Column
+
+    @classmethod
+    def store(cls, table: DataFrame, problem: Problem, folder: VersionedFolder) -> Self:
+        labels = problem.labelled(table).select(
+            column(problem.id_col).alias("id"), column(problem.label).alias("label")
+        )
+        bucket = F.pmod(F.hash("id"), F.lit(max(1, math.ceil(labels.count() / LABELS_PER_BUCKET))))
+        labels = labels.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "id")
+        path = folder.publish(labels.write.partitionBy("bucket").parquet)
+        return cls(folder.spark.read.schema(labels.schema).parquet(path), bucket)
+
+    def around(self, ids: DataFrame) -> DataFrame:
+        touched, low, high = ids.agg(F.collect_set(self.bucket), F.min("id"), F.max("id")).first()
+        return self.rows.where(F.col("bucket").isin(touched) & F.col("id").between(low, high))
+
+
+def _sums_per_id(batch: DataFrame, id_col: str) -> DataFrame:
+    """The hits and losses under either label. Summing before the join leaves a hot id one row per day and model."""
+    score = probability("probability")
+    return batch.groupBy(F.to_date("scored_at").alias("score_date"), "model", column(id_col).alias("id")).agg(
+        F.count("*").alias("n_rows"),
+        F.count(score).alias("n_valid"),
+        F.array(*[F.count_if(predicted_class(score) == label) for label in (0, 1)]).alias("hits"),
+        F.array(*[F.sum(log_loss(F.lit(label), score)) for label in (0, 1)]).alias("losses"),
+    )
+
+
+def _sums_per_day(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy(*_DAY_AND_MODEL).agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("sum(n_rows - n_valid) AS n_invalid"),
+        F.expr("sum(IF(label IS NULL, 0, n_valid)) AS n_labelled"),
+        F.expr("sum(get(hits, label)) AS n_right"),
+        F.expr("sum(get(losses, label)) AS loss"),
+    )

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.features.cleaning import without_non_finite
 from tabwright.functions.columns import column, columns
-from tabwright.operators.joins import SideTable
 from tabwright.runtime import cached, together
 from tabwright.sources.deliveries import IS_OK, bad_lines, data_lines, parse_lines
 from tabwright.sources.stored import KeyedTable
@@ -32,37 +31,39 @@ class DeliveredTable:
     schema: str
     id_col: str = "id"
 
-    def _table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{self.output_dir}/table", [self.id_col], list(RECENCY))
+    def _table(self, **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/table", [self.id_col], list(RECENCY), **options)
 
-    def _quarantine(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{self.output_dir}/quarantine", ["file_id", "line_no"], ["exported_at"])
+    def _quarantine(self, **options) -> KeyedTable:
+        path = f"{self.output_dir}/quarantine"
+        return KeyedTable(self.spark, path, ["file_id", "line_no"], ["exported_at"], **options)
 
     def follow(self, lines: DataFrame, initial: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Apply a stream of delivered lines. The first run starts from a copy of ``initial``."""
+        """Apply a stream of delivered lines. The first run starts from a copy of ``initial``, which no batch reads."""
         undelivered = {name: F.lit(None).cast(data_type) for name, data_type in RECENCY.items()}
-        copy = without_non_finite(conform(initial, self.schema)).withColumns({"origin": F.lit("kept"), **undelivered})
-        original_ids = self._table(self.spark).seed(copy).select(column(self.id_col))
+        copy = without_non_finite(conform(initial, self.schema)).withColumns(undelivered)
+        table, quarantine = self._table(sole_writer=True), self._quarantine(sole_writer=True)
+        table.seed(copy)
 
         def merge(batch: DataFrame, _batch_id: int) -> None:
             with cached(parse_lines(batch, self.schema, self.id_col)) as parsed:
-                good = parsed.where(IS_OK)
-                delivered = SideTable.of(good.select(column(self.id_col)).distinct())
-                known = delivered.attach(original_ids, [self.id_col], "left_semi")
-                origins = known.withColumn("origin", F.lit("updated"))
-                changes = good.join(origins, self.id_col, "left").fillna("inserted", ["origin"])
                 together(
                     batch.sparkSession,
-                    lambda: self._table(batch.sparkSession).merge(changes.select(*columns(copy.columns))),
-                    lambda: self._quarantine(batch.sparkSession).merge(bad_lines(parsed, self.schema)),
+                    lambda: table.merge(parsed.where(IS_OK).select(*columns(copy.columns))),
+                    lambda: quarantine.merge(bad_lines(parsed, self.schema)),
                 )
 
         return start(self.spark, data_lines(lines).writeStream.foreachBatch(merge), self.output_dir, interval)
 
     def read(self) -> DataFrame:
         """The current rows, with their ``origin`` and the ``exported_at`` of the line that they come from."""
-        return self._table(self.spark).read().drop("file_id", "line_no")
+        table = self._table()
+        rows, is_kept = table.read(), F.col("line_no").isNull()
+        originals = table.read_seed().select(column(self.id_col), F.lit("updated").alias("origin"))
+        delivered = rows.where(~is_kept).join(originals, self.id_col, "left").fillna("inserted", ["origin"])
+        both = rows.where(is_kept).withColumn("origin", F.lit("kept")).unionByName(delivered)
+        return both.select(*columns(rows.drop(*RECENCY).columns), "origin", "exported_at")
 
     def read_quarantine(self) -> DataFrame:
         """Every bad line once, with its text and ``reason``."""
-        return self._quarantine(self.spark).read()
+        return self._quarantine().read()

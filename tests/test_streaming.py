@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tabwright.models.settings import BoostedTrees
+from tabwright.operators.alignment import LOG_SCHEMA
 from tabwright.plans import exam
 from tabwright.queries import files, streams
-from tabwright.queries.data import load
+from tabwright.queries.data import SAVED_MODELS, load
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
-from tabwright.streaming.streams import ROCKSDB_SETTINGS
+from tabwright.streaming import monitoring
+from tabwright.streaming.blending import BlendTable
+from tabwright.streaming.streams import ROCKSDB_SETTINGS, read_stream
 from tabwright.streaming.upserts import DeliveredTable
 from tests.support import assert_same_rows, database, frame, stored
 
@@ -49,7 +52,10 @@ def crash_after_next_write(patch):
     ],
     ids=["upserts", "metrics", "blends"],
 )
-def test_batches_restarts_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path, query, name, statement):
+def test_batches_restarts_and_replays_do_not_change_the_result(
+    spark, odd_dir, tmp_path, monkeypatch, query, name, statement
+):
+    monkeypatch.setattr(monitoring, "LABELS_PER_BUCKET", 50)
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     for step in arrivals(odd_dir, data_dir, name):
         if step == 1:
@@ -62,6 +68,20 @@ def test_batches_restarts_and_replays_do_not_change_the_result(spark, odd_dir, t
     assert not any(spark.conf.get(setting, None) for setting in ROCKSDB_SETTINGS)
 
 
+def test_sixty_batches_with_a_restart_leave_few_parts(spark, small_dir, tmp_path):
+    session, data_dir = spark.newSession(), tmp_path / "data"
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    blends = BlendTable(session, str(tmp_path / "output"))
+    for step in arrivals(small_dir, data_dir, "loan_scores", n_parts=60):
+        if step in (29, 59):
+            log = read_stream(session, str(data_dir / "loan_scores.parquet"), LOG_SCHEMA, bytes_per_batch=1)
+            blends.follow(log, SAVED_MODELS).awaitTermination()
+    assert_same_rows(blends.read().toArrow(), database(small_dir).sql(streams.COMPLETED_BLENDS_SQL).to_arrow_table())
+    table = StoredTable(spark, f"{blends.output_dir}/blends")
+    assert "batch59" in [version.tag for version in table.folder.versions()]
+    assert len(table.parts()) <= table.compact_after
+
+
 def test_every_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
     streams.stream_csv_upsert(spark, odd_dir, str(tmp_path))
     quarantine = DeliveredTable(spark, str(tmp_path), exam.TRAIN_SCHEMA).read_quarantine()
@@ -71,11 +91,18 @@ def test_every_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
     assert_same_rows(quarantine.select("file_id", "line_no", "reason").toArrow(), expected.to_arrow_table())
 
 
-def test_arriving_loans_are_scored_once_and_as_in_a_batch(spark, medium_dir, tmp_path):
+def test_arriving_loans_are_scored_once_and_as_in_a_batch(spark, medium_dir, tmp_path, monkeypatch):
     data_dir, reports = tmp_path / "data", ReportFolder(spark, str(tmp_path / "output"))
+    save_model, before_saving = ReportFolder.save_model, []
+
+    def remember_and_save(folder, name, model):
+        before_saving.append(model)
+        return save_model(folder, name, model)
+
+    monkeypatch.setattr(ReportFolder, "save_model", remember_and_save)
     for _ in arrivals(medium_dir, data_dir, "loan_test", n_parts=2):
         scores = streams.stream_loan_scoring(spark, str(data_dir), reports.path, BoostedTrees(4, 4, learning_rate=0.5))
-    in_one_batch = reports.load_model("model").transform(load(spark, medium_dir, "loan_test"))
+    in_one_batch = before_saving[0].transform(load(spark, medium_dir, "loan_test"))
     assert len(reports.entry("model").versions()) == 1
     assert_same_rows(scores.select("id", "probability").toArrow(), in_one_batch.select("id", "probability").toArrow())
 
