@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.scores import ERROR_TYPES
 from tabwright.operators.errors import error_tails, high_errors, shared_high_errors, worst_predictions
 from tabwright.plans import exam
-from tabwright.plans.error_report import ENSEMBLE, report_saved_errors, with_ensemble
+from tabwright.plans.error_report import ENSEMBLE, error_histogram, report_saved_errors, with_ensemble
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import SAVED_MODELS, labelled_predictions, load, output_folder
 from tabwright.runtime import checkpoint
@@ -57,6 +57,26 @@ HIGH_ERROR_ROWS_SQL = f"""
 """
 
 
+def high_error_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the error report, and return how the high errors of each model and of their mean are distributed."""
+    return error_histogram(exam_error_analysis(spark, data_dir, output_dir))
+
+
+HIGH_ERROR_HISTOGRAM_SQL = f"""
+    WITH spans AS (
+        SELECT model, list(error) AS errors, if(min(error) = max(error), 0.5::DOUBLE, 0) AS margin,
+               min(error) - margin AS lo, max(error) + margin AS hi, (hi - lo) / 30 AS width
+        FROM {_HIGH_ERRORS} WHERE place <= 100 GROUP BY model),
+    bins AS (
+        SELECT *, lo + bin * width AS lower_edge, if(bin = 29, hi, lo + (bin + 1) * width) AS upper_edge
+        FROM (SELECT *, unnest(range(30))::INT AS bin FROM spans))
+    SELECT model, bin, lower_edge, upper_edge,
+           len(list_filter(errors, lambda e: e >= lower_edge AND (e < upper_edge OR bin = 29))) AS n,
+           n / (len(errors) * width) AS density
+    FROM bins
+"""
+
+
 def common_hard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams among the 50 worst of every model and of their mean. These often have a wrong label."""
     saved, source = load(spark, data_dir, "exam_predictions"), load(spark, data_dir, "exam_train")

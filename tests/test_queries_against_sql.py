@@ -64,6 +64,7 @@ STATED_IN_SQL = {
     scores.early_stopping_rounds: scores.EARLY_STOPPING_ROUNDS_SQL,
     errors.top_errors: errors.TOP_ERRORS_SQL,
     errors.exam_error_analysis: errors.HIGH_ERROR_ROWS_SQL,
+    errors.high_error_histogram: errors.HIGH_ERROR_HISTOGRAM_SQL,
     errors.common_hard_rows: errors.COMMON_HARD_ROWS_SQL,
     errors.error_summary: errors.ERROR_SUMMARY_SQL,
     importances.top_features_per_model: importances.TOP_FEATURES_PER_MODEL_SQL,
