@@ -1,23 +1,28 @@
 """The command line: ``python -m tabwright JOB ...``. Tables are files or folders of Parquet or CSV with headers."""
 
 import argparse
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from tabwright.features.config import Config
 from tabwright.models.search import Tuning
 from tabwright.models.settings import BoostedTrees
-from tabwright.models.training import ModelSpec, resized
+from tabwright.models.training import resized
 from tabwright.operators.alignment import LOG_SCHEMA
-from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training
+from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training, loan_validation
 from tabwright.plans.collinearity_audit import audit_collinearity
 from tabwright.plans.error_report import report_saved_errors
+from tabwright.plans.exam_retraining import retrain
 from tabwright.plans.exploration import explore_classification, explore_regression
 from tabwright.plans.importance_report import report_concentration
 from tabwright.plans.loan_scoring import save_scorer, score_arrivals
+from tabwright.plans.model_choice import ModelChoice
 from tabwright.problem import Problem, Task
 from tabwright.runtime import build_session
 from tabwright.sources.deliveries import LINES_SCHEMA, load_lines, read_lines
+from tabwright.sources.parameters import SAVES_SCHEMA
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.tables import read_table
 from tabwright.streaming.blending import BlendTable
@@ -29,36 +34,64 @@ type Job = Callable[[SparkSession, argparse.Namespace], None]
 type AddCommand = Callable[..., argparse.ArgumentParser]
 
 
-def _models(defaults: Mapping[str, ModelSpec], options: argparse.Namespace) -> dict[str, ModelSpec]:
-    changes = {"rounds": options.rounds, "patience": options.patience}
-    return resized(defaults, **{name: value for name, value in changes.items() if value is not None})
+def _overrides(options: argparse.Namespace) -> dict[str, int]:
+    given = {"rounds": options.rounds, "patience": options.patience}
+    return {name: value for name, value in given.items() if value is not None}
 
 
-def _tuning(options: argparse.Namespace) -> Tuning | None:
-    return Tuning(options.trials, sample_size=options.sample_size) if options.trials else None
+def _tuning(options: argparse.Namespace) -> Tuning:
+    return Tuning(options.trials or Tuning.n_trials, sample_size=options.sample_size, rounds=options.trial_rounds)
+
+
+def _choice(options: argparse.Namespace, reuse_saved: bool) -> ModelChoice:
+    return ModelChoice(
+        _tuning(options) if options.trials else None, options.parameters, reuse_saved, _overrides(options)
+    )
+
+
+def _encoding(spark: SparkSession, options: argparse.Namespace, default: Config) -> Config:
+    return json.loads(spark.read.text(options.encoding, wholetext=True).first().value) if options.encoding else default
 
 
 def _exam_train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cross-validate, blend and explain three exam-score models, and write the submission."""
+    stages = exam.plain_stages if options.plain_features else exam.feature_stages
     exam_training.train_and_submit(
         exam.read_inputs(spark, options.train, options.test, options.template),
         options.output,
-        models=_models(exam_training.MODELS, options),
-        stages=exam.plain_stages() if options.plain_features else None,
-        tuning=_tuning(options),
-        reuse_saved=not options.ignore_saved,
+        stages=stages(_encoding(spark, options, exam.ENCODING)),
+        choice=_choice(options, reuse_saved=not options.ignore_saved),
         shuffle_repeats=options.shuffle_repeats,
     )
 
 
+def _exam_retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate every model of a parameter file or a saved experiment, and write a new parameter file."""
+    retrain(
+        read_table(spark, options.train, exam.TRAIN_SCHEMA),
+        options.source,
+        options.output,
+        saves=read_table(spark, options.saves, SAVES_SCHEMA) if options.saves else None,
+        encoding=_encoding(spark, options, exam.ENCODING),
+    )
+
+
 def _loan_train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train and blend three repayment models, and write the submission."""
     loan_training.train_and_submit(
         loan.read_inputs(spark, options.train, options.test, options.template),
         options.output,
-        models=_models(loan_training.MODELS, options),
-        tuning=_tuning(options),
-        reuse_saved=not options.ignore_saved,
+        choice=_choice(options, reuse_saved=not options.ignore_saved),
+    )
+
+
+def _loan_validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate three repayment models, blend them by AUC, and write the submission."""
+    loan_validation.cross_validate_and_submit(
+        loan.read_inputs(spark, options.train, options.test, options.template),
+        options.output,
+        encoding=_encoding(spark, options, loan.ENCODING),
+        choice=_choice(options, reuse_saved=False),
     )
 
 
@@ -67,8 +100,8 @@ def _loan_select(spark: SparkSession, options: argparse.Namespace) -> None:
     loan_selection.select_and_submit(
         loan.read_inputs(spark, options.train, options.test, options.template),
         options.output,
-        models=_models(loan_selection.MODELS, options),
-        tuning=_tuning(options) or Tuning(sample_size=options.sample_size),
+        models=resized(loan_selection.MODELS, **_overrides(options)),
+        tuning=_tuning(options),
     )
 
 
@@ -136,11 +169,20 @@ def _follow_blends(spark: SparkSession, options: argparse.Namespace) -> None:
 def _add_training_commands(command: AddCommand) -> None:
     tables = ("train", "test", "template")
     exam_train, loan_train = command("exam-train", _exam_train, *tables), command("loan-train", _loan_train, *tables)
-    for training in (exam_train, loan_train, command("loan-select", _loan_select, *tables)):
-        training.add_argument("--rounds", type=int, help="boosting rounds per model")
+    loan_validate = command("loan-validate", _loan_validate, *tables)
+    exam_retrain = command("exam-retrain", _exam_retrain, "train")
+    exam_retrain.add_argument("--source", required=True, help="a JSON parameter file, or an experiment of --saves")
+    exam_retrain.add_argument("--saves", metavar="PATH", help="a table of saved parameter files")
+    for training in (exam_train, loan_train, loan_validate, command("loan-select", _loan_select, *tables)):
+        training.add_argument("--rounds", type=int, help="boosting rounds per model, or their limit")
         training.add_argument("--patience", type=int, help="stop boosting after this many rounds without a gain")
         training.add_argument("--trials", type=int, help="search this many settings per model")
+        training.add_argument("--trial-rounds", type=int, help="compare the trials after this many rounds")
         training.add_argument("--sample-size", type=int, help="search on a random sample of this many rows")
+    for training in (exam_train, loan_train, loan_validate):
+        training.add_argument("--parameters", metavar="FILE", help="take the settings from this JSON parameter file")
+    for training in (exam_train, exam_retrain, loan_validate):
+        training.add_argument("--encoding", metavar="FILE", help="a JSON file that says how to encode the text columns")
     for training in (exam_train, loan_train):
         training.add_argument("--ignore-saved", action="store_true", help="do not reuse an earlier run's settings")
     exam_train.add_argument("--plain-features", action="store_true", help="only encode and fill the raw columns")
@@ -193,5 +235,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.job(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    reports = ReportFolder(spark, options.output)
+    earlier = reports.latest_paths()
+    options.job(spark, options)
     print(f"Results are in {options.output}")
+    for name, path in reports.latest_paths().items():
+        if path != earlier.get(name):
+            print(f"{name}: {path}")

@@ -2,7 +2,7 @@
 
 import dataclasses
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
@@ -10,6 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import GBTRegressor
 
+from tabwright.operators.curves import DEFAULT_PATIENCE
 from tabwright.problem import DEFAULT_SEED, Problem
 
 # The names under which parameter files of other boosting tools hold the same settings.
@@ -25,6 +26,31 @@ PARAMETER_ALIASES = {
 }
 
 
+def _whole(least: int, most: int = 2**31 - 1) -> Callable[[float], bool]:
+    return lambda value: least <= value <= most and value == int(value)
+
+
+USABLE_VALUES = {
+    "rounds": _whole(1),
+    "max_depth": _whole(1, 30),
+    "num_leaves": _whole(2, 2**30),
+    "learning_rate": lambda value: 0 < value <= 2,
+    "min_leaf_rows": lambda value: 1 <= value < 2**31,
+    "row_fraction": lambda value: 0 < value <= 1,
+    "feature_fraction": lambda value: 0 < value <= 1,
+    "min_split_gain": lambda value: value >= 0,
+    "max_bins": _whole(2),
+    "balance_classes": _whole(0, 1),
+    "patience": _whole(0),
+    "seed": _whole(0, 2**53),
+}
+
+
+def own_name(parameter: str) -> str:
+    """The setting that a saved parameter stands for."""
+    return next((name for name, aliases in PARAMETER_ALIASES.items() if parameter in aliases), parameter)
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees, with squared loss for regression and log loss for classification.
@@ -62,16 +88,28 @@ class BoostedTrees:
         )
 
     def updated(self, parameters: Mapping[str, Any], strict: bool = True) -> Self:
-        """These settings with saved parameters applied. Ones that have no counterpart are an error if ``strict``."""
-        types = {field.name: field.type for field in dataclasses.fields(self)}
-        own_names = {alias: name for name, aliases in PARAMETER_ALIASES.items() for alias in aliases}
-        given = {own_names.get(name, name): value for name, value in parameters.items() if value is not None}
+        """These settings with saved parameters applied. Ones that cannot be are an error if ``strict``."""
+        rejected = self.rejected(parameters)
+        if strict and rejected:
+            complaints = (f"{reason.replace('_', ' ')} for: {name}" for name, reason in rejected.items())
+            raise ValueError(f"boosted trees have {'; '.join(complaints)}")
+        usable = {name: value for name, value in parameters.items() if value is not None and name not in rejected}
+        given = {own_name(name): value for name, value in usable.items()}
         if "num_leaves" in given:
             implied = math.ceil(math.log2(given.pop("num_leaves")))
-            given["max_depth"] = min(implied, given["max_depth"]) if given.get("max_depth", 0) > 0 else implied
-        if strict and (unknown := sorted(given.keys() - types.keys())):
-            raise ValueError(f"boosted trees have no counterpart for: {', '.join(unknown)}")
-        return dataclasses.replace(self, **{name: types[name](value) for name, value in given.items() if name in types})
+            given["max_depth"] = min(implied, given.get("max_depth", implied))
+        types = {field.name: field.type for field in dataclasses.fields(self)}
+        return dataclasses.replace(self, **{name: types[name](value) for name, value in given.items()})
+
+    @staticmethod
+    def rejected(parameters: Mapping[str, Any]) -> dict[str, str]:
+        """The saved parameters that cannot be applied, each with the reason. Null leaves a setting open."""
+        reasons = {}
+        for name, value in parameters.items():
+            is_usable = USABLE_VALUES.get(own_name(name))
+            if value is not None and (is_usable is None or isinstance(value, str) or not is_usable(value)):
+                reasons[name] = "no_counterpart" if is_usable is None else "no_usable_value"
+        return reasons
 
 
 @dataclass(frozen=True)
@@ -97,4 +135,6 @@ class Logistic:
         )
 
 
+UNTIL_STALLED = BoostedTrees(rounds=1000, patience=DEFAULT_PATIENCE)
+
 type Settings = BoostedTrees | Logistic

@@ -3,10 +3,16 @@
 import math
 from dataclasses import dataclass
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
+from pyspark import SparkContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
+# The best round has usually come by the time the step sizes add up to this. A wrong guess only costs time.
+LIKELY_TOTAL_STEP = 3.0
+
 
 @dataclass(frozen=True)
 class StoppedModel:
@@ -36,19 +42,35 @@ def best_round(losses: list[float], patience: int) -> int:
     return best + 1
 
 
+def first_rounds(model: Model, n_rounds: int) -> Model:
+    """The model made of the first trees of a boosted one."""
+    whole, jvm = model._java_obj, SparkContext._jvm
+
+    def beginning(values: JavaArray, element_type: JavaClass) -> JavaArray:
+        shorter = SparkContext._gateway.new_array(element_type, n_rounds)
+        jvm.System.arraycopy(values, 0, shorter, 0, n_rounds)
+        return shorter
+
+    trees = beginning(whole.trees(), jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel)
+    parts = [whole.uid(), trees, beginning(whole.treeWeights(), jvm.double), model.numFeatures]
+    if isinstance(model, GBTClassificationModel):
+        parts.append(model.numClasses)
+    shorter = type(model)(getattr(jvm, whole.getClass().getName())(*parts))
+    return model._copyValues(shorter._resetUid(model.uid))
+
+
 def grow_until_stalled(estimator: Estimator, train: DataFrame, watched: DataFrame, patience: int) -> StoppedModel:
     """Fit up to the estimator's round limit, stopping once ``patience`` rounds bring no lower loss on ``watched``.
 
-    MLlib can neither wait out a stall nor resume a model. Its seeded rounds repeat exactly, though,
-    so the budget is doubled until the stall shows, which costs at most twice the last fit.
+    MLlib can neither wait out a stall nor resume a model. Its seeded rounds repeat exactly, though, so
+    the budget starts where the stall is likely to show, and is doubled until it does.
     """
     limit = estimator.getMaxIter()
-    budget = min(limit, 2 * patience)
+    budget = min(limit, patience + math.ceil(LIKELY_TOTAL_STEP / estimator.getStepSize()))
     while True:
         longest = estimator.fit(train, {estimator.maxIter: budget})
         losses = losses_by_round(longest, watched)
         best = best_round(losses, patience)
         if budget == limit or best + patience <= budget:
-            model = longest if best == budget else estimator.fit(train, {estimator.maxIter: best})
-            return StoppedModel(model, best, longest, losses[: best + patience])
+            return StoppedModel(first_rounds(longest, best), best, longest, losses[: best + patience])
         budget = min(limit, 2 * budget)

@@ -21,7 +21,7 @@ from tabwright.models.settings import BoostedTrees, Settings
 from tabwright.models.stopping import grow_until_stalled, losses_by_round
 from tabwright.operators.curves import DEFAULT_PATIENCE
 from tabwright.problem import Problem
-from tabwright.runtime import checkpoint, concurrently, local_table, together
+from tabwright.runtime import checkpoint, concurrently, fitting_slot, local_table, together
 
 # Trees pass over the training rows hundreds of times, so partitions should be neither tiny nor too large to cache.
 MIN_PARTITION_ROWS = 25_000
@@ -103,19 +103,9 @@ class Trained:
 
 
 class TrainingSet:
-    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs.
+    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs."""
 
-    ``n_fits`` is how many fits will share the cluster at a time; the more, the fewer partitions each needs.
-    """
-
-    def __init__(
-        self,
-        labelled: DataFrame,
-        problem: Problem,
-        stages: Sequence[Stage],
-        specs: Iterable[ModelSpec],
-        n_fits: int = 1,
-    ):
+    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec]):
         self.problem = problem
         self.labels, (self.preparation, prepared) = together(
             labelled.sparkSession, lambda: LabelSummary.of(labelled, problem), lambda: fit_stages(stages, labelled)
@@ -127,7 +117,7 @@ class TrainingSet:
         # Sorted rows make row sampling repeatable. The checkpoint keeps that order if an executor is lost,
         # and keeps the feature plan out of the hundreds of tasks that a fit sends out.
         self.rows = checkpoint(
-            prepared.repartition(self._n_partitions(labelled.sparkSession, n_fits), row_id)
+            prepared.repartition(self._n_partitions(labelled.sparkSession), row_id)
             .sortWithinPartitions(row_id)
             .select(
                 self._label(),
@@ -136,15 +126,15 @@ class TrainingSet:
             )
         )
 
-    def _n_partitions(self, spark: SparkSession, n_fits: int) -> int:
-        n_rows, cores = self.labels.n_rows, spark.sparkContext.defaultParallelism // n_fits
+    def _n_partitions(self, spark: SparkSession) -> int:
+        n_rows, cores = self.labels.n_rows, spark.sparkContext.defaultParallelism
         n_values = n_rows * sum(map(len, self._inputs.values()))
         return max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_values / MAX_PARTITION_VALUES))
 
     def _category_counts(self, view: View) -> list[int]:
-        """Per input, its number of categories, or 0 for a number. MLlib needs at least as many rows as categories."""
+        """Per input, its number of categories, or 0 for a number and for a lone category, which cannot be split."""
         counts = [self._schema[name].metadata.get(CATEGORY_COUNT, 0) for name in self._inputs[view]]
-        return [count if 2 <= count <= self.labels.n_rows // 2 else 0 for count in counts]
+        return [count if count > 1 else 0 for count in counts]
 
     def _label(self) -> Column:
         return column(self.problem.label).cast("double").alias("label")
@@ -191,9 +181,13 @@ class TrainingSet:
             return None
         estimator, rows = self.estimator(spec), self.vectors(spec)
         patience = getattr(spec.settings, "patience", 0)
-        if patience and rows.select("watched").distinct().count() == 2:
+        n_learned = rows.where("NOT watched").count() if patience else self.labels.n_rows
+        with fitting_slot(rows.sparkSession):
+            if not 1 < n_learned < self.labels.n_rows:
+                return estimator.fit(rows)
+            if max(self._category_counts(spec.view)) > n_learned:
+                raise ValueError("a column has more categories than there are unwatched rows; target-encode it")
             return grow_until_stalled(estimator, rows.where("NOT watched"), rows.where("watched"), patience).best
-        return estimator.fit(rows)
 
 
 def train(labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Mapping[str, ModelSpec]) -> Trained:

@@ -31,6 +31,13 @@ ORDERS = {
     "exam_difficulty": ("easy", "moderate", "hard"),
 }
 CATEGORIES = (*UNORDERED, *ORDERS)
+# The measures that are multiplied by the code of an ordered category, if it has one.
+CONDITIONS = (
+    ("class_attendance", "sleep_quality"),
+    ("study_hours", "sleep_quality"),
+    ("study_hours", "facility_rating"),
+    ("study_hours", "exam_difficulty"),
+)
 
 ENCODING = {
     "onehot_cols": UNORDERED,
@@ -46,9 +53,13 @@ def read_inputs(spark: SparkSession, train: Source, test: Source, template: Sour
     return Inputs.read(spark, (train, TRAIN_SCHEMA), (test, TEST_SCHEMA), template)
 
 
+def _encoders(encoding: Config) -> list[Stage]:
+    return encoding_stages({"drop_original": False, **encoding}, ENCODED_SUFFIX)
+
+
 def plain_stages(encoding: Config = ENCODING) -> list[Stage]:
     """The raw columns as numbers, with nothing derived: encoded categories and mean-filled measures."""
-    return [Router([*encoding_stages(encoding, ENCODED_SUFFIX), MeanImputer(MEASURES)])]
+    return [Router([*_encoders(encoding), MeanImputer(MEASURES)])]
 
 
 def effort_interactions() -> Interactions:
@@ -62,20 +73,14 @@ def feature_stages(encoding: Config = ENCODING) -> list[Stage]:
     """
     effort = effort_interactions()
     groups = GroupMeanEncoder(["course", "study_method"], ["study_hours", "class_attendance", "sleep_hours"])
-    conditions = Interactions(
-        [
-            ("class_attendance", "sleep_quality_encoded"),
-            ("study_hours", "sleep_quality_encoded"),
-            ("study_hours", "facility_rating_encoded"),
-            ("study_hours", "exam_difficulty_encoded"),
-        ]
-    )
+    coded = encoding.get("ordinal_cols", ())
+    conditions = Interactions([(measure, f"{name}_encoded") for measure, name in CONDITIONS if name in coded])
     ratios = Ratios([("class_attendance", "study_hours")])
     derived = [*effort.outputs, *groups.mean_columns, *groups.deviation_columns, *conditions.outputs, *ratios.outputs]
     return [
         Clipper.both_tails(MEASURES, default=0.99),
         effort,
-        Router([groups, *encoding_stages(encoding, ENCODED_SUFFIX)]),
+        Router([groups, *_encoders(encoding)]),
         conditions,
         ratios,
         MeanImputer([*MEASURES, *derived], centred=groups.deviation_columns),

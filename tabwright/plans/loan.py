@@ -30,12 +30,16 @@ CATEGORIES = ("gender", "marital_status", "education_level", "employment_status"
 UNORDERED = ("gender", "marital_status", "loan_purpose")
 
 # The ordered categories, each from lowest to highest.
-GRADES = "G5 G4 G3 G2 G1 F5 F4 F3 F2 F1 E5 E4 E3 E2 E1 D5 D4 D3 D2 D1 C5 C4 C3 C2 C1 B5 B4 B3 B2 B1 A5 A4 A3 A2 A1"
 ORDERS = {
     "education_level": ("High School", "Other", "Bachelor's", "Master's", "PhD"),
-    "grade_subgrade": tuple(GRADES.split()),
+    "grade_subgrade": tuple(f"{grade}{subgrade}" for grade in "GFEDCBA" for subgrade in (5, 4, 3, 2, 1)),
     "head_grade": ("G", "F", "E", "D", "C", "B", "A"),
 }
+ENCODING = {
+    "onehot_cols": (*UNORDERED, "employment_status"),
+    "ordinal_cols": (*ORDERS, "employment_loan_purpose"),
+    "ordinal_params": {"category_orders": ORDERS, "handle_unknown": "use_encoded_value", "unknown_value": -1},
+}
 CROSSES = {
     "employment_status_grade_subgrade": ("employment_status", "grade_subgrade"),
     "education_loan_purpose": ("education_level", "loan_purpose"),

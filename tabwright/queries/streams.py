@@ -8,7 +8,7 @@ from tabwright.plans.loan_scoring import has_scorer, save_scorer, score_arrivals
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import SAVED_MODELS, SCHEMAS, load, output_folder, path_of
 from tabwright.queries.files import EXAM_TYPES, PARSED_LINES
-from tabwright.queries.training import QUICK_TREES
+from tabwright.queries.training import TREES
 from tabwright.sources.reports import ReportFolder
 from tabwright.streaming.blending import BlendTable
 from tabwright.streaming.monitoring import DailyMetrics
@@ -44,7 +44,7 @@ UPSERTED_EXAMS_SQL = f"""
 
 
 def stream_loan_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """Every arriving loan's repayment probability, from a saved model that the first run trains."""
     reports = ReportFolder(spark, output_folder(spark, output_dir, "scoring"))

@@ -1,7 +1,7 @@
 """Training, tuning and explaining models on the exam and loan tables.
 
-These queries learn from every row, but with few rounds and trials, so that they answer in seconds.
-The jobs that they call default to full sizes; pass those here to get them.
+These queries learn from every row. Rounds and trials are arguments: MLlib runs a Spark job per tree level, so on small
+tables they, and not the rows, decide how long a query takes.
 """
 
 from collections.abc import Sequence
@@ -14,25 +14,24 @@ from tabwright.features.base import Stage
 from tabwright.functions.scores import predicted_class
 from tabwright.models.explain import across_folds, shuffle_importance, split_gain_importance
 from tabwright.models.search import Tuning
-from tabwright.models.settings import BoostedTrees, Logistic
+from tabwright.models.settings import UNTIL_STALLED, BoostedTrees, Logistic
 from tabwright.models.training import ModelSpec, raw_column_stages, resized, train, train_until_stalled
 from tabwright.models.validation import CrossValidation, cross_validate
 from tabwright.operators.metrics import classification_scores, fold_scores, regression_scores
 from tabwright.operators.splits import with_holdout
-from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training
+from tabwright.plans import exam, exam_retraining, exam_training, loan, loan_selection, loan_training, loan_validation
 from tabwright.plans.importance_report import write_importances
 from tabwright.plans.inputs import Inputs, by_split
 from tabwright.plans.model_choice import Experiment
 from tabwright.problem import Problem
 from tabwright.queries.data import load, output_folder
 from tabwright.runtime import checkpoint
-from tabwright.sources.parameters import ParameterStore
 from tabwright.sources.reports import ReportFolder
 
-# Few rounds need a high learning rate to get anywhere.
-QUICK_TREES = BoostedTrees(rounds=10, max_depth=5, learning_rate=0.5)
-QUICK_DEEP_ROUNDS = 5
-QUICK_ROUND_LIMIT = 30
+# The first tree is not shrunk, so at this rate the held-out loss of both tasks has levelled out by the last round.
+TREES = BoostedTrees(rounds=40, max_depth=5, learning_rate=0.2)
+# Searches compare their trials after a few rounds. The winners are then trained at full length.
+SEARCH = Tuning(n_trials=50, rounds=10)
 
 
 def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
@@ -40,34 +39,51 @@ def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
 
 
 def exam_train_and_submit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = TREES.rounds, patience: int = 0
 ) -> DataFrame:
     """The whole regression job: out-of-fold and submission predictions of three models and their blend."""
     inputs, folder = _inputs(spark, data_dir, "exam"), output_folder(spark, output_dir, "exam-training")
-    models = resized(exam_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
+    models = resized(exam_training.MODELS, rounds=rounds, patience=patience, learning_rate=TREES.learning_rate)
     return exam_training.train_and_submit(inputs, folder, models=models)
 
 
 def loan_train_and_submit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = QUICK_DEEP_ROUNDS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = TREES.rounds
 ) -> DataFrame:
     """The whole classification job: repayment probabilities of three models and their blend."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-training")
-    models = resized(loan_training.MODELS, rounds=rounds, learning_rate=QUICK_TREES.learning_rate)
+    models = resized(loan_training.MODELS, rounds=rounds, learning_rate=TREES.learning_rate)
     return loan_training.train_and_submit(inputs, folder, models=models)
 
 
+def loan_cross_validate_and_blend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = UNTIL_STALLED.rounds
+) -> DataFrame:
+    """The whole cross-validated classification job: three early-stopped models, and their blend of highest AUC."""
+    inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-validation")
+    models = resized(loan_validation.MODELS, rounds=max_rounds)
+    return loan_validation.cross_validate_and_submit(inputs, folder, models=models)
+
+
+def exam_retrain_from_parameter_file(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, experiment: str = "exam-nightly"
+) -> DataFrame:
+    """The whole retraining job: out-of-fold predictions of every model whose settings the experiment has saved."""
+    exams, saves = load(spark, data_dir, "exam_train"), load(spark, data_dir, "parameter_files")
+    return exam_retraining.retrain(exams, experiment, output_folder(spark, output_dir, "retraining"), saves=saves)
+
+
 def loan_select_and_submit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = QUICK_DEEP_ROUNDS,
-    n_trials: int = 2,
+    rounds: int = BoostedTrees.rounds,
+    tuning: Tuning = SEARCH,
 ) -> DataFrame:
     """The whole selection job: probabilities of one logistic and two boosted models, all tuned, and their mean."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
     models = resized(loan_selection.MODELS, rounds=rounds)
-    return loan_selection.select_and_submit(inputs, folder, models=models, tuning=Tuning(n_trials))
+    return loan_selection.select_and_submit(inputs, folder, models=models, tuning=tuning)
 
 
 def _holdout_predictions(
@@ -80,7 +96,7 @@ def _holdout_predictions(
 
 
 def boosted_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """Exam scores predicted by boosted trees on numerically encoded columns. Writes the held-out errors."""
     problem, spec = exam.PROBLEM, ModelSpec(settings, exam.VIEWS["numeric"])
@@ -91,7 +107,7 @@ def boosted_regression(
 
 
 def boosted_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """Repayment probabilities from class-weighted boosted trees. Writes the held-out scores."""
     problem, spec = loan.PROBLEM, ModelSpec(replace(settings, balance_classes=True))
@@ -102,7 +118,7 @@ def boosted_classification(
     return scored.withColumnRenamed(problem.label, "label").withColumn("predicted", predicted_class("probability"))
 
 
-def boosted_native_categories(spark: SparkSession, data_dir: str, settings: BoostedTrees = QUICK_TREES) -> DataFrame:
+def boosted_native_categories(spark: SparkSession, data_dir: str, settings: BoostedTrees = TREES) -> DataFrame:
     """Train and test exam scores, predicted by trees that split directly on the raw text columns."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows = with_holdout(problem.labelled(exams))
@@ -122,12 +138,12 @@ def logistic_regression(spark: SparkSession, data_dir: str, inverse_penalty: flo
 
 
 def early_stopping_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = QUICK_ROUND_LIMIT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = UNTIL_STALLED.rounds
 ) -> DataFrame:
     """The learning curve of boosted trees that stop when validation stalls. Saves the best round's model."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows, stages = with_holdout(problem.labelled(exams)), raw_column_stages(exams, problem)
-    spec = ModelSpec(replace(QUICK_TREES, max_depth=3))
+    spec = ModelSpec(replace(TREES, max_depth=3))
     trained, curve = train_until_stalled(
         rows.where("NOT held_out"), rows.where("held_out"), problem, stages, spec, max_rounds
     )
@@ -141,7 +157,7 @@ def _cross_validated(table: DataFrame, problem: Problem, output: str, settings:
 
 
 def cross_validated_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """One out-of-fold probability per labelled loan, and five per test loan. Writes the fold scores."""
     problem = loan.PROBLEM
@@ -161,15 +177,14 @@ def parameter_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = QUICK_DEEP_ROUNDS,
-    n_trials: int = 3,
+    tuning: Tuning = SEARCH,
 ) -> DataFrame:
     """The cross-validated error of boosted-tree settings for the exam score. Saves the best for later runs."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
-    store = ParameterStore(spark, f"{output_folder(spark, output_dir, 'search')}/parameters")
-    specs, spaces = {"boosted": ModelSpec(BoostedTrees(rounds))}, {"boosted": exam_training.SEARCH_SPACE}
-    trials = Experiment("exam", problem, store).search(
-        problem.labelled(exams), raw_column_stages(exams, problem), specs, spaces, Tuning(n_trials)
+    reports = ReportFolder(spark, output_folder(spark, output_dir, "search"))
+    specs, spaces = {"boosted": ModelSpec(BoostedTrees())}, {"boosted": exam_training.SEARCH_SPACE}
+    trials = Experiment("exam", problem, reports).search(
+        problem.labelled(exams), raw_column_stages(exams, problem), specs, spaces, tuning
     )
     return trials["boosted"].table(
         spark, "max_depth int, learning_rate double, min_leaf_rows int, row_fraction double, feature_fraction double"
@@ -180,12 +195,12 @@ def model_family_selection(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = QUICK_DEEP_ROUNDS,
-    n_trials: int = 4,
+    rounds: int = BoostedTrees.rounds,
+    tuning: Tuning = SEARCH,
 ) -> DataFrame:
     """The cross-validated AUC of logistic and boosted loan classifiers. Saves the winner, refitted on all rows."""
     loans, folder = load(spark, data_dir, "loan_train"), output_folder(spark, output_dir, "family-selection")
-    trials = loan_selection.select_family(loans, folder, boosted=BoostedTrees(rounds), tuning=Tuning(n_trials))
+    trials = loan_selection.select_family(loans, folder, boosted=BoostedTrees(rounds), tuning=tuning)
     return trials.table(spark, "family string, inverse_penalty double, max_depth int, learning_rate double")
 
 
@@ -196,7 +211,7 @@ def _importance_table(per_fold: DataFrame, validation: CrossValidation, output_d
 
 
 def tree_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """Write and return each raw exam column's share of the split gain in five fold models."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)
@@ -205,7 +220,7 @@ def tree_importance(
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostedTrees = TREES
 ) -> DataFrame:
     """Write and return how far each fold model's held-out error rises when one raw exam column is shuffled."""
     validation = _cross_validated(load(spark, data_dir, "exam_train"), exam.PROBLEM, "boosted", settings)

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from tabwright.cli import main
+from tabwright.plans import exam, exam_training
+from tabwright.plans.model_choice import Experiment, ModelChoice
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
 from tests.support import report, stored
@@ -21,7 +23,7 @@ REPORTS = {
         " variance_inflation target_correlations"
     ),
     "exam-errors --predictions exam_predictions --train exam_train --models birch oak": (
-        "error_metrics high_errors common_high_errors high_error_spread"
+        "error_metrics high_errors common_high_errors high_error_spread high_error_histogram"
     ),
     "exam-concentration --importances feature_importances --by run_id": "concentration category_totals findings",
 }
@@ -57,7 +59,28 @@ def test_a_tuned_exam_run_from_csv_files_is_reused_by_the_next_run(spark, odd_di
     assert set(report(tmp_path / "out", "permutation_importance")["model"]) == {"pred_1", "pred_2", "pred_3"}
 
 
-@pytest.mark.parametrize("job", ["loan-train", "loan-select --trials 1"])
+def test_explicit_options_beat_a_parameter_file_and_saved_settings(spark, small_dir, tmp_path, capsys):
+    saved = {"pred_1": {"depth": 2, "iterations": 9, "reg_alpha": 0.1}, "other": {"depth": 1}}
+    (tmp_path / "given.json").write_text(json.dumps({"timestamp": "2024-01-01 00:00:00", "hyperparameters": saved}))
+    (tmp_path / "encoding.json").write_text(json.dumps({"onehot_cols": ["sleep_quality"]}))
+    command = "exam-train --train exam_train --test exam_test --template exam_template --rounds 1"
+    files = f"--parameters {tmp_path}/given.json --encoding {tmp_path}/encoding.json"
+    run(f"{command} {files}", small_dir, tmp_path / "out")
+    assert report(tmp_path / "out", "unapplied_parameters").to_numpy().tolist() == [
+        ["other", "depth", "no_such_model"],
+        ["pred_1", "reg_alpha", "no_counterpart"],
+    ]
+    assert f"submission: {tmp_path}/out/submission/v00000001" in capsys.readouterr().out
+    first, second, _ = StoredTable(spark, f"{tmp_path}/out/history").read().first().models
+    assert json.loads(first.parameters).items() >= {"max_depth": 2, "rounds": 1}.items()
+    assert {name.partition("_")[0] for name in second.features if name.endswith("_encoded")} == {"sleep"}
+
+    experiment = Experiment("exam", exam.PROBLEM, ReportFolder(spark, f"{tmp_path}/out"))
+    rerun = experiment.choose(None, [], exam_training.MODELS, {}, ModelChoice(overrides={"rounds": 200}))
+    assert (rerun["pred_1"].settings.max_depth, rerun["pred_1"].settings.rounds) == (2, 200)
+
+
+@pytest.mark.parametrize("job", ["loan-train", "loan-validate", "loan-select --trials 1"])
 def test_loan_jobs_survive_awkward_tables(odd_dir, tmp_path, job):
     run(f"{job} --train loan_train --test loan_test --template loan_template --rounds 1", odd_dir, tmp_path)
     chances = report(tmp_path, "submission")["loan_paid_back"]

@@ -1,14 +1,17 @@
+import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tabwright import Problem, Task
+from tabwright import Problem, Task, runtime
+from tabwright.features.base import FittedStages
 from tabwright.models.explain import across_folds, shuffle_importance, split_gain_importance
 from tabwright.models.search import Choice, Integer, LogUniform, Trials, Tuning, Uniform, When, propose, tune
 from tabwright.models.settings import BoostedTrees, Logistic
-from tabwright.models.stopping import best_round
+from tabwright.models.stopping import best_round, first_rounds
 from tabwright.models.training import ModelSpec, raw_column_stages, train, train_until_stalled
 from tabwright.models.validation import cross_validate
 from tests.support import INF, NAN, frame, mean_log_loss, numbered, rmse, table, values
@@ -39,6 +42,15 @@ def test_one_split_can_set_any_categories_apart(spark):
     assert values(fit(rows, REGRESSION, stump).predict(rows, ["id"]), "out") == values(rows, "y")
 
 
+def test_two_hundred_categories_stay_unordered_even_among_few_rows(spark):
+    kinds = [*range(200), *range(50)]
+    labels = np.random.default_rng(15).integers(0, 2, 200)[kinds] * 1.0
+    rows = numbered(spark, "kind string, y double", list(map(str, kinds)), labels)
+    trained = fit(rows, REGRESSION, ModelSpec(BoostedTrees(rounds=1, max_depth=1)))
+    assert values(trained.predict(rows, ["id"]), "out") == values(rows, "y")
+    assert "feature 0 in {" in trained.predictors[0].model.toDebugString
+
+
 def test_missing_infinite_and_unseen_inputs_still_get_a_probability(spark):
     new = numbered(spark, SCHEMA, [None, NAN, INF], [None, "new", ""], [None] * 3, [None] * 3)
     assert all(
@@ -136,6 +148,31 @@ def test_early_stopping_delivers_the_model_of_the_best_round(spark, problem, los
     assert best.valid_loss == curve["valid_loss"].min() == pytest.approx(loss(scored["y"], scored["prediction"]))
 
 
+@pytest.mark.parametrize("problem", [REGRESSION, CLASSIFICATION])
+def test_a_shortened_model_equals_a_shorter_fit_and_can_be_saved(spark, problem, tmp_path):
+    rows = planted(spark, problem)
+    longer = fit(rows, problem, SMALL.with_settings(rounds=4))
+    longer.predictors[0].model = first_rounds(longer.predictors[0].model, 2)
+    longer.pipeline.save(str(tmp_path / "model"))
+    reloaded = FittedStages.load(str(tmp_path / "model"))
+    assert values(reloaded.transform(rows), "out") == values(fit(rows, problem).predict(rows, ["id"]), "out")
+
+
+def test_the_fits_of_all_folds_share_one_limit(spark, monkeypatch):
+    running, most = [], []
+
+    def slow_fit(*_):
+        running.append(None)
+        most.append(len(running))
+        time.sleep(0.5)
+        running.pop()
+
+    monkeypatch.setattr(runtime, "DEFAULT_CONCURRENCY", 2)
+    monkeypatch.setattr(GBTRegressor, "fit", slow_fit)
+    cross_validate(planted(spark, REGRESSION).drop("kind.of"), REGRESSION, [], {"one": SMALL, "other": SMALL}, 2)
+    assert (len(most), max(most)) == (4, 2)
+
+
 def test_a_patience_stops_training_on_rows_set_aside_from_it(spark):
     impatient = ModelSpec(BoostedTrees(rounds=500, max_depth=4, learning_rate=1.6, min_leaf_rows=1, patience=1))
     assert fit(planted(spark, REGRESSION), REGRESSION, impatient).predictors[0].model.getNumTrees < 10
@@ -146,6 +183,8 @@ def test_parameters_of_other_tools_are_translated():
     assert BoostedTrees().updated(saved, strict=False) == BoostedTrees(rounds=30, max_depth=7, row_fraction=0.5)
     with pytest.raises(ValueError, match="no counterpart for: reg_alpha"):
         BoostedTrees().updated(saved)
+    unusable = {"iterations": 1.5, "depth": 31, "subsample": 0, "learning_rate": "0.1"}
+    assert BoostedTrees.rejected(unusable) == dict.fromkeys(unusable, "no_usable_value")
 
 
 def test_proposals_cover_every_kind_of_range():

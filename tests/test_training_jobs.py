@@ -4,20 +4,27 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from tabwright.models.search import Tuning
+from tabwright.models.settings import BoostedTrees
+from tabwright.plans import loan
+from tabwright.plans.exam_retraining import retrain
 from tabwright.queries import training
-from tabwright.sources.parameters import ParameterStore
+from tabwright.queries.data import load
+from tabwright.sources.parameters import SAVES_SCHEMA, ParameterStore, read_parameter_file
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
-from tests.support import frame, mean_log_loss, pairwise_auc, report, rmse, stored, weight_grid
+from tests.support import frame, mean_log_loss, pairwise_auc, report, rmse, stored, table, weight_grid
 
 GOOD_AUC = 0.8
 GOOD_RMSE_SHARE = 0.7
+FEW_TREES = BoostedTrees(rounds=10, max_depth=5, learning_rate=0.5)
 
 
-def run(query, spark, data_dir, output_dir):
-    return frame(query(spark, data_dir, str(output_dir)))
+def run(query, spark, data_dir, output_dir, **sizes):
+    return frame(query(spark, data_dir, str(output_dir), **sizes))
 
 
 def with_label(rows, data_dir, task, label):
@@ -42,7 +49,8 @@ def assert_submitted(rows, data_dir, task, label, output_dir):
 
 
 def test_exam_job(spark, medium_dir, tmp_path):
-    rows, models = run(training.exam_train_and_submit, spark, medium_dir, tmp_path), ["pred_1", "pred_2", "pred_3"]
+    rows = run(training.exam_train_and_submit, spark, medium_dir, tmp_path, rounds=5)
+    models = ["pred_1", "pred_2", "pred_3"]
     known = with_label(rows, medium_dir, "exam", "exam_score")
     assert len(known) == stored(medium_dir, "exam_train")["exam_score"].count()
     assert np.ptp(known["fold"].value_counts()) <= 1
@@ -63,7 +71,8 @@ def test_exam_job(spark, medium_dir, tmp_path):
 
 
 def test_loan_job(spark, medium_dir, tmp_path):
-    rows, models = run(training.loan_train_and_submit, spark, medium_dir, tmp_path), ["prob_1", "prob_2", "prob_3"]
+    rows = run(training.loan_train_and_submit, spark, medium_dir, tmp_path, rounds=5)
+    models = ["prob_1", "prob_2", "prob_3"]
     known = with_label(rows, medium_dir, "loan", "loan_paid_back")
     held_out = known.query("held_out")
     assert len(held_out) == math.ceil(len(known) / 5)
@@ -82,24 +91,25 @@ def test_loan_job(spark, medium_dir, tmp_path):
 
 
 def test_selection_job(spark, medium_dir, tmp_path):
-    rows = run(training.loan_select_and_submit, spark, medium_dir, tmp_path)
+    rows = run(training.loan_select_and_submit, spark, medium_dir, tmp_path, rounds=5, tuning=Tuning(2, rounds=2))
     held_out = with_label(rows, medium_dir, "loan", "loan_paid_back").query("held_out")
     assert pairwise_auc(held_out["y"], held_out["blend"]) >= GOOD_AUC
     np.testing.assert_allclose(rows.filter(like="prob_").mean(axis=1), rows["blend"])
     assert report(tmp_path, "best_parameters")["family"].tolist() == ["logistic", "boosted", "boosted"]
+    assert json.loads(report(tmp_path, "best_parameters")["parameters"][1])["rounds"] == 5
     assert_submitted(rows, medium_dir, "loan", "loan_paid_back", tmp_path)
 
 
 @pytest.mark.parametrize("query", [training.boosted_regression, training.boosted_native_categories])
 def test_regression_on_a_holdout(spark, medium_dir, query):
-    rows = frame(query(spark, medium_dir))
+    rows = frame(query(spark, medium_dir, settings=FEW_TREES))
     held_out = rows.query("held_out")
     assert np.isfinite(rows["prediction"]).all()
     assert rmse(held_out["actual"], held_out["prediction"]) < GOOD_RMSE_SHARE * held_out["actual"].std()
 
 
 def test_classification_on_a_holdout(spark, medium_dir, tmp_path):
-    held_out = run(training.boosted_classification, spark, medium_dir, tmp_path).query("held_out")
+    held_out = run(training.boosted_classification, spark, medium_dir, tmp_path, settings=FEW_TREES).query("held_out")
     (reported,) = report(tmp_path, "holdout_scores").itertuples()
     assert GOOD_AUC <= reported.auc == pytest.approx(pairwise_auc(held_out["label"], held_out["probability"]))
     assert reported.accuracy == pytest.approx((held_out["label"] == held_out["predicted"]).mean())
@@ -111,8 +121,77 @@ def test_logistic_scores_every_awkward_loan(spark, odd_dir):
     assert rows["probability"].between(0, 1).all()
 
 
+def test_logistic_probabilities_equal_an_independent_newton_fit(spark, small_dir):
+    train, test = stored(small_dir, "loan_train").query("loan_paid_back in (0, 1)"), stored(small_dir, "loan_test")
+
+    def matrix(rows):
+        blocks = [np.ones(len(rows))]
+        blocks += [((rows[name] - train[name].mean()) / train[name].std(ddof=0)).fillna(0) for name in loan.MEASURES]
+        for name in ("gender", "marital_status", "loan_purpose"):
+            blocks += [rows[name].fillna("nan") == value for value in train[name].fillna("nan").unique()]
+        for name in ("education_level", "employment_status", "grade_subgrade"):
+            blocks.append(pd.Index(sorted(train[name].dropna().unique())).get_indexer(rows[name]))
+        return np.column_stack(blocks).astype(float)
+
+    features, labels = matrix(train), train["loan_paid_back"].to_numpy()
+    coefficients, penalty = np.zeros(features.shape[1]), np.diag(np.arange(features.shape[1]) > 0) * 1.0
+    for _ in range(30):
+        chances = 1 / (1 + np.exp(-features @ coefficients))
+        curvature = (features.T * chances * (1 - chances)) @ features + penalty
+        coefficients -= np.linalg.solve(curvature, features.T @ (chances - labels) + penalty @ coefficients)
+    expected = 1 / (1 + np.exp(-matrix(test.sort_values("id")) @ coefficients))
+    np.testing.assert_allclose(
+        frame(training.logistic_regression(spark, small_dir), "id")["probability"], expected, 0.01
+    )
+
+
+def test_cross_validated_loan_job(spark, medium_dir, tmp_path):
+    rows = run(training.loan_cross_validate_and_blend, spark, medium_dir, tmp_path, max_rounds=10)
+    known, models = with_label(rows, medium_dir, "loan", "loan_paid_back"), ["prob_1", "prob_2", "prob_3"]
+    assert known.groupby("y")["fold"].value_counts().groupby("y").agg(np.ptp).max() <= 1
+    assert report(tmp_path, "blend_weights")["weight"].tolist() == pytest.approx(blend_weights(known, models))
+
+    def auc(scores):
+        n_repaid = known["y"].sum()
+        return (scores.rank()[known["y"] == 1].mean() - (n_repaid + 1) / 2) / (len(known) - n_repaid)
+
+    pooled = report(tmp_path, "fold_scores").groupby("model")["pooled_score"].first()
+    assert pooled.tolist() == pytest.approx([auc(known[model]) for model in models])
+    assert pooled.min() >= GOOD_AUC
+    assert auc(known["blend"]) >= max(auc(known[models] @ weights) for weights in weight_grid(10, 0.33)) - 1e-7
+    assert report(tmp_path, "blend_weights")["blend_score"][0] == pytest.approx(auc(known["blend"]))
+    assert_submitted(rows, medium_dir, "loan", "loan_paid_back", tmp_path)
+
+
+def test_retraining_applies_what_it_can_and_writes_a_file_that_loads_again(spark, small_dir, tmp_path):
+    saved = {
+        "id": {"iterations": 3, "max_depth": 4, "learning_rate": "fast", "reg_alpha": 1},
+        "jumpy": {"iterations": 0.5, "max_depth": 3, "learning_rate": 2, "subsample": 0.5, "n_estimators": 2},
+    }
+    text = json.dumps({"timestamp": "2024-01-01 00:00:00", "hyperparameters": saved})
+    saves, exams = table(spark, SAVES_SCHEMA, [7], ["nightly"], [text]), load(spark, small_dir, "exam_train")
+    rows = frame(
+        retrain(exams, "nightly", str(tmp_path), saves=saves, defaults=BoostedTrees(50, patience=2), n_folds=2)
+    )
+    known = rows.merge(stored(small_dir, "exam_train")[["id", "exam_score"]])
+    assert len(rows) == 2 * stored(small_dir, "exam_train")["exam_score"].count()
+    shown = known.groupby("model")[["save_id", "max_depth", "learning_rate", "subsample", "round_limit"]].first()
+    np.testing.assert_array_equal(shown, [[7, 4, np.nan, np.nan, 3], [7, 3, 2, 0.5, 50]])
+    assert known["stop_round"].equals(np.minimum(known["round_limit"], known["best_round"] + 2))
+    assert set(report(tmp_path, "unapplied_parameters")["parameter"]) == {
+        "learning_rate", "reg_alpha", "iterations", "n_estimators"
+    }
+
+    errors = [rmse(own["exam_score"], own["prediction"]) for _, own in known.groupby("model")]
+    assert report(tmp_path, "fold_scores").groupby("model")["pooled_score"].first().tolist() == pytest.approx(errors)
+    written = read_parameter_file(spark, ReportFolder(spark, str(tmp_path)).entry("parameter_file").latest())
+    assert [(model.name, model.parameters["iterations"]) for model in written] == [("id", 3), ("jumpy", 50)]
+    assert not any(BoostedTrees.rejected(model.parameters) for model in written)
+    assert retrain(exams, "unknown", str(tmp_path), saves=saves).columns == list(rows)
+
+
 def test_cross_validated_probabilities(spark, medium_dir, tmp_path):
-    rows = run(training.cross_validated_predictions, spark, medium_dir, tmp_path)
+    rows = run(training.cross_validated_predictions, spark, medium_dir, tmp_path, settings=FEW_TREES)
     known, per_fold = rows.query("split == 'train'"), rows.filter(like="prob_")
     assert per_fold.count(axis=1).equals(rows["split"].map({"train": 1, "test": 5}))
     np.testing.assert_allclose(per_fold.mean(axis=1), rows["probability"])
@@ -124,15 +203,15 @@ def test_cross_validated_probabilities(spark, medium_dir, tmp_path):
     assert GOOD_AUC <= pooled == pytest.approx(pairwise_auc(known["label"], known["probability"]))
 
 
-def test_learning_curve(spark, medium_dir, tmp_path):
+def test_the_learning_curve_ends_a_hundred_rounds_after_its_best(spark, medium_dir, tmp_path):
     curve = run(training.early_stopping_fit, spark, medium_dir, tmp_path)
-    assert curve["round_no"].tolist() == list(range(1, training.QUICK_ROUND_LIMIT + 1))
+    assert curve["round_no"].tolist() == list(range(1, curve.query("is_best")["round_no"].item() + 101))
     assert curve.query("is_best").index.tolist() == [curve["valid_rmse"].idxmin()] != [0]
     assert curve["valid_rmse"].min() < GOOD_RMSE_SHARE * stored(medium_dir, "exam_train")["exam_score"].std()
 
 
 def test_the_search_saves_its_best_trial(spark, medium_dir, tmp_path):
-    trials = run(training.parameter_search, spark, medium_dir, tmp_path)
+    trials = run(training.parameter_search, spark, medium_dir, tmp_path, tuning=Tuning(3, rounds=5))
     (best,) = trials.query("is_best").itertuples()
     assert best.mean_mse == trials["mean_mse"].min() < stored(medium_dir, "exam_train")["exam_score"].var() / 2
     store = ParameterStore(spark, f"{tmp_path}/parameters")
@@ -145,7 +224,7 @@ def test_the_search_saves_its_best_trial(spark, medium_dir, tmp_path):
 
 
 def test_the_winning_family_is_refitted_and_saved(spark, medium_dir, tmp_path):
-    trials = run(training.model_family_selection, spark, medium_dir, tmp_path)
+    trials = run(training.model_family_selection, spark, medium_dir, tmp_path, rounds=5, tuning=Tuning(4))
     assert set(trials["family"]) == {"logistic", "boosted"}
     assert trials["max_depth"].isna().equals(trials["inverse_penalty"].notna())
     assert trials.query("is_best")["mean_auc"].item() == trials["mean_auc"].max() >= GOOD_AUC
@@ -158,7 +237,7 @@ def test_the_winning_family_is_refitted_and_saved(spark, medium_dir, tmp_path):
 
 
 def test_split_gain_ranks_effort_above_background(spark, medium_dir, tmp_path):
-    rows = run(training.tree_importance, spark, medium_dir, tmp_path).set_index("feature")
+    rows = run(training.tree_importance, spark, medium_dir, tmp_path, settings=FEW_TREES).set_index("feature")
     assert rows.filter(like="fold_").sum().tolist() == pytest.approx([1] * 5)
     gains = rows["importance"]
     assert gains[["study_hours", "class_attendance"]].min() > gains[["gender", "internet_access"]].max()
@@ -166,6 +245,8 @@ def test_split_gain_ranks_effort_above_background(spark, medium_dir, tmp_path):
 
 
 def test_shuffling_study_hours_hurts_most(spark, medium_dir, tmp_path):
-    harms = run(training.permutation_importance, spark, medium_dir, tmp_path).set_index("feature")["importance"]
+    harms = run(
+        training.permutation_importance, spark, medium_dir, tmp_path, settings=FEW_TREES
+    ).set_index("feature")["importance"]
     assert (len(harms), harms.idxmax()) == (11, "study_hours")
     assert harms[["gender", "internet_access"]].abs().max() < 0.05 * harms["study_hours"] < harms["class_attendance"]
