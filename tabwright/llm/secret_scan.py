@@ -24,7 +24,7 @@ from tabwright.llm.frames import unused_name
 BASE_62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 BASE_58 = "".join(digit for digit in BASE_62 if digit not in "0OIl")
 
-_SECRETS = "array<struct<kind: string, start: long, end: long, value_start: long>>"
+_SECRETS = "array<struct<kind: string, start: long, end: long>>"
 # The automaton sees lower case, and every hexadecimal digit as 0. A long hexadecimal number is thus a keyword too.
 _FOLDED = bytes(ord("0") if chr(code) in string.hexdigits else code for code in range(256)).lower()
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -32,7 +32,7 @@ _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 @dataclass(frozen=True)
 class Detector:
-    """Every match of ``pattern`` begins with one of the ``keywords``. Its group ``value`` is the part to hide."""
+    """Every match of ``pattern`` begins with one of the ``keywords``. Its group ``value`` is the secret."""
 
     kind: str
     keywords: tuple[bytes, ...]
@@ -95,11 +95,12 @@ DETECTORS = GENERIC_DETECTORS + FORMAT_DETECTORS
 
 
 def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, text_col: str = "text") -> DataFrame:
-    """Add ``secrets``, replacing a column of that name: each one's ``kind``, ``start``, ``end`` and ``value_start``.
+    """Add ``secrets``, replacing a column of that name: each one's ``kind``, ``start`` and ``end``.
 
     Positions count code points from 0, the end exclusive, and secrets are sorted by start, then as ``detectors`` are.
     A kind's matches are the leftmost ones that do not overlap, less those that are too short or fail their checksum.
-    Different kinds may overlap. Each row is scanned whole and alone, without a shuffle, and a null text has no secret.
+    Of an assignment, only the value is the secret, and different kinds may overlap. Each row is scanned whole and
+    alone, without a shuffle, and a null text has no secret.
     """
     return documents.withColumn("secrets", _secrets(column(text_col).cast("string"), detectors))
 
@@ -112,20 +113,19 @@ def redact_secrets(
     The name in an assignment stays. Texts without a secret, null ones included, and other columns are unchanged.
     """
     name, text = unused_name(documents, "secrets"), column(text_col).cast("string")
-    values = F.array_sort(F.transform(name, lambda secret: F.array(secret["value_start"], secret["end"])))
 
     def progress(pieces: Column, done: Column) -> Column:
         return F.struct(pieces.alias("pieces"), done.alias("done")).cast("struct<pieces: array<string>, done: int>")
 
-    def skip(state: Column, value: Column) -> Column:
-        before = F.substr(text, state["done"] + 1, value[0].cast("int") - state["done"])
-        pieces = F.when(value[0] >= state["done"], F.array_append(state["pieces"], before)).otherwise(state["pieces"])
-        return progress(pieces, F.greatest(state["done"], value[1]))
+    def skip(state: Column, secret: Column) -> Column:
+        pieces, done, start = state["pieces"], state["done"], secret["start"].cast("int")
+        extended = F.array_append(pieces, F.substr(text, done + 1, start - done))
+        return progress(F.when(start >= done, extended).otherwise(pieces), F.greatest(done, secret["end"]))
 
     def join(state: Column) -> Column:
         return F.array_join(F.array_append(state["pieces"], F.substr(text, state["done"] + 1)), mask)
 
-    redacted = F.when(F.size(name) > 0, F.aggregate(values, progress(F.array(), F.lit(0)), skip, join)).otherwise(text)
+    redacted = F.when(F.size(name) > 0, F.aggregate(name, progress(F.array(), F.lit(0)), skip, join)).otherwise(text)
     return documents.withColumn(name, _secrets(text, detectors)).withColumn(text_col, redacted).drop(name)
 
 
@@ -133,7 +133,7 @@ def _secrets(text: Column, detectors: Sequence[Detector]) -> Column:
     @F.arrow_udf(_SECRETS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(detectors)
-        secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
+        secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for texts in batches:
             yield pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret))
 
@@ -151,7 +151,7 @@ class _Scanner:
                 self.automaton.add_word(folded, [*self.automaton.get(folded, []), (number, len(keyword))])
         self.automaton.make_automaton()
 
-    def scan(self, utf8: bytes) -> list[tuple[str, int, int, int]]:
+    def scan(self, utf8: bytes) -> list[tuple[str, int, int]]:
         # With one byte left of every character, positions count code points.
         text = utf8.translate(None, _CONTINUATION_BYTES)
         found, read_up_to = [], [0] * len(self.detectors)
@@ -161,5 +161,5 @@ class _Scanner:
                 if start >= read_up_to[number] and (match := self.patterns[number].match(text, start)):
                     read_up_to[number] = match.end()
                     if self.detectors[number].accepts(match["value"]):
-                        found.append((start, number, match.end(), match.start("value")))
-        return [(self.detectors[number].kind, start, end, value) for start, number, end, value in sorted(found)]
+                        found.append((match.start("value"), number, match.end("value")))
+        return [(self.detectors[number].kind, start, end) for start, number, end in sorted(found)]

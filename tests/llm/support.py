@@ -100,7 +100,7 @@ def generic_secrets(text):
         "hex": (r"[0-9a-f]+", 0, 32),
     }
     found = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, length) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
