@@ -2,8 +2,10 @@
 
 import html
 import re
+from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 # Element names by their role in the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -33,6 +35,10 @@ HINT_WORDS = {
     "hidden": "hidden",
 }
 
+# The core of a page is its smallest part with this share of the unlinked text, weighted by the text's nearest hint.
+CORE_SHARE = 0.7
+CORE_WEIGHTS = {CONTENT: 300, "": 100}
+
 _HINTS = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 # A tag as its slash, name and attributes; or a comment; or a declaration.
 _MARKUP = re.compile(
@@ -47,19 +53,25 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 class Element:
-    """An element with what it inherits. ``hints`` come from all ancestors, and ``hint`` from the nearest with one."""
+    """An element with what it inherits: its ancestors' ``tags``, the nearest bearer of each of their ``hints``, and
+    the nearest ``hint`` of all. It holds the blocks from ``first_block`` up to ``end_block``."""
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", n_blocks: int):
         self.tag, self.parent = tag, parent
-        self.first_block, self.end_block = n_blocks, None
+        self.first_block = self.end_block = n_blocks
         self.leaf = self if tag in BLOCKS else parent.leaf
-        self.container = self if tag in CONTAINERS else parent.container
-        self.tags = parent.tags if parent else frozenset()
-        self.hints, self.hint = (parent.hints, parent.hint) if parent else (frozenset(), "")
+        self.tags, self.hints, self.hint = (parent.tags, parent.hints, parent.hint) if parent else (frozenset(), {}, "")
         if tag not in self.tags and (tag in BLOCKS or tag == "a" or tag in UNSEEN):
             self.tags |= {tag}
         if own := _hints(tag, attributes):
-            self.hints, self.hint = self.hints | own, min(own - {CONTENT} or own)
+            self.hints, self.hint = self.hints | dict.fromkeys(own, self), min(own - {CONTENT} or own)
+
+    def container(self) -> "Element":
+        """The nearest container with several blocks, or the page."""
+        element = self
+        while element.parent and (element.tag not in CONTAINERS or element.end_block - element.first_block < 2):
+            element = element.parent
+        return element
 
 
 @dataclass(slots=True)
@@ -117,51 +129,60 @@ def leaf_blocks(page: str) -> list[Block]:
             current = Element(tag, attributes, current, len(blocks))
             n_open[tag] += 1
     end_block()
+    while current:
+        current.end_block, current = len(blocks), current.parent
     return blocks
 
 
 def describe(blocks: list[Block]) -> tuple[list[list[str]], list[bool]]:
-    """Each block's features, and whether it lies in the same container as the block before it."""
-    densest = _densest_container(blocks)
-    first, end = (densest.first_block, densest.end_block or len(blocks)) if densest else (0, 0)
-    # What the densest container itself lies in, such as a wrapper named "with-sidebar", tells blocks apart no further.
-    common_hints = densest.hints if densest else frozenset()
+    """Each block's features, and whether it has the same container and hints as the block before it."""
+    if not blocks:
+        return [], []
+    core, features = _core(blocks), []
+    # The name of something around the core, such as "with-sidebar", means less than one that sets blocks apart.
+    wrappers = [
+        bearer
+        for bearer in core.hints.values()
+        if core.hint == CONTENT or 2 * (bearer.end_block - bearer.first_block) > len(blocks)
+    ]
     has_content = any(block.element.hint == CONTENT for block in blocks)
-    features = []
     for number, block in enumerate(blocks):
         element, tag = block.element, block.element.leaf.tag
-        place = "before" if number < first else "inside" if number < end else "after"
-        own_hints = element.hints - common_hints - {CONTENT}
+        place = "before" if number < core.first_block else "inside" if number < core.end_block else "after"
+        is_own = {hint: bearer not in wrappers for hint, bearer in element.hints.items() if hint != CONTENT}
         size, links = min((block.text.count(" ") + 1).bit_length(), 7), round(4 * block.link_share)
         features.append(
             [
                 *[f"ancestor={ancestor}" for ancestor in element.tags],
-                *[f"hint={hint}" for hint in own_hints],
-                f"nearest_hint={element.hint}",
+                *[f"hint={hint} own={own}" for hint, own in is_own.items()],
+                f"nearest_hint={element.hint} own={is_own.get(element.hint)}",
                 f"leaf={tag}",
-                f"place={place} hinted={bool(own_hints)}",
+                f"place={place} hinted={any(is_own.values())}",
                 f"place={place} title={tag == 'h1'} content={CONTENT in element.hints} of {has_content}",
                 f"words={size}",
+                f"alone={len(blocks) == 1}",
                 f"links={links}",
                 f"sentence={block.text[-1] in '.!?。'}",
                 f"copyright={'©' in block.text}",
             ]
         )
-    containers = [block.element.container for block in blocks]
-    return features, [one is other for one, other in zip(containers, [None, *containers])]
-
-
-def _densest_container(blocks: list[Block]) -> Element | None:
-    """The container with the most plain text in it or, at half the weight, one level below it."""
-    weights = Counter()
-    for block in blocks:
-        element = block.element
-        if element.hint in ("", CONTENT) and "comment" not in element.hints:
-            weight = len(block.text) * (1 - block.link_share) * (3 if element.hint else 1)
-            weights[element.container] += weight
-            if above := element.container.parent:
-                weights[above.container] += weight * (0.99 if element.leaf is element.container else 0.5)
-    return max(weights, key=weights.get, default=None)
+    homes = [(block.element.container(), block.element.hints) for block in blocks]
+    return features, [one == other for one, other in zip(homes, [None, *homes])]
+
+
+def _core(blocks: list[Block]) -> Element:
+    def weight(block: Block) -> float:
+        hint = "comment" if "comment" in block.element.hints else block.element.hint
+        return len(block.text) * (1 - block.link_share) * CORE_WEIGHTS.get(hint, 1)
+
+    before = list(accumulate(map(weight, blocks), initial=0))
+    # A part with most of the weight must hold the block at which half of it is reached.
+    core = blocks[min(bisect(before, before[-1] / 2), len(blocks)) - 1].element
+    while core.parent and (
+        core.tag not in CONTAINERS or before[core.end_block] - before[core.first_block] < CORE_SHARE * before[-1]
+    ):
+        core = core.parent
+    return core
 
 
 def _opens_an_element(tag: str, attributes: str) -> bool:

@@ -84,7 +84,8 @@ def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def marked_text(page: str) -> str:
         marked = [block for block in leaf_blocks(page) if not block.element.tags.isdisjoint(("article", "main"))]
-        return "\n".join(block.text for block in marked if block.element.hints == {CONTENT} and block.link_share < 0.8)
+        plain = [block for block in marked if block.element.hints.keys() == {CONTENT} and block.link_share < 0.8]
+        return "\n".join(block.text for block in plain)
 
     labelled = pages.select(column(html_col).alias("html"), _per_page(marked_text, html_col).alias("main_text"))
     return labelled.where(F.col("main_text") != "")
