@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import drop_contaminated
+from tabwright.llm.frames import unused_name
 from tabwright.llm.jaccard_join import Similarity, drop_near_duplicates
 from tabwright.llm.language import fit_language_model
 from tabwright.llm.mixing import cycled_weights, mix_sources
@@ -32,8 +33,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring ``n_chars`` up to date."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, and bring ``n_chars`` up to date where that changes a text's length."""
+    length, old_length = F.length("text").cast("long"), unused_name(docs, "length")
+    n_chars = F.when(length != F.col(old_length), length).otherwise(F.col("n_chars"))
+    return redact_secrets(docs.withColumn(old_length, length)).withColumn("n_chars", n_chars).drop(old_length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
