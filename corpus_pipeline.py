@@ -1,7 +1,7 @@
 """Prepare a corpus for training: keep known languages, drop near copies and benchmark leaks, hide secrets, and mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on everything
-that the stage before it kept.
+that the stage before it kept. Further columns pass through whatever their names, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +18,44 @@ from tabwright.runtime import scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop documents that are in none of them."""
+    """Learn the languages that the documents are labelled with, and drop documents that are in none of them.
+
+    Only a row's whole text decides. One that is null or has no letter goes, and a null label or id does no harm.
+    """
     return fit_language_model(docs).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked as copies or near copies, keep the one with the smallest id."""
+    """Of documents that are linked as copies or near copies, keep the one with the smallest id.
+
+    A repeated row stays once at most. Rows without an id or without words are linked to nothing.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten consecutive words of a benchmark item."""
+    """Drop documents that quote ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Each row is judged alone, and null and empty texts stay.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"), window=10)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring ``n_chars`` up to date where that changes a text's length."""
+    """Mask credentials, and bring ``n_chars`` up to date where that changes a text's length.
+
+    Every row stays, and one without a secret, such as one with a null text, stays as it is.
+    """
     length, old_length = F.length("text").cast("long"), unused_name(docs, "length")
     n_chars = F.when(length != F.col(old_length), length).otherwise(F.col("n_chars"))
     return redact_secrets(docs.withColumn(old_length, length)).withColumn("n_chars", n_chars).drop(old_length)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources in training order, repeating a document up to three times."""
+    """Interleave the sources in training order, repeating a document up to three times.
+
+    Adds or replaces ``position`` and ``epoch``. Null is a source, repeated rows count once, and wordless ones go.
+    """
     return mix_sources(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE), max_epochs=3).rows()
 
 

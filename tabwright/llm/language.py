@@ -44,8 +44,10 @@ class LanguageModel:
         """The rows, unchanged, that are in a learned language.
 
         By default, that language must be more likely than all others together, and must compress the text at all.
-        Rows that ``identify`` leaves undetermined always go.
+        Null texts and those without a letter always go. A model that learned nothing rejects no other.
         """
+        if not self.languages:
+            return documents.where(_if_it_has_letters(text_col).isNotNull())
         name = unused_name(documents, "language")
         found = F.col(name)
         is_identified = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)

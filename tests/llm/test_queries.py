@@ -11,7 +11,7 @@ import pytest
 import corpus_pipeline
 from tabwright.llm import queries
 from tabwright.runtime import local_table
-from tests.llm.support import components, contamination, generic_secrets, kept_words, spaced_words
+from tests.llm.support import components, contamination, generic_secrets, kept_words, spaced_words, texts_table
 from tests.llm.test_vector_search import brute_force
 
 
@@ -118,6 +118,27 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_dir, texts, tmp_p
     assert mixed.items() <= masked.items()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [1, 1, 2, 5, None]),
+        ("jaccard_join", [1, 3, 4, 5, None]),
+        ("decontamination", [1, 1, 2, 3, 4, 5, None]),
+        ("secret_scan", [1, 1, 2, 3, 4, 5, None]),
+        ("source_mixing", [1, 2, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name, kept):
+    short, long = "the river and the sea", "the river " * 100_000
+    rows = [(1, short), (1, short), (2, short), (3, None), (4, ""), (5, long), (None, short)]
+    others = ["string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"]
+    clashing = "id key row size draw score count weight target shard digest spans secrets __key __row __length".split()
+    docs = texts_table(spark, rows).selectExpr("*", *others, *[f"'mine' AS {column}" for column in clashing])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir).select(*docs.columns).collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept)
+    assert set(result) <= set(docs.collect())
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
