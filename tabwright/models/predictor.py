@@ -1,8 +1,10 @@
 """A fitted MLlib model as a pipeline stage that reads named columns and adds one number."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -31,6 +33,22 @@ def feature_array(df: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(value(fields[name]) for name in names)})")
 
 
+def with_odds_times[T](chance: T, factor: float) -> T:
+    return chance * factor / (chance * factor + (1 - chance))
+
+
+def odds_factor_for(model: Model, vectors: DataFrame, rate: float) -> float:
+    """The factor on a classifier's odds that makes its mean probability on ``vectors`` equal to ``rate``."""
+    chance = F.round(vector_to_array(F.col(_OUTCOME))[1], 3)
+    chances, counts = np.transpose(sorted(model.transform(vectors).groupBy(chance).count().collect()))
+    low, high = 1e-6, 1e6
+    for _ in range(40):
+        factor = math.sqrt(low * high)
+        is_short = np.average(with_odds_times(chances, factor), weights=counts) < rate
+        low, high = (factor, high) if is_short else (low, factor)
+    return factor
+
+
 def keep_one_output(model: Model) -> Model:
     """Make a freshly fitted model compute only what a ``Predictor`` reads from it."""
     if isinstance(model, ProbabilisticClassificationModel):
@@ -44,6 +62,7 @@ class Predictor(FeatureTransformer):
 
     ``inputs`` are the feature columns and ``features`` their names in reports. Training rows that
     leave nothing to learn, such as those of a single class, give a ``constant`` instead of a ``model``.
+    A classifier's odds are multiplied by ``odds_factor``.
     """
 
     inputs: Sequence[str]
@@ -51,6 +70,7 @@ class Predictor(FeatureTransformer):
     output: str
     model: Model | None
     constant: float
+    odds_factor: float = 1.0
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.score(df, feature_array(df, self.inputs))
@@ -61,6 +81,8 @@ class Predictor(FeatureTransformer):
             return df.withColumn(self.output, F.lit(self.constant))
         is_probability = isinstance(self.model, ProbabilisticClassificationModel)
         outcome = vector_to_array(F.col(_OUTCOME))[1] if is_probability else F.col(_OUTCOME)
+        if self.odds_factor != 1:
+            outcome = with_odds_times(outcome, self.odds_factor)
         scored = self.model.transform(df.withColumn(VECTOR, array_to_vector(values)))
         return scored.withColumn(self.output, outcome).drop(VECTOR, _OUTCOME)
 

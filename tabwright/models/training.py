@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tabwright.features.indexing import CategoryIndexer
 from tabwright.features.routing import Router, View, every_feature, view_columns
 from tabwright.functions.columns import CATEGORY_COUNT, column, columns, feature_name, numeric_columns
 from tabwright.functions.scores import DECISION_THRESHOLD
-from tabwright.models.predictor import VECTOR, Predictor, feature_array, keep_one_output
+from tabwright.models.predictor import VECTOR, Predictor, feature_array, keep_one_output, odds_factor_for
 from tabwright.models.settings import BoostedTrees, Settings
 from tabwright.models.stopping import grow_until_stalled, losses_by_round
 from tabwright.operators.curves import DEFAULT_PATIENCE
@@ -171,10 +172,22 @@ class TrainingSet:
         features = [feature_name(self._schema[name]) for name in inputs]
         return Predictor(inputs, features, output, model and keep_one_output(model), constant)
 
-    def fit(self, specs: Mapping[str, ModelSpec]) -> Trained:
-        """Fit the models side by side. Each predicts into a column of its name."""
-        models = concurrently(self.rows.sparkSession, self._fit_one, specs.values())
-        return Trained(self.preparation, list(map(self.predictor, specs.keys(), specs.values(), models)))
+    def fit(self, specs: Mapping[str, ModelSpec], only_to_rank: bool = False) -> Trained:
+        """Fit the models side by side. Each predicts into a column of its name.
+
+        MLlib's boosted classifier has no intercept, and takes many rounds to reach the rate of the labels. So an
+        unweighted one is given an intercept afterwards, unless its probabilities serve ``only_to_rank`` rows.
+        """
+
+        def fitted(name: str) -> Predictor:
+            spec = specs[name]
+            predictor = self.predictor(name, spec, self._fit_one(spec))
+            if only_to_rank or spec.settings.balance_classes or not isinstance(predictor.model, GBTClassificationModel):
+                return predictor
+            rate = self.labels.total / self.labels.n_rows
+            return replace(predictor, odds_factor=odds_factor_for(predictor.model, self.vectors(spec), rate))
+
+        return Trained(self.preparation, concurrently(self.rows.sparkSession, fitted, specs))
 
     def _fit_one(self, spec: ModelSpec) -> Model | None:
         if not self.is_learnable:

@@ -28,10 +28,12 @@ from tabwright.queries.data import load, output_folder
 from tabwright.runtime import checkpoint
 from tabwright.sources.reports import ReportFolder
 
-# The first tree is not shrunk, so at this rate the held-out loss of both tasks has levelled out by the last round.
+# MLlib does not shrink the first tree, so it needs fewer rounds than this rate suggests.
 TREES = BoostedTrees(rounds=40, max_depth=5, learning_rate=0.2)
 # Searches compare their trials after a few rounds. The winners are then trained at full length.
 SEARCH = Tuning(n_trials=50, rounds=10)
+SEARCH_PER_MODEL = Tuning(n_trials=50, rounds=5)
+WINNER_ROUNDS = 100
 
 
 def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
@@ -77,8 +79,8 @@ def loan_select_and_submit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = BoostedTrees.rounds,
-    tuning: Tuning = SEARCH,
+    rounds: int = WINNER_ROUNDS,
+    tuning: Tuning = SEARCH_PER_MODEL,
 ) -> DataFrame:
     """The whole selection job: probabilities of one logistic and two boosted models, all tuned, and their mean."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
@@ -195,7 +197,7 @@ def model_family_selection(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = BoostedTrees.rounds,
+    rounds: int = WINNER_ROUNDS,
     tuning: Tuning = SEARCH,
 ) -> DataFrame:
     """The cross-validated AUC of logistic and boosted loan classifiers. Saves the winner, refitted on all rows."""

@@ -151,11 +151,17 @@ def test_early_stopping_delivers_the_model_of_the_best_round(spark, problem, los
 @pytest.mark.parametrize("problem", [REGRESSION, CLASSIFICATION])
 def test_a_shortened_model_equals_a_shorter_fit_and_can_be_saved(spark, problem, tmp_path):
     rows = planted(spark, problem)
-    longer = fit(rows, problem, SMALL.with_settings(rounds=4))
-    longer.predictors[0].model = first_rounds(longer.predictors[0].model, 2)
-    longer.pipeline.save(str(tmp_path / "model"))
-    reloaded = FittedStages.load(str(tmp_path / "model"))
-    assert values(reloaded.transform(rows), "out") == values(fit(rows, problem).predict(rows, ["id"]), "out")
+    trained, longer = fit(rows, problem), fit(rows, problem, SMALL.with_settings(rounds=4))
+    expected = values(trained.predict(rows, ["id"]), "out")
+    trained.predictors[0].model = first_rounds(longer.predictors[0].model, 2)
+    trained.pipeline.save(str(tmp_path / "model"))
+    assert values(FittedStages.load(str(tmp_path / "model")).transform(rows), "out") == expected
+
+
+def test_even_a_barely_boosted_classifier_has_the_rate_of_its_labels(spark):
+    rows = planted(spark, CLASSIFICATION).where("y = 1 OR id % 8 = 0")
+    chances = values(fit(rows, CLASSIFICATION, SMALL.with_settings(learning_rate=0.001)).predict(rows, ["id"]), "out")
+    assert np.mean(chances) == pytest.approx(np.mean(values(rows, "y")), abs=1e-3)
 
 
 def test_the_fits_of_all_folds_share_one_limit(spark, monkeypatch):

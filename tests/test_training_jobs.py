@@ -94,6 +94,9 @@ def test_selection_job(spark, medium_dir, tmp_path):
     rows = run(training.loan_select_and_submit, spark, medium_dir, tmp_path, rounds=5, tuning=Tuning(2, rounds=2))
     held_out = with_label(rows, medium_dir, "loan", "loan_paid_back").query("held_out")
     assert pairwise_auc(held_out["y"], held_out["blend"]) >= GOOD_AUC
+    rate, chances = held_out["y"].mean(), held_out.filter(like="prob_")
+    assert (chances.mean() - rate).abs().max() < 0.02
+    assert mean_log_loss(held_out["y"], chances.to_numpy().T).max() < mean_log_loss(held_out["y"], rate)
     np.testing.assert_allclose(rows.filter(like="prob_").mean(axis=1), rows["blend"])
     assert report(tmp_path, "best_parameters")["family"].tolist() == ["logistic", "boosted", "boosted"]
     assert json.loads(report(tmp_path, "best_parameters")["parameters"][1])["rounds"] == 5
