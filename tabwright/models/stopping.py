@@ -10,8 +10,8 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
-# The best round has usually come by the time the step sizes add up to this. A wrong guess only costs time.
-LIKELY_TOTAL_STEP = 3.0
+# The best round has usually come once rounds times depth times step size reach this. A wrong guess only costs time.
+LIKELY_EFFORT = 36
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,9 @@ def grow_until_stalled(estimator: Estimator, train: DataFrame, watched: DataFram
     the budget starts where the stall is likely to show, and is doubled until it does.
     """
     limit = estimator.getMaxIter()
-    budget = min(limit, patience + math.ceil(LIKELY_TOTAL_STEP / estimator.getStepSize()))
+    budget = min(
+        limit, patience + math.ceil(LIKELY_EFFORT / (estimator.getStepSize() * max(1, estimator.getMaxDepth())))
+    )
     while True:
         longest = estimator.fit(train, {estimator.maxIter: budget})
         losses = losses_by_round(longest, watched)
