@@ -107,7 +107,10 @@ def fit_language_model(
         raise ValueError(f"{lang_col} has over {MAX_LANGUAGES} values")
 
     bytes_before = F.zeroifnull(F.sum("n_bytes").over(earlier_rows(["lang"], ["draw"])))
-    drawn = top_k(draws, ["lang"], ["draw"], sample_texts).withColumn("fits", bytes_before < sample_bytes)
+    # Draws are uniform, so a language's smallest ones lie in a known share of the range, and only that share is ranked.
+    share = (2 * sample_texts + 100) / literal(n_texts, "map<string, long>")[F.col("lang")]
+    lowest = draws.where(F.col("draw") / 2.0**64 + 0.5 <= share)
+    drawn = top_k(lowest, ["lang"], ["draw"], sample_texts).withColumn("fits", bytes_before < sample_bytes)
     last_draws = dict(drawn.where("fits").groupBy("lang").agg(F.max("draw")).collect())
     sample = labelled.where(F.col("draw") <= literal(last_draws, "map<string, long>")[F.col("lang")])
     number = F.array_position(literal(list(n_texts), "array<string>"), F.col("lang")).cast("int") - 1
