@@ -8,9 +8,12 @@
 4. A task reports how many links each of its sets has, and one edge per set that keeps them connected. Pairs are never
    written out, and connected components finish the job.
 
-A large group of near copies becomes many tiles, so it takes many small tasks and no large one.
+A large group of near copies becomes many tiles, so it takes many small tasks and no large one. Counting its links takes
+every pair of those tiles. Dropping duplicates needs only the components, so there a linear first pass connects the
+group, and its members then look only for partners outside it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -33,6 +36,8 @@ from tabwright.runtime import checkpoint
 # A tile holds about this many sets or tokens at most, whichever is reached first.
 TILE_SETS = 512
 TILE_TOKENS = 500_000
+# In the first pass, a set enters a tile for each of this many popular tokens. With two, the tiles overlap.
+FIRST_TILES = 2
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ def similar_documents(
     id are left out. Rows that share an id are one document, with the text of the smallest digest if they differ.
     Other columns are ignored.
     """
-    return _join(_texts(documents, id_col, text_col), similarity).drop("n_rows", "digest")
+    return _join(_texts(documents, id_col, text_col), similarity, _all_links).drop("n_rows", "digest")
 
 
 def drop_near_duplicates(
@@ -75,7 +80,7 @@ def drop_near_duplicates(
 
     Rows without an id or without words are similar to nothing and stay. Of rows that share an id, one stays at most.
     """
-    joined = _join(_texts(documents, id_col, text_col), similarity)
+    joined = _join(_texts(documents, id_col, text_col), similarity, _spanning_links)
     key, chosen, row = (unused_name(documents, purpose) for purpose in ("key", "chosen", "row"))
     is_first = F.col("doc_id") == F.col("component_id")
     choice = F.struct(is_first.alias("is_first"), "digest").alias(chosen)
@@ -98,16 +103,16 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
 
 
-def _join(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _join(
+    texts: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, Fraction], DataFrame]
+) -> DataFrame:
     measures = F.min("digest").alias("digest"), F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
     measured = texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"))
     members = checkpoint(measured.groupBy("doc_id").agg(*measures))
     originals = checkpoint(members.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     sets = checkpoint(_ordered_sets(texts, originals, census_for(members, F.col("n_bytes")), similarity))
 
-    visits = _visits(sets.where(F.col("prefix") > 0), similarity.ratio).groupBy("low_tile", "high_tile")
-    links = visits.applyInArrow(lambda cell: _link(cell, similarity.ratio), "node long, parent long, n_links long")
-    links = checkpoint(links)
+    links = find_links(sets.where(F.col("prefix") > 0), similarity.ratio)
     roots = smallest_reachable(links.where(F.col("parent") < F.col("node")))
 
     no_number = F.lit(None).cast("long")
@@ -183,34 +188,87 @@ def _sort_per_owner(values: np.ndarray, owners: np.ndarray) -> None:
         own.sort()
 
 
-def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set once for every tile that may hold a partner of it. Any two sets meet in one pair of tiles at most."""
+def _all_links(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Edges from a ``node`` to a ``parent`` that connect all similar sets, with ``n_links`` counting each link once."""
+    postings = _postings(_with_tiles(_anchored(sets))).withColumn("is_settled", F.lit(None).cast("boolean"))
+    return _search(_visits(sets, postings, ratio), ratio)
+
+
+def _spanning_links(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Edges that give the components of ``_all_links``, but not its counts: links within a known group are skipped."""
+    anchored = _anchored(sets)
+    dealt = _with_tiles(anchored.select("id", "size", F.explode("popular").alias("anchor")))
+    first_tiles = SideTable.of(dealt.select("id", "tile"))
+    first_links = _search(first_tiles.attach(sets, ["id"], "inner").withColumn("host", F.col("tile")), ratio)
+    stars = smallest_reachable(first_links.where(F.col("parent") < F.col("node")))
+    groups = stars.select(F.explode(F.array("node", "parent")).alias("id"), F.col("parent").alias("group")).distinct()
+
+    postings = _postings(SideTable.of(groups).attach(_with_tiles(anchored), ["id"]))
+    group_sizes = postings.where(F.col("group").isNotNull()).groupBy("token", "group").count()
+    largest = SideTable.of(group_sizes.groupBy("token").agg(F.max_by("group", "count").alias("largest")))
+    is_settled = F.when(F.col("largest").isNotNull(), F.col("group").eqNullSafe(F.col("largest")))
+    postings = largest.attach(postings, ["token"]).withColumn("is_settled", is_settled)
+    return _search(_visits(sets, postings, ratio), ratio).unionByName(stars, allowMissingColumns=True)
+
+
+def _anchored(sets: DataFrame) -> DataFrame:
+    """Per set: the prefix tokens ``shared`` with others, its ``anchor``, and some too ``popular`` for one tile."""
     postings = sets.select("id", "size", F.explode(F.slice("tokens", 1, F.col("prefix").cast("int"))).alias("token"))
     popularity = SideTable.of(postings.groupBy("token").count().where(F.col("count") > 1))
     # Near copies agree on their most popular prefix token, which therefore keeps them in few tiles.
-    anchor = F.min(F.struct(-F.floor(F.log2("count")), "token"))["token"]
-    anchored = popularity.attach(postings, ["token"], "inner").groupBy("id", "size")
-    anchored = checkpoint(anchored.agg(anchor.alias("anchor"), F.collect_list("token").alias("shared")))
+    rank = F.struct(-F.floor(F.log2("count")), "token")
+    popular = F.slice(F.sort_array(F.collect_list(F.when(F.col("count") > TILE_SETS, rank))), 1, FIRST_TILES)
+    return checkpoint(
+        popularity.attach(postings, ["token"], "inner")
+        .groupBy("id", "size")
+        .agg(
+            F.min(rank)["token"].alias("anchor"),
+            F.collect_list("token").alias("shared"),
+            popular["token"].alias("popular"),
+        )
+    )
+
 
+def _with_tiles(anchored: DataFrame) -> DataFrame:
+    """Deal the sets of each anchor at random into as many tiles as they fill."""
     n_tiles = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_TOKENS))
     crowded = SideTable.of(anchored.groupBy("anchor").agg(n_tiles.alias("n_tiles")).where(F.col("n_tiles") > 1))
-    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.coalesce("n_tiles", F.lit(1)))).alias("tile")
-    placed = crowded.attach(anchored, ["anchor"]).select("id", "size", tile, F.explode("shared").alias("token"))
+    tile = F.xxhash64("anchor", F.pmod(F.xxhash64("id", "anchor"), F.coalesce("n_tiles", F.lit(1))))
+    return crowded.attach(anchored, ["anchor"]).withColumn("tile", tile)
 
-    hosts = placed.groupBy("token", F.col("tile").alias("host"))
+
+def _postings(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("token", F.explode("shared"))
+
+
+def _visits(sets: DataFrame, postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set once for every ``host`` tile that may hold a partner. Any two sets meet in one pair of tiles at most.
+
+    ``is_settled`` says whether a posting's set is in its token's largest known group, and is null without such a group.
+    Settled postings need not meet each other, so they ask for the token's complement, which lists only the others.
+    """
+    token, complement, is_settled = F.col("token"), F.bitwise_not("token"), F.col("is_settled")
+    keys = F.when(~is_settled, F.array(token, complement)).otherwise(F.array(token))
+    hosts = postings.withColumn("key", F.explode(keys)).groupBy("key", F.col("tile").alias("host"))
     hosts = SideTable.of(hosts.agg(F.min("size").alias("smallest"), F.max("size").alias("largest")))
+    asking = postings.select("id", "size", "tile", F.when(is_settled, complement).otherwise(token).alias("key"))
     sizes_fit = (F.col("size") * ratio.denominator >= F.col("smallest") * ratio.numerator) & (
         F.col("largest") * ratio.denominator >= F.col("size") * ratio.numerator
     )
-    routes = hosts.attach(placed, ["token"], "inner").where(sizes_fit).groupBy("id", "tile")
-    routed = sets.join(routes.agg(F.collect_set("host").alias("hosts")), "id")
-    return routed.withColumn("host", F.explode("hosts")).select(
+    routes = hosts.attach(asking, ["key"], "inner").where(sizes_fit).groupBy("id", "tile")
+    return sets.join(routes.agg(F.collect_set("host").alias("hosts")), "id").withColumn("host", F.explode("hosts"))
+
+
+def _search(visits: DataFrame, ratio: Fraction) -> DataFrame:
+    """Link the sets that visit each other's tile, one pair of tiles at a time."""
+    cells = visits.select(
         F.least("tile", "host").alias("low_tile"),
         F.greatest("tile", "host").alias("high_tile"),
         (F.col("tile") <= F.col("host")).alias("is_stored"),
         (F.col("tile") >= F.col("host")).alias("is_probe"),
         *("id", "copies", "size", "tokens"),
-    )
+    ).groupBy("low_tile", "high_tile")
+    return checkpoint(cells.applyInArrow(lambda cell: _link(cell, ratio), "node long, parent long, n_links long"))
 
 
 def _link(cell: pa.Table, ratio: Fraction) -> pa.Table:

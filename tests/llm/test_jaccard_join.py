@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabwright.llm import jaccard_join
 from tabwright.llm.components import smallest_reachable
 from tabwright.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from tabwright.llm.prefix_tree import OrderedSets, PrefixTree
@@ -44,6 +45,45 @@ def test_components_and_link_counts_equal_brute_force(spark, at_any_size, simila
     assert {row[0]: row[1:] for row in result} == components(rows, similarity.words, similarity.threshold)
 
 
+def near_copies(n_texts):
+    """Texts that differ from one template in one word each."""
+    template = [f"t{n}" for n in range(60)]
+    return [" ".join([*template[: n % 60], f"edit{n}", *template[n % 60 + 1 :]]) for n in range(n_texts)]
+
+
+def test_dropping_loses_no_link_that_leaves_a_large_group(spark, at_any_size, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 20)
+    texts = near_copies(70)
+    # A chain of ever longer texts leads away from the group. Its far part has no popular token in its prefixes.
+    texts += [" ".join([texts[0], *(f"more{n}" for n in range(length))]) for length in (5, 20, 21, 36, 37, 90)]
+    rows = patchwork(0, 40) + list(zip(range(20_000, 0, -1), texts))
+    expected = {root for _, root, _ in components(rows, 1, 0.8).values()}
+    kept = drop_near_duplicates(texts_table(spark, rows), Similarity(1, 0.8))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
+def test_settled_sets_visit_outsiders_but_not_each_other(spark):
+    rows = [(1, 10, True), (2, 20, True), (3, 30, False)]
+    postings = local_table(spark, rows, "id long, tile long, is_settled boolean")
+    postings = postings.withColumns({"token": F.lit(7), "size": F.lit(5)})
+    visits = jaccard_join._visits(postings.select("id"), postings, Fraction(4, 5)).select("id", "host")
+    assert sorted(visits.collect()) == [(1, 30), (2, 30), (3, 10), (3, 20), (3, 30)]
+
+
+def test_dropping_a_large_group_takes_few_visits_per_text(spark, monkeypatch):
+    search, n_visits = jaccard_join._search, []
+
+    def counted_search(visits, ratio):
+        n_visits.append(visits.count())
+        return search(visits, ratio)
+
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", 50)
+    monkeypatch.setattr(jaccard_join, "_search", counted_search)
+    rows = list(enumerate(near_copies(2_000)))
+    assert drop_near_duplicates(texts_table(spark, rows), Similarity(2, 0.8)).collect() == rows[:1]
+    assert sum(n_visits) <= 3 * len(rows)
+
+
 def test_a_long_shuffled_chain_becomes_one_component(spark):
     nodes = random.Random(0).sample(range(24), 24)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(101, 100)]
@@ -63,3 +103,4 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_components(spark):
     assert similar_documents(texts_table(spark, [])).collect() == []
+    assert drop_near_duplicates(texts_table(spark, [])).collect() == []
