@@ -71,3 +71,13 @@ def lists(owners: np.ndarray, values: pa.Array, n_owners: int) -> pa.ListArray:
 
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def released[T](result: T) -> T:
+    """``result``, after giving the memory that was freed in making it back to the system.
+
+    Spark keeps Python workers alive between tasks, and their allocators would otherwise hold on to their peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return result

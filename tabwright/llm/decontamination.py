@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
-from tabwright.llm.arrays import Groups, lists, ranges, slices, structs
+from tabwright.llm.arrays import Groups, lists, ranges, released, slices, structs
 from tabwright.llm.fm_index import FMIndex
 from tabwright.llm.frames import unused_name, with_fields
 from tabwright.llm.words import ALPHANUMERIC_FOLDED, SPANS, Passages, Words
@@ -100,7 +100,7 @@ def _findings(items: DataFrame, window: int, text: Column, spans: Column, item_i
             for shard in slices(texts, SHARD_BYTES):
                 found.append(_search_shard(shard, phrases, *(values.slice(done, len(shard)) for values in earlier)))
                 done += len(shard)
-            yield pa.concat_arrays(found)
+            yield released(pa.concat_arrays(found))
 
     # Otherwise Spark would search once for a filter on the result, and again for the result itself.
     return search.asNondeterministic()(text, spans, item_ids)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
-from tabwright.llm.arrays import Groups, lists, offsets_of, ranges, run_heads
+from tabwright.llm.arrays import Groups, lists, offsets_of, ranges, released, run_heads
 from tabwright.llm.census import MESSAGES, Census, census_for, read_note, read_totals
 from tabwright.llm.components import smallest_reachable
 from tabwright.llm.frames import unused_name
@@ -163,9 +163,10 @@ def _ordered_sets(texts: DataFrame, originals: DataFrame, census: Census, simila
 
     shards = texts.select("*", census.shard_of(F.col("doc_id"))).groupBy("shard")
     wanted = originals.select("id", "copies", census.shard_of(F.col("id"))).groupBy("shard")
-    answers = census.answer(shards.cogroup(wanted).applyInArrow(count, MESSAGES), np.add)
+    questions = shards.cogroup(wanted).applyInArrow(lambda key, rows, ids: released(count(key, rows, ids)), MESSAGES)
+    answers = census.answer(questions, np.add).groupBy("shard")
     schema = "id long, copies long, size long, prefix long, tokens array<long>"
-    return shards.cogroup(answers.groupBy("shard")).applyInArrow(order, schema)
+    return shards.cogroup(answers).applyInArrow(lambda rows, totals: released(order(rows, totals)), schema)
 
 
 def _shingles(shard: pa.Table, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -268,7 +269,8 @@ def _search(visits: DataFrame, ratio: Fraction) -> DataFrame:
         (F.col("tile") >= F.col("host")).alias("is_probe"),
         *("id", "copies", "size", "tokens"),
     ).groupBy("low_tile", "high_tile")
-    return checkpoint(cells.applyInArrow(lambda cell: _link(cell, ratio), "node long, parent long, n_links long"))
+    schema = "node long, parent long, n_links long"
+    return checkpoint(cells.applyInArrow(lambda cell: released(_link(cell, ratio)), schema))
 
 
 def _link(cell: pa.Table, ratio: Fraction) -> pa.Table:

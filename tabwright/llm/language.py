@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, literal
-from tabwright.llm.arrays import slices, structs
+from tabwright.llm.arrays import released, slices, structs
 from tabwright.llm.frames import unused_name, with_fields
 from tabwright.llm.ppm import CHUNK_BYTES, MAX_ORDER, PADDING, ContextTree, byte_grams, text_code_lengths
 from tabwright.operators.ordering import earlier_rows, top_k
@@ -75,7 +75,7 @@ class LanguageModel:
             language, grams, counts = (values.to_numpy() for values in shared_counts.value.columns)
             trees = [ContextTree(grams[language == n], counts[language == n], order) for n in range(len(prior_bits))]
             for texts in batches:
-                yield pa.concat_arrays([predict(part, trees) for part in slices(texts, CHUNK_BYTES)])
+                yield released(pa.concat_arrays([predict(part, trees) for part in slices(texts, CHUNK_BYTES)]))
 
         # Otherwise Spark would code the texts again for every use of the result.
         return predict_all.asNondeterministic()(_if_it_has_letters(text_col))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
+from tabwright.llm.arrays import released
 from tabwright.llm.frames import unused_name
 
 # The digits of the two number systems that checksummed tokens are written in.
@@ -135,7 +136,7 @@ def _secrets(text: Column, detectors: Sequence[Detector]) -> Column:
         scanner = _Scanner(detectors)
         secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         for texts in batches:
-            yield pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret))
+            yield released(pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret)))
 
     return scan(text.cast("binary"))
 
