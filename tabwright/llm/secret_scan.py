@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm.arrays import released
-from tabwright.llm.frames import unused_name
 
 # The digits of the two number systems that checksummed tokens are written in.
 BASE_62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
@@ -103,7 +103,15 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     Of an assignment, only the value is the secret, and different kinds may overlap. Each row is scanned whole and
     alone, without a shuffle, and a null text has no secret.
     """
-    return documents.withColumn("secrets", _secrets(column(text_col).cast("string"), detectors))
+    secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+
+    @F.arrow_udf(_SECRETS)
+    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner = _Scanner(detectors)
+        for texts in batches:
+            yield released(pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret)))
+
+    return documents.withColumn("secrets", scan(column(text_col).cast("string").cast("binary")))
 
 
 def redact_secrets(
@@ -113,32 +121,15 @@ def redact_secrets(
 
     The name in an assignment stays. Texts without a secret, null ones included, and other columns are unchanged.
     """
-    name, text = unused_name(documents, "secrets"), column(text_col).cast("string")
-
-    def progress(pieces: Column, done: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), done.alias("done")).cast("struct<pieces: array<string>, done: int>")
-
-    def skip(state: Column, secret: Column) -> Column:
-        pieces, done, start = state["pieces"], state["done"], secret["start"].cast("int")
-        extended = F.array_append(pieces, F.substr(text, done + 1, start - done))
-        return progress(F.when(start >= done, extended).otherwise(pieces), F.greatest(done, secret["end"]))
+    text = column(text_col).cast("string")
 
-    def join(state: Column) -> Column:
-        return F.array_join(F.array_append(state["pieces"], F.substr(text, state["done"] + 1)), mask)
-
-    redacted = F.when(F.size(name) > 0, F.aggregate(name, progress(F.array(), F.lit(0)), skip, join)).otherwise(text)
-    return documents.withColumn(name, _secrets(text, detectors)).withColumn(text_col, redacted).drop(name)
-
-
-def _secrets(text: Column, detectors: Sequence[Detector]) -> Column:
-    @F.arrow_udf(_SECRETS)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(detectors)
-        secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    @F.arrow_udf("binary")
+    def masked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scanner, cover = _Scanner(detectors), mask.encode()
         for texts in batches:
-            yield released(pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret)))
+            yield released(pa.array([scanner.masked(one.as_py() or b"", cover) for one in texts], pa.binary()))
 
-    return scan(text.cast("binary"))
+    return documents.withColumn(text_col, F.coalesce(masked(text.cast("binary")).cast("string"), text))
 
 
 class _Scanner:
@@ -164,3 +155,15 @@ class _Scanner:
                     if self.detectors[number].accepts(match["value"]):
                         found.append((match.start("value"), number, match.end("value")))
         return [(self.detectors[number].kind, start, end) for start, number, end in sorted(found)]
+
+    def masked(self, utf8: bytes, mask: bytes) -> bytes | None:
+        """The text with its secrets masked. It is None if there are none, so that only changed texts travel back."""
+        if not (secrets := self.scan(utf8)):
+            return None
+        offsets = np.flatnonzero(np.frombuffer(utf8 + b" ", np.uint8) & 0xC0 != 0x80)
+        pieces, done = [], 0
+        for _, start, end in secrets:
+            if offsets[start] >= done:
+                pieces.append(utf8[done : offsets[start]])
+            done = max(done, offsets[end])
+        return mask.join([*pieces, utf8[done:]])
