@@ -83,40 +83,45 @@ def _calls(blocks: DataFrame) -> DataFrame:
     parsed = blocks.withColumn(
         "calls", F.transform(F.transform("blocks", lambda block: F.try_parse_json(block)), fields)
     )
-    ranked = F.posexplode(F.transform(F.concat("order.placed", "order.waiting"), _call_at)).alias("rank", "call")
-    ordered = parsed.withColumn("order", _topological_order(F.col("calls"))).select("conv_id", "turn", "tie", ranked)
+    ranked = F.posexplode(F.transform(_topological_order(F.col("calls")), _call_at)).alias("rank", "call")
+    ordered = parsed.select("conv_id", "turn", "tie", ranked)
     return ordered.select("conv_id", _key(F.col("call.id")), _place(2 * F.col("rank") + 1), "call.*")
 
 
-def _call_at(index: Column) -> Column:
-    call = F.col("calls")[index]
+def _call_at(slot: Column) -> Column:
+    call = F.col("calls")[slot["index"]]
     is_malformed = call["id"].isNull() | call["name"].isNull() | call["arguments"].isNull()
     return F.struct(
         *[call[name].alias(name) for name in ("id", "name", "arguments", "depends_on")],
         F.array_except(call["depends_on"], F.col("calls.id")).alias("earlier_ids"),
-        F.array_contains("order.waiting", index).alias("is_blocked"),
-        F.when(is_malformed, F.col("blocks")[index]).alias("raw"),
+        slot["is_blocked"].alias("is_blocked"),
+        F.when(is_malformed, F.col("blocks")[slot["index"]]).alias("raw"),
     )
 
 
 def _topological_order(calls: Column) -> Column:
-    """Kahn's algorithm on one message's calls: the indexes ``placed``, wave by wave, and those left ``waiting``."""
+    """Kahn's algorithm on one message's calls: each ``index``, wave by wave, and last those that are ``is_blocked``.
 
-    def progress(placed: Column, waiting: Column) -> Column:
-        return F.struct(placed, waiting).cast("struct<placed: array<int>, waiting: array<int>>")
+    Dependencies are resolved to indexes once, so a wave takes one pass over the calls and their dependencies.
+    """
+
+    def node(call: Column) -> Column:
+        found = F.transform(call["depends_on"], lambda needed: F.array_position(calls["id"], needed).cast("int") - 1)
+        return F.struct(F.array_remove(found, -1).alias("needs"), F.lit(None).cast("int").alias("wave"))
 
-    def wave(state: Column, _: Column) -> Column:
-        def is_ready(index: Column) -> Column:
-            def is_waiting(needed: Column) -> Column:
-                return F.array_contains(state["waiting"], (F.array_position(calls["id"], needed) - 1).cast("int"))
+    def advance(nodes: Column, wave: Column) -> Column:
+        def placed_if_ready(one: Column) -> Column:
+            is_ready = F.forall(one["needs"], lambda index: nodes[index]["wave"].isNotNull())
+            return one.withField("wave", F.coalesce(one["wave"], F.when(is_ready, wave)))
 
-            return ~F.exists(calls[index]["depends_on"], is_waiting)
+        is_moving = (wave == 0) | F.exists(nodes, lambda one: one["wave"] == wave - 1)
+        return F.when(is_moving, F.transform(nodes, placed_if_ready)).otherwise(nodes)
 
-        ready = F.filter(state["waiting"], is_ready)
-        return progress(F.concat(state["placed"], ready), F.array_except(state["waiting"], ready))
+    def slot(one: Column, index: Column) -> Column:
+        return F.struct(one["wave"].isNull().alias("is_blocked"), one["wave"].alias("wave"), index.alias("index"))
 
-    indexes = F.sequence(F.lit(0), F.size(calls) - 1)
-    return F.aggregate(indexes, progress(F.array(), indexes), wave)
+    waves = F.sequence(F.lit(0), F.size(F.filter(calls["depends_on"], lambda needed: F.size(needed) > 0)))
+    return F.sort_array(F.transform(F.aggregate(waves, F.transform(calls, node), advance), slot))
 
 
 def _results(blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The chats in these tests are made up."""
 
 import json
+import random
 import re
 
 import pytest
@@ -76,6 +77,31 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(events)
     assert events[1][1].json == '{"content":"Plan.","role":"assistant","type":"text"}'
 
 
+def in_waves(needs):
+    """Each call with whether it is blocked, by placing all calls that are ready until none is."""
+    placed, waiting = [], dict(needs)
+    while ready := [name for name, needed in waiting.items() if waiting.keys().isdisjoint(needed)]:
+        placed += ready
+        for name in ready:
+            del waiting[name]
+    return [(name, False) for name in placed] + [(name, True) for name in waiting]
+
+
+def test_random_graphs_and_a_very_long_chain_are_ordered_wave_by_wave(spark):
+    chance = random.Random(5)
+    graphs = [
+        {name: chance.sample("abcdefghijkl", chance.choice([0, 1, 1, 2])) for name in chance.sample("abcdefghij", 8)}
+        for _ in range(60)
+    ]
+    graphs.append({f"step-{n}": [f"step-{n + 1}"] for n in range(1_500)})
+    texts = ["".join(call(name, *needed) for name, needed in graph.items()) for graph in graphs]
+    messages = local_table(spark, [(number, 0, "assistant", text) for number, text in enumerate(texts)], MESSAGES)
+    found = [[] for _ in graphs]
+    for row in link_tool_calls(messages, local_table(spark, [], TOOLS)).orderBy(*ORDER).collect():
+        found[row.conv_id].append((row.call_id, "cycle" in row.problems))
+    assert found == [in_waves(graph) for graph in graphs]
+
+
 def test_faults_are_named_and_nothing_is_dropped(events):
     assert [(row.type.removeprefix("tool_"), row.call_id, *row.problems) for row in events[2]] == [
         ("result", "lost", "no_call"),
