@@ -60,6 +60,7 @@ class Element:
         self.tag, self.parent = tag, parent
         self.first_block = self.end_block = n_blocks
         self.leaf = self if tag in BLOCKS else parent.leaf
+        self.box = self if tag in CONTAINERS else parent.box
         self.tags, self.hints, self.hint = (parent.tags, parent.hints, parent.hint) if parent else (frozenset(), {}, "")
         if tag not in self.tags and (tag in BLOCKS or tag == "a" or tag in UNSEEN):
             self.tags |= {tag}
@@ -68,10 +69,10 @@ class Element:
 
     def container(self) -> "Element":
         """The nearest container with several blocks, or the page."""
-        element = self
-        while element.parent and (element.tag not in CONTAINERS or element.end_block - element.first_block < 2):
-            element = element.parent
-        return element
+        box = self.box
+        while box.parent and box.end_block - box.first_block < 2:
+            box = box.parent.box
+        return box
 
 
 @dataclass(slots=True)

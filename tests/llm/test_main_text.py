@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tabwright.llm.crf import ChainModel, Chains, penalised_loss
-from tabwright.llm.html_blocks import leaf_blocks
+from tabwright.llm.html_blocks import describe, leaf_blocks
 from tabwright.llm.main_text import extract_main_text, fit_block_model, label_by_markup, sample_of_pages
 from tabwright.runtime import local_table
 
@@ -91,3 +91,8 @@ def test_markup_labels_only_the_pages_that_have_it(spark):
 def test_the_sample_respects_both_bounds(spark):
     pages = local_table(spark, [(f"{n:10}",) for n in range(50)] * 2 + [("x" * 999,)], "html string")
     assert (sample_of_pages(pages, 7, 500).count(), sample_of_pages(pages, 99, 125).count()) == (7, 12)
+
+
+def test_lines_under_ever_more_unclosed_tags_share_their_container():
+    blocks = leaf_blocks("<div>" + "<font>line<br>" * 50_000 + "</div><div><p>one<p>two</div>")
+    assert describe(blocks)[1] == [False, *[True] * 49_999, False, True]
