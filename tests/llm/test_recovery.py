@@ -16,6 +16,14 @@ def lose_what_executors_hold(spark):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
 
+def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
+    stamped = spark.range(1).selectExpr("reflect('java.lang.System', 'nanoTime') AS stamp").repartition(2)
+    before = stamped.collect()
+    assert stamped.collect() == before
+    lose_what_executors_hold(spark)
+    assert stamped.collect() != before
+
+
 @pytest.mark.parametrize(
     "query",
     [
