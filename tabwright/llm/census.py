@@ -39,8 +39,8 @@ class Census:
     def n_shards(self) -> int:
         return self.fan_out**self.hops
 
-    def shard_of(self, doc_id: Column) -> Column:
-        return F.pmod(F.xxhash64(doc_id), F.lit(self.n_shards)).alias("shard")
+    def shard_of(self, *keys: Column) -> Column:
+        return F.pmod(F.xxhash64(*keys), F.lit(self.n_shards)).alias("shard")
 
     def shortened(self, fingerprints: np.ndarray) -> np.ndarray:
         """Cheaper keys for counts that may be too high: about one in a few thousand meets a different fingerprint."""

@@ -1,6 +1,19 @@
-"""Adding results to tables whose other columns may have any name."""
+"""Working with tables whose ids may repeat and whose other columns may have any name."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tabwright.functions.columns import column
+
+
+def has_repeats(df: DataFrame, name: str) -> bool:
+    """Whether two rows agree in a column, be it by null. Only that column is read."""
+    return not df.groupBy(column(name).alias("key")).count().where(F.col("count") > 1).isEmpty()
+
+
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of a text, null counting as empty."""
+    return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
 
 
 def unused_name(df: DataFrame, purpose: str) -> str:

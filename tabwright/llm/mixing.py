@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.numeric import finite
+from tabwright.llm.frames import has_repeats
 from tabwright.llm.words import count_spaced_words
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import with_earlier_sums, with_place
@@ -39,7 +40,7 @@ class Mix:
         """The mix itself: the rows taken, in order, with ``position`` and ``epoch`` (from 0) replacing such columns."""
         keys = _draw(self.seed).alias("key"), F.col("doc_id").alias("id")
         keyed = self.documents.select(*keys, F.struct("*").alias("row"))
-        if not keyed.groupBy("id").count().where(F.col("count") > 1).isEmpty():
+        if has_repeats(keyed, "id"):
             keyed = keyed.dropDuplicates(["key", "id"])
         is_same = (F.col("key") == F.col("draw")) & F.col("id").eqNullSafe(F.col("doc_id"))
         others = [name for name in self.documents.columns if name.lower() not in ("position", "epoch")]

@@ -1,8 +1,9 @@
 """Removing passages that repeat earlier text, by level-wise doubling of word windows.
 
 A window can only be repeated if both its halves are. So all short windows are counted first, and each later level
-counts only the windows, twice as long, whose halves were both found repeated. The texts are shuffled once, into shards
-by id; from then on only fingerprints travel (see ``census``), and copies or common passages make no group larger.
+counts only the windows, twice as long, whose halves were both found repeated. The texts are shuffled once, into shards;
+from then on only fingerprints travel (see ``census``), and copies or common passages make no group larger. Nor does a
+repeated row: it enters a shard once, and its result is joined back to all its repeats.
 """
 
 from collections.abc import Callable
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column
 from tabwright.llm.arrays import Groups
 from tabwright.llm.census import MESSAGES, Census, census_for, read_note, read_totals
+from tabwright.llm.frames import has_repeats, text_digest
 from tabwright.llm.words import SPACED, SPANS, Passages, Words, window_fingerprints
+from tabwright.operators.joins import SideTable
 from tabwright.runtime import checkpoint
 
+_CLEANED = f"doc_id long, digest binary, text string, n_words long, n_removed long, removed {SPANS}"
+
 
 def remove_repeats(
     documents: DataFrame, window: int = 20, shortest: int = 5, id_col: str = "doc_id", text_col: str = "text"
@@ -33,14 +38,16 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``text`` (what is left, with its own spacing), ``n_words``,
     ``n_removed`` and ``removed`` (spans of word numbers from 0, the end exclusive). Other columns are ignored.
     Null, empty and short texts come back as they are. A row without an id is neither changed nor evidence against
-    others. Repeated rows are one document and get the same result, as neither is earlier.
+    others. Rows that share an id are no evidence against each other, so repeated rows get the same result.
     """
     if min(window, shortest) < 1:
         raise ValueError("window lengths must be positive")
     lengths = [window]
     while lengths[0] > 1 and (lengths[0] + 1) // 2 >= shortest:
         lengths.insert(0, (lengths[0] + 1) // 2)
-    shards, census = _sharded(documents, id_col, text_col)
+    texts = _texts(documents, id_col, text_col)
+    ids_repeat = has_repeats(texts, "doc_id")
+    shards, census = _sharded(checkpoint(texts.distinct()) if ids_repeat else texts)
     level, answers = None, None
     for length in lengths:
         shorter, level = level, _Level(census, length, only_screens=length < window, finds_first=length == window)
@@ -50,10 +57,14 @@ def remove_repeats(
         starts = level.later_occurrences(shard, answers)
         removed = Passages(shard.words, starts, starts + window)
         left = pc.if_else(shard.table["text"].is_valid(), removed.remainders(), None)
-        columns = [shard.table["doc_id"], left, shard.words.counts, removed.word_counts(), removed.spans()]
-        return pa.table(columns, ["doc_id", "text", "n_words", "n_removed", "removed"])
+        counts = {"n_words": shard.words.counts, "n_removed": removed.word_counts()}
+        keys = {name: shard.table[name] for name in ("doc_id", "digest")}
+        return pa.table({**keys, "text": left, **counts, "removed": removed.spans()})
 
-    return _per_shard(shards, answers, cut, f"doc_id long, text string, n_words long, n_removed long, removed {SPANS}")
+    cleaned = _per_shard(shards, answers, cut, _CLEANED)
+    if ids_repeat:
+        cleaned = SideTable.of(cleaned).attach(texts.drop("text"), ["doc_id", "digest"])
+    return cleaned.drop("digest")
 
 
 def repeat_lengths(
@@ -62,9 +73,9 @@ def repeat_lengths(
     """Keep doubling from ``shortest`` words until no window survives, which shows what ``window`` to choose.
 
     Returns ``doc_id``, ``length`` and ``n_repeated``: how many of the document's windows of that length occur more
-    than once in the input. Documents without any, or without an id, are absent. Repeated rows repeat each other.
+    than once in the input. Documents without any, or without an id, are absent. Repeated rows count once.
     """
-    shards, census = _sharded(documents, id_col, text_col)
+    shards, census = _sharded(checkpoint(_texts(documents, id_col, text_col).distinct()))
     level, shorter, answers, result = _Level(census, shortest), None, None, None
     while True:
         answers = checkpoint(_count_level(shards, level, shorter, answers))
@@ -120,9 +131,9 @@ class _Level:
     def later_occurrences(self, shard: _Shard, answers: pa.Table) -> np.ndarray:
         starts = np.cumsum(read_note(answers))
         groups, owners = self._groups(shard, starts), shard.words.owners(starts)
-        in_first_document = shard.ids[owners] == groups.spread(read_totals(answers))
-        places = np.where(in_first_document, starts - shard.words.first[owners], len(shard.words))
-        return starts[~in_first_document | (places > groups.spread(groups.reduce(np.minimum, places)))]
+        in_first_document = np.flatnonzero(shard.ids[owners] == groups.spread(read_totals(answers)))
+        per_row = Groups((owners * len(starts) + groups.spread(groups.heads))[in_first_document])
+        return np.delete(starts, per_row.reduce(np.minimum, in_first_document))
 
     def report(self, _: int, shard: _Shard, answers: pa.Table) -> pa.Table:
         owners, counts = np.unique(shard.words.owners(self.repeated(shard, answers)), return_counts=True)
@@ -134,10 +145,14 @@ class _Level:
         return Groups(self.census.shortened(fingerprints) if self.only_screens else fingerprints)
 
 
-def _sharded(documents: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, Census]:
+def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = documents.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
+    return texts.withColumn("digest", F.when(F.col("text").isNotNull(), text_digest(F.col("text"))))
+
+
+def _sharded(texts: DataFrame) -> tuple[DataFrame, Census]:
     census = census_for(texts, F.octet_length("text"))
-    return texts.select("*", census.shard_of(F.coalesce("doc_id", F.xxhash64("text")))), census
+    return texts.select("*", census.shard_of(F.col("doc_id"), F.col("digest"))), census
 
 
 def _count_level(shards: DataFrame, level: _Level, shorter: _Level | None, answers: DataFrame | None) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
+from tabwright.llm.frames import has_repeats
 from tabwright.llm.impact_index import ImpactIndex
 from tabwright.operators.ordering import top_k
 
@@ -81,9 +82,7 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
     rows = table.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & F.forall("vector", is_finite))
-    if table.groupBy(column(id_col).alias("id")).count().where(F.col("count") > 1).isEmpty():
-        return rows
-    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector")) if has_repeats(table, id_col) else rows
 
 
 def _quantised(table: pa.Table, width: int, scale: float) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.llm import substrings
 from tabwright.llm.substrings import remove_repeats, repeat_lengths
 from tests.llm.support import final_plan, kept_words, patchwork, spaced_words, texts_table
 
@@ -28,6 +29,24 @@ def test_null_ids_repeated_rows_and_clashing_columns(spark):
     assert Counter(map(tuple, result)) == {(None, "a b c", 0): 1, (1, "x a b\nc ", 2): 2, (2, "y\tz ", 4): 1}
 
 
+def test_rows_of_one_id_or_of_none_are_not_gathered_in_one_shard(spark, as_if_huge, monkeypatch):
+    sharded, loads = substrings._sharded, []
+
+    def measured(texts):
+        shards, census = sharded(texts)
+        loads.extend(row["count"] for row in shards.groupBy("shard").count().collect())
+        return shards, census
+
+    monkeypatch.setattr(substrings, "_sharded", measured)
+    monkeypatch.setattr("tabwright.llm.census.SHARD_BYTES", 3_000)
+    odd = [(None, "a b a b")] * 300 + [(None, None), (None, "")]
+    rows = [(1, f"x y {n} x y") for n in range(300)] + [(2, "x y z")] * 300 + odd
+    expected = [(1, f"x y {n} ") for n in range(300)] + [(2, "z")] * 300 + odd
+    result = remove_repeats(texts_table(spark, rows), window=2).select("doc_id", "text").collect()
+    assert Counter(map(tuple, result)) == Counter(expected)
+    assert max(loads) < 100
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(texts_table(spark, [])).collect() == []
 
