@@ -27,7 +27,7 @@ from tabwright.functions.columns import column
 from tabwright.llm.arrays import Groups, lists, offsets_of, ranges, released, run_heads
 from tabwright.llm.census import MESSAGES, Census, census_for, read_note, read_totals
 from tabwright.llm.components import smallest_reachable
-from tabwright.llm.frames import unused_name
+from tabwright.llm.frames import has_repeats, text_digest, unused_name
 from tabwright.llm.prefix_tree import OrderedSets, PrefixTree
 from tabwright.llm.words import SPACED_FOLDED, Words, window_fingerprints
 from tabwright.operators.joins import SideTable
@@ -90,26 +90,24 @@ def drop_near_duplicates(
     kept = rows.where(F.col(chosen).isNull()).select(f"{row}.*")
     if joined.where(F.col("n_rows") > 1).isEmpty():
         return kept
-    has_chosen_text = _digest(F.col(row)[text_col]).eqNullSafe(F.col(chosen)["digest"])
+    has_chosen_text = text_digest(F.col(row)[text_col]).eqNullSafe(F.col(chosen)["digest"])
     return kept.union(rows.where(F.col(chosen)["is_first"] & has_chosen_text).dropDuplicates([key]).select(f"{row}.*"))
 
 
 def _texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     texts = documents.select(column(id_col).cast("long").alias("doc_id"), column(text_col).cast("string").alias("text"))
-    return texts.where(F.col("doc_id").isNotNull()).withColumn("digest", _digest(F.col("text")))
-
-
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256))
+    return texts.where(F.col("doc_id").isNotNull()).withColumn("digest", text_digest(F.col("text")))
 
 
 def _join(
     texts: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, Fraction], DataFrame]
 ) -> DataFrame:
-    measures = F.min("digest").alias("digest"), F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes")
+    measures = F.min("digest").alias("digest"), F.count("*").alias("n_rows"), F.max("n_bytes").alias("n_bytes")
     measured = texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"))
     members = checkpoint(measured.groupBy("doc_id").agg(*measures))
     originals = checkpoint(members.groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    if has_repeats(texts, "doc_id"):
+        texts = texts.groupBy("doc_id").agg(F.min_by("text", "digest").alias("text"))
     sets = checkpoint(_ordered_sets(texts, originals, census_for(members, F.col("n_bytes")), similarity))
 
     links = find_links(sets.where(F.col("prefix") > 0), similarity.ratio)
@@ -161,7 +159,7 @@ def _ordered_sets(texts: DataFrame, originals: DataFrame, census: Census, simila
         tokens = lists(owners[kept], pa.array(tokens), len(ids))
         return pa.table({"id": ids, "copies": copies, "size": sizes, "prefix": prefixes, "tokens": tokens})
 
-    shards = texts.select("*", census.shard_of(F.col("doc_id"))).groupBy("shard")
+    shards = texts.select("doc_id", "text", census.shard_of(F.col("doc_id"))).groupBy("shard")
     wanted = originals.select("id", "copies", census.shard_of(F.col("id"))).groupBy("shard")
     questions = shards.cogroup(wanted).applyInArrow(lambda key, rows, ids: released(count(key, rows, ids)), MESSAGES)
     answers = census.answer(questions, np.add).groupBy("shard")
@@ -171,7 +169,7 @@ def _ordered_sets(texts: DataFrame, originals: DataFrame, census: Census, simila
 
 def _shingles(shard: pa.Table, ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of the documents with the given ids, and for each the index of its id."""
-    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("digest", "ascending")]).to_numpy()
+    order = pc.sort_indices(shard["doc_id"]).to_numpy()
     words = Words(shard["text"].take(order[shard["doc_id"].to_numpy()[order].searchsorted(ids)]), SPACED_FOLDED)
     # Padding turns a text that is too short into exactly one shingle.
     padding = np.where(words.counts > 0, np.maximum(length - words.counts, 0), 0)

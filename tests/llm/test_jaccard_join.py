@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 from fractions import Fraction
@@ -101,6 +102,22 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 7, None, 9, 10, 11])
 
 
+def test_only_one_text_of_a_hot_id_reaches_the_shards(spark, monkeypatch):
+    ordered_sets, n_texts = jaccard_join._ordered_sets, []
+
+    def counted(texts, *others):
+        n_texts.append(texts.count())
+        return ordered_sets(texts, *others)
+
+    monkeypatch.setattr(jaccard_join, "_ordered_sets", counted)
+    versions = [f"version {n} of one short text" for n in range(500)]
+    chosen = min(versions, key=lambda text: hashlib.sha256(text.encode()).digest())
+    rows = [(1, text) for text in versions] + [(2, chosen.upper()), (3, "another text")]
+    found = similar_documents(texts_table(spark, rows)).select("doc_id", "component_id")
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 3)]
+    assert n_texts == [3]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similar_documents(texts_table(spark, [])).collect() == []
     assert drop_near_duplicates(texts_table(spark, [])).collect() == []
