@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column, columns, quoted
 from tabwright.functions.scores import is_probability, probability
+from tabwright.operators.joins import SideTable
 from tabwright.problem import Problem
 
 LOG_SCHEMA = "run_id bigint, model string, id bigint, probability double, scored_at timestamp_ntz"
 
 
-def with_labels(predictions: DataFrame, source: DataFrame, problem: Problem, how: str = "inner") -> DataFrame:
-    """Add the usable label that ``source`` has for each id. With ``how="left"``, rows without one stay."""
-    return predictions.join(problem.labelled(source.select(*columns(problem.id_and_label))), problem.id_col, how)
+def with_labels(
+    predictions: DataFrame, source: DataFrame, problem: Problem, how: str = "inner", log: DataFrame | None = None
+) -> DataFrame:
+    """Add the usable label that ``source`` has for each id but null. With ``how="left"``, rows without one stay.
+
+    The predictions of a hot id are spread over many tasks. Such ids are looked for in the ``log`` that the
+    predictions derive from, if it is given, which saves computing them twice.
+    """
+    labels = problem.labelled(source.select(*columns(problem.id_and_label))).where(column(problem.id_col).isNotNull())
+    return SideTable.in_place(labels).attach(predictions, [problem.id_col], how, row_keys=log)
 
 
 def model_score(model: str) -> Column:

@@ -31,8 +31,12 @@ class SideTable:
     @classmethod
     def of(cls, df: DataFrame) -> Self:
         """Compute ``df`` once and measure it."""
-        frame = checkpoint(df)
-        return cls(frame, frame.agg(_total_bytes(frame)).first()[0] or 0)
+        return cls.in_place(checkpoint(df))
+
+    @classmethod
+    def in_place(cls, df: DataFrame) -> Self:
+        """Measure a table that is cheap to read again, without copying it."""
+        return cls(df, df.agg(_total_bytes(df)).first()[0] or 0)
 
     @classmethod
     def per[T](cls, df: DataFrame, name: str, parts: Sequence[T]) -> dict[T, Self]:

@@ -55,18 +55,17 @@ def train_and_test(spark: SparkSession, data_dir: str, task: str, *stages: Stage
 
 def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved out-of-fold exam predictions, each once, with their finite label."""
-    return with_labels(
-        load(spark, data_dir, "exam_predictions").distinct(), load(spark, data_dir, "exam_train"), exam.PROBLEM
-    )
+    log = load(spark, data_dir, "exam_predictions")
+    return with_labels(log.distinct(), load(spark, data_dir, "exam_train"), exam.PROBLEM, log=log)
 
 
 def labelled_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
     """The valid rows of the scoring log, each once, with their loan's 0/1 label."""
-    return with_labels(log.where(is_probability("probability")).drop("scored_at").distinct(), loans, loan.PROBLEM)
+    valid = log.where(is_probability("probability")).drop("scored_at").distinct()
+    return with_labels(valid, loans, loan.PROBLEM, log=log)
 
 
 def complete_scores(log: DataFrame, loans: DataFrame) -> DataFrame:
     """One row per run and labelled loan that all the saved models scored."""
-    return with_labels(
-        scores_by_model(log, [*RUN, "id"], SAVED_MODELS).where(is_complete(SAVED_MODELS)), loans, loan.PROBLEM
-    )
+    complete = scores_by_model(log, [*RUN, "id"], SAVED_MODELS).where(is_complete(SAVED_MODELS))
+    return with_labels(complete, loans, loan.PROBLEM, log=log)

@@ -22,8 +22,9 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Each run's probabilities and label per loan. Writes the gaps per run; with ``strict`` a gap is an error."""
-    wide = scores_by_model(load(spark, data_dir, "loan_scores"), [*RUN, "id"], SAVED_MODELS)
-    labelled = with_labels(wide, load(spark, data_dir, "loan_train"), loan.PROBLEM, "left")
+    log = load(spark, data_dir, "loan_scores")
+    wide = scores_by_model(log, [*RUN, "id"], SAVED_MODELS)
+    labelled = with_labels(wide, load(spark, data_dir, "loan_train"), loan.PROBLEM, "left", log)
     needed = ["label", *SAVED_MODELS]
     aligned = checkpoint(labelled.select(*RUN, "id", F.col(loan.PROBLEM.label).alias("label"), *SAVED_MODELS))
     ReportFolder(spark, output_folder(spark, output_dir, "alignment")).write_csv(

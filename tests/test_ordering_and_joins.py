@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.operators.alignment import with_labels
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import BLOCK, balanced_cuts, concordance, top_k, with_blocks, with_earlier_sums
+from tabwright.problem import Problem, Task
 from tests.support import frame, numbered, table, values
 
 
@@ -52,6 +54,17 @@ def test_a_hot_key_is_spread_over_tasks_when_the_side_table_is_too_large_to_broa
     assert joined[joined["key"].isna()]["task"].nunique() >= 4
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_predictions_of_a_hot_id_get_their_label_in_many_tasks(spark):
+    predictions = spark.range(0, 8000, numPartitions=8).selectExpr("IF(id % 2 = 0, 7, nullif(id, 1)) AS id")
+    source = spark.range(8000).selectExpr("nullif(id, 1) AS id", "id / 2 AS y")
+    labelled = with_labels(predictions, source, Problem("y", Task.REGRESSION))
+    joined = frame(labelled.withColumn("task", F.spark_partition_id()), "id")
+    assert len(joined) == 7999
+    assert (joined["y"] == joined["id"] / 2).all()
+    assert joined[joined["id"] == 7]["task"].nunique() >= 4
+
+
 def test_a_side_table_is_measured_in_bytes_not_rows(spark):
     assert SideTable.of(table(spark, "key string", ["x" * 5000])).n_bytes >= 5000
     assert SideTable.of(spark.range(0)).is_empty
