@@ -7,22 +7,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tabwright.features.config import Config
-from tabwright.models.search import Tuning
+from tabwright.functions.columns import numeric_columns
+from tabwright.models.penalty_path import INVERSE_PENALTIES, trace_penalties
+from tabwright.models.search import Integer, Tuning
 from tabwright.models.settings import BoostedTrees
 from tabwright.models.training import resized
 from tabwright.operators.alignment import LOG_SCHEMA
-from tabwright.plans import exam, exam_training, loan, loan_selection, loan_training, loan_validation
+from tabwright.operators.wide_correlation import correlated_pairs
+from tabwright.plans import exam, exam_ensemble, exam_training, loan, loan_selection, loan_training, loan_validation
+from tabwright.plans.candidate_screening import screen_candidates, write_pairs
 from tabwright.plans.collinearity_audit import audit_collinearity
 from tabwright.plans.error_report import report_saved_errors
 from tabwright.plans.exam_retraining import retrain
+from tabwright.plans.exam_tuning import tune_models
 from tabwright.plans.exploration import explore_classification, explore_regression
+from tabwright.plans.feature_pruning import prune_features
 from tabwright.plans.importance_report import report_concentration
 from tabwright.plans.loan_scoring import save_scorer, score_arrivals
+from tabwright.plans.loan_sparse import encode_and_score
 from tabwright.plans.model_choice import ModelChoice
 from tabwright.problem import Problem, Task
 from tabwright.runtime import build_session
 from tabwright.sources.deliveries import LINES_SCHEMA, load_lines, read_lines
 from tabwright.sources.parameters import SAVES_SCHEMA
+from tabwright.sources.quoted_csv import load_records
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.tables import read_table
 from tabwright.streaming.blending import BlendTable
@@ -40,7 +48,7 @@ def _overrides(options: argparse.Namespace) -> dict[str, int]:
 
 
 def _tuning(options: argparse.Namespace) -> Tuning:
-    return Tuning(options.trials or Tuning.n_trials, sample_size=options.sample_size, rounds=options.trial_rounds)
+    return Tuning(options.trials or Tuning.n_trials, sample_size=options.sample_size)
 
 
 def _choice(options: argparse.Namespace, reuse_saved: bool) -> ModelChoice:
@@ -76,6 +84,44 @@ def _exam_retrain(spark: SparkSession, options: argparse.Namespace) -> None:
     )
 
 
+def _exam_tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Search the settings of three exam-score models, resuming an interrupted search, and write a parameter file."""
+    tune_models(
+        read_table(spark, options.train, exam.TRAIN_SCHEMA),
+        options.output,
+        tuning=_tuning(options),
+        searched_rounds=Integer(*options.searched_rounds),
+        fixed_rounds=options.rounds,
+    )
+
+
+def _exam_ensemble(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate three exam-score models, and save all their fits with features and blend weights."""
+    models = resized(exam_training.MODELS, **_overrides(options))
+    exam_ensemble.train_and_save(read_table(spark, options.train, exam.TRAIN_SCHEMA), options.output, models=models)
+
+
+def _exam_score(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score exams with the ensemble that exam-ensemble or exam-train has saved."""
+    exam_ensemble.score(spark, options.exams, options.model, options.output)
+
+
+def _loan_penalties(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Cross-validate a logistic repayment model under a range of penalties, and save the best."""
+    labelled = loan.PROBLEM.labelled(read_table(spark, options.train, loan.TRAIN_SCHEMA))
+    stages, reports = [loan.simple_encoder()], ReportFolder(spark, options.output)
+    path = trace_penalties(labelled, loan.PROBLEM, stages, loan.SIMPLE_VIEW, options.inverse_penalties, options.folds)
+    reports.write_csv("penalty_path", path.table(spark).coalesce(1))
+    reports.save_model("model", path.best().pipeline)
+
+
+def _loan_sparse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train a linear repayment model on sparse indicators of all categories and crosses, and score the test loans."""
+    train, test = read_table(spark, options.train, loan.TRAIN_SCHEMA), read_table(spark, options.test, loan.TEST_SCHEMA)
+    scored, _ = encode_and_score(train, test, options.output, strict=options.strict)
+    ReportFolder(spark, options.output).write_csv("scores", scored.select("id", "probability"))
+
+
 def _loan_train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train and blend three repayment models, and write the submission."""
     loan_training.train_and_submit(
@@ -123,6 +169,28 @@ def _exam_audit(spark: SparkSession, options: argparse.Namespace) -> None:
     audit_collinearity(train, exam.PROBLEM, exam.feature_stages(), exam.VIEWS, options.output)
 
 
+def _exam_prune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the exam tables without their redundant features."""
+    train, test = read_table(spark, options.train, exam.TRAIN_SCHEMA), read_table(spark, options.test, exam.TEST_SCHEMA)
+    thresholds = options.max_correlation, options.max_vif
+    prune_features(train, test, exam.PROBLEM, exam.feature_stages(), options.output, *thresholds)
+
+
+def _correlated_pairs(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report all strongly correlated pairs among the numeric columns of any table, however many there are."""
+    table = read_table(spark, options.table)
+    measures = numeric_columns(table, [options.id, *options.categories])
+    if options.categories:
+        screen_candidates(table, measures, options.categories, options.output, options.threshold)
+    else:
+        write_pairs(correlated_pairs(table, measures, options.threshold), options.output)
+
+
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn CSV files whose quoted fields may hold line breaks into a typed table, with each record's position."""
+    ReportFolder(spark, options.output).write_table("rows", load_records(spark, options.files, options.schema))
+
+
 def _exam_errors(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report the exams that saved out-of-fold predictions get most wrong."""
     train = read_table(spark, options.train, exam.TRAIN_SCHEMA)
@@ -173,11 +241,16 @@ def _add_training_commands(command: AddCommand) -> None:
     exam_retrain = command("exam-retrain", _exam_retrain, "train")
     exam_retrain.add_argument("--source", required=True, help="a JSON parameter file, or an experiment of --saves")
     exam_retrain.add_argument("--saves", metavar="PATH", help="a table of saved parameter files")
-    for training in (exam_train, loan_train, loan_validate, command("loan-select", _loan_select, *tables)):
+    tunable = (exam_train, loan_train, loan_validate, command("loan-select", _loan_select, *tables))
+    for training in (*tunable, command("exam-ensemble", _exam_ensemble, "train")):
         training.add_argument("--rounds", type=int, help="boosting rounds per model, or their limit")
         training.add_argument("--patience", type=int, help="stop boosting after this many rounds without a gain")
+    command("exam-score", _exam_score, "exams", "model")
+    exam_tune = command("exam-tune", _exam_tune, "train")
+    exam_tune.add_argument("--searched-rounds", type=int, nargs=2, default=(500, 2000), help="range of the first model")
+    exam_tune.add_argument("--rounds", type=int, default=100, help="boosting rounds of the other two models")
+    for training in (*tunable, exam_tune):
         training.add_argument("--trials", type=int, help="search this many settings per model")
-        training.add_argument("--trial-rounds", type=int, help="compare the trials after this many rounds")
         training.add_argument("--sample-size", type=int, help="search on a random sample of this many rows")
     for training in (exam_train, loan_train, loan_validate):
         training.add_argument("--parameters", metavar="FILE", help="take the settings from this JSON parameter file")
@@ -189,6 +262,14 @@ def _add_training_commands(command: AddCommand) -> None:
     exam_train.add_argument("--shuffle-repeats", type=int, default=0, help="repeats of permutation importance")
 
 
+def _add_linear_commands(command: AddCommand) -> None:
+    penalties = command("loan-penalties", _loan_penalties, "train")
+    penalties.add_argument("--inverse-penalties", type=float, nargs="+", default=INVERSE_PENALTIES, metavar="C")
+    penalties.add_argument("--folds", type=int, default=3)
+    sparse = command("loan-sparse", _loan_sparse, "train", "test")
+    sparse.add_argument("--strict", action="store_true", help="fail on values that training never saw")
+
+
 def _add_report_commands(command: AddCommand) -> None:
     regression = command("explore-regression", _explore_regression, "table")
     regression.add_argument("--group", required=True, help="the text column to compare the label by")
@@ -196,7 +277,15 @@ def _add_report_commands(command: AddCommand) -> None:
         exploring.add_argument("--label", required=True)
         exploring.add_argument("--id", default="id")
     command("exam-load", _exam_load, "deliveries")
+    command("load-csv", _load_csv, "files").add_argument("--schema", required=True, help='such as "id long, note string"')
     command("exam-audit", _exam_audit, "train")
+    pruning = command("exam-prune", _exam_prune, "train", "test")
+    pruning.add_argument("--max-correlation", type=float, default=0.8)
+    pruning.add_argument("--max-vif", type=float, default=10.0)
+    pairs = command("correlated-pairs", _correlated_pairs, "table")
+    pairs.add_argument("--threshold", type=float, default=0.7)
+    pairs.add_argument("--id", default="id")
+    pairs.add_argument("--categories", nargs="*", default=[], help="add their indicators, and products with those")
     errors = command("exam-errors", _exam_errors, "predictions", "train")
     errors.add_argument("--models", nargs="+", required=True, help="the prediction columns")
     concentration = command("exam-concentration", _exam_concentration, "importances")
@@ -228,6 +317,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     _add_training_commands(command)
+    _add_linear_commands(command)
     _add_report_commands(command)
     _add_stream_commands(command)
     return parser

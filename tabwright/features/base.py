@@ -10,8 +10,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
+from tabwright.features.folds import FittingRows, SharedRows
 from tabwright.features.persistence import Saveable
 from tabwright.functions.columns import require_choice, require_columns
+from tabwright.runtime import concurrently
 
 
 @dataclass(eq=False)
@@ -37,6 +39,10 @@ class FeatureTransformer(_ReadsColumns, Transformer, Saveable):
         """Transform the very rows that the stage was fitted on. It differs only where a label could leak."""
         return self.transform(df)
 
+    def is_row_wise(self) -> bool:
+        """Whether ``transform_training`` treats a row the same whichever other rows there are."""
+        return True
+
 
 @dataclass(eq=False)
 class FeatureEstimator(_ReadsColumns, Estimator):
@@ -51,6 +57,33 @@ class FeatureEstimator(_ReadsColumns, Estimator):
         """Learn from a table and transform it, in one call."""
         return self.fit(df).transform_training(df)
 
+    def fit_folds(self, rows: FittingRows) -> dict[int, FeatureTransformer]:
+        """For each fold, what ``fit`` gives on the rows outside it."""
+        return dict(concurrently(rows.spark, lambda fold: (fold, self.fit(rows.own(fold))), rows.folds))
+
+
+@dataclass(eq=False)
+class MergeableEstimator(FeatureEstimator):
+    """An estimator that learns for any number of folds in the scans that it takes for one."""
+
+    @abstractmethod
+    def inputs(self, df: DataFrame) -> list[str]:
+        """The columns of the table that it would learn from. Without any, it must need no rows."""
+
+    @abstractmethod
+    def learn_folds(self, rows: SharedRows) -> dict[int, FeatureTransformer]:
+        """For each fold, what ``learn`` gives on the rows that serve it. The rows have only the ``inputs``."""
+
+    def fit_folds(self, rows: FittingRows) -> dict[int, FeatureTransformer]:
+        layouts = {fold: rows.layout(fold) for fold in rows.folds}
+        names, *others = (list(dict.fromkeys(self.inputs(layout))) for layout in layouts.values())
+        if any(other != names for other in others):
+            return super().fit_folds(rows)
+        if not names:
+            return {fold: self.fit(layout) for fold, layout in layouts.items()}
+        learned = self.learn_folds(rows.shared(names))
+        return {fold: replace(model, on_missing=self.on_missing) for fold, model in learned.items()}
+
 
 type Stage = FeatureEstimator | FeatureTransformer
 
@@ -71,6 +104,9 @@ class FittedStages(FeatureTransformer):
             df = stage.transform_training(df)
         return df
 
+    def is_row_wise(self) -> bool:
+        return all(stage.is_row_wise() for stage in self.stages)
+
     def find[T](self, kind: type[T]) -> T | None:
         """The first stage of the given kind, at any depth."""
         found = (stage.find(kind) if isinstance(stage, FittedStages) else stage for stage in self.stages)
@@ -84,3 +120,16 @@ def fit_stages(stages: Sequence[Stage], train: DataFrame) -> tuple[FittedStages,
         fitted.append(stage.fit(train) if isinstance(stage, Estimator) else stage)
         train = fitted[-1].transform_training(train)
     return FittedStages(fitted), train
+
+
+def fit_without_each_fold(
+    stages: Sequence[Stage], rows: DataFrame, folds: Sequence[int]
+) -> dict[int, tuple[FittedStages, DataFrame]]:
+    """For each fold, what ``fit_stages`` gives on the rows with another ``fold``. The folds share their scans."""
+    fitting, fitted = FittingRows(rows, folds), []
+    for stage in stages:
+        fitted.append(stage.fit_folds(fitting) if isinstance(stage, Estimator) else dict.fromkeys(folds, stage))
+        steps = {fold: own.transform_training for fold, own in fitted[-1].items()}
+        fitting.advance(steps, all(own.is_row_wise() for own in fitted[-1].values()))
+    prepared = zip(folds, concurrently(rows.sparkSession, fitting.own, folds), strict=True)
+    return {fold: (FittedStages([stage[fold] for stage in fitted]), own) for fold, own in prepared}

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tabwright.features.base import FeatureEstimator, FeatureTransformer
+from tabwright.features.base import FeatureTransformer, MergeableEstimator
+from tabwright.features.folds import SERVES, SharedRows
 from tabwright.functions.numeric import clamp, finite, steady_deviation, steady_mean
 from tabwright.operators.quantiles import Level, exact_level, quantiles
 
@@ -58,7 +59,7 @@ class ClipModel(FeatureTransformer):
 
 
 @dataclass(eq=False)
-class Clipper(FeatureEstimator):
+class Clipper(MergeableEstimator):
     """Clip each column in place by its rule. With a ``relative_error``, quantiles are estimated in one scan."""
 
     rules: Mapping[str, ClipRule]
@@ -75,11 +76,25 @@ class Clipper(FeatureEstimator):
         """Clip each column to its quantiles 1 - q and q, with q from ``levels`` or else the ``default``."""
         return cls({name: ClipRule.symmetric((levels or {}).get(name, default)) for name in names}, relative_error)
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.rules)
+
     def learn(self, df: DataFrame) -> ClipModel:
-        rules = {name: self.rules[name] for name in self.usable(df, self.rules)}
+        rules = {name: self.rules[name] for name in self.inputs(df)}
         found = quantiles(df, {name: rule.levels for name, rule in rules.items()}, self.relative_error)
         return ClipModel({name: rule.bounds(found.get(name, ())) for name, rule in rules.items()})
 
+    def learn_folds(self, rows: SharedRows) -> dict[int, ClipModel]:
+        names = self.inputs(rows.frame)
+        slots = {(fold, name): f"values_{fold}_{index}" for fold in rows.folds for index, name in enumerate(names)}
+        served = [F.when(F.array_contains(SERVES, fold), finite(name)).alias(slots[fold, name]) for fold, name in slots]
+        levels = {slot: self.rules[name].levels for (_, name), slot in slots.items()}
+        found = quantiles(rows.frame.select(*served), levels, self.relative_error)
+        return {
+            fold: ClipModel({name: self.rules[name].bounds(found.get(slots[fold, name], ())) for name in names})
+            for fold in rows.folds
+        }
+
 
 def means_and_deviations(df: DataFrame, names: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Mean and population standard deviation of each column's finite values. Columns without any are left out."""
@@ -101,7 +116,7 @@ class FillModel(FeatureTransformer):
 
 
 @dataclass(eq=False)
-class MeanImputer(FeatureEstimator):
+class MeanImputer(MergeableEstimator):
     """Replace missing and non-finite values by the training mean, if there is one.
 
     ``centred`` names columns whose mean is 0 by construction; they get exactly 0 rather than rounding noise.
@@ -110,9 +125,19 @@ class MeanImputer(FeatureEstimator):
     names: Sequence[str]
     centred: Sequence[str] = ()
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.names)
+
     def learn(self, df: DataFrame) -> FillModel:
-        names = self.usable(df, self.names)
-        means = df.agg(*[steady_mean(finite(name)) for name in names]).first() if names else ()
+        names = self.inputs(df)
+        return self._model(names, df.agg(*[steady_mean(finite(name)) for name in names]).first() if names else ())
+
+    def learn_folds(self, rows: SharedRows) -> dict[int, FillModel]:
+        names = self.inputs(rows.frame)
+        means = dict(rows.statistics(None, list(map(finite, names))).select("fold", "means").collect())
+        return {fold: self._model(names, means.get(fold, [None] * len(names))) for fold in rows.folds}
+
+    def _model(self, names: Sequence[str], means: Sequence[float | None]) -> FillModel:
         fills = dict(zip(names, means, strict=True))
         return FillModel(fills | {name: 0.0 for name in self.centred if fills.get(name) is not None})
 
@@ -135,7 +160,7 @@ class ScaleModel(FeatureTransformer):
 
 
 @dataclass(eq=False)
-class Standardizer(FeatureEstimator):
+class Standardizer(MergeableEstimator):
     """Centre by the training mean and divide by the population standard deviation, or by 1 if that is 0.
 
     ``output`` is the pattern of the result's name, and ``fill`` what a missing value becomes.
@@ -145,8 +170,21 @@ class Standardizer(FeatureEstimator):
     output: str = "{column}"
     fill: float | None = None
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.names)
+
     def learn(self, df: DataFrame) -> ScaleModel:
-        names = self.usable(df, self.names)
-        found = {name: (mean, deviation or 1.0) for name, (mean, deviation) in means_and_deviations(df, names).items()}
+        names = self.inputs(df)
+        return self._model(names, means_and_deviations(df, names))
+
+    def learn_folds(self, rows: SharedRows) -> dict[int, ScaleModel]:
+        names, moments = self.inputs(rows.frame), {fold: {} for fold in rows.folds}
+        for row in rows.statistics(None, list(map(finite, names))).collect():
+            found = zip(names, row.means, row.deviations, strict=True)
+            moments[row.fold] = {name: (mean, deviation) for name, mean, deviation in found if mean is not None}
+        return {fold: self._model(names, own) for fold, own in moments.items()}
+
+    def _model(self, names: Sequence[str], moments: Mapping[str, tuple[float, float]]) -> ScaleModel:
+        found = {name: (mean, deviation or 1.0) for name, (mean, deviation) in moments.items()}
         statistics = {name: found.get(name, (None, 1.0)) for name in names}
         return ScaleModel(statistics, self.output, self.fill)

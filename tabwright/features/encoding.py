@@ -1,13 +1,15 @@
 """One-hot and ordinal codes for categories. Text matches exactly, and new rows never change a vocabulary."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabwright.features.base import FeatureEstimator, FeatureTransformer
+from tabwright.features.base import FeatureTransformer, MergeableEstimator
+from tabwright.features.folds import SharedRows
 from tabwright.features.lookup import CategoryLookup, few_rows
 from tabwright.functions.columns import FEATURE_NAME, column, columns, literal, long_form, quoted, require_choice
 from tabwright.functions.text import MISSING_CATEGORY, category, text
@@ -20,7 +22,7 @@ UNKNOWN_VALUES_SHOWN = 20
 VOCABULARY_CHUNK = 1000
 
 
-def _reject_unknown(df: DataFrame, unknown: Mapping[str, Column]) -> None:
+def reject_unknown(df: DataFrame, unknown: Mapping[str, Column]) -> None:
     """Fail if any of the expressions, which are null for known values, has a value."""
     _reject_values(long_form(df, unknown).where("value IS NOT NULL").distinct())
 
@@ -66,7 +68,7 @@ class OneHotModel(FeatureTransformer):
     def _transform(self, df: DataFrame) -> DataFrame:
         names = self.usable(df, self.vocabularies)
         if self.strict and names:
-            _reject_unknown(df, {name: F.when(self.slot(name).isNull(), category(name)) for name in names})
+            reject_unknown(df, {name: F.when(self.slot(name).isNull(), category(name)) for name in names})
         slots = {name: f"__slot_{index}" for index, name in enumerate(names)}
         features = {
             f"int({slots[name]} <=> {slot})": feature for name in names for slot, feature in self.features(name).items()
@@ -100,12 +102,12 @@ def _column_names(features: Iterable[str], existing: Iterable[str]) -> list[str]
 
 
 @dataclass(eq=False)
-class OneHotEncoder(FeatureEstimator):
+class OneHotEncoder(MergeableEstimator):
     """One 0/1 column per training value, in code point order with the missing value last.
 
     An unseen value gives all zeros, or with ``strict`` an error that names it. ``drop`` leaves out the
     ``"first"`` indicator of every column, or only ``"if_binary"``. No value is dropped for being rare:
-    more than ``max_features`` indicators are an error, and call for ``indicator_rows`` or another encoder.
+    more than ``max_features`` indicators are an error, and call for ``SparseOneHotEncoder`` or another encoder.
     """
 
     names: Sequence[str]
@@ -119,15 +121,25 @@ class OneHotEncoder(FeatureEstimator):
         super().__post_init__()
         require_choice("drop option", self.drop, (None, "first", "if_binary"))
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.names)
+
     def learn(self, df: DataFrame) -> OneHotModel:
-        names = self.usable(df, self.names)
-        values = {name: category(name) for name in names}
-        found = long_form(df, values).distinct().take(self.max_features + 1) if values else []
+        values = {name: category(name) for name in self.inputs(df)}
+        found = long_form(df, values, value="category").distinct().take(self.max_features + 1) if values else []
+        return self._model(list(values), found)
+
+    def learn_folds(self, rows: SharedRows) -> dict[int, OneHotModel]:
+        values = {name: category(name) for name in self.inputs(rows.frame)}
+        found = rows.statistics(values).take(len(rows.folds) * self.max_features + 1)
+        return {fold: self._model(list(values), own) for fold, own in rows.per_fold(found).items()}
+
+    def _model(self, names: Sequence[str], found: Sequence[Row]) -> OneHotModel:
         if len(found) > self.max_features:
             raise ValueError(f"{', '.join(names)} would need more than {self.max_features} indicator columns")
         vocabularies = {name: [] for name in names}
-        for name, value in sorted(found, key=lambda row: (row.value == MISSING_CATEGORY, row.value)):
-            vocabularies[name].append(value)
+        for row in sorted(found, key=lambda row: (row.category == MISSING_CATEGORY, row.category)):
+            vocabularies[row.column_name].append(row.category)
         return OneHotModel(vocabularies, self.output, self.strict, self.drop, self.drop_original)
 
 
@@ -178,14 +190,14 @@ class OrdinalModel(FeatureTransformer):
             if keys := {name: text(name) for name in names if (name in self.orders) == is_declared}:
                 df = lookup.apply(df, keys, lambda name, numbers: {positions[name]: numbers[0].cast("int")})
         if self.strict and names:
-            _reject_unknown(df, {name: F.when(F.col(positions[name]).isNull(), category(name)) for name in names})
+            reject_unknown(df, {name: F.when(F.col(positions[name]).isNull(), category(name)) for name in names})
         codes = {self.output.format(column=name): F.coalesce(positions[name], F.lit(self.unknown)) for name in names}
         originals = [name for name in names if self.drop_original and name not in codes]
         return df.withColumns(codes).drop(*positions.values(), *originals)
 
 
 @dataclass(eq=False)
-class OrdinalEncoder(FeatureEstimator):
+class OrdinalEncoder(MergeableEstimator):
     """A value's 0-based position in its column's declared order, or else among the sorted training values.
 
     Null and any other value become ``unknown``, or with ``strict`` an error that names them.
@@ -198,9 +210,27 @@ class OrdinalEncoder(FeatureEstimator):
     strict: bool = False
     drop_original: bool = False
 
+    def _unordered(self, df: DataFrame) -> list[str]:
+        return [name for name in self.usable(df, self.names) if name not in self.orders]
+
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.names) if self._unordered(df) else []
+
     def learn(self, df: DataFrame) -> OrdinalModel:
+        return self._model(df, _sorted_positions(df, self._unordered(df)))
+
+    def learn_folds(self, rows: SharedRows) -> dict[int, OrdinalModel]:
+        names = self._unordered(rows.frame)
+        values = rows.statistics({name: text(name) for name in names})
+        if (found := few_rows(values, "category", len(rows.folds))) is None:
+            placed = with_place(values, ["fold", "column_name"], ["category"])
+            learned = CategoryLookup.per_fold(placed, names, F.array(F.col("place") - 1), rows.folds)
+        else:
+            learned = {fold: _numbered(own) for fold, own in rows.per_fold(found).items()}
+        return {fold: self._model(rows.frame, own) for fold, own in learned.items()}
+
+    def _model(self, df: DataFrame, learned: CategoryLookup) -> OrdinalModel:
         names = self.usable(df, self.names)
-        learned = _sorted_positions(df, [name for name in names if name not in self.orders])
         orders = {name: list(self.orders[name]) for name in names if name in self.orders}
         return OrdinalModel(names, orders, learned, self.output, self.unknown, self.strict, self.drop_original)
 
@@ -213,5 +243,10 @@ def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
     if rows is None:
         placed = with_place(values, ["column_name"], ["category"])
         return CategoryLookup.of_table(placed.withColumn("numbers", F.array(F.col("place") - 1)), names)
-    positions = {name: count() for name in names}
-    return CategoryLookup.of_entries((name, value, [next(positions[name])]) for name, value in rows)
+    return _numbered(rows)
+
+
+def _numbered(rows: Sequence[Row]) -> CategoryLookup:
+    """Each category's position among the given ones of its column."""
+    positions = defaultdict(count)
+    return CategoryLookup.of_entries((row.column_name, row.category, [next(positions[row.column_name])]) for row in rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabwright.features.persistence import Saveable
 from tabwright.functions.columns import ColumnOrName, literal
 from tabwright.operators.joins import SideTable
+from tabwright.runtime import checkpoint
 
 # Up to this many categories in all, a lookup is a constant in the plan and needs no join.
 INLINE_CATEGORIES = 1000
@@ -18,10 +19,10 @@ INLINE_CATEGORIES = 1000
 type Derive = Callable[[str, Column], Mapping[str, Column]]
 
 
-def few_rows(df: DataFrame, order: ColumnOrName) -> list[Row] | None:
+def few_rows(df: DataFrame, order: ColumnOrName, n_lookups: int = 1) -> list[Row] | None:
     """All rows in the given order, or None if there are too many to inline."""
-    rows = df.orderBy(order).limit(INLINE_CATEGORIES + 1).collect()
-    return rows if len(rows) <= INLINE_CATEGORIES else None
+    rows = df.orderBy(order).limit(n_lookups * INLINE_CATEGORIES + 1).collect()
+    return rows if len(rows) <= n_lookups * INLINE_CATEGORIES else None
 
 
 @dataclass(eq=False)
@@ -62,6 +63,17 @@ class CategoryLookup(Saveable):
         rows = few_rows(learned, F.desc("n"))
         return cls.of_table(learned, names) if rows is None else cls.of_entries(row[:3] for row in rows)
 
+    @classmethod
+    def per_fold(
+        cls, statistics: DataFrame, names: Sequence[str], numbers: Column, folds: Sequence[int]
+    ) -> dict[int, Self]:
+        """A lookup for each fold, of ``numbers`` that are taken from the result of ``SharedRows.statistics``."""
+        learned = statistics.select("column_name", "category", numbers.alias("numbers"), "n", "fold")
+        if (rows := few_rows(learned, F.desc("n"), len(folds))) is not None:
+            return {fold: cls.of_entries(row[:3] for row in rows if row.fold == fold) for fold in folds}
+        stored = checkpoint(learned)
+        return {fold: cls.of_table(stored.where(F.col("fold") == fold), names) for fold in folds}
+
     def apply(self, df: DataFrame, keys: Mapping[str, Column], derive: Derive) -> DataFrame:
         """Add what ``derive`` makes for each column in ``keys``. The numbers of an unseen category are null."""
         sides = {table.name: SideTable(table.frame, table.n_bytes) for table in self.tables}

@@ -8,13 +8,16 @@ from typing import Any
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
+from tabwright.runtime import local_table
 from tabwright.sources.files import write_text
 
+_BLOBS = "position int, data binary"
+
 
 class Saveable(MLWritable, MLReadable):
-    """A dataclass whose fields are JSON values, DataFrames, MLlib models, other saveables or lists of them.
+    """A dataclass whose fields are JSON values, DataFrames, MLlib models, saveables, or lists of saveables or bytes.
 
-    Everything but tables and MLlib models goes into one JSON document, however deeply it is nested.
+    All bytes go into one table, and all JSON values into one document, however deeply they are nested.
     """
 
     def write(self) -> MLWriter:
@@ -39,7 +42,11 @@ class _Writer(MLWriter):
         self.instance = instance
 
     def saveImpl(self, path: str) -> None:
-        write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(self._describe(self.instance, path)))
+        self.blobs = []
+        description = self._describe(self.instance, path) | {"has_blobs": bool(self.blobs)}
+        if self.blobs:
+            local_table(self.sparkSession, enumerate(self.blobs), _BLOBS).write.parquet(f"{path}/blobs")
+        write_text(self.sparkSession, f"{path}/metadata/part-00000", json.dumps(description))
 
     def _describe(self, value: Any, path: str) -> dict[str, Any]:
         """The value as JSON. What JSON cannot hold is written to ``path``."""
@@ -49,6 +56,9 @@ class _Writer(MLWriter):
             return {"class": f"{type(value).__module__}.{type(value).__name__}", "fields": fields}
         if isinstance(value, list) and any(isinstance(item, MLWritable) for item in value):
             return {"items": [self._describe(item, f"{path}/{index}") for index, item in enumerate(value)]}
+        if isinstance(value, list) and any(isinstance(item, bytes) for item in value):
+            self.blobs += value
+            return {"blobs": [len(self.blobs) - len(value), len(self.blobs)]}
         if isinstance(value, DataFrame):
             value.write.parquet(path)
             return {"stored": "table"}
@@ -60,7 +70,11 @@ class _Writer(MLWriter):
 
 class _Reader(MLReader):
     def load(self, path: str) -> Saveable:
-        return self._restore(DefaultParamsReader.loadMetadata(path, self.sparkSession), path)
+        description = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        if description.get("has_blobs"):
+            stored = self.sparkSession.read.schema(_BLOBS).parquet(f"{path}/blobs")
+            self.blobs = stored.toArrow().sort_by("position")["data"].to_pylist()
+        return self._restore(description, path)
 
     def _restore(self, description: dict[str, Any], path: str) -> Any:
         match description:
@@ -69,6 +83,8 @@ class _Reader(MLReader):
                 return _saveable_class(kind)(**restored)
             case {"items": items}:
                 return [self._restore(item, f"{path}/{index}") for index, item in enumerate(items)]
+            case {"blobs": [start, end]}:
+                return self.blobs[start:end]
             case {"stored": "table"}:
                 return self.sparkSession.read.parquet(path)
             case {"stored": "model"}:

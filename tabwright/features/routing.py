@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
 from tabwright.features.base import FeatureEstimator, FittedStages
+from tabwright.features.folds import FittingRows
 from tabwright.functions.columns import feature_name, is_categorical, is_numeric
 from tabwright.runtime import concurrently
 
@@ -49,3 +50,7 @@ class Router(FeatureEstimator):
 
     def learn(self, df: DataFrame) -> FittedStages:
         return FittedStages(concurrently(df.sparkSession, lambda encoder: encoder.fit(df), self.encoders))
+
+    def fit_folds(self, rows: FittingRows) -> dict[int, FittedStages]:
+        fitted = concurrently(rows.spark, lambda encoder: encoder.fit_folds(rows), self.encoders)
+        return {fold: FittedStages([encoder[fold] for encoder in fitted]) for fold in rows.folds}

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.base import FeatureEstimator, FeatureTransformer
+from tabwright.features.base import FeatureTransformer, MergeableEstimator
+from tabwright.features.folds import SharedRows
 from tabwright.features.lookup import CategoryLookup
 from tabwright.functions.columns import column, long_form, require_columns
 from tabwright.functions.numeric import finite
@@ -45,6 +46,9 @@ class TargetModel(FeatureTransformer):
 
         return self.sums_and_counts.apply(df, self._keys(df), derive)
 
+    def is_row_wise(self) -> bool:
+        return False
+
     def transform_training(self, df: DataFrame) -> DataFrame:
         """Encode each row from the earlier rows of its category only.
 
@@ -74,7 +78,7 @@ class TargetModel(FeatureTransformer):
 
 
 @dataclass(eq=False)
-class TargetEncoder(FeatureEstimator):
+class TargetEncoder(MergeableEstimator):
     """(label sum + prior) / (count + 1) of the row's category, the prior being the mean training label.
 
     Null is a category. New rows of a category with under two training rows get the prior. Training
@@ -87,6 +91,10 @@ class TargetEncoder(FeatureEstimator):
     seed: int | None = None
     output: str = "{column}_target"
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        require_columns(df, [self.label])
+        return [*self.usable(df, self.names), self.label]
+
     def learn(self, df: DataFrame) -> TargetModel:
         require_columns(df, [self.label])
         names, label = self.usable(df, self.names), finite(self.label)
@@ -96,3 +104,13 @@ class TargetEncoder(FeatureEstimator):
             learned = CategoryLookup.learn(categories, names, [F.sum("label"), F.count("label")])
         prior = df.agg(F.avg(label)).first()[0]
         return TargetModel(names, self.label, self.id_col, self.seed, self.output, prior, learned)
+
+    def learn_folds(self, rows: SharedRows) -> dict[int, TargetModel]:
+        names, labels = self.usable(rows.frame, self.names), [finite(self.label)]
+        statistics = rows.statistics({name: category(name) for name in names}, labels)
+        learned = CategoryLookup.per_fold(statistics, names, F.concat("totals", "counts"), rows.folds)
+        priors = dict(rows.statistics(None, labels).selectExpr("fold", "means[0]").collect())
+        return {
+            fold: TargetModel(names, self.label, self.id_col, self.seed, self.output, priors.get(fold), learned[fold])
+            for fold in rows.folds
+        }

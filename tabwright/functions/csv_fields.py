@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StructField
 
 from tabwright.functions.numeric import finite
 
@@ -19,11 +19,16 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def split_line(line: Column) -> Column:
     """The unquoted fields of a line, or null if it has a stray or unclosed quote."""
+    return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(written_fields(line), unquoted))
+
+
+def written_fields(line: Column) -> Column:
+    """The fields of a line with their quotes, or null if it has a stray or unclosed one."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), F.transform(fields, _unquoted))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), fields)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
@@ -41,3 +46,10 @@ def parsed(field: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return F.when(field.rlike(_DECIMAL), finite(value).cast(data_type))
     return value
+
+
+def checked(value: Column, field: StructField) -> Column:
+    """The text as a value of the column ``field``. Null stays null, and any other text that is none fails the job."""
+    complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)
+    typed = F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))
+    return F.when(value.isNotNull(), typed).alias(field.name)

@@ -42,8 +42,10 @@ def predicted_class(score: ColumnOrName, inclusive: bool = False) -> Column:
     return (score >= DECISION_THRESHOLD if inclusive else score > DECISION_THRESHOLD).cast("int")
 
 
-def log_loss(label: Column, score: Column) -> Column:
+def log_loss(label: Column | int, score: Column) -> Column:
     chance = clamp(score, PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    if isinstance(label, int):
+        return -F.log(chance if label else 1 - chance)
     return -F.log(F.when(label == 1, chance).when(label == 0, 1 - chance))
 
 

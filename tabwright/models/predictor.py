@@ -1,26 +1,22 @@
-"""A fitted MLlib model as a pipeline stage that reads named columns and adds one number."""
+"""A fitted model as a pipeline stage that reads named columns and adds one number."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegressionModel, ProbabilisticClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from tabwright.features.base import FeatureTransformer
 from tabwright.functions.columns import quoted, require_columns
-
-VECTOR = "__features"
-_OUTCOME = "__outcome"
+from tabwright.models.boosting import TreeModel
+from tabwright.models.linear import LinearModel
 
 
 def feature_array(df: DataFrame, names: Sequence[str]) -> Column:
-    """The columns as an array of doubles. MLlib takes no gaps, so any that the stages left become 0."""
+    """The columns as an array of doubles. Models take no gaps, so any that the stages left become 0."""
     require_columns(df, names)
     fields = {field.name: field for field in df.schema}
 
@@ -33,65 +29,51 @@ def feature_array(df: DataFrame, names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(value(fields[name]) for name in names)})")
 
 
-def with_odds_times[T](chance: T, factor: float) -> T:
-    return chance * factor / (chance * factor + (1 - chance))
-
-
-def odds_factor_for(model: Model, vectors: DataFrame, rate: float) -> float:
-    """The factor on a classifier's odds that makes its mean probability on ``vectors`` equal to ``rate``."""
-    chance = F.round(vector_to_array(F.col(_OUTCOME))[1], 3)
-    chances, counts = np.transpose(sorted(model.transform(vectors).groupBy(chance).count().collect()))
-    low, high = 1e-6, 1e6
-    for _ in range(40):
-        factor = math.sqrt(low * high)
-        is_short = np.average(with_odds_times(chances, factor), weights=counts) < rate
-        low, high = (factor, high) if is_short else (low, factor)
-    return factor
-
-
-def keep_one_output(model: Model) -> Model:
-    """Make a freshly fitted model compute only what a ``Predictor`` reads from it."""
-    if isinstance(model, ProbabilisticClassificationModel):
-        return model.setProbabilityCol(_OUTCOME).setRawPredictionCol("").setPredictionCol("")
-    return model.setPredictionCol(_OUTCOME)
-
-
 @dataclass(eq=False)
 class Predictor(FeatureTransformer):
     """Adds ``output``: the predicted value, or the probability of class 1.
 
     ``inputs`` are the feature columns and ``features`` their names in reports. Training rows that
     leave nothing to learn, such as those of a single class, give a ``constant`` instead of a ``model``.
-    A classifier's odds are multiplied by ``odds_factor``.
     """
 
     inputs: Sequence[str]
     features: Sequence[str]
     output: str
-    model: Model | None
+    model: TreeModel | LinearModel | None
     constant: float
-    odds_factor: float = 1.0
 
     def _transform(self, df: DataFrame) -> DataFrame:
         return self.score(df, feature_array(df, self.inputs))
 
     def score(self, df: DataFrame, values: Column) -> DataFrame:
         """Add the prediction for an array of feature values."""
-        if self.model is None:
-            return df.withColumn(self.output, F.lit(self.constant))
-        is_probability = isinstance(self.model, ProbabilisticClassificationModel)
-        outcome = vector_to_array(F.col(_OUTCOME))[1] if is_probability else F.col(_OUTCOME)
-        if self.odds_factor != 1:
-            outcome = with_odds_times(outcome, self.odds_factor)
-        scored = self.model.transform(df.withColumn(VECTOR, array_to_vector(values)))
-        return scored.withColumn(self.output, outcome).drop(VECTOR, _OUTCOME)
+        return df.withColumn(self.output, predictions([self], values)[0])
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from a matrix of feature values to predictions, which a task can run without this package."""
+        constant = float(self.constant)
+        return self.model.scorer() if self.model else lambda values: np.full(len(values), constant)
 
     def split_gains(self) -> list[float]:
         """Each feature's share of the trees' split gain. All are 0 if the model never splits."""
-        return [0.0] * len(self.inputs) if self.model is None else self.model.featureImportances.toArray().tolist()
+        gains = self.model.influences() if self.model else np.zeros(len(self.inputs))
+        return (gains / (gains.sum() or 1)).tolist()
 
     def used_slots(self) -> list[int]:
         """The positions of the inputs that can change a prediction."""
-        is_linear = isinstance(self.model, LogisticRegressionModel)
-        weights = self.model.coefficients.toArray() if is_linear else self.split_gains()
-        return [slot for slot, weight in enumerate(weights) if weight]
+        return np.flatnonzero(self.model.influences()).tolist() if self.model else []
+
+
+def predictions(predictors: Sequence[Predictor], values: Column) -> Column:
+    """An array with what each of several models on the same inputs predicts. Null values give null, at no cost."""
+    scorers, width = [predictor.scorer() for predictor in predictors], len(predictors[0].inputs)
+
+    @F.arrow_udf("array<double>")
+    def predict(rows: pa.Array) -> pa.Array:
+        matrix = rows.flatten().to_numpy().reshape(-1, width)
+        scores = np.column_stack([score(matrix) for score in scorers])
+        ends = rows.is_valid().to_numpy(zero_copy_only=False).cumsum() * len(scorers)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), scores.ravel(), mask=rows.is_null())
+
+    return predict(values)

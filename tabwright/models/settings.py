@@ -1,4 +1,4 @@
-"""The settings of the two model families, and the MLlib estimators that they stand for."""
+"""The settings of the two model families, and their names in parameter files."""
 
 import dataclasses
 import math
@@ -6,12 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
-from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import GBTRegressor
-
 from tabwright.operators.curves import DEFAULT_PATIENCE
-from tabwright.problem import DEFAULT_SEED, Problem
+from tabwright.problem import DEFAULT_SEED
 
 # The names under which parameter files of other boosting tools hold the same settings.
 PARAMETER_ALIASES = {
@@ -21,6 +17,7 @@ PARAMETER_ALIASES = {
     "row_fraction": ("subsample", "bagging_fraction"),
     "feature_fraction": ("colsample_bytree",),
     "min_split_gain": ("gamma",),
+    "leaf_penalty": ("l2_leaf_reg", "lambda_l2", "reg_lambda"),
     "patience": ("early_stopping_rounds",),
     "seed": ("random_state", "random_seed"),
 }
@@ -39,6 +36,7 @@ USABLE_VALUES = {
     "row_fraction": lambda value: 0 < value <= 1,
     "feature_fraction": lambda value: 0 < value <= 1,
     "min_split_gain": lambda value: value >= 0,
+    "leaf_penalty": lambda value: value >= 0,
     "max_bins": _whole(2),
     "balance_classes": _whole(0, 1),
     "patience": _whole(0),
@@ -55,6 +53,7 @@ def own_name(parameter: str) -> str:
 class BoostedTrees:
     """Gradient-boosted trees, with squared loss for regression and log loss for classification.
 
+    Each tree sees its own random fractions of the rows and features. ``leaf_penalty`` is an L2 penalty on leaf values.
     ``balance_classes`` weights positive rows by the negative-to-positive ratio. With a ``patience``
     above 0, part of the training rows is watched instead of learned from, and ``rounds`` is only a limit.
     """
@@ -68,25 +67,12 @@ class BoostedTrees:
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     min_split_gain: float = 0.0
+    leaf_penalty: float = 1.0
     max_bins: int = 32
     balance_classes: bool = False
     patience: int = 0
     seed: int = DEFAULT_SEED
 
-    def estimator(self, problem: Problem, n_rows: int, max_categories: int) -> Estimator:
-        return (GBTClassifier if problem.is_classification else GBTRegressor)(
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            # MLlib's gradients are twice the usual ones, so half the step gives the usual shrinkage.
-            stepSize=self.learning_rate / 2,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_fraction,
-            featureSubsetStrategy="all" if self.feature_fraction == 1 else str(self.feature_fraction),
-            minInfoGain=self.min_split_gain,
-            maxBins=max(self.max_bins, max_categories),
-            seed=self.seed,
-        )
-
     def updated(self, parameters: Mapping[str, Any], strict: bool = True) -> Self:
         """These settings with saved parameters applied. Ones that cannot be are an error if ``strict``."""
         rejected = self.rejected(parameters)
@@ -114,26 +100,18 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises ``inverse_penalty`` times the summed log loss plus half the squared coefficients."""
+    """Minimises ``inverse_penalty`` times the summed log loss plus half the squared coefficients.
+
+    The fit ends once a Newton step promises to save less than the share ``tolerance`` of that sum.
+    """
 
     family: ClassVar[str] = "logistic"
 
     inverse_penalty: float = 1.0
-    max_iterations: int = 1000
-    tolerance: float = 1e-8
+    max_iterations: int = 200
+    tolerance: float = 1e-10
     balance_classes: bool = False
 
-    def estimator(self, problem: Problem, n_rows: int, max_categories: int) -> Estimator:
-        if not problem.is_classification or max_categories:
-            raise ValueError("a logistic model needs a 0/1 label, and categories encoded as numbers")
-        return LogisticRegression(
-            family="binomial",
-            regParam=1 / (self.inverse_penalty * n_rows),
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-
 
 UNTIL_STALLED = BoostedTrees(rounds=1000, patience=DEFAULT_PATIENCE)
 

@@ -1,34 +1,37 @@
-"""Fitting feature stages and any number of models on one set of labelled rows."""
+"""Fitting feature stages and any number of models, on one set of labelled rows or on several at once."""
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from itertools import chain
 from typing import Self
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.base import FittedStages, Stage, fit_stages
 from tabwright.features.cleaning import MeanImputer
 from tabwright.features.indexing import CategoryIndexer
+from tabwright.features.persistence import Saveable
 from tabwright.features.routing import Router, View, every_feature, view_columns
 from tabwright.functions.columns import CATEGORY_COUNT, column, columns, feature_name, numeric_columns
+from tabwright.functions.logistic import design_block
 from tabwright.functions.scores import DECISION_THRESHOLD
-from tabwright.models.predictor import VECTOR, Predictor, feature_array, keep_one_output, odds_factor_for
+from tabwright.functions.tree_growth import Recipe, binned_block
+from tabwright.models.boosting import Booster, TreeModel, bin_edges, boost
+from tabwright.models.linear import LinearModel, NewtonFit, minimise
+from tabwright.models.passes import Matrix
+from tabwright.models.predictor import Predictor, feature_array, predictions
 from tabwright.models.settings import BoostedTrees, Settings
-from tabwright.models.stopping import grow_until_stalled, losses_by_round
 from tabwright.operators.curves import DEFAULT_PATIENCE
 from tabwright.problem import Problem
-from tabwright.runtime import checkpoint, concurrently, fitting_slot, local_table, together
+from tabwright.runtime import checkpoint, local_table
 
-# Trees pass over the training rows hundreds of times, so partitions should be neither tiny nor too large to cache.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_VALUES = 16_000_000
 # Models with a patience watch one training row in this many.
 WATCHED_ONE_IN = 5
+# Gradients are kept to this many binary digits of the labels' range, which leaves the other half for exact sums.
+GRADIENT_BITS = 26
 
 CURVE_SCHEMA = "round_no int, train_loss double, valid_loss double, is_best boolean"
 
@@ -60,28 +63,40 @@ def raw_column_stages(df: DataFrame, problem: Problem, categorical: Sequence[str
 class LabelSummary:
     n_rows: int
     total: float
+    span: float
 
     @classmethod
-    def of(cls, labelled: DataFrame, problem: Problem) -> Self:
-        return cls(*labelled.agg(F.count("*"), F.zeroifnull(F.sum(column(problem.label)))).first())
+    def of(cls, labelled: DataFrame, label: str) -> Self:
+        value = column(label).cast("double")
+        return cls(*labelled.agg(F.count("*"), *map(F.zeroifnull, [F.sum(value), F.max(value) - F.min(value)])).first())
 
-    def class_weight(self, label: Column) -> Column:
-        """1 for negative rows, and for positive ones the weight that gives both classes the same total."""
-        return F.when(label == 1, (self.n_rows - self.total) / (self.total or 1)).otherwise(1.0)
+    @property
+    def balancing_weight(self) -> float:
+        """The weight of positive rows that gives both classes the same total."""
+        return (self.n_rows - self.total) / (self.total or 1)
+
+    def leave_something_to_learn(self, problem: Problem) -> bool:
+        return 0 < self.total < self.n_rows if problem.is_classification else self.n_rows > 1
+
+    def constant(self, problem: Problem) -> float:
+        """The best prediction that ignores the features."""
+        without_rows = DECISION_THRESHOLD if problem.is_classification else 0.0
+        return self.total / self.n_rows if self.n_rows else without_rows
 
 
 def with_class_weights(df: DataFrame, problem: Problem) -> DataFrame:
     """The labelled rows, with the ``weight`` under which both classes count equally."""
     labelled = problem.labelled(df)
-    return labelled.withColumn("weight", LabelSummary.of(labelled, problem).class_weight(column(problem.label)))
+    weight = LabelSummary.of(labelled, problem.label).balancing_weight
+    return labelled.withColumn("weight", F.when(column(problem.label) == 1, weight).otherwise(1.0))
 
 
-@dataclass(frozen=True)
-class Trained:
+@dataclass(eq=False)
+class Trained(Saveable):
     """Fitted feature stages, and the models fitted on their output."""
 
     preparation: FittedStages
-    predictors: Sequence[Predictor]
+    predictors: list[Predictor]
 
     @property
     def pipeline(self) -> FittedStages:
@@ -92,120 +107,147 @@ class Trained:
     def outputs(self) -> list[str]:
         return [predictor.output for predictor in self.predictors]
 
-    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` of the raw rows, and one prediction per model."""
-        prepared = self.preparation.transform(df)
-        arrays = {tuple(predictor.inputs): f"__values_{index}" for index, predictor in enumerate(self.predictors)}
-        values = [feature_array(prepared, inputs).alias(name) for inputs, name in arrays.items()]
-        scored = prepared.select(*columns(keep), *values)
-        for predictor in self.predictors:
-            scored = predictor.score(scored, F.col(arrays[tuple(predictor.inputs)]))
-        return scored.drop(*arrays.values())
-
+    def only(self, index: int, output: str) -> Self:
+        """One of the models, which predicts into ``output``."""
+        return replace(self, predictors=[replace(self.predictors[index], output=output)])
 
-class TrainingSet:
-    """Labelled rows after their feature stages, stored with one feature vector for each view of the specs."""
+    @property
+    def groups(self) -> dict[str, list[Predictor]]:
+        """The models with the same inputs, under the name that ``with_values`` gives the array of those."""
+        groups = {}
+        for predictor in self.predictors:
+            groups.setdefault(tuple(predictor.inputs), []).append(predictor)
+        return {f"__values_{index}": group for index, group in enumerate(groups.values())}
 
-    def __init__(self, labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Iterable[ModelSpec]):
-        self.problem = problem
-        self.labels, (self.preparation, prepared) = together(
-            labelled.sparkSession, lambda: LabelSummary.of(labelled, problem), lambda: fit_stages(stages, labelled)
-        )
-        self._schema = prepared.schema
-        self._inputs = {spec.view: view_columns(prepared, spec.view, problem.reserved) for spec in specs}
-        self._vectors = {view: f"vector_{index}" for index, view in enumerate(self._inputs)}
-        row_id = column(problem.id_col)
-        # Sorted rows make row sampling repeatable. The checkpoint keeps that order if an executor is lost,
-        # and keeps the feature plan out of the hundreds of tasks that a fit sends out.
-        self.rows = checkpoint(
-            prepared.repartition(self._n_partitions(labelled.sparkSession), row_id)
-            .sortWithinPartitions(row_id)
-            .select(
-                self._label(),
-                (F.pmod(F.xxhash64(row_id), F.lit(WATCHED_ONE_IN)) == 0).alias("watched"),
-                *[self._vector(prepared, view, name) for view, name in self._vectors.items()],
-            )
-        )
+    def with_values(self, df: DataFrame) -> DataFrame:
+        """Prepare raw rows, and add an array of feature values per group of models."""
+        prepared = self.preparation.transform(df)
+        return prepared.withColumns({name: feature_array(prepared, own[0].inputs) for name, own in self.groups.items()})
 
-    def _n_partitions(self, spark: SparkSession) -> int:
-        n_rows, cores = self.labels.n_rows, spark.sparkContext.defaultParallelism
-        n_values = n_rows * sum(map(len, self._inputs.values()))
-        return max(1, min(cores, n_rows // MIN_PARTITION_ROWS), math.ceil(n_values / MAX_PARTITION_VALUES))
+    def predict(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of the raw rows, and one prediction per model."""
+        groups = self.groups
+        scores = [predictions(group, F.col(name)).alias(name) for name, group in groups.items()]
+        found = {own.output: F.col(name)[index] for name, group in groups.items() for index, own in enumerate(group)}
+        scored = self.with_values(df).select(*columns(keep), *scores)
+        return scored.select(*columns(keep), *[found[output].alias(output) for output in self.outputs])
 
-    def _category_counts(self, view: View) -> list[int]:
-        """Per input, its number of categories, or 0 for a number and for a lone category, which cannot be split."""
-        counts = [self._schema[name].metadata.get(CATEGORY_COUNT, 0) for name in self._inputs[view]]
-        return [count if count > 1 else 0 for count in counts]
 
-    def _label(self) -> Column:
-        return column(self.problem.label).cast("double").alias("label")
+class TrainingSet:
+    """Labelled rows after their fitted feature stages, stored once with the values of all the views of the specs.
 
-    def _vector(self, prepared: DataFrame, view: View, name: str) -> Column:
-        counts = self._category_counts(view)
-        nominal = [{"idx": slot, "num_vals": count} for slot, count in enumerate(counts) if count]
-        metadata = {"num_attrs": len(counts)} | ({"attrs": {"nominal": nominal}} if nominal else {})
-        return array_to_vector(feature_array(prepared, self._inputs[view])).alias(name, metadata={"ml_attr": metadata})
+    Models with a patience watch the labelled raw rows ``validation``, or else a part of the training rows.
+    """
 
-    @property
-    def is_learnable(self) -> bool:
-        return 0 < self.labels.total < self.labels.n_rows if self.problem.is_classification else self.labels.n_rows > 1
+    def __init__(
+        self,
+        preparation: FittedStages,
+        prepared: DataFrame,
+        problem: Problem,
+        specs: Iterable[ModelSpec],
+        validation: DataFrame | None = None,
+    ):
+        self.preparation, self.problem, self._schema, specs = preparation, problem, prepared.schema, list(specs)
+        self.inputs = {spec.view: view_columns(prepared, spec.view, problem.reserved) for spec in specs}
+        if not all(self.inputs.values()):
+            raise ValueError("a model needs at least one feature")
+        self._slots = {name: slot for slot, name in enumerate(dict.fromkeys(chain(*self.inputs.values())))}
+        if validation is None:
+            is_watched = F.pmod(F.xxhash64(column(problem.id_col)), F.lit(WATCHED_ONE_IN)) == 0
+            self.rows = own_rows = checkpoint(self._stored(prepared, is_watched))
+        else:
+            watched = self._stored(preparation.transform(validation), F.lit(True))
+            self.rows = checkpoint(self._stored(prepared, F.lit(False)).union(watched))
+            own_rows = self.rows.where("NOT watched")
+        self.labels = LabelSummary.of(own_rows, "label")
+        self.is_learnable = self.labels.leave_something_to_learn(problem)
+        boosted = [spec.settings for spec in specs if isinstance(spec.settings, BoostedTrees) and self.is_learnable]
+        self._edges = {max_bins: self._bin_edges(max_bins) for max_bins in {settings.max_bins for settings in boosted}}
+        has_both_parts = self.rows.selectExpr("any(watched) AND NOT every(watched)")
+        self.can_watch = any(settings.patience for settings in boosted) and has_both_parts.first()[0]
+        self._matrices = {}
+
+    def _stored(self, prepared: DataFrame, is_watched: Column) -> DataFrame:
+        return prepared.select(
+            F.xxhash64(column(self.problem.id_col), F.lit("key")).alias("key"),
+            column(self.problem.label).cast("double").alias("label"),
+            is_watched.alias("watched"),
+            feature_array(prepared, list(self._slots)).alias("values"),
+        )
 
-    def vectors(self, spec: ModelSpec, other_rows: DataFrame | None = None) -> DataFrame:
-        """The training rows, or other labelled raw rows, in the form that the spec's estimator reads."""
-        if other_rows is None:
-            rows = self.rows.withColumnRenamed(self._vectors[spec.view], VECTOR)
+    def _n_categories(self, name: str) -> int:
+        return self._schema[name].metadata.get(CATEGORY_COUNT, 0)
+
+    def _bin_edges(self, max_bins: int) -> dict[str, list[float]]:
+        """Numbers get bins of similar size, and every category gets its own."""
+        numbers = {name: F.col("values")[slot] for name, slot in self._slots.items() if not self._n_categories(name)}
+        between_codes = {name: [code - 0.5 for code in range(1, self._n_categories(name))] for name in self._slots}
+        return between_codes | dict(zip(numbers, bin_edges(self.rows, list(numbers.values()), max_bins), strict=True))
+
+    def _matrix(self, view: View, max_bins: int | None) -> Matrix:
+        """The view's values, binned unless ``max_bins`` is None. Models that ask for the same share its blocks."""
+        if (view, max_bins) not in self._matrices:
+            names = self.inputs[view]
+            values = F.expr(f"array({', '.join(f'values[{self._slots[name]}]' for name in names)})")
+            edges = max_bins and [self._edges[max_bins][name] for name in names]
+            to_block = partial(binned_block, edges=edges) if max_bins else design_block
+            rows = self.rows.withColumn("values", values)
+            self._matrices[view, max_bins] = Matrix(rows, self.labels.n_rows, len(names), to_block)
+        return self._matrices[view, max_bins]
+
+    def learner(self, spec: ModelSpec) -> Booster | NewtonFit:
+        """The spec's model before its first pass."""
+        settings, names, is_logistic = spec.settings, self.inputs[spec.view], self.problem.is_classification
+        unordered = tuple(slot for slot, name in enumerate(names) if self._n_categories(name) > 1)
+        grid = math.ldexp(1, math.frexp(self.labels.span)[1] - GRADIENT_BITS)
+        weight = self.labels.balancing_weight if is_logistic and settings.balance_classes else 1.0
+        if is_logistic:
+            start = math.log(weight / self.labels.balancing_weight)
         else:
-            prepared = self.preparation.transform(other_rows)
-            rows = prepared.select(self._label(), self._vector(prepared, spec.view, VECTOR))
-        if spec.settings.balance_classes:
-            rows = rows.withColumn("weight", self.labels.class_weight(F.col("label")))
-        return rows
-
-    def estimator(self, spec: ModelSpec) -> Estimator:
-        estimator = spec.settings.estimator(self.problem, self.labels.n_rows, max(self._category_counts(spec.view)))
-        return (estimator.setWeightCol("weight") if spec.settings.balance_classes else estimator).setFeaturesCol(VECTOR)
-
-    def predictor(self, output: str, spec: ModelSpec, model: Model | None) -> Predictor:
-        inputs, labels = self._inputs[spec.view], self.labels
-        without_rows = DECISION_THRESHOLD if self.problem.is_classification else 0.0
-        constant = labels.total / labels.n_rows if labels.n_rows else without_rows
-        features = [feature_name(self._schema[name]) for name in inputs]
-        return Predictor(inputs, features, output, model and keep_one_output(model), constant)
-
-    def fit(self, specs: Mapping[str, ModelSpec], only_to_rank: bool = False) -> Trained:
-        """Fit the models side by side. Each predicts into a column of its name.
-
-        MLlib's boosted classifier has no intercept, and takes many rounds to reach the rate of the labels. So an
-        unweighted one is given an intercept afterwards, unless its probabilities serve ``only_to_rank`` rows.
-        """
-
-        def fitted(name: str) -> Predictor:
-            spec = specs[name]
-            predictor = self.predictor(name, spec, self._fit_one(spec))
-            if only_to_rank or spec.settings.balance_classes or not isinstance(predictor.model, GBTClassificationModel):
-                return predictor
-            rate = self.labels.total / self.labels.n_rows
-            return replace(predictor, odds_factor=odds_factor_for(predictor.model, self.vectors(spec), rate))
-
-        return Trained(self.preparation, concurrently(self.rows.sparkSession, fitted, specs))
-
-    def _fit_one(self, spec: ModelSpec) -> Model | None:
-        if not self.is_learnable:
-            return None
-        estimator, rows = self.estimator(spec), self.vectors(spec)
-        patience = getattr(spec.settings, "patience", 0)
-        n_learned = rows.where("NOT watched").count() if patience else self.labels.n_rows
-        with fitting_slot(rows.sparkSession):
-            if not 1 < n_learned < self.labels.n_rows:
-                return estimator.fit(rows)
-            if max(self._category_counts(spec.view)) > n_learned:
-                raise ValueError("a column has more categories than there are unwatched rows; target-encode it")
-            return grow_until_stalled(estimator, rows.where("NOT watched"), rows.where("watched"), patience).best
-
-
-def train(labelled: DataFrame, problem: Problem, stages: Sequence[Stage], specs: Mapping[str, ModelSpec]) -> Trained:
+            start = round(self.labels.constant(self.problem) / grid) * grid
+        if not isinstance(settings, BoostedTrees):
+            if unordered or not is_logistic:
+                raise ValueError("a logistic model needs a 0/1 label, and categories encoded as numbers")
+            return NewtonFit(self._matrix(spec.view, None), settings, start, weight)
+        edges = [self._edges[settings.max_bins][name] for name in names]
+        widths, watches = tuple(len(own) + 1 for own in edges), settings.patience > 0 and self.can_watch
+        growth = {name: value for name, value in asdict(settings).items() if name in Recipe._fields}
+        recipe = Recipe(is_logistic, start, grid, weight, watches, widths, unordered, **growth)
+        return Booster(self._matrix(spec.view, settings.max_bins), edges, recipe, settings.rounds, settings.patience)
+
+    def predictor(self, output: str, spec: ModelSpec, model: TreeModel | LinearModel | None) -> Predictor:
+        features = [feature_name(self._schema[name]) for name in self.inputs[spec.view]]
+        return Predictor(self.inputs[spec.view], features, output, model, self.labels.constant(self.problem))
+
+
+def fit_together[K](
+    sets: Mapping[K, TrainingSet], specs: Mapping[str, ModelSpec], progress_dir: str | None = None
+) -> dict[K, Trained]:
+    """Fit every model on every set, in passes that they all share. Each predicts into a column of its name.
+
+    Boosted models keep their rounds in ``progress_dir``, if given, and take up those that they find there.
+    """
+    learners = {(key, name): own.learner(specs[name]) for key, own in sets.items() if own.is_learnable for name in specs}
+    boosters = {fit: learner for fit, learner in learners.items() if isinstance(learner, Booster)}
+    linear = {fit: learner for fit, learner in learners.items() if fit not in boosters}
+    fitted = [*boost(list(boosters.values()), progress_dir), *minimise(list(linear.values()))]
+    models = dict(zip([*boosters, *linear], fitted, strict=True))
+    return {
+        key: Trained(own.preparation, [own.predictor(name, specs[name], models.get((key, name))) for name in specs])
+        for key, own in sets.items()
+    }
+
+
+def train(
+    labelled: DataFrame,
+    problem: Problem,
+    stages: Sequence[Stage],
+    specs: Mapping[str, ModelSpec],
+    progress_dir: str | None = None,
+) -> Trained:
     """Fit the feature stages and then every model on the same labelled rows."""
-    return TrainingSet(labelled, problem, stages, specs.values()).fit(specs)
+    training = TrainingSet(*fit_stages(stages, labelled), problem, specs.values())
+    return fit_together({0: training}, specs, progress_dir)[0]
 
 
 def train_until_stalled(
@@ -216,20 +258,19 @@ def train_until_stalled(
     spec: ModelSpec,
     max_rounds: int = 1000,
     patience: int = DEFAULT_PATIENCE,
+    progress_dir: str | None = None,
 ) -> tuple[Trained, DataFrame]:
     """Boost while watching the ``validation`` rows. Returns the best round's model and the learning curve.
 
     The model predicts into ``prediction``. The curve has ``round_no``, ``train_loss``, ``valid_loss``
-    and ``is_best``, and is empty if there is nothing to learn from or to watch.
+    and ``is_best``, and is empty if there is nothing to learn from or to watch. Given the ``progress_dir`` of an
+    earlier call, only further rounds are fitted, and the result is that of one long fit.
     """
-    spec = spec.with_settings(rounds=max_rounds)
-    training = TrainingSet(labelled, problem, stages, [spec])
-    learned, watched = training.vectors(spec), training.vectors(spec, validation)
-    model, curve = None, []
-    if training.is_learnable and not validation.isEmpty():
-        stopped = grow_until_stalled(training.estimator(spec), learned, watched, patience)
-        losses = zip(losses_by_round(stopped.longest, learned), stopped.losses, strict=False)
-        model = stopped.best
-        curve = [(number, *pair, number == stopped.best_round) for number, pair in enumerate(losses, 1)]
-    trained = Trained(training.preparation, [training.predictor("prediction", spec, model)])
+    specs = {"prediction": spec.with_settings(rounds=max_rounds, patience=patience)}
+    training = TrainingSet(*fit_stages(stages, labelled), problem, specs.values(), validation)
+    trained, curve = Trained(training.preparation, [training.predictor("prediction", spec, None)]), []
+    if training.can_watch:
+        trained = fit_together({0: training}, specs, progress_dir)[0]
+        model = trained.predictors[0].model
+        curve = [(number, *losses, number == len(model.trees)) for number, losses in enumerate(model.curve, 1)]
     return trained, local_table(labelled.sparkSession, curve, CURVE_SCHEMA)

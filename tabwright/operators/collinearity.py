@@ -19,6 +19,7 @@ from tabwright.runtime import local_table
 MODERATE_VIF = 5.0
 HIGH_VIF = 10.0
 COLLINEAR_VIF = 1e9
+KEPT = "kept"
 # A direction of the correlation matrix that is this much weaker than the strongest is an exact dependency,
 # and a feature with a smaller share in such directions than DEPENDENCY_SHARE has it only through rounding.
 RANK_TOLERANCE = 1e-13
@@ -101,13 +102,17 @@ class FeatureMoments:
         ]
         return local_table(self.spark, cells, "feature_1 string, feature_2 string, correlation double")
 
+    def correlations_with(self, target: str) -> list[float | None]:
+        """Every feature's correlation with one of them, or None where that is undefined."""
+        correlations = _cosines(self.moments.products)[self.features.index(target)].tolist()
+        return [None if math.isnan(value) else value for value in correlations]
+
     def most_correlated(self, target: str, k: int = 30) -> DataFrame:
         """The ``k`` other features with the largest absolute ``correlation`` to ``target``; ties go by name."""
-        correlations = _cosines(self.moments.products)[self.features.index(target)].tolist()
         defined = [
             (feature, value)
-            for feature, value in zip(self.features, correlations, strict=True)
-            if feature != target and not math.isnan(value)
+            for feature, value in zip(self.features, self.correlations_with(target), strict=True)
+            if feature != target and value is not None
         ]
         strongest = sorted(defined, key=lambda entry: (-round(abs(entry[1]), TIE_DECIMALS), entry[0]))[:k]
         rows = [(feature, place, value) for place, (feature, value) in enumerate(strongest, 1)]
@@ -125,6 +130,31 @@ class FeatureMoments:
         rows = [(feature, n, *_rated(factors.get(slot))) for slot, feature in enumerate(self.features)]
         return local_table(self.spark, rows, "feature string, n bigint, vif double, level string")
 
+    def prune(self, order: Sequence[int], max_correlation: float, max_vif: float) -> list[tuple[str, float | None]]:
+        """Consider the features at the given positions in turn. Returns each one's status, and if kept its final VIF.
+
+        A feature is constant, correlated (by ``max_correlation`` or more, with one kept before), inflated (with it, the
+        VIF of some kept feature would reach ``max_vif``), or else kept.
+        """
+        similarity, kept, inverse, statuses = _cosines(self.moments.products), [], np.empty((0, 0)), []
+        for slot in order:
+            # Its regression on the kept features extends the inverse of their correlations, whose diagonal is the VIFs.
+            links = similarity[kept, slot]
+            residual = np.append(-inverse @ links, 1)
+            unexplained = max(1 + links @ residual[:-1], 1 / (2 * COLLINEAR_VIF))
+            extended = np.pad(inverse, (0, 1)) + np.outer(residual, residual) / unexplained
+            if np.isnan(similarity[slot, slot]):
+                statuses.append("constant")
+            elif (np.abs(links) >= max_correlation).any():
+                statuses.append("correlated")
+            elif extended.diagonal().max() >= min(max_vif, COLLINEAR_VIF):
+                statuses.append("inflated")
+            else:
+                statuses.append(KEPT)
+                kept, inverse = [*kept, slot], extended
+        factors = dict(zip(kept, inverse.diagonal().tolist(), strict=True))
+        return [(status, factors.get(slot)) for slot, status in zip(order, statuses, strict=True)]
+
 
 def _inflation_factors(similarity: np.ndarray) -> list[float]:
     """The diagonal of the inverse, or infinity for a feature that takes part in an exact dependency."""

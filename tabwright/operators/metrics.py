@@ -70,7 +70,7 @@ def classification_scores(
     totals = {
         "n_predicted_positive": predicted * (negative + positive),
         "n_right": F.when(predicted == 1, positive).otherwise(negative),
-        "loss": negative * log_loss(F.lit(0), value) + positive * log_loss(F.lit(1), value),
+        "loss": negative * log_loss(0, value) + positive * log_loss(1, value),
     }
     cuts = balanced_cuts(scored, "score") if cuts is None else cuts
     n = negative + positive

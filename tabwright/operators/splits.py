@@ -1,7 +1,7 @@
-"""Repeatable random holdouts, folds and samples of exact sizes.
+"""Repeatable random holdouts, folds and samples.
 
 Every row draws a number by hashing its id with the seed, so the outcome ignores row order,
-partitioning and retried tasks. A few counting scans find the draws at which the parts end;
+partitioning and retried tasks. For exact sizes, a few counting scans find the draws at which the parts end;
 assigning rows is then a projection, and the table is never shuffled. Ids must be unique.
 Different integer ids never draw the same number.
 """
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.functions.numeric import bin_index
+from tabwright.functions.text import text
 from tabwright.operators.quantiles import ValueHistogram, exact_level
 from tabwright.problem import DEFAULT_SEED
 
 MAX_CLASSES = 100
+_DRAW_BITS = 62
 
 
 def with_holdout(df: DataFrame, share: float = 0.2, seed: int = DEFAULT_SEED, id_col: str = "id") -> DataFrame:
@@ -28,6 +30,15 @@ def with_holdout(df: DataFrame, share: float = 0.2, seed: int = DEFAULT_SEED, id
     return df.withColumn("held_out", part == 0)
 
 
+def with_stable_holdout(df: DataFrame, share: float = 0.2, seed: int = DEFAULT_SEED, id_col: str = "id") -> DataFrame:
+    """Add ``held_out``, true with the chance ``share``. It starts no job, and works on streams.
+
+    Only the seed and the id as text decide, so no row changes sides when the table grows or its ids get a wider type.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), text(id_col)), 64 - _DRAW_BITS)
+    return df.withColumn("held_out", draw < math.ceil(exact_level(share) * 2**_DRAW_BITS))
+
+
 def with_folds(
     df: DataFrame, n_folds: int = 5, seed: int = DEFAULT_SEED, id_col: str = "id", stratify_by: str | None = None
 ) -> DataFrame:

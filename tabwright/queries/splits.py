@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.cleaning import without_non_finite
+from tabwright.features.folds import out_of_fold_summary
+from tabwright.functions.columns import stacked
 from tabwright.models.training import with_class_weights
-from tabwright.operators.splits import sample_rows, with_folds, with_holdout
-from tabwright.plans import loan
+from tabwright.operators.splits import sample_rows, with_folds, with_holdout, with_stable_holdout
+from tabwright.plans import exam, loan
+from tabwright.problem import DEFAULT_SEED
 from tabwright.queries import sql_parts as sql
 from tabwright.queries.data import load
+from tabwright.runtime import checkpoint
+from tabwright.sources.deliveries import IS_OK, data_lines, parse_lines
 
 SAMPLE_SIZE = 5000
 
@@ -18,6 +23,37 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_holdout(load(spark, data_dir, "loan_train").select("id"))
 
 
+def growing_table_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The exams before and after all deliveries, each ``snapshot`` split on its own. No exam changes sides."""
+    before = load(spark, data_dir, "exam_train").select("id")
+    delivered = parse_lines(data_lines(load(spark, data_dir, "exam_csv_lines")), exam.TRAIN_SCHEMA)
+    after = before.union(checkpoint(delivered.select("id", "status")).where(IS_OK).select("id")).distinct()
+    snapshots = {"before": before, "after": after}
+    return stacked({name: with_stable_holdout(ids, seed=seed) for name, ids in snapshots.items()}, "snapshot")
+
+
+def out_of_fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fold of the saved run, the vocabularies, counts and means of the exams outside it."""
+    folds = load(spark, data_dir, "exam_predictions").groupBy("id").agg(F.min("fold").alias("fold"))
+    exams = load(spark, data_dir, "exam_train").join(folds, "id", "left")
+    return out_of_fold_summary(exams, exam.CATEGORIES, exam.MEASURES)
+
+
+OUT_OF_FOLD_STATISTICS_SQL = f"""
+    WITH exams AS (FROM exam_train LEFT JOIN (SELECT id, min(fold) AS own FROM exam_predictions GROUP BY id) USING (id)),
+    fitting AS (FROM (SELECT DISTINCT own AS fold FROM exams WHERE own NOT NULL) JOIN exams ON own IS DISTINCT FROM fold),
+    groups AS (
+        SELECT fold, column_name, category, count(*) AS n,
+               {sql.each(f"avg({sql.fin('{c}')}) AS {{c}}_mean", exam.MEASURES)}
+        FROM ({sql.union("SELECT '{c}' AS column_name, coalesce({c}, 'nan') AS category, * FROM fitting", exam.CATEGORIES)}
+              UNION ALL SELECT '*', '*', * FROM fitting)
+        GROUP BY ALL)
+    SELECT fold, column_name, category,
+           if(column_name = '*', NULL, row_number() OVER in_order - 1)::INT AS slot, n, COLUMNS('_mean$')
+    FROM groups WINDOW in_order AS (PARTITION BY fold, column_name ORDER BY category = 'nan', category)
+"""
+
+
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam in one of five random folds of equal size."""
     return with_folds(load(spark, data_dir, "exam_train").select("id"))

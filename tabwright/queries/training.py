@@ -1,39 +1,53 @@
 """Training, tuning and explaining models on the exam and loan tables.
 
-These queries learn from every row. Rounds and trials are arguments: MLlib runs a Spark job per tree level, so on small
-tables they, and not the rows, decide how long a query takes.
+These queries learn from every row. Rounds and trials are arguments: a boosting round takes a Spark job, so on small
+tables the rounds, and not the rows, decide how long a query takes.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.features.base import Stage
 from tabwright.functions.scores import predicted_class
+from tabwright.models.ensemble import fold_mean
 from tabwright.models.explain import across_folds, shuffle_importance, split_gain_importance
-from tabwright.models.search import Tuning
+from tabwright.models.penalty_path import INVERSE_PENALTIES, trace_penalties
+from tabwright.models.search import Integer, SearchInterrupted, Tuning
 from tabwright.models.settings import UNTIL_STALLED, BoostedTrees, Logistic
 from tabwright.models.training import ModelSpec, raw_column_stages, resized, train, train_until_stalled
 from tabwright.models.validation import CrossValidation, cross_validate
 from tabwright.operators.metrics import classification_scores, fold_scores, regression_scores
 from tabwright.operators.splits import with_holdout
-from tabwright.plans import exam, exam_retraining, exam_training, loan, loan_selection, loan_training, loan_validation
+from tabwright.plans import (
+    exam,
+    exam_ensemble,
+    exam_retraining,
+    exam_training,
+    exam_tuning,
+    loan,
+    loan_selection,
+    loan_sparse,
+    loan_training,
+    loan_validation,
+)
 from tabwright.plans.importance_report import write_importances
 from tabwright.plans.inputs import Inputs, by_split
 from tabwright.plans.model_choice import Experiment
 from tabwright.problem import Problem
 from tabwright.queries.data import load, output_folder
+from tabwright.queries.files import delivered_lines
 from tabwright.runtime import checkpoint
+from tabwright.sources.deliveries import IS_OK, parse_lines
 from tabwright.sources.reports import ReportFolder
 
-# MLlib does not shrink the first tree, so it needs fewer rounds than this rate suggests.
 TREES = BoostedTrees(rounds=40, max_depth=5, learning_rate=0.2)
-# Searches compare their trials after a few rounds. The winners are then trained at full length.
-SEARCH = Tuning(n_trials=50, rounds=10)
-SEARCH_PER_MODEL = Tuning(n_trials=50, rounds=5)
-WINNER_ROUNDS = 100
+# The rounds of every trial of a search, and so of its winner too.
+SEARCH_ROUNDS = 100
 
 
 def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
@@ -41,12 +55,48 @@ def _inputs(spark: SparkSession, data_dir: str, task: str) -> Inputs:
 
 
 def exam_train_and_submit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = TREES.rounds, patience: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = UNTIL_STALLED.rounds
 ) -> DataFrame:
-    """The whole regression job: out-of-fold and submission predictions of three models and their blend."""
+    """The whole regression job: predictions of three early-stopped models of at most ``rounds``, and their blend."""
     inputs, folder = _inputs(spark, data_dir, "exam"), output_folder(spark, output_dir, "exam-training")
-    models = resized(exam_training.MODELS, rounds=rounds, patience=patience, learning_rate=TREES.learning_rate)
-    return exam_training.train_and_submit(inputs, folder, models=models)
+    return exam_training.train_and_submit(inputs, folder, models=resized(exam_training.MODELS, rounds=rounds))
+
+
+def exam_ensemble_save_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = UNTIL_STALLED.rounds
+) -> DataFrame:
+    """The whole scoring job: what the saved and reloaded fold models predict for every good line of the deliveries."""
+    folder, models = output_folder(spark, output_dir, "ensemble"), resized(exam_training.MODELS, rounds=rounds)
+    exam_ensemble.train_and_save(load(spark, data_dir, "exam_train"), folder, models=models)
+    lines = checkpoint(parse_lines(delivered_lines(spark, data_dir), exam.TRAIN_SCHEMA).drop("raw_line"))
+    exams = lines.where(IS_OK).withColumnRenamed(exam.PROBLEM.label, "actual")
+    scored = exam_ensemble.score(spark, exams, folder, folder, carry="file_id bigint, line_no int, actual double")
+    leading = ["file_id", "line_no", "model_no", "id", "actual"]
+    return scored.select(*leading, *scored.drop(*leading).columns)
+
+
+def exam_tune_and_resume(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tuning: Tuning = Tuning(n_trials=12),
+    searched_rounds: Integer = Integer(50, 200),
+    fixed_rounds: int = SEARCH_ROUNDS,
+) -> DataFrame:
+    """The whole tuning job, stopped after half of its trials and run again: every trial, and whether it was reused."""
+    exams, folder = load(spark, data_dir, "exam_train"), output_folder(spark, output_dir, "tuning")
+    sizes = {"searched_rounds": searched_rounds, "fixed_rounds": fixed_rounds}
+    with suppress(SearchInterrupted):
+        exam_tuning.tune_models(exams, folder, tuning=replace(tuning, budget=3 * tuning.n_trials // 2), **sizes)
+    settings = "rounds int, max_depth int, learning_rate double, row_fraction double, feature_fraction double"
+    tables = [
+        trials.table(spark, settings).withColumns({"model_no": F.lit(no), "reused": F.col("trial").isin(trials.reused)})
+        for no, trials in enumerate(exam_tuning.tune_models(exams, folder, tuning=tuning, **sizes).values(), 1)
+    ]
+    searched = [f"IF(model_no > 1, {name}, NULL) AS {name}" for name in ("row_fraction", "feature_fraction")]
+    return reduce(DataFrame.union, tables).selectExpr(
+        "model_no", "trial", "rounds", "max_depth", "learning_rate", *searched, "mean_mse", "reused", "is_best"
+    )
 
 
 def loan_train_and_submit(
@@ -79,8 +129,8 @@ def loan_select_and_submit(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = WINNER_ROUNDS,
-    tuning: Tuning = SEARCH_PER_MODEL,
+    rounds: int = SEARCH_ROUNDS,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """The whole selection job: probabilities of one logistic and two boosted models, all tuned, and their mean."""
     inputs, folder = _inputs(spark, data_dir, "loan"), output_folder(spark, output_dir, "loan-selection")
@@ -139,20 +189,54 @@ def logistic_regression(spark: SparkSession, data_dir: str, inverse_penalty: flo
     return trained.predict(load(spark, data_dir, "loan_test"), ["id"])
 
 
+def sparse_one_hot_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each test loan's indicators that are 1, among thousands, and its probability from a linear model on all."""
+    train_rows, test_rows = (load(spark, data_dir, name) for name in ("loan_train", "loan_test"))
+    scored, width = loan_sparse.encode_and_score(train_rows, test_rows, output_folder(spark, output_dir, "sparse"))
+    return scored.selectExpr("id", f"{width}L AS width", "array_join(active, '|') AS active", "probability")
+
+
+def logistic_penalty_path(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    inverse_penalties: Sequence[float] = INVERSE_PENALTIES,
+    n_folds: int = 3,
+) -> DataFrame:
+    """The objective and the cross-validated AUC of the linear loan model under each penalty. Saves the best model."""
+    labelled, stages = loan.PROBLEM.labelled(load(spark, data_dir, "loan_train")), [loan.simple_encoder()]
+    path = trace_penalties(labelled, loan.PROBLEM, stages, loan.SIMPLE_VIEW, inverse_penalties, n_folds)
+    ReportFolder(spark, output_folder(spark, output_dir, "penalty-path")).save_model("model", path.best().pipeline)
+    return path.table(spark)
+
+
 def early_stopping_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, max_rounds: int = UNTIL_STALLED.rounds
 ) -> DataFrame:
-    """The learning curve of boosted trees that stop when validation stalls. Saves the best round's model."""
+    """The learning curve of boosted trees that stop when validation stalls. Saves the best round's model.
+
+    Given the ``output_dir`` of a run with a lower limit, or of one that was interrupted, it fits only further rounds.
+    """
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     rows, stages = with_holdout(problem.labelled(exams)), raw_column_stages(exams, problem)
-    spec = ModelSpec(replace(TREES, max_depth=3))
+    reports, spec = ReportFolder(spark, output_folder(spark, output_dir, "early-stopping")), ModelSpec(UNTIL_STALLED)
+    fitting, watched = rows.where("NOT held_out"), rows.where("held_out")
     trained, curve = train_until_stalled(
-        rows.where("NOT held_out"), rows.where("held_out"), problem, stages, spec, max_rounds
+        fitting, watched, problem, stages, spec, max_rounds, progress_dir=reports.rounds_dir
     )
-    ReportFolder(spark, output_folder(spark, output_dir, "early-stopping")).save_model("model", trained.pipeline)
+    reports.save_model("model", trained.pipeline)
     return curve.withColumnsRenamed({"train_loss": "train_rmse", "valid_loss": "valid_rmse"})
 
 
+def continued_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_rounds: int = 30
+) -> DataFrame:
+    """The learning curve of a fit that ends at a limit too low, and that a second run takes on until it stalls."""
+    folder = output_folder(spark, output_dir, "continued-boosting")
+    n_saved = early_stopping_fit(spark, data_dir, folder, first_rounds).count()
+    return early_stopping_fit(spark, data_dir, folder).withColumn("reused", F.col("round_no") <= n_saved)
+
+
 def _cross_validated(table: DataFrame, problem: Problem, output: str, settings: BoostedTrees) -> CrossValidation:
     stages = raw_column_stages(table, problem)
     return cross_validate(problem.labelled(table), problem, stages, {output: ModelSpec(settings)})
@@ -168,23 +252,28 @@ def cross_validated_predictions(
     reports = ReportFolder(spark, output_folder(spark, output_dir, "cross-validation"))
     reports.write_csv("fold_scores", fold_scores(predictions.out_of_fold, problem, ["probability"]))
 
-    by_fold = {f"prob_{fold}": F.when(F.col("fold") == fold, F.col("probability")) for fold in validation.fits}
-    labelled = predictions.out_of_fold.withColumns(by_fold).withColumnRenamed(problem.label, "label")
-    side_by_side = [F.max(value).alias(name) for name, value in by_fold.items()]
-    new = predictions.new.groupBy("id").agg(*side_by_side, F.avg("probability").alias("probability"))
-    return by_split(train=labelled, test=new).select("split", "id", "label", "fold", *by_fold, "probability")
+    chances, split = F.col("probability"), F.when(F.col("fold").isNull(), "test").otherwise("train")
+    return predictions.by_fold.select(
+        split.alias("split"),
+        "id",
+        F.col(problem.label).alias("label"),
+        "fold",
+        *[chances[fold - 1].alias(f"prob_{fold}") for fold in validation.fits],
+        fold_mean(chances).alias("probability"),
+    )
 
 
 def parameter_search(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    tuning: Tuning = SEARCH,
+    rounds: int = SEARCH_ROUNDS,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """The cross-validated error of boosted-tree settings for the exam score. Saves the best for later runs."""
     problem, exams = exam.PROBLEM, load(spark, data_dir, "exam_train")
     reports = ReportFolder(spark, output_folder(spark, output_dir, "search"))
-    specs, spaces = {"boosted": ModelSpec(BoostedTrees())}, {"boosted": exam_training.SEARCH_SPACE}
+    specs, spaces = {"boosted": ModelSpec(BoostedTrees(rounds))}, {"boosted": exam_training.SEARCH_SPACE}
     trials = Experiment("exam", problem, reports).search(
         problem.labelled(exams), raw_column_stages(exams, problem), specs, spaces, tuning
     )
@@ -197,8 +286,8 @@ def model_family_selection(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    rounds: int = WINNER_ROUNDS,
-    tuning: Tuning = SEARCH,
+    rounds: int = SEARCH_ROUNDS,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """The cross-validated AUC of logistic and boosted loan classifiers. Saves the winner, refitted on all rows."""
     loans, folder = load(spark, data_dir, "loan_train"), output_folder(spark, output_dir, "family-selection")

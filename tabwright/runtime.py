@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -54,21 +53,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def concurrency(spark: SparkSession) -> int:
-    """How many folds, reports or model fits are worked on at a time."""
+    """How many folds, stages or reports are worked on at a time."""
     return int(spark.conf.get(CONCURRENCY_SETTING, None) or DEFAULT_CONCURRENCY)
 
 
-def fitting_slot(spark: SparkSession) -> threading.Semaphore:
-    """To be held while a model is fitted. Each fit caches its own rows, so those of all folds share one limit."""
-    with _setup_lock:
-        return _slots(concurrency(spark))
-
-
-@cache
-def _slots(limit: int) -> threading.Semaphore:
-    return threading.Semaphore(limit)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabwright.features.base import FittedStages
+from tabwright.features.base import FeatureTransformer
 from tabwright.functions.columns import ColumnOrName, columns
 from tabwright.functions.text import text
 from tabwright.runtime import concurrently, local_table
-from tabwright.sources.files import list_names
+from tabwright.sources.files import list_names, write_text
 from tabwright.sources.versions import VersionedFolder
 
 # With these options any text survives a round trip: quotes are doubled, nothing is trimmed, a field
@@ -86,11 +86,19 @@ class ReportFolder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.entry(name).latest())
 
-    def save_model(self, name: str, model: FittedStages) -> str:
+    def write_text(self, name: str, file_name: str, content: str) -> str:
+        return self.entry(name).publish(lambda path: write_text(self.spark, f"{path}/{file_name}", content))
+
+    def save_model(self, name: str, model: FeatureTransformer) -> str:
         return self.entry(name).publish(model.write().session(self.spark).save)
 
-    def load_model(self, name: str) -> FittedStages:
-        return FittedStages.read().session(self.spark).load(self.entry(name).latest())
+    def load_model(self, name: str) -> FeatureTransformer:
+        return FeatureTransformer.read().session(self.spark).load(self.entry(name).latest())
+
+    @property
+    def rounds_dir(self) -> str:
+        """Where a job's boosted models keep their rounds, so that a rerun continues them."""
+        return f"{self.path}/boosting_rounds"
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType, StructField, StructType
 
 from tabwright.functions.columns import column, columns, long_form, require_columns
-from tabwright.functions.csv_fields import parsed, present
+from tabwright.functions.csv_fields import checked, parsed, present, unquoted
 from tabwright.runtime import scratch_folder
 from tabwright.sources.files import is_folder, list_names
+from tabwright.sources.quoted_csv import CsvRecords
 
 type Source = DataFrame | str
 
@@ -71,26 +72,17 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     else:
         fields = StructType.fromDDL(schema).fields
         require_columns(raw, [field.name for field in fields])
-    return raw.select(*map(_typed, fields))
+    return raw.select(*[checked(present(column(field.name)), field) for field in fields])
 
 
 def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """A file can be split among tasks only if no field spans lines, which an odd number of quotes gives away."""
-
-    def read(multi_line: bool) -> DataFrame:
-        return spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
-
-    file = F.col("_metadata.file_path")
-    odd_lines = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
-    whole = [row[0] for row in odd_lines.select(file).distinct().collect()]
-    return read(True).where(file.isin(whole)).union(read(False).where(~file.isin(whole))) if whole else read(False)
-
-
-def _typed(field: StructField) -> Column:
-    value = present(column(field.name))
-    complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)
-    checked = F.coalesce(parsed(value, field.dataType), F.raise_error(complaint))
-    return F.when(value.isNotNull(), checked).alias(field.name)
+    """Spark's parser can split a file only if no field spans lines, which an odd number of quotes gives away."""
+    if spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty():
+        return spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    records = CsvRecords(spark, path)
+    names = records.first_header()
+    fields = [unquoted(F.col("fields")[slot]).alias(name) for slot, name in enumerate(names)]
+    return records.with_fields(names).select(*fields)
 
 
 def inferred_types(values: DataFrame, by: Sequence[str]) -> DataFrame:

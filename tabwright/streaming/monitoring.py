@@ -17,6 +17,9 @@ from tabwright.sources.versions import VersionedFolder
 from tabwright.streaming.streams import start
 
 LABELS_PER_BUCKET = 2_000_000
+LABELS_PER_CELL = 8_000
+# A batch that touches more cells reads the whole of its buckets.
+MAX_LISTED_CELLS = 50_000
 _DAY_AND_MODEL = ("score_date", "model")
 
 
@@ -38,7 +41,7 @@ class DailyMetrics:
         self, log: DataFrame, labels: DataFrame, problem: Problem, interval: str | None = None
     ) -> StreamingQuery:
         """Keep the metrics current from a stream of the log, with labels from a static table."""
-        buckets = _LabelBuckets.store(labels, problem, VersionedFolder(self.spark, f"{self.output_dir}/labels"))
+        buckets = LabelIndex.store(labels, problem, VersionedFolder(self.spark, f"{self.output_dir}/labels"))
         table = self._table(sole_writer=True)
 
         def add(batch: DataFrame, batch_id: int) -> None:
@@ -56,10 +59,15 @@ class DailyMetrics:
 
 
 @dataclass(frozen=True)
-class _LabelBuckets:
-    """Labels stored in sorted buckets of ids, so that a batch reads only the buckets and ranges that it touches."""
+class LabelIndex:
+    """Labels stored for lookup by id. The id's hash picks a cell, and each bucket of cells is a folder.
+
+    A row group holds about one cell, and Parquet passes over those that a batch does not ask for. What a batch reads
+    is thus bounded by its own number of ids, however they are scattered and however many labels there are.
+    """
 
     rows: DataFrame
+    cell: Column
     bucket: Column
 
     @classmethod
@@ -67,14 +75,20 @@ class _LabelBuckets:
         labels = problem.labelled(table).select(
             column(problem.id_col).alias("id"), column(problem.label).alias("label")
         )
-        bucket = F.pmod(F.hash("id"), F.lit(max(1, math.ceil(labels.count() / LABELS_PER_BUCKET))))
-        labels = labels.withColumn("bucket", bucket).repartition("bucket").sortWithinPartitions("bucket", "id")
-        path = folder.publish(labels.write.partitionBy("bucket").parquet)
-        return cls(folder.spark.read.schema(labels.schema).parquet(path), bucket)
+        n_labels = max(1, labels.count())
+        n_buckets = math.ceil(n_labels / LABELS_PER_BUCKET)
+        n_cells = n_buckets * math.ceil(n_labels / n_buckets / LABELS_PER_CELL)
+        cell = F.pmod(F.xxhash64(F.col("id").cast(labels.schema["id"].dataType)), F.lit(n_cells)).cast("int")
+        labels = labels.withColumns({"cell": cell, "bucket": cell % n_buckets})
+        writer = labels.repartition("bucket").sortWithinPartitions("bucket", "cell", "id").write
+        path = folder.publish(writer.option("parquet.block.row.count.limit", LABELS_PER_CELL).partitionBy("bucket").parquet)
+        return cls(folder.spark.read.schema(labels.schema).parquet(path), cell, cell % n_buckets)
 
     def around(self, ids: DataFrame) -> DataFrame:
-        touched, low, high = ids.agg(F.collect_set(self.bucket), F.min("id"), F.max("id")).first()
-        return self.rows.where(F.col("bucket").isin(touched) & F.col("id").between(low, high))
+        """Labels that include those of the given ids."""
+        rows = self.rows.where(F.col("bucket").isin(ids.agg(F.collect_set(self.bucket)).first()[0]))
+        cells = [str(cell) for (cell,) in ids.select(self.cell).distinct().take(MAX_LISTED_CELLS + 1)]
+        return rows.where(f"cell IN ({', '.join(cells)})") if 0 < len(cells) <= MAX_LISTED_CELLS else rows
 
 
 def _sums_per_id(batch: DataFrame, id_col: str) -> DataFrame:
@@ -84,7 +98,7 @@ def _sums_per_id(batch: DataFrame, id_col: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count(score).alias("n_valid"),
         F.array(*[F.count_if(predicted_class(score) == label) for label in (0, 1)]).alias("hits"),
-        F.array(*[F.sum(log_loss(F.lit(label), score)) for label in (0, 1)]).alias("losses"),
+        F.array(*[F.sum(log_loss(label, score)) for label in (0, 1)]).alias("losses"),
     )
 
 

@@ -1,6 +1,8 @@
 """Helpers that the tests share: building tables, reading results and brute-force definitions."""
 
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -77,6 +79,31 @@ def mean_log_loss(labels, scores):
     return -np.log(np.where(np.asarray(labels) == 1, chances, 1 - chances)).mean(axis=-1)
 
 
+def newton_fit(features, labels, inverse_penalty=1.0):
+    """The coefficients of a logistic regression whose first feature is not penalised, and its minimal objective."""
+    labels, coefficients = np.asarray(labels), np.zeros(features.shape[1])
+    penalty = (np.arange(features.shape[1]) > 0) / inverse_penalty
+    for _ in range(12):
+        chances = 1 / (1 + np.exp(-features @ coefficients))
+        curvature = (features.T * chances * (1 - chances)) @ features + np.diag(penalty)
+        coefficients -= np.linalg.solve(curvature, features.T @ (chances - labels) + penalty * coefficients)
+    return coefficients, len(labels) * mean_log_loss(labels, chances) + penalty @ coefficients**2 / 2
+
+
+@contextmanager
+def measured(spark):
+    """Once the block has ended, ``n_jobs`` has the Spark jobs that it started and ``n_bytes`` the file bytes read."""
+
+    def totals():
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        n_jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+        return np.array([n_jobs, sum(file_system.getBytesRead() for file_system in file_systems)])
+
+    before, work = totals(), SimpleNamespace()
+    yield work
+    work.n_jobs, work.n_bytes = totals() - before
+
+
 def rmse(actual, predicted):
     return float(np.sqrt(np.mean(np.square(np.asarray(actual) - np.asarray(predicted)))))
 

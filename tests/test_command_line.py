@@ -25,6 +25,7 @@ REPORTS = {
     "exam-errors --predictions exam_predictions --train exam_train --models birch oak": (
         "error_metrics high_errors common_high_errors high_error_spread high_error_histogram"
     ),
+    "correlated-pairs --table loan_train --threshold 0.1": "correlated_pairs",
     "exam-concentration --importances feature_importances --by run_id": "concentration category_totals findings",
 }
 
@@ -58,6 +59,9 @@ def test_a_tuned_exam_run_from_csv_files_is_reused_by_the_next_run(spark, odd_di
     assert len(report(tmp_path / "out", "submission")) == len(stored(odd_dir, "exam_template"))
     assert set(report(tmp_path / "out", "permutation_importance")["model"]) == {"pred_1", "pred_2", "pred_3"}
 
+    run(f"exam-score --exams exam_test --model {tmp_path}/out", tmp_path, tmp_path / "scored", "csv")
+    assert report(tmp_path / "scored", "scores")["exam_score"].count() == len(stored(odd_dir, "exam_test"))
+
 
 def test_explicit_options_beat_a_parameter_file_and_saved_settings(spark, small_dir, tmp_path, capsys):
     saved = {"pred_1": {"depth": 2, "iterations": 9, "reg_alpha": 0.1}, "other": {"depth": 1}}
@@ -88,6 +92,20 @@ def test_loan_jobs_survive_awkward_tables(odd_dir, tmp_path, job):
     assert chances.isna().sum() == len(report(tmp_path, "unscored_ids")) == 6
 
 
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("loan-penalties --train loan_train --inverse-penalties 0.1 1 --folds 2", "penalty_path"),
+        ("loan-sparse --train loan_train --test loan_test", "scores"),
+        ("exam-prune --train exam_train --test exam_test --max-vif 5", "decisions"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_linear_and_pruning_jobs_survive_awkward_tables(odd_dir, tmp_path, command, written):
+    run(command, odd_dir, tmp_path)
+    assert not report(tmp_path, written).empty
+
+
 def test_a_written_table_loads_back_without_bad_lines(spark, small_dir, tmp_path):
     exams = stored(small_dir, "exam_train")
     exams.to_csv(tmp_path / "exams.csv", index=False)

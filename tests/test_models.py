@@ -1,23 +1,23 @@
-import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from tabwright import Problem, Task, runtime
+from tabwright import Problem, Task
 from tabwright.features.base import FittedStages
+from tabwright.functions.trees import CLOSED, Tree
+from tabwright.models.boosting import best_round
 from tabwright.models.explain import across_folds, shuffle_importance, split_gain_importance
 from tabwright.models.search import Choice, Integer, LogUniform, Trials, Tuning, Uniform, When, propose, tune
 from tabwright.models.settings import BoostedTrees, Logistic
-from tabwright.models.stopping import best_round, first_rounds
 from tabwright.models.training import ModelSpec, raw_column_stages, train, train_until_stalled
 from tabwright.models.validation import cross_validate
 from tests.support import INF, NAN, frame, mean_log_loss, numbered, rmse, table, values
 
 REGRESSION, CLASSIFICATION = Problem("y", Task.REGRESSION), Problem("y", Task.CLASSIFICATION)
 SMALL = ModelSpec(BoostedTrees(rounds=2, max_depth=2, learning_rate=0.5, min_leaf_rows=5))
+STUMP = ModelSpec(BoostedTrees(rounds=1, max_depth=1, learning_rate=1, leaf_penalty=0))
 SCHEMA = "signal double, `kind.of` string, flat double, y double"
 
 
@@ -38,17 +38,17 @@ def fit(rows, problem, spec=SMALL):
 def test_one_split_can_set_any_categories_apart(spark):
     kinds = list("aaaabbbccd") * 10
     rows = numbered(spark, "kind string, y double", kinds, [float(kind in "ac") for kind in kinds])
-    stump = ModelSpec(BoostedTrees(rounds=1, max_depth=1))
-    assert values(fit(rows, REGRESSION, stump).predict(rows, ["id"]), "out") == values(rows, "y")
+    assert values(fit(rows, REGRESSION, STUMP).predict(rows, ["id"]), "out") == values(rows, "y")
 
 
 def test_two_hundred_categories_stay_unordered_even_among_few_rows(spark):
     kinds = [*range(200), *range(50)]
     labels = np.random.default_rng(15).integers(0, 2, 200)[kinds] * 1.0
     rows = numbered(spark, "kind string, y double", list(map(str, kinds)), labels)
-    trained = fit(rows, REGRESSION, ModelSpec(BoostedTrees(rounds=1, max_depth=1)))
+    trained = fit(rows, REGRESSION, STUMP)
     assert values(trained.predict(rows, ["id"]), "out") == values(rows, "y")
-    assert "feature 0 in {" in trained.predictors[0].model.toDebugString
+    (stump,) = map(Tree.unpack, trained.predictors[0].model.trees)
+    assert (stump.features.tolist(), len(stump.sides)) == ([0, CLOSED, CLOSED], 200)
 
 
 def test_missing_infinite_and_unseen_inputs_still_get_a_probability(spark):
@@ -153,7 +153,7 @@ def test_a_shortened_model_equals_a_shorter_fit_and_can_be_saved(spark, problem,
     rows = planted(spark, problem)
     trained, longer = fit(rows, problem), fit(rows, problem, SMALL.with_settings(rounds=4))
     expected = values(trained.predict(rows, ["id"]), "out")
-    trained.predictors[0].model = first_rounds(longer.predictors[0].model, 2)
+    trained.predictors[0].model = replace(longer.predictors[0].model, trees=longer.predictors[0].model.trees[:2])
     trained.pipeline.save(str(tmp_path / "model"))
     assert values(FittedStages.load(str(tmp_path / "model")).transform(rows), "out") == expected
 
@@ -164,24 +164,9 @@ def test_even_a_barely_boosted_classifier_has_the_rate_of_its_labels(spark):
     assert np.mean(chances) == pytest.approx(np.mean(values(rows, "y")), abs=1e-3)
 
 
-def test_the_fits_of_all_folds_share_one_limit(spark, monkeypatch):
-    running, most = [], []
-
-    def slow_fit(*_):
-        running.append(None)
-        most.append(len(running))
-        time.sleep(0.5)
-        running.pop()
-
-    monkeypatch.setattr(runtime, "DEFAULT_CONCURRENCY", 2)
-    monkeypatch.setattr(GBTRegressor, "fit", slow_fit)
-    cross_validate(planted(spark, REGRESSION).drop("kind.of"), REGRESSION, [], {"one": SMALL, "other": SMALL}, 2)
-    assert (len(most), max(most)) == (4, 2)
-
-
 def test_a_patience_stops_training_on_rows_set_aside_from_it(spark):
     impatient = ModelSpec(BoostedTrees(rounds=500, max_depth=4, learning_rate=1.6, min_leaf_rows=1, patience=1))
-    assert fit(planted(spark, REGRESSION), REGRESSION, impatient).predictors[0].model.getNumTrees < 10
+    assert len(fit(planted(spark, REGRESSION), REGRESSION, impatient).predictors[0].model.trees) < 10
 
 
 def test_parameters_of_other_tools_are_translated():

@@ -55,6 +55,7 @@ STATED_IN_SQL = {
     encodings.group_mean_deviation: encodings.GROUP_MEAN_DEVIATION_SQL,
     encodings.target_encode: encodings.TARGET_ENCODE_SQL,
     encodings.ordered_target_encode: encodings.ORDERED_TARGET_ENCODE_SQL,
+    splits.out_of_fold_statistics: splits.OUT_OF_FOLD_STATISTICS_SQL,
     splits.class_weights: splits.CLASS_WEIGHTS_SQL,
     scores.align_scores: scores.ALIGNED_SCORES_SQL,
     scores.regression_metrics: scores.REGRESSION_METRICS_SQL,

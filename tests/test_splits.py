@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.operators.splits import sample_rows, with_folds, with_holdout
-from tabwright.queries import splits
-from tests.support import frame, numbered, stored, table, values
+from tabwright.operators.splits import sample_rows, with_folds, with_holdout, with_stable_holdout
+from tabwright.queries import splits, streams
+from tests.support import database, frame, measured, numbered, stored, table, values
 
 
 @pytest.mark.parametrize("n", [0, 1, 5, 15, 1003])
@@ -72,3 +72,23 @@ def test_samples_draw_evenly_from_the_whole_table(spark, medium_dir, query, name
     assert drawn.sum() == len(sample) == 5000
     assert all(400 <= tenth.sum() <= 600 for tenth in np.array_split(drawn.to_numpy(), 10))
     assert sample.equals(source[drawn].reset_index(drop=True))
+
+
+def test_a_stable_holdout_starts_no_job_and_follows_only_the_id_and_the_seed(spark):
+    with measured(spark) as work:
+        small = with_stable_holdout(spark.range(1_000).selectExpr("int(id) AS id"))
+    assert work.n_jobs == 0
+    grown = values(with_stable_holdout(spark.range(50_000).repartition(5)), "held_out")
+    assert values(small, "held_out") == grown[:1_000] != values(with_stable_holdout(small, seed=1), "held_out")
+    grown = np.array(grown)
+    for group in (grown, grown[::2], grown[:25_000], grown[1:][grown[:-1]]):
+        assert abs(group.sum() - len(group) / 5) < 2 * len(group) ** 0.5
+    assert [set(values(with_stable_holdout(small, share), "held_out")) for share in (0, 1)] == [{False}, {True}]
+
+
+def test_no_exam_changes_sides_when_deliveries_arrive(spark, odd_dir):
+    sides = frame(splits.growing_table_split(spark, odd_dir)).pivot(index="id", columns="snapshot", values="held_out")
+    assert sides.index.tolist() == sorted(database(odd_dir).sql(streams.UPSERTED_EXAMS_SQL).df()["id"])
+    earlier = sides.dropna()
+    assert earlier.index.tolist() == sorted(stored(odd_dir, "exam_train")["id"])
+    assert earlier["before"].equals(earlier["after"])

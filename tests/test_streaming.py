@@ -9,16 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from tabwright.models.settings import BoostedTrees
 from tabwright.operators.alignment import LOG_SCHEMA
-from tabwright.plans import exam
+from tabwright.plans import exam, loan
 from tabwright.queries import files, streams
 from tabwright.queries.data import SAVED_MODELS, load
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
+from tabwright.sources.versions import VersionedFolder
 from tabwright.streaming import monitoring
 from tabwright.streaming.blending import BlendTable
 from tabwright.streaming.streams import ROCKSDB_SETTINGS, read_stream
 from tabwright.streaming.upserts import DeliveredTable
-from tests.support import assert_same_rows, database, frame, stored
+from tests.support import assert_same_rows, database, frame, measured, stored
 
 
 def arrivals(source_dir, data_dir, name, n_parts=3):
@@ -56,6 +57,7 @@ def test_batches_restarts_and_replays_do_not_change_the_result(
     spark, odd_dir, tmp_path, monkeypatch, query, name, statement
 ):
     monkeypatch.setattr(monitoring, "LABELS_PER_BUCKET", 50)
+    monkeypatch.setattr(monitoring, "LABELS_PER_CELL", 7)
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     for step in arrivals(odd_dir, data_dir, name):
         if step == 1:
@@ -82,6 +84,18 @@ def test_sixty_batches_with_a_restart_leave_few_parts(spark, small_dir, tmp_path
     assert len(table.parts()) <= table.compact_after
 
 
+def test_what_scattered_ids_read_does_not_grow_with_the_labels(spark, tmp_path):
+    n_bytes = []
+    for n_labels in (500_000, 4_000_000):
+        labels = spark.range(n_labels).selectExpr("id", "id % 2 AS loan_paid_back")
+        index = monitoring.LabelIndex.store(labels, loan.PROBLEM, VersionedFolder(spark, str(tmp_path / str(n_labels))))
+        ids = spark.range(1, n_labels, n_labels // 12)
+        with measured(spark) as work:
+            assert ids.join(index.around(ids), "id").where("label = id % 2").count() == ids.count()
+        n_bytes.append(work.n_bytes)
+    assert n_bytes[1] < 1.5 * n_bytes[0]
+
+
 def test_every_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
     streams.stream_csv_upsert(spark, odd_dir, str(tmp_path))
     quarantine = DeliveredTable(spark, str(tmp_path), exam.TRAIN_SCHEMA).read_quarantine()

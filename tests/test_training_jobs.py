@@ -2,21 +2,24 @@
 
 import json
 import math
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tabwright.models.search import Tuning
+from tabwright.models.search import Integer, Tuning, tune
 from tabwright.models.settings import BoostedTrees
-from tabwright.plans import loan
+from tabwright.models.training import ModelSpec
+from tabwright.models.validation import folded
+from tabwright.plans import exam, exam_ensemble, exam_training, loan
 from tabwright.plans.exam_retraining import retrain
-from tabwright.queries import training
+from tabwright.queries import files, training
 from tabwright.queries.data import load
 from tabwright.sources.parameters import SAVES_SCHEMA, ParameterStore, read_parameter_file
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
-from tests.support import frame, mean_log_loss, pairwise_auc, report, rmse, stored, table, weight_grid
+from tests.support import frame, mean_log_loss, newton_fit, pairwise_auc, report, rmse, stored, table, weight_grid
 
 GOOD_AUC = 0.8
 GOOD_RMSE_SHARE = 0.7
@@ -49,7 +52,7 @@ def assert_submitted(rows, data_dir, task, label, output_dir):
 
 
 def test_exam_job(spark, medium_dir, tmp_path):
-    rows = run(training.exam_train_and_submit, spark, medium_dir, tmp_path, rounds=5)
+    rows = run(training.exam_train_and_submit, spark, medium_dir, tmp_path)
     models = ["pred_1", "pred_2", "pred_3"]
     known = with_label(rows, medium_dir, "exam", "exam_score")
     assert len(known) == stored(medium_dir, "exam_train")["exam_score"].count()
@@ -69,6 +72,13 @@ def test_exam_job(spark, medium_dir, tmp_path):
     assert ["course" in model.features for model in entry.models] == [True, False, False]
     assert [json.loads(model.parameters)["max_depth"] for model in entry.models] == [6, 9, 8]
 
+    ensemble = ReportFolder(spark, str(tmp_path)).load_model("ensemble")
+    fits = [predictor.model for trained in ensemble.fits for predictor in trained.predictors]
+    assert [len(model.curve) - len(model.trees) for model in fits] == [100] * 15
+    again = frame(ensemble.transform(load(spark, medium_dir, "exam_test")).select("id", "blend"))
+    both = rows.query("split == 'submission'").merge(again, on="id")
+    np.testing.assert_array_equal(both["blend_x"], both["blend_y"])
+
 
 def test_loan_job(spark, medium_dir, tmp_path):
     rows = run(training.loan_train_and_submit, spark, medium_dir, tmp_path, rounds=5)
@@ -91,7 +101,7 @@ def test_loan_job(spark, medium_dir, tmp_path):
 
 
 def test_selection_job(spark, medium_dir, tmp_path):
-    rows = run(training.loan_select_and_submit, spark, medium_dir, tmp_path, rounds=5, tuning=Tuning(2, rounds=2))
+    rows = run(training.loan_select_and_submit, spark, medium_dir, tmp_path, rounds=5, tuning=Tuning(2))
     held_out = with_label(rows, medium_dir, "loan", "loan_paid_back").query("held_out")
     assert pairwise_auc(held_out["y"], held_out["blend"]) >= GOOD_AUC
     rate, chances = held_out["y"].mean(), held_out.filter(like="prob_")
@@ -124,28 +134,110 @@ def test_logistic_scores_every_awkward_loan(spark, odd_dir):
     assert rows["probability"].between(0, 1).all()
 
 
+def scaled_measures(train, rows):
+    scaled = (((rows[name] - train[name].mean()) / train[name].std(ddof=0)).fillna(0) for name in loan.MEASURES)
+    return [np.ones(len(rows)), *scaled]
+
+
+def simple_matrix(train, rows):
+    blocks = scaled_measures(train, rows)
+    for name in ("gender", "marital_status", "loan_purpose"):
+        blocks += [rows[name].fillna("nan") == value for value in train[name].fillna("nan").unique()]
+    for name in ("education_level", "employment_status", "grade_subgrade"):
+        blocks.append(pd.Index(sorted(train[name].dropna().unique())).get_indexer(rows[name]))
+    return np.column_stack(blocks).astype(float)
+
+
+def loan_tables(data_dir):
+    test = stored(data_dir, "loan_test").sort_values("id")
+    return stored(data_dir, "loan_train").query("loan_paid_back in (0, 1)"), test
+
+
 def test_logistic_probabilities_equal_an_independent_newton_fit(spark, small_dir):
-    train, test = stored(small_dir, "loan_train").query("loan_paid_back in (0, 1)"), stored(small_dir, "loan_test")
-
-    def matrix(rows):
-        blocks = [np.ones(len(rows))]
-        blocks += [((rows[name] - train[name].mean()) / train[name].std(ddof=0)).fillna(0) for name in loan.MEASURES]
-        for name in ("gender", "marital_status", "loan_purpose"):
-            blocks += [rows[name].fillna("nan") == value for value in train[name].fillna("nan").unique()]
-        for name in ("education_level", "employment_status", "grade_subgrade"):
-            blocks.append(pd.Index(sorted(train[name].dropna().unique())).get_indexer(rows[name]))
-        return np.column_stack(blocks).astype(float)
-
-    features, labels = matrix(train), train["loan_paid_back"].to_numpy()
-    coefficients, penalty = np.zeros(features.shape[1]), np.diag(np.arange(features.shape[1]) > 0) * 1.0
-    for _ in range(30):
-        chances = 1 / (1 + np.exp(-features @ coefficients))
-        curvature = (features.T * chances * (1 - chances)) @ features + penalty
-        coefficients -= np.linalg.solve(curvature, features.T @ (chances - labels) + penalty @ coefficients)
-    expected = 1 / (1 + np.exp(-matrix(test.sort_values("id")) @ coefficients))
-    np.testing.assert_allclose(
-        frame(training.logistic_regression(spark, small_dir), "id")["probability"], expected, 0.01
-    )
+    train, test = loan_tables(small_dir)
+    coefficients, _ = newton_fit(simple_matrix(train, train), train["loan_paid_back"])
+    expected = 1 / (1 + np.exp(-simple_matrix(train, test) @ coefficients))
+    np.testing.assert_allclose(frame(training.logistic_regression(spark, small_dir), "id")["probability"], expected)
+
+
+def test_the_penalty_path_equals_separate_fits_and_saves_the_best(spark, small_dir, tmp_path):
+    path = run(training.logistic_penalty_path, spark, small_dir, tmp_path).set_index("step")
+    assert path["inverse_penalty"].tolist() == pytest.approx([0.001 * 10_000 ** (step / 49) for step in range(50)])
+    assert path.query("is_best").index.tolist() == [path["mean_auc"].idxmax()]
+    train, test = loan_tables(small_dir)
+    folds = folded(loan.PROBLEM.labelled(load(spark, small_dir, "loan_train")), loan.PROBLEM, 3, seed=42)
+    train = train.merge(frame(folds.selectExpr("id", "fold", "loan_paid_back AS label")))
+    for step in path.loc[[1, 50, path["mean_auc"].idxmax()]].itertuples():
+        coefficients, objective = newton_fit(simple_matrix(train, train), train["label"], step.inverse_penalty)
+        assert step.objective == pytest.approx(objective, rel=1e-9)
+        for fold, left_out in train.groupby("fold"):
+            others = train.drop(left_out.index)
+            own, _ = newton_fit(simple_matrix(others, others), others["label"], step.inverse_penalty)
+            expected = pairwise_auc(left_out["label"], simple_matrix(others, left_out) @ own)
+            assert getattr(step, f"auc_{fold}") == pytest.approx(expected)
+    scored = ReportFolder(spark, str(tmp_path)).load_model("model").transform(load(spark, small_dir, "loan_test"))
+    expected = 1 / (1 + np.exp(-simple_matrix(train, test) @ coefficients))
+    np.testing.assert_allclose(frame(scored, "id")["probability"], expected)
+
+
+def test_the_sparse_model_equals_its_dense_form(spark, small_dir, tmp_path):
+    def categories(rows):
+        text = rows[list(loan.CATEGORIES)].fillna("nan")
+        joined = [*([name] for name in loan.CATEGORIES), *map(list, loan.CROSSES.values()), list(text)]
+        return [text[names].agg("_".join, axis=1) for names in joined]
+
+    train, test = loan_tables(small_dir)
+    vocabularies = [sorted(set(own), key=lambda value: (value == "nan", value)) for own in categories(train)]
+
+    def indicators(rows):
+        pairs = zip(categories(rows), vocabularies, strict=True)
+        return np.hstack([own.to_numpy()[:, None] == np.array(known, object) for own, known in pairs])
+
+    known, new = (np.column_stack([*scaled_measures(train, rows), indicators(rows)]) for rows in (train, test))
+    expected = 1 / (1 + np.exp(-new @ newton_fit(known, train["loan_paid_back"])[0]))
+    rows = run(training.sparse_one_hot_model, spark, small_dir, tmp_path).sort_values("id")
+    assert rows["active"].tolist() == ["|".join(map(str, np.flatnonzero(ones))) for ones in indicators(test)]
+    assert set(rows["width"]) == {sum(map(len, vocabularies))}
+    np.testing.assert_allclose(rows["probability"], expected, 0.001)
+    reports = ReportFolder(spark, str(tmp_path))
+    assert frame(reports.read_table("indicators"), "number")["category"].tolist() == list(chain(*vocabularies))
+    reloaded = reports.load_model("model").transform(load(spark, small_dir, "loan_test"))
+    assert frame(reloaded, "id")["probability"].tolist() == rows["probability"].tolist()
+
+
+def test_the_reloaded_ensemble_scores_deliveries_as_before_saving(spark, medium_dir, tmp_path, monkeypatch):
+    train_and_save, unsaved = exam_ensemble.train_and_save, []
+    monkeypatch.setattr(exam_ensemble, "train_and_save", lambda *a, **named: unsaved.append(train_and_save(*a, **named)))
+    rows = run(training.exam_ensemble_save_and_score, spark, medium_dir, tmp_path, rounds=20)
+    rows = rows.set_index(["file_id", "line_no", "model_no"]).sort_index()
+    lines = files.exam_csv_load(spark, medium_dir).where("status = 'ok'")
+    before = frame(unsaved[0].transform(lines), "file_id", "line_no")
+    np.testing.assert_array_equal(rows["prediction"].unstack(), before[["pred_1", "pred_2", "pred_3"]])
+    np.testing.assert_array_equal(rows["actual"].unstack()[1], before["exam_score"])
+    np.testing.assert_allclose(rows.filter(like="fold_").mean(axis=1), rows["prediction"])
+    np.testing.assert_allclose((rows["prediction"] * rows["weight"]).unstack().sum(axis=1), before["blend"])
+    assert len(rows.filter(like="fold_").unstack().T.drop_duplicates()) == 15
+    known = rows.dropna(subset="actual")
+    assert rmse(known["actual"], known["prediction"]) < GOOD_RMSE_SHARE * known["actual"].std()
+    assert sorted(report(tmp_path, "scores")["exam_score"]) == pytest.approx(sorted(rows["blend"].unstack()[1]))
+    with pytest.raises(ValueError, match="missing columns: course"):
+        exam_ensemble.score(spark, lines.drop("course"), str(tmp_path), str(tmp_path))
+
+
+def test_the_tuning_job_resumes_and_its_saved_winners_earn_their_saved_scores(spark, small_dir, tmp_path):
+    sizes = {"tuning": Tuning(4), "searched_rounds": Integer(5, 9), "fixed_rounds": 6}
+    trials = run(training.exam_tune_and_resume, spark, small_dir, tmp_path, **sizes)
+    assert trials["reused"].equals(trials["trial"] <= 2)
+    assert trials["row_fraction"].isna().equals(trials["model_no"] == 1)
+    best = trials.query("is_best").sort_values("model_no")
+    assert best["mean_mse"].tolist() == trials.groupby("model_no")["mean_mse"].min().tolist()
+
+    saved = read_parameter_file(spark, ReportFolder(spark, str(tmp_path)).entry("parameter_file").latest())
+    specs = {name: ModelSpec(BoostedTrees().updated(own), exam_training.MODELS[name].view) for name, _, own in saved}
+    assert [spec.settings.rounds for spec in specs.values()] == best["rounds"].tolist()
+    exams = exam.PROBLEM.labelled(load(spark, small_dir, "exam_train"))
+    again = tune(exams, exam.PROBLEM, exam_training.model_stages(), specs, dict.fromkeys(specs, {}), Tuning(1))
+    assert [refitted.best_score for refitted in again.values()] == pytest.approx(best["mean_mse"].tolist(), rel=1e-12)
 
 
 def test_cross_validated_loan_job(spark, medium_dir, tmp_path):
@@ -214,7 +306,7 @@ def test_the_learning_curve_ends_a_hundred_rounds_after_its_best(spark, medium_d
 
 
 def test_the_search_saves_its_best_trial(spark, medium_dir, tmp_path):
-    trials = run(training.parameter_search, spark, medium_dir, tmp_path, tuning=Tuning(3, rounds=5))
+    trials = run(training.parameter_search, spark, medium_dir, tmp_path, rounds=20, tuning=Tuning(3))
     (best,) = trials.query("is_best").itertuples()
     assert best.mean_mse == trials["mean_mse"].min() < stored(medium_dir, "exam_train")["exam_score"].var() / 2
     store = ParameterStore(spark, f"{tmp_path}/parameters")
