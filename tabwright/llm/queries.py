@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tabwright.llm.decontamination import find_contamination
 from tabwright.llm.jaccard_join import Similarity, similar_documents
 from tabwright.llm.language import fit_language_model
+from tabwright.llm.lm_scoring import score_documents
 from tabwright.llm.mixing import cycled_weights, mix_sources
 from tabwright.llm.secret_scan import GENERIC_DETECTORS, find_secrets
 from tabwright.llm.substrings import remove_repeats
@@ -28,6 +29,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def words_digest(text_col: str) -> Column:
+    """The SHA-256 of a text's words joined by single spaces. Null has no words."""
+    words = F.trim(F.regexp_replace(text_col, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return F.sha2(F.coalesce(words, F.lit("")), 256)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
     found = find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), window=10)
@@ -44,9 +51,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier passages of twenty words, and a digest of the words it keeps."""
     cleaned = remove_repeats(table(spark, data_dir, "documents"), window=20)
-    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
-    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_words", "n_removed", words_digest("text").alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +99,14 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(table(spark, data_dir, "documents"), Similarity(words=3, threshold=0.9))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under a hidden Markov model. A fifth is ``held_out``."""
+    scored = score_documents(table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 != 1)
+    counts = "n_tokens", "n_known", f"{scored.n_tokens}L AS train_tokens"
+    scores = "unigram_score AS base_score", "score", "perplexity"
+    return scored.rows.selectExpr("doc_id", "NOT learned AS held_out", *counts, *scores)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judge_urls(table(spark, data_dir, "pages"), spark.sql(URL_RULES_SQL)).drop("url")

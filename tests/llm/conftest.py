@@ -1,6 +1,16 @@
 import pytest
 
-from tabwright.llm import census, decontamination, jaccard_join, ppm, prefix_tree, vector_search
+from tabwright.llm import (
+    census,
+    conversation_trie,
+    decontamination,
+    hmm,
+    jaccard_join,
+    periodic_runs,
+    ppm,
+    prefix_tree,
+    vector_search,
+)
 
 
 @pytest.fixture(params=["ordinary", "huge"])
@@ -10,9 +20,12 @@ def at_any_size(request, monkeypatch):
         request.getfixturevalue("as_if_huge")
         monkeypatch.setattr(census, "SHARD_BYTES", 25_000)
         monkeypatch.setattr(census, "FAN_OUT", 3)
+        monkeypatch.setattr(conversation_trie, "PIECE_IDS", 3)
         monkeypatch.setattr(decontamination, "SHARD_BYTES", 2_000)
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1_000)
+        monkeypatch.setattr(hmm, "BATCH_SYMBOLS", 500)
         monkeypatch.setattr(jaccard_join, "TILE_SETS", 7)
+        monkeypatch.setattr(periodic_runs, "SHARD_BYTES", 500)
         monkeypatch.setattr(prefix_tree, "MEMBERSHIP_CELLS", 200)
         monkeypatch.setattr(ppm, "CHUNK_BYTES", 1_000)
         monkeypatch.setattr(vector_search, "CELL_COMPONENTS", 1_000)

@@ -1,7 +1,10 @@
 """Made-up corpora, and plain restatements of the operators to compare them with."""
 
+import hashlib
+import math
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -92,6 +95,60 @@ def components(rows, n_words, threshold):
     return {doc_id: (len(sets[doc_id]), min(groups[doc_id]), n_links[doc_id]) for doc_id in sets}
 
 
+def periodic_runs(words, min_repeats=4, min_words=6):
+    """By trying every period, the sorted start, length and period of all runs, and the words that they leave."""
+    smallest = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        agreement = "".join("1" if word == later else "0" for word, later in zip(words, words[period:]))
+        for stretch in re.finditer(f"1{{{max((min_repeats - 1) * period, min_words - period)},}}", agreement):
+            smallest.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    runs = sorted(((*span, period) for span, period in smallest.items()), key=lambda run: run[::2])
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, [word for place, word in enumerate(words) if place not in dropped]
+
+
+def turn_sequences(rows):
+    """From rows of conversation, turn, role and text, each conversation's roles and texts in order."""
+    sequences = {}
+    turns = [(conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows if conv is not None]
+    for conv_id, _, _, role, text in sorted(turns):
+        sequences[conv_id] = (*sequences.get(conv_id, ()), (role, text))
+    return sequences
+
+
+def trie_nodes(sequences):
+    """Per node of the trie, by walking it: smallest member, depth, the parent's smallest member, the numbers of members,
+    children and leaves, the bytes saved, and the digest of the conversations that end there."""
+    nodes = []
+
+    def visit(members, depth, parent):
+        children, ending = {}, [conv_id for conv_id in members if len(sequences[conv_id]) == depth]
+        for conv_id in (conv_id for conv_id in members if conv_id not in ending):
+            children.setdefault(sequences[conv_id][depth], []).append(conv_id)
+        below = [visit(own, depth + 1, members[0]) for own in children.values()]
+        size = len(sequences[members[0]][depth - 1][1].encode()) if depth else 0
+        n_leaves, saved = sum(own[0] for own in below) or 1, sum(own[1] for own in below) + (len(members) - 1) * size
+        digest = sha256(",".join(map(str, ending)))
+        nodes.append((members[0], depth, parent, len(members), len(children), n_leaves, saved, digest))
+        return n_leaves, saved
+
+    visit(sorted(sequences), 0, None)
+    return sorted(nodes)
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def unigram_scores(texts, is_learned):
+    """Per text, its tokens, those seen in the learned texts, and its log10 probability under add-half counts."""
+    tokens = [[*spaced_words(ascii_lower(text)), None] for text in texts]
+    counts = Counter(token for own, learned in zip(tokens, is_learned) if learned for token in own)
+    mass = counts.total() + (len(counts) + 1) / 2
+    for own in tokens:
+        yield len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.5) / mass) for t in own)
+
+
 def generic_secrets(text):
     """The spans of the three generic kinds, by searching the whole text with each pattern."""
     kinds = {

@@ -1,17 +1,26 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
-import hashlib
 import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tabwright.llm import queries
 from tabwright.runtime import local_table
-from tests.llm.support import components, contamination, generic_secrets, kept_words, spaced_words, texts_table
+from tests.llm.support import (
+    components,
+    contamination,
+    generic_secrets,
+    kept_words,
+    sha256,
+    spaced_words,
+    texts_table,
+    unigram_scores,
+)
 from tests.llm.test_vector_search import brute_force
 
 
@@ -19,10 +28,6 @@ def rows_of(folder, name, *columns):
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def by_id(df):
     return {row[0]: row[1:] for row in df.collect()}
 
@@ -67,6 +72,18 @@ def test_held_out_languages(spark, medium_dir):
     assert sum(is_right) / len(is_right) > 0.97
 
 
+def test_document_likelihoods(spark, medium_dir):
+    ids, texts = zip(*sorted(rows_of(medium_dir, "documents", "doc_id", "text")))
+    is_learned = [zlib.crc32(str(doc_id).encode()) % 5 != 1 for doc_id in ids]
+    result = queries.document_likelihoods(spark, medium_dir).toPandas().sort_values("doc_id")
+    assert list(zip(result["doc_id"], ~result["held_out"])) == list(zip(ids, is_learned))
+    expected = list(unigram_scores(texts, is_learned))
+    np.testing.assert_allclose(result[["n_tokens", "n_known", "base_score"]], expected, rtol=1e-11)
+    assert set(result["train_tokens"]) == {result["n_tokens"][~result["held_out"]].sum()}
+    held_out = result.query("held_out")
+    assert (held_out["score"] - held_out["base_score"]).sum() / held_out["n_tokens"].sum() > 0.25
+
+
 def test_nearest_embeddings(spark, small_dir):
     expected = brute_force(rows_of(small_dir, "embeddings", "vec_id", "embedding"), lambda n: n % 50 == 0, 5)
     assert sorted(map(tuple, queries.nearest_embeddings(spark, small_dir).collect())) == list(expected)

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tabwright.llm import queries
+from tabwright.llm.conversation_trie import conversation_trie
 
 
 def lose_what_executors_hold(spark):
@@ -24,6 +25,11 @@ def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
     assert stamped.collect() != before
 
 
+def trie_of_conversations(spark, data_dir):
+    trie = conversation_trie(queries.table(spark, data_dir, "conversations"), band_height=4)
+    return trie.nodes.join(trie.end_digests(), "node", "left")
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -32,6 +38,8 @@ def test_a_loss_makes_spark_compute_a_shuffle_again(spark):
         queries.source_mix,
         queries.nearest_embeddings,
         queries.url_verdicts,
+        queries.document_likelihoods,
+        trie_of_conversations,
     ],
     ids=lambda query: query.__name__,
 )
