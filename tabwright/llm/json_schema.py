@@ -1,4 +1,10 @@
-"""Checking JSON values against JSON Schemas, both held in variant columns, with built-in functions only."""
+"""Checking JSON values against JSON Schemas, both held in variant columns, with built-in functions only.
+
+One fold works its way down, a level of pairs of value and schema at a time, and a second carries the failures back up,
+where alternatives are weighed. The expression is thus the same for every depth, that of recursive schemas included.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,52 +22,207 @@ JSON_TYPES = {
     "BOOLEAN": "boolean",
     "VOID": "null",
 }
+# Keywords that, by the standard, constrain nothing.
+ANNOTATIONS = """
+    $schema $id $comment $defs definitions title description default examples format deprecated readOnly writeOnly
+""".split()
+# Keywords that apply further schemas to the value or to its parts.
+APPLICATORS = "properties additionalProperties items prefixItems allOf anyOf oneOf not".split()
+
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# A check's ``role`` is the keyword that weighs its failure, or ``_NEEDED`` if that is a failure of its ``parent`` too.
+_NEEDED = "allOf"
+_FAILURES = "array<struct<parent: int, role: string, problems: array<string>>>"
+_LEVELS = "array<array<struct<parent: int, role: string, problems: array<string>, path: string, roles: array<string>>>>"
 
 
-def violations(value: Column, schema: Column, path: Column, depth: int) -> Column:
-    """What is wrong with ``value``, as texts such as ``type:$.limit``. A null schema allows anything.
+def violations(value: Column, schema: Column) -> Column:
+    """What is wrong with ``value``, as sorted texts such as ``type:$.limit``. A null schema allows anything.
 
-    The keywords ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``, ``additionalProperties``
-    and ``items`` are checked. Where a schema reaches below ``depth`` levels, the value is reported as ``too_deep``.
+    A text names the place and the keyword that fails, except that bounds on numbers give ``range``, on strings
+    ``length`` and on arrays and objects ``size``, and the schema false gives ``unexpected``. Nothing is passed over in
+    silence: an unknown keyword, an invalid pattern, or a ``$ref`` that leads nowhere within the schema or in a circle
+    is reported as, say, ``unsupported(contains):$.tags``.
     """
 
-    def keyword(name: str, data_type: str) -> Column:
-        return F.try_variant_get(schema, f"$.{name}", data_type)
+    def descend(state: Column, _: Column) -> Column:
+        def deeper(checked: Column) -> Column:
+            further = F.transform(checked["further"], lambda own, index: F.transform(own, _child_of(index)))
+            return _record(open=F.flatten(further), levels=F.concat(F.array(checked["outcome"]), state["levels"]))
 
-    def part(value: Column, schema: Column, *steps: Column) -> Column:
-        return F.struct(value.alias("value"), schema.alias("schema"), F.concat(path, *steps).alias("path"))
+        checked = F.transform(state["open"], lambda check: _carried_out(check, schema))
+        return F.when(F.size(state["open"]) == 0, state).otherwise(_with(checked, deeper))
 
-    def member(entry: Column) -> Column:
-        declared = F.try_element_at(keyword("properties", "map<string, variant>"), entry["key"])
-        rule = F.coalesce(declared, keyword("additionalProperties", "variant"))
-        return part(entry["value"], rule, F.lit("."), entry["key"])
+    # No path is longer than one that passes every applicator of the schema at every level of the value.
+    n_levels = (1 + _occurrences(value, r"[\[{]")) * (1 + _occurrences(schema, r'(\$ref|Of|not)"'))
+    first = _record(open=F.array(_check(value, schema, F.lit("$"))), levels=F.array().cast(_LEVELS))
+    levels = F.aggregate(F.sequence(F.lit(1), n_levels), first, descend)["levels"]
+    return F.array_sort(F.flatten(F.aggregate(levels, F.array().cast(_FAILURES), _ascend)["problems"]))
 
-    def element(item: Column, index: Column) -> Column:
-        return part(item, keyword("items", "variant"), F.format_string("[%d]", index))
 
-    spark_type = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]*", 0)
-    kind = F.try_element_at(literal(JSON_TYPES, "map<string, string>"), spark_type)
-    number = F.when(kind == "number", value.try_cast("double"))
-    members = value.try_cast("map<string, variant>")
-    kinds = F.array_compact(F.array(kind, F.when(number % 1 == 0, "integer")))
-    allowed_kinds = F.coalesce(keyword("type", "array<string>"), F.array(keyword("type", "string")))
-    parts = F.coalesce(
-        F.transform(F.map_entries(members), member), F.transform(value.try_cast("array<variant>"), element)
+def _check(value: Column, schema: Column, path: Column, role: str = _NEEDED, refs: Column | None = None) -> Column:
+    """``refs`` are the references that were followed since the value was reached."""
+    refs = F.array().cast("array<string>") if refs is None else refs
+    return _record(value=value, schema=schema, path=path, role=F.lit(role), refs=refs, parent=F.lit(0))
+
+
+def _child_of(index: Column) -> Callable[[Column], Column]:
+    return lambda check: check.withField("parent", index)
+
+
+def _carried_out(check: Column, root: Column) -> Column:
+    """The ``outcome`` of a schema's own keywords, and the ``further`` checks that it asks for."""
+    value, path = check["value"], check["path"]
+    ref = F.try_variant_get(check["schema"], "$['$ref']", "string")
+    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    facts = _record(
+        rules=F.coalesce(check["schema"].try_cast(_OBJECT), F.create_map().cast(_OBJECT)),
+        kind=F.try_element_at(literal(JSON_TYPES, "map<string, string>"), spark_type),
+        members=value.try_cast(_OBJECT),
+        elements=value.try_cast(_ARRAY),
+        target=F.when(~F.array_contains(check["refs"], ref), _resolved(ref, root)),
+        refs=F.array_compact(F.array_append(check["refs"], ref)),
     )
-    parts = F.filter(parts, lambda part: part["schema"].isNotNull())
-    failures = {
-        "unexpected": ~schema.try_cast("boolean"),
-        "type": ~F.arrays_overlap(allowed_kinds, kinds),
-        "enum": ~F.exists(keyword("enum", "array<variant>"), lambda choice: F.to_json(choice) == F.to_json(value)),
-        "range": (number < keyword("minimum", "double")) | (number > keyword("maximum", "double")),
-        "too_deep": F.lit(False) if depth else F.size(parts) > 0,
+
+    def outcome_and_further(known: Column) -> Column:
+        failed = F.map_values(F.transform_values(known["rules"], lambda key, own: _failure(key, own, value, known)))
+        failed = F.array_compact(F.array_append(failed, F.when(~check["schema"].try_cast("boolean"), "unexpected")))
+        absent = F.array_except(_rule(known, "required").try_cast("array<string>"), F.map_keys(known["members"]))
+        problems = _joined(
+            F.transform(failed, lambda name: F.concat_ws(":", name, path)),
+            F.transform(absent, lambda name: F.format_string("required:%s.%s", path, name)),
+        )
+
+        def with_outcome(further: Column) -> Column:
+            roles = F.array_remove(further["role"], _NEEDED)
+            outcome = _record(parent=check["parent"], role=check["role"], problems=problems, path=path, roles=roles)
+            return _record(outcome=outcome, further=further)
+
+        return _with(_further_checks(value, path, known), with_outcome)
+
+    return _with(facts, outcome_and_further)
+
+
+def _failure(keyword: Column, argument: Column, value: Column, known: Column) -> Column:
+    """The name under which the value fails one keyword, or null."""
+    kind, elements, bound = known["kind"], known["elements"], argument.try_cast("double")
+    number = F.when(kind == "number", value.try_cast("double"))
+    text = F.when(kind == "string", value.try_cast("string"))
+    kinds, pattern = F.array_compact(F.array(kind, F.when(number % 1 == 0, "integer"))), argument.try_cast("string")
+    quotient, as_json = F.try_divide(number, bound), lambda item: F.to_json(item)
+    fails = {
+        "type": ~F.arrays_overlap(F.coalesce(argument.try_cast("array<string>"), F.array(pattern)), kinds),
+        "enum": ~F.array_contains(F.transform(argument.try_cast(_ARRAY), as_json), as_json(value)),
+        "const": as_json(argument) != as_json(value),
+        "pattern": ~F.regexp_like(text, pattern),
+        "multipleOf": F.abs(quotient - F.rint(quotient)) > 1e-15 * F.abs(quotient),
+        "uniqueItems": argument.try_cast("boolean")
+        & (F.array_size(F.array_distinct(F.transform(elements, as_json))) < F.array_size(elements)),
+    }
+    n_members = F.array_size(F.map_keys(known["members"]))
+    out_of_bounds = {
+        "range": {
+            "minimum": number < bound,
+            "maximum": number > bound,
+            "exclusiveMinimum": number <= bound,
+            "exclusiveMaximum": number >= bound,
+        },
+        "length": {"minLength": F.length(text) < bound, "maxLength": F.length(text) > bound},
+        "size": {
+            "minItems": F.array_size(elements) < bound,
+            "maxItems": F.array_size(elements) > bound,
+            "minProperties": n_members < bound,
+            "maxProperties": n_members > bound,
+        },
     }
-    absent = F.array_except(keyword("required", "array<string>"), F.map_keys(members))
-    found = [
-        F.array(*[F.when(failed, F.concat(F.lit(f"{name}:"), path)) for name, failed in failures.items()]),
-        F.transform(absent, lambda name: F.concat(F.lit("required:"), path, F.lit("."), name)),
-    ]
-    if depth:
-        nested = F.transform(parts, lambda part: violations(part["value"], part["schema"], part["path"], depth - 1))
-        found.append(F.flatten(nested))
-    return F.array_compact(F.flatten(F.array_compact(F.array(*found))))
+    unsupported = F.format_string("unsupported(%s)", keyword)
+    is_invalid = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNull()
+    failure = (
+        F.when(keyword == "$ref", F.when(known["target"].isNull(), unsupported))
+        .when((keyword == "pattern") & is_invalid, unsupported)
+        .when((keyword == "items") & argument.try_cast(_ARRAY).isNotNull(), unsupported)
+        .when(keyword.isin(*ANNOTATIONS, *APPLICATORS, "required"), None)
+    )
+    for name, conditions in ({name: {name: holds} for name, holds in fails.items()} | out_of_bounds).items():
+        for own, holds in conditions.items():
+            failure = failure.when(keyword == own, F.when(holds, name))
+    return failure.otherwise(unsupported)
+
+
+def _further_checks(value: Column, path: Column, known: Column) -> Column:
+    def of_member(entry: Column) -> Column:
+        declared = F.try_element_at(_rule(known, "properties").try_cast(_OBJECT), entry["key"])
+        schema = F.coalesce(declared, _rule(known, "additionalProperties"))
+        return _check(entry["value"], schema, F.concat_ws(".", path, entry["key"]))
+
+    def of_element(item: Column, index: Column) -> Column:
+        schema = F.coalesce(F.get(_rule(known, "prefixItems").try_cast(_ARRAY), index), _rule(known, "items"))
+        return _check(item, schema, F.format_string("%s[%d]", path, index))
+
+    def of_whole(schemas: Column, role: str) -> Column:
+        return F.transform(schemas, lambda schema: _check(value, schema, path, role, known["refs"]))
+
+    checks = _joined(
+        F.transform(F.map_entries(known["members"]), of_member),
+        F.transform(known["elements"], of_element),
+        *[of_whole(_rule(known, role).try_cast(_ARRAY), role) for role in ("allOf", "anyOf", "oneOf")],
+        of_whole(F.array(_rule(known, "not")), "not"),
+        of_whole(F.array(known["target"]), _NEEDED),
+    )
+    return F.filter(checks, lambda check: check["schema"].isNotNull())
+
+
+def _ascend(failed_below: Column, level: Column) -> Column:
+    """The checks of one level that fail, given those of the level below."""
+
+    def verdict(outcome: Column, index: Column) -> Column:
+        def failed(role: str) -> Column:
+            return F.filter(failed_below, lambda child: (child["parent"] == index) & (child["role"] == role))
+
+        def complaint(role: str, is_wrong: Callable[[Column], Column]) -> Column:
+            n_passed = F.size(F.filter(outcome["roles"], lambda own: own == role)) - F.size(failed(role))
+            applies = F.array_contains(outcome["roles"], role)
+            return F.when(applies & is_wrong(n_passed), F.array(F.concat(F.lit(f"{role}:"), outcome["path"])))
+
+        problems = _joined(
+            outcome["problems"],
+            F.flatten(failed(_NEEDED)["problems"]),
+            complaint("anyOf", lambda n_passed: n_passed == 0),
+            complaint("oneOf", lambda n_passed: n_passed != 1),
+            complaint("not", lambda n_passed: n_passed > 0),
+        )
+        return _record(parent=outcome["parent"], role=outcome["role"], problems=F.array_distinct(problems))
+
+    return F.filter(F.transform(level, verdict), lambda own: F.size(own["problems"]) > 0)
+
+
+def _resolved(ref: Column, root: Column) -> Column:
+    """What a JSON pointer such as ``#/$defs/node`` points to."""
+
+    def entered(schema: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(schema.try_cast(_ARRAY), step.try_cast("int"))
+        return F.coalesce(F.try_element_at(schema.try_cast(_OBJECT), name), element)
+
+    return F.when(ref.rlike("^#(/|$)"), F.aggregate(F.regexp_extract_all(ref, F.lit("/([^/]*)")), root, entered))
+
+
+def _rule(known: Column, keyword: str) -> Column:
+    return F.try_element_at(known["rules"], F.lit(keyword))
+
+
+def _occurrences(document: Column, pattern: str) -> Column:
+    return F.zeroifnull(F.regexp_count(F.to_json(document), F.lit(pattern)))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined(*arrays: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])

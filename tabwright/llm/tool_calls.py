@@ -2,7 +2,8 @@
 
 An assistant's message holds calls as ``<tool_call>{"id", "name", "arguments", "depends_on"}</tool_call>``, and one of
 the role ``tool`` holds results as ``<tool_response>{"id", "content"}</tool_response>``. A conversation is never
-gathered in one place: messages are taken apart one by one, and calls meet their results by identifier.
+gathered in one place: messages are taken apart one by one, and calls meet their results by identifier. Where one
+identifier, or the lack of one, is very common, its events are salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ _RESULT = r"(?s)<tool_response>(.*?)(?:</tool_response>|\z)"
 _ROLE_TAGS = {"assistant": ("<tool_call>", _CALL), "tool": ("<tool_response>", _RESULT)}
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4) -> DataFrame:
+def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """The events of ``messages``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``tools`` has each tool's ``name``, and the JSON Schema of its arguments as ``parameters``.
@@ -35,7 +36,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
     ``malformed``, ``no_call`` and ``duplicate_result``, which stay where they were, and ``before_call``.
 
     Repeated rows count once, and other columns are ignored. Null is a value like any other in ``conv_id``, ``turn``
-    (where it sorts first) and ``role``. A null or empty text is a text event with empty content.
+    (where it sorts first) and ``role``. A null or empty text is a text event with empty content. Texts and arguments
+    are read whole, however long or deep, and an empty table gives no events.
     """
     text, role = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("role").cast("string")
     messages = messages.select(
@@ -44,12 +46,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, schema_depth: int = 4
     calls = checkpoint(_calls(_blocks(messages, "assistant")))
     results = checkpoint(_results(_blocks(messages, "tool")))
     first_results = _first(results, "first_result").hint("shuffle_hash")
-    links = checkpoint(_first(calls, "first_call").join(first_results, "key", "full"))
-    return (
-        _text_events(messages)
-        .union(_call_events(calls, links, tools, schema_depth))
-        .union(_result_events(results, links))
-    )
+    links = SideTable.of(_first(calls, "first_call").join(first_results, "key", "full"))
+    return _text_events(messages).union(_call_events(calls, links, tools)).union(_result_events(results, links))
 
 
 def _blocks(messages: DataFrame, role: str) -> DataFrame:
@@ -150,16 +148,16 @@ def _text_events(messages: DataFrame) -> DataFrame:
     return _events(spoken, "text", _place(F.lit(0)), F.array(), content=F.col("content"), role=F.col("role"))
 
 
-def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame, schema_depth: int) -> DataFrame:
+def _call_events(calls: DataFrame, links: SideTable, tools: DataFrame) -> DataFrame:
     needs = calls.select("conv_id", "place", F.explode("earlier_ids").alias("needed"))
     needs = needs.select(F.struct("conv_id", "place").alias("call"), _key(F.col("needed")))
     is_met = F.coalesce(F.col("first_call") < F.col("call.place"), F.lit(False))
-    unmet = needs.join(links.hint("shuffle_hash"), "key", "left").where(~is_met)
+    unmet = links.attach(needs, ["key"]).where(~is_met)
     unmet = unmet.select("call", F.lit(True).alias("is_unmet"))
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
     schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(schema)
 
-    linked = calls.join(links.hint("shuffle_hash"), "key", "left").withColumn("call", F.struct("conv_id", "place"))
+    linked = links.attach(calls, ["key"]).withColumn("call", F.struct("conv_id", "place"))
     linked = SideTable.of(schemas).attach(linked.join(unmet.distinct(), "call", "left"), ["name"], row_keys=calls)
     linked = linked.withColumns({"arguments": F.try_parse_json("arguments"), "rules": F.try_parse_json("schema")})
     is_malformed = F.col("raw").isNotNull()
@@ -171,11 +169,9 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame, schema_de
         unknown_dependency=F.col("is_unmet"),
         unknown_tool=~is_malformed & F.col("schema").isNull(),
     )
-    invalid = F.when(is_malformed, F.array()).otherwise(
-        violations(F.col("arguments"), F.col("rules"), F.lit("$"), schema_depth)
-    )
+    invalid = F.when(is_malformed, F.array()).otherwise(violations(F.col("arguments"), F.col("rules")))
     fields = {name: F.when(~is_malformed, F.col(name)) for name in ("arguments", "depends_on", "name")}
-    problems = F.concat(faults, F.array_sort(invalid))
+    problems = F.concat(faults, invalid)
     return _events(
         linked,
         "tool_call",
@@ -188,7 +184,7 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame, schema_de
     )
 
 
-def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
+def _result_events(results: DataFrame, links: SideTable) -> DataFrame:
     call, place = F.col("first_call"), F.col("place")
     is_first = F.col("first_result") == place
     problems = _named(
@@ -199,7 +195,7 @@ def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
     )
     moved = F.when(is_first & call.isNotNull(), call.withField("step", call["step"] + 1)).otherwise(place)
     fields = {"content": F.try_parse_json("content"), "id": F.col("id"), "raw": F.col("raw"), "role": F.lit("tool")}
-    return _events(results.join(links.hint("shuffle_hash"), "key", "left"), "tool_result", moved, problems, **fields)
+    return _events(links.attach(results, ["key"]), "tool_result", moved, problems, **fields)
 
 
 def _events(rows: DataFrame, kind: str, place: Column, problems: Column, **fields: Column) -> DataFrame:

@@ -3,11 +3,12 @@
 import json
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tabwright.llm.json_schema import violations
+from tabwright.llm.json_schema import APPLICATORS, violations
 from tabwright.llm.tool_calls import ORDER, link_tool_calls
 from tabwright.runtime import local_table
 from tests.llm.support import final_plan
@@ -146,15 +147,141 @@ def test_empty_tables(spark):
     assert link_tool_calls(local_table(spark, [], MESSAGES), local_table(spark, [], TOOLS)).collect() == []
 
 
+def violations_of(spark, cases):
+    pairs = local_table(spark, [list(map(json.dumps, case)) for case in cases], "v string, s string")
+    return [found for (found,) in pairs.select(violations(F.parse_json("v"), F.parse_json("s"))).collect()]
+
+
 def test_schema_violations(spark):
-    expected = {
-        '{"q": null, "n": 3.0, "mode": 2, "rows": [{"k": 1}]}': [],
-        '{"q": 1, "n": 2.5, "mode": "2"}': ["enum:$.mode", "type:$.n", "type:$.q"],
-        '{"n": 10, "a.b": 0}': ["range:$.n", "required:$.q", "unexpected:$.a.b"],
-        '{"q": "", "n": "3", "rows": [{}, 5]}': ["required:$.rows[0].k", "type:$.n", "type:$.rows[1]"],
-        '{"q": "", "rows": [{"k": [1]}]}': ["too_deep:$.rows[0].k"],
-        "[]": ["type:$"],
+    tree = {"$ref": "#/$defs/a~1b", "$defs": {"a/b": {"type": "array", "items": {"$ref": "#"}}}}
+    deep = json.loads("[" * 40 + "1" + "]" * 40)
+    expected = [
+        ({"q": None, "n": 3.0, "mode": 2, "rows": [{"k": 1}]}, SCHEMA, []),
+        ({"q": 1, "n": 2.5, "mode": "2"}, SCHEMA, ["enum:$.mode", "type:$.n", "type:$.q"]),
+        ({"n": 10, "a.b": 0}, SCHEMA, ["range:$.n", "required:$.q", "unexpected:$.a.b"]),
+        ({"q": "", "n": "3", "rows": [{}, 5]}, SCHEMA, ["required:$.rows[0].k", "type:$.n", "type:$.rows[1]"]),
+        ({"q": "", "rows": [{"k": [1]}]}, SCHEMA, []),
+        ([], SCHEMA, ["type:$"]),
+        (deep, tree, ["type:$" + "[0]" * 40]),
+        (0.3, {"multipleOf": 0.1, "title": "t", "format": "x"}, []),
+        ([1], {"contains": {}, "items": [{}]}, ["unsupported(contains):$", "unsupported(items):$"]),
+        ("a", {"pattern": "("}, ["unsupported(pattern):$"]),
+        (1, {"allOf": [{"$ref": "#"}, {"$ref": "#/absent"}, {"$ref": "other.json"}]}, ["unsupported($ref):$"]),
+    ]
+    assert violations_of(spark, [case[:2] for case in expected]) == [case[2] for case in expected]
+
+
+def random_value(chance, depth=3):
+    if depth and chance.random() < 0.5:
+        parts = [random_value(chance, depth - 1) for _ in range(chance.randint(0, 3))]
+        return chance.choice([parts, dict(zip("abc", parts))])
+    return chance.choice([None, True, 0, 2, 3, 2.5, "", "ab", "true", "😀b1"])
+
+
+def random_schema(chance, depth=3):
+    bounds = "minimum maximum exclusiveMinimum exclusiveMaximum multipleOf".split()
+    bounds += [side + noun for side in ("min", "max") for noun in ("Length", "Items", "Properties")]
+    keywords = {"const": random_value(chance, 1), "enum": [2, "ab", []], "pattern": "^.b", "uniqueItems": True}
+    keywords |= {"required": ["b"], "type": chance.sample("object array string integer number null".split(), 3)}
+    schema = dict(chance.sample([*keywords.items(), *((name, 2) for name in bounds)], chance.randint(0, 3)))
+    for name in chance.sample(APPLICATORS, chance.randint(0, depth)):
+        inner = [random_schema(chance, depth - 1) for _ in range(2)]
+        schema[name] = dict(zip("ac", inner)) if name == "properties" else inner if name[-2:] == "Of" else inner[0]
+    if "prefixItems" in schema:
+        schema["prefixItems"] = [schema["prefixItems"]]
+    return chance.random() < 0.95 and schema
+
+
+def plain_violations(value, schema, path="$"):
+    if schema is False or schema is None:
+        return set() if schema is None else {f"unexpected:{path}"}
+    kind, text = type(value), json.dumps(value)
+    kinds = {int: ["number", "integer"], float: ["number"], str: ["string"], list: ["array"], dict: ["object"]}
+    is_number, noun = kind in (int, float), {str: "Length", list: "Items", dict: "Properties"}.get(kind)
+
+    def n_passed(schemas):
+        return sum(not plain_violations(value, own) for own in schemas)
+
+    failures = {
+        "type": lambda names: not {*names} & {*kinds.get(kind, [text])} and "type",
+        "enum": lambda choices: text not in map(json.dumps, choices) and "enum",
+        "const": lambda only: text != json.dumps(only) and "const",
+        "pattern": lambda pattern: kind is str and not re.search(pattern, value) and "pattern",
+        "uniqueItems": lambda _: kind is list and len({*map(json.dumps, value)}) < len(value) and "uniqueItems",
+        "multipleOf": lambda step: is_number and value % step and "multipleOf",
+        "minimum": lambda bound: is_number and value < bound and "range",
+        "maximum": lambda bound: is_number and value > bound and "range",
+        "exclusiveMinimum": lambda bound: is_number and value <= bound and "range",
+        "exclusiveMaximum": lambda bound: is_number and value >= bound and "range",
+        f"min{noun}": lambda bound: len(value) < bound and ("length" if kind is str else "size"),
+        f"max{noun}": lambda bound: len(value) > bound and ("length" if kind is str else "size"),
+        "anyOf": lambda schemas: n_passed(schemas) == 0 and "anyOf",
+        "oneOf": lambda schemas: n_passed(schemas) != 1 and "oneOf",
+        "not": lambda other: n_passed([other]) and "not",
     }
-    values = local_table(spark, [(value, json.dumps(SCHEMA)) for value in expected], "value string, schema string")
-    found = violations(F.parse_json("value"), F.parse_json("schema"), F.lit("$"), depth=3)
-    assert dict(values.select("value", F.array_sort(found)).collect()) == expected
+    found = {f"{name}:{path}" for key in failures.keys() & schema if (name := failures[key](schema[key]))}
+    parts = [(value, own, path) for own in schema.get("allOf", [])]
+    if kind is dict:
+        found |= {f"required:{path}.{name}" for name in schema.get("required", []) if name not in value}
+        declared, other = schema.get("properties", {}), schema.get("additionalProperties")
+        parts += [(own, declared.get(name, other), f"{path}.{name}") for name, own in value.items()]
+    if kind is list:
+        schemas = schema.get("prefixItems", []) + [schema.get("items")] * len(value)
+        parts += [(own, schemas[index], f"{path}[{index}]") for index, own in enumerate(value)]
+    return found.union(*(plain_violations(*part) for part in parts))
+
+
+def test_random_values_and_schemas_equal_a_plain_validator(spark):
+    chance = random.Random(8)
+    cases = [(random_value(chance), random_schema(chance)) for _ in range(1_500)]
+    assert violations_of(spark, cases) == [sorted(plain_violations(*case)) for case in cases]
+
+
+def plainly_linked(turns, schema):
+    """The type, id and problems of the events of one chat, whose turns are dicts of calls or lists of result ids."""
+    calls = [(turn, name) for turn, own in enumerate(turns) if isinstance(own, dict) for name in own]
+    results = [(turn, *entry) for turn, own in enumerate(turns) if isinstance(own, list) for entry in enumerate(own)]
+    called = {name: turn for turn, name in reversed(calls)}
+    answered = {name: (turn, slot) for turn, slot, name in reversed(results)}
+
+    def result_event(turn, slot, name):
+        faults = {"no_call": name not in called, "duplicate_result": answered[name] != (turn, slot)}
+        faults["before_call"] = turn < called.get(name, -1)
+        return "tool_result", name, list(filter(faults.get, faults))
+
+    for turn, own in enumerate(turns):
+        if isinstance(own, list):
+            staying = [(turn, *entry) for entry in enumerate(own)]
+            yield from (result_event(*one) for one in staying if one[2] not in called or answered[one[2]] != one[:2])
+            continue
+        for name, is_blocked in in_waves({name: needed for name, (needed, _) in own.items()}):
+            needed, arguments = own[name]
+            faults = {"duplicate_id": called[name] < turn, "no_result": name not in answered, "cycle": is_blocked}
+            faults["unknown_dependency"] = any(called.get(other, turn + 1) > turn for other in needed)
+            yield "tool_call", name, [*filter(faults.get, faults), *sorted(plain_violations(arguments, schema))]
+            if called[name] == turn and name in answered:
+                yield result_event(*answered[name], name)
+
+
+def test_random_chats_equal_a_plain_linker_and_calls_without_ids_spread_over_tasks(spark, as_if_huge):
+    chance, schema, rows = random.Random(9), {"additionalProperties": {"maxItems": 1, "not": {"type": ["null"]}}}, []
+
+    def random_turn():
+        names = chance.choices("abcdef", k=chance.randint(1, 3))
+        calls = {name: (chance.sample("abcdef", chance.randint(0, 1)), {"q": random_value(chance)}) for name in names}
+        return chance.choice([names, calls])
+
+    chats = [[random_turn() for _ in range(5)] for _ in range(80)]
+    for conv_id, turns in enumerate(chats):
+        for turn, own in enumerate(turns):
+            is_call = isinstance(own, dict)
+            blocks = [call(name, *own[name][0], arguments=own[name][1]) if is_call else result(name) for name in own]
+            rows.append((conv_id, turn, "assistant" if is_call else "tool", "".join(blocks)))
+    rows += [(-1, turn, "assistant", call(None)) for turn in range(900)]
+    tools = local_table(spark, [("find", json.dumps(schema))], TOOLS)
+    linked = link_tool_calls(local_table(spark, rows, MESSAGES), tools)
+    events = sorted(linked.withColumn("task", F.spark_partition_id()).collect())
+    for conv_id, turns in enumerate(chats):
+        found = [(row.type, row.call_id, row.problems) for row in events if row.conv_id == conv_id]
+        assert found == list(plainly_linked(turns, schema))
+    assert max(Counter(row.task for row in events if row.conv_id == -1).values()) < 0.6 * 900
