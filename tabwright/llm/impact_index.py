@@ -7,20 +7,25 @@ import numpy as np
 from tabwright.llm.arrays import run_heads
 
 IMPACT_LEVELS = 16
-# A query stops once it is proved that its answer lies within this share of the vectors.
+# A query stops once its answer is proved to lie within this share of the vectors, or within so few that rescoring
+# them costs less than the postings that are left. Rescoring a component costs about as much as this many postings.
 RESCORED_SHARE = 1 / 64
-# Proofs are tried at most this many times in the course of the postings.
+RESCORING_COST = 4
+# A proof is tried before any level that would make over one in this many postings pass without one.
 PROOF_ATTEMPTS = 8
 
 
 class ImpactIndex:
-    """A segment lists the vectors that have one quantised value, its impact, in one dimension."""
+    """A segment lists the vectors that have one quantised value, its impact, in one dimension.
+
+    ``n_read`` counts the postings that all queries so far have read, out of ``n_postings`` each.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         step = max(1, -(-int(np.abs(vectors).max(initial=0)) // IMPACT_LEVELS))
         impacts = np.rint(vectors / step).astype(np.int8)
-        self.n_postings = np.count_nonzero(impacts)
+        self.n_postings, self.n_read = np.count_nonzero(impacts), 0
         # Covers the rounding of single-precision accumulators, whose terms are at most twice the true ones.
         margin = np.linalg.norm(vectors, axis=1) * (vectors.shape[1] + 8) * 2.0**-21
         unread = vectors.astype(float)
@@ -46,9 +51,9 @@ class ImpactIndex:
         """Add up segments, highest impact first, until few vectors can still be among a query's best.
 
         By the Cauchy-Schwarz inequality, a score differs from its accumulator by at most the query's length times the
-        length of what is unread of the vector. A vector is out once it cannot reach what ``k`` others are sure of.
+        length of what is unread of the vector. A vector is out once it cannot reach the exact scores of ``k`` leaders.
         """
-        n_vectors = len(self.vectors)
+        (n_vectors, width), n_left = self.vectors.shape, self.n_postings
         running = np.arange(len(queries))
         weights = np.ascontiguousarray(queries.T, np.float32)
         lengths = np.linalg.norm(queries, axis=1).astype(np.float32)
@@ -56,14 +61,17 @@ class ImpactIndex:
         for number, (segments, n_postings, unread) in enumerate(self.levels, 1):
             for dimension, impact, members in segments:
                 accumulators[members] += impact * weights[dimension]
-            since_attempt += n_postings
+            since_attempt, n_left = since_attempt + n_postings, n_left - n_postings
+            self.n_read += n_postings * len(running)
             is_last = number == len(self.levels)
-            if since_attempt * PROOF_ATTEMPTS < self.n_postings and not is_last:
+            if not is_last and (since_attempt + self.levels[number][1]) * PROOF_ATTEMPTS < self.n_postings:
                 continue
             estimates, slack = np.ascontiguousarray(accumulators.T), np.outer(lengths[running], unread)
-            place = max(n_vectors - k, 0)
-            is_possible = estimates + slack >= np.partition(estimates - slack, place, axis=1)[:, [place]]
-            is_proved = is_last | (np.count_nonzero(is_possible, axis=1) <= max(k, n_vectors * RESCORED_SHARE))
+            leaders = np.argpartition(estimates, -min(k, n_vectors), axis=1)[:, -k:]
+            sure = np.einsum("qkd,qd->qk", self.vectors[leaders], queries[running]).min(axis=1, keepdims=True)
+            is_possible = estimates + slack >= np.nextafter(sure.astype(np.float32), -np.inf)
+            few_enough = max(k, n_vectors * RESCORED_SHARE, n_left / (RESCORING_COST * max(width, 1)))
+            is_proved = is_last | (np.count_nonzero(is_possible, axis=1) <= few_enough)
             yield from zip(running[is_proved], map(np.flatnonzero, is_possible[is_proved]))
             running, since_attempt = running[~is_proved], 0
             weights, accumulators = weights.compress(~is_proved, axis=1), accumulators.compress(~is_proved, axis=1)

@@ -5,15 +5,18 @@ The vectors are hashed into shards and the queries into blocks, both of bounded
 broadcast, so both tables may grow freely.
 """
 
+import heapq
 import math
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
+from tabwright.llm.arrays import offsets_of, ranges
 from tabwright.llm.frames import has_repeats
 from tabwright.llm.impact_index import ImpactIndex
 from tabwright.operators.ordering import top_k
@@ -27,6 +30,8 @@ ACCUMULATORS = 1024 * 1024
 _LEAST_WIDTH = 32
 # Two vectors within this squared length have an inner product that fits 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
+# A vector with more than this many times the mean number of components would make a matrix mostly padding.
+_MAX_RELATIVE_WIDTH = 4
 
 
 def top_inner_products(
@@ -42,38 +47,35 @@ def top_inner_products(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the integer ``score``. Ties go to the smaller id, and with
     ``skip_own_id`` no query finds the vector of its own id. A shorter vector is continued with zeros. Rows take no
-    part if their id or vector is null, a component is null or not finite, or their score with themselves would
-    overflow 64 bits. Rows that share an id are one, with the smallest of their vectors. Other columns are ignored.
+    part only if their id or vector is null, or a component is null or not finite. Vectors of any length and magnitude
+    are scored exactly, and the job fails only if a score to be returned does not fit 64 bits. Rows that share an id
+    are one, with the smallest of their vectors. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    (n_queries, query_width), (n_vectors, width) = (
-        table.agg(F.count("*"), F.max(F.size(column(vector_col)))).first() for table in (queries, vectors)
+    n_components = F.sum(F.greatest(F.array_size(column(vector_col)), F.lit(_LEAST_WIDTH)))
+    n_blocks, n_shards = (
+        math.ceil((table.agg(n_components).first()[0] or 1) / CELL_COMPONENTS) for table in (queries, vectors)
     )
-    rows_per_cell = max(1, CELL_COMPONENTS // max(query_width or 0, width or 0, _LEAST_WIDTH))
-    n_blocks, n_shards = (max(1, math.ceil(n_rows / rows_per_cell)) for n_rows in (n_queries, n_vectors))
 
     def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         parts = _usable(table, id_col, vector_col).withColumn(own, F.pmod(F.hash("id"), F.lit(n_own)))
         return parts.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        n_columns = max(query_width or 0, width or 0)
-        (ids, matrix), (query_ids, wanted) = (_quantised(table, n_columns, scale) for table in (shard, block))
-        index, found = ImpactIndex(matrix), [np.empty((3, 0), np.int64)]
-        batch_size = max(1, ACCUMULATORS // max(len(ids), 1))
-        for start in range(0, len(wanted) if len(ids) else 0, batch_size):
-            for number, members, scores in index.best(wanted[start : start + batch_size], k + skip_own_id):
-                found.append(np.stack([np.full(len(members), query_ids[start + number]), ids[members], scores]))
-        return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+        found = _best(_Quantised(block, scale), _Quantised(shard, scale), k + skip_own_id)
+        lines = np.concatenate([np.empty((4, 0), np.int64), *found], axis=1)
+        return pa.table(list(lines), ["query_id", "vec_id", "score", "overflow"])
 
     shards = dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
     blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
+    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long, overflow long")
     if skip_own_id:
         found = found.where(F.col("query_id") != F.col("vec_id"))
-    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    ranked = top_k(found, ["query_id"], [F.desc("overflow"), F.desc("score"), "vec_id"], k)
+    complaint = F.format_string("the score of %d against %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", score.alias("score"))
 
 
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -85,13 +87,40 @@ def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.groupBy("id").agg(F.min("vector").alias("vector")) if has_repeats(table, id_col) else rows
 
 
-def _quantised(table: pa.Table, width: int, scale: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order, and their vectors as the rows of an integer matrix."""
-    table = table.sort_by("id")
-    lengths = pc.list_value_length(table["vector"]).to_numpy()
-    matrix = np.zeros((len(table), width))
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(table["vector"]).to_numpy()
-    with np.errstate(over="ignore"):
-        matrix = np.floor(matrix * scale)
-        fits = np.square(matrix).sum(axis=1) <= _MAX_SQUARED_LENGTH
-    return table["id"].to_numpy()[fits], matrix[fits].astype(np.int64)
+class _Quantised:
+    """Integer vectors by ascending id. The ``ordinary`` ones form a ``matrix``; ``outsize`` ones would not fit it."""
+
+    def __init__(self, table: pa.Table, scale: float):
+        table = table.sort_by("id")
+        vectors = table["vector"].combine_chunks()
+        self.ids, lengths = table["id"].to_numpy(), vectors.value_lengths().to_numpy()
+        with np.errstate(over="ignore"):
+            self.components = np.nan_to_num(np.floor(vectors.flatten().to_numpy().astype(float) * scale))
+            squares = np.bincount(np.arange(len(table)).repeat(lengths), np.square(self.components), len(table))
+        fits = (squares <= _MAX_SQUARED_LENGTH) & (lengths <= _MAX_RELATIVE_WIDTH * lengths.sum() / max(len(table), 1))
+        self.ordinary, self.outsize, self.offsets = np.flatnonzero(fits), np.flatnonzero(~fits), offsets_of(lengths)
+        is_given = np.arange(lengths[fits].max(initial=0)) < lengths[fits, None]
+        self.matrix = np.zeros(is_given.shape, np.int64)
+        self.matrix[is_given] = self.components[ranges(self.offsets[:-1][fits], lengths[fits])]
+
+    @cached_property
+    def unbounded(self) -> list[list[int]]:
+        return [list(map(int, own)) for own in np.split(self.components, self.offsets[1:-1])]
+
+
+def _best(queries: _Quantised, vectors: _Quantised, k: int) -> Iterator[np.ndarray]:
+    """Lines of query id, vector id, score and the sign of its overflow, among which are each query's ``k`` best."""
+    width = min(queries.matrix.shape[1], vectors.matrix.shape[1])
+    index, ids = ImpactIndex(vectors.matrix[:, :width]), vectors.ids[vectors.ordinary]
+    batch_size = max(1, ACCUMULATORS // max(len(ids), 1))
+    for start in range(0, len(queries.ordinary) if len(ids) else 0, batch_size):
+        for number, members, scores in index.best(queries.matrix[start : start + batch_size, :width], k):
+            yield np.stack(np.broadcast_arrays(queries.ids[queries.ordinary[start + number]], ids[members], scores, 0))
+    # No bound holds for an outsize vector, so it is a possible member for every query, and is rescored like one.
+    for own, rivals in ((queries.ordinary, vectors.outsize), (queries.outsize, range(len(vectors.ids)))):
+        for query in own if len(rivals) else ():
+            wanted = queries.unbounded[query]
+            scores = {n: sum(map(math.prod, zip(wanted, vectors.unbounded[n]))) for n in rivals}
+            for member in heapq.nlargest(k, scores, scores.get):
+                overflow = (scores[member] >= 2**63) - (scores[member] < -(2**63))
+                yield np.vstack([queries.ids[query], vectors.ids[member], 0 if overflow else scores[member], overflow])

@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tabwright.llm.impact_index import ImpactIndex
@@ -26,7 +28,7 @@ def test_results_equal_brute_force(spark, at_any_size):
     vectors = np.random.default_rng(0).normal(0, 0.2, (150, 12)).tolist()
     odd = [None, [], [0.0] * 12, [1.0, None], [math.nan], [-math.inf], [0.5], [900.0] * 20]
     rows = list(enumerate(vectors + [vectors[0]] * 75 + [vector for vector in odd for _ in range(3)]))
-    rows += [(None, vectors[1]), *rows[:5]]
+    rows += [(None, vectors[1]), *rows[:5], (-3, [0, 2e7]), (-4, [-1e12, 0]), (-6, [0.1] * 5_000), (-7, [1.0] * 4_000)]
     table = local_table(spark, rows, VECTORS).withColumns({"score": F.lit("mine"), "id": F.lit(0), "count": F.lit(9)})
     result = top_inner_products(table.where("vec_id % 3 = 0"), table, k=5).collect()
     assert sorted(map(tuple, result)) == list(brute_force(rows, lambda vec_id: vec_id % 3 == 0, 5))
@@ -40,9 +42,27 @@ def test_a_proof_leaves_few_vectors_to_rescore_and_loses_none():
     assert np.mean([len(members) for members in possible.values()]) < 400
 
 
-def test_few_huge_or_no_vectors(spark):
-    table = local_table(spark, [(0, [1.0]), (1, [-0.001]), (2, [1e300])], VECTORS)
+@pytest.mark.parametrize(("closeness", "share_read"), [(0, 0.8), (3, 0.5)])
+def test_a_proof_ends_the_search_before_the_last_posting_and_sooner_among_clusters(closeness, share_read):
+    generator = np.random.default_rng(2)
+    centres = generator.normal(0, 32 * closeness, (200, 64))
+    vectors = (np.tile(centres, (20, 1)) + generator.normal(0, 32, (4_000, 64))).astype(np.int64)
+    index = ImpactIndex(vectors)
+    for query, members, _ in index.best(vectors[:50], 5):
+        assert members.tolist() == np.argsort(-vectors @ vectors[query], kind="stable")[:5].tolist()
+    assert index.n_read < share_read * 50 * index.n_postings
+
+
+def test_huge_vectors_take_part_and_only_a_score_that_is_needed_may_not_overflow(spark):
+    table = local_table(spark, [(0, [1.0]), (1, [-0.001]), (2, [-1e300]), (3, [2e7]), (4, [0.0, 1e308])], VECTORS)
+    best = top_inner_products(table.where("vec_id = 0"), table, k=3).collect()
+    assert sorted(map(tuple, best)) == [(0, 1, 3, 256 * 256 * 2 * 10**7), (0, 2, 4, 0), (0, 3, 1, -256)]
+    with pytest.raises(SparkRuntimeException, match="the score of 0 against 2 does not fit"):
+        top_inner_products(table.where("vec_id = 0"), table, k=4).collect()
+
+
+def test_few_or_no_vectors(spark):
+    table = local_table(spark, [(0, [1.0]), (1, [-0.001])], VECTORS)
     assert [tuple(row) for row in top_inner_products(table.where("vec_id = 0"), table).collect()] == [(0, 1, 1, -256)]
-    assert top_inner_products(
-        table, table.limit(0)
-    ).collect() == top_inner_products(table.limit(0), table).collect() == []
+    assert top_inner_products(table, table.limit(0)).collect() == []
+    assert top_inner_products(table.limit(0), table).collect() == []
