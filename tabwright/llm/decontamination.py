@@ -1,11 +1,12 @@
 """Finding and removing passages of a benchmark in training documents.
 
 Each task cuts its documents into shards of a few megabytes, builds an FM-index of a shard's words, and searches it for
-all phrases of the benchmark at once. The documents are never shuffled, so neither copies nor sources can cause skew.
+all phrases of the benchmark at once. The search shuffles no document, so neither copies nor sources can cause skew.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import column
 from tabwright.llm.arrays import Groups, lists, ranges, released, slices, structs
 from tabwright.llm.fm_index import FMIndex
-from tabwright.llm.frames import unused_name, with_fields
+from tabwright.llm.frames import text_digest, unused_name, with_fields
 from tabwright.llm.words import ALPHANUMERIC_FOLDED, SPANS, Passages, Words
+from tabwright.operators.joins import SideTable
 from tabwright.runtime import checkpoint
 
 SHARD_BYTES = 2 * 1024 * 1024
@@ -39,7 +41,8 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit``, ``item_ids`` (distinct, as sorted strings) and ``spans`` (merged ranges of word numbers
     from 0, the end exclusive), replacing columns of those names. Every row is judged alone, so repeated rows and null
-    ids need no care. A null text has no words. An item without an id marks words, but is not listed.
+    ids need no care. A null text has no words, and a very long one is indexed whole. An item without an id marks words,
+    but is not listed. An empty benchmark marks nothing, and an empty table stays empty.
     """
     searched, findings = _search(documents, benchmark, window, text_col)
     return with_fields(searched, F.col(findings)).drop(findings)
@@ -77,15 +80,26 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, text_col: s
     n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 8)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / BLOCK_BYTES)
     name, text = unused_name(documents, "findings"), column(text_col).cast("string")
-    item_ids, spans = F.array().cast("array<string>"), F.array().cast(SPANS)
-    for block in range(n_blocks):
-        if block:
-            documents = checkpoint(documents)
+
+    def findings(block: int, spans: Column, item_ids: Column) -> Column:
         block_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).distinct()
-        documents = documents.withColumn(name, _findings(block_items, window, text, spans, item_ids))
-        item_ids, spans = F.col(name)["item_ids"], F.col(name)["spans"]
-    listed = F.array_sort(F.array_distinct(F.array_compact(item_ids)))
-    return documents.withColumn(name, F.col(name).withField("item_ids", listed)), name
+        known = F.coalesce(spans, F.array()).cast(SPANS), F.coalesce(item_ids, F.array()).cast("array<string>")
+        return _findings(block_items, window, text, *known)
+
+    nothing, key = F.lit(None), unused_name(documents, "digest")
+    if n_blocks == 1:
+        searched = documents.withColumn(name, findings(0, nothing, nothing))
+    else:
+        # Of all passes but the last, only the hits are stored, once per distinct text.
+        keyed = documents.withColumn(key, text_digest(text))
+        passes = (keyed.select(key, findings(block, nothing, nothing).alias(name)) for block in range(1, n_blocks))
+        hits = (checkpoint(own.where(F.col(name)["n_hit"] > 0).distinct()) for own in passes)
+        merged = [F.flatten(F.collect_list(F.col(name)[part])).alias(part) for part in ("spans", "item_ids")]
+        earlier = SideTable.of(reduce(DataFrame.union, hits).groupBy(key).agg(F.struct(*merged).alias(name)))
+        last = findings(0, F.col(name)["spans"], F.col(name)["item_ids"])
+        searched = earlier.attach(keyed, [key]).withColumn(name, last).drop(key)
+    listed = F.array_sort(F.array_distinct(F.array_compact(F.col(name)["item_ids"])))
+    return searched.withColumn(name, F.col(name).withField("item_ids", listed)), name
 
 
 def _findings(items: DataFrame, window: int, text: Column, spans: Column, item_ids: Column) -> Column:

@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tabwright.llm import decontamination
 from tabwright.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tabwright.llm.fm_index import FMIndex, suffix_array
 from tabwright.runtime import local_table
@@ -46,6 +47,17 @@ def test_dropping_and_cutting_leave_everything_else_alone(spark):
     assert [row.n_hit for row in find_contamination(documents, benchmark, window=3).collect()] == [4, 0, 0, 0, 0]
 
 
+def test_a_benchmark_of_several_blocks_stores_only_its_hits(spark, monkeypatch):
+    stored, checkpoint = [], decontamination.checkpoint
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 40)
+    monkeypatch.setattr(decontamination, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    documents = texts_table(spark, [(n, f"text number {n} of many") for n in range(500)])
+    benchmark = local_table(spark, [(n, f"number {n}") for n in range(6)], ITEMS)
+    assert sorted(row.doc_id for row in drop_contaminated(documents, benchmark).collect()) == list(range(6, 500))
+    assert 0 < sum(hits.count() for hits in stored) <= 6
+    assert not any("text" in hits.columns for hits in stored)
+
+
 def test_empty_tables(spark):
     nothing = local_table(spark, [], ITEMS)
     assert find_contamination(texts_table(spark, []), nothing).collect() == []
