@@ -1,7 +1,7 @@
 """Language identification by compression: a text is in the language whose PPM model codes it in the fewest bits."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,9 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 # The counts are broadcast, so their number is checked: 20 bytes each.
 MAX_GRAMS = 5_000_000
+# Any text may cost this many bits beyond its limit, which spares short ones with a name or a number in them.
+SPARE_BITS = 128
+HELD_OUT_ONE_IN = 5
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,8 @@ class LanguageModel:
     order: int
     # One row per language (as its index) and byte gram, with its count.
     counts: pa.Table
+    # Per language, the median bits per byte of its texts under a model that has not seen them.
+    usual_bits: dict[str, float] = field(default_factory=dict)
 
     def identify(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Code every whole text under every language, without a shuffle.
@@ -39,18 +44,23 @@ class LanguageModel:
         return with_fields(documents, self._prediction(documents, text_col))
 
     def keep_identified(
-        self, documents: DataFrame, min_score: float = 0.5, max_bits_per_byte: float = 8.0, text_col: str = "text"
+        self, documents: DataFrame, min_score: float = 0.5, tolerance: float = 1.6, text_col: str = "text"
     ) -> DataFrame:
         """The rows, unchanged, that are in a learned language.
 
-        By default, that language must be more likely than all others together, and must compress the text at all.
-        Null texts and those without a letter always go. A model that learned nothing rejects no other.
+        By default, that language must be more likely than all others together. As a text in no learned language has a
+        most likely one too, it must also cost at most ``tolerance`` times that language's ``usual_bits``, or, where
+        those are not known, be compressed at all. Null texts and those without a letter always go. A model that
+        learned nothing rejects no other.
         """
         if not self.languages:
             return documents.where(_if_it_has_letters(text_col).isNotNull())
         name = unused_name(documents, "language")
         found = F.col(name)
-        is_identified = (found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte)
+        usual = F.try_element_at(literal(self.usual_bits, "map<string, double>"), found["lang_pred"])
+        spare = SPARE_BITS / (F.octet_length(column(text_col).cast("string")) + 1)
+        limit = F.least(tolerance * usual + spare, F.lit(8.0))
+        is_identified = (found["score"] >= min_score) & (found["bits_per_byte"] <= limit)
         return documents.withColumn(name, self._prediction(documents, text_col)).where(is_identified).drop(name)
 
     def _prediction(self, documents: DataFrame, text_col: str) -> Column:
@@ -88,12 +98,14 @@ def fit_language_model(
     sample_bytes: int = 2 * 1024 * 1024,
     text_col: str = "text",
     lang_col: str = "lang",
+    calibrate: bool = False,
 ) -> LanguageModel:
     """Count each language's bytes in contexts of up to ``order`` bytes.
 
     A language learns from a repeatable sample of its distinct whole texts, which ends after ``sample_texts`` texts or
     once it has reached ``sample_bytes``. Its prior is its number of distinct texts in all of ``documents``. Rows with a
     null language or without a letter teach nothing, and an empty table gives a model without languages.
+    With ``calibrate``, a second model is fitted without a fifth of the sample, on which it measures ``usual_bits``.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
@@ -114,7 +126,17 @@ def fit_language_model(
     last_draws = dict(drawn.where("fits").groupBy("lang").agg(F.max("draw")).collect())
     sample = labelled.where(F.col("draw") <= literal(last_draws, "map<string, long>")[F.col("lang")])
     number = F.array_position(literal(list(n_texts), "array<string>"), F.col("lang")).cast("int") - 1
+    texts = sample.select(number.alias("language"), "text").distinct()
+    if not calibrate:
+        return _model_of(texts, n_texts, order)
+    texts, is_held_out = checkpoint(texts), F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_ONE_IN)) == 0
+    unseen = _model_of(texts.where(~is_held_out), n_texts, order).identify(texts.where(is_held_out))
+    medians = unseen.groupBy("language").agg(F.median("bits_per_byte")).collect()
+    model = _model_of(texts, n_texts, order)
+    return replace(model, usual_bits={model.languages[language]: bits for language, bits in medians})
+
 
+def _model_of(texts: DataFrame, n_texts: dict[str, int], order: int) -> LanguageModel:
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch["language"].to_numpy()
@@ -123,7 +145,6 @@ def fit_language_model(
                     grams, counts = np.unique(grams[grams & 0xFF != PADDING], return_counts=True)
                     yield pa.record_batch({"language": np.full(len(grams), language), "gram": grams, "count": counts})
 
-    texts = sample.select(number.alias("language"), "text").distinct()
     partial_counts = texts.mapInArrow(count_grams, "language int, gram long, count long")
     counts = checkpoint(partial_counts.groupBy("language", "gram").agg(F.sum("count").alias("count")))
     if counts.count() > MAX_GRAMS:

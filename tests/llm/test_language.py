@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.language import fit_language_model
 from tabwright.llm.ppm import PADDING, ContextTree, byte_grams, text_code_lengths
+from tabwright.llm.queries import table
 from tabwright.runtime import local_table
 
 LABELLED = "text string, lang string"
@@ -82,3 +83,30 @@ def test_only_texts_of_learned_languages_are_kept(spark, model):
 def test_a_model_of_nothing_determines_nothing(spark):
     nothing = fit_language_model(local_table(spark, [], LABELLED))
     assert nothing.identify(local_table(spark, [("a", "aa")], LABELLED)).first()[2:] == ("und", 0.0, None)
+
+
+def test_predictions_equal_a_textbook_classifier_and_ties_go_to_the_first_language(spark):
+    training = {"bb": sentence("bb", 0, 60), "twin": sentence("aa", 0, 60), "aa": sentence("aa", 0, 60)}
+    texts = [sentence(language, seed, 1 + seed) for language in SYLLABLES for seed in range(1, 5)] + ["mi", "z"]
+    fitted = fit_language_model(local_table(spark, [row[::-1] for row in training.items()], LABELLED), order=2)
+    result = fitted.identify(local_table(spark, zip(texts), "text string")).collect()
+    for row in result:
+        chances = {language: 2 ** -textbook_bits(training[language], row.text, 2) for language in sorted(training)}
+        best = max(chances, key=chances.get)
+        assert (row.lang_pred, row.score) == (best, pytest.approx(chances[best] / sum(chances.values())))
+    assert {row.lang_pred for row in result} == {"aa", "bb"}
+
+
+def test_a_language_that_is_left_out_of_training_is_dropped_and_the_others_stay(spark, medium_dir):
+    documents = table(spark, medium_dir, "documents").select("text", "lang")
+    foreign = [
+        ("De rivieren in het noorden bevriezen in november en dragen tot eind april geen boten.", "nl"),
+        ("I fiumi del nord gelano a novembre e non portano barche fino alla fine di aprile.", "it"),
+    ]
+    given = dict(documents.groupBy("lang").count().collect())
+    for left_out in sorted(given)[::2]:
+        fitted = fit_language_model(documents.where(F.col("lang") != left_out), calibrate=True)
+        kept = fitted.keep_identified(documents.union(local_table(spark, foreign, LABELLED)))
+        kept = dict(kept.groupBy("lang").count().collect())
+        assert kept.pop(left_out, 0) < 0.05 * given[left_out]
+        assert kept == pytest.approx({language: n for language, n in given.items() if language != left_out}, rel=0.01)
