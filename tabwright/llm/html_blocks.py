@@ -35,6 +35,10 @@ HINT_WORDS = {
     "hidden": "hidden",
 }
 
+# Hint words that also head sections of articles, and words that in a name only say how a page is laid out.
+EVERYDAY_WORDS = frozenset("side legal search discussion responses social popular related author consent form".split())
+LAYOUT_WORDS = frozenset("site page box area bar list wrap wrapper container section top bottom left right".split())
+
 # The core of a page is its smallest part with this share of the unlinked text, weighted by the text's nearest hint.
 CORE_SHARE = 0.7
 CORE_WEIGHTS = {CONTENT: 300, "": 100}
@@ -54,7 +58,11 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 class Element:
     """An element with what it inherits: its ancestors' ``tags``, the nearest bearer of each of their ``hints``, and
-    the nearest ``hint`` of all. It holds the blocks from ``first_block`` up to ``end_block``."""
+    the nearest ``hint`` of all. It holds the blocks from ``first_block`` up to ``end_block``.
+
+    An id such as "side-effects" may name a subject as well as a part of the page. It gives no hint, but makes its
+    bearer the ``topic`` of all that is inside.
+    """
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None", n_blocks: int):
         self.tag, self.parent = tag, parent
@@ -64,7 +72,9 @@ class Element:
         self.tags, self.hints, self.hint = (parent.tags, parent.hints, parent.hint) if parent else (frozenset(), {}, "")
         if tag not in self.tags and (tag in BLOCKS or tag == "a" or tag in UNSEEN):
             self.tags |= {tag}
-        if own := _hints(tag, attributes):
+        own, may_be_topic = _hints(tag, attributes, self.leaf.tag in HEADINGS, tag == "section" or self.hint == CONTENT)
+        self.topic = self if may_be_topic else parent and parent.topic
+        if own:
             self.hints, self.hint = self.hints | dict.fromkeys(own, self), min(own - {CONTENT} or own)
 
     def container(self) -> "Element":
@@ -156,6 +166,7 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[bool]]:
             [
                 *[f"ancestor={ancestor}" for ancestor in element.tags],
                 *[f"hint={hint} own={own}" for hint, own in is_own.items()],
+                *_topic_features(element, blocks),
                 f"nearest_hint={element.hint} own={is_own.get(element.hint)}",
                 f"leaf={tag}",
                 f"place={place} hinted={any(is_own.values())}",
@@ -167,10 +178,31 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[bool]]:
                 f"copyright={'©' in block.text}",
             ]
         )
-    homes = [(block.element.container(), block.element.hints) for block in blocks]
+    homes = [(block.element.container(), block.element.hints, _stray_topic(block, blocks)) for block in blocks]
     return features, [one == other for one, other in zip(homes, [None, *homes])]
 
 
+def is_plain_content(block: Block, blocks: list[Block]) -> bool:
+    """Whether all the names around a block call it content, or a section of it under a heading."""
+    return block.element.hints.keys() == {CONTENT} and not _stray_topic(block, blocks)
+
+
+def _is_titled(topic: Element, blocks: list[Block]) -> bool:
+    return topic.leaf.tag in HEADINGS or blocks[topic.first_block].element.leaf.tag in HEADINGS
+
+
+def _stray_topic(block: Block, blocks: list[Block]) -> Element | None:
+    topic = block.element.topic
+    return topic if topic and not _is_titled(topic, blocks) else None
+
+
+def _topic_features(element: Element, blocks: list[Block]) -> list[str]:
+    if not element.topic:
+        return []
+    topic = f"topic titled={_is_titled(element.topic, blocks)}"
+    return [topic, f"{topic} on={element.topic.tag}", f"{topic} nested={element.box is not element.topic.box}"]
+
+
 def _core(blocks: list[Block]) -> Element:
     def weight(block: Block) -> float:
         hint = "comment" if "comment" in block.element.hints else block.element.hint
@@ -191,15 +223,22 @@ def _opens_an_element(tag: str, attributes: str) -> bool:
     return not closes_itself and tag not in ("", "html", "head", "body")
 
 
-def _hints(tag: str, attributes: str) -> set[str]:
-    words = [tag]
+def _hints(tag: str, attributes: str, in_heading: bool, in_article: bool) -> tuple[set[str], bool]:
+    """An element's own hints, and whether it has an id with hint words that was set aside as a possible topic."""
+    words, may_be_topic = [tag], False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            words += [part.lower() for part in _NAME_PART.findall(value)]
+            parts = {part.lower() for part in _NAME_PART.findall(value)}
+            marks = {part for part in parts if _HINTS.get(part, CONTENT) != CONTENT}
+            reads_as_prose = marks <= EVERYDAY_WORDS or not parts - LAYOUT_WORDS <= _HINTS.keys()
+            if name == "id" and marks and (in_heading or (in_article and reads_as_prose)):
+                may_be_topic = True
+            else:
+                words += parts
         elif name == "hidden" or (name == "style" and _NOT_DISPLAYED.search(value)):
             words.append("hidden")
-    return {_HINTS[word] for word in words if word in _HINTS}
+    return {_HINTS[word] for word in words if word in _HINTS}, may_be_topic
 
 
 def _decoded(text: str) -> str:

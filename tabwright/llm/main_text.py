@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
 from tabwright.llm.crf import ChainModel, Chains, fit_chain_model
-from tabwright.llm.html_blocks import CONTENT, describe, leaf_blocks
+from tabwright.llm.html_blocks import describe, is_plain_content, leaf_blocks
+from tabwright.llm.training_pages import made_up_page
+from tabwright.runtime import checkpoint, local_table
 
 _LABELLED_BLOCKS = "array<struct<features: array<string>, is_tied: boolean, is_main: boolean>>"
 
@@ -23,6 +25,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html_col: str = "html
 
     Character references are decoded, and white space within a block becomes single spaces. Each page is read whole and
     alone. One that is null, empty or all boilerplate gives an empty text, and broken markup is read as far as it goes.
+    Other columns pass through, and an empty table stays empty.
     """
 
     def main_text(page: str) -> str:
@@ -65,6 +68,19 @@ def fit_block_model(labelled: DataFrame, sample_pages: int = 2000, sample_bytes:
     return fit_chain_model(chains)
 
 
+def fit_without_labels(
+    pages: DataFrame, n_made_up: int = 1200, sample_pages: int = 200, sample_bytes: int = 2 * 1024 * 1024
+) -> ChainModel:
+    """A model for a crawl that nobody has labelled.
+
+    It learns from a bounded sample of the ``html`` of ``pages``, labelled by their own markup, and from made-up pages
+    whose main text is known, which cover the layouts that have no such markup.
+    """
+    made_up = local_table(pages.sparkSession, map(made_up_page, range(n_made_up)), "html string, main_text string")
+    own = label_by_markup(sample_of_pages(pages.select("html"), sample_pages, sample_bytes))
+    return fit_block_model(checkpoint(made_up.union(own)), n_made_up + sample_pages)
+
+
 def sample_of_pages(pages: DataFrame, n_pages: int, n_bytes: int) -> DataFrame:
     """A repeatable sample of distinct whole rows: ``n_pages`` at most, with ``n_bytes`` of ``html`` in all at most."""
     draw = F.xxhash64(*map(column, pages.columns))
@@ -83,8 +99,9 @@ def label_by_markup(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """
 
     def marked_text(page: str) -> str:
-        marked = [block for block in leaf_blocks(page) if not block.element.tags.isdisjoint(("article", "main"))]
-        plain = [block for block in marked if block.element.hints.keys() == {CONTENT} and block.link_share < 0.8]
+        blocks = leaf_blocks(page)
+        marked = [block for block in blocks if not block.element.tags.isdisjoint(("article", "main"))]
+        plain = [block for block in marked if is_plain_content(block, blocks) and block.link_share < 0.8]
         return "\n".join(block.text for block in plain)
 
     labelled = pages.select(column(html_col).alias("html"), _per_page(marked_text, html_col).alias("main_text"))
