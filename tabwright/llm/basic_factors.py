@@ -10,8 +10,8 @@ _UNIQUE = -1
 class BasicFactors:
     """Names for the factors of a sequence whose length is a power of two. Equal factors, and only those, share a name.
 
-    ``names[k][i]`` stands for the 2**k symbols from ``i`` on. A factor that occurs once needs no name and cannot be half
-    of one that is repeated, so each level sorts only what the last left, and the levels end with the longest repeat.
+    ``names[k][i]`` stands for the 2**k symbols from ``i`` on. A unique factor needs no name and cannot be half of
+    a repeated one, so each level sorts only what the last left, and the levels end with the longest repeat.
     ``successors[k]`` has the named places, by name and then ascending, and how far on each one's factor occurs next.
     """
 

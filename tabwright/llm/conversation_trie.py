@@ -31,7 +31,7 @@ class PrefixTrie:
     """``nodes`` has a row per distinct beginning, and ``ends`` the ``node`` at which each ``conv_id`` ends.
 
     A node has its key ``node``, that of its ``parent``, its ``depth``, and the ``message`` digest and ``size`` of its
-    last turn. Its members are the ``n_convs`` conversations that begin with it; ``conv_id`` is the smallest of them, and
+    last turn. Its members are the ``n_convs`` conversations that begin with it; ``conv_id`` is the smallest, and
     ``parent_conv_id`` that of the parent. ``n_children`` counts its children. Over its subtree, itself included,
     ``n_leaves`` counts the childless nodes, and ``saved_tokens`` adds up each node's size for all members but one.
     """
@@ -40,7 +40,7 @@ class PrefixTrie:
     ends: DataFrame
 
     def with_texts(self, conversations: DataFrame) -> DataFrame:
-        """The nodes with the ``role`` and ``text`` of their last turn. With ``ends``, they restore all conversations."""
+        """The nodes with the ``role`` and ``text`` of their last turn. With ``ends``, they restore the input."""
         messages = _messages(conversations).select("message", "role", "text").dropDuplicates(["message"])
         return SideTable.of(messages).attach(self.nodes, ["message"])
 
@@ -84,8 +84,8 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
 
     A text is shuffled only where it has to settle the order of different messages with the same ``turn``.
     """
-    messages, same_turn = _messages(conversations).withColumn("row", F.monotonically_increasing_id()), ["conv_id", "turn"]
-    turns, order = checkpoint(messages.drop("role", "text")), ["turn", "row"]
+    messages = _messages(conversations).withColumn("row", F.monotonically_increasing_id())
+    turns, order, same_turn = checkpoint(messages.drop("role", "text")), ["turn", "row"], ["conv_id", "turn"]
     differ = (F.min(F.xxhash64("message")) != F.max(F.xxhash64("message"))).alias("is_tied")
     ties = SideTable.of(turns.groupBy(*same_turn).agg(differ).where("is_tied"))
     if not ties.is_empty:

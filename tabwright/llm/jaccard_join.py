@@ -9,7 +9,7 @@
    written out, and connected components finish the job.
 
 A large group of near copies becomes many tiles, so it takes many small tasks and no large one. Counting its links takes
-every pair of those tiles. Dropping duplicates needs only the components, so there a linear first pass connects the
+every pair of those tiles. Where only the components are needed, a linear first pass connects the
 group, and its members then look only for partners outside it.
 """
 
@@ -61,16 +61,24 @@ class Similarity:
 
 
 def similar_documents(
-    documents: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
-    """One row per integer id: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per integer id: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the document's own included, and ``n_links`` is the number
-    of other documents that it links to directly. Null and blank texts have no shingles and no links. Rows without an
+    of other documents that it links to directly. Counting them takes work that grows with the square of a group of near
+    copies; the components alone take work in proportion to it.
+
+    Null and blank texts have no shingles and no links, and others are compared whole, however long. Rows without an
     id are left out. Rows that share an id are one document, with the text of the smallest digest if they differ.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    return _join(_texts(documents, id_col, text_col), similarity, _all_links).drop("n_rows", "digest")
+    joined = _join(_texts(documents, id_col, text_col), similarity, _all_links if count_links else _spanning_links)
+    return joined.drop("n_rows", "digest", *([] if count_links else ["n_links"]))
 
 
 def drop_near_duplicates(

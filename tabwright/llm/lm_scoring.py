@@ -75,7 +75,7 @@ def score_documents(
         raise ValueError("the model needs a state at least")
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = documents.select(column(id_col).cast("long"), learned, column(text_col).cast("string"))
-    shards, n_tokens = _with_corpus_counts(_tokenised(texts))
+    shards, n_tokens = _with_corpus_counts(_tokenised(texts.toDF("id", "learned", "text")))
     symbols = _symbols_of(shards)
     model, history = HiddenMarkovModel.initial(symbols.masses, n_states, seed), []
     prior = np.concatenate([np.ones(1 + n_states), symbols.n_words])[:, None] * SMOOTHING / n_states
@@ -109,7 +109,7 @@ def _tokenised(texts: DataFrame) -> DataFrame:
                 own, batch = batch[: len(part)], batch[len(part) :]
                 yield released(shard(own[0], own[1], Words(part, SPACED_FOLDED)))
 
-    made = texts.toDF("id", "learned", "text").mapInArrow(shards, f"{_SHARD}, fingerprints binary, counts binary, n long")
+    made = texts.mapInArrow(shards, f"{_SHARD}, fingerprints binary, counts binary, n long")
     return checkpoint(made.withColumn("key", F.monotonically_increasing_id()))
 
 
@@ -121,10 +121,11 @@ def _spelling_classes(words: Words) -> np.ndarray:
 
 
 def _with_corpus_counts(shards: DataFrame) -> tuple[DataFrame, int]:
-    """The shards with their words' ``totals``, keeping the fingerprints of the frequent ones; and all tokens' number."""
+    """The shards with their words' ``totals`` and the keys of only the frequent words, and the number of tokens."""
     numbers = SideTable.of(with_place(shards.select("key", "n"), [], ["key"]).withColumn("shard", F.col("place") - 1))
     n_tokens = numbers.frame.agg(F.sum("n")).first()[0] or 0
-    frequent_from, kept = max(FREQUENT_COUNT, FREQUENT_SHARE * n_tokens), shards.drop("fingerprints", "n", "key").columns
+    frequent_from = max(FREQUENT_COUNT, FREQUENT_SHARE * n_tokens)
+    kept = shards.drop("fingerprints", "n", "key").columns
     counting, read_totals = census.census_for(numbers.frame, F.lit(census.SHARD_BYTES)), census.read_totals
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +191,7 @@ def _expected_counts(shards: DataFrame, symbols: _Symbols, model: HiddenMarkovMo
     return sums[:-1], float(sums[-1, 0])
 
 
-def _added_up(shards: DataFrame, of_shard: Callable[[pa.StructScalar], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+def _added_up(shards: DataFrame, of_shard: Callable[[pa.StructScalar], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum of a matrix per shard. Each task adds up its own, and Spark the lines of all tasks."""
     names = [f"column_{number}" for number in range(shape[1])]
 
@@ -225,7 +226,8 @@ def _scores(shards: DataFrame, symbols: _Symbols, model: HiddenMarkovModel, unig
             )
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, unigram_score double, score double"
-    return shards.drop("counts").mapInArrow(scored, schema).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    rows = shards.drop("counts").mapInArrow(scored, schema)
+    return rows.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

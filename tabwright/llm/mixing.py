@@ -61,7 +61,8 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated weights add up.
     Null and blank texts have size 0 and are never taken. Rows that agree in all three columns are one document, and
-    any others are different ones, even if their ids are null or equal. Equal finish times are ordered at random.
+    any others are different ones, even if their ids are null or equal. Equal finish times go by the shuffle.
+    A text is taken whole or not at all, however long. Other columns decide nothing, and no rows give no mix.
     """
     size = count_spaced_words(F.col("text").cast("string")).alias("size")
     sizes = checkpoint(documents.select("doc_id", "source", _draw(seed).alias("draw"), size).distinct())

@@ -7,6 +7,7 @@ from tabwright.llm.decontamination import find_contamination
 from tabwright.llm.jaccard_join import Similarity, similar_documents
 from tabwright.llm.language import fit_language_model
 from tabwright.llm.lm_scoring import score_documents
+from tabwright.llm.main_text import extract_main_text, fit_without_labels
 from tabwright.llm.mixing import cycled_weights, mix_sources
 from tabwright.llm.secret_scan import GENERIC_DETECTORS, find_secrets
 from tabwright.llm.substrings import remove_repeats
@@ -62,6 +63,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.identify(documents).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_without_labels(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others of highest inner product."""
     embeddings = table(spark, data_dir, "embeddings")
@@ -96,7 +104,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component among those that share nine tenths of their three-word shingles."""
-    return similar_documents(table(spark, data_dir, "documents"), Similarity(words=3, threshold=0.9))
+    return similar_documents(table(spark, data_dir, "documents"), Similarity(words=3, threshold=0.9), count_links=False)
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

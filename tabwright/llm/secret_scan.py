@@ -101,7 +101,7 @@ def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS
     Positions count code points from 0, the end exclusive, and secrets are sorted by start, then as ``detectors`` are.
     A kind's matches are the leftmost ones that do not overlap, less those that are too short or fail their checksum.
     Of an assignment, only the value is the secret, and different kinds may overlap. Each row is scanned whole and
-    alone, without a shuffle, and a null text has no secret.
+    alone, without a shuffle, and a null text has no secret. Other columns pass through, and no rows give no rows.
     """
     secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 

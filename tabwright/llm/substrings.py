@@ -38,7 +38,8 @@ def remove_repeats(
     Returns one row per input row: ``doc_id``, ``text`` (what is left, with its own spacing), ``n_words``,
     ``n_removed`` and ``removed`` (spans of word numbers from 0, the end exclusive). Other columns are ignored.
     Null, empty and short texts come back as they are. A row without an id is neither changed nor evidence against
-    others. Rows that share an id are no evidence against each other, so repeated rows get the same result.
+    others. Rows that share an id are no evidence against each other, so repeated rows get the same result. A very
+    long text is read whole by one task, and an empty table gives no rows.
     """
     if min(window, shortest) < 1:
         raise ValueError("window lengths must be positive")

@@ -27,7 +27,8 @@ def judge_urls(
     host or a known verdict, or whose path does not start with a slash, are ignored.
 
     Returns ``page_id``, ``url``, ``host``, ``path``, ``rule`` and ``verdict``, once for each distinct id and URL, null
-    included. Without a fitting rule, as for a URL that is null or lacks ``://``, the verdict is ``default``.
+    included. Without a fitting rule, as for a URL that is null or lacks ``://``, the verdict is ``default``. A URL of
+    any length is read whole. Other columns are ignored, and an empty table gives no rows.
     """
     require_choice("verdict", default, VERDICTS)
     listed = SideTable.of(_hashed(rules))

@@ -110,15 +110,15 @@ def periodic_runs(words, min_repeats=4, min_words=6):
 def turn_sequences(rows):
     """From rows of conversation, turn, role and text, each conversation's roles and texts in order."""
     sequences = {}
-    turns = [(conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows if conv is not None]
-    for conv_id, _, _, role, text in sorted(turns):
+    turns = [(conv, turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows]
+    for conv_id, _, _, role, text in sorted(turn for turn in turns if turn[0] is not None):
         sequences[conv_id] = (*sequences.get(conv_id, ()), (role, text))
     return sequences
 
 
 def trie_nodes(sequences):
-    """Per node of the trie, by walking it: smallest member, depth, the parent's smallest member, the numbers of members,
-    children and leaves, the bytes saved, and the digest of the conversations that end there."""
+    """Per node of the trie, by walking it: smallest member, depth, the parent's smallest member, the numbers of
+    members, children and leaves, the bytes saved, and the digest of the conversations that end there."""
     nodes = []
 
     def visit(members, depth, parent):

@@ -52,7 +52,8 @@ def test_repeated_substrings(spark, small_dir, texts):
 
 
 def test_near_copy_components(spark, small_dir, texts):
-    assert by_id(queries.near_copy_components(spark, small_dir)) == components(texts.items(), 3, 0.9)
+    expected = {doc_id: facts[:2] for doc_id, facts in components(texts.items(), 3, 0.9).items()}
+    assert by_id(queries.near_copy_components(spark, small_dir)) == expected
 
 
 def test_document_secrets(spark, medium_dir):
@@ -156,6 +157,12 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, small_dir, name,
     assert set(result) <= set(docs.collect())
 
 
+def test_secrets_are_hidden_in_a_table_without_character_counts(spark, small_dir):
+    # The password is made up.
+    hidden = corpus_pipeline.hide_secrets(spark, texts_table(spark, [(1, "password=madeUpValue")]), small_dir)
+    assert hidden.collect() == [(1, "password=[REDACTED]")]
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
