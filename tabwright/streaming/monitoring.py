@@ -1,10 +1,8 @@
 """Daily health of every model, from the scoring log as it arrives."""
 
-import math
 from dataclasses import dataclass
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,10 +14,6 @@ from tabwright.sources.stored import StoredTable
 from tabwright.sources.versions import VersionedFolder
 from tabwright.streaming.streams import start
 
-LABELS_PER_BUCKET = 2_000_000
-LABELS_PER_CELL = 8_000
-# A batch that touches more cells reads the whole of its buckets.
-MAX_LISTED_CELLS = 50_000
 _DAY_AND_MODEL = ("score_date", "model")
 
 
@@ -40,16 +34,35 @@ class DailyMetrics:
     def follow(
         self, log: DataFrame, labels: DataFrame, problem: Problem, interval: str | None = None
     ) -> StreamingQuery:
-        """Keep the metrics current from a stream of the log, with labels from a static table."""
-        buckets = LabelIndex.store(labels, problem, VersionedFolder(self.spark, f"{self.output_dir}/labels"))
+        """Keep the metrics current from a stream of the log.
+
+        The first run loads the static table ``labels`` into the stream's state. Batches look up their own ids there, so
+        their cost does not depend on how many labels there are.
+        """
         table = self._table(sole_writer=True)
 
         def add(batch: DataFrame, batch_id: int) -> None:
-            with cached(_sums_per_id(batch, problem.id_col)) as per_id:
-                table.append_batch(_sums_per_day(per_id.join(buckets.around(per_id), "id", "left")), batch_id)
-
-        new_rows = log.dropDuplicates(["run_id", "model", problem.id_col])
-        return start(self.spark, new_rows.writeStream.foreachBatch(add), self.output_dir, interval)
+            with cached(batch):
+                per_id = _sums_per_id(batch.where("label IS NULL"))
+                found = batch.where("label IS NOT NULL").select("id", "label")
+                table.append_batch(_sums_per_day(per_id.join(found, "id", "left")), batch_id)
+
+        log = log.select("run_id", "model", column(problem.id_col).alias("id"), "probability", "scored_at")
+        new_rows = log.dropDuplicates(["run_id", "model", "id"])
+        both = new_rows.unionByName(self._labels_of(log, labels, problem), allowMissingColumns=True)
+        return start(self.spark, both.writeStream.outputMode("update").foreachBatch(add), self.output_dir, interval)
+
+    def _labels_of(self, log: DataFrame, table: DataFrame, problem: Problem) -> DataFrame:
+        """A stream that has in each batch the ``label`` of every ``id`` in that batch of the log, once."""
+        labels = problem.labelled(table).select(*map(column, problem.id_and_label)).toDF("id", "label")
+        copy = VersionedFolder(self.spark, f"{self.output_dir}/labels")
+        if not copy.versions():
+            copy.publish(labels.write.parquet)
+        # Without a limit on its batches, this source delivers all labels in the first one.
+        arriving = self.spark.readStream.schema(labels.schema).parquet(copy.latest())
+        mentions = arriving.unionByName(log.select("id", F.lit(True).alias("is_logged")), allowMissingColumns=True)
+        per_id = mentions.groupBy("id").agg(F.max("label").alias("label"), F.max("is_logged").alias("is_logged"))
+        return per_id.where("is_logged AND label IS NOT NULL").drop("is_logged")
 
     def read(self) -> DataFrame:
         counts = [F.sum(name).alias(name) for name in ("n_rows", "n_invalid", "n_labelled")]
@@ -58,43 +71,10 @@ class DailyMetrics:
         return self._table().read().groupBy(*_DAY_AND_MODEL).agg(*counts, *means)
 
 
-@dataclass(frozen=True)
-class LabelIndex:
-    """Labels stored for lookup by id. The id's hash picks a cell, and each bucket of cells is a folder.
-
-    A row group holds about one cell, and Parquet passes over those that a batch does not ask for. What a batch reads
-    is thus bounded by its own number of ids, however they are scattered and however many labels there are.
-    """
-
-    rows: DataFrame
-    cell: Column
-    bucket: Column
-
-    @classmethod
-    def store(cls, table: DataFrame, problem: Problem, folder: VersionedFolder) -> Self:
-        labels = problem.labelled(table).select(
-            column(problem.id_col).alias("id"), column(problem.label).alias("label")
-        )
-        n_labels = max(1, labels.count())
-        n_buckets = math.ceil(n_labels / LABELS_PER_BUCKET)
-        n_cells = n_buckets * math.ceil(n_labels / n_buckets / LABELS_PER_CELL)
-        cell = F.pmod(F.xxhash64(F.col("id").cast(labels.schema["id"].dataType)), F.lit(n_cells)).cast("int")
-        labels = labels.withColumns({"cell": cell, "bucket": cell % n_buckets})
-        writer = labels.repartition("bucket").sortWithinPartitions("bucket", "cell", "id").write
-        path = folder.publish(writer.option("parquet.block.row.count.limit", LABELS_PER_CELL).partitionBy("bucket").parquet)
-        return cls(folder.spark.read.schema(labels.schema).parquet(path), cell, cell % n_buckets)
-
-    def around(self, ids: DataFrame) -> DataFrame:
-        """Labels that include those of the given ids."""
-        rows = self.rows.where(F.col("bucket").isin(ids.agg(F.collect_set(self.bucket)).first()[0]))
-        cells = [str(cell) for (cell,) in ids.select(self.cell).distinct().take(MAX_LISTED_CELLS + 1)]
-        return rows.where(f"cell IN ({', '.join(cells)})") if 0 < len(cells) <= MAX_LISTED_CELLS else rows
-
-
-def _sums_per_id(batch: DataFrame, id_col: str) -> DataFrame:
+def _sums_per_id(batch: DataFrame) -> DataFrame:
     """The hits and losses under either label. Summing before the join leaves a hot id one row per day and model."""
     score = probability("probability")
-    return batch.groupBy(F.to_date("scored_at").alias("score_date"), "model", column(id_col).alias("id")).agg(
+    return batch.groupBy(F.to_date("scored_at").alias("score_date"), "model", "id").agg(
         F.count("*").alias("n_rows"),
         F.count(score).alias("n_valid"),
         F.array(*[F.count_if(predicted_class(score) == label) for label in (0, 1)]).alias("hits"),

@@ -14,9 +14,8 @@ from tabwright.queries import files, streams
 from tabwright.queries.data import SAVED_MODELS, load
 from tabwright.sources.reports import ReportFolder
 from tabwright.sources.stored import StoredTable
-from tabwright.sources.versions import VersionedFolder
-from tabwright.streaming import monitoring
 from tabwright.streaming.blending import BlendTable
+from tabwright.streaming.monitoring import DailyMetrics
 from tabwright.streaming.streams import ROCKSDB_SETTINGS, read_stream
 from tabwright.streaming.upserts import DeliveredTable
 from tests.support import assert_same_rows, database, frame, measured, stored
@@ -53,11 +52,7 @@ def crash_after_next_write(patch):
     ],
     ids=["upserts", "metrics", "blends"],
 )
-def test_batches_restarts_and_replays_do_not_change_the_result(
-    spark, odd_dir, tmp_path, monkeypatch, query, name, statement
-):
-    monkeypatch.setattr(monitoring, "LABELS_PER_BUCKET", 50)
-    monkeypatch.setattr(monitoring, "LABELS_PER_CELL", 7)
+def test_batches_restarts_and_replays_do_not_change_the_result(spark, odd_dir, tmp_path, query, name, statement):
     data_dir, output_dir = tmp_path / "data", str(tmp_path / "output")
     for step in arrivals(odd_dir, data_dir, name):
         if step == 1:
@@ -84,16 +79,25 @@ def test_sixty_batches_with_a_restart_leave_few_parts(spark, small_dir, tmp_path
     assert len(table.parts()) <= table.compact_after
 
 
-def test_what_scattered_ids_read_does_not_grow_with_the_labels(spark, tmp_path):
-    n_bytes = []
-    for n_labels in (500_000, 4_000_000):
+def test_what_a_batch_of_scattered_ids_reads_does_not_grow_with_the_labels(spark, tmp_path):
+    def bytes_read(n_labels):
+        def log_scores(first_id):
+            fields = "1L run_id", "'oak' model", "id", "double(id % 2) probability", "localtimestamp() scored_at"
+            spark.range(first_id, n_labels, n_labels // 500, 1).selectExpr(*fields).write.parquet(folder, "append")
+
+        folder, metrics = str(tmp_path / f"log-{n_labels}"), DailyMetrics(spark, str(tmp_path / f"out-{n_labels}"))
         labels = spark.range(n_labels).selectExpr("id", "id % 2 AS loan_paid_back")
-        index = monitoring.LabelIndex.store(labels, loan.PROBLEM, VersionedFolder(spark, str(tmp_path / str(n_labels))))
-        ids = spark.range(1, n_labels, n_labels // 12)
+        log_scores(0)
+        stream = metrics.follow(read_stream(spark, folder, LOG_SCHEMA), labels, loan.PROBLEM, "100 milliseconds")
+        stream.processAllAvailable()
         with measured(spark) as work:
-            assert ids.join(index.around(ids), "id").where("label = id % 2").count() == ids.count()
-        n_bytes.append(work.n_bytes)
-    assert n_bytes[1] < 1.5 * n_bytes[0]
+            log_scores(1)
+            stream.processAllAvailable()
+        stream.stop()
+        assert tuple(metrics.read().selectExpr("sum(n_labelled)", "min(accuracy)").first()) == (1_000, 1)
+        return work.n_bytes
+
+    assert bytes_read(300_000) < 1.5 * bytes_read(3_000)
 
 
 def test_every_bad_line_is_quarantined_once(spark, odd_dir, tmp_path):
