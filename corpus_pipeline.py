@@ -1,7 +1,8 @@
 """Prepare a corpus for training: keep known languages, drop near copies and benchmark leaks, hide secrets, and mix.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on everything
-that the stage before it kept. Further columns pass through whatever their names, and an empty table stays empty.
+that the stage before it kept. Texts are read whole, however long, and an empty table stays empty. Further columns pass
+through whatever their names, except for the two that the last stage sets.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from tabwright.runtime import scratch_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop documents that are in none of them.
 
-    Only a row's whole text decides. One that is null or has no letter goes, and a null label or id does no harm.
+    Only a row's whole text decides: it must compress about as well as unseen texts of its language do. One that is
+    null or has no letter goes, and a null label or id does no harm.
     """
-    return fit_language_model(docs).keep_identified(docs)
+    return fit_language_model(docs, calibrate=True).keep_identified(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and bring ``n_chars`` up to date where that changes a text's length.
+    """Mask credentials, and bring ``n_chars``, if there is one, up to date where that changes a text's length.
 
     Every row stays, and one without a secret, such as one with a null text, stays as it is.
     """
+    if "n_chars" not in docs.columns:
+        return redact_secrets(docs)
     length, old_length = F.length("text").cast("long"), unused_name(docs, "length")
     n_chars = F.when(length != F.col(old_length), length).otherwise(F.col("n_chars"))
     return redact_secrets(docs.withColumn(old_length, length)).withColumn("n_chars", n_chars).drop(old_length)
