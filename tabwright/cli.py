@@ -277,7 +277,8 @@ def _add_report_commands(command: AddCommand) -> None:
         exploring.add_argument("--label", required=True)
         exploring.add_argument("--id", default="id")
     command("exam-load", _exam_load, "deliveries")
-    command("load-csv", _load_csv, "files").add_argument("--schema", required=True, help='such as "id long, note string"')
+    loading = command("load-csv", _load_csv, "files")
+    loading.add_argument("--schema", required=True, help='such as "id long, note string"')
     command("exam-audit", _exam_audit, "train")
     pruning = command("exam-prune", _exam_prune, "train", "test")
     pruning.add_argument("--max-correlation", type=float, default=0.8)

@@ -249,4 +249,5 @@ def _sorted_positions(df: DataFrame, names: Sequence[str]) -> CategoryLookup:
 def _numbered(rows: Sequence[Row]) -> CategoryLookup:
     """Each category's position among the given ones of its column."""
     positions = defaultdict(count)
-    return CategoryLookup.of_entries((row.column_name, row.category, [next(positions[row.column_name])]) for row in rows)
+    entries = ((row.column_name, row.category, [next(positions[row.column_name])]) for row in rows)
+    return CategoryLookup.of_entries(entries)

@@ -262,7 +262,8 @@ def _best_splits(histograms: Sequence[np.ndarray], offered: np.ndarray, recipe:
     left, n_left = histograms if recipe.is_logistic else (histograms[0], histograms[0].imag)
     whole, n_whole = left[-1], n_left[-1]
     merits = _merits(left, recipe) + _merits(whole - left, recipe)
-    merits *= offered.repeat(widths, axis=0) & (n_left >= recipe.min_leaf_rows) & (n_left <= n_whole - recipe.min_leaf_rows)
+    leaves_enough = (n_left >= recipe.min_leaf_rows) & (n_left <= n_whole - recipe.min_leaf_rows)
+    merits *= offered.repeat(widths, axis=0) & leaves_enough
     cuts = merits.argmax(axis=0)
     best, unsplit = merits[cuts, np.arange(len(cuts))], _merits(whole, recipe)
     columns = np.flatnonzero(best * (1 - 1e-12) > unsplit + 2 * recipe.min_split_gain)

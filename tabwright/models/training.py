@@ -227,7 +227,8 @@ def fit_together[K](
 
     Boosted models keep their rounds in ``progress_dir``, if given, and take up those that they find there.
     """
-    learners = {(key, name): own.learner(specs[name]) for key, own in sets.items() if own.is_learnable for name in specs}
+    learnable = [key for key, own in sets.items() if own.is_learnable]
+    learners = {(key, name): sets[key].learner(spec) for key in learnable for name, spec in specs.items()}
     boosters = {fit: learner for fit, learner in learners.items() if isinstance(learner, Booster)}
     linear = {fit: learner for fit, learner in learners.items() if fit not in boosters}
     fitted = [*boost(list(boosters.values()), progress_dir), *minimise(list(linear.values()))]

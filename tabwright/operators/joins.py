@@ -87,6 +87,6 @@ def _total_bytes(df: DataFrame) -> Column:
 
 def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """One salt per shuffle task for a key that is hot in ``rows``, and a single one for any other."""
-    fingerprint = F.xxhash64(*[column(key).cast(rows.schema[key].dataType) for key in keys])
+    fingerprint = F.xxhash64(*[column(key).cast(rows.schema.toNullable()[key].dataType) for key in keys])
     hot = rows.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
     return F.when(fingerprint.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)

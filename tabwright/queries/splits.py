@@ -39,14 +39,16 @@ def out_of_fold_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_fold_summary(exams, exam.CATEGORIES, exam.MEASURES)
 
 
+_FITTED_VALUES = "SELECT '{c}' AS column_name, coalesce({c}, 'nan') AS category, * FROM fitting"
+
 OUT_OF_FOLD_STATISTICS_SQL = f"""
-    WITH exams AS (FROM exam_train LEFT JOIN (SELECT id, min(fold) AS own FROM exam_predictions GROUP BY id) USING (id)),
-    fitting AS (FROM (SELECT DISTINCT own AS fold FROM exams WHERE own NOT NULL) JOIN exams ON own IS DISTINCT FROM fold),
+    WITH folds AS (SELECT id, min(fold) AS own FROM exam_predictions SEMI JOIN exam_train USING (id) GROUP BY id),
+    exams AS (FROM exam_train LEFT JOIN folds USING (id)),
+    fitting AS (FROM (SELECT DISTINCT own AS fold FROM folds) JOIN exams ON own IS DISTINCT FROM fold),
     groups AS (
         SELECT fold, column_name, category, count(*) AS n,
                {sql.each(f"avg({sql.fin('{c}')}) AS {{c}}_mean", exam.MEASURES)}
-        FROM ({sql.union("SELECT '{c}' AS column_name, coalesce({c}, 'nan') AS category, * FROM fitting", exam.CATEGORIES)}
-              UNION ALL SELECT '*', '*', * FROM fitting)
+        FROM ({sql.union(_FITTED_VALUES, exam.CATEGORIES)} UNION ALL SELECT '*', '*', * FROM fitting)
         GROUP BY ALL)
     SELECT fold, column_name, category,
            if(column_name = '*', NULL, row_number() OVER in_order - 1)::INT AS slot, n, COLUMNS('_mean$')

@@ -1,5 +1,6 @@
 """The boosting passes against plain definitions, on any partitioning, and across interruptions."""
 
+from dataclasses import asdict
 from itertools import combinations
 
 import numpy as np
@@ -28,9 +29,11 @@ def grown(is_logistic, n_blocks=1, rounds=6, **changes):
     kinds, signal = generator.integers(N_CATEGORIES, size=N_ROWS), generator.normal(size=N_ROWS)
     values = np.column_stack([kinds, signal, generator.random((N_ROWS, 2)) < 0.3, np.ones(N_ROWS)])
     labels = signal * values[:, 2] + np.isin(kinds, [1, 4]) + generator.normal(size=N_ROWS)
-    labels, keys = (labels > 0) * 1.0 if is_logistic else labels, generator.integers(2**64, size=N_ROWS, dtype=np.uint64)
-    widths = tuple(bin_counts(EDGES))
-    recipe = Recipe(is_logistic, 0.25, 2**-26, 1.0, False, widths, (0,), 3, 0.3, 10, 1, 1, 0, 2.0, 0)._replace(**changes)
+    labels = (labels > 0) * 1.0 if is_logistic else labels
+    keys, widths = generator.integers(2**64, size=N_ROWS, dtype=np.uint64), tuple(bin_counts(EDGES))
+    settings = asdict(BoostedTrees(max_depth=3, learning_rate=0.3, min_leaf_rows=10, leaf_penalty=2.0)) | changes
+    growth = {name: value for name, value in settings.items() if name in Recipe._fields}
+    recipe = Recipe(is_logistic, 0.25, 2**-26, 1.0, False, widths, (0,), **growth)
 
     def block(part):
         return binned_block(keys[part], labels[part], np.zeros(N_ROWS, bool)[part], values[part], EDGES)

@@ -207,7 +207,7 @@ def test_the_sparse_model_equals_its_dense_form(spark, small_dir, tmp_path):
 
 def test_the_reloaded_ensemble_scores_deliveries_as_before_saving(spark, medium_dir, tmp_path, monkeypatch):
     train_and_save, unsaved = exam_ensemble.train_and_save, []
-    monkeypatch.setattr(exam_ensemble, "train_and_save", lambda *a, **named: unsaved.append(train_and_save(*a, **named)))
+    monkeypatch.setattr(exam_ensemble, "train_and_save", lambda *a, **kw: unsaved.append(train_and_save(*a, **kw)))
     rows = run(training.exam_ensemble_save_and_score, spark, medium_dir, tmp_path, rounds=20)
     rows = rows.set_index(["file_id", "line_no", "model_no"]).sort_index()
     lines = files.exam_csv_load(spark, medium_dir).where("status = 'ok'")
