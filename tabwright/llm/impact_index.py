@@ -10,7 +10,7 @@ IMPACT_LEVELS = 16
 # A query stops once its answer is proved to lie within this share of the vectors, or within so few that rescoring
 # them costs less than the postings that are left. Rescoring a component costs about as much as this many postings.
 RESCORED_SHARE = 1 / 64
-RESCORING_COST = 4
+RESCORING_COST = 2
 # A proof is tried before any level that would make over one in this many postings pass without one.
 PROOF_ATTEMPTS = 8
 
