@@ -17,7 +17,7 @@ from tabwright.problem import Problem
 from tabwright.runtime import checkpoint
 
 # The coefficients of rare indicators hardly move the objective, so it has to settle almost to the last digit.
-TOLERANCE = 1e-12
+TOLERANCE = 1e-15
 MAX_ITERATIONS = 10_000
 _VECTOR, _CHANCES = "__features", "__chances"
 
