@@ -1 +1 @@
-"""Training, cross-validating, tuning and explaining MLlib models."""
+"""Training, cross-validating, tuning and explaining boosted and logistic models."""

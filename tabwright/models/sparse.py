@@ -17,9 +17,9 @@ from tabwright.problem import Problem
 from tabwright.runtime import checkpoint
 
 # The coefficients of rare indicators hardly move the objective, so it has to settle almost to the last digit.
-TOLERANCE = 1e-15
+TOLERANCE = 1e-12
 MAX_ITERATIONS = 10_000
-_VECTOR, _CHANCES = "__features", "__chances"
+_VECTOR, _MARGINS = "__features", "__margins"
 
 
 @dataclass(eq=False)
@@ -47,7 +47,9 @@ class SparseLogisticModel(FeatureTransformer):
         if self.model is None:
             return df.withColumn(self.output, F.lit(self.constant))
         scored = self.model.transform(self.with_vectors(df))
-        return scored.withColumn(self.output, vector_to_array(F.col(_CHANCES))[1]).drop(_VECTOR, _CHANCES)
+        # MLlib's own probability is 1 less that of the other class, which rounds very small ones away.
+        chance = 1 / (1 + F.exp(-vector_to_array(F.col(_MARGINS))[1]))
+        return scored.withColumn(self.output, chance).drop(_VECTOR, _MARGINS)
 
 
 def fit_sparse_logistic(
@@ -69,7 +71,7 @@ def fit_sparse_logistic(
         return replace(unfitted, constant=labels.constant(problem))
     model = LogisticRegression(
         featuresCol=_VECTOR,
-        probabilityCol=_CHANCES,
+        rawPredictionCol=_MARGINS,
         family="binomial",
         regParam=1 / (inverse_penalty * labels.n_rows),
         standardization=False,
@@ -78,4 +80,4 @@ def fit_sparse_logistic(
     ).fit(rows)
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise ArithmeticError(f"the sparse logistic model has not converged after {MAX_ITERATIONS} steps")
-    return replace(unfitted, model=model.setRawPredictionCol("").setPredictionCol(""))
+    return replace(unfitted, model=model.setProbabilityCol("").setPredictionCol(""))
