@@ -11,8 +11,11 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_REST = r'(?:[^"]++|"")*+"'
+_FIELD = rf'(?:"{_QUOTED_REST}|[^",]*+)'
+# Here only a quote at the start of a field opens quotes. Any other, such as an inch mark, is text.
+_LENIENT_FIELD = rf'(?:"{_QUOTED_REST}|(?!")[^,]*+)'
+_CLOSED_FIELD = rf'(?:"{_QUOTED_REST}|(?!"))[^,]*+'
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -22,10 +25,20 @@ def split_line(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).otherwise(F.transform(written_fields(line), unquoted))
 
 
-def written_fields(line: Column) -> Column:
-    """The fields of a line with their quotes, or null if it has a stray or unclosed one."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), fields)
+def written_fields(line: Column, lenient: bool = False) -> Column:
+    """The fields of a line with their quotes, or null if it has a stray or unclosed one.
+
+    If ``lenient``, a quote within an unquoted field is no stray one, but part of the text.
+    """
+    field = _LENIENT_FIELD if lenient else _FIELD
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{field}(?:,{field})*+\z"), fields)
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of the line, reading leniently."""
+    first = f"{_QUOTED_REST}[^,]*+" if begins_in_quotes else _CLOSED_FIELD
+    return F.when(line.contains('"'), ~line.rlike(rf"\A{first}(?:,{_CLOSED_FIELD})*+\z")).otherwise(begins_in_quotes)
 
 
 def unquoted(field: Column) -> Column:

@@ -1,11 +1,13 @@
 """Reading CSV files in parallel although their quoted fields may hold line breaks.
 
-Whether a line starts a record depends on the number of quotes in all that comes before it. So every split of a file
-first counts its lines, its quotes, and the records that it would hold if it began outside or inside quotes. A running
-sum over the splits then settles which it is. Only the lines of records that span several are ever shuffled.
+Whether a line starts a record depends on all that comes before it. So every split of a file is first read both ways: as
+if it began outside quotes, and as if it began inside. A line or split either ends the same both ways, and so settles the
+question, or else keeps or flips the answer. A running sum of flips since the last split that settled it thus tells how
+each one really begins. Only the lines of records that span several are ever shuffled.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +16,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabwright.functions.columns import literal
-from tabwright.functions.csv_fields import BYTE_ORDER_MARK, checked, present, split_line, unquoted, written_fields
+from tabwright.functions.csv_fields import BYTE_ORDER_MARK, checked, ends_in_quotes, present, unquoted, written_fields
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import earlier_rows
 from tabwright.runtime import checkpoint
 
-# Stray quotes could join a large part of a file into one record. A longer one is taken for that, and is an error.
+# An unclosed quote could join a large part of a file into one record. A longer one than this is an error.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
 _SPLIT = ["file", "split"]
-# What the lines before a line add up to in its split: their number, their quotes, and the records that they begin.
-_SO_FAR = ("lines", "quotes", "records_if_outside", "records_if_inside")
+# A split is read in two ways. In each, a line may begin and end in quotes, and some records have begun before it.
+_WAYS = ("if_outside", "if_inside")
+_READING = {"is_inside": "boolean", "ends_inside": "boolean", "records": "long"}
 
 
 def load_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The records of CSV files with headers: ``file``, ``record_no`` and ``first_line``, both from 1, and the schema.
 
     Columns are found by their names in each file's header, which may follow a byte order mark. Quoted text is kept as
-    it is, even if empty or NA; unquoted tokens for a missing value become null. Blank lines are no records. A missing
-    column, a stray quote, a wrong number of fields or a malformed number fails the job.
+    it is, even if empty or NA; unquoted tokens for a missing value become null. A quote within an unquoted field
+    is text, and blank lines are no records. A missing column, an unclosed quote, text after a closing one, a wrong
+    number of fields or a malformed number fails the job.
     """
     fields = StructType.fromDDL(schema).fields
 
@@ -52,11 +56,12 @@ class CsvRecords:
     def __init__(self, spark: SparkSession, path: str):
         lines = _numbered_lines(spark, path)
         place = ["file", "record_no", "first_line"]
-        is_whole = F.expr("NOT is_inside AND NOT is_odd AND record_no > 0")
+        is_whole = F.expr("NOT is_inside AND NOT ends_inside AND record_no > 0")
         joined = _joined(checkpoint(lines.where(~is_whole).select(*place, "text")))
         records = lines.where(is_whole).select(*place, "text").union(joined.where("record_no > 0"))
         self._records = records.withColumn("text", _without_carriage_return(F.col("text")))
-        header = split_line(_without_carriage_return(F.ltrim(F.col("text"), F.lit(BYTE_ORDER_MARK))))
+        header = _without_carriage_return(F.ltrim(F.col("text"), F.lit(BYTE_ORDER_MARK)))
+        header = F.transform(written_fields(header, lenient=True), unquoted)
         self._headers = checkpoint(joined.where("record_no = 0").select("file", header.alias("header")))
 
     def first_header(self) -> list[str]:
@@ -74,7 +79,8 @@ class CsvRecords:
         fields = F.array(*[F.col("fields")[F.col("order")[slot]] for slot in range(len(names))])
         complaint = F.format_string("the record at line %d of %s is malformed", "first_line", "file")
         fields = F.when(F.array_size("fields") == F.col("width"), fields).otherwise(F.raise_error(complaint))
-        records = layouts.attach(self._records, ["file"], "inner").withColumn("fields", written_fields(F.col("text")))
+        records = layouts.attach(self._records, ["file"], "inner")
+        records = records.withColumn("fields", written_fields(F.col("text"), lenient=True))
         # A generator keeps later filters from being rewritten in terms of the text, which would split it again.
         return records.select("file", "record_no", "first_line", F.explode(F.array(fields)).alias("fields"))
 
@@ -86,53 +92,64 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start AS split",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_key",
         "value AS text",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS is_odd""",
         r"value NOT IN ('', '\r') AS is_filled",
     )
-    # Another scan might divide the files differently, so the counts are stored with the lines.
-    lines = checkpoint(_with_counts_so_far(lines))
+    endings = {name: ends_in_quotes(F.col("text"), name == "stays_open") for name in ("opens", "stays_open")}
+    # Another scan might divide the files differently, so the readings are stored with the lines.
+    lines = checkpoint(_with_readings(lines.withColumns(endings)))
     totals = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("n_lines"),
-        F.count_if("is_odd").alias("n_quotes"),
-        F.expr("array(count_if(is_filled AND quotes % 2 = 0), count_if(is_filled AND quotes % 2 = 1)) AS n_records"),
+        *[F.max_by(f"ends_inside_{way}", "lines").alias(name) for name, way in zip(endings, _WAYS, strict=True)],
+        F.array(*[F.expr(f"count_if(is_filled AND NOT is_inside_{way})") for way in _WAYS]).alias("n_records"),
     )
+    earlier = earlier_rows(["file"], ["split"])
 
     def before(value: str) -> Column:
-        return F.zeroifnull(F.sum(F.expr(value)).over(earlier_rows(["file"], ["split"])))
+        return F.zeroifnull(F.sum(F.expr(value)).over(earlier))
 
-    starts = totals.withColumn("parity", (before("n_quotes") % 2).cast("int")).select(
-        *_SPLIT, "parity", before("n_lines").alias("lines_before"), before("n_records[parity]").alias("records_before")
+    bygone = F.zeroifnull(F.max(F.expr("IF(opens = stays_open, flips, NULL)")).over(earlier))
+    totals = totals.withColumn("flips", before("int(opens)"))
+    starts = totals.withColumn("way", ((F.col("flips") - bygone) % 2).cast("int")).select(
+        *_SPLIT, "way", before("n_lines").alias("lines_before"), before("n_records[way]").alias("records_before")
     )
-    records = "records_before + IF(parity = 0, records_if_outside, records_if_inside)"
     return (
         SideTable.of(starts)
         .attach(lines, _SPLIT, "inner")
-        .withColumn("is_inside", F.expr("(parity + quotes) % 2 = 1"))
+        .withColumns({name: F.expr(f"IF(way = 0, {name}_if_outside, {name}_if_inside)") for name in _READING})
         .where("is_inside OR is_filled")
-        .selectExpr("*", f"{records} - int(is_inside) AS record_no", "lines_before + lines + 1 AS first_line")
+        .withColumn("record_no", F.expr("records_before + records - int(is_inside)"))
+        .withColumn("first_line", F.expr("lines_before + lines + 1"))
     )
 
 
-def _with_counts_so_far(all_lines: DataFrame) -> DataFrame:
-    """Add the columns ``_SO_FAR``. A task reads each of its splits in order, so this takes no sort."""
+def _with_readings(all_lines: DataFrame) -> DataFrame:
+    """Add the split's earlier ``lines``, and a ``_READING`` per way. Tasks read splits in order, so none is sorted."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, totals = None, None
+    def states(lines: pa.RecordBatch, first: bool) -> np.ndarray:
+        """Whether quotes are open before each line, and after the last."""
+        opens, stays_open = (lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open"))
+        flips = first + opens.cumsum()
+        bygone = np.maximum.accumulate(np.where(opens == stays_open, flips - opens, 0))
+        return np.append(first, (flips - bygone) % 2 == 1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, n_lines, reached = None, 0, []
         for batch in filter(len, batches):
             keys = batch["split_key"].to_numpy()
-            bounds = [0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(batch)]
-            for start, end in zip(bounds, bounds[1:], strict=False):
-                lines = batch[start:end]
+            for start, end in pairwise([0, *np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(batch)]):
                 if keys[start] != split:
-                    split, totals = keys[start], np.zeros((len(_SO_FAR), 1), np.int64)
-                is_odd, is_filled = (lines[name].to_numpy(zero_copy_only=False) for name in ("is_odd", "is_filled"))
-                is_even = (totals[1] + is_odd.cumsum() - is_odd) % 2 == 0
-                own = np.stack([np.ones_like(is_odd), is_odd, is_filled & is_even, is_filled & ~is_even])
-                running = totals + own.cumsum(axis=1)
-                totals = running[:, -1:]
-                yield pa.record_batch([*lines.columns, *(running - own)], [*lines.column_names, *_SO_FAR])
-
-    return all_lines.mapInArrow(counted, ", ".join([all_lines.schema.toDDL(), *(f"{name} long" for name in _SO_FAR)]))
+                    split, n_lines, reached = keys[start], 0, [(False, 0), (True, 0)]
+                lines, added = batch[start:end], [n_lines + np.arange(end - start)]
+                for way, (first, n_records) in enumerate(reached):
+                    is_inside = states(lines, first)
+                    begins = lines["is_filled"].to_numpy(zero_copy_only=False) & ~is_inside[:-1]
+                    added += [is_inside[:-1], is_inside[1:], n_records + begins.cumsum() - begins]
+                    reached[way] = is_inside[-1], n_records + begins.sum()
+                n_lines += len(lines)
+                yield pa.record_batch([*lines.columns, *added], [*lines.column_names, *types])
+
+    types = {"lines": "long"} | {f"{name}_{way}": kind for way in _WAYS for name, kind in _READING.items()}
+    return all_lines.mapInArrow(read, ", ".join([all_lines.schema.toDDL(), *map(" ".join, types.items())]))
 
 
 def _joined(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,23 @@ def test_records_and_their_places_equal_those_of_the_csv_module(spark, tmp_path,
     assert sorted(row[1:] for row in load_records(session, str(tmp_path), SCHEMA).collect()) == expected
 
 
+@pytest.mark.parametrize("split_bytes", [23, 150, 10**6])
+def test_quotes_within_unquoted_fields_are_text_as_in_the_csv_module(spark, tmp_path, split_bytes):
+    chance = random.Random(split_bytes)
+
+    def field():
+        if chance.random() < 0.5:
+            return "5" + "".join(chance.choices(['"', '""', " disk"], k=chance.randint(0, 3)))
+        return '"' + "".join(chance.choices(PIECES, k=chance.randint(0, 4))).replace('"', '""') + '"'
+
+    text = 'size",id,note\n' + "".join(f"{field()},{number},{field()}\n" for number in range(70))
+    (tmp_path / "parts.csv").write_bytes(text.encode())
+    _, *rows = csv.reader((line + "\n" for line in text.split("\n")[:-1]), strict=True)
+    loaded = load_records(divided(spark, split_bytes), str(tmp_path), f'`size"` string, {SCHEMA}')
+    expected = [(no, size, int(number), note) for no, (size, number, note) in enumerate(rows, 1)]
+    assert sorted(loaded.drop("file", "first_line").collect()) == expected
+
+
 def test_each_file_has_its_own_header_and_only_unquoted_tokens_are_missing(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,note\n1,NA\n\n"2","a\nb"\n,')
     (tmp_path / "b.csv").write_text('\nnote,id\n"",NA\n')
@@ -53,12 +70,12 @@ def test_each_file_has_its_own_header_and_only_unquoted_tokens_are_missing(spark
     ("content", "complaint"),
     [
         ("id,other\n1,a\n", "missing columns in .*: note"),
-        ('id,note\n1,a\n2,5" disk\n3,b\n', "record at line 3 of .* is malformed"),
+        ('id,note\n1,a\n2,"5" disk\n3,b\n', "record at line 3 of .* is malformed"),
         ("id,note\n1,a,b\n", "record at line 2 of .* is malformed"),
         ("id,note\none,a\n", "id is no bigint: one"),
         ('id,note\n1,"never closed\n' + "2,b\n" * 50, "quotes from line 2"),
     ],
-    ids=["column", "stray quote", "fields", "number", "unclosed quote"],
+    ids=["column", "text after quotes", "fields", "number", "unclosed quote"],
 )
 def test_a_malformed_file_fails_the_job(spark, tmp_path, monkeypatch, content, complaint):
     monkeypatch.setattr(quoted_csv, "MAX_RECORD_BYTES", 100)
