@@ -1,7 +1,7 @@
 """Cutting measures into numbered bins of equal frequency, of equal width or around natural clusters."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.features.base import FeatureEstimator, FeatureTransformer
+from tabwright.features.base import FeatureTransformer, MergeableEstimator
 from tabwright.features.cleaning import means_and_deviations
+from tabwright.features.folds import SharedRows
 from tabwright.functions.columns import column, long_form, require_choice
 from tabwright.functions.numeric import bin_index, finite
 from tabwright.operators.distributions import value_ranges
@@ -53,7 +54,7 @@ class BinModel(FeatureTransformer):
 
 
 @dataclass(eq=False)
-class Binner(FeatureEstimator):
+class Binner(MergeableEstimator):
     """Learn bins by the ``strategy`` quantile, uniform or kmeans. A constant column has the single bin 0.
 
     A quantile edge within ``min_width`` of the one before it is dropped, so ties can leave fewer bins.
@@ -70,8 +71,11 @@ class Binner(FeatureEstimator):
         if self.n_bins < 2:
             raise ValueError("at least two bins are needed")
 
+    def inputs(self, df: DataFrame) -> list[str]:
+        return self.usable(df, self.names)
+
     def learn(self, df: DataFrame) -> BinModel:
-        names, centres = self.usable(df, self.names), {}
+        names, centres = self.inputs(df), {}
         if self.strategy == "quantile" or not names:
             levels = [Fraction(index, self.n_bins) for index in range(self.n_bins + 1)]
             edges = {name: self._merged(found) for name, found in quantiles(df, dict.fromkeys(names, levels)).items()}
@@ -81,6 +85,16 @@ class Binner(FeatureEstimator):
             edges, centres = _cluster(df, names, self.n_bins)
         return BinModel({name: edges.get(name, []) for name in names}, centres)
 
+    def learn_folds(self, rows: SharedRows) -> dict[int, BinModel]:
+        names = self.inputs(rows.frame)
+        served, slots = rows.side_by_side(names)
+        joint = replace(self, names=served.columns).learn(served)
+
+        def of_fold(fold: int, found: Mapping[str, Sequence[float]]) -> dict[str, Sequence[float]]:
+            return {name: found[slots[fold, name]] for name in names if slots[fold, name] in found}
+
+        return {fold: BinModel(of_fold(fold, joint.edges), of_fold(fold, joint.centres)) for fold in rows.folds}
+
     def _merged(self, edges: Sequence[float]) -> list[float]:
         kept = [edge for before, edge in pairwise(edges) if edge - before > self.min_width]
         return [edges[0], *kept[:-1], edges[-1]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabwright.features.base import FeatureTransformer, MergeableEstimator
-from tabwright.features.folds import SERVES, SharedRows
+from tabwright.features.folds import SharedRows
 from tabwright.functions.numeric import clamp, finite, steady_deviation, steady_mean
 from tabwright.operators.quantiles import Level, exact_level, quantiles
 
@@ -86,10 +86,9 @@ class Clipper(MergeableEstimator):
 
     def learn_folds(self, rows: SharedRows) -> dict[int, ClipModel]:
         names = self.inputs(rows.frame)
-        slots = {(fold, name): f"values_{fold}_{index}" for fold in rows.folds for index, name in enumerate(names)}
-        served = [F.when(F.array_contains(SERVES, fold), finite(name)).alias(slots[fold, name]) for fold, name in slots]
+        served, slots = rows.side_by_side(names)
         levels = {slot: self.rules[name].levels for (_, name), slot in slots.items()}
-        found = quantiles(rows.frame.select(*served), levels, self.relative_error)
+        found = quantiles(served, levels, self.relative_error)
         return {
             fold: ClipModel({name: self.rules[name].bounds(found.get(slots[fold, name], ())) for name in names})
             for fold in rows.folds

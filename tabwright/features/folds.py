@@ -66,6 +66,12 @@ class SharedRows:
             .select("fold", *group, "n", "merged.counts", "merged.totals", "merged.means", "merged.deviations")
         )
 
+    def side_by_side(self, measures: Sequence[str]) -> tuple[DataFrame, dict[tuple[int, str], str]]:
+        """A column per fold and measure with the finite values of the rows that serve the fold, and those names."""
+        slots = {(fold, name): f"values_{fold}_{index}" for fold in self.folds for index, name in enumerate(measures)}
+        served = [F.when(F.array_contains(SERVES, fold), finite(name)).alias(slots[fold, name]) for fold, name in slots]
+        return self.frame.select(*served), slots
+
     def per_fold(self, rows: Sequence[Row]) -> dict[int, list[Row]]:
         """Collected statistics, sorted into their folds."""
         return {fold: [row for row in rows if row.fold == fold] for fold in self.folds}
