@@ -5,7 +5,8 @@ its patience runs out, and one that was interrupted or given a higher limit goes
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import count
@@ -22,11 +23,13 @@ from tabwright.functions.trees import Tree, forest_margins
 from tabwright.models.passes import Matrix, SharedPasses
 from tabwright.operators.value_histogram import ValueHistogram
 from tabwright.runtime import local_table
-from tabwright.sources.stored import KeyedTable
+from tabwright.sources.stored import StoredTable
 
 # Storing predictions takes a job of its own, so passes in between add the latest trees to the stored ones.
 PASSES_PER_STORE = 10
-PASSES_PER_SAVE = 200
+# A pass may take a moment or an hour, so saves go by the clock. Slow ones are spaced out to this share of the time.
+SECONDS_PER_SAVE = 120
+SAVING_SHARE = 0.05
 
 
 def bin_edges(rows: DataFrame, values: Sequence[Column], max_bins: int) -> list[list[float]]:
@@ -120,11 +123,16 @@ class Booster:
         return TreeModel(self.edges, self.recipe.start, self.recipe.is_logistic, self.trees[:best], self.curve[:stop])
 
 
-def boost(boosters: Sequence[Booster], progress_dir: str | None = None) -> list[TreeModel]:
+def boost(
+    boosters: Sequence[Booster], progress_dir: str | None = None, hand_over: Callable[[], Collection[Booster]] = tuple
+) -> list[TreeModel]:
     """Run all boosters to their ends.
 
     With a ``progress_dir`` they are saved there as they go, and begin with the rounds that an earlier call has saved
     for the same rows and settings. The round limit and the patience may differ from that call's.
+
+    Whenever it is time to save, ``hand_over`` may first put finished boosters to use. It returns all that it has no
+    further use for, and those are not saved.
     """
     if not boosters:
         return []
@@ -133,10 +141,14 @@ def boost(boosters: Sequence[Booster], progress_dir: str | None = None) -> list[
         saved = _SavedRounds(spark, progress_dir, boosters, passes) if progress_dir else None
         if saved:
             saved.restore()
+        save_at = time.monotonic() + SECONDS_PER_SAVE
         for n_passes in count():
             going = {fit: booster for fit, booster in enumerate(boosters) if not booster.is_done}
-            if saved and (n_passes % PASSES_PER_SAVE == 0 or not going):
-                saved.update()
+            if (paused_at := time.monotonic()) >= save_at or not going:
+                spent = hand_over()
+                if saved:
+                    saved.update(spent)
+                save_at = paused_at + max(SECONDS_PER_SAVE, (time.monotonic() - paused_at) / SAVING_SHARE)
             if not going:
                 return [booster.model() for booster in boosters]
             if n_passes % PASSES_PER_STORE == 0 and any(booster.trees for booster in going.values()):
@@ -149,12 +161,15 @@ def boost(boosters: Sequence[Booster], progress_dir: str | None = None) -> list[
 
 
 class _SavedRounds:
-    """A table of the furthest state of every fit, under a digest of its rows and its recipe."""
+    """The progress of every fit, under a digest of its rows and its recipe.
+
+    A save leaves out the trees of the ``n_earlier`` rounds that were saved before, so late ones cost no more.
+    """
 
-    _SCHEMA = "fit string, n_rounds int, trees array<binary>, drafts array<binary>, curve array<array<double>>"
+    _SCHEMA = "fit string, n_earlier int, trees array<binary>, drafts array<binary>, curve array<array<double>>"
 
     def __init__(self, spark: SparkSession, path: str, boosters: Sequence[Booster], passes: SharedPasses):
-        self.table = KeyedTable(spark, path, ["fit"], ["n_rounds"])
+        self.table = StoredTable(spark, path)
         recipes = {fit: booster.recipe for fit, booster in enumerate(boosters)}
         seen = passes.run(recipes, lambda block, *_: [block_digest(block)], lambda sums, _: sums[0].item())
         self.names = {
@@ -165,16 +180,20 @@ class _SavedRounds:
 
     def restore(self) -> None:
         rows = self.table.read().where(F.col("fit").isin(*self.n_saved)).collect() if self.table.exists() else []
-        for row in rows:
-            self.n_saved[row.fit] = row.n_rounds
-            for booster in (booster for booster, name in self.names.items() if name == row.fit):
-                booster.trees, booster.drafts, booster.curve = list(row.trees), row.drafts, list(row.curve)
+        trees, latest = {name: [] for name in self.n_saved}, {}
+        # Runs that overlap in time save some rounds twice, but always with the same trees.
+        for row in sorted(rows, key=lambda row: (len(row.curve), row.n_earlier + len(row.trees))):
+            trees[row.fit][row.n_earlier :], latest[row.fit] = row.trees, row
+        for booster, name in self.names.items():
+            if row := latest.get(name):
+                booster.trees, booster.drafts, booster.curve = list(trees[name]), row.drafts, list(row.curve)
+                self.n_saved[name] = len(row.curve)
 
-    def update(self) -> None:
-        rows = {}
+    def update(self, spent: Collection[Booster]) -> None:
+        rows = []
         for booster, name in self.names.items():
-            if len(booster.curve) > self.n_saved[name]:
+            if booster not in spent and len(booster.curve) > (n_earlier := self.n_saved[name]):
                 self.n_saved[name] = len(booster.curve)
-                rows[name] = (name, len(booster.curve), booster.trees, booster.drafts, booster.curve)
+                rows.append((name, n_earlier, booster.trees[n_earlier:], booster.drafts, booster.curve))
         if rows:
-            self.table.append(local_table(self.table.spark, rows.values(), self._SCHEMA))
+            self.table.append(local_table(self.table.spark, rows, self._SCHEMA))

@@ -55,6 +55,9 @@ class NewtonFit:
             raise ArithmeticError(f"a logistic model has not converged after {self.n_passes} passes")
         self.guess = self.guess._replace(coefficients=coefficients)
 
+    def model(self) -> LinearModel:
+        return self.best
+
 
 def minimise(fits: Sequence[NewtonFit]) -> list[LinearModel]:
     """Bring all fits to their minima, in as many Spark jobs as the slowest of them needs steps."""
@@ -63,4 +66,4 @@ def minimise(fits: Sequence[NewtonFit]) -> list[LinearModel]:
             while guesses := {index: fit.guess for index, fit in enumerate(fits) if not fit.is_done}:
                 for index, outcome in passes.run(guesses, block_derivatives, newton_step).items():
                     fits[index].take(*outcome)
-    return [fit.best for fit in fits]
+    return [fit.model() for fit in fits]

@@ -1,7 +1,7 @@
 """Fitting feature stages and any number of models, on one set of labelled rows or on several at once."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from itertools import chain
@@ -221,22 +221,37 @@ class TrainingSet:
 
 
 def fit_together[K](
-    sets: Mapping[K, TrainingSet], specs: Mapping[str, ModelSpec], progress_dir: str | None = None
+    sets: Mapping[K, TrainingSet],
+    specs: Mapping[str, ModelSpec],
+    progress_dir: str | None = None,
+    on_finished: Callable[[dict[K, Trained]], None] | None = None,
 ) -> dict[K, Trained]:
     """Fit every model on every set, in passes that they all share. Each predicts into a column of its name.
 
     Boosted models keep their rounds in ``progress_dir``, if given, and take up those that they find there.
+    ``on_finished`` gets every model once, soon after it has ended on all sets and while others may still be going.
+    It must store what it needs of them, as their last rounds are not saved.
     """
     learnable = [key for key, own in sets.items() if own.is_learnable]
-    learners = {(key, name): sets[key].learner(spec) for key in learnable for name, spec in specs.items()}
-    boosters = {fit: learner for fit, learner in learners.items() if isinstance(learner, Booster)}
-    linear = {fit: learner for fit, learner in learners.items() if fit not in boosters}
-    fitted = [*boost(list(boosters.values()), progress_dir), *minimise(list(linear.values()))]
-    models = dict(zip([*boosters, *linear], fitted, strict=True))
-    return {
-        key: Trained(own.preparation, [own.predictor(name, specs[name], models.get((key, name))) for name in specs])
-        for key, own in sets.items()
-    }
+    learners = {name: {key: sets[key].learner(spec) for key in learnable} for name, spec in specs.items()}
+    waiting, spent = dict(learners), set()
+
+    def trained(key: K, names: Iterable[str]) -> Trained:
+        own, models = sets[key], {name: learners[name][key].model() if key in learnable else None for name in names}
+        return Trained(own.preparation, [own.predictor(name, specs[name], model) for name, model in models.items()])
+
+    def hand_over() -> set[Booster | NewtonFit]:
+        finished = [name for name, own in waiting.items() if all(learner.is_done for learner in own.values())]
+        if on_finished and finished:
+            on_finished({key: trained(key, finished) for key in sets})
+            spent.update(*(waiting.pop(name).values() for name in finished))
+        return spent
+
+    every = [own[key] for key in learnable for own in learners.values()]
+    minimise([learner for learner in every if isinstance(learner, NewtonFit)])
+    boost([learner for learner in every if isinstance(learner, Booster)], progress_dir, hand_over)
+    hand_over()
+    return {key: trained(key, specs) for key in sets}
 
 
 def train(

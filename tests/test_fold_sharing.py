@@ -73,21 +73,29 @@ def test_a_fold_that_holds_all_rows_learns_from_none(spark):
     assert_equal_to_separate_fits(awkward_rows(spark, 1).dropna(subset="fold"), [CLIPPING, Router(STATISTICS)], [1])
 
 
-def test_ten_folds_read_as_many_rows_as_three(spark):
-    def rows_read(n_folds):
-        counter, rows = spark.sparkContext.accumulator(0), awkward_rows(spark, n_folds).coalesce(1)
+def rows_read(spark, stages, n_folds):
+    counter, rows = spark.sparkContext.accumulator(0), awkward_rows(spark, n_folds).coalesce(1)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    rows = rows.withColumnRenamed(KIND, "kind")
+    fit_without_each_fold(stages, rows.mapInArrow(counted, rows.schema), range(1, n_folds + 1))
+    return counter.value
 
-        def counted(batches):
-            for batch in batches:
-                counter.add(len(batch))
-                yield batch
 
-        stages = [MeanImputer(["x"]), Router([GroupMeanEncoder(["kind"], ["x"]), OneHotEncoder(["kind"])])]
-        rows = rows.withColumnRenamed(KIND, "kind")
-        fit_without_each_fold(stages, rows.mapInArrow(counted, rows.schema), range(1, n_folds + 1))
-        return counter.value
+def test_ten_folds_read_as_many_rows_as_three(spark):
+    stages = [MeanImputer(["x"]), Router([GroupMeanEncoder(["kind"], ["x"]), OneHotEncoder(["kind"])])]
+    assert rows_read(spark, stages, 3) == rows_read(spark, stages, 10) == 3 * 60
+
 
-    assert rows_read(3) == rows_read(10) == 3 * 60
+@pytest.mark.parametrize(("strategy", "n_scans"), [("uniform", 1), ("quantile", 2), ("kmeans", 3)])
+def test_the_bins_of_all_folds_are_learned_in_the_scans_of_one(spark, strategy, n_scans):
+    stages = [Binner(["x", "flat", "empty", "y"], strategy=strategy)]
+    assert_equal_to_separate_fits(awkward_rows(spark, 3), stages, [1, 3])
+    assert rows_read(spark, stages, 10) == n_scans * 60
 
 
 def test_a_folds_own_values_never_reach_its_statistics(spark):
@@ -127,11 +135,11 @@ def test_an_interrupted_search_repeats_no_trial_and_changes_reuse_none(spark, tm
     rows, log, fitted = planted(spark, REGRESSION).drop(KIND), TrialLog(spark, str(tmp_path)), []
     tuning, fit_together = Tuning(n_trials=5, n_folds=2, wave_size=2), search.fit_together
 
-    def fit_or_crash(sets, specs):
+    def fit_or_crash(sets, specs, *others):
         if len(fitted) == 2 and crashes:
             raise crashes.pop()
         fitted.extend(specs)
-        return fit_together(sets, specs)
+        return fit_together(sets, specs, *others)
 
     def run(rows=rows, stages=(), spec=SMALL, tuning=tuning, log=log):
         return tune(rows, REGRESSION, stages, {"m": spec}, {"m": {"learning_rate": Uniform(0.1, 1)}}, tuning, log)["m"]
