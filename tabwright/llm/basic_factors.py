@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tabwright.llm.arrays import run_heads
+from tabwright.llm.arrays import offsets_of, run_heads
 
 _UNIQUE = -1
 
@@ -34,14 +34,19 @@ class BasicFactors:
     def runs(self, min_exponent: int, min_length: int) -> np.ndarray:
         """Start, length and smallest period of every maximal run, as three lines sorted by start and period.
 
-        A run has ``min_length`` symbols and ``min_exponent`` periods at least, and the latter must be 3 or more.
+        A run has ``min_length`` symbols and ``min_exponent`` periods at least, and the latter must be 2 or more.
         """
-        proposed = [self._proposals(level, min_exponent - 2) for level in range(len(self.names))]
+        proposed = [
+            self._proposals(level, min_exponent - 2) if min_exponent > 2 else self._square_proposals(level)
+            for level in range(len(self.names))
+        ]
         places, periods = np.concatenate([np.empty((2, 0), np.int64), *proposed], axis=1)
         starts = places - self._agreement(places, periods, backwards=True)
         lengths = places + periods + self._agreement(places, periods, backwards=False) - starts
         is_run = lengths >= np.maximum(min_exponent * periods, min_length)
-        return np.unique(np.stack([starts, periods, lengths])[:, is_run], axis=1)[[0, 2, 1]]
+        runs = np.unique(np.stack([starts, lengths, periods])[:, is_run], axis=1)
+        # Multiples of a period give the same stretch. Of two runs with one start, the longer has the longer period.
+        return runs[:, run_heads(runs[0]) | run_heads(runs[1])]
 
     def _proposals(self, level: int, n_steps: int) -> np.ndarray:
         """Places and periods from the progressions of ``n_steps`` equal steps of up to twice the factors' length.
@@ -52,10 +57,23 @@ class BasicFactors:
         (places, steps), length = self.successors[level], 1 << level
         sizes = np.diff(np.flatnonzero(run_heads(steps)), append=len(steps))
         is_proposed = np.repeat(sizes >= n_steps, sizes) & (steps > (length if level else 0)) & (steps <= 2 * length)
-        proposals = np.stack([places[is_proposed], steps[is_proposed]])
-        proposals = proposals[:, proposals[0].argsort()]
-        # Neighbours that propose the same period would extend to the same run.
-        return proposals[:, run_heads(proposals[0] - np.arange(proposals.shape[1])) | run_heads(proposals[1])]
+        return _thinned(places[is_proposed], steps[is_proposed])
+
+    def _square_proposals(self, level: int) -> np.ndarray:
+        """Places and periods from both ends of the progression that a factor's occurrences form one to two lengths on.
+
+        In just two periods, every factor may recur sooner than the run does. But the factor's own period then breaks
+        off within the run, which leaves the occurrence a whole period on without a neighbour on one side.
+        """
+        (places, steps), length = self.successors[level], 1 << level
+        is_near = (steps > 0) & (steps <= 2 * length)
+        # All occurrences on one line, on which those of different factors are out of each other's reach.
+        line = offsets_of(np.where(is_near, steps, 2 * length + 1))
+        places, here, too_near = places[is_near], line[:-1][is_near], length if level else 0
+        ends = np.searchsorted(line, here + too_near, "right"), np.searchsorted(line, here + 2 * length, "right") - 1
+        periods = line[np.stack(ends)] - here
+        fits = (periods > too_near) & (periods <= 2 * length)
+        return np.hstack([_thinned(places[own], proposed[own]) for proposed, own in zip(periods, fits, strict=True)])
 
     def _agreement(self, places: np.ndarray, distances: np.ndarray, backwards: bool) -> np.ndarray:
         """For how many symbols from each place on, or before it, the sequence equals itself that far ahead."""
@@ -64,3 +82,9 @@ class BasicFactors:
             here = np.maximum(places - agreed - (1 << level), -1) if backwards else places + agreed
             agreed += ((names[here] != _UNIQUE) & (names[here] == names[here + distances])) << level
         return agreed
+
+
+def _thinned(places: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """One proposal for all neighbours that propose the same period, since they would extend to the same run."""
+    proposals = np.stack([places, periods])[:, places.argsort()]
+    return proposals[:, run_heads(proposals[0] - np.arange(proposals.shape[1])) | run_heads(proposals[1])]

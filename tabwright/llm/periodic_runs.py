@@ -23,7 +23,7 @@ RUNS = "array<struct<start: long, length: long, period: long>>"
 def collapse_runs(documents: DataFrame, min_repeats: int = 4, min_words: int = 6, text_col: str = "text") -> DataFrame:
     """Cut every run of a text down to its first period: a word goes if any run has it later than that.
 
-    A run is a stretch of at least ``min_words`` words and ``min_repeats`` (3 or more) times its smallest period, which
+    A run is a stretch of at least ``min_words`` words and ``min_repeats`` (2 or more) times its smallest period, which
     no neighbouring word continues. Words are separated by ASCII white space and compared exactly.
 
     Replaces the text, which keeps its spacing, and adds or replaces ``n_words``, ``n_dropped`` and ``runs``: the
@@ -32,8 +32,8 @@ def collapse_runs(documents: DataFrame, min_repeats: int = 4, min_words: int = 6
     stays empty. Null and empty texts have no runs and stay as they are. A text of n words is read whole, in memory of
     the order n times the logarithm of its longest repeat.
     """
-    if min_repeats < 3:
-        raise ValueError("min_repeats must be 3 or more")
+    if min_repeats < 2:
+        raise ValueError("min_repeats must be 2 or more")
     name, text = unused_name(documents, "runs"), column(text_col).cast("string")
     found = documents.withColumn(name, _findings(text, min_repeats, min_words))
     collapsed = found.withColumn(text_col, F.coalesce(F.col(name)["changed_text"], text))
