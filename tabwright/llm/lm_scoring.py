@@ -10,11 +10,13 @@ counts of their words from a ``census``. A Baum-Welch iteration is then one scan
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import column
@@ -24,7 +26,7 @@ from tabwright.llm.hmm import HiddenMarkovModel
 from tabwright.llm.words import SPACED_FOLDED, Words
 from tabwright.operators.joins import SideTable
 from tabwright.operators.ordering import with_place
-from tabwright.runtime import checkpoint
+from tabwright.runtime import checkpoint, local_table
 
 # Every word, and an unknown one, counts this much more than it was seen.
 SMOOTHING = 0.5
@@ -32,20 +34,75 @@ SMOOTHING = 0.5
 FREQUENT_SHARE = 1 / 50_000
 FREQUENT_COUNT = 5
 SPELLING_CLASSES = 2048
+# A stored vocabulary joins a census in shards of this many Arrow batches.
+VOCABULARY_BATCHES = 20
 
 # A shard numbers its distinct words. It has a number per token, and the other packed arrays have an entry per word.
 _SHARD = "doc_ids array<long>, learned array<boolean>, lengths array<long>, tokens binary, spellings binary"
 
 
+@dataclass(frozen=True)
+class _Symbols:
+    """The spelling classes, followed by the frequent words in the order of their fingerprints, ``keys``.
+
+    Each has its number of words, an unknown one included for a class, and their smoothed counts together as its mass.
+    """
+
+    n_classes: int
+    keys: np.ndarray
+    n_words: np.ndarray | None = None
+    masses: np.ndarray | None = None
+
+    def per_word(self, row: pa.StructScalar) -> np.ndarray:
+        symbols = _unpack(row["spellings"], np.uint16).astype(np.int32)
+        symbols[_listed(row["frequent"])] = self.n_classes + np.searchsorted(self.keys, _listed(row["frequent_keys"]))
+        return symbols
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """All that training has found, with which other corpora are scored as if they had been held out from it.
+
+    ``vocabulary`` has the ``fingerprint`` and the count ``n`` of every training word, and is never collected.
+    """
+
+    vocabulary: DataFrame
+    symbols: _Symbols
+    states: HiddenMarkovModel
+    unigram_mass: float
+
+    def score(self, documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """The rows that ``score_documents`` gives for documents that it does not learn from, odd ones included."""
+        texts = _tokenised(_texts(documents, F.lit(False), id_col, text_col))
+        shards, _ = _with_corpus_counts(texts.unionByName(_word_shards(self.vocabulary), allowMissingColumns=True))
+        return _scores(shards.where("tokens IS NOT NULL"), self.symbols, self.states, self.unigram_mass)
+
+    def save(self, path: str) -> None:
+        """Write two Parquet tables into a folder that holds no model yet."""
+        arrays = {"n_words": self.symbols.n_words, "masses": self.symbols.masses, **vars(self.states)}
+        row = self.symbols.keys.tolist(), self.unigram_mass, *(own.ravel().tolist() for own in arrays.values())
+        schema = ", ".join(["keys array<long>", "unigram_mass double", *(f"{name} array<double>" for name in arrays)])
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
+        local_table(self.vocabulary.sparkSession, [row], schema).write.parquet(f"{path}/parameters")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        keys, unigram_mass, *arrays = spark.read.parquet(f"{path}/parameters").first()
+        n_words, masses, start, *matrices = map(np.array, arrays)
+        symbols = _Symbols(len(masses) - len(keys), np.array(keys, np.int64), n_words, masses)
+        states = HiddenMarkovModel(start, *(matrix.reshape(-1, len(start)) for matrix in matrices))
+        return cls(spark.read.parquet(f"{path}/vocabulary"), symbols, states, unigram_mass)
+
+
 @dataclass(frozen=True)
 class ScoredCorpus:
-    """The scored ``rows``, the ``model`` of the symbols, and the training tokens' number and distinct number.
+    """The scored ``rows``, the ``model`` that scored them, and the training tokens' number and distinct number.
 
     ``history`` has the log10 likelihood of the training symbols before each iteration.
     """
 
     rows: DataFrame
-    model: HiddenMarkovModel
+    model: LanguageModel
     n_tokens: int
     n_distinct: int
     history: list[float]
@@ -74,8 +131,8 @@ def score_documents(
     if n_states < 1:
         raise ValueError("the model needs a state at least")
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
-    texts = documents.select(column(id_col).cast("long"), learned, column(text_col).cast("string"))
-    shards, n_tokens = _with_corpus_counts(_tokenised(texts.toDF("id", "learned", "text")))
+    tokenised = _tokenised(_texts(documents, learned, id_col, text_col))
+    shards, n_tokens = _with_corpus_counts(tokenised)
     symbols = _symbols_of(shards)
     model, history = HiddenMarkovModel.initial(symbols.masses, n_states, seed), []
     prior = np.concatenate([np.ones(1 + n_states), symbols.n_words])[:, None] * SMOOTHING / n_states
@@ -84,8 +141,13 @@ def score_documents(
         model = HiddenMarkovModel.of_counts(counts + prior)
         history.append(likelihood)
     n_distinct = round(symbols.n_words.sum()) - symbols.n_classes
-    rows = _scores(shards, symbols, model, n_tokens + SMOOTHING * (n_distinct + 1))
-    return ScoredCorpus(rows, model, n_tokens, n_distinct, history)
+    trained = LanguageModel(_vocabulary(tokenised), symbols, model, n_tokens + SMOOTHING * (n_distinct + 1))
+    return ScoredCorpus(_scores(shards, symbols, model, trained.unigram_mass), trained, n_tokens, n_distinct, history)
+
+
+def _texts(documents: DataFrame, learned: Column, id_col: str, text_col: str) -> DataFrame:
+    texts = documents.select(column(id_col).cast("long"), learned, column(text_col).cast("string"))
+    return texts.toDF("id", "learned", "text")
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
@@ -120,6 +182,29 @@ def _spelling_classes(words: Words) -> np.ndarray:
     return (((ending << 8 | letters[words.starts]) * np.uint32(0x9E3779B1) >> 16) % SPELLING_CLASSES).astype(np.uint16)
 
 
+def _vocabulary(shards: DataFrame) -> DataFrame:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, counts = _unpack(row["fingerprints"], np.int64), _unpack(row["counts"], np.int64)
+            yield pa.record_batch({"fingerprint": keys[counts > 0], "n": counts[counts > 0]})
+
+    per_shard = shards.select("fingerprints", "counts").mapInArrow(words, "fingerprint long, n long")
+    return per_shard.groupBy("fingerprint").agg(F.sum("n").alias("n"))
+
+
+def _word_shards(vocabulary: DataFrame) -> DataFrame:
+    """Stored shards that have no texts, and only bring the counts of a vocabulary to a census."""
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(pa.Table.from_batches, batched(filter(len, batches), VOCABULARY_BATCHES)):
+            keys, counts = words["fingerprint"].to_numpy().view(np.uint64), words["n"].to_numpy()
+            packed = [[_pack(own[keys.argsort()])] for own in (keys, counts)]
+            yield pa.record_batch([*packed, [counts.sum()]], ["fingerprints", "counts", "n"])
+
+    made = vocabulary.mapInArrow(shards, "fingerprints binary, counts binary, n long")
+    return checkpoint(made.withColumn("key", -1 - F.monotonically_increasing_id()))
+
+
 def _with_corpus_counts(shards: DataFrame) -> tuple[DataFrame, int]:
     """The shards with their words' ``totals`` and the keys of only the frequent words, and the number of tokens."""
     numbers = SideTable.of(with_place(shards.select("key", "n"), [], ["key"]).withColumn("shard", F.col("place") - 1))
@@ -146,24 +231,6 @@ def _with_corpus_counts(shards: DataFrame) -> tuple[DataFrame, int]:
     return checkpoint(shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(take_in, schema)), n_tokens
 
 
-@dataclass(frozen=True)
-class _Symbols:
-    """The spelling classes, followed by the frequent words in the order of their fingerprints, ``keys``.
-
-    Each has its number of words, an unknown one included for a class, and their smoothed counts together as its mass.
-    """
-
-    n_classes: int
-    keys: np.ndarray
-    n_words: np.ndarray | None = None
-    masses: np.ndarray | None = None
-
-    def per_word(self, row: pa.StructScalar) -> np.ndarray:
-        symbols = _unpack(row["spellings"], np.uint16).astype(np.int32)
-        symbols[_listed(row["frequent"])] = self.n_classes + np.searchsorted(self.keys, _listed(row["frequent_keys"]))
-        return symbols
-
-
 def _symbols_of(shards: DataFrame) -> _Symbols:
     keys = np.sort(shards.select(F.explode("frequent_keys")).distinct().toArrow()[0].to_numpy())
     symbols, size = _Symbols(SPELLING_CLASSES, keys), SPELLING_CLASSES + len(keys)
