@@ -2,8 +2,8 @@
 
 An assistant's message holds calls as ``<tool_call>{"id", "name", "arguments", "depends_on"}</tool_call>``, and one of
 the role ``tool`` holds results as ``<tool_response>{"id", "content"}</tool_response>``. A conversation is never
-gathered in one place: messages are taken apart one by one, and calls meet their results by identifier. Where one
-identifier, or the lack of one, is very common, its events are salted.
+gathered in one place: messages are taken apart one by one, and calls meet their results by identifier. Events
+without an identifier skip that join, and those of a very common one are salted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -136,6 +136,12 @@ def _first(events: DataFrame, name: str) -> DataFrame:
     return events.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("place").alias(name))
 
 
+def _linked(events: DataFrame, links: SideTable) -> DataFrame:
+    """The events with the ``first_call`` and ``first_result`` of their identifier, if they have one."""
+    has_id = F.col("key").isNotNull()
+    return links.attach(events.where(has_id), ["key"]).unionByName(events.where(~has_id), allowMissingColumns=True)
+
+
 def _text_events(messages: DataFrame) -> DataFrame:
     def without_blocks(role: str) -> Column:
         tag, pattern = _ROLE_TAGS[role]
@@ -157,7 +163,7 @@ def _call_events(calls: DataFrame, links: SideTable, tools: DataFrame) -> DataFr
     schema = F.coalesce(F.min("parameters"), F.lit("{}")).alias("schema")
     schemas = tools.where(F.col("name").isNotNull()).groupBy("name").agg(schema)
 
-    linked = links.attach(calls, ["key"]).withColumn("call", F.struct("conv_id", "place"))
+    linked = _linked(calls, links).withColumn("call", F.struct("conv_id", "place"))
     linked = SideTable.of(schemas).attach(linked.join(unmet.distinct(), "call", "left"), ["name"], row_keys=calls)
     linked = linked.withColumns({"arguments": F.try_parse_json("arguments"), "rules": F.try_parse_json("schema")})
     is_malformed = F.col("raw").isNotNull()
@@ -195,7 +201,7 @@ def _result_events(results: DataFrame, links: SideTable) -> DataFrame:
     )
     moved = F.when(is_first & call.isNotNull(), call.withField("step", call["step"] + 1)).otherwise(place)
     fields = {"content": F.try_parse_json("content"), "id": F.col("id"), "raw": F.col("raw"), "role": F.lit("tool")}
-    return _events(links.attach(results, ["key"]), "tool_result", moved, problems, **fields)
+    return _events(_linked(results, links), "tool_result", moved, problems, **fields)
 
 
 def _events(rows: DataFrame, kind: str, place: Column, problems: Column, **fields: Column) -> DataFrame:

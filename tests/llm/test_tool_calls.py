@@ -285,3 +285,12 @@ def test_random_chats_equal_a_plain_linker_and_calls_without_ids_spread_over_tas
         found = [(row.type, row.call_id, row.problems) for row in events if row.conv_id == conv_id]
         assert found == list(plainly_linked(turns, schema))
     assert max(Counter(row.task for row in events if row.conv_id == -1).values()) < 0.6 * 900
+
+
+def test_results_without_ids_stay_in_their_tasks(spark, as_if_huge):
+    rows = [(1, turn, "tool", result(None)) for turn in range(200)] + [(1, 200, "tool", result("a"))]
+    linked = link_tool_calls(local_table(spark, rows, MESSAGES), local_table(spark, [], TOOLS))
+    events = linked.select("call_id", F.spark_partition_id().alias("task")).collect()
+    tasks = Counter(row.task for row in events if row.call_id is None)
+    assert (tasks.total(), len(tasks)) == (200, 8)
+    assert [row.task in tasks for row in events if row.call_id] == [False]
