@@ -47,25 +47,14 @@ class PrefixTrie:
     def end_digests(self) -> DataFrame:
         """Per ``node`` at which conversations end, the SHA-256 of their ascending, comma-joined ids as ``ends_sha256``.
 
-        The ids are sorted and written out in parallel. Only the hashing is sequential, and it holds a piece at a time.
+        No task holds more than ``PIECE_IDS`` of a node's ids at a time.
         """
-
-        def digests(pieces: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, str]]:
-            for node, own in groupby(pieces, itemgetter(0)):
-                digest = hashlib.sha256(next(own)[1])
-                for _, piece in own:
-                    digest.update(b"," + piece)
-                yield node, digest.hexdigest()
-
-        def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = (piece for batch in batches for piece in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
-            for rows in batched(digests(pieces), 10_000):
-                yield pa.record_batch(list(map(list, zip(*rows))), ["node", "ends_sha256"])
-
-        placed = with_place(self.ends, ["node"], ["conv_id"]).withColumn("piece", F.expr(f"place DIV {PIECE_IDS}"))
-        ids = F.array_join(F.sort_array(F.collect_list("conv_id")), ",").cast("binary").alias("ids")
-        in_order = placed.groupBy("node", "piece").agg(ids).repartition("node").sortWithinPartitions("node", "piece")
-        return in_order.mapInArrow(hashed, "node binary, ends_sha256 string")
+        crowded = SideTable.of(self.ends.groupBy("node").count().where(F.col("count") > PIECE_IDS).select("node"))
+        others = crowded.attach(self.ends, ["node"], "left_anti")
+        digests = others.groupBy("node").agg(F.sha2(_id_list(), 256).alias("ends_sha256"))
+        if crowded.is_empty:
+            return digests
+        return digests.union(_streamed_digests(crowded.attach(self.ends, ["node"], "left_semi")))
 
 
 def conversation_trie(conversations: DataFrame, band_height: int = BAND_HEIGHT) -> PrefixTrie:
@@ -135,3 +124,28 @@ def _messages(conversations: DataFrame) -> DataFrame:
 
 def _key(sums: Iterable[Column]) -> Column:
     return F.unhex(F.md5(F.concat_ws(",", *sums)))
+
+
+def _id_list() -> Column:
+    return F.array_join(F.sort_array(F.collect_list("conv_id")), ",").cast("binary")
+
+
+def _streamed_digests(ends: DataFrame) -> DataFrame:
+    """The ids are sorted and written out in parallel. Only the hashing is sequential, a piece at a time."""
+
+    def digests(pieces: Iterable[tuple[bytes, bytes]]) -> Iterator[tuple[bytes, str]]:
+        for node, own in groupby(pieces, itemgetter(0)):
+            digest = hashlib.sha256(next(own)[1])
+            for _, piece in own:
+                digest.update(b"," + piece)
+            yield node, digest.hexdigest()
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in zip(batch["node"].to_pylist(), batch["ids"].to_pylist()))
+        for rows in batched(digests(pieces), 10_000):
+            yield pa.record_batch(list(map(list, zip(*rows))), ["node", "ends_sha256"])
+
+    placed = with_place(ends, ["node"], ["conv_id"]).withColumn("piece", F.expr(f"place DIV {PIECE_IDS}"))
+    pieces = placed.groupBy("node", "piece").agg(_id_list().alias("ids"))
+    in_order = pieces.repartition("node").sortWithinPartitions("node", "piece")
+    return in_order.mapInArrow(hashed, "node binary, ends_sha256 string")
