@@ -18,12 +18,14 @@ import numpy as np
 from pyspark import cloudpickle
 
 from tabwright.functions.logistic import log_losses, sigmoid
-from tabwright.functions.trees import CLOSED, OPEN, Tree, bin_counts, binned, with_trees
+from tabwright.functions.trees import CLOSED, OPEN, Tree, bin_counts, binned, picked, with_trees
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Neighbouring features, such as the indicators of one column, are counted as one while they show this few patterns.
 BUNDLE_PATTERNS = 48
+# Bundles share a joint table while it has this many rows per cell. With fewer, its margins cost more than a sweep.
+ROWS_PER_CELL = 2
 
 
 class Recipe(NamedTuple):
@@ -59,14 +61,29 @@ class Step(NamedTuple):
     drafts: list[bytes]
 
 
+class Bundle(NamedTuple):
+    """Neighbouring ``features`` as one code per row, with a matrix from codes to their bins unless these are equal."""
+
+    features: slice
+    codes: np.ndarray
+    first_code: int
+    n_codes: int
+    to_bins: np.ndarray | None
+
+    @property
+    def span(self) -> slice:
+        """Where its codes are among those of all bundles."""
+        return slice(self.first_code, self.first_code + self.n_codes)
+
+
 class Block(NamedTuple):
-    """Binned rows, the watched ones last. A bundle is a code per row, and a matrix from codes to bins unless equal."""
+    """Binned rows, the watched ones last."""
 
     keys: np.ndarray
     labels: np.ndarray
     n_watched: int
     bins: np.ndarray
-    bundles: list[tuple[np.ndarray, int, np.ndarray | None]]
+    bundles: list[Bundle]
 
 
 def binned_block(
@@ -77,8 +94,8 @@ def binned_block(
     return Block(keys[order], labels[order], int(watched.sum()), bins, list(_bundles(bins, bin_counts(edges))))
 
 
-def _bundles(bins: np.ndarray, widths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray | None]]:
-    first = 0
+def _bundles(bins: np.ndarray, widths: np.ndarray) -> Iterator[Bundle]:
+    first = first_code = 0
     while first < len(widths):
         end, codes, examples = first + 1, bins[first], None
         while end < len(widths) and widths[first : end + 1].max() <= BUNDLE_PATTERNS:
@@ -87,12 +104,12 @@ def _bundles(bins: np.ndarray, widths: np.ndarray) -> Iterator[tuple[np.ndarray,
             if len(shown_by) > BUNDLE_PATTERNS:
                 break
             end, codes, examples = end + 1, renumbered.astype(np.uint8), shown_by
-        if examples is None:
-            yield codes, int(widths[first]), None
-        else:
+        n_codes, to_bins = int(widths[first]), None
+        if examples is not None:
             lines = [np.arange(widths[feature])[:, None] == bins[feature, examples] for feature in range(first, end)]
-            yield codes, len(examples), np.vstack(lines).astype(float)
-        first = end
+            n_codes, to_bins = len(examples), np.vstack(lines).astype(float)
+        yield Bundle(slice(first, end), codes, first_code, n_codes, to_bins)
+        first, first_code = end, first_code + n_codes
 
 
 def block_digest(block: Block) -> np.ndarray:
@@ -117,39 +134,77 @@ def block_sums(block: Block, stored: np.ndarray | None, step: Step) -> list[np.n
     number. Under squared loss the curvatures are the row counts; under log loss a second histogram has those.
     """
     recipe, widths = step.recipe, np.array(step.recipe.widths)
-    margins = current_margins(block, stored, step)
+    margins, drafts = current_margins(block, stored, step), list(map(Tree.unpack, step.drafts))
     learned = np.arange(len(margins) - recipe.watches * block.n_watched)
-    totals = [_loss_sums(margins, block.labels, len(learned), recipe)]
-    margins, entries, n_open = margins[learned], [], 0
-    for round_no, draft in enumerate(map(Tree.unpack, step.drafts), step.round_no):
-        nodes, rows = draft.leaves(block.bins, widths, learned), learned
+    totals, margins = [_loss_sums(margins, block.labels, len(learned), recipe)], margins[: len(learned)].copy()
+    bounds = np.cumsum([0, *(np.count_nonzero(draft.features == OPEN) for draft in drafts)]).tolist()
+    n_codes = sum(bundle.n_codes for bundle in block.bundles)
+    by_code = [np.zeros((bounds[-1], n_codes), kind) for kind in (complex, float)[: 1 + recipe.is_logistic]]
+    for index, draft in enumerate(drafts):
+        nodes, round_no = draft.leaves(block.bins, widths, learned), step.round_no + index
+        rows, own_nodes, is_open = learned, nodes, draft.features == OPEN
         if recipe.row_fraction < 1:
             draws = block.keys[: len(learned)] * (_random_numbers(f"rows {recipe.seed} {round_no}", 1) | np.uint64(1))
             rows = np.flatnonzero(draws < np.uint64(recipe.row_fraction * 2**64))
-        is_open, sampled_nodes = draft.features == OPEN, nodes.take(rows)
-        if not entries:
-            totals.append(_sum_by(sampled_nodes, _derivatives(margins, block.labels, rows, recipe), len(is_open)))
-        rows = rows[is_open.take(sampled_nodes)]
-        columns = (n_open - 1 + is_open.cumsum()).take(nodes.take(rows))
-        entries.append((rows, columns, _derivatives(margins, block.labels, rows, recipe)))
-        n_open += int(is_open.sum())
-        margins += draft.values.take(nodes)
-    return totals + _histograms(block, *map(np.concatenate, zip(*entries, strict=True)), n_open, recipe.is_logistic)
-
-
-def _histograms(
-    block: Block, rows: np.ndarray, columns: np.ndarray, derivatives: np.ndarray, n_columns: int, with_counts: bool
-) -> list[np.ndarray]:
-    sums, counts = [], []
-    for codes, n_codes, to_bins in block.bundles:
-        cells = np.multiply(codes.take(rows), n_columns, dtype=np.intp)
-        cells += columns
-        own = _sum_by(cells, derivatives, n_codes * n_columns).reshape(n_codes, n_columns)
-        sums.append(own if to_bins is None else (to_bins @ own.view(float)).view(complex))
-        if with_counts:
-            own = np.bincount(cells, minlength=own.size).reshape(own.shape)
-            counts.append(own if to_bins is None else to_bins @ own)
-    return [np.vstack(sums), np.vstack(counts, dtype=float)] if with_counts else [np.vstack(sums)]
+            own_nodes = picked(nodes, rows)
+        derivatives = _derivatives(margins, block.labels, rows, recipe)
+        if not index:
+            totals.append(_sum_by(own_nodes, derivatives, len(is_open)))
+        if CLOSED in draft.features:
+            still_open = np.flatnonzero(picked(is_open, own_nodes))
+            rows, own_nodes, derivatives = (picked(own, still_open) for own in (rows, own_nodes, derivatives))
+        if len(rows):
+            leaves, offered = picked(is_open.cumsum() - 1, own_nodes), _offered_features(round_no, recipe).tolist()
+            lines = slice(*bounds[index : index + 2])
+            _fill([histogram[lines] for histogram in by_code], block, offered, rows, leaves, derivatives)
+        margins += picked(draft.values, nodes)
+    return totals + [_by_bin(histogram, block.bundles) for histogram in by_code]
+
+
+def _fill(
+    histograms: Sequence[np.ndarray],
+    block: Block,
+    offered: Sequence[bool],
+    rows: np.ndarray,
+    leaves: np.ndarray,
+    derivatives: np.ndarray,
+) -> None:
+    """Put one draft's sums, and perhaps its counts, into histograms with a line per leaf and a column per code.
+
+    Where leaves are few and large, one sweep over the rows fills a joint table of several bundles, whose margins are
+    their histograms. A bundle without an ``offered`` feature takes no sweep: its first code gets the leaf's total.
+    """
+    n_leaves, groups, idle = len(histograms[0]), [], []
+    room = len(rows) / (ROWS_PER_CELL * n_leaves)
+    for bundle in block.bundles:
+        if not any(offered[bundle.features]):
+            idle.append(bundle.first_code)
+        elif groups and bundle.n_codes * math.prod(own.n_codes for own in groups[-1]) <= room:
+            groups[-1].append(bundle)
+        else:
+            groups.append([bundle])
+    leaves = leaves.astype(np.uint32)
+    for group in groups:
+        codes, size = group[0].codes, math.prod(bundle.n_codes for bundle in group)
+        for bundle in group[1:]:
+            codes = codes * np.uint32(bundle.n_codes) + bundle.codes
+        codes = codes[: len(rows)] if rows[-1] < len(rows) else picked(codes, rows)
+        cells = (leaves * size + codes).astype(np.intp)
+        tables = [_sum_by(cells, derivatives, n_leaves * size)]
+        tables += [np.bincount(cells, minlength=n_leaves * size) for _ in histograms[1:]]
+        for histogram, table in zip(histograms, tables, strict=True):
+            for bundle in group[:-1]:
+                table = table.reshape(n_leaves, bundle.n_codes, -1)
+                histogram[:, bundle.span], table = table.sum(axis=2), table.sum(axis=1)
+            histogram[:, group[-1].span] = table.reshape(n_leaves, -1)
+    for histogram in histograms if idle else ():
+        histogram[:, idle] = histogram[:, groups[0][0].span].sum(axis=1, keepdims=True)
+
+
+def _by_bin(by_code: np.ndarray, bundles: Sequence[Bundle]) -> np.ndarray:
+    lines = np.ascontiguousarray(by_code.T).view(float)
+    parts = [lines[own.span] if own.to_bins is None else own.to_bins @ lines[own.span] for own in bundles]
+    return np.vstack(parts).view(by_code.dtype)
 
 
 def _sum_by(cells: np.ndarray, derivatives: np.ndarray, n_cells: int) -> np.ndarray:
@@ -159,7 +214,7 @@ def _sum_by(cells: np.ndarray, derivatives: np.ndarray, n_cells: int) -> np.ndar
 
 
 def _derivatives(margins: np.ndarray, labels: np.ndarray, rows: np.ndarray, recipe: Recipe) -> np.ndarray:
-    margins, labels, derivatives = margins.take(rows), labels.take(rows), np.empty(len(rows), complex)
+    margins, labels, derivatives = picked(margins, rows), picked(labels, rows), np.empty(len(rows), complex)
     if recipe.is_logistic:
         chances, steps = sigmoid(margins), _weights(labels, recipe) / recipe.grid
         derivatives.real = np.rint((chances - labels) * steps) * recipe.grid

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabwright.functions import tree_growth
 from tabwright.functions.tree_growth import Recipe, binned_block, block_sums, grow
 from tabwright.functions.trees import Tree, bin_counts
 from tabwright.models import boosting, passes
@@ -82,6 +83,16 @@ def test_trees_do_not_depend_on_the_blocks_down_to_the_last_bit(is_logistic):
     assert whole.trees == parts.trees
 
 
+@pytest.mark.parametrize("is_logistic", [False, True])
+def test_trees_do_not_depend_on_which_features_share_a_sweep(is_logistic, monkeypatch):
+    def trees(bundle_patterns, rows_per_cell):
+        monkeypatch.setattr(tree_growth, "BUNDLE_PATTERNS", bundle_patterns)
+        monkeypatch.setattr(tree_growth, "ROWS_PER_CELL", rows_per_cell)
+        return grown(is_logistic, 2, row_fraction=0.7, feature_fraction=0.6, max_depth=5)[1].trees
+
+    assert trees(0, N_ROWS) == trees(0, 1e-6) == trees(48, 2)
+
+
 def test_fractions_and_the_least_gain_restrain_the_trees():
     def features(**changes):
         return [set(tree.features[tree.features >= 0]) for tree in map(Tree.unpack, grown(False, **changes)[1].trees)]
