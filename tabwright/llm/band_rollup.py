@@ -16,7 +16,7 @@ def subtree_sums(steps: DataFrame, values: DataFrame, height: int) -> DataFrame:
     """For every ``node`` of ``values``, the sums of its other columns over the node and all below it.
 
     ``steps`` describes the tree by paths from the root that cover it: per ``path`` and ``depth`` (from 1) the ``node``
-    reached and its ``parent``.
+    reached and its ``parent``. ``values`` has a row per node, with its ``depth`` and any one ``path`` through it.
     """
     if height < 2:
         raise ValueError("a band needs two levels at least")
@@ -24,24 +24,27 @@ def subtree_sums(steps: DataFrame, values: DataFrame, height: int) -> DataFrame:
 
 
 def _rolled_up(steps: DataFrame, values: DataFrame, height: int, max_depth: int) -> DataFrame:
-    names = values.drop("node").columns
+    names = values.drop("path", "depth", "node").columns
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy("node").agg(*[F.sum(name).alias(name) for name in names])
 
-    # A node's ancestors, from the root of its band down to its parent.
+    # Sorted in among the steps of its path, a node's row sees its ancestors from the root of its band down.
     band = Window.partitionBy("path", F.expr(f"(depth - 1) DIV {height}")).orderBy("depth")
-    lined = steps.select("path", "depth", "node", F.collect_list("parent").over(band).alias("above"))
-    has_bands, is_band_root = max_depth >= height, F.col("depth") % height == 0
+    has_bands, is_band_root = max_depth >= height, F.expr(f"depth > 0 AND depth % {height} = 0")
+    steps = steps.select("path", "depth", "parent", F.when(is_band_root, F.col("node")).alias("node"))
+    is_step, both = F.col("parent").isNotNull(), steps.unionByName(values, allowMissingColumns=True)
+    lined = both.withColumn("above", F.collect_list("parent").over(band)).where("node IS NOT NULL")
     lined = checkpoint(lined) if has_bands else lined
-    inner, roots = (lined.where(kind).select("node", "above").distinct() for kind in (~is_band_root, is_band_root))
-    sent = inner.join(values, "node").select(F.explode("above").alias("node"), *names)
-    within_bands = summed(values.unionByName(sent))
+    receivers = F.when(is_band_root, F.array("node")).otherwise(F.concat("above", F.array("node")))
+    within_bands = summed(lined.where(~is_step).select(F.explode(receivers).alias("node"), *names))
     if not has_bands:
         return within_bands
 
-    within_bands, roots = checkpoint(within_bands), checkpoint(roots)
-    leaps = lined.where(is_band_root).selectExpr("path", f"depth DIV {height} AS depth", "node", "above[0] AS parent")
-    completed = checkpoint(_rolled_up(leaps, within_bands.join(roots, "node", "semi"), height, max_depth // height))
+    within_bands, lower = checkpoint(within_bands), f"depth DIV {height} AS depth"
+    roots = checkpoint(lined.where(is_band_root & ~is_step).selectExpr("path", lower, "node", "above"))
+    leaps = lined.where(is_band_root & is_step).selectExpr("path", lower, "node", "above[0] AS parent")
+    of_roots = roots.drop("above").join(within_bands, "node")
+    completed = checkpoint(_rolled_up(leaps, of_roots, height, max_depth // height))
     handed_up = roots.join(completed, "node").select(F.explode(F.slice("above", 2, height)).alias("node"), *names)
     return summed(within_bands.join(roots, "node", "anti").unionByName(completed).unionByName(handed_up))

@@ -1,11 +1,11 @@
 """The prefix trie of a set of conversations: which beginnings they share, and what storing those once would save.
 
-No conversation is gathered in one task, and no loop follows the depth. A node is named by a 128-bit running sum over
-the digests of its turns, taken across range partitions, and totals over subtrees come from ``band_rollup``.
+No long conversation is gathered in one task, and no loop follows the depth. A node is named by a 128-bit running sum
+over the digests of its turns, and totals over subtrees come from ``band_rollup``.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.band_rollup import subtree_sums
 from tabwright.operators.joins import SideTable
-from tabwright.operators.ordering import with_earlier_sums, with_place
+from tabwright.operators.ordering import earlier_rows, with_earlier_sums, with_place
 from tabwright.runtime import checkpoint
 
 BAND_HEIGHT = 16
 # Lists of conversations are written out in pieces of this many.
 PIECE_IDS = 10_000
+# A conversation of more turns is spread over range partitions instead of going through one window.
+WINDOW_TURNS = 10_000
 
 _LANES = 4
 
@@ -81,14 +83,20 @@ def ordered_turns(conversations: DataFrame) -> DataFrame:
         tied = ties.attach(messages, same_turn, row_keys=turns)
         turns = checkpoint(tied.withColumns({name: F.when(F.col("is_tied"), F.col(name)) for name in ("role", "text")}))
         order = ["turn", "role", "text", "row"]
-    return checkpoint(with_place(turns, ["conv_id"], order).selectExpr("conv_id", "place AS depth", "message", "size"))
+    return numbered_turns(turns, order)
+
+
+def numbered_turns(turns: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The columns of ``ordered_turns``, with depths that follow an ``order`` that is unique within a conversation."""
+    counted = _with_sums_before(turns, order, {"n_before": F.lit(1)})
+    return checkpoint(counted.selectExpr("conv_id", "n_before + 1 AS depth", "message", "size"))
 
 
 def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, band_height: int = BAND_HEIGHT) -> PrefixTrie:
     """The trie of turns as ``ordered_turns`` gives them. ``conv_ids`` may name further conversations that have none."""
     lanes = {f"lane_{n}": F.shiftrightunsigned(F.xxhash64(F.lit(n), "depth", "message"), 32) for n in range(_LANES)}
     parent, node = _key(map(F.col, lanes)), _key(F.col(name) + own for name, own in lanes.items())
-    steps = with_earlier_sums(turns, ["conv_id"], ["depth"], lanes)
+    steps = _with_sums_before(turns, ["depth"], lanes)
     steps = checkpoint(steps.select("conv_id", "depth", "message", "size", parent.alias("parent"), node.alias("node")))
 
     at_root = {"depth": F.lit(0).cast("long"), "node": _key([F.lit(0)] * _LANES)}
@@ -104,11 +112,22 @@ def prefix_trie(turns: DataFrame, conv_ids: DataFrame | None = None, band_height
     parents = SideTable.in_place(nodes.selectExpr("node AS parent", "conv_id AS parent_conv_id"))
     families = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     nodes = checkpoint(parents.attach(nodes, ["parent"]).join(families, "node", "left").fillna(0, ["n_children"]))
-    own = nodes.selectExpr("node", "bigint(n_children = 0) AS n_leaves", "(n_convs - 1) * size AS saved_tokens")
+    shares = "bigint(n_children = 0) AS n_leaves", "(n_convs - 1) * size AS saved_tokens"
+    own = nodes.selectExpr("conv_id AS path", "depth", "node", *shares)
     totals = subtree_sums(steps.withColumnRenamed("conv_id", "path"), own, band_height)
     return PrefixTrie(nodes.join(totals, "node"), ends)
 
 
+def _with_sums_before(turns: DataFrame, order: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Add each named sum over the conversation's earlier turns. Only long ones pay for a second shuffle."""
+    long = SideTable.of(turns.groupBy("conv_id").count().where(F.col("count") > WINDOW_TURNS).select("conv_id"))
+    in_window = {name: F.zeroifnull(F.sum(own).over(earlier_rows(["conv_id"], order))) for name, own in sums.items()}
+    if long.is_empty:
+        return turns.withColumns(in_window)
+    others, spread = (long.attach(turns, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return others.withColumns(in_window).unionByName(with_earlier_sums(spread, ["conv_id"], order, sums))
+
+
 def _messages(conversations: DataFrame) -> DataFrame:
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)

@@ -21,6 +21,7 @@ def at_any_size(request, monkeypatch):
         monkeypatch.setattr(census, "SHARD_BYTES", 25_000)
         monkeypatch.setattr(census, "FAN_OUT", 3)
         monkeypatch.setattr(conversation_trie, "PIECE_IDS", 3)
+        monkeypatch.setattr(conversation_trie, "WINDOW_TURNS", 6)
         monkeypatch.setattr(decontamination, "SHARD_BYTES", 2_000)
         monkeypatch.setattr(decontamination, "BLOCK_BYTES", 1_000)
         monkeypatch.setattr(hmm, "BATCH_SYMBOLS", 500)
