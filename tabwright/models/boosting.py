@@ -5,7 +5,6 @@ its patience runs out, and one that was interrupted or given a higher limit goes
 """
 
 import hashlib
-import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -20,6 +19,7 @@ from tabwright.features.persistence import Saveable
 from tabwright.functions.logistic import sigmoid
 from tabwright.functions.tree_growth import Recipe, Step, block_digest, block_sums, current_margins, grow
 from tabwright.functions.trees import Tree, forest_margins
+from tabwright.models.pacing import paced
 from tabwright.models.passes import Matrix, SharedPasses
 from tabwright.operators.value_histogram import ValueHistogram
 from tabwright.runtime import local_table
@@ -27,9 +27,6 @@ from tabwright.sources.stored import StoredTable
 
 # Storing predictions takes a job of its own, so passes in between add the latest trees to the stored ones.
 PASSES_PER_STORE = 10
-# A pass may take a moment or an hour, so saves go by the clock. Slow ones are spaced out to this share of the time.
-SECONDS_PER_SAVE = 120
-SAVING_SHARE = 0.05
 
 
 def bin_edges(rows: DataFrame, values: Sequence[Column], max_bins: int) -> list[list[float]]:
@@ -141,16 +138,19 @@ def boost(
         saved = _SavedRounds(spark, progress_dir, boosters, passes) if progress_dir else None
         if saved:
             saved.restore()
-        save_at = time.monotonic() + SECONDS_PER_SAVE
+
+        def save() -> None:
+            spent = hand_over()
+            if saved:
+                saved.update(spent)
+
+        save_if_due = paced(save)
         for n_passes in count():
             going = {fit: booster for fit, booster in enumerate(boosters) if not booster.is_done}
-            if (paused_at := time.monotonic()) >= save_at or not going:
-                spent = hand_over()
-                if saved:
-                    saved.update(spent)
-                save_at = paused_at + max(SECONDS_PER_SAVE, (time.monotonic() - paused_at) / SAVING_SHARE)
             if not going:
+                save()
                 return [booster.model() for booster in boosters]
+            save_if_due()
             if n_passes % PASSES_PER_STORE == 0 and any(booster.trees for booster in going.values()):
                 passes.store({fit: booster.step() for fit, booster in going.items()}, current_margins)
                 for booster in going.values():

@@ -8,6 +8,7 @@ import numpy as np
 
 from tabwright.features.persistence import Saveable
 from tabwright.functions.logistic import Guess, block_derivatives, linear_margins, newton_step, sigmoid
+from tabwright.models.pacing import paced
 from tabwright.models.passes import Matrix, SharedPasses
 from tabwright.models.settings import Logistic
 
@@ -59,11 +60,16 @@ class NewtonFit:
         return self.best
 
 
-def minimise(fits: Sequence[NewtonFit]) -> list[LinearModel]:
-    """Bring all fits to their minima, in as many Spark jobs as the slowest of them needs steps."""
+def minimise(fits: Sequence[NewtonFit], hand_over: Callable[[], object] = tuple) -> list[LinearModel]:
+    """Bring all fits to their minima, in as many Spark jobs as the slowest of them needs steps.
+
+    Whenever it is time to save, ``hand_over`` may put the fits that have converged to use.
+    """
     if fits:
+        save_if_due = paced(hand_over)
         with SharedPasses([fit.matrix for fit in fits]) as passes:
             while guesses := {index: fit.guess for index, fit in enumerate(fits) if not fit.is_done}:
                 for index, outcome in passes.run(guesses, block_derivatives, newton_step).items():
                     fits[index].take(*outcome)
+                save_if_due()
     return [fit.model() for fit in fits]

@@ -248,7 +248,7 @@ def fit_together[K](
         return spent
 
     every = [own[key] for key in learnable for own in learners.values()]
-    minimise([learner for learner in every if isinstance(learner, NewtonFit)])
+    minimise([learner for learner in every if isinstance(learner, NewtonFit)], hand_over)
     boost([learner for learner in every if isinstance(learner, Booster)], progress_dir, hand_over)
     hand_over()
     return {key: trained(key, specs) for key in sets}
