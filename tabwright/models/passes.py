@@ -25,7 +25,10 @@ from tabwright.runtime import shared_folder
 # A block has about this many rows at most, and fewer where its features and its fits' state would exceed the values.
 BLOCK_ROWS = 100_000
 BLOCK_VALUES = 16_000_000
-# No task adds up the sums of more blocks than this.
+# A block's sums can be as large as the block. So once every core has work, tasks take several blocks, of up to about
+# this many values together, and add up their sums before the shuffle.
+TASK_VALUES = 128_000_000
+# No task adds up the sums of more tasks than this.
 FAN_IN = 32
 STORES_PER_CHECKPOINT = 10
 
@@ -36,7 +39,7 @@ Sums = Sequence[np.ndarray]
 class Matrix:
     """``rows`` has a random ``key``, the ``label``, ``watched``, and an array of ``width`` feature ``values``.
 
-    ``to_block`` turns these four, as arrays, into whatever the passes read.
+    ``to_block`` turns these four, as arrays, into whatever the passes read. ``n_rows`` includes the watched rows.
     """
 
     rows: DataFrame
@@ -56,15 +59,15 @@ class SharedPasses:
         shared_folder(spark)
         self._context = spark.sparkContext
         readers = {matrix: [fit for fit, own in enumerate(matrices) if own is matrix] for matrix in matrices}
-        self.n_blocks = max(
-            math.ceil(matrix.n_rows * max(1 / BLOCK_ROWS, (matrix.width + len(fits)) / BLOCK_VALUES))
-            for matrix, fits in readers.items()
-        )
+        n_rows, n_cores = max(matrix.n_rows for matrix in readers), self._context.defaultParallelism
+        n_values = max(matrix.n_rows * (matrix.width + len(fits)) for matrix, fits in readers.items())
+        self.n_blocks = math.ceil(max(n_rows / BLOCK_ROWS, n_values / BLOCK_VALUES))
+        self.n_tasks = min(self.n_blocks, max(2, n_cores, math.ceil(n_values / TASK_VALUES)))
         # Where blocks are too few to keep the cluster busy, a matrix's fits form teams, each with its own copy.
-        n_teams = max(1, self._context.defaultParallelism // (self.n_blocks * len(readers)))
+        n_teams = max(1, n_cores // (self.n_blocks * len(readers)))
         teams = [(matrix, fits[i::n_teams]) for matrix, fits in readers.items() for i in range(min(n_teams, len(fits)))]
         self._teams = [fits for _, fits in teams]
-        self._blocks = _dealt(teams, self.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = _dealt(teams, self.n_tasks, self.n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
         self._in_lineage: list[Broadcast] = []
 
     def __enter__(self) -> Self:
@@ -96,7 +99,7 @@ class SharedPasses:
             inbox = pickle.loads(sent.value)
             return ((fit, finish(sums, inbox[fit])) for (fit, _), sums in totals)
 
-        sums, n_parts = self._blocks.mapPartitions(partial_sums), self.n_blocks
+        sums, n_parts = self._blocks.mapPartitions(partial_sums), self.n_tasks
         busy = [task for task, fits in enumerate(self._teams) if messages.keys() & fits]
         while n_parts > 1:
             n_parts, busy = math.ceil(n_parts / FAN_IN), None
@@ -131,26 +134,36 @@ class SharedPasses:
             self._in_lineage.pop().unpersist()
 
 
-def _dealt(teams: Sequence[tuple[Matrix, list[int]]], n_blocks: int) -> RDD:
-    """A partition per team and block, holding the block's number, the block, and no state yet for the team's fits."""
-    makers = [(matrix.to_block, fits) for matrix, fits in teams]
+def _dealt(teams: Sequence[tuple[Matrix, list[int]]], n_tasks: int, n_blocks: int) -> RDD:
+    """``n_tasks`` partitions per team. A block comes with its task's number, and no state yet for the team's fits."""
+    makers = [(matrix.to_block, fits, math.ceil(matrix.n_rows / n_blocks)) for matrix, fits in teams]
 
     def addressed(matrix: Matrix) -> DataFrame:
-        first_tasks = [team * n_blocks for team, (own, _) in enumerate(teams) if own is matrix]
+        first_tasks = [team * n_tasks for team, (own, _) in enumerate(teams) if own is matrix]
         copies = matrix.rows.withColumn("task", F.explode(F.lit(first_tasks)))
-        return copies.withColumn("task", F.col("task") + F.pmod("key", F.lit(n_blocks)).cast("int"))
+        return copies.withColumn("task", F.col("task") + F.pmod("key", F.lit(n_tasks)).cast("int"))
+
+    def entry(rows: pa.Table) -> pa.RecordBatch:
+        team, number = divmod(rows["task"][0].as_py(), n_tasks)
+        (to_block, fits, _), keys = makers[team], rows["key"].to_numpy().view(np.uint64)
+        values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        block = to_block(keys, rows["label"].to_numpy(), rows["watched"].to_numpy(), values)
+        return pa.record_batch({"entry": [cloudpickle.dumps((number, block, dict.fromkeys(fits)))]})
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            rows = pa.Table.from_batches(batches)
-            team, number = divmod(rows["task"][0].as_py(), n_blocks)
-            (to_block, fits), keys = makers[team], rows["key"].to_numpy().view(np.uint64)
-            values = rows["values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-            block = to_block(keys, rows["label"].to_numpy(), rows["watched"].to_numpy(), values)
-            yield pa.record_batch({"entry": [cloudpickle.dumps((number, block, dict.fromkeys(fits)))]})
+        held = []
+        for batch in batches:
+            rows, (*_, block_rows) = pa.Table.from_batches([*held, batch]), makers[batch["task"][0].as_py() // n_tasks]
+            # The task's last block takes up to half as many rows again, so that no small one is left over.
+            while len(rows) > 1.5 * block_rows:
+                yield entry(rows[:block_rows])
+                rows = rows[block_rows:]
+            held = rows.to_batches()
+        if held:
+            yield entry(pa.Table.from_batches(held))
 
     rows = reduce(DataFrame.unionByName, map(addressed, dict(teams)))
-    entries = rows.repartitionById(len(teams) * n_blocks, "task").mapInArrow(packed, "entry binary")
+    entries = rows.repartitionById(len(teams) * n_tasks, "task").mapInArrow(packed, "entry binary")
     return entries.rdd.map(lambda row: pickle.loads(row.entry))
 
 

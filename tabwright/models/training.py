@@ -160,6 +160,7 @@ class TrainingSet:
             self.rows = checkpoint(self._stored(prepared, F.lit(False)).union(watched))
             own_rows = self.rows.where("NOT watched")
         self.labels = LabelSummary.of(own_rows, "label")
+        self._n_stored = self.labels.n_rows if validation is None else self.rows.count()
         self.is_learnable = self.labels.leave_something_to_learn(problem)
         boosted = [spec.settings for spec in specs if isinstance(spec.settings, BoostedTrees) and self.is_learnable]
         self._edges = {max_bins: self._bin_edges(max_bins) for max_bins in {settings.max_bins for settings in boosted}}
@@ -192,7 +193,7 @@ class TrainingSet:
             edges = max_bins and [self._edges[max_bins][name] for name in names]
             to_block = partial(binned_block, edges=edges) if max_bins else design_block
             rows = self.rows.withColumn("values", values)
-            self._matrices[view, max_bins] = Matrix(rows, self.labels.n_rows, len(names), to_block)
+            self._matrices[view, max_bins] = Matrix(rows, self._n_stored, len(names), to_block)
         return self._matrices[view, max_bins]
 
     def learner(self, spec: ModelSpec) -> Booster | NewtonFit:

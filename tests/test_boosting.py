@@ -144,6 +144,38 @@ def test_many_blocks_merged_in_tiers_give_the_same_models_although_executors_los
     assert other_linear.model.coefficients == pytest.approx(linear.model.coefficients, abs=1e-9)
 
 
+@pytest.fixture
+def block_sizes(monkeypatch):
+    """For the latest boosting pass, the rows of every block of every task."""
+    sizes, run = [], SharedPasses.run
+
+    def spy(self, messages, summarise, finish):
+        if finish is grow:
+            sizes[:] = self._blocks.map(lambda entry: len(entry[1].labels)).glom().collect()
+        return run(self, messages, summarise, finish)
+
+    monkeypatch.setattr(SharedPasses, "run", spy)
+    return sizes
+
+
+def test_once_all_cores_are_busy_more_blocks_add_no_tasks_and_change_no_model(spark, monkeypatch, block_sizes):
+    rows, specs = planted(spark, CLASSIFICATION).drop("kind.of"), {"trees": SAMPLING, "linear": ModelSpec(Logistic())}
+    trees, linear = train(rows, CLASSIFICATION, [], specs).predictors
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 4)
+    other_trees, other_linear = train(rows, CLASSIFICATION, [], specs).predictors
+    assert len(block_sizes) <= max(2, spark.sparkContext.defaultParallelism)
+    assert (sum(map(sum, block_sizes)), max(map(max, block_sizes)) <= 6) == (rows.count(), True)
+    assert other_trees.model.trees == trees.model.trees
+    assert other_linear.model.coefficients == pytest.approx(linear.model.coefficients, abs=1e-9)
+
+
+def test_validation_rows_count_towards_the_size_of_blocks(spark, monkeypatch, block_sizes):
+    rows = planted(spark, REGRESSION).drop("kind.of")
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
+    train_until_stalled(rows.where("id < 40"), rows.where("id >= 40"), REGRESSION, [], SAMPLING, 2)
+    assert (sum(map(sum, block_sizes)), max(map(max, block_sizes)) <= 75) == (rows.count(), True)
+
+
 def test_a_continued_fit_repeats_no_round_and_equals_one_long_fit(spark, tmp_path, rounds_fitted):
     rows = planted(spark, REGRESSION)
 
