@@ -1,5 +1,7 @@
 """The dictionary of basic factors (Karp, Miller and Rosenberg, 1972), and the periodic runs that it reveals."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tabwright.llm.arrays import offsets_of, run_heads
@@ -12,11 +14,17 @@ class BasicFactors:
 
     ``names[k][i]`` stands for the 2**k symbols from ``i`` on. A unique factor needs no name and cannot be half of
     a repeated one, so each level sorts only what the last left, and the levels end with the longest repeat.
-    ``successors[k]`` has the named places, by name and then ascending, and how far on each one's factor occurs next.
     """
 
     def __init__(self, symbols: np.ndarray):
-        self.names, self.successors = [], []
+        self.symbols, self.names = symbols, []
+
+    def levels(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Fill ``names`` level by level. Each gives its length, and its table of successors, which is not kept.
+
+        That table has the named places, by name and then ascending, and how far on each one's factor occurs next.
+        """
+        symbols, self.names = self.symbols, []
         places, keys = np.arange(len(symbols)), symbols
         while len(places):
             order = np.argsort(keys, kind="stable")
@@ -27,7 +35,7 @@ class BasicFactors:
             names[places] = is_first[repeated].cumsum()
             length = 1 << len(self.names)
             self.names.append(names)
-            self.successors.append((places, np.where(is_last[repeated], 0, np.roll(places, -1) - places)))
+            yield length, places, np.where(is_last[repeated], 0, np.roll(places, -1) - places)
             places = np.flatnonzero((names[:-length] != _UNIQUE) & (names[length:] != _UNIQUE))
             keys = names[places].astype(np.int64) << 32 | names[places + length]
 
@@ -37,8 +45,8 @@ class BasicFactors:
         A run has ``min_length`` symbols and ``min_exponent`` periods at least, and the latter must be 2 or more.
         """
         proposed = [
-            self._proposals(level, min_exponent - 2) if min_exponent > 2 else self._square_proposals(level)
-            for level in range(len(self.names))
+            self._proposals(*level, min_exponent - 2) if min_exponent > 2 else self._square_proposals(*level)
+            for level in self.levels()
         ]
         places, periods = np.concatenate([np.empty((2, 0), np.int64), *proposed], axis=1)
         starts = places - self._agreement(places, periods, backwards=True)
@@ -48,28 +56,28 @@ class BasicFactors:
         # Multiples of a period give the same stretch. Of two runs with one start, the longer has the longer period.
         return runs[:, run_heads(runs[0]) | run_heads(runs[1])]
 
-    def _proposals(self, level: int, n_steps: int) -> np.ndarray:
+    @staticmethod
+    def _proposals(length: int, places: np.ndarray, steps: np.ndarray, n_steps: int) -> np.ndarray:
         """Places and periods from the progressions of ``n_steps`` equal steps of up to twice the factors' length.
 
         A run whose smallest period q lies between a length L and 2L has more than L different factors of length L, so
         one of them occurs just once per period. Its successive occurrences form a progression with the step q.
         """
-        (places, steps), length = self.successors[level], 1 << level
         sizes = np.diff(np.flatnonzero(run_heads(steps)), append=len(steps))
-        is_proposed = np.repeat(sizes >= n_steps, sizes) & (steps > (length if level else 0)) & (steps <= 2 * length)
+        is_proposed = np.repeat(sizes >= n_steps, sizes) & (steps > (length if length > 1 else 0)) & (steps <= 2 * length)
         return _thinned(places[is_proposed], steps[is_proposed])
 
-    def _square_proposals(self, level: int) -> np.ndarray:
+    @staticmethod
+    def _square_proposals(length: int, places: np.ndarray, steps: np.ndarray) -> np.ndarray:
         """Places and periods from both ends of the progression that a factor's occurrences form one to two lengths on.
 
         In just two periods, every factor may recur sooner than the run does. But the factor's own period then breaks
         off within the run, which leaves the occurrence a whole period on without a neighbour on one side.
         """
-        (places, steps), length = self.successors[level], 1 << level
         is_near = (steps > 0) & (steps <= 2 * length)
         # All occurrences on one line, on which those of different factors are out of each other's reach.
         line = offsets_of(np.where(is_near, steps, 2 * length + 1))
-        places, here, too_near = places[is_near], line[:-1][is_near], length if level else 0
+        places, here, too_near = places[is_near], line[:-1][is_near], length if length > 1 else 0
         ends = np.searchsorted(line, here + too_near, "right"), np.searchsorted(line, here + 2 * length, "right") - 1
         periods = line[np.stack(ends)] - here
         fits = (periods > too_near) & (periods <= 2 * length)
