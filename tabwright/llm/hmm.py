@@ -1,6 +1,8 @@
 """A hidden Markov model of symbol sequences: the scaled forward recursion, and the expected counts of Baum-Welch.
 
 The notation is that of Rabiner (1989). Many sequences advance together, so that a time step is a few matrix operations.
+A long sequence would have to advance alone, so it is cut into pieces. Products of the model's matrices tell each piece
+exactly what the symbols before and after it say about its states, and the pieces then advance together as well.
 """
 
 from collections.abc import Iterator
@@ -14,6 +16,8 @@ from tabwright.llm.arrays import offsets_of, ranges
 
 # Sequences of similar length are worked on in batches of about this many symbols.
 BATCH_SYMBOLS = 300_000
+# Cutting doubles the work per symbol, so it pays only for sequences so long that a batch has few of them.
+LONG_SYMBOLS, PIECE_SYMBOLS = 16_384, 512
 # At first a state is this likely to stay, so that states can settle on whole passages within a few iterations.
 INITIAL_STAY = 0.95
 
@@ -26,6 +30,7 @@ class _Lockstep:
         self.bounds = offsets_of(self.n_alive).tolist()
         self.sequences = ranges(np.zeros_like(self.n_alive), self.n_alive)
         self.symbols = symbols[starts[self.sequences] + np.arange(len(self.n_alive)).repeat(self.n_alive)]
+        self.last_places = np.take(self.bounds, lengths - 1) + np.arange(len(lengths))
 
 
 def _batches(symbols: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, _Lockstep]]:
@@ -34,6 +39,23 @@ def _batches(symbols: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> It
         yield batch, _Lockstep(symbols, starts[batch], lengths[batch])
 
 
+@dataclass(frozen=True)
+class _Pieces:
+    """The ``lengths`` of the pieces of all sequences in turn, their ``owners``, and those that are ``chosen``.
+
+    ``entering`` is the distribution of a piece's first state given all earlier symbols. ``leaving`` is proportional to
+    the chance of all later symbols, given the state that follows the piece.
+    """
+
+    lengths: np.ndarray
+    owners: np.ndarray
+    chosen: np.ndarray
+    is_first: np.ndarray
+    is_last: np.ndarray
+    entering: np.ndarray
+    leaving: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
     """The chances of the first state, of the next state given a line's state, and of a line's symbol given a state.
@@ -61,33 +83,65 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        scores = np.empty(len(lengths))
-        for batch, steps in _batches(symbols, lengths, np.arange(len(lengths))):
-            scores[batch] = np.bincount(steps.sequences, np.log10(self._forward(steps)[1]))
-        return scores
+        pieces = self._pieces(symbols, lengths, np.arange(len(lengths)))
+        scores = np.empty(len(pieces.lengths))
+        for batch, steps in _batches(symbols, pieces.lengths, pieces.chosen):
+            scores[batch] = np.bincount(steps.sequences, np.log10(self._forward(steps, pieces.entering[batch])[1]))
+        return np.bincount(pieces.owners, scores, len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, float]:
         """For the ``chosen`` sequences, the counts as ``of_counts`` reads them, and the log10 likelihood."""
-        n_symbols, n_states = self.emissions.shape
+        (n_symbols, n_states), pieces = self.emissions.shape, self._pieces(symbols, lengths, chosen)
         counts, likelihood = np.zeros((1 + n_states + n_symbols, n_states)), 0.0
-        for batch, steps in _batches(symbols, lengths, chosen):
-            alphas, scales = self._forward(steps)
-            weights = self._backward(steps, scales)
+        for batch, steps in _batches(symbols, pieces.lengths, pieces.chosen):
+            alphas, scales = self._forward(steps, pieces.entering[batch])
+            last, leaving, goes_on = alphas[steps.last_places], pieces.leaving[batch], ~pieces.is_last[batch]
+            leaving /= (last @ self.transitions * leaving).sum(axis=1, keepdims=True)
+            weights = self._backward(steps, scales, leaving)
             first, later = np.split(weights, [len(batch)])
             alphas = alphas.take(ranges(np.array(steps.bounds[:-2], int), steps.n_alive[1:]), axis=0)
-            counts[1 : 1 + n_states] += self.transitions * (alphas.T @ later)
+            counts[1 : 1 + n_states] += self.transitions * (alphas.T @ later + last[goes_on].T @ leaving[goes_on])
             # Times the chance of reaching a state from what came before, the weights are its posterior.
-            first *= self.start
+            first *= pieces.entering[batch]
             later *= alphas @ self.transitions
-            counts[0] += first.sum(axis=0)
+            counts[0] += first[pieces.is_first[batch]].sum(axis=0)
             counts[1 + n_states :] += np.transpose([np.bincount(steps.symbols, own, n_symbols) for own in weights.T])
             likelihood += np.log10(scales).sum()
         return counts, likelihood
 
-    def _forward(self, steps: _Lockstep) -> tuple[np.ndarray, np.ndarray]:
+    def _pieces(self, symbols: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> _Pieces:
+        """Cut the long sequences, and run both recursions over the chosen ones a whole piece at a time."""
+        n_pieces = np.where(lengths > LONG_SYMBOLS, -(-lengths // PIECE_SYMBOLS), 1)
+        owners, numbers = np.arange(len(lengths)).repeat(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
+        is_last, is_chosen = numbers == n_pieces[owners] - 1, np.isin(owners, chosen)
+        sizes = np.where(is_last, lengths[owners] - numbers * PIECE_SYMBOLS, PIECE_SYMBOLS)
+        entering, leaving = np.tile(self.start, (len(sizes), 1)), np.ones((len(sizes), len(self.start)))
+        transfers = {}
+        for batch, steps in _batches(symbols, sizes, np.flatnonzero(is_chosen & (n_pieces[owners] > 1))):
+            transfers.update(zip(batch.tolist(), self._transfers(steps), strict=True))
+        continued = np.flatnonzero(is_chosen & ~is_last).tolist()
+        for piece in continued:
+            reached = entering[piece] @ transfers[piece]
+            entering[piece + 1] = reached / reached.sum()
+        for piece in reversed(continued):
+            ahead = transfers[piece + 1] @ leaving[piece + 1]
+            leaving[piece] = ahead / ahead.sum()
+        return _Pieces(sizes, owners, np.flatnonzero(is_chosen), numbers == 0, is_last, entering, leaving)
+
+    def _transfers(self, steps: _Lockstep) -> np.ndarray:
+        """Per sequence, up to a factor: the chance of its symbols and then a column's state, given a line's state."""
+        n_states = len(self.start)
+        products = np.tile(np.eye(n_states), (steps.n_alive[0], 1, 1))
+        for begin, end in pairwise(steps.bounds):
+            now, chances = products[: end - begin], self.emissions.take(steps.symbols[begin:end], axis=0)
+            chances /= now.sum(axis=(1, 2))[:, None]
+            np.dot((now * chances[:, None]).reshape(-1, n_states), self.transitions, out=now.reshape(-1, n_states))
+        return products
+
+    def _forward(self, steps: _Lockstep, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per place, the distribution of the state given the symbols so far, and the chance of the last of them."""
         alphas, scales = self.emissions.take(steps.symbols, axis=0), np.empty(len(steps.symbols))
-        reached, ones = self.start[None], np.ones_like(self.transitions)
+        reached, ones = entering, np.ones_like(self.transitions)
         for begin, end in pairwise(steps.bounds):
             now = alphas[begin:end]
             now *= reached[: end - begin]
@@ -97,10 +151,11 @@ class HiddenMarkovModel:
             reached = now.dot(self.transitions)
         return alphas, scales
 
-    def _backward(self, steps: _Lockstep, scales: np.ndarray) -> np.ndarray:
+    def _backward(self, steps: _Lockstep, scales: np.ndarray, leaving: np.ndarray) -> np.ndarray:
         """Per place and state, the scaled chance of this symbol and of all later ones."""
         weights, reverse, bounds = self.emissions.take(steps.symbols, axis=0), self.transitions.T.copy(), steps.bounds
         weights /= scales[:, None]
+        weights[steps.last_places] *= leaving.dot(reverse)
         for before, begin, end in zip(bounds[-3::-1], bounds[-2::-1], bounds[::-1]):
             going_on = weights[before : before + end - begin]
             going_on *= weights[begin:end].dot(reverse)

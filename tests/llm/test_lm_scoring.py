@@ -14,9 +14,12 @@ from tests.llm.support import patchwork, texts_table, unigram_scores
 from tests.llm.test_language import sentence
 
 
+@pytest.mark.parametrize("piece_symbols", [1, 2, 4, 100])
 @pytest.mark.parametrize("batch_symbols", [4, 1_000])
-def test_likelihoods_and_expected_counts_equal_an_enumeration_of_all_paths(monkeypatch, batch_symbols):
+def test_likelihoods_and_expected_counts_equal_an_enumeration_of_all_paths(monkeypatch, batch_symbols, piece_symbols):
     monkeypatch.setattr(hmm, "BATCH_SYMBOLS", batch_symbols)
+    monkeypatch.setattr(hmm, "LONG_SYMBOLS", piece_symbols)
+    monkeypatch.setattr(hmm, "PIECE_SYMBOLS", piece_symbols)
     model = HiddenMarkovModel.of_counts(np.random.default_rng(0).random((1 + 3 + 4, 3)))
     sequences, chosen = [[2], [0, 1, 3, 3, 1], [3, 0], [1, 1, 2, 0, 3, 2], [0, 1]], [0, 1, 3, 4]
     expected_counts, likelihoods = np.zeros((8, 3)), []
@@ -38,6 +41,28 @@ def test_likelihoods_and_expected_counts_equal_an_enumeration_of_all_paths(monke
     assert (counts, likelihood) == (pytest.approx(expected_counts), pytest.approx(np.log10(likelihoods)[chosen].sum()))
 
 
+def test_a_long_sequence_takes_few_steps_and_gives_what_it_would_uncut(monkeypatch):
+    generator, n_steps, forward = np.random.default_rng(1), [], HiddenMarkovModel._forward
+    # States that hardly ever change and that all but rule symbols out, so that unscaled products would vanish.
+    counts = np.vstack([np.ones(4), 1 + 1e12 * np.eye(4), 10 ** generator.uniform(0, 12, (50, 4))])
+    model, lengths = HiddenMarkovModel.of_counts(counts), np.array([3, 30_001, 40 * hmm.PIECE_SYMBOLS, 17_000])
+    given = generator.integers(50, size=lengths.sum() // 4 + 1).repeat(4)[: lengths.sum()], lengths
+
+    def results():
+        found, likelihood = model.expected_counts(*given, np.array([0, 1, 2]))
+        return [*found.ravel(), likelihood, *model.log10_likelihoods(*given)]
+
+    def counted(self, steps, entering):
+        n_steps.append(len(steps.n_alive))
+        return forward(self, steps, entering)
+
+    monkeypatch.setattr(HiddenMarkovModel, "_forward", counted)
+    in_pieces = results()
+    assert n_steps == [hmm.PIECE_SYMBOLS] * 2
+    monkeypatch.setattr(hmm, "LONG_SYMBOLS", lengths.max())
+    assert in_pieces == pytest.approx(results(), rel=1e-9)
+
+
 def test_word_counts_equal_brute_force_and_one_state_is_a_unigram_model(spark, at_any_size):
     rows = patchwork(7, 120, vocabulary=900)
     rows += [rows[0], rows[0], (None, "without an ID"), (10**6, "long " * 200_000)]
