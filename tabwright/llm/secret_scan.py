@@ -95,19 +95,22 @@ FORMAT_DETECTORS = (
 DETECTORS = GENERIC_DETECTORS + FORMAT_DETECTORS
 
 
-def find_secrets(documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, text_col: str = "text") -> DataFrame:
+def find_secrets(
+    documents: DataFrame, detectors: Sequence[Detector] = DETECTORS, text_col: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, replacing a column of that name: each one's ``kind``, ``start`` and ``end``.
 
     Positions count code points from 0, the end exclusive, and secrets are sorted by start, then as ``detectors`` are.
     A kind's matches are the leftmost ones that do not overlap, less those that are too short or fail their checksum.
-    Of an assignment, only the value is the secret, and different kinds may overlap. Each row is scanned whole and
-    alone, without a shuffle, and a null text has no secret. Other columns pass through, and no rows give no rows.
+    Of an assignment, only the value is the secret; with ``whole_matches`` its span begins at the name. Different kinds
+    may overlap. Each row is scanned whole and alone, without a shuffle, and a null text has no secret. Other columns
+    pass through, and no rows give no rows.
     """
     secret = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     @F.arrow_udf(_SECRETS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(detectors)
+        scanner = _Scanner(detectors, whole_matches)
         for texts in batches:
             yield released(pa.array([scanner.scan(text.as_py() or b"") for text in texts], pa.list_(secret)))
 
@@ -133,8 +136,8 @@ def redact_secrets(
 
 
 class _Scanner:
-    def __init__(self, detectors: Sequence[Detector]):
-        self.detectors = detectors
+    def __init__(self, detectors: Sequence[Detector], whole_matches: bool = False):
+        self.detectors, self.group = detectors, 0 if whole_matches else "value"
         self.patterns = [re.compile(detector.pattern) for detector in detectors]
         self.automaton = ahocorasick.Automaton()
         for number, detector in enumerate(detectors):
@@ -153,7 +156,7 @@ class _Scanner:
                 if start >= read_up_to[number] and (match := self.patterns[number].match(text, start)):
                     read_up_to[number] = match.end()
                     if self.detectors[number].accepts(match["value"]):
-                        found.append((match.start("value"), number, match.end("value")))
+                        found.append((match.start(self.group), number, match.end(self.group)))
         return [(self.detectors[number].kind, start, end) for start, number, end in sorted(found)]
 
     def masked(self, utf8: bytes, mask: bytes) -> bytes | None:

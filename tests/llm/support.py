@@ -149,7 +149,7 @@ def unigram_scores(texts, is_learned):
         yield len(own), sum(token in counts for token in own), sum(math.log10((counts[t] + 0.5) / mass) for t in own)
 
 
-def generic_secrets(text):
+def generic_secrets(text, whole_matches=False):
     """The spans of the three generic kinds, by searching the whole text with each pattern."""
     kinds = {
         "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -157,7 +157,7 @@ def generic_secrets(text):
         "hex": (r"[0-9a-f]+", 0, 32),
     }
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, length) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length

@@ -59,7 +59,7 @@ def test_near_copy_components(spark, small_dir, texts):
 def test_document_secrets(spark, medium_dir):
     expected = {}
     for doc_id, text in rows_of(medium_dir, "documents", "doc_id", "text"):
-        spans = generic_secrets(text)
+        spans = generic_secrets(text, whole_matches=True)
         counts, listed = Counter(kind for kind, _, _ in spans), ",".join("{}:{}:{}".format(*span) for span in spans)
         expected[doc_id] = (counts["assign"], counts["access"], counts["hex"], sha256(listed), listed)
     assert by_id(queries.document_secrets(spark, medium_dir)) == expected
