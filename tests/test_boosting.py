@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.functions import tree_growth
+from tabwright.functions import trees as tree_walks
 from tabwright.functions.tree_growth import Recipe, binned_block, block_sums, grow
 from tabwright.functions.trees import Tree, bin_counts
 from tabwright.models import boosting, passes
@@ -93,6 +94,17 @@ def test_trees_do_not_depend_on_which_features_share_a_sweep(is_logistic, monkey
     assert trees(0, N_ROWS) == trees(0, 1e-6) == trees(48, 2)
 
 
+@pytest.mark.parametrize("is_logistic", [False, True])
+@pytest.mark.parametrize("n_levels", [2, 7])
+def test_walking_many_rows_at_a_time_gives_the_same_trees(is_logistic, n_levels, monkeypatch):
+    settings = {"row_fraction": 0.8, "feature_fraction": 0.6, "max_depth": 9, "min_leaf_rows": 2}
+    one_by_one = grown(is_logistic, 2, **settings)[1]
+    monkeypatch.setattr(tree_walks, "MIN_BITWISE_ROWS", 1)
+    monkeypatch.setattr(tree_walks, "BITWISE_LEVELS", n_levels)
+    together = grown(is_logistic, 2, **settings)[1]
+    assert (together.trees, together.curve) == (one_by_one.trees, one_by_one.curve)
+
+
 def test_fractions_and_the_least_gain_restrain_the_trees():
     def features(**changes):
         return [set(tree.features[tree.features >= 0]) for tree in map(Tree.unpack, grown(False, **changes)[1].trees)]
