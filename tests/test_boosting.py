@@ -181,6 +181,15 @@ def test_once_all_cores_are_busy_more_blocks_add_no_tasks_and_change_no_model(sp
     assert other_linear.model.coefficients == pytest.approx(linear.model.coefficients, abs=1e-9)
 
 
+def test_many_fits_share_the_cores_before_their_rows_are_spread_thin(spark, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
+    rows = spark.range(400).selectExpr("id AS key", "double(id) AS label", "false AS watched", "array(1D) AS values")
+    with SharedPasses([passes.Matrix(rows, 400, 1, lambda keys, labels, *_: labels)] * 200) as shared:
+        factors = {fit: fit for fit in range(200)}
+        totals = shared.run(factors, lambda labels, _, factor: [factor * labels.sum()], lambda sums, _: sums[0])
+    assert (shared.n_blocks, shared.n_tasks, totals) == (8, 2, {fit: fit * sum(range(400)) for fit in factors})
+
+
 def test_validation_rows_count_towards_the_size_of_blocks(spark, monkeypatch, block_sizes):
     rows = planted(spark, REGRESSION).drop("kind.of")
     monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
