@@ -1,16 +1,23 @@
 """A logistic classifier on very many indicators, in time and space that follow the ones and not the width."""
 
+import math
+import pickle
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.features.base import FeatureTransformer
+from tabwright.features.persistence import Saveable
 from tabwright.features.sparse import SparseOneHotModel, sparse_vector
 from tabwright.functions.columns import column
+from tabwright.functions.logistic import sigmoid
+from tabwright.functions.sparse_newton import SparseBlock
 from tabwright.models.predictor import feature_array
 from tabwright.models.training import LabelSummary
 from tabwright.problem import Problem
@@ -19,7 +26,21 @@ from tabwright.runtime import checkpoint
 # The coefficients of rare indicators hardly move the objective, so it has to settle almost to the last digit.
 TOLERANCE = 1e-12
 MAX_ITERATIONS = 10_000
-_VECTOR, _MARGINS = "__features", "__margins"
+MAX_NEWTON_STEPS = 200
+# Newton's method takes up to this many coefficients beside those of the widest column. Their Hessian takes 32 MB.
+MAX_SHARED = 2_000
+# A block has about this many rows, and this many second derivatives between its own and the shared coefficients.
+BLOCK_ROWS = 100_000
+BLOCK_VALUES = 4_000_000
+BLOCKS_PER_TASK = 10
+
+
+@dataclass(eq=False)
+class Coefficients(Saveable):
+    """``coefficients`` has those of all indicators, and then those of the measures."""
+
+    intercept: float
+    coefficients: list[float] = field(repr=False)
 
 
 @dataclass(eq=False)
@@ -33,23 +54,26 @@ class SparseLogisticModel(FeatureTransformer):
     width: int
     measures: Sequence[str]
     output: str
-    model: LogisticRegressionModel | None
+    model: Coefficients | None
     constant: float
 
-    def with_vectors(self, df: DataFrame) -> DataFrame:
-        """Add a sparse vector of the indicators, followed by the measures."""
-        size, active = self.width + len(self.measures), column(self.active)
-        indices = F.concat(active, F.lit(list(range(self.width, size))))
-        values = F.concat(F.array_repeat(F.lit(1.0), F.size(active)), feature_array(df, self.measures))
-        return df.withColumn(_VECTOR, sparse_vector(size, indices, values))
-
     def _transform(self, df: DataFrame) -> DataFrame:
         if self.model is None:
             return df.withColumn(self.output, F.lit(self.constant))
-        scored = self.model.transform(self.with_vectors(df))
-        # MLlib's own probability is 1 less that of the other class, which rounds very small ones away.
-        chance = 1 / (1 + F.exp(-vector_to_array(F.col(_MARGINS))[1]))
-        return scored.withColumn(self.output, chance).drop(_VECTOR, _MARGINS)
+        of_indicators, of_measures = np.split(np.append(self.model.coefficients, self.model.intercept), [self.width])
+
+        @F.arrow_udf("double")
+        def chance(active: pa.Array, measures: pa.Array) -> pa.Array:
+            rows = np.arange(len(active)).repeat(active.value_lengths().to_numpy())
+            margins = (measures.flatten().to_numpy().reshape(-1, len(of_measures)) * of_measures).sum(axis=1)
+            margins += np.bincount(rows, of_indicators[active.flatten().to_numpy()], len(active))
+            return pa.array(sigmoid(margins))
+
+        return df.withColumn(self.output, chance(column(self.active), _measures_and_one(df, self.measures)))
+
+
+def _measures_and_one(df: DataFrame, measures: Sequence[str]) -> Column:
+    return F.array_append(feature_array(df, measures).cast("array<double>"), 1.0)
 
 
 def fit_sparse_logistic(
@@ -60,24 +84,91 @@ def fit_sparse_logistic(
     inverse_penalty: float = 1.0,
     output: str = "probability",
 ) -> SparseLogisticModel:
-    """Minimise ``inverse_penalty`` times the summed log loss plus half the squared coefficients, by MLlib's L-BFGS.
+    """Minimise ``inverse_penalty`` times the summed log loss plus half the squared coefficients.
 
-    ``encoded`` has the labelled rows after the ``encoder``. The intercept is not penalised.
+    ``encoded`` has the labelled rows after the ``encoder``. The intercept is not penalised. Where all columns but
+    one have few values, Newton's method needs about ten steps however many the rows. Otherwise MLlib's L-BFGS is used.
     """
     unfitted = SparseLogisticModel(encoder.output, encoder.width, measures, output, None, 0.0)
-    rows = checkpoint(unfitted.with_vectors(encoded).select(column(problem.label).alias("label"), _VECTOR))
-    labels = LabelSummary.of(rows, "label")
+    rows = encoded.select(
+        column(problem.label).cast("double").alias("label"),
+        column(encoder.output).alias("active"),
+        _measures_and_one(encoded, measures).alias("measures"),
+    )
+    labels, size = LabelSummary.of(rows, "label"), encoder.width + len(measures) + 1
     if not labels.leave_something_to_learn(problem):
         return replace(unfitted, constant=labels.constant(problem))
+    widest, common = _widest_column(rows, encoder)
+    shared = np.array([*range(widest.start), *common, *range(widest.stop, size)])
+    if len(shared) > MAX_SHARED:
+        found = _by_lbfgs(rows, encoder.width, size - 1, 1 / (inverse_penalty * labels.n_rows))
+    else:
+        n_blocks = math.ceil(max(labels.n_rows / BLOCK_ROWS, len(widest) * len(shared) / BLOCK_VALUES))
+        own = F.get(F.filter("active", lambda number: number.between(widest.start, widest.stop - 1)), 0)
+        anywhere = F.xxhash64(F.spark_partition_id(), "active", "measures")
+        block = F.pmod(F.when(own.isNull() | own.isin(common), anywhere).otherwise(F.xxhash64(own)), F.lit(n_blocks))
+        blocks = _blocks(rows.withColumn("block", block.cast("int")), n_blocks, shared, size)
+        start = np.append(np.zeros(size - 1), -math.log(labels.balancing_weight))
+        try:
+            found = _by_newton(blocks.persist(StorageLevel.MEMORY_AND_DISK), start, shared, 1 / inverse_penalty)
+        finally:
+            blocks.unpersist()
+    return replace(unfitted, model=Coefficients(float(found[-1]), found[:-1].tolist()))
+
+
+def _widest_column(rows: DataFrame, encoder: SparseOneHotModel) -> tuple[range, list[int]]:
+    """The indicators of the column with the most values, and those among them whose rows are too many for a block."""
+    ranges = encoder.indicators.groupBy("column_name").agg(F.min("number"), F.max("number") + 1).collect()
+    widest = max((range(start, stop) for _, start, stop in sorted(ranges)), key=len, default=range(0))
+    ones = rows.selectExpr("explode(active) AS number").where(f"number >= {widest.start} AND number < {widest.stop}")
+    common = ones.groupBy("number").count().where(F.col("count") > BLOCK_ROWS)
+    return widest, sorted(row.number for row in common.collect())
+
+
+def _blocks(rows: DataFrame, n_blocks: int, shared: np.ndarray, size: int) -> RDD:
+    def entry(group: pa.Table) -> pa.Table:
+        return pa.table({"entry": [cloudpickle.dumps(SparseBlock.of(group, shared, size))]})
+
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, n_cores * math.ceil(n_blocks / (n_cores * BLOCKS_PER_TASK)))
+    dealt = rows.withColumn("task", F.col("block") % n_tasks).repartitionById(n_tasks, "task")
+    entries = dealt.groupBy("task", "block").applyInArrow(entry, "entry binary")
+    return entries.rdd.map(lambda row: pickle.loads(row.entry))
+
+
+def _by_newton(blocks: RDD, guess: np.ndarray, shared: np.ndarray, penalty: float) -> np.ndarray:
+    """Step on from a guess that is no worse than the best so far, and halve the step that led to a worse one."""
+    best, lowest = guess, math.inf
+    for _ in range(MAX_NEWTON_STEPS):
+        objective, step, promised_saving = _newton_step(blocks, guess, shared, penalty)
+        if objective > lowest * (1 + TOLERANCE):
+            guess = (guess + best) / 2
+        elif promised_saving <= TOLERANCE * objective:
+            return guess + step
+        else:
+            best, lowest, guess = guess, objective, guess + step
+    raise ArithmeticError(f"the sparse logistic model has not converged after {MAX_NEWTON_STEPS} steps")
+
+
+def _newton_step(blocks: RDD, guess: np.ndarray, shared: np.ndarray, penalty: float) -> tuple[float, np.ndarray, float]:
+    """In two passes: the objective, the step to the minimum of its quadratic model, and what that promises to save."""
+    parts = blocks.map(lambda block: block.equations(guess, shared, penalty))
+    loss, gradient, hessian = parts.treeReduce(lambda some, more: list(map(np.add, some, more)))
+    penalties = penalty * (shared < len(guess) - 1)
+    gradient, step = gradient + penalties * guess[shared], np.zeros(len(guess))
+    shared_step = -np.linalg.solve(hessian + np.diag(penalties), gradient)
+    step[shared], saving = shared_step, -gradient @ shared_step / 2
+    for own, own_step, more in blocks.map(lambda block: block.own_step(guess, shared, penalty, shared_step)).collect():
+        step[own], saving = own_step, saving + more
+    return loss + penalty * guess[:-1] @ guess[:-1] / 2, step, saving
+
+
+def _by_lbfgs(rows: DataFrame, width: int, size: int, penalty_per_row: float) -> np.ndarray:
+    indices = F.concat("active", F.lit(list(range(width, size))))
+    values = F.concat(F.array_repeat(F.lit(1.0), F.size("active")), F.slice("measures", 1, size - width))
     model = LogisticRegression(
-        featuresCol=_VECTOR,
-        rawPredictionCol=_MARGINS,
-        family="binomial",
-        regParam=1 / (inverse_penalty * labels.n_rows),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    ).fit(rows)
+        family="binomial", regParam=penalty_per_row, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+    ).fit(checkpoint(rows.select("label", sparse_vector(size, indices, values).alias("features"))))
     if model.summary.totalIterations >= MAX_ITERATIONS:
         raise ArithmeticError(f"the sparse logistic model has not converged after {MAX_ITERATIONS} steps")
-    return replace(unfitted, model=model.setProbabilityCol("").setPredictionCol(""))
+    return np.append(model.coefficients.toArray(), model.intercept)
