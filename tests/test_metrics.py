@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tabwright.operators import many_aucs
 from tabwright.operators.alignment import gap_report
 from tabwright.operators.concentration import NameRule, category_totals, concentration, findings
 from tabwright.operators.curves import stopping_points
@@ -107,3 +108,18 @@ def test_the_lists_of_a_single_run(spark):
         "weak_one_hot": 0,
     }
     assert values(side_by_side(lists, [], k=2).where("model = 'n'"), "importance", "place") == [1, 0]
+
+
+@pytest.mark.parametrize("range_scores", [40, 1_000])
+def test_the_aucs_of_many_models_are_exact_however_their_scores_are_cut(spark, monkeypatch, range_scores):
+    monkeypatch.setattr(many_aucs, "RANGE_SCORES", range_scores)
+    scores = "array(rand(1) + label / 3, round(randn(2)), 0.5D, IF(id % 5 = 0, NULL, rand(3))) AS scores"
+    rows = spark.range(400).selectExpr("id", "int(id % 3) AS part", "int(id % 3 > 0 AND rand(0) < 0.4) AS label")
+    rows = rows.selectExpr("part", "label", scores)
+    expected = dict.fromkeys((0, slot) for slot in range(4))
+    for part, own in rows.where("part > 0").toPandas().groupby("part"):
+        for slot, line in enumerate(np.array(own["scores"].tolist(), float).T):
+            expected[part, slot] = pairwise_auc(own["label"][np.isfinite(line)], line[np.isfinite(line)])
+    found = {(part, slot): auc for part, slot, auc in many_aucs.many_aucs(rows).collect()}
+    assert found == pytest.approx(expected, abs=1e-12)
+    assert many_aucs.many_aucs(rows.limit(0)).collect() == []
