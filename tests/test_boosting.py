@@ -190,6 +190,15 @@ def test_many_fits_share_the_cores_before_their_rows_are_spread_thin(spark, monk
     assert (shared.n_blocks, shared.n_tasks, totals) == (8, 2, {fit: fit * sum(range(400)) for fit in factors})
 
 
+def test_a_task_cuts_its_rows_into_equal_blocks_within_the_limit(spark, monkeypatch):
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
+    n_rows = 70 * max(2, spark.sparkContext.defaultParallelism)
+    rows = spark.range(n_rows).selectExpr("id AS key", "0D AS label", "false AS watched", "array(1D) AS values")
+    with SharedPasses([passes.Matrix(rows, n_rows, 1, lambda keys, *_: len(keys))]) as shared:
+        sizes = shared.run({0: None}, lambda size, *_: [np.arange(71) == size], lambda sums, _: sums[0].nonzero()[0])
+    assert sizes[0].tolist() == [35]
+
+
 def test_validation_rows_count_towards_the_size_of_blocks(spark, monkeypatch, block_sizes):
     rows = planted(spark, REGRESSION).drop("kind.of")
     monkeypatch.setattr(passes, "BLOCK_ROWS", 50)
