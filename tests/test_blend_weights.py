@@ -18,6 +18,7 @@ from tabwright.operators.auc_weights import CANDIDATES_PER_PASS, auc_weights
 from tabwright.operators.blending import inverse_loss_weights, model_correlations, rmse_weights
 from tabwright.operators.log_loss_weights import MAX_STEPS, log_loss_weights
 from tabwright.operators.metrics import score_tally
+from tabwright.operators.shards import ShardedScores
 from tabwright.queries import blends
 from tabwright.queries import sql_parts as sql
 from tests.support import (
@@ -195,6 +196,18 @@ def test_a_hot_run_of_tied_candidates_gets_the_same_winner_a_few_at_a_time(one_h
     assert max(tallied) == 860 * (2 if scores["oak"] == "pine" else CANDIDATES_PER_PASS)
 
 
+def test_screening_shuffles_one_row_per_shard_and_candidate(one_hot_run, monkeypatch):
+    n_rows, apply = [], ShardedScores.apply
+
+    def counting_apply(*arguments):
+        n_rows.append((made := apply(*arguments)).count())
+        return made
+
+    monkeypatch.setattr(ShardedScores, "apply", counting_apply)
+    auc_weights(one_hot_run, "y", MODELS, ["run"], 70, shard_rows=500)
+    assert max(n_rows) == 2 * 70
+
+
 def test_the_grid_of_weights_is_never_left_out():
     assert len(candidate_weights(3, 67, seed=0)) == 67
     with pytest.raises(ValueError, match="at least 67 candidates"):
