@@ -8,7 +8,9 @@ from tabwright import Problem, Task
 from tabwright.features.base import FittedStages
 from tabwright.functions.trees import CLOSED, Tree
 from tabwright.models.boosting import best_round
-from tabwright.models.explain import across_folds, shuffle_importance, split_gain_importance
+from tabwright.models.explain import _swapped, across_folds, shuffle_importance, split_gain_importance
+from tabwright.models.linear import LinearModel
+from tabwright.models.predictor import Predictor
 from tabwright.models.search import Choice, Integer, LogUniform, Trials, Tuning, Uniform, When, propose, tune
 from tabwright.models.settings import BoostedTrees, Logistic
 from tabwright.models.training import ModelSpec, raw_column_stages, train, train_until_stalled
@@ -124,6 +126,14 @@ def test_both_importances_find_the_planted_signal(spark, problem):
     assert harms["signal"] > 2 * abs(harms["kind.of"])
 
 
+def test_a_row_and_its_donor_give_all_shuffled_variants_at_once(spark, monkeypatch):
+    monkeypatch.setattr("tabwright.models.explain.SCORED_VALUES", 10)
+    predictor = Predictor(list("abc"), list("abc"), "out", LinearModel([0, 1, 2, 3], 0), 0)
+    rows = spark.range(2, numPartitions=1).selectExpr("array(0D, id, 1D) AS own", "array(1D, 9D, -id) AS donor")
+    found = [row[0] for row in rows.select(_swapped(predictor, [0, 2])).collect()]
+    assert np.array(found) == pytest.approx(1 / (1 + np.exp(-np.array([[3, 4, 0], [5, 6, -1]]))))
+
+
 def test_a_feature_that_a_fold_lacks_counts_as_zero_there(spark):
     per_fold = table(spark, "model string, fold int, feature string, importance double", ["m"], [2], ["rare"], [0.4])
     assert tuple(across_folds(per_fold, [1, 2]).first())[2:] == pytest.approx((0, 0.4, 0.2, 0.2, 0.08**0.5))
