@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tabwright.operators import ordering
+from tabwright.operators.errors import worst_predictions
 from tabwright.queries import cleaning, derived, encodings, errors, importances, scores, splits
 from tabwright.runtime import shared_folder
 
@@ -42,6 +43,20 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
     assert plan_of(query).count("+- WindowGroupLimit") == 2
 
 
+def test_only_errors_that_may_be_listed_are_sorted(spark, monkeypatch):
+    n_sorted = []
+
+    def counting_top_k(rows, *arguments):
+        n_sorted.append(rows.count())
+        return ordering.top_k(rows, *arguments)
+
+    monkeypatch.setattr("tabwright.operators.errors.top_k", counting_top_k)
+    rows = spark.range(6_000).selectExpr("id", "0D AS y", "double(id DIV 3) AS oak", "IF(id < 2, 1D, NULL) AS pine")
+    listed = sorted(worst_predictions(rows, "y", ["oak", "pine"], k=4).collect())
+    assert [row.id for row in listed] == [5_997, 5_998, 5_999, 5_994, 0, 1]
+    assert max(n_sorted) < 50
+
+
 def test_ordered_target_codes_of_three_columns_share_one_shuffle(plan_of, monkeypatch):
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 7)
     assert plan_of(encodings.ordered_target_encode).count("- Exchange") == 1
