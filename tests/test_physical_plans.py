@@ -4,10 +4,13 @@ from types import SimpleNamespace
 
 import pytest
 
+from tabwright import runtime
 from tabwright.operators import ordering
 from tabwright.operators.errors import worst_predictions
 from tabwright.queries import cleaning, derived, encodings, errors, importances, scores, splits
 from tabwright.runtime import shared_folder
+from tabwright.sources.history import record_scoring_runs
+from tabwright.sources.stored import StoredTable
 
 
 @pytest.fixture
@@ -57,6 +60,17 @@ def test_only_errors_that_may_be_listed_are_sorted(spark, monkeypatch):
     assert max(n_sorted) < 50
 
 
+def test_copies_in_a_scoring_log_are_sought_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys):
+    append = StoredTable.append
+    monkeypatch.setattr(runtime, "TASK_ROWS", 20)
+    monkeypatch.setattr(StoredTable, "append", lambda table, rows: (rows.explain(), append(table, rows)))
+    log = spark.range(400).selectExpr("id % 200 AS id", "id % 2 AS run_id", "string(id % 2) AS model")
+    history = record_scoring_runs(log.selectExpr("*", "id / 200 AS probability", "id AS scored_at"), str(tmp_path))
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert (len(shuffles), ", 20), REPARTITION_BY_NUM" in shuffles[-1]) == (2, True)
+    assert [row.n_rows for row in history.collect()] == [100, 100]
+
+
 def test_ordered_target_codes_of_three_columns_share_one_shuffle(plan_of, monkeypatch):
     monkeypatch.setattr(ordering, "MIN_BLOCK_ROWS", 7)
     assert plan_of(encodings.ordered_target_encode).count("- Exchange") == 1
