@@ -122,6 +122,18 @@ def test_bins_are_even_whatever_the_offset_and_keep_rare_values_apart(spark):
     assert (np.subtract(late, 1e12).tolist(), rare, flat) == ([100 * n - 0.5 for n in range(1, 8)], [0.5], [])
 
 
+def test_features_derived_from_one_column_share_a_sweep_wherever_they_stand(monkeypatch):
+    first, second = np.random.default_rng(5).integers(30, size=(2, N_ROWS))
+    values = np.column_stack([first, second, first // 2, second == 3, 29 - first, second % 7])
+    edges = [np.arange(line.max()) + 0.5 for line in values.T]
+    keys, labels, watched = np.arange(N_ROWS, dtype=np.uint64), np.zeros(N_ROWS), np.zeros(N_ROWS, bool)
+    for n_probed in (N_ROWS, 1):
+        monkeypatch.setattr(tree_growth, "PROBED_ROWS", n_probed)
+        bundles = binned_block(keys, labels, watched, values, edges).bundles
+        assert len(bundles) == 2
+        assert sorted(sorted(bundle.features) for bundle in bundles) == [[0, 2, 4], [1, 3, 5]]
+
+
 @pytest.fixture
 def rounds_fitted(monkeypatch):
     """The round that each pass worked on, as long as the test runs."""
