@@ -237,6 +237,17 @@ def test_a_continued_fit_repeats_no_round_and_equals_one_long_fit(spark, tmp_pat
     assert rounds_fitted[0] == 1
 
 
+def test_a_fit_that_outlasts_the_others_gets_their_cores_and_keeps_its_trees(spark, monkeypatch, block_sizes):
+    rows = planted(spark, REGRESSION).drop("kind.of")
+    specs = {f"short_{seed}": SAMPLING.with_settings(rounds=1, seed=seed) for seed in range(16)} | {"long": SAMPLING}
+    expected = [own.model.trees for own in train(rows, REGRESSION, [], specs).predictors]
+    monkeypatch.setattr(passes, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_DEAL", 2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    assert [own.model.trees for own in train(rows, REGRESSION, [], specs).predictors] == expected
+    assert (len(block_sizes), sum(map(sum, block_sizes))) == (4, rows.count())
+
+
 def test_folds_and_models_add_no_passes(spark, monkeypatch):
     n_jobs, run = [], SharedPasses.run
 
