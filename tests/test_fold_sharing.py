@@ -15,6 +15,7 @@ from tabwright.features.folds import out_of_fold_summary
 from tabwright.features.group_statistics import FrequencyEncoder, GroupMeanEncoder
 from tabwright.features.indexing import CategoryIndexer
 from tabwright.features.routing import Router
+from tabwright.features.row_versions import RowVersions
 from tabwright.features.target import TargetEncoder
 from tabwright.models import search
 from tabwright.models.ensemble import FoldEnsemble
@@ -162,3 +163,19 @@ def test_an_interrupted_search_repeats_no_trial_and_changes_reuse_none(spark, tm
     ):
         with pytest.raises(SearchInterrupted, match="5 trials"):
             run(**{"tuning": nothing_new} | change)
+
+
+def test_a_folds_version_of_a_row_has_only_the_columns_that_a_stage_learns_from(spark, monkeypatch):
+    rows = spark.range(30).selectExpr("int(id % 3 + 1) AS fold", "double(id) AS x", "double(id * id) AS y", "'a' AS z")
+    stages, carried, chosen = [Clipper.both_tails(["x", "y"]), MeanImputer(["y"])], set(), RowVersions.chosen
+
+    def spy(self, *arguments):
+        carried.update(name for struct in self.structs.values() for name in self.frame.schema[struct].dataType.names)
+        return chosen(self, *arguments)
+
+    monkeypatch.setattr(RowVersions, "chosen", spy)
+    gap = rows.selectExpr("x", "double(NULL) AS y")
+    for fold, (shared, _) in fit_without_each_fold(stages, rows, [1, 2, 3]).items():
+        alone, _ = fit_stages(stages, rows.where(F.col("fold") != fold))
+        assert shared.transform(gap).first().y == pytest.approx(alone.transform(gap).first().y, rel=1e-12)
+    assert carried == {"y"}
