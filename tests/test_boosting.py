@@ -134,6 +134,21 @@ def test_features_derived_from_one_column_share_a_sweep_wherever_they_stand(monk
         assert sorted(sorted(bundle.features) for bundle in bundles) == [[0, 2, 4], [1, 3, 5]]
 
 
+@pytest.mark.parametrize("positive_weight", [1.0, 3.7, 5e4])
+def test_log_loss_counts_rows_in_the_sweep_of_its_derivatives_wherever_that_is_exact(positive_weight, monkeypatch):
+    recipe = grown(True, rounds=1)[1].recipe._replace(start=0.0, positive_weight=positive_weight)
+    capacity, step = tree_growth._counting_unit(recipe)[1], Booster(None, EDGES, recipe, 1, 0).step()
+    curvature = np.floor(positive_weight / 4 / recipe.grid + 1) * recipe.grid
+    for n_rows in (capacity, capacity + 1, 4 * capacity):
+        keys, values = np.arange(n_rows, dtype=np.uint64), np.full((n_rows, len(EDGES)), -9.0)
+        block = binned_block(keys, np.ones(n_rows), np.zeros(n_rows, bool), values, EDGES)
+        with monkeypatch.context() as patch:
+            if n_rows == capacity:
+                patch.setattr(np, "bincount", None)
+            *_, sums, counts = block_sums(block, None, step)
+        assert (sums[0, 0].imag, counts[0, 0]) == (n_rows * curvature, n_rows)
+
+
 @pytest.fixture
 def rounds_fitted(monkeypatch):
     """The round that each pass worked on, as long as the test runs."""
