@@ -263,6 +263,20 @@ def test_a_fit_that_outlasts_the_others_gets_their_cores_and_keeps_its_trees(spa
     assert (len(block_sizes), sum(map(sum, block_sizes))) == (4, rows.count())
 
 
+def test_deep_and_shallow_trials_are_shared_out_evenly(spark, monkeypatch):
+    depths, loads, run = [6, 1, 1, 5, 1, 2], [], SharedPasses.run
+
+    def spy(self, *arguments):
+        loads[:] = [sum(depths[fit] for fit in team) for team in self._teams]
+        return run(self, *arguments)
+
+    monkeypatch.setattr(SharedPasses, "run", spy)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    specs = {f"trial_{no}": SAMPLING.with_settings(rounds=1, max_depth=depth) for no, depth in enumerate(depths)}
+    train(planted(spark, REGRESSION).drop("kind.of"), REGRESSION, [], specs)
+    assert loads == [6, 5, 5]
+
+
 def test_folds_and_models_add_no_passes(spark, monkeypatch):
     n_jobs, run = [], SharedPasses.run
 
