@@ -1,5 +1,6 @@
 """The boosting passes against plain definitions, on any partitioning, and across interruptions."""
 
+import pickle
 from dataclasses import asdict
 from itertools import combinations
 
@@ -149,6 +150,16 @@ def test_log_loss_counts_rows_in_the_sweep_of_its_derivatives_wherever_that_is_e
         assert (sums[0, 0].imag, counts[0, 0]) == (n_rows * curvature, n_rows)
 
 
+def test_indicators_travel_as_bits():
+    generator, n_rows = np.random.default_rng(5), 20_001
+    values = (generator.integers(40, size=(n_rows, 1)) == np.arange(40)) * 1.0
+    keys, labels = np.arange(n_rows, dtype=np.uint64), generator.integers(2, size=n_rows) * 1.0
+    block = binned_block(keys, labels, np.zeros(n_rows, bool), values, [[0.5]] * 40)
+    for own in (block, pickle.loads(pickle.dumps(block))):
+        assert (own.bins == values.T).all() and own.labels.tobytes() == labels.tobytes()
+    assert len(pickle.dumps(block)) < 20 * n_rows
+
+
 @pytest.fixture
 def rounds_fitted(monkeypatch):
     """The round that each pass worked on, as long as the test runs."""
