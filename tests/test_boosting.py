@@ -160,6 +160,15 @@ def test_indicators_travel_as_bits():
     assert len(pickle.dumps(block)) < 20 * n_rows
 
 
+def test_the_fits_of_a_pass_prepare_a_block_once(monkeypatch):
+    (block, booster), calls, prepare = grown(True), [], tree_walks.BinnedRows.of
+    size = len(pickle.dumps(block))
+    monkeypatch.setattr(tree_walks.BinnedRows, "of", lambda *arguments: calls.append(1) or prepare(*arguments))
+    for seed in range(3):
+        block_sums(block, None, booster.step()._replace(recipe=booster.recipe._replace(seed=seed)))
+    assert (len(calls), len(pickle.dumps(block))) == (1, size)
+
+
 @pytest.fixture
 def rounds_fitted(monkeypatch):
     """The round that each pass worked on, as long as the test runs."""
