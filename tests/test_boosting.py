@@ -297,6 +297,15 @@ def test_deep_and_shallow_trials_are_shared_out_evenly(spark, monkeypatch):
     assert loads == [6, 5, 5]
 
 
+def test_cached_blocks_are_not_serialised_twice(spark):
+    rows = spark.range(9).selectExpr("id AS key", "0D AS label", "false AS watched", "array(1D) AS values")
+    with SharedPasses([passes.Matrix(rows, 9, 1, lambda keys, *_: len(keys))]) as shared:
+        assert shared._blocks.getStorageLevel().deserialized
+        shared.store({0: 2}, lambda size, _, factor: size * factor)
+        assert shared._blocks.getStorageLevel().deserialized and shared._blocks.getStorageLevel().useDisk
+        assert shared.run({0: None}, lambda _, state, __: [state], lambda sums, _: sums[0]) == {0: 18}
+
+
 def test_folds_and_models_add_no_passes(spark, monkeypatch):
     n_jobs, run = [], SharedPasses.run
 
