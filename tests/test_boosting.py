@@ -18,6 +18,7 @@ from tabwright.models.passes import SharedPasses
 from tabwright.models.settings import BoostedTrees, Logistic
 from tabwright.models.training import ModelSpec, raw_column_stages, train, train_until_stalled
 from tabwright.models.validation import cross_validate
+from tabwright.operators import value_histogram
 from tests.support import frame, measured, numbered
 from tests.test_models import CLASSIFICATION, REGRESSION, planted
 
@@ -169,6 +170,24 @@ def test_the_fits_of_a_pass_prepare_a_block_once(monkeypatch):
     assert (len(calls), len(pickle.dumps(block))) == (1, size)
 
 
+def test_bins_come_from_tallies_and_equal_those_of_single_values(spark, monkeypatch):
+    rows, n_counted, count_cells = spark.range(0, 30_000, 1, 2), [], value_histogram._count_cells
+    formulas = ["id % 2", "IF(id % 3 = 0, NULL, id % 50 - 25)", "1e9 + id % 100", "NULL"]
+    values = [F.expr(f"double({formula})") for formula in formulas]
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "TalliedHistogram", value_histogram.ValueHistogram)
+        expected = bin_edges(rows, values, 8)
+
+    def spy(counted, *keys):
+        n_counted.append(counted.count())
+        return count_cells(counted, *keys)
+
+    monkeypatch.setattr(value_histogram, "_count_cells", spy)
+    monkeypatch.setattr(value_histogram, "TALLIED_VALUES", 30_000)
+    assert bin_edges(rows, values, 8) == expected
+    assert (list(map(len, expected)), sum(n_counted) < 1000) == ([1, 5, 7, 0], True)
+
+
 @pytest.fixture
 def rounds_fitted(monkeypatch):
     """The round that each pass worked on, as long as the test runs."""
